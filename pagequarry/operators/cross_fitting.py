@@ -1,0 +1,76 @@
+"""Classifiers whose predictions can be trusted on their own training table.
+
+Groups, such as pages or queries, are hashed into folds, and each fold is predicted by a model trained on the others.
+New groups hash into a fold too, so the same saved models serve old and new data without leaking a label.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagequarry.errors import InputError
+from pagequarry.frames import stack
+from pagequarry.sources import filesystem
+
+
+@dataclass(frozen=True)
+class CrossFitted:
+    """One model per fold, for rows with the column `group` and an array of numbers, `features`."""
+
+    group: str
+    models: Sequence[PipelineModel]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, group: str, estimator: Estimator, classes: int, folds: int = 2) -> "CrossFitted":
+        """Train on a stored table that also has a `label` from 0 to `classes` - 1."""
+        vectors = examples.select(_fold(group, folds).alias("fold"), "label", array_to_vector("features").alias("features"))
+        seen = vectors.select("fold", "label").distinct().collect()
+        models = []
+        for fold in range(folds):
+            labels = {label for other, label in seen if other != fold}
+            if len(labels) > 1:
+                models.append(PipelineModel([estimator.fit(vectors.where(F.col("fold") != fold))]))
+            else:
+                models.append(_constant_model(labels or set(range(classes)), classes))
+        return cls(group, models)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace `features` by `probabilities`, an array indexed by label."""
+        kept = [name for name in rows.columns if name != "features"]
+        vectors = rows.withColumn("features", array_to_vector("features"))
+        parts = []
+        for fold, model in enumerate(self.models):
+            scored = model.transform(vectors.where(_fold(self.group, len(self.models)) == fold))
+            is_vector = isinstance(scored.schema["probability"].dataType, VectorUDT)
+            probabilities = vector_to_array(F.col("probability")) if is_vector else F.col("probability")
+            parts.append(scored.select(*kept, probabilities.alias("probabilities")))
+        return stack(parts)
+
+    def save(self, path: str) -> None:
+        """Store the models in a new folder."""
+        for fold, model in enumerate(self.models):
+            model.save(filesystem.join(path, f"fold-{fold:03d}-of-{len(self.models):03d}"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, group: str) -> "CrossFitted":
+        """Read models stored by `save`."""
+        folders = filesystem.find(spark, path, "fold-*-of-*")
+        if not folders or len(folders) != int(folders[0].rpartition("-")[2]):
+            raise InputError(f"{path} does not hold a complete model")
+        return cls(group, [PipelineModel.load(folder) for folder in folders])
+
+
+def _fold(group: str, folds: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(group).cast("string")), F.lit(folds))
+
+
+def _constant_model(labels: set[int], classes: int) -> PipelineModel:
+    """Stands in when there is nothing to learn from: every row gets equal odds for the given labels."""
+    odds = ", ".join(f"{(label in labels) / len(labels)}D" for label in range(classes))
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, array({odds}) AS probability FROM __THIS__")])
