@@ -21,3 +21,8 @@ def count_by(rows: DataFrame, column: str, expected: Iterable[str], count: str)
     """The number of rows for each value of a column, with a zero for every expected value that does not occur."""
     zeros = constants(rows.sparkSession, F.explode(F.lit(list(expected))), F.lit(0))
     return rows.select(column, F.lit(1).alias(count)).union(zeros).groupBy(column).agg(F.sum(count).alias(count))
+
+
+def fold_of(key: str, folds: int) -> Column:
+    """Which of `folds` folds a key belongs to. It depends on the key alone, so it never changes."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(folds)).cast("int")

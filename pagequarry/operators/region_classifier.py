@@ -1,43 +1,65 @@
-"""Predicting a region's layout category from its geometry."""
+"""Predicting a region's layout category from its geometry.
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame
+Pages are hashed into folds, and each fold is predicted by a tree that was trained on the others. A disagreement with
+a stored label is therefore never a matter of memory. New pages hash into a fold too, so the same trees label them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.frames import constants, fold_of, stack
 from pagequarry.functions.geometry import Box, is_valid_box
 from pagequarry.functions.numbers import finite_or_null
-from pagequarry.operators.cross_fitting import CrossFitted
 from pagequarry.operators.regions import CATEGORIES, current_regions, is_known_category
 
-FOLD_KEY = "image_id"
+# Tells MLlib the number of classes, which it would otherwise find by a pass over the labels.
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CATEGORIES)}}
 
 
 def region_features(pages: DataFrame) -> DataFrame:
     """image_id, position, category_id and `features` of every current region with a valid box."""
-    box = Box.of(F.col("bbox"))
-    measures = [*box, box.right, box.bottom, box.area, box.width / box.height, F.try_divide("area", box.area)]
-    features = F.array(*(F.coalesce(finite_or_null(measure), F.lit(0.0)) for measure in measures))
+    features = F.array(*(F.coalesce(finite_or_null(measure), F.lit(0.0)) for measure in _measures()))
     regions = current_regions(pages, ["bbox", "category_id", "area"]).where(is_valid_box(F.col("bbox")))
     return regions.select("image_id", "position", "category_id", features.alias("features"))
 
 
-def train_region_classifier(features: DataFrame, depth: int = 7) -> CrossFitted:
-    """Fit decision trees to the regions of known category, keeping each page out of the tree that will predict it."""
-    labelled = features.where(is_known_category(F.col("category_id"))).withColumn("label", F.col("category_id") - 1)
-    tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, maxBins=64, seed=0)
-    return CrossFitted.fit(labelled, FOLD_KEY, tree, classes=len(CATEGORIES))
+def train_trees(regions: DataFrame, folds: int = 2, depth: int = 6) -> list[DecisionTreeClassificationModel]:
+    """One tree per fold, from stored `region_features`. With nothing to learn from, a tree gives equal odds."""
+    examples = regions.where(is_known_category(F.col("category_id")))
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, maxBins=64, seed=0)
+    label = (F.col("category_id") - 1).alias("label", metadata=_LABEL_METADATA)
+    trees = []
+    for fold in range(folds):
+        training = examples.where(fold_of("image_id", folds) != fold)
+        if training.isEmpty():
+            blank = F.lit([0.0] * len(_measures())).alias("features")
+            training = constants(regions.sparkSession, F.explode(F.lit(list(CATEGORIES))).alias("category_id"), blank)
+        trees.append(learner.fit(training.select(label, array_to_vector("features").alias("features"))))
+    return trees
 
 
-def predict_categories(features: DataFrame, model: CrossFitted) -> DataFrame:
-    """Replace `features` by the most probable category and the model's confidence in it."""
-    confidence = F.array_max("probabilities")
-    category = F.array_position("probabilities", confidence).cast("int")
-    predicted = model.predict(features).withColumns({"predicted_category": category, "confidence": confidence})
-    return predicted.drop("probabilities")
+def predict_categories(regions: DataFrame, trees: Sequence[DecisionTreeClassificationModel]) -> DataFrame:
+    """Replace `features` by the most probable category and the tree's confidence in it."""
+    vectors = regions.withColumn("features", array_to_vector("features"))
+    scored = stack(tree.transform(vectors.where(fold_of("image_id", len(trees)) == n)) for n, tree in enumerate(trees))
+    confidence = F.array_max("odds")
+    return scored.withColumn("odds", vector_to_array(F.col("probability"))).select(
+        *regions.drop("features").columns,
+        F.array_position("odds", confidence).cast("int").alias("predicted_category"),
+        confidence.alias("confidence"),
+    )
 
 
-def accuracy_by_category(predictions: DataFrame) -> DataFrame:
-    """num_regions and the share predicted correctly, for each known category."""
-    is_right = (F.col("predicted_category") == F.col("category_id")).cast("int")
-    labelled = predictions.where(is_known_category(F.col("category_id")))
-    return labelled.groupBy("category_id").agg(F.count("*").alias("num_regions"), F.avg(is_right).alias("accuracy"))
+def accuracy_by_category() -> dict[str, Column]:
+    """Aggregates over predictions: for each category's name, the share of its regions that were predicted rightly."""
+    category, predicted = F.col("category_id"), F.col("predicted_category")
+    return {name: F.avg(F.when(category == code, (predicted == code).cast("int"))) for code, name in CATEGORIES.items()}
+
+
+def _measures() -> list[Column]:
+    box = Box.of(F.col("bbox"))
+    return [*box, box.right, box.bottom, box.area, F.try_divide(box.width, box.height), F.try_divide("area", box.area)]

@@ -1,6 +1,7 @@
 """Learning from the judgments: probabilities of relevance for stored scores, and a better order for stored hits."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,25 +9,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.frames import fold_of
 from pagequarry.functions.numbers import finite_or_null, is_finite
 from pagequarry.functions.vectors import l2_normalize
-from pagequarry.operators.cross_fitting import CrossFitted
 from pagequarry.operators.relevance import PAIR, flag_relevant
 from pagequarry.operators.search.exact import rank_hits
 from pagequarry.operators.vectors import score_pairs
 
-FOLD_KEY = "query_id"
+# Stands for certainty when all verdicts agree, where the true optimum is infinite.
 _CERTAIN_LOG_ODDS = 40.0
 
 
-class Calibration(NamedTuple):
-    """A logistic curve from a similarity score to the probability of relevance (Platt, 1999)."""
+class Logistic(NamedTuple):
+    """A logistic model: the log odds of relevance are the intercept plus the weighted features."""
 
     intercept: float
-    slope: float
+    weights: list[float]
 
-    def probability(self, similarity: Column) -> Column:
-        return 1 / (1 + F.exp(-(similarity.cast("double") * self.slope + self.intercept)))
+    def probability(self, features: Column) -> Column:
+        log_odds = sum((features[place] * weight for place, weight in enumerate(self.weights)), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def scored_examples(hits: DataFrame, judgments: DataFrame) -> DataFrame:
@@ -34,19 +36,21 @@ def scored_examples(hits: DataFrame, judgments: DataFrame) -> DataFrame:
     return flag_relevant(hits.where(is_finite(F.col("similarity"))), judgments, long_lists=True)
 
 
-def fit_calibration(examples: DataFrame) -> Calibration:
-    """The unpenalized maximum-likelihood curve. Where scores or verdicts do not vary, a flat one near the base rate."""
+def fit_calibration(examples: DataFrame) -> Logistic:
+    """The unpenalized maximum-likelihood curve from similarity to relevance (Platt, 1999), for stored examples."""
     n, n_relevant, centre, scale = examples.agg(
         F.count("*"), F.count_if(F.col("is_relevant") == 1), F.avg("similarity"), F.stddev_pop("similarity")
     ).first()
-    if n_relevant in (0, n):
-        return Calibration(_CERTAIN_LOG_ODDS if n_relevant else -_CERTAIN_LOG_ODDS, 0.0)
-    if not scale:
-        return Calibration(math.log(n_relevant / (n - n_relevant)), 0.0)
-    standardized = array_to_vector(F.array((F.col("similarity") - centre) / scale))
-    model = LogisticRegression(labelCol="is_relevant", tol=1e-12).fit(examples.withColumn("features", standardized))
-    slope = float(model.coefficients[0]) / scale
-    return Calibration(model.intercept - slope * centre, slope)
+    if not scale or n_relevant in (0, n):
+        return _base_rate(n_relevant, n, features=1)
+    standardized = F.array((F.col("similarity") - centre) / scale)
+    intercept, [slope] = _fit(examples.withColumn("features", standardized), tol=1e-12)
+    return Logistic(intercept - slope * centre / scale, [slope / scale])
+
+
+def calibrate(hits: DataFrame, curve: Logistic) -> DataFrame:
+    """Add each hit's probability of being relevant."""
+    return hits.withColumn("probability", curve.probability(F.array(F.col("similarity").cast("double"))))
 
 
 def candidate_features(hits: DataFrame, queries: DataFrame, pages: DataFrame) -> DataFrame:
@@ -54,28 +58,45 @@ def candidate_features(hits: DataFrame, queries: DataFrame, pages: DataFrame) ->
     candidates = hits.groupBy(*PAIR).agg(
         F.min("rank").alias("old_rank"), F.max(finite_or_null(F.col("similarity"))).alias("stored")
     )
-    unit_queries, unit_pages = (side.withColumn("embedding", l2_normalize(F.col("embedding"))) for side in (queries, pages))
+    unit_vectors = (side.withColumn("embedding", l2_normalize(F.col("embedding"))) for side in (queries, pages))
+    features = F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in _candidate_measures()))
+    return score_pairs(candidates, *unit_vectors, "cosine", "left").select(*PAIR, "old_rank", features.alias("features"))
+
+
+def train_reranker(examples: DataFrame, folds: int = 2) -> list[Logistic]:
+    """One model per fold of queries, each fitted to the other folds of stored candidates with `is_relevant`."""
+    own_fold = fold_of("query_id", folds)
+    totals = examples.groupBy(own_fold).agg(F.sum("is_relevant"), F.count("*")).collect()
+    models = []
+    for fold in range(folds):
+        n_relevant, n = (sum(row[column] for row in totals if row[0] != fold) for column in (1, 2))
+        if n_relevant in (0, n):
+            models.append(_base_rate(n_relevant, n, len(_candidate_measures())))
+        else:
+            models.append(_fit(examples.where(own_fold != fold), regParam=1e-3, maxIter=25, tol=1e-3))
+    return models
+
+
+def rerank(candidates: DataFrame, models: Sequence[Logistic], k: int = 10) -> DataFrame:
+    """Each query's `k` most probably relevant candidates, scored by the model that never saw the query's fold."""
+    scores = F.array(*(model.probability(F.col("features")) for model in models))
+    scored = candidates.withColumn("score", F.get(scores, fold_of("query_id", len(models))))
+    return rank_hits(scored.drop("features"), k, "score")
+
+
+def _candidate_measures() -> list[Column]:
     stored, cosine = F.col("stored"), finite_or_null(F.col("cosine"))
-    measures = [
-        F.asinh(stored),
-        stored.isNull(),
-        F.log(F.greatest("old_rank", F.lit(1))),
-        cosine,
-        cosine * F.abs(cosine),
-        cosine.isNull() | (cosine == 0),
-    ]
-    features = F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures))
-    compared = score_pairs(candidates, unit_queries, unit_pages, "cosine", "left")
-    return compared.select(*PAIR, "old_rank", features.alias("features"))
-
-
-def train_reranker(examples: DataFrame) -> CrossFitted:
-    """Fit logistic models to candidates with `is_relevant`, keeping each query out of the model that will score it."""
-    regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
-    return CrossFitted.fit(examples.withColumn("label", F.col("is_relevant")), FOLD_KEY, regression, classes=2)
-
-
-def rerank(candidates: DataFrame, model: CrossFitted, k: int = 10) -> DataFrame:
-    """Each query's `k` candidates that are most probably relevant, with that probability as score, and their rank."""
-    scored = model.predict(candidates).withColumn("score", F.get("probabilities", 1)).drop("probabilities")
-    return rank_hits(scored, k, "score")
+    depth = F.log(F.greatest("old_rank", F.lit(1)))
+    return [F.asinh(stored), stored.isNull(), depth, cosine, cosine.isNull() | (cosine == 0)]
+
+
+def _fit(examples: DataFrame, **settings: float) -> Logistic:
+    training = examples.select(F.col("is_relevant").alias("label"), array_to_vector("features").alias("features"))
+    model = LogisticRegression(**settings).fit(training)
+    return Logistic(model.intercept, model.coefficients.toArray().tolist())
+
+
+def _base_rate(n_relevant: int, n: int, features: int) -> Logistic:
+    if 0 < n_relevant < n:
+        return Logistic(math.log(n_relevant / (n - n_relevant)), [0.0] * features)
+    return Logistic(_CERTAIN_LOG_ODDS if n_relevant else -_CERTAIN_LOG_ODDS, [0.0] * features)

@@ -2,20 +2,20 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.errors import InputError
 from pagequarry.operators import region_classifier, relevance_models
 from pagequarry.operators.balance import top_per_group
 from pagequarry.operators.clustering import Projection, principal_components, project_vectors
-from pagequarry.operators.cross_fitting import CrossFitted
-from pagequarry.operators.regions import CATEGORIES
 from pagequarry.operators.relevance import flag_relevant
 from pagequarry.operators.vectors import usable_vectors
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
-from pagequarry.sources.datasets import write_parquet
-from pagequarry.sources.filesystem import join
+from pagequarry.sources.datasets import write_measured, write_parquet
+from pagequarry.sources.filesystem import find, join
 from pagequarry.sources.scratch import materialize
 
 
@@ -37,22 +37,25 @@ def apply_projection(spark: SparkSession, vectors: str, model: str, output: str)
 
 
 def learn_region_categories(spark: SparkSession, pages: str, output: str) -> Figures:
-    """Write a category model and its held-out predictions below `output`, and report its accuracy per category."""
+    """Write a category model and its held-out predictions to a new folder, and report its accuracy per category."""
     layout = tables.read_layout_pages(spark, pages, "annotated_at")
-    features = materialize(region_classifier.region_features(layout), "region-features")
-    model = region_classifier.train_region_classifier(features)
-    model.save(join(output, "model"))
-    regions = write_parquet(region_classifier.predict_categories(features, model), join(output, "predictions"))
-    accuracy = region_classifier.accuracy_by_category(spark.read.parquet(join(output, "predictions")))
-    by_name = {CATEGORIES[row.category_id]: row.accuracy for row in sorted(accuracy.collect())}
-    return report("region classifier", regions=regions, accuracy=by_name)
+    regions = materialize(region_classifier.region_features(layout), "region-features")
+    trees = region_classifier.train_trees(regions)
+    for fold, tree in enumerate(trees):
+        tree.save(join(output, "model", f"fold-{fold:03d}-of-{len(trees):03d}"))
+    predictions = region_classifier.predict_categories(regions, trees)
+    accuracy = write_measured(predictions, join(output, "predictions"), **region_classifier.accuracy_by_category())
+    return report("region classifier", accuracy=accuracy)
 
 
 def label_regions(spark: SparkSession, pages: str, model: str, output: str) -> Figures:
     """Write a saved model's category and confidence for every current region with a valid box, labelled or not."""
-    features = region_classifier.region_features(tables.read_layout_pages(spark, pages, "annotated_at"))
-    saved = CrossFitted.load(spark, model, region_classifier.FOLD_KEY)
-    predictions = region_classifier.predict_categories(features, saved)
+    folders = find(spark, model, "fold-*-of-*")
+    if not folders or len(folders) != int(folders[0].rpartition("-")[2]):
+        raise InputError(f"{model} does not hold a complete model")
+    trees = [DecisionTreeClassificationModel.load(folder) for folder in folders]
+    regions = region_classifier.region_features(tables.read_layout_pages(spark, pages, "annotated_at"))
+    predictions = region_classifier.predict_categories(regions, trees)
     return report("region labelling", regions=write_parquet(predictions, output))
 
 
@@ -62,8 +65,8 @@ def learn_calibration(spark: SparkSession, results: str, judgments: str, output:
     examples = materialize(relevance_models.scored_examples(hits, verdicts), "scored-hits")
     curve = relevance_models.fit_calibration(examples)
     _write_parameters(spark, curve._asdict(), join(output, "model"))
-    calibrated = examples.withColumn("probability", curve.probability(F.col("similarity")))
-    return report("calibration", hits=write_parquet(calibrated, join(output, "probabilities")), **curve._asdict())
+    calibrated = write_parquet(relevance_models.calibrate(examples, curve), join(output, "probabilities"))
+    return report("calibration", hits=calibrated, intercept=curve.intercept, slope=curve.weights[0])
 
 
 def learn_reranker(
@@ -72,9 +75,9 @@ def learn_reranker(
     """Write a reranking model and its held-out results below `output`, and report mean precision before and after."""
     candidates = _candidates(spark, results, query_vectors, page_vectors)
     examples = materialize(flag_relevant(candidates, tables.read_judgments(spark, judgments)), "candidates")
-    model = relevance_models.train_reranker(examples)
-    model.save(join(output, "model"))
-    write_parquet(relevance_models.rerank(examples, model, k), join(output, "results"))
+    models = relevance_models.train_reranker(examples)
+    _write_parameters(spark, {"folds": [model._asdict() for model in models]}, join(output, "model"))
+    write_parquet(relevance_models.rerank(examples, models, k), join(output, "results"))
     return report(
         "reranker",
         precision_before=_mean_precision(top_per_group(examples, ["query_id"], ["old_rank"], k)),
@@ -86,9 +89,9 @@ def rerank_results(
     spark: SparkSession, results: str, query_vectors: str, page_vectors: str, model: str, output: str, k: int = 10
 ) -> Figures:
     """Write each query's `k` best candidates by a saved reranking model. No judgments are needed."""
-    saved = CrossFitted.load(spark, model, relevance_models.FOLD_KEY)
-    candidates = materialize(_candidates(spark, results, query_vectors, page_vectors), "candidates")
-    return report("reranking", hits=write_parquet(relevance_models.rerank(candidates, saved, k), output))
+    models = [relevance_models.Logistic(*fold) for fold in tables.read_columns(spark, model, "folds").first().folds]
+    candidates = _candidates(spark, results, query_vectors, page_vectors)
+    return report("reranking", hits=write_parquet(relevance_models.rerank(candidates, models, k), output))
 
 
 def _candidates(spark: SparkSession, results: str, query_vectors: str, page_vectors: str) -> DataFrame:
