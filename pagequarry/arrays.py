@@ -12,8 +12,10 @@ def list_lengths(lists: ArrowColumn) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def to_matrix(vectors: ArrowColumn) -> np.ndarray:
+def to_matrix(vectors: ArrowColumn, max_width: int | None = None) -> np.ndarray:
     """One row of doubles per vector. Short and null vectors are padded with zeros; a null element becomes NaN."""
+    if max_width is not None and list_lengths(vectors).max(initial=0) > max_width:
+        vectors = pc.list_slice(vectors, 0, max_width) if max_width else pa.nulls(len(vectors), vectors.type)
     lengths = list_lengths(vectors)
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     width = int(lengths.max(initial=0))

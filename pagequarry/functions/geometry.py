@@ -44,13 +44,13 @@ def is_valid_box(bbox: Column) -> Column:
     return is_usable(bbox, 4) & (box.width > 0) & (box.height > 0)
 
 
-def intersection_over_union(first: Column, second: Column) -> Column:
+def intersection_over_union(a: Box, b: Box) -> Column:
     """The area that two valid boxes share, divided by the area they cover; exactly 1 for equal boxes."""
-    a, b = Box.of(first), Box.of(second)
     width = F.greatest(F.least(a.right, b.right) - F.greatest(a.x, b.x), F.lit(0.0))
     height = F.greatest(F.least(a.bottom, b.bottom) - F.greatest(a.y, b.y), F.lit(0.0))
     shared = width * height
-    return F.when(first == second, 1.0).otherwise(F.nanvl(F.try_divide(shared, a.area + b.area - shared), F.lit(0.0)))
+    are_equal = (a.x == b.x) & (a.y == b.y) & (a.width == b.width) & (a.height == b.height)
+    return F.when(are_equal, 1.0).otherwise(F.nanvl(F.try_divide(shared, a.area + b.area - shared), F.lit(0.0)))
 
 
 def passes_size_gate(width: Column, height: Column, min_side: int = MIN_SIDE) -> Column:

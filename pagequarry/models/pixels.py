@@ -20,3 +20,10 @@ def resize(image: np.ndarray, width: int, height: int) -> np.ndarray:
             sums = np.add.reduceat(result, starts, axis=axis, dtype=np.float32)
             result = np.rint(sums / np.expand_dims(spans, (1 - axis, 2)))
     return np.array(result, np.uint8, order="C")
+
+
+def central_square(image: np.ndarray) -> np.ndarray:
+    """The largest square in the middle of the image."""
+    side = min(image.shape[:2])
+    top, left = ((size - side) // 2 for size in image.shape[:2])
+    return image[top : top + side, left : left + side]

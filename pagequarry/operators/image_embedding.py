@@ -62,7 +62,7 @@ def embed_region_pages(
     Each file is encoded once, however many pages and categories point to it, and files without regions not at all.
     """
     labelled = regions.select("image_id", "category_id", "image_path").where(F.col("image_path") != "")
-    images = files.select(F.col("path").alias("image_path"), "content")
+    images = spread(files).select(F.col("path").alias("image_path"), "content")
     wanted = images.join(labelled.select("image_path").distinct(), "image_path", "left_semi")
     vectors = embedder.embed(wanted, tasks)
     return lookup(labelled.distinct(), vectors, ["image_path"], "inner", counted_in=labelled).select(

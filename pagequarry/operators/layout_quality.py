@@ -43,13 +43,14 @@ def overlapping_regions(pages: DataFrame, min_iou: float = 0.05) -> DataFrame:
     """
     if min_iou <= 0:
         raise ValueError("min_iou must be above 0")
-    cells = _grid_cells(current_regions(pages, ["bbox", "category_id"]).where(is_valid_box(F.col("bbox"))))
-    keys = ["image_id", "cell_x", "cell_y"]
+    boxes = current_regions(pages, ["bbox", "category_id"]).where(is_valid_box(F.col("bbox")))
+    cells = _grid_cells(boxes.withColumns(Box.of(F.col("bbox"))._asdict()).drop("bbox"))
+    a, b = (Box(*(F.col(f"{side}.{name}") for name in Box._fields)) for side in "ab")
     # Two boxes can meet in several cells. They are paired in the one that holds the top left of their intersection.
     is_first_meeting = (F.col("a.starts_x") | F.col("b.starts_x")) & (F.col("a.starts_y") | F.col("b.starts_y"))
     return (
         cells.alias("a")
-        .join(cells.alias("b").hint("merge"), keys)
+        .join(cells.alias("b").hint("merge"), ["image_id", "cell_x", "cell_y"])
         .where((F.col("a.position") < F.col("b.position")) & is_first_meeting)
         .select(
             "image_id",
@@ -57,7 +58,7 @@ def overlapping_regions(pages: DataFrame, min_iou: float = 0.05) -> DataFrame:
             F.col("b.position").alias("position_b"),
             F.col("a.category_id").alias("category_a"),
             F.col("b.category_id").alias("category_b"),
-            intersection_over_union(F.col("a.bbox"), F.col("b.bbox")).alias("iou"),
+            intersection_over_union(a, b).alias("iou"),
         )
         .where(F.col("iou") >= min_iou)
     )
@@ -69,7 +70,7 @@ def _grid_cells(regions: DataFrame) -> DataFrame:
     A cell's sides are twice the root mean square of the page's widths and heights, which bounds the result at a few
     rows per region whatever the mix of sizes.
     """
-    box = Box.of(F.col("bbox"))
+    box = Box(*map(F.col, Box._fields))
     shortest, longest = map(F.lit, _CELL_SIDE_RANGE)
 
     def cell_side(extent: Column) -> Column:

@@ -5,12 +5,14 @@ a stored label is therefore never a matter of memory. New pages hash into a fold
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.frames import constants, fold_of, stack
 from pagequarry.functions.geometry import Box, is_valid_box
 from pagequarry.functions.numbers import finite_or_null
@@ -30,16 +32,17 @@ def region_features(pages: DataFrame) -> DataFrame:
 def train_trees(regions: DataFrame, folds: int = 2, depth: int = 6) -> list[DecisionTreeClassificationModel]:
     """One tree per fold, from stored `region_features`. With nothing to learn from, a tree gives equal odds."""
     examples = regions.where(is_known_category(F.col("category_id")))
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, maxBins=64, seed=0)
     label = (F.col("category_id") - 1).alias("label", metadata=_LABEL_METADATA)
-    trees = []
-    for fold in range(folds):
+
+    def train(fold: int) -> DecisionTreeClassificationModel:
         training = examples.where(fold_of("image_id", folds) != fold)
         if training.isEmpty():
             blank = F.lit([0.0] * len(_measures())).alias("features")
             training = constants(regions.sparkSession, F.explode(F.lit(list(CATEGORIES))).alias("category_id"), blank)
-        trees.append(learner.fit(training.select(label, array_to_vector("features").alias("features"))))
-    return trees
+        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, maxBins=64, seed=0)
+        return learner.fit(training.select(label, array_to_vector("features").alias("features")))
+
+    return side_by_side(regions.sparkSession, [partial(train, fold) for fold in range(folds)])
 
 
 def predict_categories(regions: DataFrame, trees: Sequence[DecisionTreeClassificationModel]) -> DataFrame:

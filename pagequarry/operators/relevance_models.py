@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.frames import fold_of
 from pagequarry.functions.numbers import finite_or_null, is_finite
 from pagequarry.functions.vectors import l2_normalize
@@ -67,14 +69,14 @@ def train_reranker(examples: DataFrame, folds: int = 2) -> list[Logistic]:
     """One model per fold of queries, each fitted to the other folds of stored candidates with `is_relevant`."""
     own_fold = fold_of("query_id", folds)
     totals = examples.groupBy(own_fold).agg(F.sum("is_relevant"), F.count("*")).collect()
-    models = []
-    for fold in range(folds):
+
+    def train(fold: int) -> Logistic:
         n_relevant, n = (sum(row[column] for row in totals if row[0] != fold) for column in (1, 2))
         if n_relevant in (0, n):
-            models.append(_base_rate(n_relevant, n, len(_candidate_measures())))
-        else:
-            models.append(_fit(examples.where(own_fold != fold), regParam=1e-3, maxIter=25, tol=1e-3))
-    return models
+            return _base_rate(n_relevant, n, len(_candidate_measures()))
+        return _fit(examples.where(own_fold != fold), regParam=1e-3, maxIter=25, tol=1e-3)
+
+    return side_by_side(examples.sparkSession, [partial(train, fold) for fold in range(folds)])
 
 
 def rerank(candidates: DataFrame, models: Sequence[Logistic], k: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ A null or empty vector scores 0, and vectors of unequal length are compared over
 out if an element that takes part is null, or if its score is NaN.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,18 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, LongType, StructField, StructType
+from pyspark.sql.types import FloatType, IntegerType, LongType, StructField, StructType
 
+from pagequarry.frames import constants
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
-from pagequarry.operators.search.scoring import (
-    QUERIES_PER_PIECE,
-    InnerProducts,
-    ScorerType,
-    best_entries,
-    entries_reaching,
-    runs,
-    to_hits,
-)
+from pagequarry.operators.search.scoring import Entries, InnerProducts, ScorerType
 from pagequarry.operators.search.tiles import Kernel, Tiling, compare_all
 from pagequarry.operators.vectors import score_pairs
 from pagequarry.sources.scratch import materialize
@@ -40,14 +34,14 @@ def nearest_pages(
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """query_id, doc_id, similarity and rank of each query's `k` best pages, plus the page columns in `carry`."""
-    kernel = top_k_kernel(k, scorer, carry)
+    kernel = _top_k_kernel(k, scorer, carry)
     return rank_hits(compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling), k)
 
 
 def nearest_other_pages(pages: DataFrame, k: int, carry: Sequence[str] = (), tiling: Tiling = Tiling()) -> DataFrame:
     """Like `nearest_pages`, with every page as a query against all the others."""
     queries = pages.select(F.col("doc_id").alias("query_id"), "embedding")
-    kernel = top_k_kernel(k + 1, InnerProducts, carry)
+    kernel = _top_k_kernel(k + 1, InnerProducts, carry)
     hits = compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling)
     return rank_hits(hits.where(F.col("query_id") != F.col("doc_id")), k)
 
@@ -60,16 +54,34 @@ def pages_above(queries: DataFrame, pages: DataFrame, threshold: float, tiling:
 
     def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
         scorer = InnerProducts(query_block, page_block)
-        for rows in runs(query_block.num_rows, QUERIES_PER_PIECE):
-            found, offset = [], 0
-            for scores in scorer.pieces(rows):
-                found.append(entries_reaching(scores, floor, offset))
-                offset += scores.shape[1]
-            yield to_hits(query_block[rows], page_block, tuple(map(np.concatenate, zip(*found))), ["doc_id"])
+        for rows in scorer.row_runs:
+            floors = np.full(rows.stop - rows.start, floor)
+            found = Entries.concatenate(scorer.reaching(rows, columns, floors) for columns in scorer.column_runs)
+            yield found.to_hits(query_block, page_block)
 
     return compare_all(queries, pages, kernel, hit_schema(queries, pages), tiling)
 
 
+def count_pairs_by_similarity(
+    queries: DataFrame, pages: DataFrame, steps_per_unit: int = 20, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """For thresholds from -1 to 1, n_pairs that reach each: how many rows `pages_above` would return for it."""
+    places = np.arange(-steps_per_unit, steps_per_unit + 1, dtype=np.int32)
+
+    def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
+        scorer, counts = InnerProducts(query_block, page_block), np.zeros(len(places) + 1, np.int64)
+        for rows, columns in itertools.product(scorer.row_runs, scorer.column_runs):
+            steps = np.floor(scorer.scores(rows, columns).astype(np.float64) * steps_per_unit)
+            reached = np.fmin(np.fmax(steps + steps_per_unit + 1, 0), len(places))
+            counts += np.bincount(reached.astype(np.intp).ravel(), minlength=len(counts))
+        yield pa.table({"place": places, "n_pairs": counts[:0:-1].cumsum()[::-1]})
+
+    schema = StructType().add("place", IntegerType()).add("n_pairs", LongType())
+    zeros = constants(queries.sparkSession, F.explode(F.lit(places)), F.lit(0))
+    counted = compare_all(queries, pages, kernel, schema, tiling).union(zeros)
+    return counted.groupBy((F.col("place") / steps_per_unit).alias("threshold")).agg(F.sum("n_pairs").alias("n_pairs"))
+
+
 def rank_in_collection(pairs: DataFrame, queries: DataFrame, pages: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The similarity of each distinct given pair, and the page's rank among all pages for that query.
 
@@ -90,28 +102,24 @@ def rank_hits(hits: DataFrame, k: int, score: str = "similarity") -> DataFrame:
     return top_per_group(hits, ["query_id"], [F.desc(score), "doc_id"], k)
 
 
-def top_k_kernel(k: int, scorer_type: ScorerType, carry: Sequence[str] = ()) -> Kernel:
-    """A kernel that returns the `k` best pages of its tile for each query."""
-
-    def kernel(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
-        scorer = scorer_type(queries, pages)
-        for rows in runs(queries.num_rows, QUERIES_PER_PIECE):
-            yield to_hits(queries[rows], pages, best_entries(scorer.pieces(rows), k), ["doc_id", *carry])
-
-    return kernel
-
-
 def hit_schema(queries: DataFrame, pages: DataFrame, carry: Sequence[str] = ()) -> StructType:
     """The columns that a search kernel returns. Ids keep the types they have in the inputs."""
     fields = [queries.schema["query_id"], *(pages.schema[name] for name in ("doc_id", *carry))]
     return StructType([StructField(field.name, field.dataType) for field in fields]).add("similarity", FloatType())
 
 
+def _top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
+    def kernel(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
+        yield scorer(queries, pages).best(k).to_hits(queries, pages, carry)
+
+    return kernel
+
+
 def _count_ahead(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
     scorer = InnerProducts(queries, pages)
     page_ids = pages["doc_id"].to_numpy()
-    for rows in runs(queries.num_rows, QUERIES_PER_PIECE):
-        scores = np.hstack(list(scorer.pieces(rows)))
+    for rows in scorer.row_runs:
+        scores = np.hstack([scorer.scores(rows, columns) for columns in scorer.column_runs])
         lists = queries["targets"][rows].combine_chunks()
         owners, (doc_ids, similarities) = pc.list_parent_indices(lists), lists.flatten().flatten()
         wanted = doc_ids.to_numpy(zero_copy_only=False)

@@ -1,6 +1,5 @@
 """Exact BM25 ranking (Robertson and Zaragoza, 2009) over the whole text of every page."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,7 @@ from pagequarry.arrays import list_lengths
 from pagequarry.functions.text import tokenize
 from pagequarry.operators.balance import lookup, spread
 from pagequarry.operators.search.exact import nearest_pages
-from pagequarry.operators.search.scoring import PAGES_PER_PIECE, runs
+from pagequarry.operators.search.scoring import Entries, Scorer
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.sources.scratch import materialize
 
@@ -49,43 +48,44 @@ def bm25_search(
     return hits.withColumnRenamed("similarity", "score")
 
 
-class _Bm25:
-    """One tile's scores. The commonest words are multiplied as a dense matrix, and the rest added by posting list."""
+class _Bm25(Scorer):
+    """One tile's scores. The commonest words are multiplied as dense matrices, and the rest added by posting list."""
 
     DENSE_WORDS = 64
 
     def __init__(self, queries: pa.Table, pages: pa.Table, k1: float, b: float, mean_length: float):
-        asked, idf = queries["terms"].combine_chunks().flatten().flatten()
-        words = pc.dictionary_encode(asked)
-        self.term_word, self.term_idf = words.indices.to_numpy(), idf.to_numpy()
-        self.term_query = np.repeat(np.arange(queries.num_rows), list_lengths(queries["terms"]))
+        super().__init__(queries, pages)
+        asked = pc.list_flatten(queries["terms"]).combine_chunks()
+        words, idf = pc.dictionary_encode(asked.field("token")), asked.field("idf")
+        terms = Entries(_owners(queries["terms"]), words.indices.to_numpy().astype(np.int64), idf.to_numpy())
 
-        lengths = list_lengths(pages["tokens"])
+        # A posting is a word and a page in one number, so that sorting makes a list of pages for each word.
+        self.n_pages, lengths = pages.num_rows, list_lengths(pages["tokens"])
         token_word = pc.index_in(pc.list_flatten(pages["tokens"]), words.dictionary).fill_null(-1).to_numpy()
-        pairs = token_word.astype(np.int64) * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)
-        postings, counts = np.unique(pairs[token_word >= 0], return_counts=True)
-        word, self.page = np.divmod(postings, len(lengths))
+        occurrences = token_word.astype(np.int64) * self.n_pages + _owners(pages["tokens"])
+        self.postings, counts = np.unique(occurrences[token_word >= 0], return_counts=True)
+        word, self.page = np.divmod(self.postings, self.n_pages)
         self.weight = (k1 + 1) * counts / (counts + k1 * (1 - b + b * lengths[self.page] / mean_length))
-        self.starts = np.searchsorted(word, np.arange(len(words.dictionary) + 1))
-
-        common = np.argsort(-np.diff(self.starts) * np.bincount(self.term_word))[: self.DENSE_WORDS]
-        self.dense_row = np.full(len(words.dictionary), -1)
-        self.dense_row[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(lengths)))
-        is_dense = self.dense_row[word] >= 0
-        self.dense[self.dense_row[word[is_dense]], self.page[is_dense]] = self.weight[is_dense]
-
-    def pieces(self, rows: slice) -> Iterator[np.ndarray]:
-        terms = slice(*np.searchsorted(self.term_query, [rows.start, rows.stop]))
-        query, word, idf = self.term_query[terms] - rows.start, self.term_word[terms], self.term_idf[terms]
-        is_dense = self.dense_row[word] >= 0
-        common = np.zeros((rows.stop - rows.start, len(self.dense)))
-        common[query[is_dense], self.dense_row[word[is_dense]]] = idf[is_dense]
-        scores = common @ self.dense
-        for row, rare, rarity in zip(query[~is_dense], word[~is_dense], idf[~is_dense]):
-            postings = slice(self.starts[rare], self.starts[rare + 1])
-            np.add.at(scores[row], self.page[postings], rarity * self.weight[postings])
-        for columns in runs(scores.shape[1], PAGES_PER_PIECE):
-            piece = scores[:, columns].astype(np.float32)
-            piece[piece == 0] = np.nan
-            yield piece
+
+        work = np.bincount(word, minlength=len(words.dictionary)) * np.bincount(terms.columns)
+        standing = np.argsort(np.argsort(-work))
+        is_common = standing < self.DENSE_WORDS
+        common, self.rare = terms.take(is_common[terms.columns]), terms.take(~is_common[terms.columns])
+        self.dense_queries = np.zeros((queries.num_rows, self.DENSE_WORDS))
+        self.dense_queries[common.rows, standing[common.columns]] = common.scores
+        self.dense_pages, held = np.zeros((self.DENSE_WORDS, self.n_pages)), is_common[word]
+        self.dense_pages[standing[word[held]], self.page[held]] = self.weight[held]
+
+    def scores(self, rows: slice, columns: slice) -> np.ndarray:
+        scores = self.dense_queries[rows] @ self.dense_pages[:, columns]
+        query, word, idf = self.rare.take(slice(*np.searchsorted(self.rare.rows, [rows.start, rows.stop])))
+        starts, ends = (np.searchsorted(self.postings, word * self.n_pages + end) for end in (columns.start, columns.stop))
+        sizes = ends - starts
+        postings = np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)
+        cells = np.repeat((query - rows.start) * scores.shape[1] - columns.start, sizes) + self.page[postings]
+        np.add.at(scores.ravel(), cells, np.repeat(idf, sizes) * self.weight[postings])
+        return np.where(scores > 0, scores.astype(np.float32), np.nan)
+
+
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))

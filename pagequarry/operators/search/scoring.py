@@ -1,7 +1,9 @@
 """Scoring one tile as a matrix, in pieces small enough for the processor's cache, and picking its best entries."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,123 +11,161 @@ import pyarrow as pa
 from pagequarry.arrays import list_lengths, to_matrix
 
 QUERIES_PER_PIECE = 128
-PAGES_PER_PIECE = 1024
+PAGES_PER_PIECE = 2048
 
-# Query positions, page positions and scores of some entries of a tile.
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class Entries(NamedTuple):
+    """Some entries of a tile: the positions of their queries and pages, and their scores."""
 
-class Scorer(Protocol):
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def concatenate(cls, parts: Iterable["Entries"]) -> "Entries":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> "Entries":
+        return Entries(*(values[chosen] for values in self))
+
+    def best(self, k: int) -> "Entries":
+        """The `k` best entries of each row, in order, ties to the earlier column."""
+        ordered = self.take(np.lexsort((self.columns, -self.scores, self.rows)))
+        return ordered.take(ordered.places() < k)
+
+    def places(self) -> np.ndarray:
+        """Each entry's place, from 0, among those of its row. The entries must be ordered by row."""
+        return np.arange(len(self.rows)) - np.searchsorted(self.rows, self.rows)
+
+    def to_hits(self, queries: pa.Table, pages: pa.Table, carry: Sequence[str] = ()) -> pa.Table:
+        """Rows of query_id, doc_id, the page columns in `carry` and similarity. Negative zero becomes zero."""
+        page_columns = {name: pages[name].take(self.columns) for name in ("doc_id", *carry)}
+        query_ids = queries["query_id"].take(self.rows)
+        return pa.table({"query_id": query_ids, **page_columns, "similarity": self.scores + np.float32(0)})
+
+
+class Scorer(ABC):
     """The scores of one tile, as floats. Higher is better, and NaN leaves a pair out."""
 
-    def pieces(self, rows: slice) -> Iterator[np.ndarray]:
-        """The given queries' scores for successive runs of pages."""
+    def __init__(self, queries: pa.Table, pages: pa.Table):
+        self.row_runs = _runs(queries.num_rows, QUERIES_PER_PIECE)
+        self.column_runs = _runs(pages.num_rows, PAGES_PER_PIECE)
+
+    @abstractmethod
+    def scores(self, rows: slice, columns: slice) -> np.ndarray:
+        """All scores of one piece."""
+
+    def reaching(self, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
+        """The entries of one piece that are at least their row's `floor`."""
+        return _reaching(self.scores(rows, columns), rows, columns, floor)
+
+    def best(self, k: int) -> Entries:
+        """The `k` best entries of each query, in order, ties to the earlier page."""
+        return Entries.concatenate(self._best_of(rows, k) for rows in self.row_runs)
+
+    def _best_of(self, rows: slice, k: int) -> Entries:
+        """Each row has a floor that rises as good entries turn up, so nearly all scores cost a single comparison."""
+        first, *later = self.column_runs
+        scores = self.scores(rows, first)
+        floor = np.full(len(scores), -np.inf, np.float32)
+        if scores.shape[1] > k:
+            floor = np.fmax(floor, -np.partition(-scores, k - 1, axis=1)[:, k - 1])
+        found = _reaching(scores, rows, first, floor)
+        for columns in later:
+            if len(found.rows) > 2 * k * len(floor):
+                found = found.best(k)
+                last = found.take(found.places() == k - 1)
+                floor[last.rows - rows.start] = np.nextafter(last.scores, np.float32(np.inf))
+            found = Entries.concatenate([found, self.reaching(rows, columns, floor)])
+        return found.best(k)
 
 
 ScorerType = Callable[[pa.Table, pa.Table], Scorer]
 
 
-class InnerProducts:
+class InnerProducts(Scorer):
     """Inner products over the shorter vector's length, summed in double precision."""
 
+    # Scoring chosen pairs one by one pays while they are at most this share of a piece.
+    SPARSE_SHARE = 1 / 64
+
     def __init__(self, queries: pa.Table, pages: pa.Table):
+        super().__init__(queries, pages)
         self.query_lengths, self.page_lengths = list_lengths(queries["embedding"]), list_lengths(pages["embedding"])
-        width = min(self.query_lengths.max(), self.page_lengths.max())
-        self.queries, self.pages = (to_matrix(side["embedding"])[:, :width] for side in (queries, pages))
-        self.odd_queries, self.odd_pages = (~np.isfinite(side).all(axis=1) for side in (self.queries, self.pages))
-
-    def pieces(self, rows: slice) -> Iterator[np.ndarray]:
-        queries, odd_queries = self.queries[rows], np.flatnonzero(self.odd_queries[rows])
-        for columns in runs(len(self.pages), PAGES_PER_PIECE):
-            pages, odd_pages = self.pages[columns], np.flatnonzero(self.odd_pages[columns])
-            with np.errstate(invalid="ignore", over="ignore"):
-                scores = queries @ pages.T
-                _repair(scores, queries, self.query_lengths[rows], pages, self.page_lengths[columns], odd_pages)
-                _repair(scores.T, pages, self.page_lengths[columns], queries, self.query_lengths[rows], odd_queries)
-                rounded = scores.astype(np.float32)
-            yield rounded
-
-
-class Closeness:
+        self.width = min(self.query_lengths.max(), self.page_lengths.max())
+        self.queries, self.pages = (to_matrix(side["embedding"], self.width) for side in (queries, pages))
+
+    @np.errstate(invalid="ignore", over="ignore")
+    def scores(self, rows: slice, columns: slice) -> np.ndarray:
+        scores = (self.queries[rows] @ self.pages[columns].T).astype(np.float32)
+        # The zeros that pad a short vector may have met a NaN or an infinity that lies beyond its end.
+        row, column = np.divmod(np.flatnonzero(np.isnan(scores)), scores.shape[1])
+        is_ragged = self.query_lengths[rows][row] != self.page_lengths[columns][column]
+        row, column = row[is_ragged], column[is_ragged]
+        scores[row, column] = self._pair_scores(row + rows.start, column + columns.start)
+        return scores
+
+    @np.errstate(invalid="ignore", over="ignore")
+    def reaching(self, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
+        """Single precision is much faster, so it rules out the pairs that miss the floor by more than its error."""
+        (queries, query_norms), (pages, page_norms) = self._screens
+        error = (self.width + 4) * np.finfo(np.float32).eps * query_norms[rows] * page_norms[columns].max()
+        estimates = queries[rows] @ pages[columns].T
+        possible = np.flatnonzero(estimates >= np.fmax(floor - error, -np.inf)[:, None])
+        if len(possible) > self.SPARSE_SHARE * estimates.size:
+            return super().reaching(rows, columns, floor)
+        row, column = np.divmod(possible, estimates.shape[1])
+        scores = self._pair_scores(row + rows.start, column + columns.start)
+        return Entries(row + rows.start, column + columns.start, scores).take(scores >= floor[row])
+
+    def _pair_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        scores = np.einsum("nd,nd->n", self.queries[rows], self.pages[columns])
+        spoiled = np.isnan(scores)
+        rows, columns = rows[spoiled], columns[spoiled]
+        shared = np.arange(self.width) < np.minimum(self.query_lengths[rows], self.page_lengths[columns])[:, None]
+        scores[spoiled] = np.where(shared, self.queries[rows] * self.pages[columns], 0).sum(axis=1)
+        return scores.astype(np.float32)
+
+    @cached_property
+    def _screens(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both sides in single precision, with the lengths that bound the error of their products.
+
+        A NaN either leaves its pair out or is not part of it, so it can count as zero. A vector that could overflow
+        counts as infinitely long, and one that could underflow as longer than it is.
+        """
+        screens = []
+        for vectors in (self.queries, self.pages):
+            known = np.where(np.isnan(vectors), 0, vectors)
+            norms = np.linalg.norm(known, axis=1)
+            known[norms > 1e15] = 0
+            bounds = np.select([norms > 1e15, norms > 0], [np.inf, norms + 1e-15])
+            screens.append((known.astype(np.float32), bounds.astype(np.float32)))
+        return screens
+
+
+class Closeness(Scorer):
     """Squared Euclidean distances between equally long, finite vectors, negated so that the nearest score highest."""
 
-    # Below this share of the squared lengths a difference is only noise from the expansion, and copies must tie.
+    # Below this share of the squared length a difference is only noise from the expansion, and copies must tie.
     NOISE = 1e-14
 
     def __init__(self, queries: pa.Table, pages: pa.Table):
+        super().__init__(queries, pages)
         self.queries, self.pages = to_matrix(queries["embedding"]), to_matrix(pages["embedding"])
         self.query_squares, self.page_squares = (np.square(side).sum(axis=1) for side in (self.queries, self.pages))
 
-    def pieces(self, rows: slice) -> Iterator[np.ndarray]:
-        for columns in runs(len(self.pages), PAGES_PER_PIECE):
-            scores = 2 * self.queries[rows] @ self.pages[columns].T
-            scores -= self.page_squares[columns]
-            scores -= self.query_squares[rows, None]
-            scores[scores > -self.NOISE * self.query_squares[rows, None]] = 0
-            yield scores.astype(np.float32)
+    def scores(self, rows: slice, columns: slice) -> np.ndarray:
+        scores = 2 * self.queries[rows] @ self.pages[columns].T
+        scores -= self.page_squares[columns]
+        scores -= self.query_squares[rows, None]
+        scores[scores > -self.NOISE * self.query_squares[rows, None]] = 0
+        return scores.astype(np.float32)
 
 
-def runs(count: int, size: int) -> list[slice]:
-    """Consecutive slices of at most `size` that cover `count` items."""
+def _runs(count: int, size: int) -> list[slice]:
     return [slice(start, min(start + size, count)) for start in range(0, count, size)]
 
 
-def best_entries(pieces: Iterable[np.ndarray], k: int) -> Entries:
-    """The `k` best entries of each row, ties to the earlier column.
-
-    Each row has a floor that rises as good entries turn up, so nearly all scores cost a single comparison.
-    """
-    found, floor, offset = [], None, 0
-    for scores in pieces:
-        if floor is None:
-            floor = np.full(len(scores), -np.inf, np.float32)
-            if scores.shape[1] > k:
-                floor = np.fmax(floor, -np.partition(-scores, k - 1, axis=1)[:, k - 1])
-        found.append(entries_reaching(scores, floor[:, None], offset))
-        offset += scores.shape[1]
-        if sum(len(rows) for rows, _, _ in found) > 2 * k * len(floor):
-            (rows, columns, values), places = _keep_best(found, k)
-            floor[rows[places == k - 1]] = np.nextafter(values[places == k - 1], np.float32(np.inf))
-            found = [(rows, columns, values)]
-    return _keep_best(found, k)[0]
-
-
-def entries_reaching(scores: np.ndarray, floor: np.ndarray | np.floating, offset: int) -> Entries:
-    """The entries of a piece that are at least `floor`; the piece starts at column `offset` of its tile."""
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
-    return rows, columns + offset, scores[rows, columns]
-
-
-def to_hits(queries: pa.Table, pages: pa.Table, entries: Entries, page_columns: Sequence[str]) -> pa.Table:
-    """Entries as rows of query_id, some of the page's columns, and similarity. Negative zero becomes zero."""
-    rows, columns, scores = entries
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            **{name: pages[name].take(columns) for name in page_columns},
-            "similarity": scores + np.float32(0),
-        }
-    )
-
-
-def _keep_best(found: Sequence[Entries], k: int) -> tuple[Entries, np.ndarray]:
-    rows, columns, values = map(np.concatenate, zip(*found))
-    order = np.lexsort((-values, rows))
-    places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    kept = order[places < k]
-    return (rows[kept], columns[kept], values[kept]), places[places < k]
-
-
-def _repair(
-    scores: np.ndarray,
-    vectors: np.ndarray,
-    lengths: np.ndarray,
-    others: np.ndarray,
-    other_lengths: np.ndarray,
-    odd_others: np.ndarray,
-) -> None:
-    """Redo the pairs in which a short vector's zero padding may have met a NaN or an infinity of a longer one."""
-    if len(odd_others):
-        for length in np.unique(lengths[lengths < other_lengths[odd_others].max()]):
-            short, longer = np.flatnonzero(lengths == length), odd_others[other_lengths[odd_others] > length]
-            scores[np.ix_(short, longer)] = vectors[short, :length] @ others[longer, :length].T
+def _reaching(scores: np.ndarray, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
+    row, column = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
+    return Entries(row + rows.start, column + columns.start, scores[row, column])

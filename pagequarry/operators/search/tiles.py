@@ -7,6 +7,7 @@ tile, and a kernel scores the tile as a matrix and returns only the few rows tha
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.session import ship_library
 
 # Takes a block of queries and a block of pages sorted by doc_id, neither of them empty.
@@ -56,31 +58,28 @@ def compare_all(
     return _run_tiles(queries.withColumns(grid), pages.withColumns(grid), kernel, schema, query_parts * page_parts)
 
 
-def compare_within_cells(
+def compare_within_shards(
     queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Run `kernel` so that every query meets every page of the same `cell`. Crowded cells get several tiles.
+    """Run `kernel` so that every query meets every page of the same `shard`. Crowded shards get several tiles.
 
-    The number of cells must be bounded: their sizes are gathered to lay out the tiles.
+    The number of shards must be bounded: their sizes are gathered to lay out the tiles.
     """
     spark = queries.sparkSession
     ship_library(spark)
-    query_loads, page_loads = _cell_loads(queries), _cell_loads(pages)
-    cells = sorted(query_loads.keys() & page_loads.keys(), key=lambda cell: -query_loads[cell] * page_loads[cell])
-    query_load, page_load = (np.array([loads[cell] for cell in cells]) for loads in (query_loads, page_loads))
+    query_loads, page_loads = side_by_side(spark, [partial(_shard_loads, side) for side in (queries, pages)])
+    shards = sorted(query_loads.keys() & page_loads.keys())
+    query_load, page_load = (np.array([loads[shard] for shard in shards]) for loads in (query_loads, page_loads))
     query_parts, page_parts = np.ceil(query_load / tiling.query_block), np.ceil(page_load / tiling.page_block)
     tiles = query_parts * page_parts
     layout = {
-        "cell": cells,
+        "shard": shards,
         "_first_tile": tiles.cumsum() - tiles,
         "_query_parts": query_parts,
         "_page_parts": page_parts,
     }
     grids = F.broadcast(spark.createDataFrame(pa.table({name: np.array(layout[name], np.int32) for name in layout})))
-    shuffled = query_load @ page_parts + page_load @ query_parts
-    tasks = max(spark.sparkContext.defaultParallelism, min(int(tiles.sum()), math.ceil(shuffled / tiling.page_block)))
-    probed = pages.where(F.col("cell").isin(cells)) if len(cells) < len(page_loads) / 2 else pages
-    return _run_tiles(queries.join(grids, "cell"), probed.join(grids, "cell"), kernel, schema, tasks)
+    return _run_tiles(queries.join(grids, "shard"), pages.join(grids, "shard"), kernel, schema, int(tiles.sum()) or 1)
 
 
 def _scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling) -> DataFrame:
@@ -93,7 +92,7 @@ def _scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: St
     return pages.mapInArrow(run, schema)
 
 
-def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tasks: int) -> DataFrame:
+def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, n_tiles: int) -> DataFrame:
     """Tiles are numbered row by row in a grid: a query goes to one row of tiles, and a page to one column."""
     grid = ["_first_tile", "_query_parts", "_page_parts"]
     first, query_parts, page_parts = map(F.col, grid)
@@ -113,8 +112,8 @@ def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: Str
         sides = [tile[side].drop_null().combine_chunks() for side in ("query", "page")]
         yield from _apply(kernel, *map(pa.Table.from_struct_array, sides))
 
-    # Tiles are light to shuffle but heavy to score, so they are dealt out evenly rather than merged by size.
-    return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+    # Tiles are light to shuffle but heavy to score, so each gets a task instead of being merged with others by size.
+    return rows.repartitionById(n_tiles, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def _apply(kernel: Kernel, queries: pa.Table, pages: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -148,5 +147,5 @@ def _total_load(rows: DataFrame) -> int:
     return rows.agg(_load(rows)).first()[0] or 0
 
 
-def _cell_loads(rows: DataFrame) -> Mapping[int, int]:
-    return dict(rows.groupBy("cell").agg(_load(rows)).collect())
+def _shard_loads(rows: DataFrame) -> Mapping[int, int]:
+    return dict(rows.groupBy("shard").agg(_load(rows)).collect())

@@ -144,13 +144,17 @@ def encoder_input_report(
 
 
 def refresh_actions(stored: DataFrame, texts: DataFrame, embedder: TextEmbedder) -> DataFrame:
-    """What each page of `texts` needs, given the `stored` embeddings: doc_id, text_ocr and an action.
+    """What each page of `texts` needs, given the `stored` embeddings: doc_id, an action, and new_text if it differs.
 
     The action is 'deleted' if the text has become blank, 'inserted' if the page has no vector yet, 'updated' if the
     part that the model reads has changed, and 'kept' otherwise. Blank pages without a vector need nothing.
     """
-    old = stored.select("doc_id", F.sha2(embedder.model_input(F.col("text_content")), 256).alias("old_input"))
-    new = texts.select("doc_id", "text_ocr", F.sha2(embedder.model_input(F.col("text_ocr")), 256).alias("new_input"))
+
+    def digests(text: Column, age: str) -> list[Column]:
+        return [F.sha2(embedder.model_input(text), 256).alias(f"{age}_input"), F.sha2(text, 256).alias(f"{age}_whole")]
+
+    old = stored.select("doc_id", *digests(F.col("text_content"), "old"))
+    new = texts.select("doc_id", "text_ocr", *digests(F.col("text_ocr"), "new"))
     old_input, new_input = F.col("old_input"), F.col("new_input")
     action = (
         F.when(new_input.isNull(), "deleted")
@@ -158,8 +162,9 @@ def refresh_actions(stored: DataFrame, texts: DataFrame, embedder: TextEmbedder)
         .when(old_input != new_input, "updated")
         .otherwise("kept")
     )
+    new_text = F.when(~F.col("old_whole").eqNullSafe(F.col("new_whole")), F.col("text_ocr"))
     compared = new.join(old, "doc_id", "left").where(old_input.isNotNull() | new_input.isNotNull())
-    return compared.select("doc_id", "text_ocr", action.alias("action"))
+    return compared.select("doc_id", action.alias("action"), new_text.alias("new_text"))
 
 
 def _masked_mean(tokens: np.ndarray, mask: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 """Jobs that make and maintain text embeddings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.operators.text_embedding import TextEmbedder, refresh_actions
 from pagequarry.operators.vectors import check_vectors
 from pagequarry.plans import Figures, report
 from pagequarry.plans.storage import page_table
-from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.datasets import write_datasets, write_parquet
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.keyed_table import KeyedTable
 from pagequarry.sources.scratch import materialize
@@ -52,8 +55,11 @@ def embed_texts(
     """Write page_embeddings and query_embeddings below `output` with one embedder, so that they can be compared."""
     # Bad queries should fail the job now, not after hours of embedding pages.
     read_search_queries(spark, queries)
-    pages = embed_pages(spark, texts, join(output, "page_embeddings"), text_embedder, tasks, files)
-    return pages | embed_queries(spark, queries, join(output, "query_embeddings"), text_embedder, tasks, files)
+    settings = text_embedder, tasks, files
+    page_job = partial(embed_pages, spark, texts, join(output, "page_embeddings"), *settings)
+    query_job = partial(embed_queries, spark, queries, join(output, "query_embeddings"), *settings)
+    page_figures, query_figures = side_by_side(spark, [page_job, query_job])
+    return page_figures | query_figures
 
 
 def merge_changed_texts(texts: DataFrame, table: KeyedTable, text_embedder: TextEmbedder) -> DataFrame:
@@ -61,12 +67,13 @@ def merge_changed_texts(texts: DataFrame, table: KeyedTable, text_embedder: Text
 
     Only pages whose model input has changed are encoded. Pages that `texts` does not mention stay as they are.
     """
-    action = F.col("action")
-    needs_vector = action.isin("inserted", "updated")
-    actions = refresh_actions(table.read(), texts, text_embedder)
-    actions = materialize(actions.withColumn("text_ocr", F.when(needs_vector, F.col("text_ocr"))), "refresh-actions")
-    vectors = text_embedder.embed(actions.where(needs_vector), "doc_id", "text_ocr")
-    table.upsert(vectors, removed=actions.where(action == "deleted"))
+    stored, action = table.read(), F.col("action")
+    actions = materialize(refresh_actions(stored, texts, text_embedder), "refresh-actions")
+    encoded = text_embedder.embed(actions.where(action.isin("inserted", "updated")), "doc_id", "new_text")
+    # A change beyond the model's input leaves the vector as it is, but the stored text must still follow.
+    reworded = actions.where((action == "kept") & F.col("new_text").isNotNull()).join(stored, "doc_id")
+    rows = encoded.unionByName(reworded.select("doc_id", F.col("new_text").alias("text_content"), "embedding"))
+    table.upsert(rows, removed=actions.where(action == "deleted"))
     return actions.select("doc_id", action)
 
 
@@ -80,8 +87,5 @@ def normalize_vectors(spark: SparkSession, vectors: str, output: str, dimensions
     checked = check_vectors(read_table(spark, vectors, "embedding"), dimensions)
     is_ok = F.col("status") == "ok"
     normalized = checked.where(is_ok).drop("status", "embedding").withColumnRenamed("unit_vector", "embedding")
-    return report(
-        "vector normalization",
-        normalized=write_parquet(normalized, join(output, "normalized")),
-        quarantined=write_parquet(checked.where(~is_ok).drop("norm", "unit_vector"), join(output, "quarantine")),
-    )
+    parts = {"normalized": normalized, "quarantine": checked.where(~is_ok).drop("norm", "unit_vector")}
+    return report("vector normalization", **write_datasets(parts, output))

@@ -1,22 +1,24 @@
 """Jobs on annotated pages: flattening, category statistics, image vectors, validation and corrections."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.frames import stack
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions
 from pagequarry.operators.layout_stats import category_ratio, category_stats
 from pagequarry.operators.regions import first_pages, flatten_annotations, newer_regions
 from pagequarry.plans import Figures, report
-from pagequarry.sources.datasets import write_measured, write_parquet
+from pagequarry.sources.datasets import write_datasets, write_measured, write_parquet
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.keyed_table import KeyedTable
 from pagequarry.sources.scratch import materialize
-from pagequarry.sources.tables import read_layout_pages, read_regions, read_table
+from pagequarry.sources.tables import read_layout_pages, read_layout_pages_without_outlines, read_regions, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -53,8 +55,9 @@ def run_layout_flow(spark: SparkSession, pages: str, output: str) -> Figures:
     """Write regions, category_stats and category_ratio below `output`."""
     regions = join(output, "regions")
     flatten_pages(spark, pages, regions)
-    summarize_categories(spark, regions, join(output, "category_stats"))
-    return share_categories(spark, regions, join(output, "category_ratio"))
+    stats = partial(summarize_categories, spark, regions, join(output, "category_stats"))
+    shares = partial(share_categories, spark, regions, join(output, "category_ratio"))
+    return side_by_side(spark, [stats, shares])[-1]
 
 
 def embed_page_images(
@@ -67,13 +70,11 @@ def embed_page_images(
 
 def validate_annotations(spark: SparkSession, pages: str, output: str) -> Figures:
     """Split the current regions into the datasets sound and quarantine, which gives reasons, below `output`."""
-    regions = materialize(diagnose_regions(read_layout_pages(spark, pages, "annotated_at")), "diagnosed-regions")
+    layout = read_layout_pages_without_outlines(spark, pages, "annotated_at")
+    regions = materialize(diagnose_regions(layout), "diagnosed-regions")
     is_sound = F.col("reason").isNull()
-    return report(
-        "annotation validation",
-        sound=write_parquet(regions.where(is_sound).drop("reason"), join(output, "sound")),
-        quarantined=write_parquet(regions.where(~is_sound), join(output, "quarantine")),
-    )
+    parts = {"sound": regions.where(is_sound).drop("reason"), "quarantine": regions.where(~is_sound)}
+    return report("annotation validation", **write_datasets(parts, output))
 
 
 def merge_delivery(delivery: DataFrame, table: KeyedTable, version: int | None = None) -> DataFrame:

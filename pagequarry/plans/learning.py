@@ -89,7 +89,8 @@ def rerank_results(
     spark: SparkSession, results: str, query_vectors: str, page_vectors: str, model: str, output: str, k: int = 10
 ) -> Figures:
     """Write each query's `k` best candidates by a saved reranking model. No judgments are needed."""
-    models = [relevance_models.Logistic(*fold) for fold in tables.read_columns(spark, model, "folds").first().folds]
+    folds = tables.read_columns(spark, model, "folds").first().folds
+    models = [relevance_models.Logistic(**fold.asDict()) for fold in folds]
     candidates = _candidates(spark, results, query_vectors, page_vectors)
     return report("reranking", hits=write_parquet(relevance_models.rerank(candidates, models, k), output))
 

@@ -1,10 +1,12 @@
 """Jobs that export results as CSV for a report viewer, and load such exports again."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.operators.reports import leading_results, named_in, overview
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
@@ -47,13 +49,13 @@ def export_report(
         "queries": named_in(questions, exported, "query_id"),
         "metrics": precisions,
     }
-    return report("export", **_write_tables(contents, output, files))
+    return report("export", **_write_tables(spark, contents, output, files))
 
 
 def export_texts(spark: SparkSession, texts: str, queries: str, output: str, files: int | None = None) -> Figures:
     """Write all page texts and all queries, in full, as the ocr and queries tables of a report folder."""
     contents = {"ocr": tables.read_page_texts(spark, texts), "queries": tables.read_search_queries(spark, queries)}
-    return report("text export", **_write_tables(contents, output, files))
+    return report("text export", **_write_tables(spark, contents, output, files))
 
 
 def exported_path(folder: str, table: str) -> str:
@@ -84,8 +86,9 @@ def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> D
     return parse_report_files(files.join(incomplete, "folder", "left_anti"))
 
 
-def _write_tables(contents: dict[str, DataFrame], folder: str, files: int | None) -> dict[str, int]:
-    return {
-        table: write_csv(rows.select(*REPORT_TABLES[table].columns), exported_path(folder, table), files)
+def _write_tables(spark: SparkSession, contents: dict[str, DataFrame], folder: str, files: int | None) -> Figures:
+    writes = (
+        partial(write_csv, rows.select(*REPORT_TABLES[table].columns), exported_path(folder, table), files)
         for table, rows in contents.items()
-    }
+    )
+    return dict(zip(contents, side_by_side(spark, writes)))

@@ -1,8 +1,11 @@
 """Jobs that search pages and score the results against relevance judgments."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.functions.vectors import l2_normalize
 from pagequarry.operators.evaluation import precision_at_k
 from pagequarry.operators.image_embedding import ImageEmbedder
@@ -14,15 +17,16 @@ from pagequarry.plans import Figures, report
 from pagequarry.plans.embedding import embed_queries, embed_texts
 from pagequarry.plans.ocr import recognise_scans
 from pagequarry.sources import tables
-from pagequarry.sources.datasets import write_measured, write_parquet
+from pagequarry.sources.datasets import write_datasets, write_measured, write_parquet
 from pagequarry.sources.filesystem import join
 
 
 def search_pages(spark: SparkSession, query_vectors: str, page_vectors: str, output: str, k: int = 10) -> Figures:
     """Write each query's `k` nearest pages by exact search: query_id, doc_id, similarity, rank."""
     queries, pages = tables.read_query_vectors(spark, query_vectors), tables.read_page_vectors(spark, page_vectors)
-    hits = write_parquet(nearest_pages(queries, pages, k), output)
-    return report("search", pages=pages.count(), queries=queries.count(), hits=hits)
+    search = partial(write_parquet, nearest_pages(queries, pages, k), output)
+    n_pages, n_queries, n_hits = side_by_side(spark, [pages.count, queries.count, search])
+    return report("search", pages=n_pages, queries=n_queries, hits=n_hits)
 
 
 def score_results(spark: SparkSession, results: str, judgments: str, output: str, k: int = 10) -> Figures:
@@ -45,9 +49,8 @@ def evaluate_retrieval(
 
 def check_search_inputs(spark: SparkSession, scans: str, queries: str, judgments: str) -> None:
     """Raise if a raw input of the search flow is unreadable or lacks a column."""
-    tables.read_scans(spark, scans)
-    tables.read_search_queries(spark, queries)
-    tables.read_judgments(spark, judgments)
+    inputs = {tables.read_scans: scans, tables.read_search_queries: queries, tables.read_judgments: judgments}
+    side_by_side(spark, [partial(read, spark, path) for read, path in inputs.items()])
 
 
 def run_search_flow(
@@ -95,9 +98,5 @@ def clean_judgments(spark: SparkSession, judgments: str, queries: str, texts: st
     pairs = consolidate_judgments(raw, tables.read_search_queries(spark, queries), tables.read_page_texts(spark, texts))
     figures = write_measured(pairs, join(output, "pairs"), pairs=F.count("*"), conflicts=F.count_if("has_conflict"))
     relevant = spark.read.parquet(join(output, "pairs")).where("is_relevant").select("query_id", "doc_id", "score")
-    return report(
-        "judgment consolidation",
-        **figures,
-        relevant=write_parquet(relevant, join(output, "relevant")),
-        quarantined=write_parquet(unattributed_judgments(raw), join(output, "quarantine")),
-    )
+    parts = {"relevant": relevant, "quarantine": unattributed_judgments(raw)}
+    return report("judgment consolidation", **figures, **write_datasets(parts, output))

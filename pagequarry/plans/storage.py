@@ -23,6 +23,11 @@ def import_pages(spark: SparkSession, dataset: str, table: str) -> Figures:
     return report("import", rows=page_table(spark, table).replace(read_table(spark, dataset, "doc_id")).count())
 
 
+def export_pages(spark: SparkSession, table: str, output: str, files: int | None = None) -> Figures:
+    """Write the current rows of a page table as a plain dataset, for the jobs that read one."""
+    return report("table export", rows=write_parquet(page_table(spark, table).read(), output, files))
+
+
 def page_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one row per doc_id that the merge jobs can update."""
     return KeyedTable(spark, path, ["doc_id"])

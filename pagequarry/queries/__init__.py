@@ -4,3 +4,20 @@ A collection is a folder with one Parquet table per input, named as in `Collecti
 write below the session's shared checkpoint folder and return what it wrote; call the jobs in `pagequarry.plans` to
 keep the output. Each `*_sql` module states its neighbour's results in plain DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+_MODULES = ("layout", "texts", "search", "evaluation", "reports", "learning", "streams", "pretrained")
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,21 +11,23 @@ from pagequarry.plans import full_run, reports
 from pagequarry.plans.retrieval import score_results
 from pagequarry.queries.collection import Collection, pages_and_queries
 from pagequarry.sources.filesystem import join
-from pagequarry.sources.reports import REPORT_TABLES, check_folders, parse_report_files
+from pagequarry.sources.reports import REPORT_TABLES, check_folders, parse_report_files, read_report_folder
 from pagequarry.sources.scratch import scratch_folder
 
 
 def report_export_job(spark: SparkSession, data_dir: str, rows: int = reports.EXPORTED_RESULTS) -> DataFrame:
     """Score and export the stored run, and read every record of the four CSV tables back."""
-    collection, output = Collection(spark, data_dir), scratch_folder(spark, "export")
-    metrics, folder = join(output, "metrics"), join(output, "report")
-    score_results(spark, *collection.paths("run_hits", "judgments"), metrics)
-    reports.export_report(spark, *collection.paths("run_hits", "page_texts", "search_queries"), metrics, folder, rows)
+    folder = _exported_run(spark, data_dir, rows)
     exported = (reports.read_exported(spark, folder, name).withColumn("dataset", F.lit(name)) for name in REPORT_TABLES)
     text = F.coalesce("text_ocr", "query_text").alias("text")
     return stack(exported).select("dataset", "query_id", "doc_id", "rank", "similarity", text, "precision_at_10")
 
 
+def exported_run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole stored run, load the folder as a viewer would, and give its headline figures."""
+    return overview(read_report_folder(spark, _exported_run(spark, data_dir, rows=None))).drop("folder")
+
+
 def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All page and query texts as they come back from CSV, which cannot tell empty text from null."""
     folder = scratch_folder(spark, "text-export")
@@ -90,6 +92,14 @@ def full_run_with_restart(spark: SparkSession, data_dir: str, pause_after: str =
     return count_by(rows, "dataset", datasets, "n_rows")
 
 
+def _exported_run(spark: SparkSession, data_dir: str, rows: int | None) -> str:
+    collection, output = Collection(spark, data_dir), scratch_folder(spark, "export")
+    metrics, folder = join(output, "metrics"), join(output, "report")
+    score_results(spark, *collection.paths("run_hits", "judgments"), metrics)
+    reports.export_report(spark, *collection.paths("run_hits", "page_texts", "search_queries"), metrics, folder, rows)
+    return folder
+
+
 def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Collection(spark, data_dir).path("report_files")
     return reports.load_archived_reports(spark, archive, scratch_folder(spark, "rejected-reports"))

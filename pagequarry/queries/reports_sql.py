@@ -1,6 +1,6 @@
 """The results of the export and drill-down queries, stated in DuckDB SQL."""
 
-from pagequarry.queries.collection_sql import ALL_TEXTS, RELEVANCE, SNIPPET
+from pagequarry.queries.collection_sql import ALL_TEXTS, OCR_STATUS, RELEVANCE, SNIPPET
 
 EXPORTED_RECORDS = f"""
 WITH {RELEVANCE},
@@ -15,6 +15,15 @@ UNION ALL BY NAME
 SELECT 'metrics' AS dataset, query_id, precision_at_10 FROM precisions
 """
 
+WHOLE_RUN_OVERVIEW = f"""
+WITH {RELEVANCE}
+SELECT (SELECT count(*) FROM search_queries SEMI JOIN run_hits ON id = query_id) AS n_queries, count(*) AS n_docs,
+       (SELECT count(*) FROM run_hits) AS n_results, (SELECT avg(precision_at_10) FROM precisions) AS mean_precision,
+       count(*) FILTER (status = 'ok') AS n_ok, count(*) FILTER (status = 'empty') AS n_empty,
+       count(*) FILTER (status = 'error') AS n_error
+FROM (SELECT {OCR_STATUS} AS status FROM page_texts SEMI JOIN run_hits USING (doc_id))
+"""
+
 EXPORTED_TEXTS = f"WITH {ALL_TEXTS} SELECT kind, id, nullif(text_ocr, '') AS text FROM texts"
 
 MISSING_FILES = """

@@ -22,6 +22,12 @@ FROM ({NEAREST_PAGES}) LEFT JOIN relevant USING (query_id, doc_id) GROUP BY quer
 
 PAIRS_ABOVE_THRESHOLD = f"WITH {FULL_RANKING} SELECT * FROM scores WHERE similarity >= 0.75"
 
+PAIRS_PER_THRESHOLD = f"""
+WITH {FULL_RANKING}
+SELECT place / 20 AS threshold, (SELECT count(*) FROM scores WHERE similarity::DOUBLE * 20 >= place) AS n_pairs
+FROM range(-20, 21) numbers(place)
+"""
+
 BM25_HITS = """
 WITH words AS (SELECT doc_id, lower(unnest(regexp_extract_all(text_ocr, '[A-Za-z0-9]+'))) AS token FROM page_texts),
     asked AS (

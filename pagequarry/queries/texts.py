@@ -10,11 +10,17 @@ from pagequarry.functions.text import clean_text
 from pagequarry.operators import review
 from pagequarry.operators.balance import spread
 from pagequarry.operators.ocr import OcrEngine, count_outcomes, measure_scans
-from pagequarry.operators.text_embedding import HashingEmbedder, TextEmbedder, encoder_input_report
+from pagequarry.operators.text_embedding import (
+    HashingEmbedder,
+    TextEmbedder,
+    encoder_input_report,
+    word_vector_embedder,
+)
 from pagequarry.plans import embedding, ocr, storage
 from pagequarry.queries.collection import DIMENSIONS, Collection, pages_and_queries
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.scratch import scratch_folder
+from pagequarry.sources.tables import read_token_vectors
 
 
 def scan_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,13 @@ def text_embedding_job(spark: SparkSession, data_dir: str, text_embedder: TextEm
     return pages_and_queries(*(spark.read.parquet(join(output, f"{kind}_embeddings")) for kind in ("page", "query")))
 
 
+def joined_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in page vectors, pooled by a join on tokens as a vocabulary too large to broadcast would need."""
+    collection = Collection(spark, data_dir)
+    embedder = word_vector_embedder(read_token_vectors(spark, collection.path("token_vectors")), max_broadcast=0)
+    return embedder.embed(collection.page_texts(), "doc_id", "text_ocr").drop("text_content")
+
+
 def hashed_text_embedding(spark: SparkSession, data_dir: str, buckets: int = 384) -> DataFrame:
     """A lexical vector for each page, made by hashing its tokens."""
     texts = Collection(spark, data_dir).page_texts()

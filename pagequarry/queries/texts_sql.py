@@ -43,6 +43,8 @@ FROM kept
 
 TEXT_EMBEDDINGS = f"WITH {ALL_TEXTS}, {TEXT_VECTORS} SELECT * FROM text_vectors"
 
+PAGE_EMBEDDINGS = f"SELECT id AS doc_id, embedding FROM ({TEXT_EMBEDDINGS}) WHERE kind = 'page'"
+
 HASHED_EMBEDDINGS = f"""
 WITH digests AS (
         SELECT doc_id, md5(token) AS digest

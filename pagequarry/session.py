@@ -1,6 +1,7 @@
 """Starting a Spark session, and making the library importable on its executors."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _shipped_to = WeakSet()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -43,16 +45,16 @@ def build_session(
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context in _shipped_to:
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        _add_modules(zipped, resources.files(PACKAGE), PACKAGE)
-    path = filesystem.join(scratch_folder(spark, "library"), f"{PACKAGE}-modules.zip")
-    filesystem.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context)
+    with _shipping:
+        if spark.sparkContext in _shipped_to:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            _add_modules(zipped, resources.files(PACKAGE), PACKAGE)
+        path = filesystem.join(scratch_folder(spark, "library"), f"{PACKAGE}-modules.zip")
+        filesystem.write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext)
 
 
 def _add_modules(zipped: zipfile.ZipFile, folder, prefix: str) -> None:

@@ -1,10 +1,13 @@
 """Writing whole datasets as Parquet or CSV, and telling finished ones from half-written ones."""
 
+from collections.abc import Mapping
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.concurrency import side_by_side
 from pagequarry.errors import OutputError
 from pagequarry.sources import filesystem
 
@@ -16,6 +19,7 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,6 +39,13 @@ def write_measured(rows: DataFrame, path: str, files: int | None = None, **measu
     return _write(rows, path, files, "parquet", {}, measures)
 
 
+def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write several Parquet datasets below `folder` at the same time, and return their row counts by name."""
+    spark = next(iter(datasets.values())).sparkSession
+    writes = (partial(write_parquet, rows, filesystem.join(folder, name)) for name, rows in datasets.items())
+    return dict(zip(datasets, side_by_side(spark, writes)))
+
+
 def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
     """Write a folder of headed RFC 4180 files in place of an earlier one, and return the number of rows."""
     return _write(rows, path, files, "csv", {**CSV_DIALECT, "quoteAll": "true"}, {"count": F.count("*")})["count"]
@@ -66,10 +77,10 @@ def _write(
 def _check_replaceable(rows: DataFrame, path: str) -> None:
     """Only earlier Spark output may be replaced, so that a mistyped path cannot destroy anything else."""
     spark = rows.sparkSession
-    if filesystem.modified_at(spark, path) is None:
+    is_file = filesystem.is_file(spark, path)
+    if not is_file and not filesystem.holds(spark, path, "*"):
         return
-    is_dataset = filesystem.holds(spark, path, f"{{{SUCCESS_MARKER},_temporary,part-*}}")
-    if filesystem.is_file(spark, path) or (filesystem.holds(spark, path, "*") and not is_dataset):
+    if is_file or not filesystem.holds(spark, path, f"{{{SUCCESS_MARKER},_temporary,part-*}}"):
         raise OutputError(f"{path} exists and is not a dataset, so it will not be replaced")
     folder = _comparable(filesystem.qualified(spark, path)) + "/"
     if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):

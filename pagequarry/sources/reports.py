@@ -80,13 +80,21 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     missing = [REPORT_TABLES[name].file_name for name, path in paths.items() if not _is_readable(spark, path)]
     if missing:
         raise InputError(f"{folder} lacks {', '.join(missing)}")
-    tables = [constants(spark, *(F.lit(None).cast("string").alias(name) for name in _COLUMNS))]
-    for name, path in paths.items():
-        rows = read_csv(spark, filesystem.escape_glob(path))
-        order = F.struct(F.input_file_name().alias("part"), F.monotonically_increasing_id().alias("row"))
-        known = [column for column in REPORT_TABLES[name].columns if column in rows.columns]
-        tables.append(rows.select(F.lit(name).alias("table"), order.alias("record"), *known))
-    return _typed(stack(tables).withColumn("folder", F.lit(str(folder))), F.col)
+    placeholder = constants(spark, F.lit(None).cast("long").alias("record"))
+    tables = (_read_table(spark, name, path) for name, path in paths.items())
+    return stack([*tables, placeholder]).withColumn("folder", F.lit(str(folder)))
+
+
+def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    pattern, no_folder = filesystem.escape_glob(path), F.lit("").alias("folder")
+    if filesystem.is_file(spark, path):
+        # A single file comes from another tool and may have CRLF line ends, which Spark's CSV reader would also
+        # change inside quoted text.
+        text = spark.read.text(pattern, wholetext=True).toDF("content")
+        return parse_report_files(text.select(no_folder, F.lit(REPORT_TABLES[name].file_name).alias("file_name"), "content"))
+    rows = read_csv(spark, pattern)
+    records = rows.select("*", no_folder, F.lit(name).alias("table"), F.monotonically_increasing_id().alias("record"))
+    return _typed(records, lambda column: F.col(column) if column in rows.columns else F.lit(None).cast("string"))
 
 
 def _is_readable(spark: SparkSession, path: str) -> bool:

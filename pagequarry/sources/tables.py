@@ -4,7 +4,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from pagequarry.errors import InputError
 
@@ -41,6 +41,13 @@ def read_layout_pages(spark: SparkSession, path: str, *also_required: str) -> Da
     return read_table(spark, path, "id", "image.path", *fields, *also_required)
 
 
+def read_layout_pages_without_outlines(spark: SparkSession, path: str, *also_required: str) -> DataFrame:
+    """Like `read_layout_pages`, for code that takes annotations whole and so keeps Spark from skipping unused fields."""
+    types = {field.name: field.dataType for field in read_layout_pages(spark, path, *also_required).schema}
+    types["annotations"] = ArrayType(StructType([types["annotations"].elementType[name] for name in REGION_FIELDS]))
+    return spark.read.schema(StructType([StructField(*field) for field in types.items()])).parquet(str(path))
+
+
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
     """Flattened annotations: image_id, image_path, bbox, category_id, area, iscrowd."""
     return read_columns(spark, path, "image_id", "image_path", *REGION_FIELDS)

@@ -16,8 +16,13 @@ def spark():
         # Far from UTC, so that a result that depended on the session's zone would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.maxMetadataStringLength": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Lets workers import the stand-in models.
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+        # These only shorten the many tiny jobs of a test run.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
     session = build_session("pagequarry-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
