@@ -12,6 +12,11 @@ def list_lengths(lists: ArrowColumn) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def list_owners(lists: ArrowColumn) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list that it came from."""
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+
+
 def to_matrix(vectors: ArrowColumn, max_width: int | None = None) -> np.ndarray:
     """One row of doubles per vector. Short and null vectors are padded with zeros; a null element becomes NaN."""
     if max_width is not None and list_lengths(vectors).max(initial=0) > max_width:

@@ -6,6 +6,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagequarry.functions.binding import let
+
 # White space is Unicode's White_Space property plus the separators U+001C to U+001F, as a list and as a pattern.
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -56,6 +58,18 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit("[a-z0-9]+"), 0)
 
 
+def term_counts(tokens: Column) -> Column:
+    """Each distinct token of an array with its count, in sorted order. Counting within the row needs no shuffle."""
+
+    def count_runs(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        changes = F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+        counts = let(changes, lambda starts: F.transform(starts, lambda start, run: F.get(starts, run + 1) - start))
+        return F.arrays_zip(F.array_distinct(ordered).alias("token"), F.array_compact(counts).alias("count"))
+
+    return let(F.sort_array(tokens), count_runs)
+
+
 def is_ocr_error(text: Column) -> Column:
     """Whether the text is a recogniser's error message. Never null."""
     return text.isNotNull() & (text.startswith(OCR_ERROR_PREFIX) | text.contains(OCR_ERROR_FRAGMENT))

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagequarry.functions.binding import let
+
 # Least divisors: for a vector's length when scaling it, and for the mask's sum when pooling tokens.
 MIN_NORM = 1e-12
 MIN_MASK_SUM = 1e-9
@@ -72,8 +74,7 @@ def _masked(value: Column, weight: Column) -> Column:
 
 
 def _divide(vector: Column, divisor: Column) -> Column:
-    # Passing the divisor through a one-element array computes it once per row instead of once per element.
-    return F.get(F.transform(F.array(divisor), lambda by: F.transform(vector, lambda x: x / by)), 0)
+    return let(divisor, lambda by: F.transform(vector, lambda x: x / by))
 
 
 def _all_finite(vector: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from pagequarry.models.pixels import brightness
+
 _TOKEN = re.compile(rb"[a-z0-9]+")
 
 
@@ -28,15 +30,14 @@ class GlyphRecogniser:
         step = -(-max(page.shape[:2]) // self.PIXELS_PER_STEP)
         lines, columns = page.shape[0] // (step * self.CELL_HEIGHT), page.shape[1] // (step * self.CELL_WIDTH)
         dots = page[: lines * step * self.CELL_HEIGHT : step, : columns * step * self.CELL_WIDTH : step]
-        dark = dots[:, :, 0].astype(np.uint16) + dots[:, :, 1] + dots[:, :, 2] < 3 * self.DARK_BELOW
-        cells = dark.reshape(lines, self.CELL_HEIGHT, columns, self.CELL_WIDTH).swapaxes(1, 2)
-        cells = cells.reshape(lines * columns, self.CELL_HEIGHT * self.CELL_WIDTH)
+        dark = (brightness(dots) < self.DARK_BELOW).reshape(lines, self.CELL_HEIGHT, columns, self.CELL_WIDTH)
 
-        # The dots that differ are the glyph's plus the cell's minus twice the shared ones; most cells have none.
-        nearest = np.full(len(cells), self.ink.argmin())
-        inked = cells.any(axis=1)
-        nearest[inked] = (self.ink - 2 * (cells[inked].astype(np.float32) @ self.dots.T)).argmin(axis=1)
-        return ["".join(line) for line in self.symbols[nearest].reshape(lines, columns).tolist()]
+        # Most cells are blank. In the others, the dots that differ are the glyph's and the cell's less twice the shared.
+        nearest = np.full((lines, columns), self.ink.argmin())
+        line, column = np.nonzero(dark.any(axis=1).any(axis=2))
+        cells = dark[line, :, column].reshape(len(line), self.dots.shape[1]).astype(np.float32)
+        nearest[line, column] = (self.ink - 2 * (cells @ self.dots.T)).argmin(axis=1)
+        return ["".join(symbols) for symbols in self.symbols[nearest].tolist()]
 
 
 class WordVectorEncoder:
@@ -66,9 +67,8 @@ class GridEncoder:
 
     def _cell_means(self, image: np.ndarray) -> np.ndarray:
         in_row, in_column = (self._membership(size) for size in image.shape[:2])
-        brightness = image[:, :, 0].astype(np.float64) + image[:, :, 1] + image[:, :, 2]
         pixels = np.outer(in_row.sum(axis=1), in_column.sum(axis=1))
-        return (in_row @ brightness @ in_column.T / (3 * 255 * pixels.clip(min=1))).ravel()
+        return (in_row @ brightness(image) @ in_column.T / (255 * pixels.clip(min=1))).ravel()
 
     def _membership(self, size: int) -> np.ndarray:
         return (np.arange(size) * len(self.cells) // size == self.cells[:, None]).astype(np.float64)

@@ -1,4 +1,4 @@
-"""Resizing decoded pages before a model sees them."""
+"""Preparing decoded pages for a model."""
 
 import numpy as np
 
@@ -22,6 +22,13 @@ def resize(image: np.ndarray, width: int, height: int) -> np.ndarray:
     return np.array(result, np.uint8, order="C")
 
 
+def brightness(image: np.ndarray) -> np.ndarray:
+    """Each pixel's mean over red, green and blue."""
+    red, green, blue = np.moveaxis(image, 2, 0)
+    is_grey = image.strides[2] == 0
+    return red if is_grey else (red.astype(np.uint16) + green + blue) / 3
+
+
 def central_square(image: np.ndarray) -> np.ndarray:
     """The largest square in the middle of the image."""
     side = min(image.shape[:2])

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast
 
 # A shuffled lookup splits its most frequent keys. Any other key has few rows, or at most 1 / HOT_KEYS of them all.
 HOT_KEYS = 512
@@ -15,11 +17,27 @@ MIN_SALTS = 32
 
 
 def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal rows out before costly per-row work: to `tasks` tasks, or to every core if there are too few files."""
-    if tasks:
-        return rows.repartition(tasks)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    """Deal rows out before costly per-row work: to `tasks` tasks, or else to as many as `tasks_for` advises."""
+    tasks = tasks or tasks_for(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """One task per core, or None if the rows keep every core busy as they lie. A large input is never moved unasked."""
+    return None if fills_cluster(rows) else rows.sparkSession.sparkContext.defaultParallelism
+
+
+def store_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write out rows that come from large inputs, so that they are computed once and their true size is known.
+
+    Spark cannot foresee how few rows a filter or an aggregate leaves, and would shuffle whatever is joined to them.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number that scatters rows evenly and is the same in a retried task. Vectors and images are not hashed."""
+    return F.xxhash64(*(field.name for field in rows.schema if not isinstance(field.dataType, (ArrayType, BinaryType))))
 
 
 def top_per_group(
@@ -61,9 +79,10 @@ def lookup(
     hot = [] if fits_broadcast(table) else _frequent_keys(rows if counted_in is None else counted_in, keys)
     if hot:
         salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
-        row_salts, entry_salts = (F.when(_key_hash(side).isin(hot), salts).otherwise(1) for side in (keys, entry_keys))
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), row_salts).cast("int"))
-        entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), entry_salts - 1)))
+        salt = F.when(_key_hash(keys).isin(hot), F.pmod(row_hash(rows), F.lit(salts)).cast("int")).otherwise(0)
+        last_salt = F.when(_key_hash(entry_keys).isin(hot), salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", salt)
+        entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches.append(F.col("_salt") == F.col("_entry_salt"))
     return rows.join(entries, matches, how).drop(*entry_keys, "_salt", "_entry_salt")
 
@@ -78,21 +97,10 @@ def flag_known(
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, like an unordered window but without gathering a group in one task."""
-    summary = rows.groupBy(*keys).agg(*aggregates)
-    if not fits_broadcast(summary):
-        # Spark cannot foresee how few groups there are. Once written, their true size decides the join.
-        summary = materialize(summary, "group-summary")
+    summary = store_if_large(rows.groupBy(*keys).agg(*aggregates), "group-summary")
     return lookup(rows, summary, keys, match_nulls=True)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, or all that it is made from, is estimated to be within the session's broadcast limit."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    own, *sources = (int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size()))))
-    return min(own, sum(sources)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys, judged by a sample. They decide where rows go, never which rows match."""
     counts = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0).groupBy("key_hash").count()

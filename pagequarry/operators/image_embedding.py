@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pagequarry.models import png
 from pagequarry.models.builtin import GridEncoder
 from pagequarry.models.interfaces import ImageDecoder, ImageEncoder, once_per_worker
-from pagequarry.operators.balance import lookup, spread
+from pagequarry.operators.balance import lookup, spread, tasks_for
 from pagequarry.session import ship_library
+from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast
 
 logger = logging.getLogger(__name__)
 
+# Encoding up to this share of the files in vain is cheaper than shuffling all of them to leave those out.
+MAX_WASTED_SHARE = 0.05
+
 
 @dataclass
 class ImageEmbedder:
@@ -59,12 +64,12 @@ def embed_region_pages(
 ) -> DataFrame:
     """The vector of the whole page for each distinct page, image path and category among the regions.
 
-    Each file is encoded once, however many pages and categories point to it, and files without regions not at all.
+    Each file is encoded once, however many pages and categories point to it.
     """
     labelled = regions.select("image_id", "category_id", "image_path").where(F.col("image_path") != "")
-    images = spread(files).select(F.col("path").alias("image_path"), "content")
-    wanted = images.join(labelled.select("image_path").distinct(), "image_path", "left_semi")
-    vectors = embedder.embed(wanted, tasks)
+    images = files.select(F.col("path").alias("image_path"), "content")
+    wanted = _worth_encoding(images, labelled.select("image_path").distinct())
+    vectors = embedder.embed(wanted, tasks or tasks_for(files))
     return lookup(labelled.distinct(), vectors, ["image_path"], "inner", counted_in=labelled).select(
         F.col("image_id").cast("string"), "category_id", "image_path", F.col("embedding").alias("image_embedding")
     )
@@ -87,6 +92,16 @@ def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     return resolved.select("image_id", "image_path", status.alias("status"), "n_bytes", "sha256")
 
 
+def _worth_encoding(images: DataFrame, paths: DataFrame) -> DataFrame:
+    """The images with the given paths, and a few others if that spares a large collection from being shuffled."""
+    if fits_broadcast(paths) or not fills_cluster(images):
+        return images.join(paths, "image_path", "left_semi")
+    unused = materialize(images.select("image_path").join(paths, "image_path", "left_anti"), "unused-images")
+    if fits_broadcast(unused) or unused.count() > MAX_WASTED_SHARE * images.count():
+        return images.join(unused, "image_path", "left_anti")
+    return images
+
+
 def _encode(encoder: ImageEncoder, images: Sequence[np.ndarray]) -> list[np.ndarray | None]:
     """Encode a batch. If that fails, encode its images one by one, so that only the one at fault is lost."""
     try:

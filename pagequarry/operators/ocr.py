@@ -20,8 +20,10 @@ from pagequarry.functions.text import MAX_TEXT_CHARS, MIN_TEXT_CHARS, clean_text
 from pagequarry.models import pixels, png
 from pagequarry.models.builtin import GlyphRecogniser
 from pagequarry.models.interfaces import ImageDecoder, Recogniser, once_per_worker
-from pagequarry.operators.balance import spread
+from pagequarry.operators.balance import spread, store_if_large
 from pagequarry.session import ship_library
+from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast
 
 logger = logging.getLogger(__name__)
 
@@ -78,14 +80,27 @@ def recognise_pages(scans: DataFrame, engine: OcrEngine, tasks: int | None = Non
 
 
 def distinct_scans(scans: DataFrame) -> DataFrame:
-    """One scan per page. Rows with the same id are taken to be copies."""
-    return scans.dropDuplicates(["doc_id"])
+    """doc_id and content of one scan per page, from scans with an `origin`. Rows with the same id count as copies.
+
+    Repeated pages are found from the ids alone, and if they are few enough to broadcast no image has to move.
+    Otherwise the images are shuffled, which still costs far less than recognising the copies.
+    """
+    if fills_cluster(scans):
+        pages = scans.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("origin").alias("first"))
+        repeated = materialize(pages.where(F.col("copies") > 1), "repeated-scans")
+        if fits_broadcast(repeated):
+            marked = scans.join(F.broadcast(repeated), "doc_id", "left")
+            is_first = F.col("copies").isNull() | (F.col("origin") == F.col("first"))
+            return marked.where(is_first).select("doc_id", "content")
+    return _any_copy(scans)
 
 
 def scans_due(scans: DataFrame, texts: DataFrame) -> DataFrame:
     """One scan for each page whose stored text is absent, blank or an error message."""
     readable = texts.where(ocr_status(F.col("text_ocr")) == "ok")
-    return distinct_scans(scans.join(readable, "doc_id", "left_anti"))
+    due = store_if_large(scans.select("doc_id").distinct().join(readable, "doc_id", "left_anti"), "due-pages")
+    # If few pages are due, Spark broadcasts them and filters first. Otherwise one shuffle serves both steps.
+    return _any_copy(scans).join(due, "doc_id", "left_semi")
 
 
 def measure_scans(scans: DataFrame, min_side: int = MIN_SIDE, max_side: int = MAX_SIDE) -> DataFrame:
@@ -113,6 +128,11 @@ def count_outcomes(readings: DataFrame) -> DataFrame:
     return counts.withColumn("total", F.sum("n_pages").over(Window.partitionBy()))
 
 
+def _any_copy(scans: DataFrame) -> DataFrame:
+    # Each task drops its own copies before the shuffle, so a much repeated page does not pile up in one place.
+    return scans.select("doc_id", "content").dropDuplicates(["doc_id"])
+
+
 def _read_page(content: bytes | None, recogniser: Recogniser, engine: OcrEngine) -> tuple[list[str], str | None]:
     if not content:
         return [], "no_image"

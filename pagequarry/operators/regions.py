@@ -28,7 +28,9 @@ def annotation_fields(fields: Sequence[str]) -> Column:
 def first_pages(pages: DataFrame, n: int) -> DataFrame:
     """The first `n` deliveries by id and, where it is recorded, time, with their `position` from 1."""
     order = [name for name in ("id", "annotated_at") if name in pages.columns]
-    return numbered_head(pages, order, n)
+    # Finding the lowest ids first reads one column, and lets the scan for whole rows skip nearly everything.
+    [last_id] = pages.select("id").orderBy("id").limit(n).agg(F.max("id")).first()
+    return numbered_head(pages.where(F.col("id").isNull() | (F.col("id") <= last_id)), order, n)
 
 
 def flatten_annotations(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.text import ocr_status
-from pagequarry.operators.balance import lookup, top_per_group
+from pagequarry.operators.balance import lookup, store_if_large, top_per_group
 from pagequarry.operators.distributions import histogram
 from pagequarry.operators.review import status_counts
 from pagequarry.sources.reports import REPORT_TABLES
@@ -36,6 +36,7 @@ def overview(records: DataFrame) -> DataFrame:
 
 def report_hits(records: DataFrame) -> DataFrame:
     """Every result with its query's text and metric and its page's text, each from the first record with that id."""
+    records = store_if_large(records, "report-records")
     results = _table(records, "results")
     hits = results
     for name, key in (("metrics", "query_id"), ("queries", "query_id"), ("ocr", "doc_id")):

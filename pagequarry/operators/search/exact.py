@@ -4,7 +4,6 @@ A null or empty vector scores 0, and vectors of unequal length are compared over
 out if an element that takes part is null, or if its score is NaN.
 """
 
-import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StructField, Str
 
 from pagequarry.frames import constants
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
-from pagequarry.operators.search.scoring import Entries, InnerProducts, ScorerType
+from pagequarry.operators.search.scoring import AtLeast, Best, InnerProducts, ScorerType
 from pagequarry.operators.search.tiles import Kernel, Tiling, compare_all
 from pagequarry.operators.vectors import score_pairs
 from pagequarry.sources.scratch import materialize
@@ -48,16 +47,12 @@ def nearest_other_pages(pages: DataFrame, k: int, carry: Sequence[str] = (), til
 
 def pages_above(queries: DataFrame, pages: DataFrame, threshold: float, tiling: Tiling = Tiling()) -> DataFrame:
     """query_id, doc_id and similarity of every pair that reaches `threshold`, however many there are."""
-    floor = np.float32(threshold)
-    if float(floor) < threshold:
-        floor = np.nextafter(floor, np.float32(np.inf))
+    rule = AtLeast(threshold)
 
     def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
-        scorer = InnerProducts(query_block, page_block)
-        for rows in scorer.row_runs:
-            floors = np.full(rows.stop - rows.start, floor)
-            found = Entries.concatenate(scorer.reaching(rows, columns, floors) for columns in scorer.column_runs)
-            yield found.to_hits(query_block, page_block)
+        # Every pair may reach the threshold, so the hits are passed on a few queries at a time.
+        for found in InnerProducts(query_block, page_block).shortlists(rule):
+            yield rule.finish(found).to_hits(query_block, page_block)
 
     return compare_all(queries, pages, kernel, hit_schema(queries, pages), tiling)
 
@@ -69,9 +64,9 @@ def count_pairs_by_similarity(
     places = np.arange(-steps_per_unit, steps_per_unit + 1, dtype=np.int32)
 
     def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
-        scorer, counts = InnerProducts(query_block, page_block), np.zeros(len(places) + 1, np.int64)
-        for rows, columns in itertools.product(scorer.row_runs, scorer.column_runs):
-            steps = np.floor(scorer.scores(rows, columns).astype(np.float64) * steps_per_unit)
+        counts = np.zeros(len(places) + 1, np.int64)
+        for _, scores in InnerProducts(query_block, page_block).pieces():
+            steps = np.floor(scores.astype(np.float64) * steps_per_unit)
             reached = np.fmin(np.fmax(steps + steps_per_unit + 1, 0), len(places))
             counts += np.bincount(reached.astype(np.intp).ravel(), minlength=len(counts))
         yield pa.table({"place": places, "n_pairs": counts[:0:-1].cumsum()[::-1]})
@@ -110,17 +105,15 @@ def hit_schema(queries: DataFrame, pages: DataFrame, carry: Sequence[str] = ())
 
 def _top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
     def kernel(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
-        yield scorer(queries, pages).best(k).to_hits(queries, pages, carry)
+        yield scorer(queries, pages).pick(Best(k)).to_hits(queries, pages, carry)
 
     return kernel
 
 
 def _count_ahead(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
-    scorer = InnerProducts(queries, pages)
     page_ids = pages["doc_id"].to_numpy()
-    for rows in scorer.row_runs:
-        scores = np.hstack([scorer.scores(rows, columns) for columns in scorer.column_runs])
-        lists = queries["targets"][rows].combine_chunks()
+    for rows, scores in InnerProducts(queries, pages).pieces():
+        lists = queries["targets"].take(rows).combine_chunks()
         owners, (doc_ids, similarities) = pc.list_parent_indices(lists), lists.flatten().flatten()
         wanted = doc_ids.to_numpy(zero_copy_only=False)
         lower, higher = np.searchsorted(page_ids, wanted, "left"), np.searchsorted(page_ids, wanted, "right")
@@ -129,5 +122,5 @@ def _count_ahead(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
             np.count_nonzero(scores[row, :before] >= score) + np.count_nonzero(scores[row, after:] > score)
             for row, score, before, after in zip(owners.to_numpy(), similarities.to_numpy(), lower, higher)
         ]
-        query_ids = queries["query_id"][rows].take(owners)
+        query_ids = queries["query_id"].take(rows).take(owners)
         yield pa.table({"query_id": query_ids, "doc_id": doc_ids, "similarity": similarities, "ahead": ahead})

@@ -1,4 +1,9 @@
-"""Exact BM25 ranking (Robertson and Zaragoza, 2009) over the whole text of every page."""
+"""Exact BM25 ranking (Robertson and Zaragoza, 2009) over the whole text of every page.
+
+Spark counts each page's terms and weighs each query's by their rarity. Joining the two by token would then make a row
+for nearly every pair, because common words are on most pages. So they are multiplied as sparse matrices in tiles,
+from which only each query's best pages come back.
+"""
 
 from functools import partial
 
@@ -8,84 +13,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagequarry.arrays import list_lengths
-from pagequarry.functions.text import tokenize
+from pagequarry.arrays import list_owners
+from pagequarry.functions.text import term_counts, tokenize
 from pagequarry.operators.balance import lookup, spread
 from pagequarry.operators.search.exact import nearest_pages
 from pagequarry.operators.search.scoring import Entries, Scorer
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.sources.scratch import materialize
 
+# A term takes about four times the room of a vector's element, and a query has few of them.
+_TERM_TILING = Tiling(broadcast=2**20, query_block=2**18, page_block=2**21)
+
 
 def bm25_search(
-    queries: DataFrame,
-    texts: DataFrame,
-    k: int = 10,
-    k1: float = 1.2,
-    b: float = 0.75,
-    tiling: Tiling = Tiling(broadcast=2**12, query_block=2**18),
+    queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, tiling: Tiling = _TERM_TILING
 ) -> DataFrame:
-    """query_id, doc_id, score and rank of each query's `k` best pages among those that share a token with it.
-
-    Joining queries to pages by token would make a row for nearly every pair, because common words are on most pages.
-    So Spark gathers the collection's statistics, and the pairs are scored in tiles.
-    """
+    """query_id, doc_id, score and rank of each query's `k` best pages among those that share a token with it."""
+    tokens, length = F.col("tokens"), F.nullif(F.col("length"), F.lit(0))
     collection = Observation()
-    tokenized = spread(texts).select("doc_id", tokenize(F.col("text_ocr")).alias("tokens"))
-    length = F.nullif(F.size("tokens"), F.lit(0))
-    pages = materialize(tokenized.observe(collection, F.count(length).alias("n"), F.avg(length).alias("mean")), "tokens")
-    n_pages, mean_length = collection.get["n"], collection.get["mean"] or 1.0
-
+    counted = (
+        spread(texts)
+        .select("doc_id", tokenize(F.col("text_ocr")).alias("tokens"))
+        .select("doc_id", F.size(tokens).alias("length"), term_counts(tokens).alias("terms"))
+        .observe(collection, F.count(length).alias("n_pages"), F.avg(length).alias("mean_length"))
+    )
+    pages = materialize(counted, "page-terms")
+    query_terms = materialize(_weigh_queries(queries, pages, collection.get["n_pages"]), "query-terms")
+    damping = k1 * (1 - b + b * F.col("length") / (collection.get["mean_length"] or 1.0))
+    page_terms = pages.select("doc_id", "terms", damping.alias("damping"))
+    hits = nearest_pages(query_terms, page_terms, k, scorer=partial(_Bm25, k1=k1), tiling=tiling)
+    return hits.where(F.col("similarity") > 0).withColumnRenamed("similarity", "score")
+
+
+def _weigh_queries(queries: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame:
+    """Each query's distinct tokens that some page has, weighted by how few pages have them."""
     holding = F.count("*")
     rarity = F.log1p((n_pages - holding + 0.5) / (holding + 0.5))
-    weights = pages.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").agg(rarity.alias("idf"))
+    weights = pages.select(F.explode("terms.token").alias("token")).groupBy("token").agg(rarity.alias("weight"))
     asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
-    terms = F.sort_array(F.collect_list(F.struct("token", "idf")))
-    weighted = lookup(asked, weights, ["token"], "inner").groupBy("query_id").agg(terms.alias("terms"))
-
-    scorer = partial(_Bm25, k1=k1, b=b, mean_length=mean_length)
-    hits = nearest_pages(materialize(weighted, "query-terms"), pages, k, scorer=scorer, tiling=tiling)
-    return hits.withColumnRenamed("similarity", "score")
+    terms = F.sort_array(F.collect_list(F.struct("token", "weight")))
+    return lookup(asked, weights, ["token"], "inner").groupBy("query_id").agg(terms.alias("terms"))
 
 
 class _Bm25(Scorer):
-    """One tile's scores. The commonest words are multiplied as dense matrices, and the rest added by posting list."""
+    """One tile's scores. The commonest tokens are multiplied as dense matrices, and the rest one by one."""
 
-    DENSE_WORDS = 64
+    DENSE_TOKENS = 32
 
-    def __init__(self, queries: pa.Table, pages: pa.Table, k1: float, b: float, mean_length: float):
+    def __init__(self, queries: pa.Table, pages: pa.Table, k1: float):
         super().__init__(queries, pages)
-        asked = pc.list_flatten(queries["terms"]).combine_chunks()
-        words, idf = pc.dictionary_encode(asked.field("token")), asked.field("idf")
-        terms = Entries(_owners(queries["terms"]), words.indices.to_numpy().astype(np.int64), idf.to_numpy())
-
-        # A posting is a word and a page in one number, so that sorting makes a list of pages for each word.
-        self.n_pages, lengths = pages.num_rows, list_lengths(pages["tokens"])
-        token_word = pc.index_in(pc.list_flatten(pages["tokens"]), words.dictionary).fill_null(-1).to_numpy()
-        occurrences = token_word.astype(np.int64) * self.n_pages + _owners(pages["tokens"])
-        self.postings, counts = np.unique(occurrences[token_word >= 0], return_counts=True)
-        word, self.page = np.divmod(self.postings, self.n_pages)
-        self.weight = (k1 + 1) * counts / (counts + k1 * (1 - b + b * lengths[self.page] / mean_length))
-
-        work = np.bincount(word, minlength=len(words.dictionary)) * np.bincount(terms.columns)
-        standing = np.argsort(np.argsort(-work))
-        is_common = standing < self.DENSE_WORDS
-        common, self.rare = terms.take(is_common[terms.columns]), terms.take(~is_common[terms.columns])
-        self.dense_queries = np.zeros((queries.num_rows, self.DENSE_WORDS))
-        self.dense_queries[common.rows, standing[common.columns]] = common.scores
-        self.dense_pages, held = np.zeros((self.DENSE_WORDS, self.n_pages)), is_common[word]
-        self.dense_pages[standing[word[held]], self.page[held]] = self.weight[held]
-
-    def scores(self, rows: slice, columns: slice) -> np.ndarray:
-        scores = self.dense_queries[rows] @ self.dense_pages[:, columns]
-        query, word, idf = self.rare.take(slice(*np.searchsorted(self.rare.rows, [rows.start, rows.stop])))
-        starts, ends = (np.searchsorted(self.postings, word * self.n_pages + end) for end in (columns.start, columns.stop))
-        sizes = ends - starts
-        postings = np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)
-        cells = np.repeat((query - rows.start) * scores.shape[1] - columns.start, sizes) + self.page[postings]
-        np.add.at(scores.ravel(), cells, np.repeat(idf, sizes) * self.weight[postings])
-        return np.where(scores > 0, scores.astype(np.float32), np.nan)
-
-
-def _owners(lists: pa.ChunkedArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+        tokens = pc.unique(pc.struct_field(pc.list_flatten(queries["terms"]), "token"))
+        self.asked, held = _term_matrix(queries["terms"], tokens), _term_matrix(pages["terms"], tokens)
+        held = held._replace(scores=(k1 + 1) * held.scores / (held.scores + pages["damping"].to_numpy()[held.rows]))
+        n_holding = np.bincount(held.columns, minlength=len(tokens))
+        self.standing = np.argsort(np.argsort(-n_holding * np.bincount(self.asked.columns)))
+        common = held.take(self.standing[held.columns] < self.DENSE_TOKENS)
+        self.dense_pages = np.zeros((self.DENSE_TOKENS, pages.num_rows))
+        self.dense_pages[self.standing[common.columns], common.rows] = common.scores
+        by_token, ends = held.take(np.argsort(held.columns, kind="stable")), n_holding.cumsum()
+        self.holders, self.weights = np.split(by_token.rows, ends), np.split(by_token.scores, ends)
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        asked = self.asked.take(slice(*np.searchsorted(self.asked.rows, [rows[0], rows[-1] + 1])))
+        is_common = self.standing[asked.columns] < self.DENSE_TOKENS
+        common, dense_queries = asked.take(is_common), np.zeros((len(rows), self.DENSE_TOKENS))
+        dense_queries[common.rows - rows[0], self.standing[common.columns]] = common.scores
+        scores = dense_queries @ self.dense_pages
+        for row, token, weight in zip(*asked.take(~is_common)):
+            np.add.at(scores[row - rows[0]], self.holders[token], weight * self.weights[token])
+        return scores.astype(np.float32)
+
+
+def _term_matrix(term_lists: pa.ChunkedArray, tokens: pa.Array) -> Entries:
+    """The terms' weights or counts, with a row per list and a column per token. Other tokens are left out."""
+    names, numbers = pc.list_flatten(term_lists).flatten()
+    columns = pc.index_in(names, tokens).fill_null(-1).to_numpy()
+    return Entries(list_owners(term_lists), columns, numbers.to_numpy()).take(columns >= 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.frames import stack
-from pagequarry.functions.vectors import vector_sum
+from pagequarry.functions.vectors import mean_pooling
 from pagequarry.operators.relevance import PAIR, best_ranks, top_hits
 from pagequarry.operators.search.exact import nearest_pages, rank_hits
 from pagequarry.operators.vectors import score_pairs
@@ -48,6 +48,7 @@ def search_with_feedback(
         hits = nearest_pages(current, pages, feedback_pages, carry=["embedding"])
         in_order = F.sort_array(F.collect_list(F.struct("rank", "embedding")))["embedding"]
         best = hits.groupBy("query_id").agg(in_order.alias("best"))
-        moved = F.zip_with("embedding", vector_sum(F.col("best")), lambda own, total: own + total / F.size("best") * weight)
+        centre = mean_pooling(F.col("best"), F.array_repeat(F.lit(1), F.size("best")))
+        moved = F.zip_with("embedding", centre, lambda own, mean: own + weight * mean)
         current = materialize(originals.join(best, "query_id").select("query_id", moved.alias("embedding")), "feedback")
     return nearest_pages(current, pages, k)

@@ -1,8 +1,7 @@
-"""Scoring one tile as a matrix, in pieces small enough for the processor's cache, and picking its best entries."""
+"""Scoring one tile as a matrix, with a row per query and a column per page, and picking the entries that matter."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,8 +9,10 @@ import pyarrow as pa
 
 from pagequarry.arrays import list_lengths, to_matrix
 
-QUERIES_PER_PIECE = 128
-PAGES_PER_PIECE = 2048
+# A tile is scored a few rows at a time, so that no more than about this many scores are in memory.
+SCORES_PER_PIECE = 3_000_000
+
+_ALL = slice(None)
 
 
 class Entries(NamedTuple):
@@ -21,21 +22,27 @@ class Entries(NamedTuple):
     columns: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def reaching(cls, scores: np.ndarray, floors: np.ndarray) -> "Entries":
+        """The entries of a matrix that are at least their row's floor, row by row."""
+        rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
+        return cls(rows, columns, scores[rows, columns])
+
     @classmethod
     def concatenate(cls, parts: Iterable["Entries"]) -> "Entries":
         return cls(*map(np.concatenate, zip(*parts)))
 
-    def take(self, chosen: np.ndarray) -> "Entries":
+    def take(self, chosen: np.ndarray | slice) -> "Entries":
         return Entries(*(values[chosen] for values in self))
 
-    def best(self, k: int) -> "Entries":
-        """The `k` best entries of each row, in order, ties to the earlier column."""
-        ordered = self.take(np.lexsort((self.columns, -self.scores, self.rows)))
-        return ordered.take(ordered.places() < k)
+    def located(self, rows: np.ndarray, columns: np.ndarray) -> "Entries":
+        """Entries of the part of a tile that `rows` and `columns` cut out, as entries of the whole."""
+        return Entries(rows[self.rows], columns[self.columns], self.scores)
 
     def places(self) -> np.ndarray:
         """Each entry's place, from 0, among those of its row. The entries must be ordered by row."""
-        return np.arange(len(self.rows)) - np.searchsorted(self.rows, self.rows)
+        counts = np.bincount(self.rows)
+        return np.arange(len(self.rows)) - np.repeat(counts.cumsum() - counts, counts)
 
     def to_hits(self, queries: pa.Table, pages: pa.Table, carry: Sequence[str] = ()) -> pa.Table:
         """Rows of query_id, doc_id, the page columns in `carry` and similarity. Negative zero becomes zero."""
@@ -44,40 +51,70 @@ class Entries(NamedTuple):
         return pa.table({"query_id": query_ids, **page_columns, "similarity": self.scores + np.float32(0)})
 
 
+class Best(NamedTuple):
+    """Picks the `k` best entries of each row, ties to the earlier column."""
+
+    k: int
+
+    def floors(self, scores: np.ndarray) -> np.ndarray:
+        """A cheap lower bound on each row's k-th best score: the k-th best among the maxima of groups of columns."""
+        groups = 16 * self.k
+        if (depth := scores.shape[1] // groups) >= 4:
+            scores = np.fmax.reduce(scores[:, : depth * groups].reshape(-1, depth, groups), axis=1)
+        if scores.shape[1] < self.k:
+            return np.full(len(scores), -np.inf, np.float32)
+        return np.fmax(-np.partition(-scores, self.k - 1, axis=1)[:, self.k - 1], -np.inf)
+
+    def shortlist(self, scores: np.ndarray, floors: np.ndarray) -> Entries:
+        """The entries above their row's floor, and as many of those on it as could be needed."""
+        found = Entries.reaching(scores, floors)
+        is_above = found.scores > floors[found.rows]
+        tied = found.take(~is_above)
+        return Entries.concatenate([found.take(is_above), tied.take(tied.places() < self.k)])
+
+    def finish(self, found: Entries) -> Entries:
+        ordered = found.take(np.lexsort((found.columns, -found.scores, found.rows)))
+        return ordered.take(ordered.places() < self.k)
+
+
+class AtLeast(NamedTuple):
+    """Picks every entry that reaches a threshold, which is compared without rounding it."""
+
+    threshold: float
+
+    def floors(self, scores: np.ndarray) -> np.ndarray:
+        return np.full(len(scores), self.threshold, np.float32)
+
+    def shortlist(self, scores: np.ndarray, floors: np.ndarray) -> Entries:
+        return Entries.reaching(scores, floors)
+
+    def finish(self, found: Entries) -> Entries:
+        return found.take(found.scores >= np.float64(self.threshold))
+
+
 class Scorer(ABC):
     """The scores of one tile, as floats. Higher is better, and NaN leaves a pair out."""
 
     def __init__(self, queries: pa.Table, pages: pa.Table):
-        self.row_runs = _runs(queries.num_rows, QUERIES_PER_PIECE)
-        self.column_runs = _runs(pages.num_rows, PAGES_PER_PIECE)
+        self.rows, self.columns = np.arange(queries.num_rows), np.arange(pages.num_rows)
 
     @abstractmethod
-    def scores(self, rows: slice, columns: slice) -> np.ndarray:
-        """All scores of one piece."""
-
-    def reaching(self, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
-        """The entries of one piece that are at least their row's `floor`."""
-        return _reaching(self.scores(rows, columns), rows, columns, floor)
-
-    def best(self, k: int) -> Entries:
-        """The `k` best entries of each query, in order, ties to the earlier page."""
-        return Entries.concatenate(self._best_of(rows, k) for rows in self.row_runs)
-
-    def _best_of(self, rows: slice, k: int) -> Entries:
-        """Each row has a floor that rises as good entries turn up, so nearly all scores cost a single comparison."""
-        first, *later = self.column_runs
-        scores = self.scores(rows, first)
-        floor = np.full(len(scores), -np.inf, np.float32)
-        if scores.shape[1] > k:
-            floor = np.fmax(floor, -np.partition(-scores, k - 1, axis=1)[:, k - 1])
-        found = _reaching(scores, rows, first, floor)
-        for columns in later:
-            if len(found.rows) > 2 * k * len(floor):
-                found = found.best(k)
-                last = found.take(found.places() == k - 1)
-                floor[last.rows - rows.start] = np.nextafter(last.scores, np.float32(np.inf))
-            found = Entries.concatenate([found, self.reaching(rows, columns, floor)])
-        return found.best(k)
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """The scores of some queries against all pages."""
+
+    def pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All scores, as runs of rows with their matrices."""
+        for rows in _runs(self.rows, len(self.columns)):
+            yield rows, self.scores(rows)
+
+    def pick(self, rule: Best | AtLeast) -> Entries:
+        """The entries that `rule` asks for."""
+        return rule.finish(Entries.concatenate(self.shortlists(rule)))
+
+    def shortlists(self, rule: Best | AtLeast) -> Iterator[Entries]:
+        """The entries that `rule` asks for and a few more, piece by piece."""
+        for rows, scores in self.pieces():
+            yield rule.shortlist(scores, rule.floors(scores)).located(rows, self.columns)
 
 
 ScorerType = Callable[[pa.Table, pa.Table], Scorer]
@@ -86,8 +123,11 @@ ScorerType = Callable[[pa.Table, pa.Table], Scorer]
 class InnerProducts(Scorer):
     """Inner products over the shorter vector's length, summed in double precision."""
 
-    # Scoring chosen pairs one by one pays while they are at most this share of a piece.
-    SPARSE_SHARE = 1 / 64
+    # Screening pays from this many pages on, and for a query only if it leaves at most this share of them.
+    MIN_SCREENED_PAGES = 2048
+    MAX_SCREENED_SHARE = 1 / 32
+    # Products of vectors whose Euclidean lengths lie between these neither overflow nor vanish in single precision.
+    SAFE_NORMS = (1e-12, 1e12)
 
     def __init__(self, queries: pa.Table, pages: pa.Table):
         super().__init__(queries, pages)
@@ -96,51 +136,50 @@ class InnerProducts(Scorer):
         self.queries, self.pages = (to_matrix(side["embedding"], self.width) for side in (queries, pages))
 
     @np.errstate(invalid="ignore", over="ignore")
-    def scores(self, rows: slice, columns: slice) -> np.ndarray:
+    def scores(self, rows: np.ndarray, columns: np.ndarray | slice = _ALL) -> np.ndarray:
         scores = (self.queries[rows] @ self.pages[columns].T).astype(np.float32)
         # The zeros that pad a short vector may have met a NaN or an infinity that lies beyond its end.
         row, column = np.divmod(np.flatnonzero(np.isnan(scores)), scores.shape[1])
         is_ragged = self.query_lengths[rows][row] != self.page_lengths[columns][column]
         row, column = row[is_ragged], column[is_ragged]
-        scores[row, column] = self._pair_scores(row + rows.start, column + columns.start)
+        scores[row, column] = self._pair_scores(rows[row], self.columns[columns][column])
         return scores
 
-    @np.errstate(invalid="ignore", over="ignore")
-    def reaching(self, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
-        """Single precision is much faster, so it rules out the pairs that miss the floor by more than its error."""
-        (queries, query_norms), (pages, page_norms) = self._screens
-        error = (self.width + 4) * np.finfo(np.float32).eps * query_norms[rows] * page_norms[columns].max()
-        estimates = queries[rows] @ pages[columns].T
-        possible = np.flatnonzero(estimates >= np.fmax(floor - error, -np.inf)[:, None])
-        if len(possible) > self.SPARSE_SHARE * estimates.size:
-            return super().reaching(rows, columns, floor)
-        row, column = np.divmod(possible, estimates.shape[1])
-        scores = self._pair_scores(row + rows.start, column + columns.start)
-        return Entries(row + rows.start, column + columns.start, scores).take(scores >= floor[row])
+    def shortlists(self, rule: Best | AtLeast) -> Iterator[Entries]:
+        return self._screen(rule) if len(self.columns) >= self.MIN_SCREENED_PAGES else super().shortlists(rule)
 
-    def _pair_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores = np.einsum("nd,nd->n", self.queries[rows], self.pages[columns])
-        spoiled = np.isnan(scores)
-        rows, columns = rows[spoiled], columns[spoiled]
-        shared = np.arange(self.width) < np.minimum(self.query_lengths[rows], self.page_lengths[columns])[:, None]
-        scores[spoiled] = np.where(shared, self.queries[rows] * self.pages[columns], 0).sum(axis=1)
-        return scores.astype(np.float32)
-
-    @cached_property
-    def _screens(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both sides in single precision, with the lengths that bound the error of their products.
-
-        A NaN either leaves its pair out or is not part of it, so it can count as zero. A vector that could overflow
-        counts as infinitely long, and one that could underflow as longer than it is.
+    def _screen(self, rule: Best | AtLeast) -> Iterator[Entries]:
+        """Single precision is twice as fast, so it screens out the pairs that fall short by more than its error.
+
+        Vectors that are zero, extreme or not finite, and queries with too many close calls, are scored in full.
         """
-        screens = []
-        for vectors in (self.queries, self.pages):
-            known = np.where(np.isnan(vectors), 0, vectors)
-            norms = np.linalg.norm(known, axis=1)
-            known[norms > 1e15] = 0
-            bounds = np.select([norms > 1e15, norms > 0], [np.inf, norms + 1e-15])
-            screens.append((known.astype(np.float32), bounds.astype(np.float32)))
-        return screens
+        query_norms, page_norms = (np.sqrt(np.einsum("nd,nd->n", side, side)) for side in (self.queries, self.pages))
+        is_screened, is_plain = (np.digitize(norms, self.SAFE_NORMS) == 1 for norms in (query_norms, page_norms))
+        plain, odd = self.columns[is_plain], self.columns[~is_plain]
+        pages = self.pages[plain].astype(np.float32)
+        error_per_norm = (self.width + 4) * np.finfo(np.float32).eps * page_norms[plain].max(initial=0)
+
+        for rows in _runs(self.rows[is_screened], len(plain)):
+            estimates = self.queries[rows].astype(np.float32) @ pages.T
+            floors = rule.floors(estimates) - 2 * error_per_norm * query_norms[rows]
+            close = Entries.reaching(estimates, floors.astype(np.float32))
+            is_screened[rows] = np.bincount(close.rows, minlength=len(rows)) <= self.MAX_SCREENED_SHARE * len(plain)
+            close = close.take(is_screened[rows][close.rows]).located(rows, plain)
+            yield close._replace(scores=self._pair_scores(close.rows, close.columns))
+        for unscored, columns in ((self.rows[is_screened], odd), (self.rows[~is_screened], _ALL)):
+            for rows in _runs(unscored, len(self.columns[columns])):
+                scores = self.scores(rows, columns)
+                yield rule.shortlist(scores, rule.floors(scores)).located(rows, self.columns[columns])
+
+    @np.errstate(invalid="ignore", over="ignore")
+    def _pair_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(rows), np.float32)
+        shared = np.minimum(self.query_lengths[rows], self.page_lengths[columns])
+        for length in np.flatnonzero(np.bincount(shared)):
+            for pairs in _runs(np.flatnonzero(shared == length), 8 * length + 1):
+                queries, pages = self.queries[rows[pairs], :length], self.pages[columns[pairs], :length]
+                scores[pairs] = np.einsum("nd,nd->n", queries, pages)
+        return scores
 
 
 class Closeness(Scorer):
@@ -151,21 +190,21 @@ class Closeness(Scorer):
 
     def __init__(self, queries: pa.Table, pages: pa.Table):
         super().__init__(queries, pages)
-        self.queries, self.pages = to_matrix(queries["embedding"]), to_matrix(pages["embedding"])
-        self.query_squares, self.page_squares = (np.square(side).sum(axis=1) for side in (self.queries, self.pages))
-
-    def scores(self, rows: slice, columns: slice) -> np.ndarray:
-        scores = 2 * self.queries[rows] @ self.pages[columns].T
-        scores -= self.page_squares[columns]
-        scores -= self.query_squares[rows, None]
-        scores[scores > -self.NOISE * self.query_squares[rows, None]] = 0
-        return scores.astype(np.float32)
-
-
-def _runs(count: int, size: int) -> list[slice]:
-    return [slice(start, min(start + size, count)) for start in range(0, count, size)]
+        queries, pages = to_matrix(queries["embedding"]), to_matrix(pages["embedding"])
+        query_squares, page_squares = (np.einsum("nd,nd->n", side, side) for side in (queries, pages))
+        # With two more elements on each side, a single product gives 2 q·p - q·q - p·p.
+        self.queries = np.column_stack([2 * queries, -query_squares, np.ones(len(queries))])
+        self.pages = np.column_stack([pages, np.ones(len(pages)), -page_squares])
+        self.noise = (self.NOISE * query_squares).astype(np.float32)
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        scores = (self.queries[rows] @ self.pages.T).astype(np.float32)
+        scores[scores > -self.noise[rows, None]] = 0
+        return scores
 
 
-def _reaching(scores: np.ndarray, rows: slice, columns: slice, floor: np.ndarray) -> Entries:
-    row, column = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
-    return Entries(row + rows.start, column + columns.start, scores[row, column])
+def _runs(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    if not n_columns:
+        return []
+    size = max(1, SCORES_PER_PIECE // n_columns)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]

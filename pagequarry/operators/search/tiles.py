@@ -1,85 +1,114 @@
 """Comparing many queries with many pages without ever making a row per pair.
 
 Both sides are cut into blocks of bounded size. Spark brings each query block together with each page block in a
-tile, and a kernel scores the tile as a matrix and returns only the few rows that matter.
+tile, and a kernel scores the tile as a matrix and returns only the few rows that matter. Rows are dealt to blocks by
+their ids, so copies of one vector spread like any other rows.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from pagequarry.concurrency import side_by_side
+from pagequarry.operators.balance import row_hash, spread
 from pagequarry.session import ship_library
+from pagequarry.sources.sizes import source_bytes
 
 # Takes a block of queries and a block of pages sorted by doc_id, neither of them empty.
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
-# What a row costs besides its arrays, and the size of an array element.
-_ROW_ELEMENTS = 8
+# A load is a number of array elements. A row costs this many besides its arrays, and an element this many bytes.
+ROW_ELEMENTS = 8
 _ELEMENT_BYTES = 4
 
+# Beyond this many tiles per core, a task works through several tiles one after the other.
+MAX_TASKS_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Tiling:
-    """Size limits, counted in array elements so that they hold for vectors of any length."""
+    """The greatest loads of a broadcast and of a tile's two blocks. The defaults are 16 MB, 4 MB and 16 MB."""
 
-    broadcast: int = 2**17
+    broadcast: int = 2**22
     query_block: int = 2**20
     page_block: int = 2**22
 
 
+class _Grid(NamedTuple):
+    """A rectangle of tiles, numbered row by row. A query goes to one row of tiles, and a page to one column."""
+
+    first_tile: int
+    query_blocks: int
+    page_blocks: int
+
+    @property
+    def end(self) -> int:
+        return self.first_tile + self.query_blocks * self.page_blocks
+
+
 def compare_all(
     queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Run `kernel` so that every query meets every page exactly once.
 
-    A handful of queries, within `tiling.broadcast`, is sent to the pages, which are then scanned without a shuffle.
-    Both inputs are measured first, so anything costly to compute should be stored before it is passed in.
+    Queries that fit `tiling.broadcast`, and are either a handful or dwarfed by the pages, are sent to the pages, which
+    are then scored where they lie. Otherwise both sides are shuffled into tiles. The inputs are measured first, so
+    anything costly to compute should be stored before it is passed in.
     """
-    ship_library(queries.sparkSession)
-    query_load = _total_load(queries)
-    if query_load <= tiling.broadcast:
+    spark = queries.sparkSession
+    ship_library(spark)
+    query_load, page_estimate = _total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
+    is_handful, is_dwarfed = query_load <= tiling.query_block / 8, query_load <= page_estimate / 16
+    if query_load <= tiling.broadcast and (is_handful or is_dwarfed):
+        pages = spread(pages) if page_estimate > tiling.page_block else pages
         return _scan_pages(queries, pages, kernel, schema, tiling)
+
     query_fill, page_fill = query_load / tiling.query_block, _total_load(pages) / tiling.page_block
-    query_parts, page_parts = math.ceil(query_fill), max(1, math.ceil(page_fill))
-    while query_parts * page_parts < queries.sparkSession.sparkContext.defaultParallelism:
-        if query_fill / query_parts > page_fill / page_parts:
-            query_parts *= 2
-        else:
-            page_parts *= 2
-    grid = {"_first_tile": F.lit(0), "_query_parts": F.lit(query_parts), "_page_parts": F.lit(page_parts)}
-    return _run_tiles(queries.withColumns(grid), pages.withColumns(grid), kernel, schema, query_parts * page_parts)
+    grid = _even_grid(query_fill, page_fill, spark.sparkContext.defaultParallelism)
+    columns = {name: F.lit(value) for name, value in grid._asdict().items()}
+    return _run_tiles(queries.withColumns(columns), pages.withColumns(columns), kernel, schema, grid.end)
 
 
 def compare_within_shards(
-    queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling = Tiling()
+    queries: DataFrame,
+    pages: DataFrame,
+    loads: Mapping[int, tuple[int, int]],
+    kernel: Kernel,
+    schema: StructType,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Run `kernel` so that every query meets every page of the same `shard`. Crowded shards get several tiles.
+    """Run `kernel` so that every query meets every page of the same `shard`.
 
-    The number of shards must be bounded: their sizes are gathered to lay out the tiles.
+    `loads` names the shards to compare, with the loads of their queries and pages. A crowded one gets several tiles.
     """
     spark = queries.sparkSession
     ship_library(spark)
-    query_loads, page_loads = side_by_side(spark, [partial(_shard_loads, side) for side in (queries, pages)])
-    shards = sorted(query_loads.keys() & page_loads.keys())
-    query_load, page_load = (np.array([loads[shard] for shard in shards]) for loads in (query_loads, page_loads))
-    query_parts, page_parts = np.ceil(query_load / tiling.query_block), np.ceil(page_load / tiling.page_block)
-    tiles = query_parts * page_parts
-    layout = {
-        "shard": shards,
-        "_first_tile": tiles.cumsum() - tiles,
-        "_query_parts": query_parts,
-        "_page_parts": page_parts,
-    }
-    grids = F.broadcast(spark.createDataFrame(pa.table({name: np.array(layout[name], np.int32) for name in layout})))
-    return _run_tiles(queries.join(grids, "shard"), pages.join(grids, "shard"), kernel, schema, int(tiles.sum()) or 1)
+    layout, n_tiles = [], 0
+    for shard, (query_load, page_load) in loads.items():
+        grid = _Grid(n_tiles, math.ceil(query_load / tiling.query_block), math.ceil(page_load / tiling.page_block))
+        if grid.end > n_tiles:
+            layout.append({"shard": shard, **grid._asdict()})
+            n_tiles = grid.end
+    integers = pa.schema(dict.fromkeys(["shard", *_Grid._fields], pa.int32()))
+    grids = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layout, integers)))
+    return _run_tiles(queries.join(grids, "shard"), pages.join(grids, "shard"), kernel, schema, max(n_tiles, 1))
+
+
+def _even_grid(query_fill: float, page_fill: float, cores: int) -> _Grid:
+    """A grid for sides that fill so many blocks, cut finer where cores would otherwise stand idle."""
+    query_blocks, page_blocks = math.ceil(query_fill), max(1, math.ceil(page_fill))
+    while query_blocks * page_blocks <= cores / 2:
+        if query_fill / query_blocks > page_fill / page_blocks:
+            query_blocks *= 2
+        else:
+            page_blocks *= 2
+    waves = math.ceil(query_blocks * page_blocks / cores)
+    return _Grid(0, query_blocks, waves * cores // query_blocks)
 
 
 def _scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling) -> DataFrame:
@@ -93,18 +122,17 @@ def _scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: St
 
 
 def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, n_tiles: int) -> DataFrame:
-    """Tiles are numbered row by row in a grid: a query goes to one row of tiles, and a page to one column."""
-    grid = ["_first_tile", "_query_parts", "_page_parts"]
-    first, query_parts, page_parts = map(F.col, grid)
+    """Both sides have the fields of their `_Grid` as columns."""
+    first_tile, query_blocks, page_blocks = map(F.col, _Grid._fields)
 
     def placed(rows: DataFrame, side: str, start: Column, count: Column, step: Column) -> DataFrame:
         tiles = F.explode(F.sequence(start, start + (count - 1) * step, step))
-        return rows.select(tiles.alias("tile"), F.struct(*rows.drop(*grid).columns).alias(side))
+        return rows.select(tiles.alias("tile"), F.struct(*rows.drop(*_Grid._fields).columns).alias(side))
 
-    query_row = first + F.pmod(_row_hash(queries), query_parts) * page_parts
-    page_column = first + F.pmod(_row_hash(pages), page_parts)
-    rows = placed(queries, "query", query_row, page_parts, F.lit(1)).unionByName(
-        placed(pages, "page", page_column, query_parts, page_parts), allowMissingColumns=True
+    query_row = first_tile + F.pmod(row_hash(queries), query_blocks).cast("int") * page_blocks
+    page_column = first_tile + F.pmod(row_hash(pages), page_blocks).cast("int")
+    rows = placed(queries, "query", query_row, page_blocks, F.lit(1)).unionByName(
+        placed(pages, "page", page_column, query_blocks, page_blocks), allowMissingColumns=True
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +140,9 @@ def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: Str
         sides = [tile[side].drop_null().combine_chunks() for side in ("query", "page")]
         yield from _apply(kernel, *map(pa.Table.from_struct_array, sides))
 
-    # Tiles are light to shuffle but heavy to score, so each gets a task instead of being merged with others by size.
-    return rows.repartitionById(n_tiles, "tile").groupBy("tile").applyInArrow(run, schema)
+    # Tiles are light to shuffle but heavy to score, so they are dealt out by number instead of being merged by size.
+    tasks = min(n_tiles, MAX_TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def _apply(kernel: Kernel, queries: pa.Table, pages: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -133,19 +162,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    return F.hash(*(field.name for field in rows.schema if not isinstance(field.dataType, (ArrayType, BinaryType))))
-
-
-def _load(rows: DataFrame) -> Column:
+def _total_load(rows: DataFrame) -> int:
     measures = {ArrayType: F.array_size, BinaryType: F.length}
     sizes = [measures[type(field.dataType)](field.name) for field in rows.schema if type(field.dataType) in measures]
-    return F.sum(sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_ELEMENTS)))
-
-
-def _total_load(rows: DataFrame) -> int:
-    return rows.agg(_load(rows)).first()[0] or 0
-
-
-def _shard_loads(rows: DataFrame) -> Mapping[int, int]:
-    return dict(rows.groupBy("shard").agg(_load(rows)).collect())
+    load = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(ROW_ELEMENTS))
+    return rows.agg(F.sum(load)).first()[0] or 0

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists, to_matrix
 from pagequarry.errors import InputError
-from pagequarry.functions.text import MAX_ENCODER_CHARS, MAX_ENCODER_TOKENS, has_text, prepare_embedding_text, tokenize
-from pagequarry.functions.vectors import MIN_MASK_SUM, MIN_NORM, l2_normalize, mean_pooling
+from pagequarry.functions.text import (
+    MAX_ENCODER_CHARS,
+    MAX_ENCODER_TOKENS,
+    has_text,
+    prepare_embedding_text,
+    term_counts,
+    tokenize,
+)
+from pagequarry.functions.vectors import MIN_MASK_SUM, MIN_NORM, l2_normalize
 from pagequarry.models.builtin import WordVectorEncoder
 from pagequarry.models.interfaces import TokenEncoder, once_per_worker
 from pagequarry.operators.balance import lookup, spread
@@ -79,12 +86,11 @@ class JoinEmbedder(TextEmbedder):
     dimensions: int
 
     def _add_embedding(self, texts: DataFrame, key: str) -> DataFrame:
-        tokens = texts.select(key, F.posexplode(self._tokens()).alias("place", "token"))
-        known = lookup(tokens, self.token_vectors, ["token"], "inner")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "weights")))["weights"]
-        vectors = F.col("vectors")
-        pooled = known.groupBy(key).agg(in_order.alias("vectors"))
-        pooled = pooled.select(key, mean_pooling(vectors, F.array_repeat(F.lit(1), F.size(vectors))).alias("mean"))
+        terms = lookup(texts.select(key, F.inline(term_counts(self._tokens()))), self.token_vectors, ["token"], "inner")
+        # One sum per dimension stays in generated code and is combined before the shuffle; a list of vectors is not.
+        count = F.col("count").cast("double")
+        mean = F.array(*(F.sum(F.get("weights", place) * count) / F.sum(count) for place in range(self.dimensions)))
+        pooled = terms.groupBy(key).agg(mean.alias("mean"))
         zeros = F.array_repeat(F.lit(0.0).cast("float"), self.dimensions)
         embedding = F.coalesce(l2_normalize(F.col("mean")), zeros)
         return texts.join(pooled, key, "left").select(key, "text_content", embedding.alias("embedding"))

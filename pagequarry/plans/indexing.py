@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagequarry.arrays import to_lists, to_matrix
 from pagequarry.errors import InputError
@@ -23,12 +23,17 @@ from pagequarry.sources.tables import read_columns, read_page_vectors, read_quer
 
 def index_pages(spark: SparkSession, page_vectors: str, index: str, dimensions: int) -> Figures:
     """Write an inverted-file index of the usable page vectors: the datasets pages and centres below `index`."""
-    built = build_index(usable_vectors(read_page_vectors(spark, page_vectors), dimensions))
-    # Keeping a cell's pages together lets a search with few queries skip most of the files.
-    pages = write_parquet(built.pages.hint("rebalance", "cell").sortWithinPartitions("cell"), join(index, "pages"))
-    centres = pa.table({"cell": np.arange(len(built.centres), dtype=np.int32), "centre": to_lists(built.centres)})
-    cells = write_parquet(spark.createDataFrame(centres).coalesce(1), join(index, "centres"))
-    return report("indexing", pages=pages, cells=cells)
+
+    def store(pages: DataFrame) -> DataFrame:
+        # Keeping a cell's pages together lets a search with few queries skip most of the files.
+        write_parquet(pages.hint("rebalance", "cell").sortWithinPartitions("cell"), join(index, "pages"))
+        return spark.read.schema(pages.schema).parquet(join(index, "pages"))
+
+    built = build_index(usable_vectors(read_page_vectors(spark, page_vectors), dimensions), store)
+    numbers = np.arange(len(built.centres), dtype=np.int32)
+    cells = pa.table({"cell": numbers, "centre": to_lists(built.centres), "size": built.sizes})
+    write_parquet(spark.createDataFrame(cells).coalesce(1), join(index, "centres"))
+    return report("indexing", pages=int(built.sizes.sum()), cells=cells.num_rows)
 
 
 def read_index(spark: SparkSession, index: str) -> VectorIndex:
@@ -37,8 +42,9 @@ def read_index(spark: SparkSession, index: str) -> VectorIndex:
     pages_done, centres_done = finished_at(spark, pages), finished_at(spark, centres)
     if pages_done is None or centres_done is None or centres_done < pages_done:
         raise InputError(f"{index} does not hold a complete index")
-    cells = read_columns(spark, centres, "cell", "centre").toArrow().sort_by("cell")
-    return VectorIndex(to_matrix(cells["centre"]), read_columns(spark, pages, "doc_id", "embedding", "cell"))
+    cells = read_columns(spark, centres, "cell", "centre", "size").toArrow().sort_by("cell")
+    placed = read_columns(spark, pages, "doc_id", "embedding", "cell")
+    return VectorIndex(to_matrix(cells["centre"]), cells["size"].to_numpy(), placed)
 
 
 def search_indexed_pages(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.operators.balance import tasks_for
 from pagequarry.operators.ocr import OcrEngine, distinct_scans, recognise_pages, scans_due
 from pagequarry.plans import Figures, report
 from pagequarry.plans.storage import page_table
@@ -33,8 +34,8 @@ def retry_failed_pages(spark: SparkSession, scans: str, table: str, engine: OcrE
     Returns the pages that were read: doc_id and an action, 'inserted' or 'updated'.
     """
     stored = page_table(spark, table)
-    before = stored.read()
-    readings = recognise_pages(scans_due(read_scans(spark, scans), before), engine)
+    before, pages = stored.read(), read_scans(spark, scans)
+    readings = recognise_pages(scans_due(pages, before), engine, tasks_for(pages))
     changed = stored.upsert(readings.select(*before.columns))
     known = before.select("doc_id", F.lit("updated").alias("action"))
     return changed.select("doc_id").join(known, "doc_id", "left").fillna({"action": "inserted"})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
+from pagequarry.operators.balance import spread
 from pagequarry.operators.reports import leading_results, named_in, overview
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
@@ -83,7 +84,7 @@ def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> D
     if count:
         named = "; ".join(f"{folder} lacks {missing}" for folder, missing in incomplete.head(_LOGGED_REJECTIONS))
         logger.warning("skipping %d incomplete report folders, all listed in %s: %s", count, rejected, named)
-    return parse_report_files(files.join(incomplete, "folder", "left_anti"))
+    return parse_report_files(spread(files).join(incomplete, "folder", "left_anti"))
 
 
 def _write_tables(spark: SparkSession, contents: dict[str, DataFrame], folder: str, files: int | None) -> Figures:

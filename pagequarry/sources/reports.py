@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
 from pagequarry.frames import constants, stack
+from pagequarry.functions.binding import let
 from pagequarry.functions.numbers import parse_decimal, parse_integer
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import finished_at, read_csv
@@ -60,18 +61,19 @@ def check_folders(files: DataFrame) -> DataFrame:
 def parse_report_files(files: DataFrame) -> DataFrame:
     """The records of the report files in an archive. Other files are ignored."""
     names = {table.file_name: name for name, table in REPORT_TABLES.items()}
-    table = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))[F.col("file_name")]
+    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("file_name")]
     header = _split_fields(F.regexp_replace(F.regexp_extract("content", _RECORD, 0), r"\A\x{FEFF}", ""))
+    places = let(header, lambda found: F.transform(F.lit(_COLUMNS), lambda name: F.array_position(found, name) - 1))
     lines = (
         files.where(F.col("file_name").isin(*names))
-        .select("folder", table.alias("table"), header.alias("header"), "content")
-        .select("folder", "table", "header", F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)))
+        .select("folder", table.alias("table"), places.cast("array<int>").alias("places"), "content")
+        .select("folder", "table", "places", F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)))
     )
     is_record = F.col("pos") > 0
     records = lines.withColumns(
         {"record": F.when(is_record, F.col("pos")), "fields": F.when(is_record, _split_fields(F.col("col")))}
     )
-    return _typed(records, lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1))
+    return _typed(records, lambda name: F.get("fields", F.get("places", _COLUMNS.index(name))))
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,8 @@ def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         # A single file comes from another tool and may have CRLF line ends, which Spark's CSV reader would also
         # change inside quoted text.
         text = spark.read.text(pattern, wholetext=True).toDF("content")
-        return parse_report_files(text.select(no_folder, F.lit(REPORT_TABLES[name].file_name).alias("file_name"), "content"))
+        file_name = F.lit(REPORT_TABLES[name].file_name).alias("file_name")
+        return parse_report_files(text.select(no_folder, file_name, "content"))
     rows = read_csv(spark, pattern)
     records = rows.select("*", no_folder, F.lit(name).alias("table"), F.monotonically_increasing_id().alias("record"))
     return _typed(records, lambda column: F.col(column) if column in rows.columns else F.lit(None).cast("string"))

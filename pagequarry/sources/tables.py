@@ -54,8 +54,12 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_scans(spark: SparkSession, path: str) -> DataFrame:
-    """Scanned pages: doc_id and the encoded image as content."""
-    return read_columns(spark, path, doc_id="id", content="image.bytes")
+    """Scanned pages: doc_id, the encoded image as content, and the row's origin, which tells copies apart."""
+    return read_table(spark, path, "id", "image.bytes").select(
+        F.col("id").alias("doc_id"),
+        F.col("image.bytes").alias("content"),
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("origin"),
+    )
 
 
 def read_page_texts(spark: SparkSession, path: str) -> DataFrame:

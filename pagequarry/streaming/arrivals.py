@@ -1,8 +1,10 @@
 """Reading arriving files as a stream, and storing its batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +53,22 @@ class Arrivals:
         return writer.trigger(**trigger).foreachBatch(store).start()
 
 
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream whose `keys` have not been seen before, in this batch or any earlier one.
+
+    On a stream `dropDuplicates` shuffles every row, which would send all copies of a much repeated one to one task.
+    So the copies that arrive together are dropped first, where they are read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(keys))
+
+
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Store a batch as its own partition of an append-only table, and return it as stored."""
     path = filesystem.join(table, f"batch={batch_id}")

@@ -10,7 +10,7 @@ from pagequarry.operators.regions import live_regions
 from pagequarry.plans.layout import merge_delivery, region_table
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.keyed_table import KeyedTable
-from pagequarry.streaming.arrivals import LAYOUT_PAGES, Arrivals
+from pagequarry.streaming.arrivals import LAYOUT_PAGES, Arrivals, first_sightings
 
 _TALLY = ("magnitude", "regions", "area_sum")
 
@@ -47,10 +47,9 @@ def start_daily_intake(spark: SparkSession, pages: Arrivals, output: str) -> Str
     state store.
     """
     regions = F.coalesce(F.array_size("annotations.category_id"), F.lit(0))
+    versions = pages.read(spark, LAYOUT_PAGES).select("id", "annotated_at", "journal", regions.alias("regions"))
     counts = (
-        pages.read(spark, LAYOUT_PAGES)
-        .select("id", "annotated_at", "journal", regions.alias("regions"))
-        .dropDuplicates(["id", "annotated_at"])
+        first_sightings(versions, ["id", "annotated_at"])
         .groupBy(F.col("annotated_at").cast("date").alias("day"), "journal")
         .agg(
             F.count("*").alias("n_versions"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagequarry.operators.ocr import OcrEngine, distinct_scans, recognise_pages
+from pagequarry.operators.ocr import OcrEngine, recognise_pages
 from pagequarry.operators.relevance import PAIR, top_hits
 from pagequarry.operators.search.exact import nearest_pages, rank_hits
 from pagequarry.operators.text_embedding import TextEmbedder
@@ -21,6 +21,7 @@ from pagequarry.streaming.arrivals import (
     SEARCH_QUERIES,
     Arrivals,
     append_batch,
+    first_sightings,
     read_appended,
 )
 
@@ -35,7 +36,7 @@ def start_page_indexing(
         append_batch(text_embedder.embed(texts, "doc_id", "text_ocr"), join(output, "page_embeddings"), batch_id)
 
     pages = scans.read(spark, SCANS).select(F.col("id").alias("doc_id"), F.col("image.bytes").alias("content"))
-    return scans.start(distinct_scans(pages), output, index)
+    return scans.start(first_sightings(pages, ["doc_id"]), output, index)
 
 
 def read_indexed_pages(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing tables regardless of row order, and running SQL over a collection with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,8 +40,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
 
 
 def _columns(table):

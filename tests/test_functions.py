@@ -56,6 +56,11 @@ def test_tokens_are_ascii_only(apply):
     on_texts(apply, text.tokenize, {None: [], "Ab-1 café_X \N{KELVIN SIGN}": ["ab", "1", "caf", "x"]})
 
 
+def test_terms_are_counted_within_their_row(apply):
+    counts = apply(text.term_counts, ["array<string>"], (list("cabaca"),), (["x"],), ([],), (None,))
+    assert counts == [[("a", 3), ("b", 1), ("c", 2)], [("x", 1)], [], None]
+
+
 def test_lines_are_joined_in_order(apply):
     assert apply(text.join_ocr_lines, ["array<string>"], (["b", "a"],), ([],), (None,)) == ["b a", "", ""]
 

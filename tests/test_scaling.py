@@ -1,18 +1,24 @@
 """Plans stay lean, and work stays spread out when one key dominates."""
 
+from itertools import takewhile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pagequarry.operators.balance import lookup, spread, with_group_summary
 from pagequarry.operators.diagnostics import check_result_lists
+from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions, overlapping_regions
+from pagequarry.operators.ocr import distinct_scans
 from pagequarry.operators.regions import flatten_annotations
 from pagequarry.queries import evaluation, evaluation_sql, layout, layout_sql, reports, reports_sql, search, texts
 from pagequarry.queries.collection import Collection
-from pagequarry.sources.tables import read_layout_pages_without_outlines
+from pagequarry.sources.images import read_image_files
+from pagequarry.sources.tables import read_layout_pages_without_outlines, read_scans
 from tests.support import awkward
-from tests.support.checks import assert_matches_sql, physical_plan, rows_of
+from tests.support.checks import assert_matches_sql, assert_same_rows, physical_plan, rows_of
+from tests.support.pictures import encode_png
 
 
 @pytest.fixture
@@ -109,3 +115,47 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, sample, query):
 def test_analyses_need_neither_python_nor_a_cartesian_product(spark, sample, query):
     plan = physical_plan(query(spark, sample))
     assert not [step for step in ("Python", "InArrow", "Cartesian", "NestedLoop") if step in plan]
+
+
+def write_in_many_files(spark, folder, table, rows):
+    cores = spark.sparkContext.defaultParallelism
+    for part in range(cores):
+        awkward.write_table(folder / str(part), table, rows[part::cores])
+    return f"{folder}/*/{table}.parquet"
+
+
+def shuffles_images(frame):
+    """Whether a shuffle lies between the scan that reads the images and the model, or else the result."""
+    path = []
+    for line in physical_plan(frame).splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = [(level, name) for level, name in path if level < depth] + [(depth, step.split(" ")[0])]
+        if step.startswith("FileScan") and ":binary" in step:
+            above = takewhile(lambda name: name != "ArrowEvalPython", (name for _, name in reversed(path)))
+            return "Exchange" in above
+    raise AssertionError("the plan reads no images")
+
+
+@pytest.mark.parametrize("broadcasting", [True, False])
+def test_copies_of_scans_are_dropped_in_place_if_few_pages_repeat(spark, tmp_path, request, broadcasting):
+    if not broadcasting:
+        request.getfixturevalue("no_broadcast")
+    pages = [(f"page-{n}", bytes([n])) for n in range(20)]
+    rows = [(doc_id, {"bytes": content}) for doc_id, content in [*pages, *pages[:3], *[pages[0]] * 10]]
+    distinct = distinct_scans(read_scans(spark, write_in_many_files(spark, tmp_path, "scans", rows)))
+    assert shuffles_images(distinct) != broadcasting
+    assert sorted(rows_of(distinct)) == sorted(pages)
+
+
+@pytest.mark.parametrize("unused, shuffled", [(1, False), (20, True)])
+def test_images_are_shuffled_only_to_leave_out_many(spark, tmp_path, no_broadcast, unused, shuffled):
+    files = [(f"{n}.png", encode_png(np.full((8, 8), n))) for n in range(40)]
+    images = read_image_files(spark, write_in_many_files(spark, tmp_path, "image_files", files))
+    number = F.col("id")
+    regions = spark.range(unused, 50).select(
+        number.alias("image_id"), F.lit(1).alias("category_id"), F.concat(number, F.lit(".png")).alias("image_path")
+    )
+    vectors = embed_region_pages(regions, images, ImageEmbedder())
+    assert shuffles_images(vectors) == shuffled
+    assert_same_rows(rows_of(vectors), [(str(n), 1, f"{n}.png", [n / 255] * 64) for n in range(unused, 40)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
 from pagequarry.operators.relevance import relevant_pairs
-from pagequarry.operators.search import approximate, exact, scoring
+from pagequarry.operators.search import approximate, exact, scoring, tiles
 from pagequarry.operators.search.keyword import bm25_search
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.plans import indexing
@@ -33,7 +33,7 @@ def as_table(vectors):
 
 
 def best_of_tile(queries, pages, k):
-    best = scoring.InnerProducts(as_table(queries), as_table(pages)).best(k)
+    best = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(scoring.Best(k))
     return list(zip(best.rows.tolist(), (best.places() + 1).tolist(), best.columns.tolist(), best.scores.tolist()))
 
 
@@ -43,16 +43,21 @@ def topical_vectors(count, seed):
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(VECTORS, VECTORS, st.integers(1, 4), st.sampled_from([0, 1]))
-def test_a_tile_matches_brute_force_for_vectors_in_any_state(queries, pages, k, sparse_share):
+@given(VECTORS, VECTORS, st.integers(1, 4), st.sampled_from([1, 12]), st.sampled_from([None, 0, 0.3, 1]))
+def test_a_tile_matches_brute_force_for_vectors_in_any_state(queries, pages, k, copies, screened_share):
+    pages = pages * copies
+    ranking = brute_force.nearest(dict(enumerate(queries)), dict(enumerate(pages)), len(pages))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(scoring, "QUERIES_PER_PIECE", 2)
-        patch.setattr(scoring, "PAGES_PER_PIECE", 3)
-        patch.setattr(scoring.InnerProducts, "SPARSE_SHARE", sparse_share)
-        assert best_of_tile(queries, pages, k) == brute_force.nearest(dict(enumerate(queries)), dict(enumerate(pages)), k)
+        patch.setattr(scoring, "SCORES_PER_PIECE", 50)
+        if screened_share is not None:
+            patch.setattr(scoring.InnerProducts, "MIN_SCREENED_PAGES", 0)
+            patch.setattr(scoring.InnerProducts, "MAX_SCREENED_SHARE", screened_share)
+        assert best_of_tile(queries, pages, k) == [hit for hit in ranking if hit[1] <= k]
+        reaching = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(scoring.AtLeast(k - 1))
+        assert sorted(zip(*reaching)) == sorted((row, page, score) for row, _, page, score in ranking if score >= k - 1)
 
 
-@pytest.mark.parametrize("scale", [1, 1e-21, 1e17])
+@pytest.mark.parametrize("scale", [1, 1e-21, 1e-12, 1e10, 1e17])
 def test_single_precision_screening_loses_no_close_call(scale):
     random = np.random.default_rng(0)
     pages = random.normal(size=(9000, 64))
@@ -70,6 +75,24 @@ def test_tiled_top_k(spark, odd):
     assert_matches_sql(hits.select(*RANKED_HIT), odd, search_sql.NEAREST_PAGES)
 
 
+def test_a_task_can_work_through_several_tiles(spark, odd, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TASKS_PER_CORE", 1)
+    collection = Collection(spark, odd)
+    hits = exact.nearest_pages(collection.query_vectors(), collection.page_vectors(), tiling=SMALL_TILES)
+    assert_matches_sql(hits.select(*RANKED_HIT), odd, search_sql.NEAREST_PAGES)
+
+
+@pytest.mark.parametrize("limit, step", [(72, "MapInArrow"), (71, "FlatMapGroupsInArrow")])
+def test_queries_are_sent_to_much_larger_pages_only_within_the_limit(spark, sample, limit, step):
+    queries, pages = Collection(spark, sample).usable_vectors(64)
+    tiling = Tiling(broadcast=limit, query_block=100, page_block=10_000)
+    hits = exact.nearest_pages(queries.orderBy("query_id").limit(1), pages, tiling=tiling)
+    assert step in physical_plan(hits)
+    first = dict([min(brute_force.usable(sample, "query_vectors").items())])
+    expected = brute_force.nearest(first, brute_force.usable(sample, "page_vectors"), 10)
+    assert_same_rows(rows_of(hits.select(*RANKED_HIT)), expected)
+
+
 def test_tiled_threshold_search(spark, odd):
     pairs = exact.pages_above(*Collection(spark, odd).usable_vectors(64), 0.75, SMALL_TILES)
     assert_matches_sql(pairs, odd, search_sql.PAIRS_ABOVE_THRESHOLD)

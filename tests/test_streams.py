@@ -102,3 +102,13 @@ def test_precision_updates(spark, odd, replay):
     hits = f"{odd}/run_hits.parquet"
     output = replay("judgments", lambda judgments, output: search.start_precision_updates(spark, judgments, hits, output))
     assert_matches_sql(search.read_precision(spark, output), odd, streams_sql.JUDGED_PRECISION)
+
+
+def test_copies_that_arrive_together_are_dropped_before_the_shuffle(spark, tmp_path):
+    pages = [awkward.page(n % 3, [awkward.region()]) for n in range(3000)]
+    inbox, output = awkward.write_table(tmp_path / "inbox", "layout_pages", pages), str(tmp_path / "output")
+    running = layout.start_daily_intake(spark, Arrivals(inbox), output)
+    running.awaitTermination()
+    [remembered] = [state for state in running.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert (remembered.numRowsTotal, remembered.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert [row[2:] for row in rows_of(layout.read_daily_intake(spark, output))] == [(3, 3, 0)]
