@@ -28,7 +28,7 @@ def ocr_engine(spark: SparkSession, choice: str) -> OcrEngine:
 
 
 def text_embedder(spark: SparkSession, choice: str) -> TextEmbedder:
-    """words:WORD_VECTOR_TABLE, hashing[:BUCKETS], sentence[:MODEL], clip[:MODEL], onnx:FOLDER or python:MODULE:LOADER"""
+    """words:VECTOR_TABLE, hashing[:BUCKETS], sentence[:MODEL], clip[:MODEL], onnx:FOLDER or python:MODULE:LOADER"""
     return _choose(
         choice,
         words=lambda path: word_vector_embedder(read_token_vectors(spark, path)),

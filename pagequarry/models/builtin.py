@@ -32,7 +32,7 @@ class GlyphRecogniser:
         dots = page[: lines * step * self.CELL_HEIGHT : step, : columns * step * self.CELL_WIDTH : step]
         dark = (brightness(dots) < self.DARK_BELOW).reshape(lines, self.CELL_HEIGHT, columns, self.CELL_WIDTH)
 
-        # Most cells are blank. In the others, the dots that differ are the glyph's and the cell's less twice the shared.
+        # Most cells are blank. In the others, the glyph's dots and the cell's differ except where they are shared.
         nearest = np.full((lines, columns), self.ink.argmin())
         line, column = np.nonzero(dark.any(axis=1).any(axis=2))
         cells = dark[line, :, column].reshape(len(line), self.dots.shape[1]).astype(np.float32)

@@ -91,8 +91,11 @@ class OnnxTextEncoder:
     def encode_tokens(self, texts: Sequence[str], max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
         self.tokenizer.enable_truncation(max_tokens)
         encodings = self.tokenizer.encode_batch(list(texts))
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-        arrays = {name: np.array([getattr(each, field) for each in encodings], np.int64) for name, field in fields.items()}
+        arrays = {
+            "input_ids": np.array([encoding.ids for encoding in encodings], np.int64),
+            "attention_mask": np.array([encoding.attention_mask for encoding in encodings], np.int64),
+            "token_type_ids": np.array([encoding.type_ids for encoding in encodings], np.int64),
+        }
         output = self.session.run(None, {wanted.name: arrays[wanted.name] for wanted in self.session.get_inputs()})[0]
         return (output, arrays["attention_mask"]) if output.ndim == 3 else _as_single_tokens(output)
 

@@ -32,7 +32,9 @@ def stage_coverage(
     return pages.groupBy(*evidence).agg(F.count("*").alias("n_pages"))
 
 
-def explain_misses(judgments: DataFrame, hits: DataFrame, texts: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
+def explain_misses(
+    judgments: DataFrame, hits: DataFrame, texts: DataFrame, vectors: DataFrame, k: int = 10
+) -> DataFrame:
     """For each relevant pair, its best_rank and its cause: 'found' within `k`, or the first stage that lost it."""
     pairs = relevant_pairs(judgments).select(*PAIR)
     pairs = flag_known(pairs, hits.select("query_id").distinct(), "query_id", "was_run", counted_in=judgments)
@@ -60,7 +62,11 @@ def page_exposure(hits: DataFrame, texts: DataFrame, judgments: DataFrame, k: in
     pages = (
         flag_relevant(best_ranks(leading), judgments)
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_queries"), F.sum("is_relevant").alias("n_relevant"), F.min("rank").alias("best_rank"))
+        .agg(
+            F.count("*").alias("n_queries"),
+            F.sum("is_relevant").alias("n_relevant"),
+            F.min("rank").alias("best_rank"),
+        )
     )
     share = F.col("n_queries") / leading.agg(F.count_distinct("query_id")).scalar()
     return pages.join(texts, "doc_id", "left").select(

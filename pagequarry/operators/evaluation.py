@@ -1,9 +1,12 @@
 """Measures of search quality. Lists are cut at a rank first, so whatever is grouped by query is small."""
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagequarry.frames import constants, stack
 from pagequarry.operators.balance import top_per_group
 from pagequarry.operators.relevance import PAIR, best_ranks, flag_relevant, relevant_pairs, top_hits
 from pagequarry.operators.search.exact import nearest_other_pages
@@ -128,6 +131,17 @@ def compare_runs(old: DataFrame, new: DataFrame, judgments: DataFrame, k: int =
     )
 
 
+def leaderboard(runs: Mapping[str, DataFrame], judgments: DataFrame, k: int = 10) -> DataFrame:
+    """Per named run, the means of `ranking_quality`. A query that a run leaves unanswered counts against it."""
+    scored = stack(ranking_quality(hits, judgments, k).withColumn("run", F.lit(name)) for name, hits in runs.items())
+    measures = ("recall", "reciprocal_rank", "average_precision", "ndcg")
+    return scored.groupBy("run").agg(
+        F.count("*").alias("n_queries"),
+        F.avg((F.col("recall") > 0).cast("int")).alias("hit_rate"),
+        *(F.avg(measure).alias(f"mean_{measure}") for measure in measures),
+    )
+
+
 def precision_interval(
     hits: DataFrame, judgments: DataFrame, k: int = 10, confidence: float = 0.95, resamples: int = 20_000, seed: int = 0
 ) -> DataFrame:
@@ -144,7 +158,8 @@ def precision_interval(
         means = np.random.default_rng(seed).multinomial(n_queries, counts / n_queries, resamples) @ values / n_queries
         tails = [(1 - confidence) / 2, (1 + confidence) / 2]
         figures = [float(counts @ values / n_queries), *np.quantile(means, tails, method="inverted_cdf").tolist()]
-    return hits.sparkSession.range(1, numPartitions=1).select(
+    return constants(
+        hits.sparkSession,
         F.lit(n_queries).cast("long").alias("n_queries"),
         *(F.lit(value).cast("double").alias(name) for name, value in zip(("mean_precision", "lo", "hi"), figures)),
     )

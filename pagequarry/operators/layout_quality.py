@@ -1,11 +1,12 @@
-"""Finding mistakes in layout annotations."""
+"""Finding mistakes in layout annotations, and seeing what their corrections changed."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagequarry.functions.geometry import Box, intersection_over_union, is_valid_box
 from pagequarry.functions.numbers import is_finite
-from pagequarry.operators.regions import current_regions, is_known_category
+from pagequarry.operators.balance import top_per_group
+from pagequarry.operators.regions import annotation_fields, current_regions, is_known_category
 from pagequarry.sources.tables import REGION_FIELDS
 
 # Bounds on the side of a grid cell, which keep absurd boxes from dividing by zero or by infinity.
@@ -64,6 +65,30 @@ def overlapping_regions(pages: DataFrame, min_iou: float = 0.05) -> DataFrame:
     )
 
 
+def last_corrections(pages: DataFrame) -> DataFrame:
+    """For each page with several versions, how many regions its current one kept, added and removed.
+
+    A region is a distinct box with a category, so one that was moved or relabelled counts as removed and added.
+    """
+    digests = F.transform(annotation_fields(["bbox", "category_id"]), lambda region: F.xxhash64(region.cast("string")))
+    regions = F.coalesce(digests, F.array().cast("array<long>"))
+    versions = pages.select(F.col("id").alias("image_id"), "annotated_at", regions.alias("regions")).distinct()
+    newest_first = [F.desc("annotated_at")]
+    previous = F.lead("regions").over(Window.partitionBy("image_id").orderBy(*newest_first))
+    return (
+        top_per_group(versions, ["image_id"], newest_first, 2)
+        .withColumn("previous", previous)
+        .where(F.col("previous").isNotNull())
+        .select(
+            "image_id",
+            F.col("annotated_at").alias("corrected_at"),
+            F.size(F.array_intersect("regions", "previous")).alias("n_kept"),
+            F.size(F.array_except("regions", "previous")).alias("n_added"),
+            F.size(F.array_except("previous", "regions")).alias("n_removed"),
+        )
+    )
+
+
 def _grid_cells(regions: DataFrame) -> DataFrame:
     """One row per region and cell that it touches.
 

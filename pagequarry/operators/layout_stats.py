@@ -38,7 +38,9 @@ def category_ratio(regions: DataFrame) -> DataFrame:
 def page_profiles(pages: DataFrame) -> DataFrame:
     """Each current page's region count per category, total area and the category of its largest region."""
     codes = F.coalesce(F.col("annotations.category_id"), F.array().cast("array<int>"))
-    counts = [(F.size(codes) - F.size(F.array_remove(codes, code))).alias(f"n_{name}") for code, name in CATEGORIES.items()]
+    counts = [
+        (F.size(codes) - F.size(F.array_remove(codes, code))).alias(f"n_{name}") for code, name in CATEGORIES.items()
+    ]
     measured = F.filter(annotation_fields(["category_id", "area"]), lambda r: is_finite(r["area"]) & (r["area"] > 0))
     known = F.filter(measured, lambda r: is_known_category(r["category_id"]))
     by_size = F.transform(known, lambda r: F.struct(-r["area"], r["category_id"].alias("category_id")))

@@ -16,11 +16,11 @@ from pagequarry.arrays import to_matrix
 from pagequarry.errors import InputError
 from pagequarry.frames import count_by
 from pagequarry.functions.geometry import MAX_SIDE, MIN_SIDE, fit_dimensions, passes_size_gate
-from pagequarry.functions.text import MAX_TEXT_CHARS, MIN_TEXT_CHARS, clean_text, join_ocr_lines, ocr_status
+from pagequarry.functions.text import MAX_TEXT_CHARS, MIN_TEXT_CHARS, clean_text, join_ocr_lines, ocr_status, tokenize
 from pagequarry.models import pixels, png
 from pagequarry.models.builtin import GlyphRecogniser
 from pagequarry.models.interfaces import ImageDecoder, Recogniser, once_per_worker
-from pagequarry.operators.balance import spread, store_if_large
+from pagequarry.operators.balance import spread, store_if_large, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import fills_cluster, fits_broadcast
@@ -97,10 +97,26 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
 
 def scans_due(scans: DataFrame, texts: DataFrame) -> DataFrame:
     """One scan for each page whose stored text is absent, blank or an error message."""
-    readable = texts.where(ocr_status(F.col("text_ocr")) == "ok")
-    due = store_if_large(scans.select("doc_id").distinct().join(readable, "doc_id", "left_anti"), "due-pages")
-    # If few pages are due, Spark broadcasts them and filters first. Otherwise one shuffle serves both steps.
-    return _any_copy(scans).join(due, "doc_id", "left_semi")
+    return _scans_of(scans, scans.select("doc_id").distinct().join(_readable(texts), "doc_id", "left_anti"))
+
+
+def confirm_texts(scans: DataFrame, texts: DataFrame, engine: OcrEngine) -> DataFrame:
+    """Read again the scans whose stored text looks fine, and tell how far that text bears the new reading out.
+
+    Returns n_tokens, the reading's distinct tokens, n_confirmed, those that the stored text has too, and their ratio
+    as agreement. Scans that give no token are left out.
+    """
+    stored = _readable(texts).select("doc_id", F.col("text_ocr").alias("stored_text"))
+    checked = _scans_of(scans, scans.select("doc_id").distinct().join(stored, "doc_id", "left_semi"))
+    tokens = F.array_distinct(tokenize(F.col("text_ocr")))
+    readings = recognise_pages(checked, engine, tasks_for(scans)).select("doc_id", tokens.alias("tokens"))
+    n_confirmed = F.size(F.array_intersect("tokens", tokenize(F.col("stored_text"))))
+    return (
+        readings.where(F.size("tokens") > 0)
+        .join(stored, "doc_id")
+        .select("doc_id", F.size("tokens").alias("n_tokens"), n_confirmed.alias("n_confirmed"))
+        .withColumn("agreement", F.col("n_confirmed") / F.col("n_tokens"))
+    )
 
 
 def measure_scans(scans: DataFrame, min_side: int = MIN_SIDE, max_side: int = MAX_SIDE) -> DataFrame:
@@ -128,6 +144,15 @@ def count_outcomes(readings: DataFrame) -> DataFrame:
     return counts.withColumn("total", F.sum("n_pages").over(Window.partitionBy()))
 
 
+def _readable(texts: DataFrame) -> DataFrame:
+    return texts.where(ocr_status(F.col("text_ocr")) == "ok")
+
+
+def _scans_of(scans: DataFrame, pages: DataFrame) -> DataFrame:
+    # If the pages are few, Spark broadcasts them and filters first. Otherwise one shuffle serves both steps.
+    return _any_copy(scans).join(store_if_large(pages, "chosen-pages"), "doc_id", "left_semi")
+
+
 def _any_copy(scans: DataFrame) -> DataFrame:
     # Each task drops its own copies before the shuffle, so a much repeated page does not pile up in one place.
     return scans.select("doc_id", "content").dropDuplicates(["doc_id"])

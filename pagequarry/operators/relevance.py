@@ -4,9 +4,12 @@ A query and a page are relevant if any judgment of the pair scores above 0. Join
 page that is judged very often still spreads over all tasks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.frames import stack
 from pagequarry.operators.balance import flag_known, lookup
 
 PAIR = ["query_id", "doc_id"]
@@ -61,3 +64,16 @@ def consolidate_judgments(judgments: DataFrame, queries: DataFrame, texts: DataF
 def unattributed_judgments(judgments: DataFrame) -> DataFrame:
     """The judgments that lack a query or a page, and so can never match a hit."""
     return judgments.where(F.col("query_id").isNull() | F.col("doc_id").isNull())
+
+
+def unjudged_pool(runs: Mapping[str, DataFrame], judgments: DataFrame, depth: int = 10) -> DataFrame:
+    """The pairs within the first `depth` ranks of any named run that nobody has scored, with the runs that found them.
+
+    Unjudged hits count as irrelevant, so until these are judged a run that finds new pages is underrated.
+    """
+    found = stack(top_hits(hits, depth).select(*PAIR, "rank", F.lit(name).alias("run")) for name, hits in runs.items())
+    finders = F.sort_array(F.collect_set("run"))
+    pool = found.groupBy(*PAIR).agg(
+        F.min("rank").alias("best_rank"), F.size(finders).alias("n_runs"), F.array_join(finders, ",").alias("runs")
+    )
+    return pool.join(graded_pairs(judgments), PAIR, "left_anti")

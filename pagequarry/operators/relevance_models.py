@@ -62,7 +62,8 @@ def candidate_features(hits: DataFrame, queries: DataFrame, pages: DataFrame) ->
     )
     unit_vectors = (side.withColumn("embedding", l2_normalize(F.col("embedding"))) for side in (queries, pages))
     features = F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in _candidate_measures()))
-    return score_pairs(candidates, *unit_vectors, "cosine", "left").select(*PAIR, "old_rank", features.alias("features"))
+    scored = score_pairs(candidates, *unit_vectors, "cosine", "left")
+    return scored.select(*PAIR, "old_rank", features.alias("features"))
 
 
 def train_reranker(examples: DataFrame, folds: int = 2) -> list[Logistic]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists, to_matrix
 from pagequarry.errors import InputError
+from pagequarry.frames import stack
 from pagequarry.functions.text import (
     MAX_ENCODER_CHARS,
     MAX_ENCODER_TOKENS,
@@ -149,6 +150,22 @@ def encoder_input_report(
     )
 
 
+def unknown_tokens(texts: DataFrame, queries: DataFrame, token_vectors: DataFrame) -> DataFrame:
+    """Each token of the whole texts that has no word vector, with how many pages and queries use it, and how often."""
+    sides = {"page": texts.select("text_ocr").toDF("text"), "query": queries.select("query_text").toDF("text")}
+    tagged = spread(stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in sides.items()))
+    usage = (
+        tagged.select("kind", F.inline(term_counts(tokenize(F.col("text")))))
+        .groupBy("token")
+        .agg(
+            F.count_if(F.col("kind") == "page").alias("n_pages"),
+            F.count_if(F.col("kind") == "query").alias("n_queries"),
+            F.sum("count").alias("n_occurrences"),
+        )
+    )
+    return usage.join(token_vectors, "token", "left_anti")
+
+
 def refresh_actions(stored: DataFrame, texts: DataFrame, embedder: TextEmbedder) -> DataFrame:
     """What each page of `texts` needs, given the `stored` embeddings: doc_id, an action, and new_text if it differs.
 

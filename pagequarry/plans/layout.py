@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
 from pagequarry.frames import stack
+from pagequarry.operators.balance import store_if_large
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions
 from pagequarry.operators.layout_stats import category_ratio, category_stats
@@ -79,7 +80,8 @@ def validate_annotations(spark: SparkSession, pages: str, output: str) -> Figure
 
 def merge_delivery(delivery: DataFrame, table: KeyedTable, version: int | None = None) -> DataFrame:
     """Give a region table the delivery's newer page versions, and return the rows that this stored."""
-    return table.upsert(newer_regions(delivery, table.read_before(version)), version=version)
+    delivered = store_if_large(delivery.select(F.col("id").alias("image_id")).distinct(), "delivered-pages")
+    return table.upsert(newer_regions(delivery, table.read_before(version, among=delivered)), version=version)
 
 
 def upsert_regions(spark: SparkSession, pages: str, table: str, batches: int = 1) -> Figures:

@@ -63,13 +63,16 @@ class Collection:
     def report_files(self) -> DataFrame:
         return read_report_files(self.spark, self.path("report_files"))
 
+    def token_vectors(self) -> DataFrame:
+        return tables.read_token_vectors(self.spark, self.path("token_vectors"))
+
     def ocr_engine(self) -> OcrEngine:
         """The built-in recogniser, for the font in the table glyphs."""
         return glyph_engine(tables.read_glyphs(self.spark, self.path("glyphs")))
 
     def text_embedder(self) -> TextEmbedder:
         """The built-in text embedder, with the weights in the table token_vectors."""
-        return word_vector_embedder(tables.read_token_vectors(self.spark, self.path("token_vectors")))
+        return word_vector_embedder(self.token_vectors())
 
 
 def pages_and_queries(pages: DataFrame, queries: DataFrame) -> DataFrame:

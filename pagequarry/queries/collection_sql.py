@@ -16,7 +16,8 @@ SNIPPET = f"CASE WHEN length({_FLAT}) > 350 THEN substr({_FLAT}, 1, 350) || '…
 ENCODER_TOKENS = "list_transform(regexp_extract_all(substr(text_ocr, 1, 512), '[A-Za-z0-9]+'), lambda t: lower(t))"
 
 # Expressions over the columns bbox and embedding.
-VALID_BOX = "coalesce(len(bbox) = 4 AND len([n FOR n IN bbox IF isfinite(n)]) = 4 AND least(bbox[3], bbox[4]) > 0, false)"
+VALID_BOX = """
+    coalesce(len(bbox) = 4 AND len([n FOR n IN bbox IF isfinite(n)]) = 4 AND least(bbox[3], bbox[4]) > 0, false)"""
 USABLE = "len(embedding) = 64 AND len([n FOR n IN embedding IF isfinite(n)]) = 64"
 SIMILARITY = "list_dot_product(q.embedding::DOUBLE[], p.embedding::DOUBLE[])::FLOAT"
 BY_SIMILARITY = "row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, doc_id)"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagequarry.operators import diagnostics, evaluation
-from pagequarry.operators.relevance import relevant_pairs
+from pagequarry.operators.relevance import relevant_pairs, unjudged_pool
 from pagequarry.operators.search.exact import nearest_pages, rank_in_collection
+from pagequarry.operators.search.keyword import bm25_search
 from pagequarry.operators.vectors import usable_vectors
 from pagequarry.plans.retrieval import clean_judgments
 from pagequarry.queries.collection import DIMENSIONS, Collection
@@ -45,6 +46,18 @@ def run_comparison(spark: SparkSession, data_dir: str, k: int = 10, dimensions:
     return evaluation.compare_runs(collection.run_hits(), new, collection.judgments(), k)
 
 
+def search_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The stored run, vector search and keyword search side by side, by their mean ranking measures."""
+    collection = Collection(spark, data_dir)
+    return evaluation.leaderboard(_rival_runs(collection, k, dimensions), collection.judgments(), k)
+
+
+def judgment_pool(spark: SparkSession, data_dir: str, depth: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
+    """What assessors should judge next: the leading hits of any of the three searches that have no verdict yet."""
+    collection = Collection(spark, data_dir)
+    return unjudged_pool(_rival_runs(collection, depth, dimensions), collection.judgments(), depth)
+
+
 def label_retrieval_precision(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """For each labelled vector in the table embeddings, the share of its ten nearest others with the same label."""
     path = Collection(spark, data_dir).path("embeddings")
@@ -107,3 +120,11 @@ def approximate_overview_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Cheap estimates of the distinct queries, pages and pairs in the stored run and the judgments."""
     collection = Collection(spark, data_dir)
     return diagnostics.estimate_distinct_counts(collection.run_hits(), collection.judgments())
+
+
+def _rival_runs(collection: Collection, k: int, dimensions: int) -> dict[str, DataFrame]:
+    return {
+        "stored": collection.run_hits(),
+        "vector": nearest_pages(*collection.usable_vectors(dimensions), k),
+        "keyword": bm25_search(collection.search_queries(), collection.page_texts(), k),
+    }

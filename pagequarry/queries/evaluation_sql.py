@@ -1,6 +1,7 @@
 """The results of the evaluation queries, stated in DuckDB SQL."""
 
 from pagequarry.queries.collection_sql import FULL_RANKING, HAS_TEXT, OCR_STATUS, RELEVANCE, SIMILARITY, USABLE
+from pagequarry.queries.search_sql import BM25_HITS
 
 STORED_PRECISION = f"WITH {RELEVANCE} SELECT *, avg(precision_at_10) OVER () AS mean_precision FROM precisions"
 
@@ -13,7 +14,8 @@ WITH {RELEVANCE},
         FROM relevant
         LEFT JOIN (SELECT query_id, doc_id, min(rank) AS rank FROM run_hits WHERE rank BETWEEN 1 AND 10 GROUP BY ALL)
         USING (query_id, doc_id))
-SELECT query_id, count(*) AS n_relevant, count(rank) / count(*) AS recall, coalesce(1 / min(rank), 0) AS reciprocal_rank,
+SELECT query_id, count(*) AS n_relevant, count(rank) / count(*) AS recall,
+       coalesce(1 / min(rank), 0) AS reciprocal_rank,
        coalesce(sum(found_so_far / rank), 0) / count(*) AS average_precision,
        coalesce(sum(grade / log2(rank + 1)), 0) / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 10) AS ndcg
 FROM pages GROUP BY query_id
@@ -45,6 +47,42 @@ SELECT query_id, precision_at_10 AS old_precision, new_precision, new_precision
 FROM precisions FULL JOIN fresh USING (query_id)
 """
 
+_RIVAL_RUNS = f"""{FULL_RANKING},
+    listed AS (
+        SELECT run, query_id, doc_id, min(rank) AS rank
+        FROM (SELECT 'stored' AS run, query_id, doc_id, rank FROM run_hits
+              UNION ALL SELECT 'vector', query_id, doc_id, rank FROM ranking
+              UNION ALL SELECT 'keyword', query_id, doc_id, rank FROM ({BM25_HITS}))
+        WHERE rank BETWEEN 1 AND 10 GROUP BY ALL)"""
+
+LEADERBOARD = f"""
+WITH {_RIVAL_RUNS}, {RELEVANCE},
+    pages AS (
+        SELECT run, query_id, grade, rank,
+               row_number() OVER (PARTITION BY run, query_id ORDER BY rank NULLS LAST) AS found_so_far,
+               row_number() OVER (PARTITION BY run, query_id ORDER BY grade DESC) AS ideal_rank
+        FROM (SELECT *, unnest(['stored', 'vector', 'keyword']) AS run FROM relevant)
+        LEFT JOIN listed USING (run, query_id, doc_id)),
+    per_query AS (
+        SELECT run, count(rank) / count(*) AS recall, coalesce(1 / min(rank), 0) AS reciprocal_rank,
+               coalesce(sum(found_so_far / rank), 0) / count(*) AS average_precision,
+               coalesce(sum(grade / log2(rank + 1)), 0) AS gain,
+               sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 10) AS ideal
+        FROM pages GROUP BY run, query_id)
+SELECT run, count(*) AS n_queries, avg((recall > 0)::INT) AS hit_rate, avg(recall) AS mean_recall,
+       avg(reciprocal_rank) AS mean_reciprocal_rank, avg(average_precision) AS mean_average_precision,
+       avg(gain / ideal) AS mean_ndcg
+FROM per_query GROUP BY run
+"""
+
+UNJUDGED_HITS = f"""
+WITH {_RIVAL_RUNS}
+SELECT query_id, doc_id, min(rank) AS best_rank, count(*)::INT AS n_runs, string_agg(run, ',' ORDER BY run) AS runs
+FROM listed
+ANTI JOIN (SELECT query_id, corpus_id AS doc_id FROM judgments WHERE score IS NOT NULL) USING (query_id, doc_id)
+GROUP BY ALL
+"""
+
 LABEL_PRECISION = f"""
 WITH labelled AS (SELECT * FROM embeddings WHERE label IS NOT NULL AND {USABLE}),
     hits AS (

@@ -10,7 +10,8 @@ from pagequarry.operators import layout_stats
 from pagequarry.operators.balance import lookup
 from pagequarry.operators.distributions import approximate_percentiles, histogram
 from pagequarry.operators.image_embedding import ImageEmbedder, resolve_image_paths
-from pagequarry.operators.layout_quality import overlapping_regions
+from pagequarry.operators.layout_quality import last_corrections, overlapping_regions
+from pagequarry.operators.reading_order import SHEET_WIDTH, order_regions
 from pagequarry.operators.regions import current_regions, live_regions
 from pagequarry.operators.search.approximate import neighbor_graph
 from pagequarry.plans import layout
@@ -108,6 +109,16 @@ def region_overlaps(spark: SparkSession, data_dir: str, min_iou: float = 0.05) -
     return overlapping_regions(Collection(spark, data_dir).layout_pages(), min_iou)
 
 
+def annotation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the latest correction of each page changed, which shows how far first annotations can be trusted."""
+    return last_corrections(Collection(spark, data_dir).layout_pages())
+
+
+def region_reading_order(spark: SparkSession, data_dir: str, sheet_width: float = SHEET_WIDTH) -> DataFrame:
+    """The order in which to read each page's regions, so that text from two columns is not interleaved."""
+    return order_regions(Collection(spark, data_dir).layout_pages(), sheet_width)
+
+
 def region_area_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """A histogram of region areas for each category."""
     return histogram(_current_areas(spark, data_dir), "category_id", "area", bins)

@@ -30,7 +30,8 @@ SELECT image_id, position, image_path, bbox, category_id, area, iscrowd FROM reg
 
 RESOLVED_PATHS = """
 SELECT image_id, image_path,
-       CASE WHEN coalesce(image_path, '') = '' THEN 'no_path' WHEN path IS NULL THEN 'missing' ELSE 'found' END AS status,
+       CASE WHEN coalesce(image_path, '') = '' THEN 'no_path'
+            WHEN path IS NULL THEN 'missing' ELSE 'found' END AS status,
        octet_length(content) AS n_bytes, sha256(content) AS sha256
 FROM (SELECT DISTINCT id AS image_id, image.path AS image_path FROM layout_pages)
 LEFT JOIN image_files ON path = nullif(image_path, '')
@@ -103,7 +104,8 @@ AREA_HISTOGRAM = f"""
 WITH {CURRENT_REGIONS},
     areas AS (SELECT category_id, area FROM regions WHERE isfinite(area)),
     ranges AS (
-        SELECT category_id, if(min(area) = max(area), 0.5, 0) AS margin, min(area) - margin AS a, max(area) + margin AS b
+        SELECT category_id, if(min(area) = max(area), 0.5, 0) AS margin,
+               min(area) - margin AS a, max(area) + margin AS b
         FROM areas GROUP BY category_id),
     bins AS (
         SELECT category_id, bin::INT AS bin, a + bin * ((b - a) / 20) AS lo,
@@ -122,3 +124,29 @@ SELECT category_id, floor((bbox[1] + bbox[3] / 2) / 50)::BIGINT AS cell_x,
        count(*) / sum(count(*)) OVER (PARTITION BY category_id) AS share
 FROM regions WHERE {VALID_BOX} GROUP BY category_id, cell_x, cell_y
 """
+
+LAST_CORRECTIONS = """
+WITH versions AS (
+        SELECT DISTINCT id AS image_id, annotated_at,
+               list_sort(list_distinct([(a.bbox, a.category_id)::TEXT FOR a IN coalesce(annotations, [])])) AS regions
+        FROM layout_pages),
+    aged AS (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY annotated_at DESC) AS age FROM versions)
+SELECT image_id, new.annotated_at AS corrected_at, len(list_intersect(new.regions, old.regions))::INT AS n_kept,
+       len(new.regions)::INT - n_kept AS n_added, len(old.regions)::INT - n_kept AS n_removed
+FROM aged new JOIN aged old USING (image_id) WHERE new.age = 1 AND old.age = 2
+"""
+
+READING_ORDER = f"""
+WITH {CURRENT_REGIONS},
+    placed AS (
+        SELECT image_id, position, category_id, bbox[1] AS x, bbox[2] AS y,
+               CASE WHEN x + bbox[3] <= 306 THEN 'left' WHEN x >= 306 THEN 'right' ELSE 'across' END AS lane
+        FROM regions WHERE {VALID_BOX}),
+    banded AS (
+        SELECT *, (SELECT count(*) FROM placed above
+                   WHERE above.image_id = own.image_id AND above.lane = 'across' AND above.y <= own.y) AS band
+        FROM placed own)
+SELECT image_id, position, category_id, lane,
+       row_number() OVER (PARTITION BY image_id ORDER BY band, lane, y, x, position)::INT AS reading_order
+FROM banded
+"""

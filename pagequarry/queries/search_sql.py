@@ -8,7 +8,8 @@ WITH common_parts AS (
                coalesce(q.embedding, [])[:n]::DOUBLE[] AS a, coalesce(p.embedding, [])[:n]::DOUBLE[] AS b
         FROM query_vectors q, page_vectors p),
     scores AS (
-        SELECT query_id, doc_id, coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(a, b)]), 0)::FLOAT AS similarity
+        SELECT query_id, doc_id,
+               coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(a, b)]), 0)::FLOAT AS similarity
         FROM common_parts WHERE list_count(a) = n AND list_count(b) = n)
 SELECT query_id, {BY_SIMILARITY}::INT AS rank, doc_id, similarity
 FROM scores WHERE NOT isnan(similarity) QUALIFY rank <= 10

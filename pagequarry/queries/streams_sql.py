@@ -37,6 +37,7 @@ JUDGED_PRECISION = """
 SELECT query_id, count(*) AS k_retrieved, count(grade) AS judged_retrieved,
        count(*) FILTER (grade > 0) AS relevant_retrieved, relevant_retrieved / k_retrieved AS precision_at_10
 FROM run_hits
-LEFT JOIN (SELECT query_id, corpus_id AS doc_id, max(score) AS grade FROM judgments GROUP BY ALL) USING (query_id, doc_id)
+LEFT JOIN (SELECT query_id, corpus_id AS doc_id, max(score) AS grade FROM judgments GROUP BY ALL)
+USING (query_id, doc_id)
 WHERE rank BETWEEN 1 AND 10 GROUP BY query_id
 """

@@ -9,18 +9,18 @@ from pagequarry.frames import stack
 from pagequarry.functions.text import clean_text
 from pagequarry.operators import review
 from pagequarry.operators.balance import spread
-from pagequarry.operators.ocr import OcrEngine, count_outcomes, measure_scans
+from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, measure_scans
 from pagequarry.operators.text_embedding import (
     HashingEmbedder,
     TextEmbedder,
     encoder_input_report,
+    unknown_tokens,
     word_vector_embedder,
 )
 from pagequarry.plans import embedding, ocr, storage
 from pagequarry.queries.collection import DIMENSIONS, Collection, pages_and_queries
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.scratch import scratch_folder
-from pagequarry.sources.tables import read_token_vectors
 
 
 def scan_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,12 @@ def ocr_retry_merge(spark: SparkSession, data_dir: str, engine: OcrEngine | None
     return storage.page_table(spark, table).read().join(actions, "doc_id", "left").fillna({"action": "kept"})
 
 
+def stored_text_agreement(spark: SparkSession, data_dir: str, engine: OcrEngine | None = None) -> DataFrame:
+    """How well each sound-looking stored text matches its scan, to find the outdated ones that a retry passes over."""
+    collection = Collection(spark, data_dir)
+    return confirm_texts(collection.scans(), collection.page_texts(), engine or collection.ocr_engine())
+
+
 def ocr_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored text as the OCR job would have cleaned it."""
     return Collection(spark, data_dir).page_texts().select("doc_id", clean_text(F.col("text_ocr")).alias("text_clean"))
@@ -82,6 +88,12 @@ def embedding_text_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder_input_report(spread(texts), "text_ocr")
 
 
+def encoder_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the built-in embedder ignores because it has no vector for them, and how much they are used."""
+    collection = Collection(spark, data_dir)
+    return unknown_tokens(collection.page_texts(), collection.search_queries(), collection.token_vectors())
+
+
 def text_embedding_job(spark: SparkSession, data_dir: str, text_embedder: TextEmbedder | None = None) -> DataFrame:
     """The stored vectors of all pages and queries, from the built-in embedder unless another is given."""
     collection, output = Collection(spark, data_dir), scratch_folder(spark, "text-embeddings")
@@ -93,7 +105,7 @@ def text_embedding_job(spark: SparkSession, data_dir: str, text_embedder: TextEm
 def joined_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in page vectors, pooled by a join on tokens as a vocabulary too large to broadcast would need."""
     collection = Collection(spark, data_dir)
-    embedder = word_vector_embedder(read_token_vectors(spark, collection.path("token_vectors")), max_broadcast=0)
+    embedder = word_vector_embedder(collection.token_vectors(), max_broadcast=0)
     return embedder.embed(collection.page_texts(), "doc_id", "text_ocr").drop("text_content")
 
 

@@ -73,3 +73,11 @@ SELECT kind, id, status, norm,
        if(status = 'ok', [n / greatest(norm, 1e-12) FOR n IN embedding], NULL)::FLOAT[] AS unit_vector
 FROM checked
 """
+
+UNKNOWN_TOKENS = f"""
+WITH {ALL_TEXTS}
+SELECT token, count(DISTINCT id) FILTER (kind = 'page') AS n_pages,
+       count(DISTINCT id) FILTER (kind = 'query') AS n_queries, count(*) AS n_occurrences
+FROM (SELECT kind, id, lower(unnest(regexp_extract_all(text_ocr, '[A-Za-z0-9]+'))) AS token FROM texts)
+ANTI JOIN token_vectors USING (token) GROUP BY token
+"""

@@ -12,6 +12,8 @@ from pagequarry.errors import OutputError
 from pagequarry.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
+# How the names begin of all that a finished or interrupted Spark write leaves in its folder, checksums included.
+_OUTPUT_PREFIXES = ("part-", ".part-", SUCCESS_MARKER, f".{SUCCESS_MARKER}", "_temporary", ".spark-staging", "__magic")
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim outer spaces, which damages text.
 CSV_DIALECT = {
@@ -77,11 +79,13 @@ def _write(
 def _check_replaceable(rows: DataFrame, path: str) -> None:
     """Only earlier Spark output may be replaced, so that a mistyped path cannot destroy anything else."""
     spark = rows.sparkSession
-    is_file = filesystem.is_file(spark, path)
-    if not is_file and not filesystem.holds(spark, path, "*"):
+    if filesystem.is_file(spark, path):
+        raise OutputError(f"{path} is a file, not a dataset, so it will not be replaced")
+    names = [entry.rpartition("/")[2] for entry in filesystem.find(spark, path, "*")]
+    if not names:
         return
-    if is_file or not filesystem.holds(spark, path, f"{{{SUCCESS_MARKER},_temporary,part-*}}"):
-        raise OutputError(f"{path} exists and is not a dataset, so it will not be replaced")
+    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
+        raise OutputError(f"{path} holds {foreign[0]}, which is not part of a dataset, so it will not be replaced")
     folder = _comparable(filesystem.qualified(spark, path)) + "/"
     if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
         raise OutputError(f"{path} is an input of the rows that would replace it")

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -41,20 +41,23 @@ class KeyedTable:
             raise InputError(f"{self.path} does not hold a table")
         return rows
 
-    def read_before(self, version: int | None = None) -> DataFrame | None:
-        """The rows that `version`, by default the next one, starts from. None if nothing was stored by then."""
+    def read_before(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
+        """The rows that `version`, by default the next one, starts from. None if nothing was stored by then.
+
+        `among` limits them to the keys that it holds. If those can be broadcast, the table is scanned but not shuffled.
+        """
         commits = self._live_commits(version)
         if not commits:
             return None
-        snapshot = self.spark.read.parquet(commits[0].path)
+        snapshot = self._among(self.spark.read.parquet(commits[0].path), among)
         if len(commits) == 1:
             return snapshot
         schema = StructType(snapshot.schema.fields + _CHANGE_FIELDS)
-        changes = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits[1:]))
-        untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        changes = self._among(self.spark.read.schema(schema).parquet(*(commit.path for commit in commits[1:])), among)
+        latest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         if len(commits) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+            changes = _filter_by(changes, latest, latest.columns, "left_semi")
+        untouched = _filter_by(snapshot, latest, self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_removed")).select(*snapshot.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -85,6 +88,9 @@ class KeyedTable:
         needed = self._live_commits(before=commits[-1].version) if commits else []
         return [commit.path for commit in commits if needed and commit < needed[0]]
 
+    def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return rows if wanted is None else _filter_by(rows, wanted, self.keys, "left_semi")
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         path = filesystem.join(self.path, f"{version:09d}-{kind}-{uuid.uuid4().hex}")
         write_parquet(rows, path)
@@ -111,3 +117,9 @@ class KeyedTable:
                 live.clear()
             live[commit.version] = commit
         return list(live.values())
+
+
+def _filter_by(rows: DataFrame, other: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    renamed = other.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
+    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns], how)

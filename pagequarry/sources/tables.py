@@ -42,7 +42,7 @@ def read_layout_pages(spark: SparkSession, path: str, *also_required: str) -> Da
 
 
 def read_layout_pages_without_outlines(spark: SparkSession, path: str, *also_required: str) -> DataFrame:
-    """Like `read_layout_pages`, for code that takes annotations whole and so keeps Spark from skipping unused fields."""
+    """Like `read_layout_pages`, for code that takes annotations whole, so that Spark cannot skip unused fields."""
     types = {field.name: field.dataType for field in read_layout_pages(spark, path, *also_required).schema}
     types["annotations"] = ArrayType(StructType([types["annotations"].elementType[name] for name in REGION_FIELDS]))
     return spark.read.schema(StructType([StructField(*field) for field in types.items()])).parquet(str(path))

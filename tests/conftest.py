@@ -22,9 +22,11 @@ def spark():
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
     }
-    session = build_session("pagequarry-tests", "local[4]", settings)
+    # Two attempts per task, so that tests can lose one.
+    session = build_session("pagequarry-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -100,10 +100,12 @@ def page(page_id, annotations, day=0.0, path="", journal="j0"):
 
 def _layout_pages(rng):
     def some(count, size=150):
-        boxes = ([rng.uniform(-20, 600), rng.uniform(-20, 780), *(rng.uniform(1, size) for _ in "wh")] for _ in range(count))
+        limits = (-20, 600), (-20, 780), (1, size), (1, size)
+        boxes = ([rng.uniform(*limit) for limit in limits] for _ in range(count))
         return [region(box, rng.choice([1, 1, 1, 2, 3, 4, 5]), box[2] * box[3]) for box in boxes]
 
-    bad_boxes = [None, (), (1, 2, 3), (10, 10, 20, 20, 5), (1, None, 3, 4), (NAN, 1, 2, 3), (1, 1, INF, 2), (1, 1, 0, 5)]
+    bad_boxes = [None, (), (1, 2, 3), (10, 10, 20, 20, 5)]
+    bad_boxes += [(1, None, 3, 4), (NAN, 1, 2, 3), (1, 1, INF, 2), (1, 1, 0, 5)]
     faulty = [
         None,
         dict.fromkeys(region()),
@@ -202,7 +204,8 @@ def _vector(rng):
 def _vectors(rng, count):
     base = _vector(rng)
     odd = [None, [], [0.0] * 64, [-0.0] * 64, base[:32], base[:3] + [INF], [*base, 1.0, NAN], [5 * x for x in base]]
-    odd += [base[:place] + [value] + base[place + 1 :] for place, value in ((40, NAN), (50, None), (0, None), (60, -INF))]
+    flaws = (40, NAN), (50, None), (0, None), (60, -INF)
+    odd += [base[:place] + [value] + base[place + 1 :] for place, value in flaws]
     copies = count // 4
     return [*odd, *(_vector(rng) for _ in range(count - len(odd) - copies)), *[[1.5 * x for x in base]] * copies]
 
@@ -228,7 +231,9 @@ def _report_files():
     numbers = ["0.1", "nan", "n/a", '"0,3"', "1e-1", " 0.2 ", "inf", "1e999", "1d", "0x1p0", ".5", "1.", "+0.7", ""]
     usual = {
         "queries": 'query_id,query_text\na," one, ""two""\n\nthree\\ "\na,second\n,no id\nb,\nc,""\n',
-        "results": "query_id,doc_id,similarity,rank\na,p,0.5,1\na,p,0.5,1\nb,q,nan,1.5\n,p,1e-2,x\nz,,,-3\nc,r,2,9999999999",
+        "results": (
+            "query_id,doc_id,similarity,rank\na,p,0.5,1\na,p,0.5,1\nb,q,nan,1.5\n,p,1e-2,x\nz,,,-3\nc,r,2,9999999999"
+        ),
         "ocr": 'doc_id,text_ocr\np,"é\r\n😀"\np,later\nq, \x1c\nr,Error_Load_Model\ns,\n,orphan\n',
         "metrics": "query_id,precision_at_10\nb,n/a\nb,0.9\n" + "".join(f"a,{number}\n" for number in numbers),
     }

@@ -2,9 +2,11 @@
 
 import os
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 
@@ -38,6 +40,22 @@ class SizeReader:
         return [f" shape\t{page.shape}", "", f"{page.dtype} writable={page.flags.writeable}"]
 
 
+class DoomedReader(SizeReader):
+    """Takes its whole worker process down on the third page of each task's first attempt."""
+
+    def __init__(self, diary):
+        super().__init__(diary)
+        self.pages_by_attempt = Counter()
+
+    def read_lines(self, page):
+        task = TaskContext.get()
+        self.pages_by_attempt[task.taskAttemptId()] += 1
+        if task.attemptNumber() == 0 and self.pages_by_attempt[task.taskAttemptId()] == 3:
+            self.diary.note("crash", task.partitionId())
+            os._exit(1)
+        return super().read_lines(page)
+
+
 class WordLengths:
     """Gives each word the vector (its length, 1), and pads with NaN."""
 
@@ -82,7 +100,8 @@ def write_onnx_text_model(folder, words, weights):
     tokenizer.save(str(folder / "tokenizer.json"))
     shape = b"".join(_field(1, size) for size in weights.shape)
     table = _field(5, shape + _field(2, _FLOAT) + _field(8, "table") + _field(9, weights.astype("<f4").tobytes()))
-    (folder / "model.onnx").write_bytes(_model(_node("Gather", ["table", "input_ids"], "out") + table, "input_ids", _INT64))
+    look_up = _node("Gather", ["table", "input_ids"], "out")
+    (folder / "model.onnx").write_bytes(_model(look_up + table, "input_ids", _INT64))
 
 
 def write_onnx_image_model(path):

@@ -7,7 +7,8 @@ import zlib
 import numpy as np
 
 # A made-up font of random dots, in which 'l' and '1' look the same.
-FONT = {symbol: np.random.default_rng(ord(symbol)).integers(0, 2, (12, 8)) for symbol in string.ascii_letters + "0123é."}
+SYMBOLS = string.ascii_letters + "0123é."
+FONT = {symbol: np.random.default_rng(ord(symbol)).integers(0, 2, (12, 8)) for symbol in SYMBOLS}
 FONT |= {" ": np.zeros((12, 8), int), "l": FONT["1"]}
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -27,7 +28,8 @@ def encode_png(samples, depth=8, colour=0, filters=(0,), palette=None):
     for y, row in enumerate(rows):
         kind, above = filters[y % len(filters)], rows[y - 1] if y else [0] * len(row)
         data.append(kind)
-        data += bytes((row[x] - _predict(kind, row, above, x, step)) % 256 for x in range(len(row))) if kind else bytes(row)
+        filtered = ((row[x] - _predict(kind, row, above, x, step)) % 256 for x in range(len(row)))
+        data += bytes(filtered if kind else row)
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0))
     colours = b"" if palette is None else chunk(b"PLTE", palette.astype(np.uint8).tobytes())
     packed = zlib.compress(data)

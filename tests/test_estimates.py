@@ -159,7 +159,8 @@ def test_calibration(spark, folder):
 
 
 def test_learned_reranker(spark, folder):
-    relevant, lists = brute_force.relevant(folder), brute_force.grouped(rows_of(learning.learned_reranker(spark, folder)))
+    relevant = brute_force.relevant(folder)
+    lists = brute_force.grouped(rows_of(learning.learned_reranker(spark, folder)))
     candidates = brute_force.grouped([(query, rank, page) for query, page, _, rank in stored(folder, "run_hits")])
     assert set(lists) == set(candidates)
     gains = []

@@ -87,7 +87,8 @@ def test_dot_product(apply):
 
 def test_mean_pooling_ignores_masked_tokens(apply):
     tokens = [[1.0, 2.0], [3.0, 4.0], [9.0, math.nan]]
-    pooled = apply(vectors.mean_pooling, ["array<array<float>>", "array<int>"], (tokens, [1, 1, 0]), (tokens, [0, 0, 0]))
+    types = ["array<array<float>>", "array<int>"]
+    pooled = apply(vectors.mean_pooling, types, (tokens, [1, 1, 0]), (tokens, [0, 0, 0]))
     assert pooled == [[2, 3], [0, 0]]
 
 

@@ -24,7 +24,8 @@ def diary(tmp_path):
 
 def write_scans(folder, **sizes):
     """Blank scans of the given sizes, each delivered twice."""
-    return awkward.write_table(folder, "scans", [(name, {"bytes": scan("", *size)}) for name, size in sizes.items()] * 2)
+    rows = [(name, {"bytes": scan("", *size)}) for name, size in sizes.items()]
+    return awkward.write_table(folder, "scans", rows * 2)
 
 
 def test_a_recogniser_gets_scaled_rgb_pages_and_may_fail_on_one(spark, tmp_path):
@@ -45,6 +46,20 @@ def test_ocr_loads_once_per_worker_and_reads_each_page_once(spark, tmp_path, dia
     assert len(list((tmp_path / "out").glob("*.parquet"))) == 2
 
 
+def test_texts_and_counts_stay_right_when_workers_are_lost(spark, tmp_path, diary):
+    scans = write_scans(tmp_path, small=(299, 300), **{f"page{width}": (width, 300) for width in range(400, 410)})
+    output, engine = str(tmp_path / "out"), OcrEngine(partial(models.DoomedReader, diary))
+    # One page per batch, so that the lost attempts have already passed rows on.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        figures = ocr.recognise_scans(spark, scans, output, engine, tasks=2)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert diary.entries("crash") == ["0", "1"]
+    assert figures == {"pages_read": 22, "pages_processed": 22, "pages_with_text": 20}
+    assert {("ok", 20, 22), ("too_small", 2, 22)} < set(rows_of(count_outcomes(spark.read.parquet(output))))
+
+
 def test_a_filter_on_the_text_does_not_repeat_the_ocr(spark, tmp_path, diary):
     scans = read_scans(spark, write_scans(tmp_path, only=(400, 400)))
     readings = recognise_pages(scans, OcrEngine(partial(models.SizeReader, diary)))
@@ -89,9 +104,11 @@ def test_texts_are_encoded_in_batches_and_padding_does_not_count(spark, diary):
 def test_a_refresh_encodes_only_what_changed(spark, tmp_path, diary):
     long_text = "word " * 200
     old = [("same", "one"), ("tail", long_text), ("changed", "two"), ("blanked", "three"), ("unmentioned", "four")]
-    new = [("same", "one"), ("tail", long_text + "x"), ("changed", "twenty"), ("blanked", ""), ("new", "five"), ("no", "")]
+    new = [("same", "one"), ("tail", long_text + "x"), ("changed", "twenty"), ("blanked", "")]
+    new += [("new", "five"), ("no", "")]
     table, vectors = str(tmp_path / "table"), str(tmp_path / "vectors")
-    embedding.embed_pages(spark, awkward.write_table(tmp_path, "page_texts", old), vectors, EncoderEmbedder(models.WordLengths))
+    originals = awkward.write_table(tmp_path, "page_texts", old)
+    embedding.embed_pages(spark, originals, vectors, EncoderEmbedder(models.WordLengths))
     storage.import_pages(spark, vectors, table)
 
     changes = awkward.write_table(tmp_path / "new", "page_texts", new)
@@ -136,3 +153,9 @@ def test_onnx_models_run_over_a_collection(spark, odd, tmp_path):
     assert {len(row[3]) for row in rows_of(pretrained.image_embedding_pretrained_model(spark, odd, image_model))} == {3}
     hits = rows_of(pretrained.text_to_image_search(spark, odd, image_model, text_model, k=2))
     assert {hit[1] for hit in hits} == {1, 2} and all(abs(hit[3]) <= 1.000001 for hit in hits)
+
+
+def test_the_pretrained_ocr_query_runs_any_named_recogniser(spark, tmp_path):
+    write_scans(tmp_path, tall=(500, 2000))
+    read = pretrained.page_ocr_pretrained_model(spark, str(tmp_path), "python:tests.support.models:SizeReader")
+    assert rows_of(read) == [("tall", "shape (1000, 250, 3) uint8 writable=True")] * 2

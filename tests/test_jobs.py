@@ -43,8 +43,9 @@ def test_flows_reject_bad_input_before_writing(spark, odd, tmp_path):
     scans, queries = Collection(spark, odd).paths("scans", "search_queries")
     with pytest.raises(InputError, match="annotations.bbox"):
         layout.run_layout_flow(spark, scans, str(tmp_path))
+    engine = OcrEngine(models.SizeReader)
     with pytest.raises(InputError, match="corpus_id"):
-        retrieval.run_search_flow(spark, scans, queries, queries, str(tmp_path), OcrEngine(models.SizeReader), HashingEmbedder())
+        retrieval.run_search_flow(spark, scans, queries, queries, str(tmp_path), engine, HashingEmbedder())
     assert not list(tmp_path.iterdir())
 
 
@@ -65,7 +66,8 @@ def test_every_region_is_either_sound_or_quarantined(spark, odd, tmp_path):
 def test_judgments_without_an_id_are_quarantined(spark, odd, tmp_path):
     judged = [("q", "a", 1), ("q", "a", 2), ("q", "b", 0), (None, "a", 1), ("q", None, 1)]
     known = Collection(spark, odd).paths("search_queries", "page_texts")
-    figures = retrieval.clean_judgments(spark, awkward.write_table(tmp_path, "judgments", judged), *known, str(tmp_path))
+    judgments = awkward.write_table(tmp_path, "judgments", judged)
+    figures = retrieval.clean_judgments(spark, judgments, *known, str(tmp_path))
     assert figures == {"pairs": 2, "conflicts": 1, "relevant": 1, "quarantine": 2}
     assert rows_of(spark.read.parquet(str(tmp_path / "relevant"))) == [("q", "a", 2)]
 
@@ -142,7 +144,9 @@ def test_a_query_cannot_teach_the_model_that_scores_it(spark):
     assert never[0] == always[0] and never[1:] != always[1:]
 
 
-@pytest.mark.parametrize("rows", [[(0.1, 0), (0.2, 0), (0.8, 1)], [(0.5, 0), (0.5, 1)], [(0.1, 1), (0.9, 1)], [(0.3, 0)]])
+@pytest.mark.parametrize(
+    "rows", [[(0.1, 0), (0.2, 0), (0.8, 1)], [(0.5, 0), (0.5, 1)], [(0.1, 1), (0.9, 1)], [(0.3, 0)]]
+)
 def test_calibration_copes_without_a_finite_optimum(spark, rows):
     examples = spark.createDataFrame(rows, "similarity float, is_relevant int").coalesce(1).cache()
     calibrated = rows_of(relevance_models.calibrate(examples, relevance_models.fit_calibration(examples)))
@@ -166,7 +170,8 @@ def test_every_command_has_help(capsys):
 
 
 def test_the_command_line_runs_a_job_and_prints_its_figures(spark, odd, tmp_path, capsys):
-    inputs = [f"--{name.replace('_', '-')}={odd}/{name}.parquet" for name in ("query_vectors", "page_vectors", "judgments")]
+    names = "query_vectors", "page_vectors", "judgments"
+    inputs = [f"--{name.replace('_', '-')}={odd}/{name}.parquet" for name in names]
     assert cli.main(["evaluate-retrieval", *inputs, f"--output={tmp_path}"]) == 0
     precision = run_sql(odd, search_sql.NEAREST_PAGE_PRECISION)["precision_at_10"].to_numpy()
     assert json.loads(capsys.readouterr().out) == {

@@ -72,6 +72,18 @@ def test_ocr_retry(spark, folder):
     assert_same_rows(rows_of(texts.ocr_retry_merge(spark, folder)), [(key, *row) for key, row in merged.items()])
 
 
+def test_agreement_of_stored_texts_with_their_scans(spark, folder):
+    def tokens(text):
+        return {token.lower() for token in re.findall("[A-Za-z0-9]+", text)}
+
+    old, expected = dict(stored(folder, "page_texts")), []
+    for doc_id, text in page_texts(folder).items():
+        if brute_force.status(old.get(doc_id)) == "ok" and (read := tokens(text)):
+            confirmed = read & tokens(old[doc_id])
+            expected.append((doc_id, len(read), len(confirmed), len(confirmed) / len(read)))
+    assert_same_rows(rows_of(texts.stored_text_agreement(spark, folder)), expected)
+
+
 def test_streamed_page_index(spark, folder):
     read = page_texts(folder)
     expected = [(key, read[key], vector.tolist()) for key, vector in brute_force.text_vectors(folder, read).items()]

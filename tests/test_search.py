@@ -108,7 +108,8 @@ def test_the_threshold_is_compared_without_rounding(spark):
 def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch):
     monkeypatch.setattr(exact, "_TARGETS_PER_ROW", 8)
     collection = Collection(spark, odd)
-    ranks = exact.rank_in_collection(relevant_pairs(collection.judgments()), *collection.usable_vectors(64), SMALL_TILES)
+    relevant = relevant_pairs(collection.judgments())
+    ranks = exact.rank_in_collection(relevant, *collection.usable_vectors(64), SMALL_TILES)
     assert_matches_sql(ranks, odd, evaluation_sql.RELEVANT_RANKS)
 
 

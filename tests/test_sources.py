@@ -72,6 +72,11 @@ def test_a_write_never_destroys_other_files_or_its_own_input(spark, tmp_path):
             write_parquet(spark.read.parquet(str(dataset)), path)
     assert notes.read_text() == "keep me" and spark.read.parquet(str(dataset)).count() == 3
 
+    (dataset / "_notes.txt").write_text("keep me too")
+    with pytest.raises(OutputError, match="holds _notes.txt"):
+        write_parquet(spark.range(1), dataset)
+    assert (dataset / "_notes.txt").exists()
+
 
 def test_csv_keeps_text_for_spark_and_for_other_readers(spark, tmp_path):
     tricky = ['"', ",", "\\", "\r", "\n", " ", "#", "\0", "a", "\N{ZERO WIDTH NO-BREAK SPACE}", "😀", "\x85"]
@@ -138,8 +143,9 @@ def test_keyed_table_ignores_stopped_and_repeated_merges(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(failing(spark.range(2).toDF("key")))
     # What a merge leaves when it is cut off between its last file and its marker.
-    (tmp_path / "000000001-snapshot-stopped").mkdir()
-    pq.write_table(pa.table({"key": [1], "value": ["lost"]}), tmp_path / "000000001-snapshot-stopped" / "part-0.parquet")
+    unmarked = tmp_path / "000000001-snapshot-stopped"
+    unmarked.mkdir()
+    pq.write_table(pa.table({"key": [1], "value": ["lost"]}), unmarked / "part-0.parquet")
     assert rows_of(table.read()) == [(1, "a")]
     for _ in range(2):
         table.upsert(pairs(spark, (2, "b")), version=1)

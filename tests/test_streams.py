@@ -93,14 +93,14 @@ def test_query_search(spark, odd, replay, tmp_path):
 
 def test_standing_search(spark, odd, replay):
     queries = f"{odd}/query_vectors.parquet"
-    output = replay("page_vectors", lambda pages, output: search.start_standing_search(spark, pages, queries, output, 64))
+    output = replay("page_vectors", lambda pages, out: search.start_standing_search(spark, pages, queries, out, 64))
     results = search.read_standing_results(spark, output)
     assert_matches_sql(results.select(*RANKED_HIT), odd, streams_sql.NEAREST_USABLE_PAGES)
 
 
 def test_precision_updates(spark, odd, replay):
     hits = f"{odd}/run_hits.parquet"
-    output = replay("judgments", lambda judgments, output: search.start_precision_updates(spark, judgments, hits, output))
+    output = replay("judgments", lambda judgments, out: search.start_precision_updates(spark, judgments, hits, out))
     assert_matches_sql(search.read_precision(spark, output), odd, streams_sql.JUDGED_PRECISION)
 
 
