@@ -30,6 +30,7 @@ JOBS = (
     layout.embed_page_images,
     layout.validate_annotations,
     layout.upsert_regions,
+    layout.export_regions,
     layout.run_layout_flow,
     ocr.recognise_scans,
     ocr.retry_failed_pages,
@@ -59,7 +60,10 @@ JOBS = (
     reports.export_texts,
     reports.summarize_report,
     storage.import_pages,
-    storage.export_pages,
+    storage.export_table,
+    storage.list_superseded,
+    storage.pack_images,
+    storage.archive_reports,
     storage.compact_dataset,
     full_run.run_all_stages,
     layout_streams.start_category_stats,

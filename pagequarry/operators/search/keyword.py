@@ -21,8 +21,8 @@ from pagequarry.operators.search.scoring import Entries, Scorer
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.sources.scratch import materialize
 
-# A term takes about four times the room of a vector's element, and a query has few of them.
-_TERM_TILING = Tiling(broadcast=2**20, query_block=2**18, page_block=2**21)
+# A term takes several times the room of a vector's element.
+_TERM_TILING = Tiling(broadcast=2**20, query_block=2**20, page_block=2**21)
 
 
 def bm25_search(

@@ -32,10 +32,10 @@ MAX_TASKS_PER_CORE = 16
 
 @dataclass(frozen=True)
 class Tiling:
-    """The greatest loads of a broadcast and of a tile's two blocks. The defaults are 16 MB, 4 MB and 16 MB."""
+    """The greatest loads of a broadcast and of a tile's two blocks. By default each is 16 MB of floats."""
 
     broadcast: int = 2**22
-    query_block: int = 2**20
+    query_block: int = 2**22
     page_block: int = 2**22
 
 
@@ -63,7 +63,7 @@ def compare_all(
     spark = queries.sparkSession
     ship_library(spark)
     query_load, page_estimate = _total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
-    is_handful, is_dwarfed = query_load <= tiling.query_block / 8, query_load <= page_estimate / 16
+    is_handful, is_dwarfed = query_load <= tiling.query_block / 32, query_load <= page_estimate / 16
     if query_load <= tiling.broadcast and (is_handful or is_dwarfed):
         pages = spread(pages) if page_estimate > tiling.page_block else pages
         return _scan_pages(queries, pages, kernel, schema, tiling)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.vectors import dot_product, is_usable, l2_norm, l2_normalize, vector_status
-from pagequarry.operators.balance import lookup
+from pagequarry.operators.balance import lookup, spread
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -29,7 +29,8 @@ def score_pairs(
     """
     query_vectors = queries.select("query_id", F.col("embedding").alias("query_vector"))
     page_vectors = pages.select("doc_id", F.col("embedding").alias("page_vector"))
-    joined = lookup(pairs, page_vectors, ["doc_id"], how)
+    # Pairs of ids take so little room that Spark would leave a great many of them to a single task.
+    joined = lookup(spread(pairs), page_vectors, ["doc_id"], how)
     joined = lookup(joined, query_vectors, ["query_id"], how, counted_in=pairs)
     query_vector, page_vector = F.col("query_vector"), F.col("page_vector")
     product = F.when(query_vector.isNotNull() & page_vector.isNotNull(), dot_product(query_vector, page_vector))

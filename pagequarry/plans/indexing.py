@@ -1,8 +1,10 @@
 """Jobs that store page vectors in a form that is cheaper to search, and search that form."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pagequarry.arrays import to_lists, to_matrix
 from pagequarry.errors import InputError
@@ -20,20 +22,22 @@ from pagequarry.sources.datasets import finished_at, write_parquet
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.tables import read_columns, read_page_vectors, read_query_vectors
 
+# About 128 MB of vectors.
+ELEMENTS_PER_FILE = 2**25
+
 
 def index_pages(spark: SparkSession, page_vectors: str, index: str, dimensions: int) -> Figures:
     """Write an inverted-file index of the usable page vectors: the datasets pages and centres below `index`."""
-
-    def store(pages: DataFrame) -> DataFrame:
-        # Keeping a cell's pages together lets a search with few queries skip most of the files.
-        write_parquet(pages.hint("rebalance", "cell").sortWithinPartitions("cell"), join(index, "pages"))
-        return spark.read.schema(pages.schema).parquet(join(index, "pages"))
-
-    built = build_index(usable_vectors(read_page_vectors(spark, page_vectors), dimensions), store)
+    built = build_index(usable_vectors(read_page_vectors(spark, page_vectors), dimensions))
+    n_pages = int(built.sizes.sum())
+    files = max(spark.sparkContext.defaultParallelism, math.ceil(n_pages * dimensions / ELEMENTS_PER_FILE))
+    # Ordering by cell lets a search with few queries skip most files, and the id cuts a crowded cell into several.
+    ordered = built.pages.repartitionByRange(files, "cell", "doc_id").sortWithinPartitions("cell")
+    write_parquet(ordered, join(index, "pages"))
     numbers = np.arange(len(built.centres), dtype=np.int32)
     cells = pa.table({"cell": numbers, "centre": to_lists(built.centres), "size": built.sizes})
     write_parquet(spark.createDataFrame(cells).coalesce(1), join(index, "centres"))
-    return report("indexing", pages=int(built.sizes.sum()), cells=cells.num_rows)
+    return report("indexing", pages=n_pages, cells=cells.num_rows)
 
 
 def read_index(spark: SparkSession, index: str) -> VectorIndex:

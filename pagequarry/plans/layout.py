@@ -12,13 +12,12 @@ from pagequarry.operators.balance import store_if_large
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions
 from pagequarry.operators.layout_stats import category_ratio, category_stats
-from pagequarry.operators.regions import first_pages, flatten_annotations, newer_regions
+from pagequarry.operators.regions import first_pages, flatten_annotations, live_regions, newer_regions
 from pagequarry.plans import Figures, report
-from pagequarry.sources.datasets import write_datasets, write_measured, write_parquet
+from pagequarry.sources.datasets import write_measured, write_parquet, write_split
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.keyed_table import KeyedTable
-from pagequarry.sources.scratch import materialize
 from pagequarry.sources.tables import read_layout_pages, read_layout_pages_without_outlines, read_regions, read_table
 
 logger = logging.getLogger(__name__)
@@ -70,12 +69,16 @@ def embed_page_images(
 
 
 def validate_annotations(spark: SparkSession, pages: str, output: str) -> Figures:
-    """Split the current regions into the datasets sound and quarantine, which gives reasons, below `output`."""
-    layout = read_layout_pages_without_outlines(spark, pages, "annotated_at")
-    regions = materialize(diagnose_regions(layout), "diagnosed-regions")
-    is_sound = F.col("reason").isNull()
-    parts = {"sound": regions.where(is_sound).drop("reason"), "quarantine": regions.where(~is_sound)}
-    return report("annotation validation", **write_datasets(parts, output))
+    """Split the current regions into the folders verdict=sound and verdict=quarantine, with reasons, of `output`."""
+    regions = diagnose_regions(read_layout_pages_without_outlines(spark, pages, "annotated_at"))
+    judged = regions.withColumn("verdict", F.when(F.col("reason").isNull(), "sound").otherwise("quarantine"))
+    return report("annotation validation", **write_split(judged, output, "verdict", ["sound", "quarantine"]))
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """image_id, position and reason of the regions that `validate_annotations` set aside, if there were any."""
+    regions = spark.read.schema("image_id bigint, position int, reason string, verdict string").parquet(output)
+    return regions.where(F.col("verdict") == "quarantine").drop("verdict")
 
 
 def merge_delivery(delivery: DataFrame, table: KeyedTable, version: int | None = None) -> DataFrame:
@@ -95,6 +98,11 @@ def upsert_regions(spark: SparkSession, pages: str, table: str, batches: int = 1
     return report("region upsert", rows_stored=stack(changes).count())
 
 
+def export_regions(spark: SparkSession, table: str, output: str) -> Figures:
+    """Write the current regions of a region table as a plain dataset, for the jobs that read one."""
+    return report("region export", regions=write_parquet(live_regions(region_table(spark, table).read()), output))
+
+
 def region_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `upsert_regions` maintains; `live_regions` gives its regions."""
     return KeyedTable(spark, path, ["image_id"])

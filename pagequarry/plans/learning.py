@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagequarry.errors import InputError
+from pagequarry.errors import InputError, OutputError
 from pagequarry.operators import region_classifier, relevance_models
 from pagequarry.operators.balance import top_per_group
 from pagequarry.operators.clustering import Projection, principal_components, project_vectors
@@ -15,7 +15,7 @@ from pagequarry.operators.vectors import usable_vectors
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
 from pagequarry.sources.datasets import write_measured, write_parquet
-from pagequarry.sources.filesystem import find, join
+from pagequarry.sources.filesystem import find, holds, join
 from pagequarry.sources.scratch import materialize
 
 
@@ -38,6 +38,8 @@ def apply_projection(spark: SparkSession, vectors: str, model: str, output: str)
 
 def learn_region_categories(spark: SparkSession, pages: str, output: str) -> Figures:
     """Write a category model and its held-out predictions to a new folder, and report its accuracy per category."""
+    if holds(spark, output, "*"):
+        raise OutputError(f"{output} is not empty, and a saved model is never replaced")
     layout = tables.read_layout_pages(spark, pages, "annotated_at")
     regions = materialize(region_classifier.region_features(layout), "region-features")
     trees = region_classifier.train_trees(regions)

@@ -1,11 +1,15 @@
 """Jobs that change how a dataset is stored, not what it holds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from pagequarry.errors import OutputError
 from pagequarry.plans import Figures, report
 from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.keyed_table import KeyedTable
+from pagequarry.sources.reports import read_report_tree
 from pagequarry.sources.tables import read_table
 
 
@@ -23,9 +27,26 @@ def import_pages(spark: SparkSession, dataset: str, table: str) -> Figures:
     return report("import", rows=page_table(spark, table).replace(read_table(spark, dataset, "doc_id")).count())
 
 
-def export_pages(spark: SparkSession, table: str, output: str, files: int | None = None) -> Figures:
-    """Write the current rows of a page table as a plain dataset, for the jobs that read one."""
-    return report("table export", rows=write_parquet(page_table(spark, table).read(), output, files))
+def export_table(
+    spark: SparkSession, table: str, output: str, keys: Sequence[str] = ("doc_id",), files: int | None = None
+) -> Figures:
+    """Write the current rows of a table that a merge or a stream maintains by `keys` as a plain dataset."""
+    return report("table export", rows=write_parquet(KeyedTable(spark, table, keys).read(), output, files))
+
+
+def list_superseded(spark: SparkSession, table: str) -> Figures:
+    """Name the folders of a merged table that are no longer read, for a retention policy to clear."""
+    return report("superseded", folders=KeyedTable(spark, table, keys=()).superseded_folders())
+
+
+def pack_images(spark: SparkSession, folder: str, output: str) -> Figures:
+    """Copy a folder of image files into a Parquet table, which later jobs list and read much faster."""
+    return report("image packing", images=write_parquet(read_file_tree(spark, folder).hint("rebalance"), output))
+
+
+def archive_reports(spark: SparkSession, folder: str, output: str) -> Figures:
+    """Copy the CSV files in the folders below `folder` into a table of folder, file_name and content."""
+    return report("report archiving", files=write_parquet(read_report_tree(spark, folder).hint("rebalance"), output))
 
 
 def page_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -86,7 +86,7 @@ def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotations that validation put into quarantine, each with its reason."""
     output = scratch_folder(spark, "validated-regions")
     layout.validate_annotations(spark, Collection(spark, data_dir).path("layout_pages"), output)
-    return spark.read.parquet(join(output, "quarantine")).select("image_id", "position", "reason")
+    return layout.read_quarantine(spark, output)
 
 
 def page_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:

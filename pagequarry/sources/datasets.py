@@ -1,6 +1,6 @@
 """Writing whole datasets as Parquet or CSV, and telling finished ones from half-written ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -38,7 +38,15 @@ def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> int:
 
 def write_measured(rows: DataFrame, path: str, files: int | None = None, **measures: Column) -> dict[str, object]:
     """Like `write_parquet`, but return any aggregates of the written rows, gathered during the write itself."""
-    return _write(rows, path, files, "parquet", {}, measures)
+    return _write(rows, path, measures, files)
+
+
+def write_split(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> dict[str, int]:
+    """Write a Parquet dataset with a folder per value of `column`, in one pass, and return the rows per value.
+
+    All parts are committed together, so a stop cannot leave one of them without the others.
+    """
+    return _write(rows, path, {value: F.count_if(F.col(column) == value) for value in values}, split_by=[column])
 
 
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
@@ -50,7 +58,8 @@ def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str,
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
     """Write a folder of headed RFC 4180 files in place of an earlier one, and return the number of rows."""
-    return _write(rows, path, files, "csv", {**CSV_DIALECT, "quoteAll": "true"}, {"count": F.count("*")})["count"]
+    figures = _write(rows, path, {"count": F.count("*")}, files, file_format="csv", quoteAll="true", **CSV_DIALECT)
+    return figures["count"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -64,19 +73,25 @@ def finished_at(spark: SparkSession, path: str) -> int | None:
 
 
 def _write(
-    rows: DataFrame, path: str, files: int | None, file_format: str, options: dict, measures: dict[str, Column]
+    rows: DataFrame,
+    path: str,
+    measures: Mapping[str, Column],
+    files: int | None = None,
+    split_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: str,
 ) -> dict[str, object]:
-    _check_replaceable(rows, path)
+    _check_replaceable(rows, path, (*_OUTPUT_PREFIXES, *(f"{column}=" for column in split_by)))
     # Observed in the writing stage, where Spark counts each task once however often it was attempted.
     written = Observation()
     aggregates = (measure.alias(name) for name, measure in measures.items())
     observed = (rows.repartition(files) if files else rows).observe(written, *aggregates)
-    writer = observed.write.format(file_format).options(**options).mode("overwrite")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(str(path))
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**options)
+    writer.save(str(path), file_format, "overwrite", list(split_by) or None, partitionOverwriteMode="static")
     return written.get
 
 
-def _check_replaceable(rows: DataFrame, path: str) -> None:
+def _check_replaceable(rows: DataFrame, path: str, own_prefixes: tuple[str, ...]) -> None:
     """Only earlier Spark output may be replaced, so that a mistyped path cannot destroy anything else."""
     spark = rows.sparkSession
     if filesystem.is_file(spark, path):
@@ -84,7 +99,7 @@ def _check_replaceable(rows: DataFrame, path: str) -> None:
     names = [entry.rpartition("/")[2] for entry in filesystem.find(spark, path, "*")]
     if not names:
         return
-    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
+    if foreign := [name for name in names if not name.startswith(own_prefixes)]:
         raise OutputError(f"{path} holds {foreign[0]}, which is not part of a dataset, so it will not be replaced")
     folder = _comparable(filesystem.qualified(spark, path)) + "/"
     if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):

@@ -62,6 +62,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def discard_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from `make_temporary_folder` before the application ends. Any other path is left alone."""
+    system, location = _resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     system, location = _resolve(spark, join(escape_glob(str(folder)), pattern))
     return system.globStatus(location) or []

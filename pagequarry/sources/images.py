@@ -1,23 +1,13 @@
 """Image files as a table of relative `path` and binary `content`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagequarry.sources import filesystem
+from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.tables import read_columns
 
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """Read images from a folder of image files, or from Parquet files that hold their paths and contents."""
     is_image_folder = filesystem.holds(spark, path, "*") and not filesystem.holds(spark, path, "{*.parquet,_SUCCESS}")
-    return read_image_folder(spark, path) if is_image_folder else read_columns(spark, path, "path", "content")
-
-
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file below `folder`, naming each by its literal path relative to the folder.
-
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are not seen.
-    """
-    root = filesystem.join(filesystem.qualified(spark, folder), "")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(filesystem.escape_glob(root))
-    return files.select(F.substr("path", F.lit(len(root) + 1)).alias("path"), "content")
+    return read_file_tree(spark, path) if is_image_folder else read_columns(spark, path, "path", "content")

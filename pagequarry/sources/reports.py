@@ -17,6 +17,7 @@ from pagequarry.functions.binding import let
 from pagequarry.functions.numbers import parse_decimal, parse_integer
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import finished_at, read_csv
+from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.tables import read_columns
 
 
@@ -46,6 +47,16 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     return read_columns(spark, path, "folder", "file_name", "content")
 
 
+def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files in the folders below `root` as an archive. A table that Spark wrote gives a row for each part."""
+    location = r"(?s)\A(?:(.*?)/)??([^/]*)(?:/part-[^/]*)?\z"
+    return read_file_tree(spark, root, "*.csv").select(
+        F.regexp_extract("path", location, 1).alias("folder"),
+        F.regexp_extract("path", location, 2).alias("file_name"),
+        F.col("content").cast("string"),
+    )
+
+
 def check_folders(files: DataFrame) -> DataFrame:
     """Per folder of an archive: whether it is complete, and the number and names of the files that it lacks."""
     required = [table.file_name for table in REPORT_TABLES.values()]

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +13,45 @@ from pagequarry.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
-    path = filesystem.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = filesystem.qualified(spark, filesystem.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
     filesystem.make_temporary_folder(spark, path)
-    return filesystem.qualified(spark, path)
+    return path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and return them as a written table, for results that several later steps read."""
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, purpose), "rows")
+    folder = scratch_folder(spark, purpose)
+    _short_lived.get([]).append(folder)
+    path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Discard at the end of a block the tables that it materialized, so that a long stream does not pile them up."""
+    folders: list[str] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            filesystem.discard_temporary_folder(spark, folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise OutputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pagequarry-"))
     return context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.scratch import short_lived_tables
 
 LAYOUT_PAGES = """
     id bigint,
@@ -48,9 +49,14 @@ class Arrivals:
         self, rows: DataFrame, output: str, store: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch of `rows`, with its number, to `store`, checkpointing below `output`."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_tables(batch.sparkSession):
+                store(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", filesystem.join(output, "checkpoint"))
-        return writer.trigger(**trigger).foreachBatch(store).start()
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,7 +29,10 @@ from pagequarry.streaming.arrivals import (
 def start_page_indexing(
     spark: SparkSession, scans: Arrivals, output: str, engine: OcrEngine, text_embedder: TextEmbedder
 ) -> StreamingQuery:
-    """Read, embed and append each arriving page once. Pages without text are passed over."""
+    """Read, embed and append each arriving page once. Pages without text are passed over.
+
+    A copy can come at any time, so the state store keeps the id, though not the image, of every page seen.
+    """
 
     def index(batch: DataFrame, batch_id: int) -> None:
         texts = append_batch(recognise_pages(batch, engine), join(output, "ocr"), batch_id)

@@ -88,7 +88,7 @@ def test_a_retry_reads_only_the_pages_that_are_due(spark, tmp_path, diary):
 
     assert rows_of(ocr.retry_failed_pages(spark, scans, table, engine)) == []
     assert diary.entries("page") == ["402", "403", "404"]
-    storage.export_pages(spark, table, str(tmp_path / "plain"))
+    storage.export_table(spark, table, str(tmp_path / "plain"))
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "plain"))), merged)
 
 

@@ -9,12 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagequarry import cli
-from pagequarry.errors import InputError
+from pagequarry.errors import InputError, OutputError
 from pagequarry.operators import region_classifier, relevance_models
 from pagequarry.operators.clustering import cluster_vectors
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine
-from pagequarry.operators.regions import live_regions
 from pagequarry.operators.text_embedding import EncoderEmbedder, HashingEmbedder
 from pagequarry.plans import full_run, layout, learning, retrieval, storage
 from pagequarry.queries import layout_sql, named_queries, search_sql
@@ -50,17 +49,21 @@ def test_flows_reject_bad_input_before_writing(spark, odd, tmp_path):
 
 
 def test_replaying_a_delivery_changes_nothing(spark, odd, tmp_path):
-    pages = f"{odd}/layout_pages.parquet"
-    assert layout.upsert_regions(spark, pages, str(tmp_path), batches=2)["rows_stored"] > 0
-    assert layout.upsert_regions(spark, pages, str(tmp_path))["rows_stored"] == 0
-    assert_matches_sql(live_regions(layout.region_table(spark, str(tmp_path)).read()), odd, layout_sql.LATEST_REGIONS)
+    pages, table, plain = f"{odd}/layout_pages.parquet", str(tmp_path / "table"), str(tmp_path / "plain")
+    assert layout.upsert_regions(spark, pages, table, batches=2)["rows_stored"] > 0
+    assert layout.upsert_regions(spark, pages, table)["rows_stored"] == 0
+    layout.export_regions(spark, table, plain)
+    assert_matches_sql(spark.read.parquet(plain), odd, layout_sql.LATEST_REGIONS)
+    assert storage.list_superseded(spark, table) == {"folders": []}
 
 
 def test_every_region_is_either_sound_or_quarantined(spark, odd, tmp_path):
-    figures = layout.validate_annotations(spark, f"{odd}/layout_pages.parquet", str(tmp_path))
-    sound, faulty = (spark.read.parquet(str(tmp_path / name)) for name in ("sound", "quarantine"))
+    for _ in range(2):
+        figures = layout.validate_annotations(spark, f"{odd}/layout_pages.parquet", str(tmp_path))
+    sound, faulty = (spark.read.parquet(f"{tmp_path}/verdict={name}") for name in ("sound", "quarantine"))
+    assert rows_of(sound.select("reason").distinct()) == [(None,)]
     assert figures == {"sound": sound.count(), "quarantine": faulty.count()}
-    assert_matches_sql(sound.union(faulty.drop("reason")), odd, layout_sql.LATEST_REGIONS)
+    assert_matches_sql(sound.union(faulty).drop("reason"), odd, layout_sql.LATEST_REGIONS)
 
 
 def test_judgments_without_an_id_are_quarantined(spark, odd, tmp_path):
@@ -111,6 +114,8 @@ def test_saved_models_reproduce_their_held_out_results(spark, odd, tmp_path):
 
     figures = learning.learn_region_categories(spark, pages, f"{tmp_path}/regions")
     assert list(figures["accuracy"]) == ["text", "title", "list", "table", "figure"]
+    with pytest.raises(OutputError, match="never replaced"):
+        learning.learn_region_categories(spark, pages, f"{tmp_path}/regions")
     learning.label_regions(spark, pages, f"{tmp_path}/regions/model", f"{tmp_path}/labels")
     assert_same_rows(stored("labels"), stored("regions/predictions"))
 

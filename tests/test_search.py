@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -140,6 +141,7 @@ def test_an_index_finds_most_hits_in_few_cells_even_if_a_third_of_the_pages_are_
     query_path = awkward.write_table(tmp_path, "query_vectors", [(str(n), vector) for n, vector in enumerate(queries)])
     index, results = str(tmp_path / "index"), str(tmp_path / "results")
     assert indexing.index_pages(spark, page_path, index, 64)["pages"] == 6000
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("index/pages/*.parquet")) < 2000
     figures = indexing.search_indexed_pages(spark, query_path, index, results)
     assert figures["hits"] == 7000 and figures["probes"] < figures["cells"] / 4
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError, OutputError
 from pagequarry.operators.reports import overview, report_hits
+from pagequarry.plans import storage
 from pagequarry.plans.reports import load_archived_reports
-from pagequarry.sources import scratch, tables
+from pagequarry.sources import filesystem, scratch, tables
 from pagequarry.sources.datasets import finished_at, read_csv, write_csv, write_parquet
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.keyed_table import KeyedTable
-from pagequarry.sources.reports import read_report_folder
+from pagequarry.sources.reports import parse_report_files, read_report_files, read_report_folder
 from tests.support import awkward
 from tests.support.checks import assert_same_rows, rows_of, stored
 
@@ -115,6 +116,21 @@ def test_an_image_folder_keeps_its_paths_literal(spark, tmp_path):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     assert dict(rows_of(read_image_files(spark, str(root)))) == files
+    assert storage.pack_images(spark, str(root), str(tmp_path / "packed")) == {"images": 3}
+    assert dict(rows_of(read_image_files(spark, str(tmp_path / "packed")))) == files
+
+
+def test_report_folders_of_plain_files_and_of_parts_are_archived_alike(spark, tmp_path):
+    root, archive = tmp_path / "reports", str(tmp_path / "archive")
+    (root / "2025" / "plain").mkdir(parents=True)
+    (root / "2025" / "plain" / "web_data_metrics.csv").write_text("query_id,precision_at_10\n0,0.0\n1,0.5\n")
+    (root / "2025" / "plain" / "notes.txt").write_text("not a table")
+    metrics = spark.range(2).select(F.col("id").alias("query_id"), (F.col("id") / 2).alias("precision_at_10"))
+    write_csv(metrics, root / "parts" / "web_data_metrics.csv")
+    storage.archive_reports(spark, str(root), archive)
+    records = parse_report_files(read_report_files(spark, archive)).dropna(subset="record")
+    expected = [(folder, str(n), n / 2) for folder in ("2025/plain", "parts") for n in range(2)]
+    assert sorted(rows_of(records.select("folder", "query_id", "precision_at_10"))) == expected
 
 
 def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
@@ -159,7 +175,17 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert (configured or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_tables_made_within_a_block_are_discarded(spark, tmp_path):
+    lasting = scratch.materialize(spark.range(2), "lasting")
+    with scratch.short_lived_tables(spark):
+        [file] = scratch.materialize(spark.range(1, numPartitions=1), "passing").inputFiles()
+        assert filesystem.is_file(spark, file)
+    filesystem.discard_temporary_folder(spark, str(tmp_path))
+    assert not filesystem.is_file(spark, file) and lasting.count() == 2 and tmp_path.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(OutputError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
