@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """An input cannot be read, or lacks something that the job needs."""
+    """An input cannot be read or lacks something that the job needs, or a parameter is out of range."""
 
 
 class OutputError(ValueError):

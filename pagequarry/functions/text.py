@@ -51,6 +51,13 @@ def prepare_embedding_text(text: Column, max_chars: int = MAX_ENCODER_CHARS) ->
     return F.when(has_text(text), F.substring(text, 1, max_chars))
 
 
+def split_passages(text: Column, max_chars: int = MAX_ENCODER_CHARS) -> Column:
+    """The text in runs of at most `max_chars`, cut at white space unless a word is longer than that."""
+    space, visible = f"[{_WHITESPACE_CLASS}]", f"[^{_WHITESPACE_CLASS}]"
+    whole_words = rf"{visible}.{{0,{max_chars - 1}}}(?<={visible})(?={space}|\z)"
+    return F.regexp_extract_all(_or_empty(text), F.lit(f"(?s){whole_words}|{visible}{{{max_chars}}}"), 0)
+
+
 def tokenize(text: Column) -> Column:
     """The runs of ASCII letters and digits, in lower case. Null text has none."""
     # `lower` would also turn some other letters, such as the Kelvin sign, into ASCII ones.

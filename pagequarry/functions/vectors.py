@@ -49,19 +49,22 @@ def l2_norm(vector: Column) -> Column:
 
 def l2_normalize(vector: Column) -> Column:
     """The vector scaled to unit length, as floats. A zero vector stays zero."""
-    return _divide(vector, F.greatest(l2_norm(vector), F.lit(MIN_NORM))).cast("array<float>")
+    return let(vector, lambda own: _divide(own, F.greatest(l2_norm(own), F.lit(MIN_NORM)))).cast("array<float>")
 
 
-def vector_sum(vectors: Column) -> Column:
-    """The element-wise sum of an array of equally long vectors, as doubles. Null if there are none."""
-    zeros = F.array_repeat(F.lit(0.0), F.array_size(F.get(vectors, 0))).cast("array<double>")
-    return F.aggregate(vectors, zeros, lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b))
+def mean_pooling(tokens: Column, mask: Column) -> Column:
+    """The mean of an array of equally long vectors, weighted by a mask, as doubles.
 
+    An all-zero mask gives zeros, and no vectors give null.
+    """
 
-def mean_pooling(tokens: Column, mask: Column) -> Column:
-    """The mean of an array of token vectors, weighted by a mask, as doubles. An all-zero mask gives zeros."""
-    weighted = F.zip_with(tokens, mask, lambda vector, weight: F.transform(vector, lambda x: _masked(x, weight)))
-    return _divide(vector_sum(weighted), F.greatest(array_sum(mask), F.lit(MIN_MASK_SUM)))
+    def add(total: Column, token: Column) -> Column:
+        weighted = F.zip_with(total, token["vector"], lambda so_far, x: so_far + x.cast("double") * token["weight"])
+        return F.when(token["weight"] == 0, total).otherwise(weighted)
+
+    zeros = F.array_repeat(F.lit(0.0), F.array_size(F.get(tokens, 0))).cast("array<double>")
+    sums = F.aggregate(F.arrays_zip(tokens.alias("vector"), mask.alias("weight")), zeros, add)
+    return _divide(sums, F.greatest(array_sum(mask), F.lit(MIN_MASK_SUM)))
 
 
 def array_sum(numbers: Column) -> Column:
@@ -69,10 +72,6 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
 
 
-def _masked(value: Column, weight: Column) -> Column:
-    return F.when(weight == 0, 0.0).otherwise(value.cast("double") * weight)
-
-
 def _divide(vector: Column, divisor: Column) -> Column:
     return let(divisor, lambda by: F.transform(vector, lambda x: x / by))
 

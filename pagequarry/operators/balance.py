@@ -66,8 +66,8 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`, which may have a great many.
 
-    A table within Spark's broadcast limit is simply joined, which gathers no key in one task. With a larger one, the
-    rows of frequent keys are salted over many tasks, each of which gets a copy of those keys' entries.
+    A table within Spark's broadcast limit is broadcast, which gathers no key in one task. With a larger one, the rows
+    of frequent keys are salted over many tasks, each of which gets a copy of those keys' entries.
     `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups.
     """
     entry_keys = [f"_entry_{key}" for key in keys]
@@ -76,8 +76,9 @@ def lookup(
         F.col(key).eqNullSafe(F.col(entry)) if match_nulls else F.col(key) == F.col(entry)
         for key, entry in zip(keys, entry_keys)
     ]
-    hot = [] if fits_broadcast(table) else _frequent_keys(rows if counted_in is None else counted_in, keys)
-    if hot:
+    if fits_broadcast(table):
+        entries = F.broadcast(entries)
+    elif hot := _frequent_keys(rows if counted_in is None else counted_in, keys):
         salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
         salt = F.when(_key_hash(keys).isin(hot), F.pmod(row_hash(rows), F.lit(salts)).cast("int")).otherwise(0)
         last_salt = F.when(_key_hash(entry_keys).isin(hot), salts - 1).otherwise(0)

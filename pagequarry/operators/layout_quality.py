@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagequarry.errors import InputError
 from pagequarry.functions.geometry import Box, intersection_over_union, is_valid_box
 from pagequarry.functions.numbers import is_finite
 from pagequarry.operators.balance import top_per_group
@@ -43,7 +44,7 @@ def overlapping_regions(pages: DataFrame, min_iou: float = 0.05) -> DataFrame:
     A crowded page therefore costs about as much as it has neighbouring boxes, and its cells spread over many tasks.
     """
     if min_iou <= 0:
-        raise ValueError("min_iou must be above 0")
+        raise InputError("min_iou must be above 0")
     boxes = current_regions(pages, ["bbox", "category_id"]).where(is_valid_box(F.col("bbox")))
     cells = _grid_cells(boxes.withColumns(Box.of(F.col("bbox"))._asdict()).drop("bbox"))
     a, b = (Box(*(F.col(f"{side}.{name}") for name in Box._fields)) for side in "ab")

@@ -90,7 +90,9 @@ def rerank(candidates: DataFrame, models: Sequence[Logistic], k: int = 10) -> Da
 def _candidate_measures() -> list[Column]:
     stored, cosine = F.col("stored"), finite_or_null(F.col("cosine"))
     depth = F.log(F.greatest("old_rank", F.lit(1)))
-    return [F.asinh(stored), stored.isNull(), depth, cosine, cosine.isNull() | (cosine == 0)]
+    # Damped, so that a stray score of any size stays finite and cannot dominate the fit.
+    damped = F.signum(stored) * F.log1p(F.abs(stored))
+    return [damped, stored.isNull(), depth, cosine, cosine.isNull() | (cosine == 0)]
 
 
 def _fit(examples: DataFrame, **settings: float) -> Logistic:

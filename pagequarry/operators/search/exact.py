@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StructField, StructType
 
+from pagequarry.errors import InputError
 from pagequarry.frames import constants
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
-from pagequarry.operators.search.scoring import AtLeast, Best, InnerProducts, ScorerType
+from pagequarry.operators.search.scoring import InnerProducts, ScorerType
+from pagequarry.operators.search.selection import AtLeast, Best
 from pagequarry.operators.search.tiles import Kernel, Tiling, compare_all
 from pagequarry.operators.vectors import score_pairs
 from pagequarry.sources.scratch import materialize
@@ -104,6 +106,9 @@ def hit_schema(queries: DataFrame, pages: DataFrame, carry: Sequence[str] = ())
 
 
 def _top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
+    if k < 1:
+        raise InputError("k must be at least 1")
+
     def kernel(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
         yield scorer(queries, pages).pick(Best(k)).to_hits(queries, pages, carry)
 

@@ -17,7 +17,8 @@ from pagequarry.arrays import list_owners
 from pagequarry.functions.text import term_counts, tokenize
 from pagequarry.operators.balance import lookup, spread
 from pagequarry.operators.search.exact import nearest_pages
-from pagequarry.operators.search.scoring import Entries, Scorer
+from pagequarry.operators.search.scoring import Scorer
+from pagequarry.operators.search.selection import Entries
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.sources.scratch import materialize
 

@@ -1,96 +1,17 @@
-"""Scoring one tile as a matrix, with a row per query and a column per page, and picking the entries that matter."""
+"""Scoring one tile as a matrix, with a row per query and a column per page."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from pagequarry.arrays import list_lengths, to_matrix
+from pagequarry.operators.search.selection import AtLeast, Best, Entries
 
 # A tile is scored a few rows at a time, so that no more than about this many scores are in memory.
 SCORES_PER_PIECE = 3_000_000
 
-_ALL = slice(None)
-
-
-class Entries(NamedTuple):
-    """Some entries of a tile: the positions of their queries and pages, and their scores."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    scores: np.ndarray
-
-    @classmethod
-    def reaching(cls, scores: np.ndarray, floors: np.ndarray) -> "Entries":
-        """The entries of a matrix that are at least their row's floor, row by row."""
-        rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
-        return cls(rows, columns, scores[rows, columns])
-
-    @classmethod
-    def concatenate(cls, parts: Iterable["Entries"]) -> "Entries":
-        return cls(*map(np.concatenate, zip(*parts)))
-
-    def take(self, chosen: np.ndarray | slice) -> "Entries":
-        return Entries(*(values[chosen] for values in self))
-
-    def located(self, rows: np.ndarray, columns: np.ndarray) -> "Entries":
-        """Entries of the part of a tile that `rows` and `columns` cut out, as entries of the whole."""
-        return Entries(rows[self.rows], columns[self.columns], self.scores)
-
-    def places(self) -> np.ndarray:
-        """Each entry's place, from 0, among those of its row. The entries must be ordered by row."""
-        counts = np.bincount(self.rows)
-        return np.arange(len(self.rows)) - np.repeat(counts.cumsum() - counts, counts)
-
-    def to_hits(self, queries: pa.Table, pages: pa.Table, carry: Sequence[str] = ()) -> pa.Table:
-        """Rows of query_id, doc_id, the page columns in `carry` and similarity. Negative zero becomes zero."""
-        page_columns = {name: pages[name].take(self.columns) for name in ("doc_id", *carry)}
-        query_ids = queries["query_id"].take(self.rows)
-        return pa.table({"query_id": query_ids, **page_columns, "similarity": self.scores + np.float32(0)})
-
-
-class Best(NamedTuple):
-    """Picks the `k` best entries of each row, ties to the earlier column."""
-
-    k: int
-
-    def floors(self, scores: np.ndarray) -> np.ndarray:
-        """A cheap lower bound on each row's k-th best score: the k-th best among the maxima of groups of columns."""
-        groups = 16 * self.k
-        if (depth := scores.shape[1] // groups) >= 4:
-            scores = np.fmax.reduce(scores[:, : depth * groups].reshape(-1, depth, groups), axis=1)
-        if scores.shape[1] < self.k:
-            return np.full(len(scores), -np.inf, np.float32)
-        return np.fmax(-np.partition(-scores, self.k - 1, axis=1)[:, self.k - 1], -np.inf)
-
-    def shortlist(self, scores: np.ndarray, floors: np.ndarray) -> Entries:
-        """The entries above their row's floor, and as many of those on it as could be needed."""
-        found = Entries.reaching(scores, floors)
-        is_above = found.scores > floors[found.rows]
-        tied = found.take(~is_above)
-        return Entries.concatenate([found.take(is_above), tied.take(tied.places() < self.k)])
-
-    def finish(self, found: Entries) -> Entries:
-        ordered = found.take(np.lexsort((found.columns, -found.scores, found.rows)))
-        return ordered.take(ordered.places() < self.k)
-
-
-class AtLeast(NamedTuple):
-    """Picks every entry that reaches a threshold, which is compared without rounding it."""
-
-    threshold: float
-
-    def floors(self, scores: np.ndarray) -> np.ndarray:
-        return np.full(len(scores), self.threshold, np.float32)
-
-    def shortlist(self, scores: np.ndarray, floors: np.ndarray) -> Entries:
-        return Entries.reaching(scores, floors)
-
-    def finish(self, found: Entries) -> Entries:
-        return found.take(found.scores >= np.float64(self.threshold))
-
 
 class Scorer(ABC):
     """The scores of one tile, as floats. Higher is better, and NaN leaves a pair out."""
@@ -114,7 +35,7 @@ class Scorer(ABC):
     def shortlists(self, rule: Best | AtLeast) -> Iterator[Entries]:
         """The entries that `rule` asks for and a few more, piece by piece."""
         for rows, scores in self.pieces():
-            yield rule.shortlist(scores, rule.floors(scores)).located(rows, self.columns)
+            yield rule.shortlist(scores).located(rows, self.columns)
 
 
 ScorerType = Callable[[pa.Table, pa.Table], Scorer]
@@ -132,17 +53,19 @@ class InnerProducts(Scorer):
     def __init__(self, queries: pa.Table, pages: pa.Table):
         super().__init__(queries, pages)
         self.query_lengths, self.page_lengths = list_lengths(queries["embedding"]), list_lengths(pages["embedding"])
-        self.width = min(self.query_lengths.max(), self.page_lengths.max())
+        # A few overlong vectors must not widen the matrices. The pairs in which both are longer get their own scorer.
+        self.width = min(np.quantile(side, 0.9, method="lower") for side in (self.query_lengths, self.page_lengths))
         self.queries, self.pages = (to_matrix(side["embedding"], self.width) for side in (queries, pages))
+        self.is_long_page = self.page_lengths > self.width
+        self.is_long_query = (self.query_lengths > self.width) & self.is_long_page.any()
+        if self.is_long_query.any():
+            self.long_pairs = InnerProducts(queries.filter(self.is_long_query), pages.filter(self.is_long_page))
 
-    @np.errstate(invalid="ignore", over="ignore")
-    def scores(self, rows: np.ndarray, columns: np.ndarray | slice = _ALL) -> np.ndarray:
-        scores = (self.queries[rows] @ self.pages[columns].T).astype(np.float32)
-        # The zeros that pad a short vector may have met a NaN or an infinity that lies beyond its end.
-        row, column = np.divmod(np.flatnonzero(np.isnan(scores)), scores.shape[1])
-        is_ragged = self.query_lengths[rows][row] != self.page_lengths[columns][column]
-        row, column = row[is_ragged], column[is_ragged]
-        scores[row, column] = self._pair_scores(rows[row], self.columns[columns][column])
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        scores, is_long = self._block_scores(rows, slice(None)), self.is_long_query[rows]
+        if is_long.any():
+            long_rows = np.searchsorted(self.rows[self.is_long_query], rows[is_long])
+            scores[np.ix_(is_long, self.is_long_page)] = self.long_pairs.scores(long_rows)
         return scores
 
     def shortlists(self, rule: Best | AtLeast) -> Iterator[Entries]:
@@ -154,27 +77,38 @@ class InnerProducts(Scorer):
         Vectors that are zero, extreme or not finite, and queries with too many close calls, are scored in full.
         """
         query_norms, page_norms = (np.sqrt(np.einsum("nd,nd->n", side, side)) for side in (self.queries, self.pages))
-        is_screened, is_plain = (np.digitize(norms, self.SAFE_NORMS) == 1 for norms in (query_norms, page_norms))
-        plain, odd = self.columns[is_plain], self.columns[~is_plain]
-        pages = self.pages[plain].astype(np.float32)
-        error_per_norm = (self.width + 4) * np.finfo(np.float32).eps * page_norms[plain].max(initial=0)
+        is_safe_query, is_safe_page = (np.digitize(norms, self.SAFE_NORMS) == 1 for norms in (query_norms, page_norms))
+        safe, unsafe = self.columns[is_safe_page], self.columns[~is_safe_page]
+        pages = self.pages[safe].astype(np.float32)
+        error_per_norm = (self.width + 4) * np.finfo(np.float32).eps * page_norms[safe].max(initial=0)
 
-        for rows in _runs(self.rows[is_screened], len(plain)):
+        is_screened = is_safe_query & ~self.is_long_query
+        for rows in _runs(self.rows[is_screened], len(safe)):
             estimates = self.queries[rows].astype(np.float32) @ pages.T
             floors = rule.floors(estimates) - 2 * error_per_norm * query_norms[rows]
             close = Entries.reaching(estimates, floors.astype(np.float32))
-            is_screened[rows] = np.bincount(close.rows, minlength=len(rows)) <= self.MAX_SCREENED_SHARE * len(plain)
-            close = close.take(is_screened[rows][close.rows]).located(rows, plain)
+            is_screened[rows] = np.bincount(close.rows, minlength=len(rows)) <= self.MAX_SCREENED_SHARE * len(safe)
+            close = close.take(is_screened[rows][close.rows]).located(rows, safe)
             yield close._replace(scores=self._pair_scores(close.rows, close.columns))
-        for unscored, columns in ((self.rows[is_screened], odd), (self.rows[~is_screened], _ALL)):
-            for rows in _runs(unscored, len(self.columns[columns])):
-                scores = self.scores(rows, columns)
-                yield rule.shortlist(scores, rule.floors(scores)).located(rows, self.columns[columns])
+        for rows in _runs(self.rows[is_screened], len(unsafe)):
+            yield rule.shortlist(self._block_scores(rows, unsafe)).located(rows, unsafe)
+        for rows in _runs(self.rows[~is_screened], len(self.columns)):
+            yield rule.shortlist(self.scores(rows)).located(rows, self.columns)
+
+    @np.errstate(invalid="ignore", over="ignore")
+    def _block_scores(self, rows: np.ndarray, columns: np.ndarray | slice) -> np.ndarray:
+        scores = (self.queries[rows] @ self.pages[columns].T).astype(np.float32)
+        # The zeros that pad a short vector may have met a NaN or an infinity that lies beyond its end.
+        row, column = np.divmod(np.flatnonzero(np.isnan(scores)), scores.shape[1])
+        is_ragged = self.query_lengths[rows][row] != self.page_lengths[columns][column]
+        row, column = row[is_ragged], column[is_ragged]
+        scores[row, column] = self._pair_scores(rows[row], self.columns[columns][column])
+        return scores
 
     @np.errstate(invalid="ignore", over="ignore")
     def _pair_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows), np.float32)
-        shared = np.minimum(self.query_lengths[rows], self.page_lengths[columns])
+        shared = np.minimum(self.query_lengths[rows], self.page_lengths[columns]).clip(max=self.width)
         for length in np.flatnonzero(np.bincount(shared)):
             for pairs in _runs(np.flatnonzero(shared == length), 8 * length + 1):
                 queries, pages = self.queries[rows[pairs], :length], self.pages[columns[pairs], :length]

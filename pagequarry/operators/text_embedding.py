@@ -19,10 +19,11 @@ from pagequarry.functions.text import (
     MAX_ENCODER_TOKENS,
     has_text,
     prepare_embedding_text,
+    split_passages,
     term_counts,
     tokenize,
 )
-from pagequarry.functions.vectors import MIN_MASK_SUM, MIN_NORM, l2_normalize
+from pagequarry.functions.vectors import MIN_MASK_SUM, MIN_NORM, l2_normalize, mean_pooling
 from pagequarry.models.builtin import WordVectorEncoder
 from pagequarry.models.interfaces import TokenEncoder, once_per_worker
 from pagequarry.operators.balance import lookup, spread
@@ -70,10 +71,12 @@ class EncoderEmbedder(TextEmbedder):
 
         @F.arrow_udf("array<float>")
         def encode(inputs: pa.Array) -> pa.Array:
-            batches = (inputs[at : at + self.batch_size].to_pylist() for at in range(0, len(inputs), self.batch_size))
+            # Boilerplate is encoded once, and texts of like length share a batch so that it needs little padding.
+            distinct = sorted(inputs.unique().to_pylist(), key=len)
+            batches = (distinct[at : at + self.batch_size] for at in range(0, len(distinct), self.batch_size))
             encoder = self.load_encoder()
             means = [_masked_mean(*encoder.encode_tokens(batch, self.max_tokens)) for batch in batches]
-            return _unit_vectors(np.concatenate(means))
+            return _unit_vectors(np.concatenate(means)).take(pc.index_in(inputs, pa.array(distinct, inputs.type)))
 
         # Marked nondeterministic so that a later filter on the vector can never make Spark run the encoder twice.
         return texts.withColumn("embedding", encode.asNondeterministic()(self.model_input(F.col("text_content"))))
@@ -135,6 +138,20 @@ def word_vector_embedder(token_vectors: DataFrame, max_broadcast: int = MAX_BROA
     return EncoderEmbedder(lambda: WordVectorEncoder(*shared.value))
 
 
+def embed_whole_pages(texts: DataFrame, embedder: TextEmbedder) -> DataFrame:
+    """doc_id, n_passages and an embedding of all of a page's text, however long, for each page that is not blank.
+
+    The text is cut into passages that the model can take in. Their vectors are averaged, weighted by their lengths.
+    """
+    passages = split_passages(F.col("text_ocr"), embedder.max_chars)
+    numbered = texts.select("doc_id", F.posexplode(passages).alias("place", "passage"))
+    embedded = embedder.embed(numbered.withColumn("part", F.struct("doc_id", "place")), "part", "passage")
+    in_order = F.sort_array(F.collect_list(F.struct("part.place", F.length("text_content").alias("size"), "embedding")))
+    pages = embedded.groupBy("part.doc_id").agg(in_order.alias("parts"))
+    pooled = l2_normalize(mean_pooling(F.col("parts.embedding"), F.col("parts.size")))
+    return pages.select("doc_id", F.size("parts").alias("n_passages"), pooled.alias("embedding"))
+
+
 def encoder_input_report(
     rows: DataFrame, text: str, max_chars: int = MAX_ENCODER_CHARS, max_tokens: int = MAX_ENCODER_TOKENS
 ) -> DataFrame:

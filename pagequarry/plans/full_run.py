@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagequarry.errors import InputError
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine
 from pagequarry.operators.text_embedding import TextEmbedder
@@ -49,7 +50,7 @@ def run_all_stages(
     made again. New raw inputs or models are not noticed, so they need a new `output`.
     """
     if stop_after not in (None, *STAGES):
-        raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
+        raise InputError(f"stop_after must be one of {', '.join(STAGES)}")
     read_layout_pages(spark, pages)
     read_image_files(spark, images)
     retrieval.check_search_inputs(spark, scans, queries, judgments)

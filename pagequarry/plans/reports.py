@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
 from pagequarry.operators.balance import spread
+from pagequarry.operators.relevance import PAIR
 from pagequarry.operators.reports import leading_results, named_in, overview
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
@@ -65,9 +66,10 @@ def exported_path(folder: str, table: str) -> str:
 
 
 def read_exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of an export, with the types that it was written with."""
-    schema = ", ".join(f"{name} {_EXPORTED_TYPES.get(name, 'string')}" for name in REPORT_TABLES[table].columns)
-    return read_csv(spark, exported_path(folder, table), schema)
+    """One table of an export, with the types that it was written with. Empty text is null, but an id never is."""
+    columns = REPORT_TABLES[table].columns
+    schema = ", ".join(f"{name} {_EXPORTED_TYPES.get(name, 'string')}" for name in columns)
+    return read_csv(spark, exported_path(folder, table), schema).fillna("", [key for key in PAIR if key in columns])
 
 
 def summarize_report(spark: SparkSession, folder: str) -> Figures:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagequarry.operators import diagnostics, evaluation
+from pagequarry.operators import diagnostics, evaluation, significance
 from pagequarry.operators.relevance import relevant_pairs, unjudged_pool
 from pagequarry.operators.search.exact import nearest_pages, rank_in_collection
 from pagequarry.operators.search.keyword import bm25_search
+from pagequarry.operators.search.refinement import rerank_by_vectors
 from pagequarry.operators.vectors import usable_vectors
 from pagequarry.plans.retrieval import clean_judgments
 from pagequarry.queries.collection import DIMENSIONS, Collection
@@ -24,7 +25,7 @@ def stored_run_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_precision_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """The stored run's mean Precision@10 with a bootstrap confidence interval."""
     collection = Collection(spark, data_dir)
-    return evaluation.precision_interval(collection.run_hits(), collection.judgments(), confidence=confidence)
+    return significance.precision_interval(collection.run_hits(), collection.judgments(), confidence=confidence)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -46,6 +47,14 @@ def run_comparison(spark: SparkSession, data_dir: str, k: int = 10, dimensions:
     return evaluation.compare_runs(collection.run_hits(), new, collection.judgments(), k)
 
 
+def rerank_significance(spark: SparkSession, data_dir: str, k: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Whether reordering the stored run by vector similarity changes its mean precision by more than chance."""
+    collection = Collection(spark, data_dir)
+    stored = collection.run_hits()
+    reranked = rerank_by_vectors(stored, *collection.usable_vectors(dimensions), k)
+    return significance.paired_difference(stored, reranked, collection.judgments(), k)
+
+
 def search_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
     """The stored run, vector search and keyword search side by side, by their mean ranking measures."""
     collection = Collection(spark, data_dir)

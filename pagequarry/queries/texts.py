@@ -13,6 +13,7 @@ from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, m
 from pagequarry.operators.text_embedding import (
     HashingEmbedder,
     TextEmbedder,
+    embed_whole_pages,
     encoder_input_report,
     unknown_tokens,
     word_vector_embedder,
@@ -102,6 +103,12 @@ def text_embedding_job(spark: SparkSession, data_dir: str, text_embedder: TextEm
     return pages_and_queries(*(spark.read.parquet(join(output, f"{kind}_embeddings")) for kind in ("page", "query")))
 
 
+def whole_page_embedding(spark: SparkSession, data_dir: str, text_embedder: TextEmbedder | None = None) -> DataFrame:
+    """Page vectors that cover the whole text, so that what lies beyond the encoder's input can be found too."""
+    collection = Collection(spark, data_dir)
+    return embed_whole_pages(collection.page_texts(), text_embedder or collection.text_embedder())
+
+
 def joined_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in page vectors, pooled by a join on tokens as a vocabulary too large to broadcast would need."""
     collection = Collection(spark, data_dir)

@@ -58,7 +58,7 @@ def read_scans(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "id", "image.bytes").select(
         F.col("id").alias("doc_id"),
         F.col("image.bytes").alias("content"),
-        F.struct("_metadata.file_path", "_metadata.row_index").alias("origin"),
+        F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index").alias("origin"),
     )
 
 

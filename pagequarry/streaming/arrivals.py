@@ -59,20 +59,24 @@ class Arrivals:
         return writer.trigger(**trigger).foreachBatch(run).start()
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a stream whose `keys` have not been seen before, in this batch or any earlier one.
+def without_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of those that are read together and are equal in `keys`. It needs neither a shuffle nor state.
 
-    On a stream `dropDuplicates` shuffles every row, which would send all copies of a much repeated one to one task.
-    So the copies that arrive together are dropped first, where they are read.
+    On a stream, joins and `dropDuplicates` shuffle every row, which would send all copies of one to the same task.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(batch.num_rows)))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].to_numpy())
 
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(keys))
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream whose `keys` have not been seen before, in this batch or any earlier one."""
+    return without_nearby_copies(rows, keys).dropDuplicates(list(keys))
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:

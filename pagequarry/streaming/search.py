@@ -13,6 +13,7 @@ from pagequarry.plans.embedding import embed_pages
 from pagequarry.sources.datasets import finished_at, write_parquet
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.keyed_table import KeyedTable
+from pagequarry.sources.sizes import fits_broadcast
 from pagequarry.sources.tables import read_hits, read_page_vectors, read_query_vectors
 from pagequarry.streaming.arrivals import (
     JUDGMENTS,
@@ -23,6 +24,7 @@ from pagequarry.streaming.arrivals import (
     append_batch,
     first_sightings,
     read_appended,
+    without_nearby_copies,
 )
 
 
@@ -102,8 +104,11 @@ def start_precision_updates(
         write_parquet(top_hits(read_hits(spark, results), k).select(*PAIR, "rank", list_length), listed)
         table.replace(_precision(spark.read.parquet(listed).withColumn("score", F.lit(None).cast("int")), k), version=0)
 
-    verdicts = judgments.read(spark, JUDGMENTS).withColumnRenamed("corpus_id", "doc_id")
-    changes = _precision(verdicts.join(spark.read.parquet(listed), PAIR), k)
+    hits = spark.read.parquet(listed)
+    verdicts = judgments.read(spark, JUDGMENTS).withColumnRenamed("corpus_id", "doc_id").dropna()
+    if not fits_broadcast(hits):
+        verdicts = without_nearby_copies(verdicts, verdicts.columns)
+    changes = _precision(verdicts.join(hits, PAIR), k)
     return judgments.start(changes, output, lambda rows, batch_id: table.upsert(rows, version=batch_id + 1), "update")
 
 

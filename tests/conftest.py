@@ -62,3 +62,11 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=[True, False], ids=["small tables", "large tables"])
+def broadcasting(request):
+    """Whether tables may be broadcast: first as usual, then as if every table were large."""
+    if not request.param:
+        request.getfixturevalue("no_broadcast")
+    return request.param

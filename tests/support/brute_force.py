@@ -45,6 +45,15 @@ def text_vectors(folder, texts):
     return vectors
 
 
+def passages(text, limit=512):
+    rest = (text or "").strip()
+    while rest:
+        breaks = [place for place in range(min(limit, len(rest)) + 1) if not rest[place : place + 1].strip()]
+        end = max(breaks, default=limit)
+        yield rest[:end].rstrip()
+        rest = rest[end:].lstrip()
+
+
 def usable(folder, table):
     rows = ((key, vector or []) for key, vector in stored(folder, table))
     return {key: np.array(v) for key, v in rows if len(v) == 64 and None not in v and np.isfinite(v).all()}

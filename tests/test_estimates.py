@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pagequarry.queries import evaluation, evaluation_sql, layout, layout_sql, learning, search
+from pagequarry.queries import evaluation, evaluation_sql, layout, layout_sql, learning, search, search_sql
 from pagequarry.queries.collection_sql import VALID_BOX
 from tests.support import brute_force
 from tests.support.checks import rows_of, run_sql, stored
@@ -110,6 +110,26 @@ def test_precision_interval(spark, folder):
     assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
+def test_rerank_significance(spark, folder):
+    relevant = brute_force.relevant(folder)
+    old = {row["query_id"]: row for row in run_sql(folder, evaluation_sql.STORED_PRECISION).to_pylist()}
+    new = brute_force.grouped([tuple(row.values()) for row in run_sql(folder, search_sql.RERANKED_HITS).to_pylist()])
+    deltas = np.array(
+        [
+            np.mean([(query, hit[1]) in relevant for hit in new[query]]) - old[query]["precision_at_10"]
+            for query in sorted(old.keys() & new.keys())
+        ]
+    )
+    [(*counts, mean, p_value)] = rows_of(evaluation.rerank_significance(spark, folder))
+    assert counts == [len(deltas), (deltas > 0).sum(), (deltas < 0).sum()]
+    if not len(deltas):
+        assert (mean, p_value) == (None, None)
+        return
+    swapped = (np.random.default_rng(1).choice([-1, 1], (50_000, len(deltas))) * deltas).mean(axis=1)
+    assert mean == pytest.approx(deltas.mean())
+    assert p_value == pytest.approx(np.mean(np.abs(swapped) >= abs(deltas.mean()) - 1e-9), rel=0.1, abs=0.002)
+
+
 def test_topic_clusters(spark, folder):
     pages, rows = brute_force.usable(folder, "page_vectors"), rows_of(learning.page_vector_clusters(spark, folder))
     assert sorted(row[0] for row in rows) == sorted(pages)

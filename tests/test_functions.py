@@ -52,6 +52,11 @@ def test_summarize_text(apply):
     on_texts(apply, text.summarize_text, cases)
 
 
+def test_passages_end_at_white_space_where_they_can(apply):
+    cases = {None: [], " \n": [], " ab c\n de  fghi ": ["ab c", "de", "fghi"], "😀" * 7 + " x": ["😀" * 5, "😀😀 x"]}
+    on_texts(apply, lambda column: text.split_passages(column, 5), cases)
+
+
 def test_tokens_are_ascii_only(apply):
     on_texts(apply, text.tokenize, {None: [], "Ab-1 café_X \N{KELVIN SIGN}": ["ab", "1", "caf", "x"]})
 

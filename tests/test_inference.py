@@ -93,14 +93,23 @@ def test_a_retry_reads_only_the_pages_that_are_due(spark, tmp_path, diary):
 
 
 def test_texts_are_encoded_in_batches_and_padding_does_not_count(spark, diary):
-    texts = spark.createDataFrame(awkward.table("page_texts", [(str(n), "abc " * n) for n in range(12)]))
+    texts = spark.createDataFrame(awkward.table("page_texts", [(str(n), f"{n:03} " * n) for n in range(12)]))
     embedder = EncoderEmbedder(partial(models.WordLengths, diary), batch_size=4, max_chars=20)
     rows = rows_of(embedder.embed(texts, "doc_id", "text_ocr", tasks=1).where(F.col("embedding").isNotNull()))
-    assert_same_rows(rows, [(str(n), "abc " * n, [3 / 10**0.5, 1 / 10**0.5]) for n in range(1, 12)])
+    assert_same_rows(rows, [(str(n), f"{n:03} " * n, [3 / 10**0.5, 1 / 10**0.5]) for n in range(1, 12)])
     assert diary.entries("batch") == ["3", "4", "4"] and len(diary.entries("load")) == 1
     assert max(map(len, diary.entries("text"))) == 20
 
 
+def test_a_text_on_many_pages_is_encoded_once(spark, diary):
+    pages = [(str(n), "x" if n == 5 else "same") for n in range(30)]
+    embedder = EncoderEmbedder(partial(models.WordLengths, diary))
+    rows = rows_of(embedder.embed(spark.createDataFrame(awkward.table("page_texts", pages)), "doc_id", "text_ocr", 1))
+    vectors = {"x": [0.5**0.5] * 2, "same": [4 / 17**0.5, 1 / 17**0.5]}
+    assert_same_rows(rows, [(doc_id, text, vectors[text]) for doc_id, text in pages])
+    assert diary.entries("text") == ["same", "x"]
+
+
 def test_a_refresh_encodes_only_what_changed(spark, tmp_path, diary):
     long_text = "word " * 200
     old = [("same", "one"), ("tail", long_text), ("changed", "two"), ("blanked", "three"), ("unmentioned", "four")]

@@ -4,6 +4,7 @@ import json
 import logging
 from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pagequarry.operators.clustering import cluster_vectors
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine
 from pagequarry.operators.text_embedding import EncoderEmbedder, HashingEmbedder
-from pagequarry.plans import full_run, layout, learning, retrieval, storage
+from pagequarry.plans import full_run, layout, learning, reports, retrieval, storage
 from pagequarry.queries import layout_sql, named_queries, search_sql
 from pagequarry.queries.collection import Collection
 from tests.support import awkward, models
@@ -149,6 +150,12 @@ def test_a_query_cannot_teach_the_model_that_scores_it(spark):
     assert never[0] == always[0] and never[1:] != always[1:]
 
 
+def test_reranking_features_are_finite_for_absurd_scores(spark, odd):
+    hits = spark.createDataFrame(awkward.table("run_hits", [("q-0", "low", -3e38, -5), ("q-0", "high", 3e38, 2)]))
+    candidates = relevance_models.candidate_features(hits, *Collection(spark, odd).usable_vectors(64))
+    assert np.isfinite(rows_of(candidates.select("features"))).all()
+
+
 @pytest.mark.parametrize(
     "rows", [[(0.1, 0), (0.2, 0), (0.8, 1)], [(0.5, 0), (0.5, 1)], [(0.1, 1), (0.9, 1)], [(0.3, 0)]]
 )
@@ -165,6 +172,19 @@ def test_clusters_that_the_sample_missed_are_filled(spark):
     assert sorted(row[1:] for row in rows_of(clusters)) == [(1, 0), (1, 0), (1, 0), (199_997, 0)]
 
 
+def test_outliers_of_very_different_sizes_leave_no_cluster_empty(spark):
+    number = F.col("id")
+    place = F.when(number < 4, F.pow(1e9, number + 1)).otherwise(F.sin(number))
+    clustered = cluster_vectors(spark.range(300).select(F.array(place).alias("point")), "point", 8)
+    assert sorted(rows_of(clustered.select("cluster").distinct())) == [(cluster,) for cluster in range(8)]
+
+
+def test_an_empty_id_survives_an_export(spark, tmp_path):
+    inputs = (awkward.write_table(tmp_path, name, [("", "")]) for name in ("page_texts", "search_queries"))
+    reports.export_texts(spark, *inputs, str(tmp_path / "report"))
+    assert rows_of(reports.read_exported(spark, str(tmp_path / "report"), "ocr")) == [("", None)]
+
+
 def test_every_command_has_help(capsys):
     parser = cli.build_parser()
     commands = [[job.__name__.replace("_", "-")] for job in cli.JOBS] + [["query", name] for name in named_queries()]

@@ -84,6 +84,17 @@ def test_agreement_of_stored_texts_with_their_scans(spark, folder):
     assert_same_rows(rows_of(texts.stored_text_agreement(spark, folder)), expected)
 
 
+def test_whole_page_embeddings(spark, folder):
+    pages = {doc_id: list(brute_force.passages(text)) for doc_id, text in stored(folder, "page_texts")}
+    vectors = brute_force.text_vectors(folder, {passage: passage for parts in pages.values() for passage in parts})
+    expected = []
+    for doc_id, parts in pages.items():
+        if parts:
+            total = sum(len(passage) * vectors[passage].astype(float) for passage in parts)
+            expected.append((doc_id, len(parts), (total / (np.linalg.norm(total) or 1)).tolist()))
+    assert_same_rows(rows_of(texts.whole_page_embedding(spark, folder)), expected)
+
+
 def test_streamed_page_index(spark, folder):
     read = page_texts(folder)
     expected = [(key, read[key], vector.tolist()) for key, vector in brute_force.text_vectors(folder, read).items()]

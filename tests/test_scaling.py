@@ -138,10 +138,7 @@ def shuffles_images(frame):
     raise AssertionError("the plan reads no images")
 
 
-@pytest.mark.parametrize("broadcasting", [True, False])
-def test_copies_of_scans_are_dropped_in_place_if_few_pages_repeat(spark, tmp_path, request, broadcasting):
-    if not broadcasting:
-        request.getfixturevalue("no_broadcast")
+def test_copies_of_scans_are_dropped_in_place_if_few_pages_repeat(spark, tmp_path, broadcasting):
     pages = [(f"page-{n}", bytes([n])) for n in range(20)]
     rows = [(doc_id, {"bytes": content}) for doc_id, content in [*pages, *pages[:3], *[pages[0]] * 10]]
     distinct = distinct_scans(read_scans(spark, write_in_many_files(spark, tmp_path, "scans", rows)))

@@ -14,6 +14,7 @@ from pagequarry.errors import InputError
 from pagequarry.operators.relevance import relevant_pairs
 from pagequarry.operators.search import approximate, exact, scoring, tiles
 from pagequarry.operators.search.keyword import bm25_search
+from pagequarry.operators.search.selection import AtLeast, Best
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.plans import indexing
 from pagequarry.queries import evaluation_sql, search_sql, streams_sql
@@ -34,7 +35,7 @@ def as_table(vectors):
 
 
 def best_of_tile(queries, pages, k):
-    best = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(scoring.Best(k))
+    best = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(Best(k))
     return list(zip(best.rows.tolist(), (best.places() + 1).tolist(), best.columns.tolist(), best.scores.tolist()))
 
 
@@ -54,7 +55,7 @@ def test_a_tile_matches_brute_force_for_vectors_in_any_state(queries, pages, k,
             patch.setattr(scoring.InnerProducts, "MIN_SCREENED_PAGES", 0)
             patch.setattr(scoring.InnerProducts, "MAX_SCREENED_SHARE", screened_share)
         assert best_of_tile(queries, pages, k) == [hit for hit in ranking if hit[1] <= k]
-        reaching = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(scoring.AtLeast(k - 1))
+        reaching = scoring.InnerProducts(as_table(queries), as_table(pages)).pick(AtLeast(k - 1))
         assert sorted(zip(*reaching)) == sorted((row, page, score) for row, _, page, score in ranking if score >= k - 1)
 
 
@@ -69,6 +70,12 @@ def test_single_precision_screening_loses_no_close_call(scale):
     assert [hit[2] for hit in best_of_tile(queries, pages, 10)] == expected.ravel().tolist()
 
 
+def test_two_huge_vectors_meet_in_full_without_widening_the_rest():
+    queries, pages = ([[1.0, 2.0]] * count + [[1.0] * 1_000_000] for count in (20, 3000))
+    assert scoring.InnerProducts(as_table(queries), as_table(pages)).pages.shape == (3001, 2)
+    assert best_of_tile(queries, pages, 1)[-2:] == [(19, 1, 0, 5.0), (20, 1, 3000, 1e6)]
+
+
 def test_tiled_top_k(spark, odd):
     collection = Collection(spark, odd)
     hits = exact.nearest_pages(collection.query_vectors(), collection.page_vectors(), tiling=SMALL_TILES)

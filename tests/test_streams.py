@@ -45,7 +45,7 @@ def replay(odd, tmp_path):
     return run
 
 
-def test_category_stats(spark, odd, replay):
+def test_category_stats(spark, odd, replay, broadcasting):
     output = replay("layout_pages", lambda pages, output: layout.start_category_stats(spark, pages, output))
     assert_matches_sql(layout.read_category_stats(spark, output), odd, streams_sql.CURRENT_CATEGORY_STATS)
 
@@ -98,7 +98,7 @@ def test_standing_search(spark, odd, replay):
     assert_matches_sql(results.select(*RANKED_HIT), odd, streams_sql.NEAREST_USABLE_PAGES)
 
 
-def test_precision_updates(spark, odd, replay):
+def test_precision_updates(spark, odd, replay, broadcasting):
     hits = f"{odd}/run_hits.parquet"
     output = replay("judgments", lambda judgments, out: search.start_precision_updates(spark, judgments, hits, out))
     assert_matches_sql(search.read_precision(spark, output), odd, streams_sql.JUDGED_PRECISION)
