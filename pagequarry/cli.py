@@ -126,6 +126,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
             settings["help"] = _MODEL_CHOICES[kind].__doc__
         elif kind is Arrivals:
             command.add_argument("--interval", help="keep running, and look for files this often, such as '1 minute'")
+            command.add_argument("--max-bytes-per-batch", type=int, default=Arrivals.max_bytes_per_batch)
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
     if inspect.signature(function).return_annotation is DataFrame:
         command.add_argument("--save", metavar="PATH", help="write all resulting rows as Parquet")
@@ -145,7 +146,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
     for parameter, kind in _parameters(options.function):
         value = getattr(options, parameter.name)
         if kind is Arrivals:
-            value = Arrivals(value, options.interval)
+            value = Arrivals(value, options.interval, options.max_bytes_per_batch)
         elif kind in _MODEL_CHOICES and value is not None:
             value = _MODEL_CHOICES[kind](spark, value)
         arguments[parameter.name] = value

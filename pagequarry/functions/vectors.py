@@ -47,9 +47,11 @@ def l2_norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def l2_normalize(vector: Column) -> Column:
-    """The vector scaled to unit length, as floats. A zero vector stays zero."""
-    return let(vector, lambda own: _divide(own, F.greatest(l2_norm(own), F.lit(MIN_NORM)))).cast("array<float>")
+def l2_normalize(vector: Column, norm: Column | None = None) -> Column:
+    """The vector scaled to unit length, as floats. A zero vector stays zero. Pass its `norm` if that is at hand."""
+    if norm is None:
+        return let(vector, lambda own: l2_normalize(own, l2_norm(own)))
+    return _divide(vector, F.greatest(norm, F.lit(MIN_NORM))).cast("array<float>")
 
 
 def mean_pooling(tokens: Column, mask: Column) -> Column:

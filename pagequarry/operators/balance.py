@@ -1,7 +1,9 @@
 """Joins, rankings and repartitioning that keep tasks even when one key holds much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
@@ -13,7 +15,9 @@ from pagequarry.sources.sizes import fills_cluster, fits_broadcast
 HOT_KEYS = 512
 HOT_KEY_ROWS = 2000
 SAMPLE_SHARE = 0.01
-MIN_SALTS = 32
+# A frequent key gets a salt for every so many rows, which bounds the copies of its entry, but only a few per task.
+ROWS_PER_SALT = 500
+SALTS_PER_TASK = 4
 
 
 def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -78,10 +82,9 @@ def lookup(
     ]
     if fits_broadcast(table):
         entries = F.broadcast(entries)
-    elif hot := _frequent_keys(rows if counted_in is None else counted_in, keys):
-        salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
-        salt = F.when(_key_hash(keys).isin(hot), F.pmod(row_hash(rows), F.lit(salts)).cast("int")).otherwise(0)
-        last_salt = F.when(_key_hash(entry_keys).isin(hot), salts - 1).otherwise(0)
+    elif salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
+        salt = F.pmod(row_hash(rows), _salt_count(keys, salts)).cast("int")
+        last_salt = _salt_count(entry_keys, salts) - 1
         rows = rows.withColumn("_salt", salt)
         entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches.append(F.col("_salt") == F.col("_entry_salt"))
@@ -102,11 +105,19 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return lookup(rows, summary, keys, match_nulls=True)
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys, judged by a sample. They decide where rows go, never which rows match."""
-    counts = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).limit(HOT_KEYS)
-    return [row.key_hash for row in frequent.collect()]
+def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts the most frequent keys need, by their hashes. A sample decides, which affects only the speed."""
+    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
+    sizes = sample.groupBy("key_hash").agg((F.count("*") / SAMPLE_SHARE).alias("rows"))
+    frequent = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).limit(HOT_KEYS).collect()
+    most = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key_hash: min(most, math.ceil(n_rows / ROWS_PER_SALT)) for key_hash, n_rows in frequent}
+
+
+def _salt_count(keys: Sequence[str], salts: Mapping[int, int]) -> Column:
+    counts = F.map_from_arrays(F.lit(np.array(list(salts))), F.lit(np.array(list(salts.values()), np.int32)))
+    # A map is searched entry by entry, so the quicker `isin` keeps ordinary keys away from it.
+    return F.when(_key_hash(keys).isin(*salts), counts[_key_hash(keys)]).otherwise(1)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -96,7 +96,7 @@ def check_result_lists(
     listings = hits.groupBy(*PAIR).agg(F.count("*").alias("times"))
     times = F.col("times")
     pages = (
-        flag_known(listings, texts, "doc_id", "known_page")
+        flag_known(listings, texts, "doc_id", "known_page", counted_in=hits)
         .groupBy("query_id")
         .agg(
             F.sum(times - 1).alias("n_repeated"),

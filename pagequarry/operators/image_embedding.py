@@ -77,7 +77,7 @@ def embed_region_pages(
 
 def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each page's image is 'found', 'missing' or has 'no_path', with the size and digest of those found."""
-    paths = pages.select(F.col("id").alias("image_id"), F.col("image.path").alias("image_path")).distinct()
+    paths = pages.select(F.col("id").alias("image_id"), F.col("image.path").alias("image_path"))
     digests = files.where(F.col("path") != "").select(
         F.col("path").alias("image_path"),
         F.length("content").cast("long").alias("n_bytes"),
@@ -88,7 +88,7 @@ def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("sha256").isNull(), "missing")
         .otherwise("found")
     )
-    resolved = lookup(paths, digests, ["image_path"])
+    resolved = lookup(paths.distinct(), digests, ["image_path"], counted_in=paths)
     return resolved.select("image_id", "image_path", status.alias("status"), "n_bytes", "sha256")
 
 

@@ -26,8 +26,8 @@ Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 ROW_ELEMENTS = 8
 _ELEMENT_BYTES = 4
 
-# Beyond this many tiles per core, a task works through several tiles one after the other.
-MAX_TASKS_PER_CORE = 16
+# Beyond this many tiles, a task works through several of them one after the other.
+MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -141,8 +141,7 @@ def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: Str
         yield from _apply(kernel, *map(pa.Table.from_struct_array, sides))
 
     # Tiles are light to shuffle but heavy to score, so they are dealt out by number instead of being merged by size.
-    tasks = min(n_tiles, MAX_TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+    return rows.repartitionById(min(n_tiles, MAX_TASKS), "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def _apply(kernel: Kernel, queries: pa.Table, pages: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -102,7 +102,10 @@ class JoinEmbedder(TextEmbedder):
 
 @dataclass
 class HashingEmbedder(TextEmbedder):
-    """Signed feature hashing of the tokens (Weinberger et al., 2009): lexical vectors that need no weights."""
+    """Signed feature hashing of the tokens (Weinberger et al., 2009): lexical vectors that need no weights.
+
+    Spark tokenizes. Filling the vectors batch by batch is about twice as fast as with its array functions.
+    """
 
     buckets: int = 384
 

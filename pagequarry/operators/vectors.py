@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.vectors import dot_product, is_usable, l2_norm, l2_normalize, vector_status
-from pagequarry.operators.balance import lookup, spread
+from pagequarry.operators.balance import lookup, spread, store_if_large
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -15,8 +15,10 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
 def check_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Add each embedding's `status` and, where that is 'ok', its `norm` and its `unit_vector`."""
     embedding, is_ok = F.col("embedding"), F.col("status") == "ok"
-    return vectors.withColumn("status", vector_status(embedding, dimensions)).withColumns(
-        {"norm": F.when(is_ok, l2_norm(embedding)), "unit_vector": F.when(is_ok, l2_normalize(embedding))}
+    return (
+        vectors.withColumn("status", vector_status(embedding, dimensions))
+        .withColumn("norm", F.when(is_ok, l2_norm(embedding)))
+        .withColumn("unit_vector", F.when(is_ok, l2_normalize(embedding, F.col("norm"))))
     )
 
 
@@ -29,8 +31,9 @@ def score_pairs(
     """
     query_vectors = queries.select("query_id", F.col("embedding").alias("query_vector"))
     page_vectors = pages.select("doc_id", F.col("embedding").alias("page_vector"))
+    pairs = store_if_large(pairs, "pairs")
     # Pairs of ids take so little room that Spark would leave a great many of them to a single task.
-    joined = lookup(spread(pairs), page_vectors, ["doc_id"], how)
+    joined = lookup(spread(pairs), page_vectors, ["doc_id"], how, counted_in=pairs)
     joined = lookup(joined, query_vectors, ["query_id"], how, counted_in=pairs)
     query_vector, page_vector = F.col("query_vector"), F.col("page_vector")
     product = F.when(query_vector.isNotNull() & page_vector.isNotNull(), dot_product(query_vector, page_vector))

@@ -84,7 +84,7 @@ def test_tiled_top_k(spark, odd):
 
 
 def test_a_task_can_work_through_several_tiles(spark, odd, monkeypatch):
-    monkeypatch.setattr(tiles, "MAX_TASKS_PER_CORE", 1)
+    monkeypatch.setattr(tiles, "MAX_TASKS", 4)
     collection = Collection(spark, odd)
     hits = exact.nearest_pages(collection.query_vectors(), collection.page_vectors(), tiling=SMALL_TILES)
     assert_matches_sql(hits.select(*RANKED_HIT), odd, search_sql.NEAREST_PAGES)
