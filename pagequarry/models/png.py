@@ -13,6 +13,9 @@ _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8))
 _PALETTE = 3
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
+# A few kilobytes can inflate to more pixels than a worker can hold. This is an A0 sheet at 400 dots per inch.
+MAX_PIXELS = 250_000_000
+
 
 class BrokenImage(ValueError):
     """The content is not a complete PNG with valid checksums."""
@@ -73,6 +76,8 @@ def _inflate(content: bytes) -> _Scanlines:
         samples, depths = _COLOUR_TYPES.get(colour, (0, ()))
         if any(methods) or depth not in depths or not width or not height:
             raise BrokenImage("unsupported header")
+        if width * height > MAX_PIXELS:
+            raise BrokenImage("too many pixels")
         stride = 1 + (width * samples * depth + 7) // 8
         inflater = zlib.decompressobj()
         data = inflater.decompress(chunks[b"IDAT"], height * stride + 1)

@@ -101,6 +101,7 @@ def flag_known(
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, like an unordered window but without gathering a group in one task."""
+    rows = store_if_large(rows, "group-rows")
     summary = store_if_large(rows.groupBy(*keys).agg(*aggregates), "group-summary")
     return lookup(rows, summary, keys, match_nulls=True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.numbers import is_finite
-from pagequarry.operators.balance import store_if_large, with_group_summary
+from pagequarry.operators.balance import with_group_summary
 
 
 def histogram(rows: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:
@@ -17,7 +17,7 @@ def histogram(rows: DataFrame, group: str, value: str, bins: int = 20) -> DataFr
     number = F.col(value)
     margin = F.when(F.min(number) == F.max(number), 0.5).otherwise(0.0)
     ranged = with_group_summary(
-        store_if_large(rows.select(group, value).where(is_finite(number)), "histogram-values"),
+        rows.select(group, value).where(is_finite(number)),
         [group],
         (F.min(number) - margin).alias("_start"),
         (F.max(number) + margin).alias("_end"),

@@ -1,5 +1,7 @@
 """Finding mistakes in layout annotations, and seeing what their corrections changed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from pagequarry.sources.tables import REGION_FIELDS
 
 # Bounds on the side of a grid cell, which keep absurd boxes from dividing by zero or by infinity.
 _CELL_SIDE_RANGE = (1e-6, 1e308)
+# Boxes fall into size classes by powers of this number, which puts all that fit a sheet into one class.
+_SIZE_CLASS_BASE = 2.0**14
 
 
 def diagnose_regions(pages: DataFrame) -> DataFrame:
@@ -46,13 +50,14 @@ def overlapping_regions(pages: DataFrame, min_iou: float = 0.05) -> DataFrame:
     if min_iou <= 0:
         raise InputError("min_iou must be above 0")
     boxes = current_regions(pages, ["bbox", "category_id"]).where(is_valid_box(F.col("bbox")))
-    cells = _grid_cells(boxes.withColumns(Box.of(F.col("bbox"))._asdict()).drop("bbox"))
+    cells = _grid_cells(_size_classes(boxes.withColumns(Box.of(F.col("bbox"))._asdict()).drop("bbox"), min_iou))
     a, b = (Box(*(F.col(f"{side}.{name}") for name in Box._fields)) for side in "ab")
     # Two boxes can meet in several cells. They are paired in the one that holds the top left of their intersection.
     is_first_meeting = (F.col("a.starts_x") | F.col("b.starts_x")) & (F.col("a.starts_y") | F.col("b.starts_y"))
     return (
         cells.alias("a")
-        .join(cells.alias("b").hint("merge"), ["image_id", "cell_x", "cell_y"])
+        .join(cells.alias("b").hint("merge"), ["image_id", "size_class", "cell_x", "cell_y"])
+        .where(F.col("a.is_own_class") | F.col("b.is_own_class"))
         .where((F.col("a.position") < F.col("b.position")) & is_first_meeting)
         .select(
             "image_id",
@@ -90,6 +95,18 @@ def last_corrections(pages: DataFrame) -> DataFrame:
     )
 
 
+def _size_classes(regions: DataFrame, min_iou: float) -> DataFrame:
+    """One row per region and size class in which it can have a partner at least as large. Nearly always that is one.
+
+    Each class gets its own grid, so that an absurdly large box cannot make the cells too coarse for the rest.
+    """
+    size = F.log(_SIZE_CLASS_BASE, F.greatest("width", "height"))
+    # A partner's longest side is at most 1 / min_iou times as long. The extra allows for rounding.
+    reach = -math.log(min(min_iou, 1), _SIZE_CLASS_BASE) + 0.001
+    classes = F.posexplode(F.sequence(F.floor(size), F.floor(size + reach))).alias("step", "size_class")
+    return regions.select("*", classes).withColumn("is_own_class", F.col("step") == 0).drop("step")
+
+
 def _grid_cells(regions: DataFrame) -> DataFrame:
     """One row per region and cell that it touches.
 
@@ -100,7 +117,7 @@ def _grid_cells(regions: DataFrame) -> DataFrame:
     shortest, longest = map(F.lit, _CELL_SIDE_RANGE)
 
     def cell_side(extent: Column) -> Column:
-        typical = F.sqrt(F.avg(extent * extent).over(Window.partitionBy("image_id")))
+        typical = F.sqrt(F.avg(extent * extent).over(Window.partitionBy("image_id", "size_class")))
         return F.least(F.greatest(typical * 2, shortest), longest)
 
     cells = regions.withColumns({"side_x": cell_side(box.width), "side_y": cell_side(box.height)})

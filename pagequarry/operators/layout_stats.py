@@ -1,6 +1,6 @@
 """Statistics of layout categories: overall, per page, per journal and by place on the sheet.
 
-Every window here runs over rows that are already aggregated, one per category, journal or grid cell.
+Every window here runs over rows that are already aggregated, and holds at most one row per category.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagequarry.functions.geometry import Box, is_valid_box
 from pagequarry.functions.numbers import finite_or_null, is_finite
 from pagequarry.functions.vectors import array_sum
+from pagequarry.operators.balance import lookup, store_if_large, with_group_summary
 from pagequarry.operators.regions import (
     CATEGORIES,
     annotation_fields,
@@ -20,7 +21,7 @@ from pagequarry.operators.regions import (
 
 def share_of_regions(*within: str) -> Column:
     """A summary row's `num_regions` as a share of all summary rows that agree in the given columns."""
-    return F.col("num_regions") / _total_regions(*within)
+    return F.col("num_regions") / F.sum("num_regions").over(Window.partitionBy(*within))
 
 
 def category_stats(regions: DataFrame) -> DataFrame:
@@ -75,8 +76,11 @@ def journal_mix(pages: DataFrame) -> DataFrame:
         F.count("*").alias("num_pages"),
         F.try_divide(F.sum("area_sum"), F.sum("areas")).alias("avg_area"),
     )
-    overall_share = _total_regions("category_id") / _total_regions()
-    return mix.withColumn("ratio", share_of_regions("journal")).withColumn("lift", F.col("ratio") / overall_share)
+    mix = store_if_large(mix, "journal-mix")
+    totals = mix.groupBy("category_id").agg(F.sum("num_regions").alias("num_regions"))
+    overall = totals.select("category_id", share_of_regions().alias("overall"))
+    shares = lookup(mix.withColumn("ratio", share_of_regions("journal")), overall, ["category_id"], match_nulls=True)
+    return shares.withColumn("lift", F.col("ratio") / F.col("overall")).drop("overall")
 
 
 def category_pairs(pages: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def category_pairs(pages: DataFrame) -> DataFrame:
 def position_heatmap(pages: DataFrame, cell_size: float = 50.0) -> DataFrame:
     """Current regions per category and grid cell of their centre, with each cell's share of the category."""
     box = Box.of(F.col("bbox"))
-    return (
+    cells = (
         current_regions(pages, ["bbox", "category_id"])
         .where(is_valid_box(F.col("bbox")))
         .groupBy(
@@ -112,12 +116,9 @@ def position_heatmap(pages: DataFrame, cell_size: float = 50.0) -> DataFrame:
             F.floor((box.y + box.height / 2) / cell_size).alias("cell_y"),
         )
         .agg(F.count("*").alias("num_regions"))
-        .withColumn("share", share_of_regions("category_id"))
     )
-
-
-def _total_regions(*within: str) -> Column:
-    return F.sum("num_regions").over(Window.partitionBy(*within))
+    totalled = with_group_summary(cells, ["category_id"], F.sum("num_regions").alias("total"))
+    return totalled.withColumn("share", F.col("num_regions") / F.col("total")).drop("total")
 
 
 def _largest_first(categories: DataFrame) -> DataFrame:

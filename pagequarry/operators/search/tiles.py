@@ -29,6 +29,9 @@ _ELEMENT_BYTES = 4
 # Beyond this many tiles, a task works through several of them one after the other.
 MAX_TASKS = 100_000
 
+# Results go back to Spark in batches of this size, since each must fit in its off-heap memory whole.
+_ROWS_PER_BATCH = 20_000
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -136,18 +139,21 @@ def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: Str
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(list(batches))
-        sides = [tile[side].drop_null().combine_chunks() for side in ("query", "page")]
-        yield from _apply(kernel, *map(pa.Table.from_struct_array, sides))
+        yield from _apply(kernel, *_split_tile(batches))
 
     # Tiles are light to shuffle but heavy to score, so they are dealt out by number instead of being merged by size.
     return rows.repartitionById(min(n_tiles, MAX_TASKS), "tile").groupBy("tile").applyInArrow(run, schema)
 
 
+def _split_tile(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
+    tile = pa.Table.from_batches(list(batches))
+    return [pa.Table.from_struct_array(tile[side].drop_null().combine_chunks()) for side in ("query", "page")]
+
+
 def _apply(kernel: Kernel, queries: pa.Table, pages: pa.Table) -> Iterator[pa.RecordBatch]:
     if queries.num_rows and pages.num_rows:
         for result in kernel(queries, pages.sort_by("doc_id")):
-            yield from result.to_batches()
+            yield from result.to_batches(_ROWS_PER_BATCH)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:

@@ -2,11 +2,12 @@
 
 import pytest
 
-from pagequarry.operators.layout_quality import last_corrections
+from pagequarry.operators.layout_quality import last_corrections, overlapping_regions
 from pagequarry.operators.reading_order import order_regions
+from pagequarry.queries import layout_sql
 from pagequarry.sources.tables import read_layout_pages
 from tests.support.awkward import page, region, write_table
-from tests.support.checks import physical_plan, rows_of
+from tests.support.checks import assert_matches_sql, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -36,3 +37,10 @@ def test_a_correction_is_compared_with_the_version_just_before_it(deliver):
     previous, uncorrected = page(1, [kept, dropped, region()], day=2), page(2, [kept])
     pages = deliver(current, page(1, [], day=1), current, previous, uncorrected, uncorrected)
     assert rows_of(last_corrections(pages)) == [(1, current[-1], 1, 1, 2)]
+
+
+def test_overlaps_are_found_once_among_boxes_of_every_size(deliver, tmp_path):
+    nested = [region((0, 0, 1.7**power, 1.3**power)) for power in range(-40, 60)]
+    overlaps = overlapping_regions(deliver(page(1, nested)))
+    assert overlaps.count() == 99 + 98 + 97
+    assert_matches_sql(overlaps, tmp_path, layout_sql.OVERLAPPING_REGIONS)

@@ -30,6 +30,7 @@ def test_png_decodes_what_was_encoded(image_format, height, width, filters):
 
 
 def test_png_rejects_every_cut_and_every_flipped_byte():
+    # The image and the damage are made up for the test.
     whole = encode_png(np.arange(12).reshape(3, 4))
     for place in range(len(whole)):
         for damaged in (whole[:place], whole[:place] + bytes([whole[place] ^ 0x10]) + whole[place + 1 :]):
@@ -55,6 +56,13 @@ def test_png_rejects_bad_pixel_data_in_sound_chunks(size, data):
         png.decode(SIGNATURE + header + chunk(b"IDAT", data) + chunk(b"IEND", b""))
 
 
+def test_png_refuses_a_small_file_that_would_inflate_to_a_huge_image():
+    # Made up for the test: a sound, blank image of 20,000 by 20,000 pixels.
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 1, 0, 0, 0, 0))
+    with pytest.raises(png.BrokenImage, match="too many pixels"):
+        png.decode(SIGNATURE + header + chunk(b"IDAT", zlib.compress(bytes(20_000 * 2501))) + chunk(b"IEND", b""))
+
+
 def test_fit_only_scales_down():
     shapes = [pixels.fit(np.zeros((*size, 3), np.uint8), 1000).shape for size in ((600, 800), (400, 1062), (2000, 1))]
     assert shapes == [(600, 800, 3), (376, 999, 3), (1000, 1, 3)]

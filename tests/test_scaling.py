@@ -68,7 +68,8 @@ def test_long_result_lists_are_checked_in_stretches(spark, odd):
 
 def test_a_page_of_forty_thousand_boxes_is_not_compared_pair_by_pair(spark, tmp_path):
     boxes = [awkward.region((3 * x, 3 * y, 2, 2)) for x in range(200) for y in range(200)]
-    crowded = awkward.page(1, [*boxes, boxes[5], awkward.region((0, 0, 600, 600))])
+    whole_sheet, absurd = awkward.region((0, 0, 600, 600)), awkward.region((-1e9, -1e9, 3e9, 3e9))
+    crowded = awkward.page(1, [*boxes, boxes[5], whole_sheet, absurd])
     awkward.write_table(tmp_path, "layout_pages", [crowded])
     assert rows_of(overlapping_regions(Collection(spark, str(tmp_path)).layout_pages())) == [(1, 6, 40_001, 1, 1, 1.0)]
 

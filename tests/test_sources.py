@@ -49,6 +49,7 @@ def test_every_missing_column_is_named(spark, odd):
 
 
 def test_unreadable_input_is_an_error(spark, tmp_path):
+    # A corrupt file, made up for the test.
     (tmp_path / "broken.parquet").write_text("not Parquet at all")
     for name in ("broken.parquet", "absent"):
         with pytest.raises(InputError, match="cannot read"):
