@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pagequarry.arrays import to_lists
 from pagequarry.errors import InputError
 from pagequarry.operators.relevance import relevant_pairs
 from pagequarry.operators.search import approximate, exact, scoring, tiles
@@ -134,6 +135,17 @@ def test_tiled_keyword_search(spark, tmp_path):
     assert_matches_sql(hits.select("query_id", "rank", "doc_id", "score"), tmp_path, search_sql.BM25_HITS)
 
 
+def test_hits_from_large_and_small_cells_are_merged(spark):
+    pages, queries = topical_vectors(4000, seed=1), topical_vectors(50, seed=2)
+    cells = np.where(np.arange(4000) % 4, 1, np.arange(4000) // 100).astype(np.int32)
+    placed = pa.table({"doc_id": np.arange(4000), "embedding": to_lists(pages), "cell": cells})
+    index = approximate.VectorIndex(topical_vectors(40, seed=3), np.bincount(cells), spark.createDataFrame(placed))
+    asked = spark.createDataFrame(pa.table({"query_id": np.arange(50), "embedding": to_lists(queries)}))
+    hits = approximate.search_index(asked, index, 10, probes=40).orderBy("query_id", "rank")
+    expected = np.argsort(-queries.astype(float) @ pages.astype(float).T, axis=1)[:, :10]
+    assert [doc_id for _, doc_id, _, _ in rows_of(hits)] == expected.ravel().tolist()
+
+
 def test_probing_every_cell_is_exact(spark, odd):
     queries, pages = Collection(spark, odd).usable_vectors(64)
     index = approximate.build_index(pages)
