@@ -68,9 +68,11 @@ def count_pairs_by_similarity(
     def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
         counts = np.zeros(len(places) + 1, np.int64)
         for _, scores in InnerProducts(query_block, page_block).pieces():
-            steps = np.floor(scores.astype(np.float64) * steps_per_unit)
-            reached = np.fmin(np.fmax(steps + steps_per_unit + 1, 0), len(places))
-            counts += np.bincount(reached.astype(np.intp).ravel(), minlength=len(counts))
+            # Scores below the lowest threshold, and NaN, fall into an extra first bin.
+            steps = scores.ravel() * np.float64(steps_per_unit)
+            np.fmax(steps, places[0] - 1, out=steps)
+            np.minimum(steps, places[-1], out=steps)
+            counts += np.bincount(np.floor(steps, out=steps).astype(np.intp) - (places[0] - 1), minlength=len(counts))
         yield pa.table({"place": places, "n_pairs": counts[:0:-1].cumsum()[::-1]})
 
     schema = StructType().add("place", IntegerType()).add("n_pairs", LongType())

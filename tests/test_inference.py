@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.ocr import OcrEngine, count_outcomes, recognise_pages
-from pagequarry.operators.text_embedding import EncoderEmbedder
+from pagequarry.operators.text_embedding import EncoderEmbedder, embed_whole_pages, word_vector_embedder
 from pagequarry.plans import embedding, ocr, retrieval, storage
 from pagequarry.queries import pretrained
+from pagequarry.queries.collection import Collection
 from pagequarry.sources.tables import read_scans
 from tests.support import awkward, models
 from tests.support.checks import assert_same_rows, rows_of
@@ -110,6 +111,12 @@ def test_a_text_on_many_pages_is_encoded_once(spark, diary):
     assert diary.entries("text") == ["same", "x"]
 
 
+def test_whole_pages_get_the_same_vectors_if_the_vocabulary_is_too_large_to_broadcast(spark, odd):
+    collection = Collection(spark, odd)
+    embedders = collection.text_embedder(), word_vector_embedder(collection.token_vectors(), max_broadcast=0)
+    assert_same_rows(*(rows_of(embed_whole_pages(collection.page_texts(), embedder)) for embedder in embedders))
+
+
 def test_a_refresh_encodes_only_what_changed(spark, tmp_path, diary):
     long_text = "word " * 200
     old = [("same", "one"), ("tail", long_text), ("changed", "two"), ("blanked", "three"), ("unmentioned", "four")]
