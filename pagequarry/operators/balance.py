@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import AtomicType, BinaryType
 
 from pagequarry.sources.scratch import materialize
-from pagequarry.sources.sizes import fills_cluster, fits_broadcast
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
 # A shuffled lookup splits its most frequent keys. Any other key has few rows, or at most 1 / HOT_KEYS of them all.
 HOT_KEYS = 512
@@ -36,12 +36,13 @@ def store_if_large(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark cannot foresee how few rows a filter or an aggregate leaves, and would shuffle whatever is joined to them.
     """
-    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+    return rows if is_cheap(rows) else materialize(rows, purpose)
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows evenly and is the same in a retried task. Vectors and images are not hashed."""
-    return F.xxhash64(*(field.name for field in rows.schema if not isinstance(field.dataType, (ArrayType, BinaryType))))
+    """A number that scatters rows evenly and is the same in a retried task. Images and nested values are skipped."""
+    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return F.xxhash64(*(field.name for field in plain if field.dataType != BinaryType()))
 
 
 def top_per_group(
@@ -70,8 +71,9 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`, which may have a great many.
 
-    A table within Spark's broadcast limit is broadcast, which gathers no key in one task. With a larger one, the rows
-    of frequent keys are salted over many tasks, each of which gets a copy of those keys' entries.
+    A table whose rows measure within Spark's broadcast limit is broadcast, which gathers no key in one task. Any other
+    is shuffled, and the rows of frequent keys are salted over many tasks, each of which gets a copy of their entries.
+    Measuring computes the table, so the output of a model should be stored first.
     `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups.
     """
     entry_keys = [f"_entry_{key}" for key in keys]
@@ -81,14 +83,15 @@ def lookup(
         for key, entry in zip(keys, entry_keys)
     ]
     if fits_broadcast(table):
-        entries = F.broadcast(entries)
-    elif salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
+        return rows.join(F.broadcast(entries), matches, how).drop(*entry_keys)
+    if salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
         salt = F.pmod(row_hash(rows), _salt_count(keys, salts)).cast("int")
         last_salt = _salt_count(entry_keys, salts) - 1
         rows = rows.withColumn("_salt", salt)
         entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches.append(F.col("_salt") == F.col("_entry_salt"))
-    return rows.join(entries, matches, how).drop(*entry_keys, "_salt", "_entry_salt")
+    # The hint keeps Spark from broadcasting either side on the strength of its compressed size.
+    return rows.join(entries.hint("merge"), matches, how).drop(*entry_keys, "_salt", "_entry_salt")
 
 
 def flag_known(

@@ -15,7 +15,7 @@ from pagequarry.models.interfaces import ImageDecoder, ImageEncoder, once_per_wo
 from pagequarry.operators.balance import lookup, spread, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
-from pagequarry.sources.sizes import fills_cluster, fits_broadcast
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def embed_region_pages(
     labelled = regions.select("image_id", "category_id", "image_path").where(F.col("image_path") != "")
     images = files.select(F.col("path").alias("image_path"), "content")
     wanted = _worth_encoding(images, labelled.select("image_path").distinct())
-    vectors = embedder.embed(wanted, tasks or tasks_for(files))
+    vectors = materialize(embedder.embed(wanted, tasks or tasks_for(files)), "image-vectors")
     return lookup(labelled.distinct(), vectors, ["image_path"], "inner", counted_in=labelled).select(
         F.col("image_id").cast("string"), "category_id", "image_path", F.col("embedding").alias("image_embedding")
     )
@@ -94,7 +94,7 @@ def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
 
 def _worth_encoding(images: DataFrame, paths: DataFrame) -> DataFrame:
     """The images with the given paths, and a few others if that spares a large collection from being shuffled."""
-    if fits_broadcast(paths) or not fills_cluster(images):
+    if is_cheap(paths) or not fills_cluster(images):
         return images.join(paths, "image_path", "left_semi")
     unused = materialize(images.select("image_path").join(paths, "image_path", "left_anti"), "unused-images")
     if fits_broadcast(unused) or unused.count() > MAX_WASTED_SHARE * images.count():

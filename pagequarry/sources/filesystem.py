@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """The folder that Hadoop sets aside for temporary data on the default file system."""
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a plain file, rather than a folder or nothing, is at `path`."""
     system, location = _resolve(spark, path)

@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from pagequarry.errors import OutputError
 from pagequarry.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
@@ -23,11 +23,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and return them as a written table, for results that several later steps read."""
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+    """Compute `rows` once and return them as a written table, for results that several later steps read.
+
+    A `lasting` table outlives any block of `short_lived_tables` that it is made in.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -46,12 +50,25 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             filesystem.discard_temporary_folder(spark, folder)
 
 
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Like `short_lived_tables`, and Spark also drops the shuffle files of each step as soon as its table is written.
+
+    A job of many steps then needs room for its largest shuffle rather than for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with short_lived_tables(spark):
+            yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on one machine may leave it unset, and then uses Hadoop's work folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise OutputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagequarry-"))
-    return context.getCheckpointDir()
+    return folder or filesystem.work_folder(spark)

@@ -1,30 +1,70 @@
-"""How large a table is, by Spark's own estimate, which costs no job. Sizes choose a plan, never a result."""
+"""How large a table is. Sizes choose a plan, never a result.
 
-from pyspark.sql import DataFrame
+The size of a table's files costs no job, but says little about its rows, which may be compressed a thousandfold or be
+made by a model. It decides only how much effort a table deserves. A broadcast rests on the measured size of the rows.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# Spark gives every value of a row a slot of this many bytes, besides the bytes of a string or a list.
+_SLOT_BYTES = 8
 
 
 def source_bytes(table: DataFrame) -> int:
     """The total size of the files, or other sources, that the table is made from."""
-    sources = _plan(table).collectLeaves()
-    return sum(_estimated_bytes(sources.apply(place)) for place in range(sources.size()))
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, or all that it is made from, is within spark.sql.autoBroadcastJoinThreshold."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(_plan(table)) <= limit or source_bytes(table) <= limit
+def is_cheap(table: DataFrame) -> bool:
+    """Whether the table is made from so little that computing it twice costs less than storing it."""
+    return source_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def fills_cluster(table: DataFrame) -> bool:
     """Whether scanning the table gives every core a task, because it has enough bytes or enough files."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return source_bytes(table) >= cores * spark._jconf.filesMaxPartitionBytes() or len(table.inputFiles()) >= cores
+    task_bytes = _setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    return source_bytes(table) >= cores * task_bytes or len(table.inputFiles()) >= cores
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of all rows. This runs a job."""
+    sizes = (_value_bytes(table[place], field.dataType) for place, field in enumerate(table.schema))
+    return table.agg(F.sum(sum(sizes, F.lit(_SLOT_BYTES)))).collect()[0][0] or 0
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows measure at most spark.sql.autoBroadcastJoinThreshold. A costly table is assumed not to."""
+    return is_cheap(table) and measured_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor; negative if broadcasts are off."""
+    return _setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def _plan(table: DataFrame):
-    return table._jdf.queryExecution().optimizedPlan()
+def _setting_in_bytes(spark: SparkSession, setting: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(setting).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _value_bytes(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, slot, lambda total, element: total + _value_bytes(element, kind.elementType))
+    else:
+        return slot
+    return slot + F.coalesce(content, F.lit(0))

@@ -13,7 +13,7 @@ from pagequarry.plans.embedding import embed_pages
 from pagequarry.sources.datasets import finished_at, write_parquet
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.keyed_table import KeyedTable
-from pagequarry.sources.sizes import fits_broadcast
+from pagequarry.sources.sizes import is_cheap
 from pagequarry.sources.tables import read_hits, read_page_vectors, read_query_vectors
 from pagequarry.streaming.arrivals import (
     JUDGMENTS,
@@ -106,7 +106,7 @@ def start_precision_updates(
 
     hits = spark.read.parquet(listed)
     verdicts = judgments.read(spark, JUDGMENTS).withColumnRenamed("corpus_id", "doc_id").dropna()
-    if not fits_broadcast(hits):
+    if not is_cheap(hits):
         verdicts = without_nearby_copies(verdicts, verdicts.columns)
     changes = _precision(verdicts.join(hits, PAIR), k)
     return judgments.start(changes, output, lambda rows, batch_id: table.upsert(rows, version=batch_id + 1), "update")
