@@ -48,9 +48,9 @@ def enclose(documents: DataFrame, **columns: Column) -> DataFrame:
 
 def disclose(rows: DataFrame, **added: Column) -> DataFrame:
     """Undo `enclose`, and add columns in place of any that have the same names."""
-    kept = (name for name in rows.schema["document"].dataType.names if name.lower() not in added)
+    own = {name.lower(): F.col("document")[name].alias(name) for name in rows.schema["document"].dataType.names}
     finished = rows.select("document", *(value.alias(name) for name, value in added.items()))
-    return finished.select(*(F.col("document")[name].alias(name) for name in kept), *added)
+    return finished.select(*(own | {name: F.col(name) for name in added}).values())
 
 
 def unit_hash(*columns: Column | str) -> Column:

@@ -3,14 +3,29 @@
 Texts, spans and token ids are reported as counts and digests, so that the results of two runs are easy to compare.
 """
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.llm.byte_bpe import ByteBpe
+from pagequarry.llm.embedding_dedup import near_duplicate_vectors
+from pagequarry.llm.language_id import learn_languages
 from pagequarry.llm.mixing import mix_sources
+from pagequarry.llm.neighbour_index import build_neighbour_index
 from pagequarry.llm.simhash import near_duplicate_groups
 from pagequarry.llm.substring_dedup import remove_repeated_passages
 from pagequarry.llm.suffix_dedup import remove_repeated_bytes
-from pagequarry.llm.tables import read_documents
+from pagequarry.llm.tables import read_documents, read_embeddings, read_labels, read_vocabulary
+from pagequarry.llm.token_records import read_token_records, write_token_records
+from pagequarry.llm.toxicity import learn_toxicity
+from pagequarry.operators.balance import spread
+from pagequarry.sources.scratch import scratch_folder
+
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +43,41 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is held out."""
+    documents, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
+    model = learn_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = spread(documents).select("doc_id", held_out.alias("held_out"), model.rating().score.alias("score"))
+    return scored.fillna({"held_out": False}).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of byte-level tokens of each document, with digests of its ids and of what they decode to."""
+    codec = ByteBpe(read_vocabulary(spark, BYTE_VOCABULARY, tokenizer_dir))
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array((sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists), pa.string())
+
+    documents = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    return documents.select("doc_id", codec.encode().alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_records_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum in a token stream, as read back from its record files."""
+    folder = scratch_folder(spark, "token-records")
+    tokenizer = read_vocabulary(spark, WORD_VOCABULARY, tokenizer_dir)
+    write_token_records(read_documents(spark, data_dir), folder, tokenizer, END_ID)
+    n_tokens = (F.octet_length("tokens") / 4).cast("long")
+    records = read_token_records(spark, folder)
+    return records.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of about the same size, in which each source's share follows the square root of its size."""
     return mix_sources(read_documents(spark, data_dir, "source"))
@@ -46,5 +96,31 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95, and the least id that such links lead to."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors, as the index finds them, for each vector whose id is divisible by 100."""
+    vectors = read_embeddings(spark, data_dir)
+    return build_neighbour_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is held out."""
+    documents, held_out = read_documents(spark, data_dir, "lang"), _in_fold(2, of=4)
+    language = learn_languages(documents.where(~held_out)).identify().alias("language")
+    identified = spread(documents.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), language)
+    return identified.fillna({"held_out": False}).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Null for a row without an id, which is then neither learned from nor held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
 def _single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))

@@ -1,7 +1,12 @@
-"""Readers for a folder that holds each table as <name>.parquet."""
+"""Readers for a folder that holds each table as <name>.parquet, and for the files of tokenizers."""
+
+import os
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagequarry.errors import InputError
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.tables import read_columns, read_table
 
@@ -19,3 +24,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors: vec_id, embedding."""
     return read_columns(spark, join(data_dir, "embeddings.parquet"), "vec_id", "embedding")
+
+
+def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from a local folder or a URI that defaults to the environment variable TOKENIZER_DIR."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InputError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    if not urlsplit(str(folder)).scheme:
+        return Path(folder, name).read_bytes()
+    return bytes(spark.read.format("binaryFile").load(join(folder, name)).first().content)

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -70,3 +71,16 @@ def odd_rows():
         (2015, "é" * 150),
         (2016, "ê" + "é" * 70 + "è"),
     ]
+
+
+def vectors_of(spark, rows):
+    """Rows of vec_id and embedding."""
+    columns = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
+    arrays = [pa.array([row[place] for row in rows], kind) for place, kind in enumerate(columns.values())]
+    return spark.createDataFrame(pa.table(arrays, list(columns)))
+
+
+def faulty_vectors(dimensions):
+    """Vectors without a direction, two of each kind."""
+    faults = [[value] + [1.0] * (dimensions - 1) for value in (None, math.nan, math.inf, -math.inf)]
+    return list(enumerate([None, [], [0.0] * dimensions, *faults] * 2, start=100_000))
