@@ -40,7 +40,7 @@ def ranges(lengths: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def first_equal(values: np.ndarray) -> np.ndarray:
+def first_equal(values: np.ndarray | pa.Array) -> np.ndarray:
     """For each value, the place of its first occurrence."""
     codes = pa.array(values).dictionary_encode().indices.to_numpy()
     return run_starts(np.maximum.accumulate(codes))[codes]

@@ -6,7 +6,7 @@ a suffix belongs to the part of its minimizer, the least hash of the shorter str
 Consecutive suffixes mostly share a minimizer, and travel together as one piece of text.
 
 1. A piece whose minimizer occurs nowhere else is a part of its own, with nothing to compare, and stays where it is.
-2. The other pieces are shuffled by minimizer, equal pieces as one, and their suffixes are sorted.
+2. The other pieces are shuffled by minimizer, and the suffixes of the distinct ones are sorted.
 3. Every suffix of those pieces starts a repeat, except the ones that the sort finds to come first.
 """
 
@@ -24,6 +24,7 @@ from pagequarry.errors import InputError
 from pagequarry.llm.batches import (
     MEGABYTE,
     bytes_of,
+    first_equal,
     offsets_of,
     ranges,
     run_starts,
@@ -79,7 +80,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
     with sparing_disk(documents.sparkSession):
         pieces = materialize(_shared_pieces(_sections(texts, min_bytes), min_bytes), "pieces")
         firsts = map_groups(
-            _distinct_parts(pieces, min_bytes),
+            _bounded_parts(pieces, min_bytes),
             "minimizer",
             partial(_first_suffixes, min_bytes=min_bytes),
             "doc_id long, variant long, start int, end int",
@@ -183,20 +184,17 @@ def _wanted_pieces(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordB
         )
 
 
-def _distinct_parts(pieces: DataFrame, min_bytes: int) -> DataFrame:
-    """The earliest of each set of equal pieces, with a bounded number of them to each minimizer."""
+def _bounded_parts(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """The pieces, with those of crowded minimizers replaced by their distinct suffixes, each under its own hash."""
     crowded = pieces.groupBy("minimizer").count().where(F.col("count") > MAX_PIECES)
-    crowded = materialize(crowded, "crowded-minimizers")
-    if crowded.isEmpty():
-        return _earliest_copies(pieces)
-    distinct = flag_known(_earliest_copies(pieces), crowded, "minimizer", "is_crowded", counted_in=pieces)
+    flagged = flag_known(pieces, materialize(crowded, "crowded-minimizers"), "minimizer", "is_crowded")
     skipped = F.explode(F.sequence(F.lit(0), F.octet_length("content") - min_bytes))
     suffix = F.substring("content", F.col("skipped") + 1, min_bytes)
-    singles = distinct.where("is_crowded").withColumn("skipped", skipped)
-    singles = singles.withColumns(
-        {"minimizer": F.xxhash64(suffix), "content": suffix, "start": F.col("start") + F.col("skipped")}
+    singles = _earliest_copies(flagged.where("is_crowded")).withColumn("skipped", skipped)
+    singles = _earliest_copies(
+        singles.withColumns({"minimizer": F.xxhash64(suffix), "content": suffix, "start": F.expr("start + skipped")})
     )
-    return distinct.where(~F.col("is_crowded")).drop("is_crowded").unionByName(_earliest_copies(singles))
+    return flagged.where("not is_crowded").select(*singles.columns).union(singles)
 
 
 def _earliest_copies(pieces: DataFrame) -> DataFrame:
@@ -208,6 +206,7 @@ def _first_suffixes(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Recor
     """The ranges of suffixes that no earlier suffix of these pieces agrees with for `min_bytes` bytes."""
     # In corpus order, so that the stable sort puts the earliest of equal suffixes first.
     pieces = pieces.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+    pieces = pieces.filter(first_equal(pieces["content"]) == np.arange(len(pieces)))
     data, offsets = bytes_of(pieces["content"])
     suffixes = sort_suffixes(data, ranges(np.diff(offsets) - min_bytes + 1, offsets[:-1]), min_bytes)
     is_first = np.zeros(len(data), bool)
