@@ -17,7 +17,7 @@ from pagequarry.llm.tokenizing import CachingTokenizer
 from tests.llm.corpora import documents_of, odd_rows, patchwork, with_clashing_columns
 from tests.support.checks import assert_same_rows, rows_of, stored
 
-FRAGMENTS = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0aΣİ0.'́😀\0", "'ll", "The", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0aZßÉŉΣİ0.'́😀\0", "'ll", "The", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
