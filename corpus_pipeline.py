@@ -47,9 +47,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token_ids, n_tokens and whether they decode to it again. A null text has no tokens."""
     codec = ByteBpe(read_vocabulary(spark, BYTE_VOCABULARY))
-    encoded = spread(docs).withColumn("token_ids", codec.encode())
-    round_trips = codec.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("text")
+    encoded = enclose(spread(docs), trip=codec.round_trip())
+    round_trips = F.col("trip.decoded") == F.coalesce("document.text", F.lit("")).cast("binary")
+    n_tokens = F.size("trip.token_ids").cast("long")
+    return disclose(encoded, token_ids=F.col("trip.token_ids"), n_tokens=n_tokens, round_trips=round_trips).drop("text")
 
 
 STAGES = [

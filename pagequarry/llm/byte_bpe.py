@@ -44,6 +44,15 @@ class ByteBpe:
         """The token ids of each whole `text`, without special tokens. A null or empty text has none."""
         return map_texts(lambda texts: self.vocabulary().encode(texts), "array<int>", REPLAY_BYTES)
 
+    def round_trip(self) -> Column:
+        """The `token_ids` of each text and the bytes that they are `decoded` to, from a single pass through Python."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = self.vocabulary().encode(texts)
+            return pa.StructArray.from_arrays([token_ids, self.vocabulary().decode(token_ids)], ["token_ids", "decoded"])
+
+        return map_texts(there_and_back, "token_ids array<int>, decoded binary", REPLAY_BYTES)
+
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or an unknown id."""
         ship_library(SparkSession.active())

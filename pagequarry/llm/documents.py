@@ -20,9 +20,10 @@ def map_texts(transform: Callable[[pa.Array], pa.Array], return_type: str, slice
     ship_library(SparkSession.active())
 
     @F.arrow_udf(return_type)
-    def per_text(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([transform(texts[part]) for part in text_slices(texts, slice_bytes)])
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield transform(texts[part].fill_null(""))
 
     # Marked nondeterministic so that a later filter on the value can never make Spark compute it twice.
     return per_text.asNondeterministic()("text")

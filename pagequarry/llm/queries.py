@@ -3,6 +3,7 @@
 Texts, spans and token ids are reported as counts and digests, so that the results of two runs are easy to compare.
 """
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -55,17 +56,15 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """The number of byte-level tokens of each document, with digests of its ids and of what they decode to."""
     codec = ByteBpe(read_vocabulary(spark, BYTE_VOCABULARY, tokenizer_dir))
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array((sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists), pa.string())
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for trips in batches:
+            pairs = ((ids.values.to_numpy().astype("<u4"), decoded.as_py()) for ids, decoded in zip(*trips.flatten()))
+            rows = ((len(ids), sha256(ids).hexdigest(), sha256(decoded).hexdigest()) for ids, decoded in pairs)
+            yield pa.array(rows, pa.struct({"n_tokens": "int64", "ids_sha256": "string", "decoded_sha256": "string"}))
 
     documents = spread(read_documents(spark, data_dir).select("doc_id", "text"))
-    return documents.select("doc_id", codec.encode().alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    return documents.select("doc_id", summarize(codec.round_trip()).alias("summary")).select("doc_id", "summary.*")
 
 
 def token_records_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
