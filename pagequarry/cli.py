@@ -8,6 +8,7 @@ import sys
 import types
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +60,8 @@ JOBS = (
     reports.export_report,
     reports.export_texts,
     reports.summarize_report,
+    reports.search_report_ids,
+    reports.show_report_hits,
     storage.import_pages,
     storage.export_table,
     storage.list_superseded,
@@ -79,6 +82,7 @@ _MODEL_CHOICES = {
     model_choices.TextEmbedder: model_choices.text_embedder,
     model_choices.ImageEmbedder: model_choices.image_embedder,
 }
+_READ_IMAGES = (model_choices.OcrEngine, model_choices.ImageEmbedder, model_choices.ImageDecoder)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -113,7 +117,12 @@ def _add_command(commands, name: str, function: Callable) -> None:
     description = inspect.getdoc(function)
     command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     command.set_defaults(function=function)
+    if any(kind in _READ_IMAGES for _, kind in _parameters(function)):
+        command.add_argument("--decoder", type=model_choices.image_decoder, help=model_choices.image_decoder.__doc__)
     for parameter, kind in _parameters(function):
+        if kind == model_choices.ImageDecoder:
+            command.set_defaults(decoder=parameter.default)
+            continue
         required = parameter.default is parameter.empty
         settings = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
         if kind is bool:
@@ -149,6 +158,8 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
             value = Arrivals(value, options.interval, options.max_bytes_per_batch)
         elif kind in _MODEL_CHOICES and value is not None:
             value = _MODEL_CHOICES[kind](spark, value)
+            if kind in _READ_IMAGES and options.decoder:
+                value = replace(value, decode=options.decoder)
         arguments[parameter.name] = value
     return arguments
 

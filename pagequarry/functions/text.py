@@ -34,11 +34,11 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & text.rlike(f"[^{_WHITESPACE_CLASS}]")
 
 
-def clean_text(text: Column, min_chars: int = MIN_TEXT_CHARS, max_chars: int = MAX_TEXT_CHARS) -> Column:
+def clean_text(text: Column, min_chars: int = MIN_TEXT_CHARS, max_chars: int | None = MAX_TEXT_CHARS) -> Column:
     """Collapse and strip white space, then blank out fragments and cut long text. Never null."""
     collapsed = F.trim(F.regexp_replace(_or_empty(text), f"[{_WHITESPACE_CLASS}]+", " "))
     # One match applies both limits, where a CASE expression would collapse the text twice.
-    return F.regexp_extract(collapsed, f"(?s)^.{{{min_chars},{max_chars}}}", 0)
+    return F.regexp_extract(collapsed, f"(?s)^.{{{min_chars},{max_chars or ''}}}", 0)
 
 
 def join_ocr_lines(lines: Column) -> Column:
@@ -46,16 +46,21 @@ def join_ocr_lines(lines: Column) -> Column:
     return F.concat_ws(" ", lines)
 
 
-def prepare_embedding_text(text: Column, max_chars: int = MAX_ENCODER_CHARS) -> Column:
+def prepare_embedding_text(text: Column, max_chars: int | None = MAX_ENCODER_CHARS) -> Column:
     """What an encoder is given: the text, unstripped, up to its input limit. Null for blank text."""
-    return F.when(has_text(text), F.substring(text, 1, max_chars))
+    return F.when(has_text(text), F.substring(text, 1, max_chars) if max_chars else text)
 
 
-def split_passages(text: Column, max_chars: int = MAX_ENCODER_CHARS) -> Column:
-    """The text in runs of at most `max_chars`, cut at white space unless a word is longer than that."""
+def split_passages(text: Column, max_chars: int = MAX_ENCODER_CHARS, max_tokens: int = MAX_ENCODER_TOKENS) -> Column:
+    """The text in runs of at most `max_chars`, cut at white space unless a word is longer than that.
+
+    A run with more than `max_tokens` tokens is cut again before each token that would be one too many.
+    """
     space, visible = f"[{_WHITESPACE_CLASS}]", f"[^{_WHITESPACE_CLASS}]"
     whole_words = rf"{visible}.{{0,{max_chars - 1}}}(?<={visible})(?={space}|\z)"
-    return F.regexp_extract_all(_or_empty(text), F.lit(f"(?s){whole_words}|{visible}{{{max_chars}}}"), 0)
+    runs = F.regexp_extract_all(_or_empty(text), F.lit(f"(?s){whole_words}|{visible}{{{max_chars}}}"), 0)
+    few_tokens = F.lit(rf"(?!\z)[^A-Za-z0-9]*+(?:[A-Za-z0-9]++[^A-Za-z0-9]*+){{0,{max_tokens}}}+")
+    return F.flatten(F.transform(runs, lambda run: F.regexp_extract_all(run, few_tokens, 0)))
 
 
 def tokenize(text: Column) -> Column:

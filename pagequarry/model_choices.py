@@ -8,7 +8,8 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from pagequarry.errors import InputError
-from pagequarry.models import pretrained
+from pagequarry.models import png, pretrained
+from pagequarry.models.interfaces import ImageDecoder
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine, glyph_engine
 from pagequarry.operators.text_embedding import EncoderEmbedder, HashingEmbedder, TextEmbedder, word_vector_embedder
@@ -51,6 +52,13 @@ def image_embedder(spark: SparkSession, choice: str) -> ImageEmbedder:
     )
 
 
+def image_decoder(choice: str) -> ImageDecoder:
+    """png, any (which needs Pillow) or python:MODULE:FUNCTION"""
+    return _choose(
+        choice, png=lambda _: png.decode, any=lambda _: pretrained.decode_any_image, python=pkgutil.resolve_name
+    )
+
+
 def _choose(choice: str, **kinds: Callable[[str], Model]) -> Model:
     kind, _, argument = choice.partition(":")
     if kind not in kinds:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pagequarry.models.pixels import brightness
+from pagequarry.models.pixels import Picture, brightness, every_nth
 
 _TOKEN = re.compile(rb"[a-z0-9]+")
 
@@ -14,7 +14,6 @@ class GlyphRecogniser:
     """Reads pages printed on a grid in a dot-matrix font, by finding the nearest glyph for each cell."""
 
     # Scaling would blur the grid. Instead a dot grows by a pixel for every PIXELS_PER_STEP of the longer side.
-    full_resolution = True
     PIXELS_PER_STEP = 1000
     CELL_HEIGHT, CELL_WIDTH = 12, 8
     DARK_BELOW = 128
@@ -26,10 +25,13 @@ class GlyphRecogniser:
         self.dots = np.asarray(dots, np.float32)[order]
         self.ink = self.dots.sum(axis=1)
 
+    def prepare(self, picture: Picture) -> np.ndarray:
+        """One pixel per dot."""
+        return every_nth(picture, -(-max(picture.width, picture.height) // self.PIXELS_PER_STEP))
+
     def read_lines(self, page: np.ndarray) -> list[str]:
-        step = -(-max(page.shape[:2]) // self.PIXELS_PER_STEP)
-        lines, columns = page.shape[0] // (step * self.CELL_HEIGHT), page.shape[1] // (step * self.CELL_WIDTH)
-        dots = page[: lines * step * self.CELL_HEIGHT : step, : columns * step * self.CELL_WIDTH : step]
+        lines, columns = page.shape[0] // self.CELL_HEIGHT, page.shape[1] // self.CELL_WIDTH
+        dots = page[: lines * self.CELL_HEIGHT, : columns * self.CELL_WIDTH]
         dark = (brightness(dots) < self.DARK_BELOW).reshape(lines, self.CELL_HEIGHT, columns, self.CELL_WIDTH)
 
         # Most cells are blank. In the others, the glyph's dots and the cell's differ except where they are shared.
@@ -62,13 +64,18 @@ class GridEncoder:
     def __init__(self, cells_per_side: int = 8):
         self.cells = np.arange(cells_per_side)
 
-    def encode_images(self, images: Sequence[np.ndarray]) -> np.ndarray:
-        return np.array([self._cell_means(image) for image in images])
+    def prepare(self, picture: Picture) -> np.ndarray:
+        """The mean brightness of each cell."""
+        in_column = self._membership(np.arange(picture.width), picture.width)
+        sums, heights = np.zeros((len(self.cells), len(self.cells))), np.zeros(len(self.cells))
+        for top, band in picture.placed_bands():
+            in_row = self._membership(top + np.arange(len(band)), picture.height)
+            sums += in_row @ brightness(band) @ in_column.T
+            heights += in_row.sum(axis=1)
+        return sums / np.outer(heights, in_column.sum(axis=1)).clip(min=1)
 
-    def _cell_means(self, image: np.ndarray) -> np.ndarray:
-        in_row, in_column = (self._membership(size) for size in image.shape[:2])
-        pixels = np.outer(in_row.sum(axis=1), in_column.sum(axis=1))
-        return (in_row @ brightness(image) @ in_column.T / (255 * pixels.clip(min=1))).ravel()
+    def encode_images(self, images: Sequence[np.ndarray]) -> np.ndarray:
+        return np.reshape(images, (len(images), -1)) / 255
 
-    def _membership(self, size: int) -> np.ndarray:
-        return (np.arange(size) * len(self.cells) // size == self.cells[:, None]).astype(np.float64)
+    def _membership(self, places: np.ndarray, size: int) -> np.ndarray:
+        return (places * len(self.cells) // size == self.cells[:, None]).astype(np.float64)

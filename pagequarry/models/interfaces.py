@@ -8,14 +8,20 @@ from typing import Generic, Protocol, TypeVar
 
 import numpy as np
 
+from pagequarry.models.pixels import Picture, fit
+
 Model = TypeVar("Model")
 
-# Turns an image file into 8-bit RGB pixels of shape (height, width, 3), and raises if it cannot.
-ImageDecoder = Callable[[bytes], np.ndarray]
+# Turns an image file into a picture, or into 8-bit RGB pixels of shape (height, width, 3).
+ImageDecoder = Callable[[bytes], Picture | np.ndarray]
+# What a decoder raises for a file that it cannot read. Anything else fails the job.
+DECODING_ERRORS = (ValueError, OSError, EOFError, SyntaxError)
+# What a model raises if the worker, not the image, is at fault. These fail the job too.
+ENVIRONMENT_ERRORS = (ImportError, MemoryError)
 
 
 class Recogniser(Protocol):
-    """Reads the text of a page. One that sets `full_resolution = True` is given pages that were not scaled down."""
+    """Reads the text of a page, which it is given as `model_input` says."""
 
     def read_lines(self, page: np.ndarray) -> Sequence[str]:
         """The lines of text, in reading order, on 8-bit RGB pixels of shape (height, width, 3)."""
@@ -29,12 +35,25 @@ class TokenEncoder(Protocol):
 
 
 class ImageEncoder(Protocol):
-    """Describes whole images by vectors."""
+    """Describes whole images, which it is given as `model_input` says, by vectors."""
 
     def encode_images(self, images: Sequence[np.ndarray]) -> np.ndarray:
         """One row per image, for 8-bit RGB images of any size."""
 
 
+def open_picture(content: bytes | None, decode: ImageDecoder) -> Picture | None:
+    """The decoded image, or None if there is no file or it is broken."""
+    try:
+        return Picture.of(decode(content)) if content else None
+    except DECODING_ERRORS:
+        return None
+
+
+def model_input(model: Recogniser | ImageEncoder, picture: Picture, max_side: int) -> np.ndarray:
+    """The picture scaled down to `max_side`, unless the model has a method `prepare` to reduce it in its own way."""
+    return model.prepare(picture) if hasattr(model, "prepare") else fit(picture, max_side)
+
+
 @dataclass(frozen=True)
 class WorkerModel(Generic[Model]):
     """A handle that travels with tasks and loads its model at most once in each Python worker."""

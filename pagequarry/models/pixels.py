@@ -1,25 +1,64 @@
-"""Preparing decoded pages for a model."""
+"""Preparing decoded pages for a model, in memory that does not grow with the page."""
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 
-def fit(image: np.ndarray, max_side: int) -> np.ndarray:
+class Picture(NamedTuple):
+    """An image whose `bands` are runs of rows from the top down, as 8-bit RGB of shape (rows, width, 3)."""
+
+    width: int
+    height: int
+    bands: Callable[[], Iterable[np.ndarray]]
+
+    @classmethod
+    def of(cls, image: "Picture | np.ndarray") -> "Picture":
+        """A picture as it is, or pixels that are already in memory as a single band."""
+        return image if isinstance(image, Picture) else cls(image.shape[1], image.shape[0], lambda: [image])
+
+    def placed_bands(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each band with the number of its first row."""
+        top = 0
+        for band in self.bands():
+            yield top, band
+            top += len(band)
+
+
+def fit(image: Picture | np.ndarray, max_side: int) -> np.ndarray:
     """A copy scaled down to at most `max_side` pixels a side, with the size that `fit_dimensions` reports."""
-    height, width = image.shape[:2]
+    width, height, _ = picture = Picture.of(image)
     scale = min(1.0, max_side / max(height, width))
-    return resize(image, max(1, int(width * scale)), max(1, int(height * scale)))
+    return resize(picture, max(1, int(width * scale)), max(1, int(height * scale)))
 
 
-def resize(image: np.ndarray, width: int, height: int) -> np.ndarray:
+def resize(image: Picture | np.ndarray, width: int, height: int) -> np.ndarray:
     """A copy of the given size, in which each pixel is the mean of the source pixels that fall on it."""
-    result = image
-    for axis, size in enumerate((height, width)):
-        if size != image.shape[axis]:
-            starts = np.arange(size) * image.shape[axis] // size
-            spans = np.diff(starts, append=image.shape[axis]).clip(min=1).astype(np.float32)
-            sums = np.add.reduceat(result, starts, axis=axis, dtype=np.float32)
-            result = np.rint(sums / np.expand_dims(spans, (1 - axis, 2)))
-    return np.array(result, np.uint8, order="C")
+    picture = Picture.of(image)
+    if (width, height) == picture[:2]:
+        return np.ascontiguousarray(np.concatenate(list(picture.bands())))
+    lefts = _starts(picture.width, width)
+    tops, row_of = np.unique(_starts(picture.height, height), return_inverse=True)
+    for top, band in picture.placed_bands():
+        if top == 0:
+            sums = np.zeros((len(tops), width, band.shape[2]))
+        first, last = np.searchsorted(tops, [top, top + len(band) - 1], "right") - 1
+        rows = np.add.reduceat(band, (tops[first : last + 1] - top).clip(min=0), dtype=np.uint32)
+        sums[first : last + 1] += np.add.reduceat(rows, lefts, axis=1, dtype=np.float64)
+    areas = np.outer(np.diff(tops, append=picture.height), np.diff(lefts, append=picture.width).clip(min=1))
+    return np.rint(sums / areas[:, :, None]).astype(np.uint8)[row_of]
+
+
+def every_nth(picture: Picture, step: int) -> np.ndarray:
+    """The top-left pixel of each whole square of `step` pixels a side."""
+    columns = slice(0, picture.width // step * step, step)
+    parts = []
+    for top, band in picture.placed_bands():
+        part = band[-top % step :: step, columns]
+        # A view would keep its whole band in memory.
+        parts.append(part if len(band) == picture.height else part.copy())
+    return (parts[0] if len(parts) == 1 else np.concatenate(parts))[: picture.height // step]
 
 
 def brightness(image: np.ndarray) -> np.ndarray:
@@ -34,3 +73,7 @@ def central_square(image: np.ndarray) -> np.ndarray:
     side = min(image.shape[:2])
     top, left = ((size - side) // 2 for size in image.shape[:2])
     return image[top : top + side, left : left + side]
+
+
+def _starts(size: int, parts: int) -> np.ndarray:
+    return np.arange(parts) * size // parts

@@ -1,58 +1,49 @@
-"""A strict decoder for non-interlaced PNG, so that the built-in models need no imaging library."""
+"""A strict decoder for non-interlaced PNG, so that the built-in models need no imaging library.
+
+A few kilobytes can inflate to more pixels than a worker can hold, so a large image is inflated a band at a time.
+"""
 
 import struct
 import zlib
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from pagequarry.models.pixels import Picture
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel and permitted bit depths by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
 _PALETTE = 3
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
-# A few kilobytes can inflate to more pixels than a worker can hold. This is an A0 sheet at 400 dots per inch.
-MAX_PIXELS = 250_000_000
+BAND_PIXELS = 2**23
 
 
 class BrokenImage(ValueError):
     """The content is not a complete PNG with valid checksums."""
 
 
-class _Scanlines(NamedTuple):
+class _File(NamedTuple):
     width: int
+    height: int
     depth: int
     samples: int
     palette: np.ndarray | None
-    filters: np.ndarray
-    rows: np.ndarray
-
+    deflated: bytearray
 
-def measure(content: bytes) -> tuple[int, int]:
-    """The width and height, after checking the whole file."""
-    lines = _inflate(content)
-    return lines.width, len(lines.rows)
 
-
-def decode(content: bytes) -> np.ndarray:
-    """8-bit RGB pixels of shape (height, width, 3). Alpha is dropped, and grey is a read-only view of one channel."""
-    width, depth, samples, palette, filters, rows = _inflate(content)
-    rows = _unfilter(filters, rows, max(1, depth * samples // 8))
-    if depth == 1:
-        rows = np.unpackbits(rows, axis=1)
-    elif depth < 8:
-        shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
-        rows = ((rows[:, :, None] >> shifts) & (2**depth - 1)).reshape(len(rows), -1)
-    else:
-        rows = rows[:, :: depth // 8]
-    pixels = rows[:, : width * samples].reshape(len(rows), width, samples)
-    if palette is not None:
-        return palette[pixels[:, :, 0]]
-    if samples >= 3:
-        return pixels[:, :, :3]
-    return np.broadcast_to(pixels[:, :, :1] * np.uint8(255 // (2 ** min(depth, 8) - 1)), (len(rows), width, 3))
+def decode(content: bytes) -> Picture:
+    """The image, after checking the whole file. Alpha is dropped, and grey is a read-only view of one channel."""
+    try:
+        file = _parse(content)
+        for last_band in _inflate(file):
+            is_only_band = len(last_band) == file.height
+    except (struct.error, zlib.error, OverflowError) as error:
+        raise BrokenImage("cut off or corrupt") from error
+    return Picture(file.width, file.height, lambda: _pixels(file, [last_band] if is_only_band else _inflate(file)))
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
@@ -69,36 +60,66 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _inflate(content: bytes) -> _Scanlines:
-    try:
-        chunks = _chunks(content)
-        width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        samples, depths = _COLOUR_TYPES.get(colour, (0, ()))
-        if any(methods) or depth not in depths or not width or not height:
-            raise BrokenImage("unsupported header")
-        if width * height > MAX_PIXELS:
-            raise BrokenImage("too many pixels")
-        stride = 1 + (width * samples * depth + 7) // 8
-        inflater = zlib.decompressobj()
-        data = inflater.decompress(chunks[b"IDAT"], height * stride + 1)
-    except (struct.error, zlib.error, OverflowError) as error:
-        raise BrokenImage("cut off or corrupt") from error
-    if not inflater.eof or len(data) != height * stride:
-        raise BrokenImage("wrong amount of pixel data")
-    lines = np.frombuffer(data, np.uint8).reshape(height, stride)
-    if lines[:, 0].max() > _PAETH:
-        raise BrokenImage("unknown filter")
+def _parse(content: bytes) -> _File:
+    chunks = _chunks(content)
+    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    samples, depths = _COLOUR_TYPES.get(colour, (0, ()))
+    if any(methods) or depth not in depths or not 0 < width < 2**31 or not 0 < height < 2**31:
+        raise BrokenImage("unsupported header")
     palette = np.frombuffer(chunks[b"PLTE"].ljust(768, b"\0")[:768], np.uint8).reshape(256, 3)
-    return _Scanlines(width, depth, samples, palette if colour == _PALETTE else None, lines[:, 0], lines[:, 1:])
+    return _File(width, height, depth, samples, palette if colour == _PALETTE else None, chunks[b"IDAT"])
+
+
+def _inflate(file: _File) -> Iterator[np.ndarray]:
+    """Bands of scanlines, each line led by the number of its filter."""
+    stride, band_height = 1 + (file.width * file.samples * file.depth + 7) // 8, max(1, BAND_PIXELS // file.width)
+    inflater, unread = zlib.decompressobj(), file.deflated
+    for top in range(0, file.height, band_height):
+        height = min(band_height, file.height - top)
+        data = inflater.decompress(unread, height * stride)
+        unread = inflater.unconsumed_tail
+        if len(data) != height * stride:
+            raise BrokenImage("too little pixel data")
+        lines = np.frombuffer(data, np.uint8).reshape(height, stride)
+        if lines[:, 0].max() > _PAETH:
+            raise BrokenImage("unknown filter")
+        yield lines
+    if inflater.decompress(unread, 1) or not inflater.eof:
+        raise BrokenImage("the pixel data do not end with the image")
+
+
+def _pixels(file: _File, bands: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    above = 0
+    for lines in bands:
+        rows = _unfilter(lines[:, 0], lines[:, 1:], above, max(1, file.depth * file.samples // 8))
+        above = rows[-1]
+        yield _to_rgb(file, rows)
+
+
+def _to_rgb(file: _File, rows: np.ndarray) -> np.ndarray:
+    width, _, depth, samples, palette, _ = file
+    if depth == 1:
+        rows = np.unpackbits(rows, axis=1)
+    elif depth < 8:
+        shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+        rows = ((rows[:, :, None] >> shifts) & (2**depth - 1)).reshape(len(rows), -1)
+    else:
+        rows = rows[:, :: depth // 8]
+    pixels = rows[:, : width * samples].reshape(len(rows), width, samples)
+    if palette is not None:
+        return palette[pixels[:, :, 0]]
+    if samples >= 3:
+        return pixels[:, :, :3]
+    return np.broadcast_to(pixels[:, :, :1] * np.uint8(255 // (2 ** min(depth, 8) - 1)), (len(rows), width, 3))
 
 
-def _unfilter(filters: np.ndarray, rows: np.ndarray, pixel_bytes: int) -> np.ndarray:
+def _unfilter(filters: np.ndarray, rows: np.ndarray, above: np.ndarray | int, pixel_bytes: int) -> np.ndarray:
     if not filters.any():
         return rows
     height, width = len(rows), rows.shape[1] // pixel_bytes
-    # A border of zeros above and to the left stands for the neighbours that the first row and column lack.
+    # A border holds the neighbours of the first row and column: the restored row `above`, and zeros to the left.
     image = np.zeros((height + 1, width + 1, pixel_bytes), np.uint8)
-    image[1:, 1:] = rows.reshape(height, width, pixel_bytes)
+    image[0, 1:].flat, image[1:, 1:] = above, rows.reshape(height, width, pixel_bytes)
     if filters.max() <= _UP:
         for y in np.flatnonzero(filters) + 1:
             image[y] = image[y].cumsum(0, np.uint8) if filters[y - 1] == _SUB else image[y] + image[y - 1]

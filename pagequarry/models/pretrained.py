@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pagequarry.models import pixels
+from pagequarry.models import pixels, png
 
 # Default checkpoints: a sentence encoder with 384 dimensions, and a joint image and text encoder with 512.
 SENTENCE_MODEL = "sentence-transformers/all-MiniLM-L6-v2"
@@ -23,12 +23,15 @@ CLIP_STD = (0.26862954, 0.26130258, 0.27577711)
 CLIP_MAX_TOKENS = 77
 
 
-def decode_any_image(content: bytes) -> np.ndarray:
-    """Decode JPEG, TIFF and whatever else Pillow reads, in place of the built-in PNG decoder."""
+def decode_any_image(content: bytes) -> pixels.Picture | np.ndarray:
+    """Decode JPEG, TIFF and whatever else Pillow reads. An image too large for Pillow has to be a PNG."""
     from PIL import Image
 
-    with Image.open(io.BytesIO(content)) as image:
-        return np.asarray(image.convert("RGB"))
+    try:
+        with Image.open(io.BytesIO(content)) as image:
+            return np.asarray(image.convert("RGB"))
+    except Image.DecompressionBombError:
+        return png.decode(content)
 
 
 class PaddleRecogniser:

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from pagequarry.models import png
 from pagequarry.models.builtin import GridEncoder
-from pagequarry.models.interfaces import ImageDecoder, ImageEncoder, once_per_worker
+from pagequarry.models.interfaces import (
+    ENVIRONMENT_ERRORS,
+    ImageDecoder,
+    ImageEncoder,
+    model_input,
+    once_per_worker,
+    open_picture,
+)
 from pagequarry.operators.balance import lookup, spread, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
@@ -25,11 +32,12 @@ MAX_WASTED_SHARE = 0.05
 
 @dataclass
 class ImageEmbedder:
-    """An image encoder's loader, with how images are decoded and how many are held in memory at once."""
+    """An image encoder's loader, with how images are decoded, how large it gets them and how many at once."""
 
     load_encoder: Callable[[], ImageEncoder] = GridEncoder
     decode: ImageDecoder = png.decode
     batch_size: int = 16
+    max_side: int = 2048
 
     def __post_init__(self):
         self.load_encoder = once_per_worker(self.load_encoder)
@@ -43,7 +51,8 @@ class ImageEmbedder:
             encoder = self.load_encoder()
             vectors = []
             for start in range(0, len(contents), self.batch_size):
-                decoded = [self._decode(content) for content in contents[start : start + self.batch_size].to_pylist()]
+                files = contents[start : start + self.batch_size].to_pylist()
+                decoded = [self._input(content, encoder) for content in files]
                 encoded = iter(_encode(encoder, [image for image in decoded if image is not None]))
                 vectors += [None if image is None else next(encoded) for image in decoded]
             return pa.array(vectors, pa.list_(pa.float32()))
@@ -52,11 +61,9 @@ class ImageEmbedder:
         embedded = spread(images, tasks).withColumn("embedding", encode.asNondeterministic()("content"))
         return embedded.drop("content").where(F.col("embedding").isNotNull())
 
-    def _decode(self, content: bytes | None) -> np.ndarray | None:
-        try:
-            return self.decode(content) if content else None
-        except Exception:
-            return None
+    def _input(self, content: bytes | None, encoder: ImageEncoder) -> np.ndarray | None:
+        picture = open_picture(content, self.decode)
+        return None if picture is None else model_input(encoder, picture, self.max_side)
 
 
 def embed_region_pages(
@@ -68,7 +75,7 @@ def embed_region_pages(
     """
     labelled = regions.select("image_id", "category_id", "image_path").where(F.col("image_path") != "")
     images = files.select(F.col("path").alias("image_path"), "content")
-    wanted = _worth_encoding(images, labelled.select("image_path").distinct())
+    wanted = worth_encoding(images, labelled.select("image_path").distinct())
     vectors = materialize(embedder.embed(wanted, tasks or tasks_for(files)), "image-vectors")
     return lookup(labelled.distinct(), vectors, ["image_path"], "inner", counted_in=labelled).select(
         F.col("image_id").cast("string"), "category_id", "image_path", F.col("embedding").alias("image_embedding")
@@ -92,7 +99,7 @@ def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     return resolved.select("image_id", "image_path", status.alias("status"), "n_bytes", "sha256")
 
 
-def _worth_encoding(images: DataFrame, paths: DataFrame) -> DataFrame:
+def worth_encoding(images: DataFrame, paths: DataFrame) -> DataFrame:
     """The images with the given paths, and a few others if that spares a large collection from being shuffled."""
     if is_cheap(paths) or not fills_cluster(images):
         return images.join(paths, "image_path", "left_semi")
@@ -106,6 +113,8 @@ def _encode(encoder: ImageEncoder, images: Sequence[np.ndarray]) -> list[np.ndar
     """Encode a batch. If that fails, encode its images one by one, so that only the one at fault is lost."""
     try:
         return list(np.asarray(encoder.encode_images(images), np.float32)) if images else []
+    except ENVIRONMENT_ERRORS:
+        raise
     except Exception:
         if len(images) > 1:
             return [vector for image in images for vector in _encode(encoder, [image])]

@@ -5,7 +5,7 @@ Scans are rows of `doc_id` and `content`, the encoded image. Pixels exist only i
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -17,9 +17,16 @@ from pagequarry.errors import InputError
 from pagequarry.frames import count_by
 from pagequarry.functions.geometry import MAX_SIDE, MIN_SIDE, fit_dimensions, passes_size_gate
 from pagequarry.functions.text import MAX_TEXT_CHARS, MIN_TEXT_CHARS, clean_text, join_ocr_lines, ocr_status, tokenize
-from pagequarry.models import pixels, png
+from pagequarry.models import png
 from pagequarry.models.builtin import GlyphRecogniser
-from pagequarry.models.interfaces import ImageDecoder, Recogniser, once_per_worker
+from pagequarry.models.interfaces import (
+    ENVIRONMENT_ERRORS,
+    ImageDecoder,
+    Recogniser,
+    model_input,
+    once_per_worker,
+    open_picture,
+)
 from pagequarry.operators.balance import spread, store_if_large, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
@@ -27,10 +34,12 @@ from pagequarry.sources.sizes import fills_cluster, fits_broadcast
 
 logger = logging.getLogger(__name__)
 
-# What can become of a page. A sixth outcome, 'failed', appears only if the recogniser itself raises.
+# What can become of a page.
 OUTCOMES = ("no_image", "broken", "too_small", "no_text", "ok")
 MAX_FONT_SYMBOLS = 65_536
 
+_READING = pa.struct([("lines", pa.list_(pa.string())), ("fault", pa.string()), ("error", pa.string())])
+
 
 @dataclass(frozen=True)
 class OcrEngine:
@@ -41,7 +50,7 @@ class OcrEngine:
     min_side: int = MIN_SIDE
     max_side: int = MAX_SIDE
     min_chars: int = MIN_TEXT_CHARS
-    max_chars: int = MAX_TEXT_CHARS
+    max_chars: int | None = MAX_TEXT_CHARS
 
     def __post_init__(self):
         object.__setattr__(self, "load_recogniser", once_per_worker(self.load_recogniser))
@@ -56,26 +65,26 @@ def glyph_engine(glyphs: DataFrame) -> OcrEngine:
 
 
 def recognise_pages(scans: DataFrame, engine: OcrEngine, tasks: int | None = None) -> DataFrame:
-    """doc_id, cleaned text_ocr and outcome for every row of `scans`.
+    """doc_id, cleaned text_ocr, outcome and the recogniser's `error`, if it raised one, for every row of `scans`.
 
-    A page that cannot be read gets empty text and an outcome that says why. A recogniser that cannot be loaded fails
-    the job, since every page would otherwise come back empty.
+    A page that cannot be read gets empty text and an outcome that says why. A recogniser or decoder that cannot be
+    loaded, or runs out of memory, fails the job, since sound pages would otherwise come back empty.
     """
     ship_library(scans.sparkSession)
 
-    @F.arrow_udf("struct<lines: array<string>, fault: string>")
+    @F.arrow_udf("struct<lines: array<string>, fault: string, error: string>")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for contents in batches:
             recogniser = engine.load_recogniser()
             readings = [_read_page(content.as_py(), recogniser, engine) for content in contents]
-            yield pa.array(readings, pa.struct([("lines", pa.list_(pa.string())), ("fault", pa.string())]))
+            yield pa.array(readings, _READING)
 
     # Marked nondeterministic so that a later filter on the text can never make Spark run the recogniser twice.
     readings = spread(scans, tasks).select("doc_id", read.asNondeterministic()("content").alias("reading"))
     text = clean_text(join_ocr_lines(F.col("reading.lines")), engine.min_chars, engine.max_chars)
     outcome = F.coalesce("fault", F.when(F.col("text_ocr") == "", "no_text").otherwise("ok"))
-    return readings.select("doc_id", text.alias("text_ocr"), "reading.fault").select(
-        "doc_id", "text_ocr", outcome.alias("outcome")
+    return readings.select("doc_id", text.alias("text_ocr"), "reading.fault", "reading.error").select(
+        "doc_id", "text_ocr", outcome.alias("outcome"), "error"
     )
 
 
@@ -103,13 +112,14 @@ def scans_due(scans: DataFrame, texts: DataFrame) -> DataFrame:
 def confirm_texts(scans: DataFrame, texts: DataFrame, engine: OcrEngine) -> DataFrame:
     """Read again the scans whose stored text looks fine, and tell how far that text bears the new reading out.
 
-    Returns n_tokens, the reading's distinct tokens, n_confirmed, those that the stored text has too, and their ratio
-    as agreement. Scans that give no token are left out.
+    Returns n_tokens, the whole reading's distinct tokens, n_confirmed, those that the stored text has too, and their
+    ratio as agreement. Scans that give no token are left out.
     """
     stored = _readable(texts).select("doc_id", F.col("text_ocr").alias("stored_text"))
     checked = _scans_of(scans, scans.select("doc_id").distinct().join(stored, "doc_id", "left_semi"))
     tokens = F.array_distinct(tokenize(F.col("text_ocr")))
-    readings = recognise_pages(checked, engine, tasks_for(scans)).select("doc_id", tokens.alias("tokens"))
+    uncut = replace(engine, max_chars=None)
+    readings = recognise_pages(checked, uncut, tasks_for(scans)).select("doc_id", tokens.alias("tokens"))
     n_confirmed = F.size(F.array_intersect("tokens", tokenize(F.col("stored_text"))))
     return (
         readings.where(F.size("tokens") > 0)
@@ -119,13 +129,16 @@ def confirm_texts(scans: DataFrame, texts: DataFrame, engine: OcrEngine) -> Data
     )
 
 
-def measure_scans(scans: DataFrame, min_side: int = MIN_SIDE, max_side: int = MAX_SIDE) -> DataFrame:
+def measure_scans(
+    scans: DataFrame, min_side: int = MIN_SIDE, max_side: int = MAX_SIDE, decode: ImageDecoder = png.decode
+) -> DataFrame:
     """Each page's size, whether it is eligible for OCR and, if so, the size that a recogniser would be given."""
     ship_library(scans.sparkSession)
 
     @F.arrow_udf("struct<width: int, height: int>")
     def measure(contents: pa.Array) -> pa.Array:
-        sizes = [_measure_page(content.as_py()) for content in contents]
+        pictures = (open_picture(content.as_py(), decode) for content in contents)
+        sizes = [(picture.width, picture.height) if picture else (None, None) for picture in pictures]
         return pa.array(sizes, pa.struct([("width", pa.int32()), ("height", pa.int32())]))
 
     # Copies are measured too, so that removing them shuffles sizes instead of images.
@@ -139,7 +152,7 @@ def measure_scans(scans: DataFrame, min_side: int = MIN_SIDE, max_side: int = MA
 
 
 def count_outcomes(readings: DataFrame) -> DataFrame:
-    """outcome, n_pages and the total of all pages, with a row for every usual outcome even if no page had it."""
+    """outcome, n_pages and the total of all pages, with a row for every outcome even if no page had it."""
     counts = count_by(readings, "outcome", OUTCOMES, "n_pages")
     return counts.withColumn("total", F.sum("n_pages").over(Window.partitionBy()))
 
@@ -158,26 +171,17 @@ def _any_copy(scans: DataFrame) -> DataFrame:
     return scans.select("doc_id", "content").dropDuplicates(["doc_id"])
 
 
-def _read_page(content: bytes | None, recogniser: Recogniser, engine: OcrEngine) -> tuple[list[str], str | None]:
-    if not content:
-        return [], "no_image"
-    try:
-        page = engine.decode(content)
-    except Exception:
-        return [], "broken"
-    if min(page.shape[:2]) < engine.min_side:
-        return [], "too_small"
+def _read_page(content: bytes | None, recogniser: Recogniser, engine: OcrEngine) -> dict[str, object]:
+    picture = open_picture(content, engine.decode)
+    if picture is None:
+        return {"fault": "broken" if content else "no_image"}
+    if min(picture.width, picture.height) < engine.min_side:
+        return {"fault": "too_small"}
+    page = model_input(recogniser, picture, engine.max_side)
     try:
-        if not getattr(recogniser, "full_resolution", False):
-            page = pixels.fit(page, engine.max_side)
-        return [line.strip() for line in recogniser.read_lines(page)], None
-    except Exception:
+        return {"lines": [line.strip() for line in recogniser.read_lines(page)]}
+    except ENVIRONMENT_ERRORS:
+        raise
+    except Exception as error:
         logger.warning("the recogniser failed on a page", exc_info=True)
-        return [], "failed"
-
-
-def _measure_page(content: bytes | None) -> tuple[int | None, int | None]:
-    try:
-        return png.measure(content or b"")
-    except png.BrokenImage:
-        return None, None
+        return {"error": repr(error)}

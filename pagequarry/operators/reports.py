@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.functions.text import ocr_status
-from pagequarry.operators.balance import lookup, store_if_large, top_per_group
+from pagequarry.operators.balance import lookup, top_per_group
 from pagequarry.operators.distributions import histogram
 from pagequarry.operators.review import status_counts
 from pagequarry.sources.reports import REPORT_TABLES
+from pagequarry.sources.scratch import materialize
 
 
 def leading_results(hits: DataFrame, rows: int | None) -> DataFrame:
@@ -25,36 +26,47 @@ def overview(records: DataFrame) -> DataFrame:
     """Per folder: distinct queries and pages, results, mean precision, and its OCR texts by status."""
     table = F.when(F.col("record").isNotNull(), F.col("table"))
     classified = records.withColumn("status", F.when(table == "ocr", ocr_status(F.col("text_ocr"))))
-    return classified.groupBy("folder").agg(
-        F.count_distinct(F.when(table == "queries", F.col("query_id"))).alias("n_queries"),
-        F.count_distinct(F.when(table == "ocr", F.col("doc_id"))).alias("n_docs"),
+    # Grouping by the ids first spares the copy of every row that each of several distinct counts would need.
+    query, page = F.when(table == "queries", F.col("query_id")), F.when(table == "ocr", F.col("doc_id"))
+    precision = F.when(table == "metrics", F.col("precision_at_10"))
+    by_id = classified.groupBy("folder", query.alias("query"), page.alias("page")).agg(
         F.count_if(table == "results").alias("n_results"),
-        F.avg(F.when(table == "metrics", F.col("precision_at_10"))).alias("mean_precision"),
+        F.sum(precision).alias("precision_sum"),
+        F.count(precision).alias("n_precisions"),
         *status_counts(F.col("status")),
     )
+    return by_id.groupBy("folder").agg(
+        F.count("query").alias("n_queries"),
+        F.count("page").alias("n_docs"),
+        F.sum("n_results").alias("n_results"),
+        F.try_divide(F.sum("precision_sum"), F.sum("n_precisions")).alias("mean_precision"),
+        *(F.sum(name).alias(name) for name in ("n_ok", "n_empty", "n_error")),
+    )
 
 
 def report_hits(records: DataFrame) -> DataFrame:
     """Every result with its query's text and metric and its page's text, each from the first record with that id."""
-    records = store_if_large(records, "report-records")
-    results = _table(records, "results")
+    records = materialize(records, "report-records")
+    results = table_of(records, "results")
     hits = results
     for name, key in (("metrics", "query_id"), ("queries", "query_id"), ("ocr", "doc_id")):
-        first = top_per_group(_table(records, name), ["folder", key], ["record"], 1, rank="turn")
+        first = top_per_group(table_of(records, name), ["folder", key], ["record"], 1, rank="turn")
         hits = lookup(hits, first.drop("record", "turn"), ["folder", key], counted_in=results)
     return hits.select("folder", *REPORT_TABLES["results"].columns, "query_text", "text_ocr", "precision_at_10")
 
 
 def precision_distribution(records: DataFrame, bins: int = 20) -> DataFrame:
     """A histogram of each folder's precision values."""
-    return histogram(_table(records, "metrics"), "folder", "precision_at_10", bins)
+    metrics = materialize(table_of(records, "metrics").select("folder", "precision_at_10"), "precisions")
+    return histogram(metrics, "folder", "precision_at_10", bins)
 
 
 def leading_metrics(records: DataFrame, rows: int = 50) -> DataFrame:
     """The first metrics of each folder, in file order, with their position from 1."""
-    return top_per_group(_table(records, "metrics"), ["folder"], ["record"], rows, rank="position").drop("record")
+    return top_per_group(table_of(records, "metrics"), ["folder"], ["record"], rows, rank="position").drop("record")
 
 
-def _table(records: DataFrame, name: str) -> DataFrame:
+def table_of(records: DataFrame, name: str) -> DataFrame:
+    """folder, record and the own columns of one of the four tables."""
     rows = records.where((F.col("table") == name) & F.col("record").isNotNull())
     return rows.select("folder", "record", *REPORT_TABLES[name].columns)

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from pagequarry.frames import constants
 from pagequarry.functions.text import ocr_status, query_label, split_query_label, summarize_text
-from pagequarry.operators.balance import lookup, numbered_head
+from pagequarry.operators.balance import lookup, numbered_head, store_if_large
 from pagequarry.operators.evaluation import precision_at_k
 from pagequarry.operators.relevance import flag_relevant
 
@@ -69,10 +69,13 @@ def label_queries(queries: DataFrame) -> DataFrame:
 
 def enrich_hits(hits: DataFrame, queries: DataFrame, texts: DataFrame, judgments: DataFrame) -> DataFrame:
     """Every hit with its query's text and Precision@10, its page's text and snippet, and whether it is relevant."""
-    pages = texts.select("doc_id", "text_ocr", summarize_text(F.col("text_ocr")).alias("snippet"))
+    found = texts.join(store_if_large(hits.select("doc_id").distinct(), "hit-pages"), "doc_id", "left_semi")
+    pages = found.select("doc_id", "text_ocr", summarize_text(F.col("text_ocr")).alias("snippet"))
+    questions = queries.join(precision_at_k(hits, judgments), "query_id", "full")
+    questions = questions.select("query_id", "query_text", "precision_at_10")
     enriched = flag_relevant(hits, judgments, long_lists=True)
     # The page texts come last, so that they are never shuffled once per hit.
-    for table, key in ((precision_at_k(hits, judgments), "query_id"), (queries, "query_id"), (pages, "doc_id")):
+    for table, key in ((questions, "query_id"), (pages, "doc_id")):
         enriched = lookup(enriched, table, [key], counted_in=hits)
     added = ["query_text", "text_ocr", "snippet", "is_relevant", "precision_at_10"]
     return enriched.fillna({"snippet": ""}).select("query_id", "rank", "doc_id", "similarity", *added)

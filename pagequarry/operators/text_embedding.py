@@ -35,10 +35,10 @@ MAX_BROADCAST_WEIGHTS = 2**24
 
 @dataclass(kw_only=True)
 class TextEmbedder(ABC):
-    """A way to embed texts, with the limits on what its model takes in."""
+    """A way to embed texts, with the limits on what its model takes in. Joining and hashing also work without any."""
 
-    max_chars: int = MAX_ENCODER_CHARS
-    max_tokens: int = MAX_ENCODER_TOKENS
+    max_chars: int | None = MAX_ENCODER_CHARS
+    max_tokens: int | None = MAX_ENCODER_TOKENS
 
     def embed(self, rows: DataFrame, key: str, text: str, tasks: int | None = None) -> DataFrame:
         """`key`, the whole `text` as text_content, and its embedding, for each row whose text is not blank."""
@@ -50,7 +50,8 @@ class TextEmbedder(ABC):
         return prepare_embedding_text(text, self.max_chars)
 
     def _tokens(self) -> Column:
-        return F.slice(tokenize(self.model_input(F.col("text_content"))), 1, self.max_tokens)
+        tokens = tokenize(self.model_input(F.col("text_content")))
+        return F.slice(tokens, 1, self.max_tokens) if self.max_tokens else tokens
 
     @abstractmethod
     def _add_embedding(self, texts: DataFrame, key: str) -> DataFrame: ...
@@ -146,7 +147,7 @@ def embed_whole_pages(texts: DataFrame, embedder: TextEmbedder) -> DataFrame:
 
     The text is cut into passages that the model can take in. Their vectors are averaged, weighted by their lengths.
     """
-    passages = split_passages(F.col("text_ocr"), embedder.max_chars)
+    passages = split_passages(F.col("text_ocr"), embedder.max_chars, embedder.max_tokens)
     numbered = texts.select("doc_id", F.posexplode(passages).alias("place", "passage"))
     embedded = embedder.embed(numbered.withColumn("part", F.struct("doc_id", "place")), "part", "passage")
     in_order = F.sort_array(F.collect_list(F.struct("part.place", F.length("text_content").alias("size"), "embedding")))

@@ -13,7 +13,7 @@ from pagequarry.plans import Figures, embedding, layout, ocr, report, reports, r
 from pagequarry.sources.datasets import finished_at
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.images import read_image_files
-from pagequarry.sources.reports import REPORT_TABLES
+from pagequarry.sources.reports import REPORT_TABLES, export_state
 from pagequarry.sources.tables import read_layout_pages
 
 # The stages in order, each with those whose output it reads. A stage writes the folder of its own name.
@@ -89,6 +89,8 @@ def read_stage_outputs(spark: SparkSession, output: str) -> dict[str, DataFrame]
 
 def _is_up_to_date(spark: SparkSession, output: str, stage: str, predecessors: Sequence[str]) -> bool:
     folder = join(output, stage)
+    if stage == "export" and export_state(spark, folder) != "complete":
+        return False
     datasets = [reports.exported_path(folder, table) for table in REPORT_TABLES] if stage == "export" else [folder]
     times = [finished_at(spark, dataset) for dataset in datasets]
     return None not in times and all(finished_at(spark, join(output, name)) <= min(times) for name in predecessors)

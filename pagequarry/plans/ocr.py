@@ -20,7 +20,7 @@ def recognise_scans(
     tasks: int | None = None,
     files: int | None = None,
 ) -> Figures:
-    """Write doc_id, text_ocr and outcome for every scan, or with `distinct` once for every page."""
+    """Write doc_id, text_ocr, outcome and error for every scan, or with `distinct` once for every page."""
     pages = read_scans(spark, scans)
     readings = recognise_pages(distinct_scans(pages) if distinct else pages, engine, tasks)
     with_text = F.count_if(F.col("outcome") == "ok")

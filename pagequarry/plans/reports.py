@@ -1,25 +1,31 @@
 """Jobs that export results as CSV for a report viewer, and load such exports again."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
-from pagequarry.operators.balance import spread
+from pagequarry.errors import OutputError
+from pagequarry.functions.text import ocr_status, summarize_text
 from pagequarry.operators.relevance import PAIR
-from pagequarry.operators.reports import leading_results, named_in, overview
+from pagequarry.operators.reports import leading_results, named_in, overview, report_hits, table_of
+from pagequarry.operators.review import search_doc_ids
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
-from pagequarry.sources.datasets import read_csv, write_csv, write_parquet
-from pagequarry.sources.filesystem import join
+from pagequarry.sources.datasets import read_csv, write_csv, write_csv_file, write_parquet
+from pagequarry.sources.filesystem import is_file, join
 from pagequarry.sources.reports import (
     REPORT_TABLES,
     check_folders,
+    export_state,
+    mark_export,
     parse_report_files,
     read_report_files,
     read_report_folder,
+    require_finished_export,
 )
 from pagequarry.sources.scratch import materialize
 
@@ -39,8 +45,15 @@ def export_report(
     output: str,
     rows: int | None = EXPORTED_RESULTS,
     files: int | None = None,
+    plain: bool = False,
 ) -> Figures:
-    """Write a report folder: the first `rows` results, just the pages and queries that they name, and all metrics."""
+    """Write a report folder: the first `rows` results, just the pages and queries that they name, and all metrics.
+
+    Each table is a folder of `files` parts, or with `plain` a single file, which is what a desktop viewer can open.
+    """
+    taken = [path for table in REPORT_TABLES if is_file(spark, path := exported_path(output, table))]
+    if taken and export_state(spark, output) is None:
+        raise OutputError(f"{taken[0]} is not from an earlier export, so it will not be replaced")
     hits = tables.read_hits(spark, results)
     page_texts, questions = tables.read_page_texts(spark, texts), tables.read_search_queries(spark, queries)
     precisions = tables.read_columns(spark, metrics, *REPORT_TABLES["metrics"].columns)
@@ -51,13 +64,16 @@ def export_report(
         "queries": named_in(questions, exported, "query_id"),
         "metrics": precisions,
     }
-    return report("export", **_write_tables(spark, contents, output, files))
+    mark_export(spark, output, "writing")
+    counts = _write_tables(spark, contents, output, write_csv_file if plain else partial(write_csv, files=files))
+    mark_export(spark, output, "complete")
+    return report("export", **counts)
 
 
 def export_texts(spark: SparkSession, texts: str, queries: str, output: str, files: int | None = None) -> Figures:
     """Write all page texts and all queries, in full, as the ocr and queries tables of a report folder."""
     contents = {"ocr": tables.read_page_texts(spark, texts), "queries": tables.read_search_queries(spark, queries)}
-    return report("text export", **_write_tables(spark, contents, output, files))
+    return report("text export", **_write_tables(spark, contents, output, partial(write_csv, files=files)))
 
 
 def exported_path(folder: str, table: str) -> str:
@@ -67,6 +83,7 @@ def exported_path(folder: str, table: str) -> str:
 
 def read_exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of an export, with the types that it was written with. Empty text is null, but an id never is."""
+    require_finished_export(spark, folder)
     columns = REPORT_TABLES[table].columns
     schema = ", ".join(f"{name} {_EXPORTED_TYPES.get(name, 'string')}" for name in columns)
     return read_csv(spark, exported_path(folder, table), schema).fillna("", [key for key in PAIR if key in columns])
@@ -77,6 +94,18 @@ def summarize_report(spark: SparkSession, folder: str) -> Figures:
     return report("report overview", **overview(read_report_folder(spark, folder)).first().asDict())
 
 
+def search_report_ids(spark: SparkSession, folder: str, pattern: str = "", limit: int = 5000) -> DataFrame:
+    """The first page ids of a report folder that match a regular expression in any case, and how many match in all."""
+    return search_doc_ids(table_of(read_report_folder(spark, folder), "ocr"), pattern, limit)
+
+
+def show_report_hits(spark: SparkSession, folder: str, query_id: str, k: int = 10) -> DataFrame:
+    """One query's `k` best hits in a report folder, with its text and metric and each page's text and snippet."""
+    records = read_report_folder(spark, folder).where((F.col("query_id") == query_id) | (F.col("table") == "ocr"))
+    hits, text = report_hits(records).drop("folder").orderBy("rank", "doc_id").limit(k), F.col("text_ocr")
+    return hits.withColumns({"status": ocr_status(text), "snippet": summarize_text(text)})
+
+
 def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> DataFrame:
     """The records of an archive's complete folders. The others are written to `rejected`, with what they lack."""
     files = read_report_files(spark, archive)
@@ -86,12 +115,14 @@ def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> D
     if count:
         named = "; ".join(f"{folder} lacks {missing}" for folder, missing in incomplete.head(_LOGGED_REJECTIONS))
         logger.warning("skipping %d incomplete report folders, all listed in %s: %s", count, rejected, named)
-    return parse_report_files(spread(files).join(incomplete, "folder", "left_anti"))
+    return parse_report_files(files.join(incomplete, "folder", "left_anti"))
 
 
-def _write_tables(spark: SparkSession, contents: dict[str, DataFrame], folder: str, files: int | None) -> Figures:
+def _write_tables(
+    spark: SparkSession, contents: dict[str, DataFrame], folder: str, write: Callable[[DataFrame, str], int]
+) -> Figures:
     writes = (
-        partial(write_csv, rows.select(*REPORT_TABLES[table].columns), exported_path(folder, table), files)
+        partial(write, rows.select(*REPORT_TABLES[table].columns), exported_path(folder, table))
         for table, rows in contents.items()
     )
     return dict(zip(contents, side_by_side(spark, writes)))

@@ -37,8 +37,7 @@ ALL_TEXTS = """
         UNION ALL SELECT 'query', id, text FROM search_queries)"""
 
 # Reads a table `texts` with the columns kind, id and text_ocr.
-TEXT_VECTORS = f"""
-    tokens AS (SELECT kind, id, unnest(({ENCODER_TOKENS})[:128]) AS token FROM texts),
+POOLED_TOKENS = f"""
     elements AS (
         SELECT kind, id, place, avg(weight::DOUBLE) AS value
         FROM (SELECT kind, id, unnest(weights) AS weight, generate_subscripts(weights, 1) AS place
@@ -52,6 +51,8 @@ TEXT_VECTORS = f"""
                coalesce([value / norm FOR value IN mean], [0.0 FOR place IN range(64)])::FLOAT[] AS embedding
         FROM texts LEFT JOIN means USING (kind, id) WHERE {HAS_TEXT})"""
 
+TEXT_VECTORS = f"tokens AS (SELECT kind, id, unnest(({ENCODER_TOKENS})[:128]) AS token FROM texts), {POOLED_TOKENS}"
+
 USABLE_VECTORS = f"""
     usable_queries AS (SELECT * FROM query_vectors WHERE {USABLE}),
     usable_pages AS (SELECT * FROM page_vectors WHERE {USABLE})"""

@@ -53,12 +53,12 @@ def report_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """A histogram of Precision@10 for every report folder that has metrics."""
-    return precision_distribution(parse_report_files(Collection(spark, data_dir).report_files()), bins)
+    return precision_distribution(_metrics(spark, data_dir), bins)
 
 
 def report_metrics_preview(spark: SparkSession, data_dir: str, rows: int = 50) -> DataFrame:
     """The first metrics of every report folder, with values that are not numbers as null."""
-    return leading_metrics(parse_report_files(Collection(spark, data_dir).report_files()), rows)
+    return leading_metrics(_metrics(spark, data_dir), rows)
 
 
 def query_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,10 @@ def _exported_run(spark: SparkSession, data_dir: str, rows: int | None) -> str:
     return folder
 
 
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_report_files(Collection(spark, data_dir).report_files(), ["metrics"])
+
+
 def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Collection(spark, data_dir).path("report_files")
     return reports.load_archived_reports(spark, archive, scratch_folder(spark, "rejected-reports"))

@@ -1,12 +1,15 @@
 """Questions about scans, their OCR texts and the embeddings made from them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.frames import stack
 from pagequarry.functions.text import clean_text
+from pagequarry.models import png
+from pagequarry.models.interfaces import ImageDecoder
 from pagequarry.operators import review
 from pagequarry.operators.balance import spread
 from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, measure_scans
@@ -24,9 +27,9 @@ from pagequarry.sources.filesystem import join
 from pagequarry.sources.scratch import scratch_folder
 
 
-def scan_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_size_gate(spark: SparkSession, data_dir: str, decoder: ImageDecoder = png.decode) -> DataFrame:
     """Each scan's size, whether it is large enough for OCR, and what it would be scaled down to."""
-    return measure_scans(Collection(spark, data_dir).scans())
+    return measure_scans(Collection(spark, data_dir).scans(), decode=decoder)
 
 
 def page_ocr_job(spark: SparkSession, data_dir: str, engine: OcrEngine | None = None) -> DataFrame:
@@ -110,10 +113,11 @@ def whole_page_embedding(spark: SparkSession, data_dir: str, text_embedder: Text
 
 
 def joined_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The built-in page vectors, pooled by a join on tokens as a vocabulary too large to broadcast would need."""
+    """The mean word vector of each page's whole text, pooled by a join on tokens so that any vocabulary will do."""
     collection = Collection(spark, data_dir)
     embedder = word_vector_embedder(collection.token_vectors(), max_broadcast=0)
-    return embedder.embed(collection.page_texts(), "doc_id", "text_ocr").drop("text_content")
+    unlimited = replace(embedder, max_chars=None, max_tokens=None)
+    return unlimited.embed(collection.page_texts(), "doc_id", "text_ocr").drop("text_content")
 
 
 def hashed_text_embedding(spark: SparkSession, data_dir: str, buckets: int = 384) -> DataFrame:

@@ -6,6 +6,7 @@ from pagequarry.queries.collection_sql import (
     ENCODER_TOKENS,
     HAS_TEXT,
     OCR_STATUS,
+    POOLED_TOKENS,
     SNIPPET,
     TEXT_VECTORS,
     USABLE,
@@ -43,7 +44,12 @@ FROM kept
 
 TEXT_EMBEDDINGS = f"WITH {ALL_TEXTS}, {TEXT_VECTORS} SELECT * FROM text_vectors"
 
-PAGE_EMBEDDINGS = f"SELECT id AS doc_id, embedding FROM ({TEXT_EMBEDDINGS}) WHERE kind = 'page'"
+PAGE_EMBEDDINGS = f"""
+WITH {ALL_TEXTS},
+    tokens AS (SELECT kind, id, lower(unnest(regexp_extract_all(text_ocr, '[A-Za-z0-9]+'))) AS token FROM texts),
+    {POOLED_TOKENS}
+SELECT id AS doc_id, embedding FROM text_vectors WHERE kind = 'page'
+"""
 
 HASHED_EMBEDDINGS = f"""
 WITH digests AS (

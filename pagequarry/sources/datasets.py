@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagequarry.concurrency import side_by_side
 from pagequarry.errors import OutputError
 from pagequarry.sources import filesystem
+from pagequarry.sources.scratch import scratch_folder
 
 SUCCESS_MARKER = "_SUCCESS"
 # How the names begin of all that a finished or interrupted Spark write leaves in its folder, checksums included.
@@ -27,13 +28,13 @@ CSV_DIALECT = {
 }
 
 
-def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> int:
+def write_parquet(rows: DataFrame, path: str, files: int | None = None, split_by: Sequence[str] = ()) -> int:
     """Write a Parquet dataset in place of an earlier one, and return the number of rows.
 
     `files` sets the number of output files. It shuffles rather than coalesces, so that the work before the write
-    keeps its parallelism.
+    keeps its parallelism. `split_by` gives each value of those columns a folder, which a filter on them can skip.
     """
-    return write_measured(rows, path, files, count=F.count("*"))["count"]
+    return _write(rows, path, {"count": F.count("*")}, files, split_by)["count"]
 
 
 def write_measured(rows: DataFrame, path: str, files: int | None = None, **measures: Column) -> dict[str, object]:
@@ -62,9 +63,23 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
     return figures["count"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def write_csv_file(rows: DataFrame, path: str) -> int:
+    """Like `write_csv`, but as one plain file, for tools that cannot open a folder. One task writes all of it."""
+    spark = rows.sparkSession
+    if filesystem.modified_at(spark, path) is not None and not filesystem.is_file(spark, path):
+        raise OutputError(f"{path} is a folder, so it will not be replaced by a file")
+    draft = scratch_folder(spark, "csv-file")
+    count = write_csv(rows, draft, files=1)
+    [part] = filesystem.find(spark, draft, "part-*")
+    filesystem.copy_file(spark, part, path)
+    filesystem.discard_temporary_folder(spark, draft)
+    return count
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, line_end: str = "\n") -> DataFrame:
     """Read headed RFC 4180 files, as text or with a schema that their header must match. Empty fields are null."""
-    return spark.read.options(**CSV_DIALECT).csv(str(path), schema, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, lineSep=line_end)
+    return reader.csv(str(path), schema, multiLine=True, enforceSchema=False)
 
 
 def finished_at(spark: SparkSession, path: str) -> int | None:

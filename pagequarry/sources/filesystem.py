@@ -38,6 +38,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, in sorted order."""
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
@@ -48,10 +54,26 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the file exists."""
+def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
+    """The beginning of a file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to another path, on any file system, in place of a file that is there."""
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*_resolve(spark, source), *_resolve(spark, target), False, True, spark._jsc.hadoopConfiguration())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a small file. Without `overwrite` it is an error if the file exists."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(content)
     finally:

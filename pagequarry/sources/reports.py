@@ -5,7 +5,7 @@ all four tables. Columns go by name, and absent or unparsable values are null. R
 record; they keep a folder from being forgotten when all its tables are empty.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pagequarry.errors import InputError
 from pagequarry.frames import constants, stack
 from pagequarry.functions.binding import let
 from pagequarry.functions.numbers import parse_decimal, parse_integer
+from pagequarry.operators.balance import tasks_for
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import finished_at, read_csv
 from pagequarry.sources.files import read_file_tree
@@ -35,6 +36,8 @@ REPORT_TABLES = {
 }
 _COLUMNS = list(dict.fromkeys(name for table in REPORT_TABLES.values() for name in table.columns))
 _NUMBERS = {"similarity": parse_decimal, "rank": parse_integer, "precision_at_10": parse_decimal}
+_STATE_FILE = "_EXPORT"
+_MAX_HEADER_BYTES = 65_536
 
 # A record runs to the first line end outside quotes, and a field to the first such comma. The quantifiers are
 # possessive, so that long fields neither backtrack nor deepen the stack.
@@ -69,9 +72,12 @@ def check_folders(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_report_files(files: DataFrame) -> DataFrame:
-    """The records of the report files in an archive. Other files are ignored."""
-    names = {table.file_name: name for name, table in REPORT_TABLES.items()}
+def parse_report_files(files: DataFrame, tables: Iterable[str] = tuple(REPORT_TABLES)) -> DataFrame:
+    """The records of the given tables in an archive. Other files are skipped by the scan.
+
+    Lines are dealt out again before their fields are parsed, so that one large file is not left to one task.
+    """
+    names = {REPORT_TABLES[name].file_name: name for name in tables}
     table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("file_name")]
     header = _split_fields(F.regexp_replace(F.regexp_extract("content", _RECORD, 0), r"\A\x{FEFF}", ""))
     places = let(header, lambda found: F.transform(F.lit(_COLUMNS), lambda name: F.array_position(found, name) - 1))
@@ -80,8 +86,8 @@ def parse_report_files(files: DataFrame) -> DataFrame:
         .select("folder", table.alias("table"), places.cast("array<int>").alias("places"), "content")
         .select("folder", "table", "places", F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)))
     )
-    is_record = F.col("pos") > 0
-    records = lines.withColumns(
+    is_record, tasks = F.col("pos") > 0, tasks_for(files)
+    records = (lines.repartition(tasks) if tasks else lines.hint("rebalance")).withColumns(
         {"record": F.when(is_record, F.col("pos")), "fields": F.when(is_record, _split_fields(F.col("col")))}
     )
     return _typed(records, lambda name: F.get("fields", F.get("places", _COLUMNS.index(name))))
@@ -89,6 +95,7 @@ def parse_report_files(files: DataFrame) -> DataFrame:
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of one report folder, whose tables are files or folders of parts. All that are missing are named."""
+    require_finished_export(spark, folder)
     paths = {name: filesystem.join(folder, table.file_name) for name, table in REPORT_TABLES.items()}
     missing = [REPORT_TABLES[name].file_name for name, path in paths.items() if not _is_readable(spark, path)]
     if missing:
@@ -98,16 +105,31 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     return stack([*tables, placeholder]).withColumn("folder", F.lit(str(folder)))
 
 
+def export_state(spark: SparkSession, folder: str) -> str | None:
+    """'writing' or 'complete' for a folder that this library has exported to, and None for any other."""
+    path = filesystem.join(folder, _STATE_FILE)
+    return filesystem.read_bytes(spark, path, 100).decode() if filesystem.is_file(spark, path) else None
+
+
+def mark_export(spark: SparkSession, folder: str, state: str) -> None:
+    """Record the state of a folder's four tables as a whole, since they are replaced one by one."""
+    filesystem.write_bytes(spark, filesystem.join(folder, _STATE_FILE), state.encode(), overwrite=True)
+
+
+def require_finished_export(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder whose last export stopped, which may have left old tables beside new ones."""
+    if export_state(spark, folder) not in (None, "complete"):
+        raise InputError(f"the last export to {folder} did not finish")
+
+
 def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    pattern, no_folder = filesystem.escape_glob(path), F.lit("").alias("folder")
-    if filesystem.is_file(spark, path):
-        # A single file comes from another tool and may have CRLF line ends, which Spark's CSV reader would also
-        # change inside quoted text.
-        text = spark.read.text(pattern, wholetext=True).toDF("content")
-        file_name = F.lit(REPORT_TABLES[name].file_name).alias("file_name")
-        return parse_report_files(text.select(no_folder, file_name, "content"))
-    rows = read_csv(spark, pattern)
-    records = rows.select("*", no_folder, F.lit(name).alias("table"), F.monotonically_increasing_id().alias("record"))
+    # A single file may come from another tool. Unless told its line ends, Spark also changes them in quoted text.
+    is_single = filesystem.is_file(spark, path)
+    header = filesystem.read_bytes(spark, path, _MAX_HEADER_BYTES).partition(b"\n")[0] if is_single else b""
+    rows = read_csv(spark, filesystem.escape_glob(path), line_end="\r\n" if header.endswith(b"\r") else "\n")
+    rows = rows.toDF(*(column.lstrip("\ufeff").strip('"') for column in rows.columns))
+    records = rows.withColumns({"folder": F.lit(""), "table": F.lit(name), "record": F.monotonically_increasing_id()})
+    records = records.hint("rebalance") if is_single else records
     return _typed(records, lambda column: F.col(column) if column in rows.columns else F.lit(None).cast("string"))
 
 

@@ -16,10 +16,10 @@ csv.field_size_limit(2**30)
 
 
 @cache
-def readings(folder):
+def readings(folder, max_chars=800):
     """doc_id, text and outcome for every row of scans."""
     font = sorted(stored(folder, "glyphs"))
-    return [(doc_id, *_read(image and image["bytes"], font)) for doc_id, image in stored(folder, "scans")]
+    return [(doc_id, *_read(image and image["bytes"], font, max_chars)) for doc_id, image in stored(folder, "scans")]
 
 
 @cache
@@ -34,12 +34,12 @@ def image_vectors(folder):
     return vectors
 
 
-def text_vectors(folder, texts):
+def text_vectors(folder, texts, max_chars=512, max_tokens=128):
     """The built-in embedding of each non-blank text in a mapping from id to text."""
     weights, vectors = dict(stored(folder, "token_vectors")), {}
     for key, text in texts.items():
         if text and text.strip():
-            tokens = [token.lower() for token in re.findall("[A-Za-z0-9]+", text[:512])][:128]
+            tokens = [token.lower() for token in re.findall("[A-Za-z0-9]+", text[:max_chars])][:max_tokens]
             mean = np.mean([weights[token] for token in tokens if token in weights] or [[0.0] * 64], axis=0)
             vectors[key] = (mean / max(np.linalg.norm(mean), 1e-12)).astype(np.float32)
     return vectors
@@ -50,7 +50,9 @@ def passages(text, limit=512):
     while rest:
         breaks = [place for place in range(min(limit, len(rest)) + 1) if not rest[place : place + 1].strip()]
         end = max(breaks, default=limit)
-        yield rest[:end].rstrip()
+        run = rest[:end].rstrip()
+        cuts = [0, *[token.start() for token in re.finditer("[A-Za-z0-9]+", run)][128::128], len(run)]
+        yield from (run[start:stop] for start, stop in zip(cuts, cuts[1:]))
         rest = rest[end:].lstrip()
 
 
@@ -113,7 +115,7 @@ def grouped(rows):
     return dict(groups)
 
 
-def _read(content, font):
+def _read(content, font, max_chars):
     if (grey := decode_png(content)) is None:
         return "", "broken" if content else "no_image"
     if min(grey.shape) < 300:
@@ -124,4 +126,4 @@ def _read(content, font):
         cells = np.array([dots[:, 8 * n : 8 * n + 8].ravel() for n in range(grey.shape[1] // (8 * zoom))])
         lines.append("".join(font[best][0] for best in (cells[:, None] != shapes).sum(axis=2).argmin(axis=1)))
     text = " ".join(" ".join(lines).split())
-    return (text[:800], "ok") if len(text) >= 10 else ("", "no_text")
+    return (text[:max_chars], "ok") if len(text) >= 10 else ("", "no_text")

@@ -56,6 +56,14 @@ class DoomedReader(SizeReader):
         return super().read_lines(page)
 
 
+def blank_page(content):
+    return np.zeros((400, int(content), 3), np.uint8)
+
+
+def fail_with(error, content):
+    raise error
+
+
 class WordLengths:
     """Gives each word the vector (its length, 1), and pads with NaN."""
 

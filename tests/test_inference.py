@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pagequarry import cli
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
-from pagequarry.operators.ocr import OcrEngine, count_outcomes, recognise_pages
+from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, measure_scans, recognise_pages
 from pagequarry.operators.text_embedding import EncoderEmbedder, embed_whole_pages, word_vector_embedder
 from pagequarry.plans import embedding, ocr, retrieval, storage
 from pagequarry.queries import pretrained
 from pagequarry.queries.collection import Collection
+from pagequarry.queries.texts import joined_text_embedding, whole_page_embedding
 from pagequarry.sources.tables import read_scans
 from tests.support import awkward, models
 from tests.support.checks import assert_same_rows, rows_of
@@ -32,9 +34,54 @@ def write_scans(folder, **sizes):
 def test_a_recogniser_gets_scaled_rgb_pages_and_may_fail_on_one(spark, tmp_path):
     scans = read_scans(spark, write_scans(tmp_path, wide=(1062, 400), small=(299, 400), cursed=(333, 400)))
     readings = recognise_pages(scans, OcrEngine(models.SizeReader))
-    expected = [("wide", "shape (376, 999, 3) uint8 writable=True", "ok"), ("small", "", "too_small")]
-    assert_same_rows(rows_of(readings), [*expected, ("cursed", "", "failed")] * 2)
-    assert ("failed", 2, 6) in rows_of(count_outcomes(readings))
+    expected = [("wide", "shape (376, 999, 3) uint8 writable=True", "ok", None), ("small", "", "too_small", None)]
+    expected.append(("cursed", "", "no_text", "RuntimeError('cannot read this page')"))
+    assert_same_rows(rows_of(readings), expected * 2)
+    counts = {outcome: n_pages for outcome, n_pages, _ in rows_of(count_outcomes(readings))}
+    assert counts == {"no_image": 0, "broken": 0, "too_small": 2, "no_text": 2, "ok": 2}
+
+
+@pytest.mark.parametrize("error", [ImportError, MemoryError])
+def test_a_broken_environment_fails_the_job_instead_of_blanking_pages(spark, tmp_path, error):
+    scans, decode = read_scans(spark, write_scans(tmp_path, only=(400, 400))), partial(models.fail_with, error)
+    for result in (
+        recognise_pages(scans, OcrEngine(models.SizeReader, decode), tasks=1),
+        ImageEmbedder(decode=decode).embed(scans, tasks=1),
+        measure_scans(scans, decode=decode),
+    ):
+        with pytest.raises(Exception, match=error.__name__):
+            result.collect()
+
+
+def test_any_model_takes_a_callers_decoder(spark, tmp_path):
+    # A made-up image format: the width of a blank page, in digits.
+    scans = awkward.write_table(tmp_path, "scans", [("sound", {"bytes": b"640"}), ("bad", {"bytes": b"wide"})])
+    decoder, output = ["--decoder", "python:tests.support.models:blank_page"], str(tmp_path / "out")
+    engine = ["--engine", "python:tests.support.models:SizeReader"]
+    assert cli.main(["recognise-scans", "--scans", scans, "--output", output, *engine, *decoder]) == 0
+    assert dict(rows_of(spark.read.parquet(output).select("doc_id", "outcome"))) == {"sound": "ok", "bad": "broken"}
+    assert cli.main(["query", "scan_size_gate", "--data-dir", str(tmp_path), "--save", output, *decoder]) == 0
+    assert dict(rows_of(spark.read.parquet(output).select("doc_id", "width"))) == {"sound": 640, "bad": None}
+
+
+def test_agreement_is_judged_on_the_whole_reading(spark, odd, tmp_path):
+    words = [f"w{np.base_repr(n, 4):0>5}" for n in range(300)]
+    rows = [(name, {"bytes": scan(" ".join(words), 392, 600)}) for name in ("same", "changed late")]
+    texts = [("same", " ".join(words)), ("changed late", " ".join(words[:200]))]
+    agreement = confirm_texts(
+        read_scans(spark, awkward.write_table(tmp_path, "scans", rows)),
+        spark.createDataFrame(awkward.table("page_texts", texts)),
+        Collection(spark, odd).ocr_engine(),
+    )
+    assert_same_rows(rows_of(agreement), [("same", 300, 300, 1.0), ("changed late", 300, 200, 2 / 3)])
+
+
+@pytest.mark.parametrize("query", [whole_page_embedding, joined_text_embedding])
+def test_a_word_after_many_numbers_still_moves_a_whole_page_vector(spark, tmp_path, query):
+    awkward.write_table(tmp_path, "token_vectors", [("known", [3.0, 4.0])])
+    awkward.write_table(tmp_path, "page_texts", [(str(n), "1 " * n + "known") for n in (0, 128, 130, 3000)])
+    vectors = rows_of(query(spark, str(tmp_path)).select("doc_id", "embedding"))
+    assert_same_rows(vectors, [(str(n), [0.6, 0.8]) for n in (0, 128, 130, 3000)])
 
 
 def test_ocr_loads_once_per_worker_and_reads_each_page_once(spark, tmp_path, diary):

@@ -1,7 +1,9 @@
 """The parts that run inside a task: decoding, resizing and the models themselves."""
 
 import struct
+import tracemalloc
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,22 +13,31 @@ from hypothesis import strategies as st
 from pagequarry.models import pixels, png, pretrained
 from pagequarry.models.builtin import GlyphRecogniser, GridEncoder, WordVectorEncoder
 from tests.support import models
-from tests.support.pictures import FONT, SAMPLES, SIGNATURE, chunk, encode_png, scan
+from tests.support.pictures import FONT, SAMPLES, SIGNATURE, chunk, encode_png, print_page, scan
 
 FORMATS = [(0, 1), (0, 2), (0, 4), (0, 8), (0, 16), (2, 8), (2, 16), (3, 1), (3, 4), (3, 8), (4, 8), (6, 8), (6, 16)]
+FILTERS = st.lists(st.integers(0, 4), min_size=1)
+
+
+def glyph_recogniser():
+    return GlyphRecogniser(list(FONT), np.array([dots.ravel() for dots in FONT.values()]))
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.sampled_from(FORMATS), st.integers(1, 9), st.integers(1, 11), st.lists(st.integers(0, 4), min_size=1))
-def test_png_decodes_what_was_encoded(image_format, height, width, filters):
+@given(st.sampled_from(FORMATS), st.integers(1, 9), st.integers(1, 11), FILTERS, st.integers(1, 120))
+def test_png_decodes_what_was_encoded_in_bands_of_any_size(image_format, height, width, filters, band_pixels):
     (colour, depth), random = image_format, np.random.default_rng(len(filters))
     samples, palette = random.integers(0, 2**depth, (height, width, SAMPLES[colour])), random.integers(0, 256, (256, 3))
     content = encode_png(samples, depth, colour, filters, palette if colour == 3 else None)
     scaled = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
     expected = palette[samples[:, :, 0]] if colour == 3 else scaled[:, :, [0, 1, 2] if colour in (2, 6) else [0, 0, 0]]
-    assert png.measure(content) == (width, height)
-    assert png.decode(content).dtype == np.uint8
-    assert np.array_equal(png.decode(content), expected)
+    with mock.patch.object(png, "BAND_PIXELS", band_pixels):
+        picture, whole = png.decode(content), pixels.Picture.of(expected.astype(np.uint8))
+        decoded = np.concatenate(list(picture.bands()))
+        assert picture[:2] == (width, height) and decoded.dtype == np.uint8 and np.array_equal(decoded, expected)
+        assert np.array_equal(pixels.resize(picture, 4, 3), pixels.resize(whole, 4, 3))
+        assert np.array_equal(pixels.every_nth(picture, 2), expected[: height - 1 : 2, : width - 1 : 2])
+        assert GridEncoder().prepare(picture) == pytest.approx(GridEncoder().prepare(whole))
 
 
 def test_png_rejects_every_cut_and_every_flipped_byte():
@@ -35,7 +46,7 @@ def test_png_rejects_every_cut_and_every_flipped_byte():
     for place in range(len(whole)):
         for damaged in (whole[:place], whole[:place] + bytes([whole[place] ^ 0x10]) + whole[place + 1 :]):
             with pytest.raises(png.BrokenImage):
-                png.measure(damaged)
+                png.decode(damaged)
 
 
 @pytest.mark.parametrize(
@@ -47,8 +58,9 @@ def test_png_rejects_every_cut_and_every_flipped_byte():
         ((2, 2), zlib.compress(b"\x05" * 6)),
         ((0, 2), zlib.compress(bytes(2))),
         ((2**32 - 1, 2**32 - 1), zlib.compress(bytes(6))),
+        ((2**31 - 1, 2**31 - 1), zlib.compress(bytes(6))),
     ],
-    ids=["too short", "too long", "bad data checksum", "unknown filter", "no width", "absurd size"],
+    ids=["too short", "too long", "bad data checksum", "unknown filter", "no width", "absurd size", "false size"],
 )
 def test_png_rejects_bad_pixel_data_in_sound_chunks(size, data):
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", *size, 8, 0, 0, 0, 0))
@@ -56,11 +68,22 @@ def test_png_rejects_bad_pixel_data_in_sound_chunks(size, data):
         png.decode(SIGNATURE + header + chunk(b"IDAT", data) + chunk(b"IEND", b""))
 
 
-def test_png_refuses_a_small_file_that_would_inflate_to_a_huge_image():
-    # Made up for the test: a sound, blank image of 20,000 by 20,000 pixels.
+def test_a_huge_image_is_measured_read_and_embedded_in_bounded_memory():
+    # Made up for the test: a sound page of 20,000 by 20,000 pixels, with one line of text.
+    dots = np.packbits(np.repeat(print_page("He11o 23", 1000, 1000), 20, axis=1), axis=1)
+    lines = np.repeat(np.pad(dots, ((0, 0), (1, 0))), 20, axis=0)
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 1, 0, 0, 0, 0))
-    with pytest.raises(png.BrokenImage, match="too many pixels"):
-        png.decode(SIGNATURE + header + chunk(b"IDAT", zlib.compress(bytes(20_000 * 2501))) + chunk(b"IEND", b""))
+    content = SIGNATURE + header + chunk(b"IDAT", zlib.compress(lines, 1)) + chunk(b"IEND", b"")
+    tracemalloc.start()
+    try:
+        picture = png.decode(content)
+        assert picture[:2] == (20_000, 20_000)
+        assert glyph_recogniser().read_lines(glyph_recogniser().prepare(picture))[0].rstrip() == "He11o 23"
+        assert np.flatnonzero(GridEncoder().prepare(picture) < 255).tolist() == [0]
+        assert np.array_equal(pixels.fit(picture, 1000)[:, :, 0], 255 * print_page("He11o 23", 1000, 1000))
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
 
 
 def test_fit_only_scales_down():
@@ -76,12 +99,13 @@ def test_resize_averages_when_shrinking_and_repeats_when_growing():
 
 @pytest.mark.parametrize("size", [(320, 300), (1001, 300), (300, 2001)])
 def test_glyphs_are_read_at_any_zoom_and_ties_go_to_the_lowest_code_point(size):
-    recogniser = GlyphRecogniser(list(FONT), np.array([dots.ravel() for dots in FONT.values()]))
-    assert recogniser.read_lines(png.decode(scan("Hello é 23", *size)))[0].rstrip() == "He11o é 23"
+    page = glyph_recogniser().prepare(png.decode(scan("Hello é 23", *size)))
+    assert glyph_recogniser().read_lines(page)[0].rstrip() == "He11o é 23"
 
 
 def test_grid_cells_without_pixels_are_zero():
-    [vector] = GridEncoder().encode_images([np.array([[[255, 0, 0], [255, 255, 255]]], np.uint8)])
+    picture = pixels.Picture.of(np.array([[[255, 0, 0], [255, 255, 255]]], np.uint8))
+    [vector] = GridEncoder().encode_images([GridEncoder().prepare(picture)])
     assert {cell: value for cell, value in enumerate(vector) if value} == pytest.approx({0: 1 / 3, 4: 1})
 
 

@@ -77,7 +77,7 @@ def test_agreement_of_stored_texts_with_their_scans(spark, folder):
         return {token.lower() for token in re.findall("[A-Za-z0-9]+", text)}
 
     old, expected = dict(stored(folder, "page_texts")), []
-    for doc_id, text in page_texts(folder).items():
+    for doc_id, text, _ in set(brute_force.readings(folder, max_chars=None)):
         if brute_force.status(old.get(doc_id)) == "ok" and (read := tokens(text)):
             confirmed = read & tokens(old[doc_id])
             expected.append((doc_id, len(read), len(confirmed), len(confirmed) / len(read)))

@@ -1,5 +1,6 @@
 """Plans stay lean, and work stays spread out when one key dominates."""
 
+import re
 from itertools import takewhile
 
 import numpy as np
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from pagequarry.operators.balance import lookup, spread, with_group_summary
 from pagequarry.operators.diagnostics import check_result_lists
-from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
+from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages, worth_encoding
 from pagequarry.operators.layout_quality import diagnose_regions, overlapping_regions
 from pagequarry.operators.ocr import distinct_scans
 from pagequarry.operators.regions import flatten_annotations
 from pagequarry.queries import evaluation, evaluation_sql, layout, layout_sql, reports, reports_sql, search, texts
 from pagequarry.queries.collection import Collection
 from pagequarry.sources.images import read_image_files
+from pagequarry.sources.reports import parse_report_files
+from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import measured_bytes, source_bytes
 from pagequarry.sources.tables import read_layout_pages_without_outlines, read_scans
 from tests.support import awkward
 from tests.support.checks import assert_matches_sql, assert_same_rows, physical_plan, rows_of
@@ -43,6 +47,42 @@ def test_a_lookup_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
     assert largest_task_share(plain) > 1 / 3 and largest_task_share(salted) < 1 / 4
 
 
+def test_a_small_file_with_large_content_is_not_broadcast(spark):
+    def plan(text_bytes):
+        table = materialize(spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_bytes)), "texts")
+        assert source_bytes(table) < 200_000
+        return physical_plan(lookup(spark.range(1000), table, ["id"]))
+
+    assert "Broadcast" in plan(10) and "Broadcast" not in plan(200_000)
+
+
+def test_rows_are_measured_through_lists_maps_and_structs(spark):
+    text = F.repeat(F.lit("é"), 500)
+    nested = spark.range(10).select(F.struct(F.array(F.create_map(F.lit(1), text), F.lit(None))), F.lit(None))
+    assert 10_000 < measured_bytes(nested) < 12_000 and measured_bytes(nested.limit(0)) == 0
+
+
+def test_image_vectors_are_stored_and_measured_before_they_are_joined(spark, odd):
+    collection = Collection(spark, odd)
+    regions = flatten_annotations(collection.layout_pages())
+    assert "Python" not in physical_plan(embed_region_pages(regions, collection.image_files(), ImageEmbedder()))
+
+
+def test_drill_downs_and_reports_touch_only_what_they_show(spark, sample):
+    enriched = physical_plan(reports.enriched_hits(spark, sample))
+    assert re.search(r"LeftSemi.*\n(.*Filter.*\n)?.*FileScan.*text_ocr", enriched)
+    assert "EqualTo(file_name,web_data_metrics.csv)" in physical_plan(reports.report_metrics_preview(spark, sample))
+    assert "report_files" not in physical_plan(reports.precision_histogram(spark, sample))
+
+
+def test_the_fields_of_one_large_report_file_are_parsed_by_many_tasks(spark, tmp_path):
+    content = "query_id,precision_at_10\n" + "".join(f"q{n},0.5\n" for n in range(4000))
+    awkward.write_table(tmp_path, "report_files", [("folder", "web_data_metrics.csv", content)])
+    records = parse_report_files(Collection(spark, str(tmp_path)).report_files())
+    assert largest_task_share(records) < 1 / 3
+    assert "precision_at_10#" not in physical_plan(records).partition("Exchange")[2]
+
+
 def test_group_summaries_reach_hot_and_null_groups_without_gathering_them(skewed):
     summarized = with_group_summary(skewed, ["key"], F.count("*").alias("size"))
     assert dict(rows_of(summarized.groupBy("size").count())) == {1: 19_999, 20_000: 20_000, 20_001: 20_001}
@@ -155,6 +195,7 @@ def test_images_are_shuffled_only_to_leave_out_many(spark, tmp_path, no_broadcas
     regions = spark.range(unused, 50).select(
         number.alias("image_id"), F.lit(1).alias("category_id"), F.concat(number, F.lit(".png")).alias("image_path")
     )
+    wanted = worth_encoding(images.toDF("image_path", "content"), regions.select("image_path"))
+    assert shuffles_images(wanted) == shuffled
     vectors = embed_region_pages(regions, images, ImageEmbedder())
-    assert shuffles_images(vectors) == shuffled
     assert_same_rows(rows_of(vectors), [(str(n), 1, f"{n}.png", [n / 255] * 64) for n in range(unused, 40)])
