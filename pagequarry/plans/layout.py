@@ -18,6 +18,7 @@ from pagequarry.sources.datasets import write_measured, write_parquet, write_spl
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.keyed_table import KeyedTable
+from pagequarry.sources.scratch import materialize
 from pagequarry.sources.tables import read_layout_pages, read_layout_pages_without_outlines, read_regions, read_table
 
 logger = logging.getLogger(__name__)
@@ -81,10 +82,19 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return regions.where(F.col("verdict") == "quarantine").drop("verdict")
 
 
-def merge_delivery(delivery: DataFrame, table: KeyedTable, version: int | None = None) -> DataFrame:
-    """Give a region table the delivery's newer page versions, and return the rows that this stored."""
+def merge_delivery(delivery: DataFrame, table: KeyedTable, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give a region table the delivery's newer page versions. Only the delivered pages are looked up in it, once.
+
+    Returns the rows that this stored, and those that they replaced.
+    """
     delivered = store_if_large(delivery.select(F.col("id").alias("image_id")).distinct(), "delivered-pages")
-    return table.upsert(newer_regions(delivery, table.read_before(version, among=delivered)), version=version)
+    known = table.read_before(version, among=delivered)
+    if known is None:
+        added = table.upsert(newer_regions(delivery, None), version=version)
+        return added, added.limit(0)
+    known = materialize(known, "known-regions")
+    added = table.upsert(newer_regions(delivery, known), version=version)
+    return added, known.join(added.select("image_id"), "image_id", "left_semi")
 
 
 def upsert_regions(spark: SparkSession, pages: str, table: str, batches: int = 1) -> Figures:
@@ -94,7 +104,7 @@ def upsert_regions(spark: SparkSession, pages: str, table: str, batches: int = 1
     """
     delivery, stored = read_layout_pages(spark, pages, "annotated_at"), region_table(spark, table)
     batch_of_row = F.pmod(F.xxhash64("id", "annotated_at"), F.lit(batches))
-    changes = [merge_delivery(delivery.where(batch_of_row == batch), stored) for batch in range(batches)]
+    changes = [merge_delivery(delivery.where(batch_of_row == batch), stored)[0] for batch in range(batches)]
     return report("region upsert", rows_stored=stack(changes).count())
 
 

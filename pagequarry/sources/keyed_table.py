@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -12,12 +12,19 @@ from pagequarry.errors import InputError
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import SUCCESS_MARKER, write_parquet
 
+# A lookup of at most so many keys tells the scan so many ranges that hold them, and a larger one just their span.
+MAX_LISTED_KEYS = 2048
+MAX_KEY_RANGES = 32
+# The table is rewritten only once its changes have reached this share of it, so a rewrite costs a few times the merges.
+REWRITE_SHARE = 0.25
+
 _CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    attempt: int
+    kind: str
     path: str
 
 
@@ -26,6 +33,7 @@ class KeyedTable:
 
     A merge writes only what changed and touches no existing file. A folder counts once Spark has marked it
     complete, so a stop at any moment leaves the earlier table readable. There must be one writer at a time.
+    After `compact_after` merges their folders are rolled up into one, or into a new snapshot if they are large.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 64):
@@ -44,21 +52,21 @@ class KeyedTable:
     def read_before(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """The rows that `version`, by default the next one, starts from. None if nothing was stored by then.
 
-        `among` limits them to the keys that it holds. If those can be broadcast, the table is scanned but not shuffled.
+        `among` limits them to the keys that it holds. Files are sorted by key, so the scan skips what lies between.
         """
         commits = self._live_commits(version)
         if not commits:
             return None
-        snapshot = self._among(self.spark.read.parquet(commits[0].path), among)
+        snapshot, changes = self._open(commits)
+        if among is not None:
+            in_range = _in_ranges(self.keys[0], _key_ranges(among, self.keys[0]))
+            snapshot = _filter_by(snapshot.where(in_range), among, self.keys, "semi")
+            changes = _filter_by(changes.where(in_range), among, self.keys, "semi")
         if len(commits) == 1:
             return snapshot
-        schema = StructType(snapshot.schema.fields + _CHANGE_FIELDS)
-        changes = self._among(self.spark.read.schema(schema).parquet(*(commit.path for commit in commits[1:])), among)
-        latest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        if len(commits) > 2:
-            changes = _filter_by(changes, latest, latest.columns, "left_semi")
-        untouched = _filter_by(snapshot, latest, self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(*snapshot.columns))
+        latest = self._latest(changes) if len(commits) > 2 else changes
+        untouched = _filter_by(snapshot, changes.select(*self.keys).distinct(), self.keys, "anti")
+        return untouched.unionByName(latest.where(~F.col("_removed")).select(*snapshot.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -67,7 +75,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """Replace all stored rows of each key in `rows`, drop the keys in `removed`, and return `rows` as stored.
 
-        Writing a version again takes the place of its first attempt, which makes a replayed stream batch harmless.
+        Writing a version again takes the place of its earlier attempts, which makes a replayed stream batch harmless.
         """
         version = self._next_version() if version is None else version
         earlier = self._live_commits(before=version)
@@ -79,21 +87,36 @@ class KeyedTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         stored = self._commit(changes.withColumn("_version", F.lit(version).cast("long")), version, "changes")
         if len(earlier) >= self.compact_after:
-            self.replace(self.read_before(version + 1), version)
+            self._compact(version)
         return stored.where(~F.col("_removed")).select(*rows.columns)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current version nor a replay of it reads, for a retention policy to clear."""
-        commits = self._commits()
-        needed = self._live_commits(before=commits[-1].version) if commits else []
-        return [commit.path for commit in commits if needed and commit < needed[0]]
+        current = self._next_version() - 1
+        needed = self._live_commits(before=current)
+        return [commit.path for commit in self._commits() if commit.version < current and commit not in needed]
+
+    def _open(self, commits: list[_Commit]) -> tuple[DataFrame, DataFrame]:
+        snapshot = self.spark.read.parquet(commits[0].path)
+        schema = StructType(snapshot.schema.fields + _CHANGE_FIELDS)
+        return snapshot, self.spark.read.schema(schema).parquet(*(commit.path for commit in commits[1:]))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        versions = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return _filter_by(changes, versions, versions.columns, "semi")
 
-    def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-        return rows if wanted is None else _filter_by(rows, wanted, self.keys, "left_semi")
+    def _compact(self, version: int) -> None:
+        commits = self._live_commits(before=version + 1)
+        snapshot_bytes, *change_bytes = (filesystem.size_of(self.spark, commit.path) for commit in commits)
+        if sum(change_bytes) < REWRITE_SHARE * snapshot_bytes:
+            self._commit(self._latest(self._open(commits)[1]).orderBy(*self.keys), version, "rollup")
+        else:
+            self.replace(self.read_before(version + 1).orderBy(*self.keys), version)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        path = filesystem.join(self.path, f"{version:09d}-{kind}-{uuid.uuid4().hex}")
-        write_parquet(rows, path)
+        attempt = max((commit.attempt + 1 for commit in self._commits() if commit.version == version), default=0)
+        path = filesystem.join(self.path, f"{version:09d}.{attempt}-{kind}-{uuid.uuid4().hex}")
+        write_parquet(rows.sortWithinPartitions(*self.keys), path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _next_version(self) -> int:
@@ -101,22 +124,38 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in filesystem.find(self.spark, self.path, f"*-{{snapshot,changes}}-*/{SUCCESS_MARKER}"):
+        for marker in filesystem.find(self.spark, self.path, f"*-{{snapshot,rollup,changes}}-*/{SUCCESS_MARKER}"):
             folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(version), kind == "snapshot", folder))
+            number, kind, _ = folder.rpartition("/")[2].split("-")
+            version, _, attempt = number.partition(".")
+            commits.append(_Commit(int(version), int(attempt or 0), kind, folder))
         return sorted(commits)
 
     def _live_commits(self, before: int | None) -> list[_Commit]:
-        """The last snapshot, followed by one attempt of each later version."""
-        live: dict[int, _Commit] = {}
-        for commit in self._commits():
-            if before is not None and commit.version >= before:
-                break
-            if commit.is_snapshot:
-                live.clear()
-            live[commit.version] = commit
-        return list(live.values())
+        """The last snapshot, the last rollup since, if any, and the last attempt of each later version."""
+        last_attempts = {commit.version: commit for commit in self._commits()}
+        live: list[_Commit] = []
+        for version, commit in last_attempts.items():
+            if before is None or version < before:
+                live = [*{"snapshot": [], "rollup": live[:1], "changes": live}[commit.kind], commit]
+        return live
+
+
+def _key_ranges(wanted: DataFrame, key: str) -> list[tuple]:
+    """A few closed ranges that hold all of the key's values but null."""
+    values = wanted.select(key).dropna()
+    listed = sorted(values.limit(MAX_LISTED_KEYS + 1).toArrow()[key].to_pylist())
+    if len(listed) > MAX_LISTED_KEYS:
+        return values.agg(F.min(key), F.max(key)).collect()
+    step = 1 + len(listed) // (MAX_KEY_RANGES + 1)
+    return [(listed[start], listed[start : start + step][-1]) for start in range(0, len(listed), step)]
+
+
+def _in_ranges(key: str, ranges: list[tuple]) -> Column:
+    condition = F.col(key).isNull()
+    for low, high in ranges:
+        condition |= F.col(key).between(low, high)
+    return condition
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagequarry.functions.numbers import finite_or_null
-from pagequarry.operators.balance import store_if_large
 from pagequarry.operators.layout_stats import share_of_regions
 from pagequarry.operators.regions import live_regions
 from pagequarry.plans.layout import merge_delivery, region_table
@@ -25,11 +24,9 @@ def start_category_stats(spark: SparkSession, pages: Arrivals, output: str) -> S
     regions, statistics = region_table(spark, join(output, "regions")), _statistics_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = merge_delivery(batch, regions, batch_id)
+        added, replaced = merge_delivery(batch, regions, batch_id)
         tallies = _tally(added, sign=1)
         if batch_id > 0:
-            changed = store_if_large(added.select("image_id").distinct(), "changed-pages")
-            replaced = regions.read_before(batch_id, among=changed)
             carried = statistics.read_before(batch_id).select("category_id", F.inline("tallies"))
             tallies = tallies.unionByName(_tally(replaced, sign=-1)).unionByName(carried)
         statistics.replace(_statistics(tallies), batch_id)

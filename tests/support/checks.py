@@ -46,6 +46,18 @@ def physical_plan(frame, mode="simple"):
     return printed.getvalue()
 
 
+def rows_scanned(frame):
+    """How many rows the file scans pass on while the frame is computed, after skipping what their filters rule out."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        (fresh := frame.select("*")).collect()
+    finally:
+        frame.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (scans.apply(place).metrics().get("numOutputRows") for place in range(scans.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
 def _columns(table):
     return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
 

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError, OutputError
 from pagequarry.operators.reports import overview, report_hits
-from pagequarry.plans import storage
+from pagequarry.plans import reports, retrieval, storage
 from pagequarry.plans.reports import load_archived_reports
 from pagequarry.sources import filesystem, scratch, tables
 from pagequarry.sources.datasets import finished_at, read_csv, write_csv, write_parquet
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.keyed_table import KeyedTable
-from pagequarry.sources.reports import parse_report_files, read_report_files, read_report_folder
+from pagequarry.sources.reports import REPORT_TABLES, parse_report_files, read_report_files, read_report_folder
 from tests.support import awkward
-from tests.support.checks import assert_same_rows, rows_of, stored
+from tests.support.checks import assert_same_rows, rows_of, rows_scanned, stored
 
 
 def pairs(spark, *rows):
@@ -164,12 +165,46 @@ def test_keyed_table_ignores_stopped_and_repeated_merges(spark, tmp_path):
     unmarked.mkdir()
     pq.write_table(pa.table({"key": [1], "value": ["lost"]}), unmarked / "part-0.parquet")
     assert rows_of(table.read()) == [(1, "a")]
-    for _ in range(2):
-        table.upsert(pairs(spark, (2, "b")), version=1)
-    assert sorted(rows_of(table.read())) == [(1, "a"), (2, "b")]
+    for attempt in "bcdefg":
+        table.upsert(pairs(spark, (2, attempt)), version=1)
+        assert sorted(rows_of(table.read())) == [(1, "a"), (2, attempt)]
     assert rows_of(table.read_before(1)) == [(1, "a")]
 
 
+def test_small_merges_neither_scan_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.replace(spark.range(400_000).select(F.col("id").alias("key"), F.lit("old").alias("value")).repartition(2))
+    table.upsert(pairs(spark, (5, "a"), (6, "a")))
+    table.upsert(pairs(spark, (5, "b")), removed=pairs(spark, (7, "")))
+    table.upsert(pairs(spark, (399_999, "c")))
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1 and len(list(tmp_path.glob("*rollup*"))) == 2
+
+    found = table.read_before(among=pairs(spark, *((key, "") for key in (5, 6, 7, 8, 399_999))).select("key"))
+    assert sorted(map(tuple, found.collect())) == [(5, "b"), (6, "a"), (8, "old"), (399_999, "c")]
+    assert 0 < rows_scanned(found) < 100_000
+
+
+def test_an_export_as_plain_files_opens_anywhere_and_a_half_replaced_one_is_refused(spark, odd, tmp_path):
+    folder, metrics = tmp_path / "report", str(tmp_path / "metrics")
+    inputs = [f"{odd}/{table}.parquet" for table in ("run_hits", "page_texts", "search_queries")]
+    retrieval.score_results(spark, inputs[0], f"{odd}/judgments.parquet", metrics)
+    counts = reports.export_report(spark, *inputs, metrics, str(folder), plain=True)
+    assert {name: len(pd.read_csv(folder / table.file_name)) for name, table in REPORT_TABLES.items()} == counts
+
+    texts = dict(stored(odd, "page_texts"))
+    query_id = max(hit[0] for hit in stored(odd, "run_hits"))
+    expected = sorted((rank, doc_id) for asked, doc_id, _, rank in stored(odd, "run_hits") if asked == query_id)[:3]
+    shown = reports.show_report_hits(spark, str(folder), query_id, k=3).select("rank", "doc_id", "text_ocr")
+    assert rows_of(shown) == [(rank, doc_id, texts.get(doc_id) or None) for rank, doc_id in expected]
+    assert reports.search_report_ids(spark, str(folder), limit=2).count() == 2
+
+    spark.createDataFrame([("q", [0.5])], "query_id string, precision_at_10 array<double>").write.parquet(metrics + "2")
+    with pytest.raises(Exception, match="UNSUPPORTED_DATA_TYPE"):
+        reports.export_report(spark, *inputs, metrics + "2", str(folder), rows=1, plain=True)
+    with pytest.raises(InputError, match="did not finish"):
+        read_report_folder(spark, str(folder))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
     [file] = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
