@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagequarry.frames import stack
+from pagequarry.frames import constants, stack
 from pagequarry.operators.balance import top_per_group
 from pagequarry.operators.relevance import PAIR, best_ranks, flag_relevant, relevant_pairs, top_hits
 from pagequarry.operators.search.exact import nearest_other_pages
@@ -110,6 +110,28 @@ def quality_by_cutoff(hits: DataFrame, judgments: DataFrame, max_k: int = 50) ->
     )
 
 
+def threshold_curve(judged: DataFrame, steps_per_unit: int = 20) -> DataFrame:
+    """For thresholds from -1 to 1: how many pairs with a `similarity` and a `score` reach it, and how good they are."""
+    place = F.floor(F.least(F.col("similarity").cast("double") * steps_per_unit, F.lit(steps_per_unit)))
+    # Pairs below the lowest threshold still count towards recall, in an extra bin.
+    pairs = judged.select(F.greatest(place, F.lit(-steps_per_unit - 1)).alias("place"), "score")
+    places = constants(judged.sparkSession, F.explode(F.sequence(F.lit(-steps_per_unit), F.lit(steps_per_unit))))
+    bins = stack([pairs, places.toDF("place")]).groupBy("place")
+    reaching, n_relevant = Window.orderBy(F.desc("place")), F.count_if(F.col("score") > 0)
+    counts = bins.agg(
+        F.sum(F.count("score")).over(reaching).alias("n_pairs"),
+        F.sum(n_relevant).over(reaching).alias("n_relevant"),
+        F.sum(n_relevant).over(Window.partitionBy()).alias("all_relevant"),
+    )
+    return counts.where(F.col("place") >= -steps_per_unit).select(
+        (F.col("place") / steps_per_unit).alias("threshold"),
+        "n_pairs",
+        "n_relevant",
+        F.try_divide("n_relevant", "n_pairs").alias("precision"),
+        F.try_divide("n_relevant", "all_relevant").alias("recall"),
+    )
+
+
 def compare_runs(old: DataFrame, new: DataFrame, judgments: DataFrame, k: int = 10) -> DataFrame:
     """Per query: each run's precision at `k`, their delta, and n_shared, the number of pages in both lists."""
     old_entries, new_entries = (

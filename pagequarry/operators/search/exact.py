@@ -11,10 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
 from pagequarry.errors import InputError
-from pagequarry.frames import constants
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
 from pagequarry.operators.search.scoring import InnerProducts, ScorerType
 from pagequarry.operators.search.selection import AtLeast, Best
@@ -35,14 +34,14 @@ def nearest_pages(
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """query_id, doc_id, similarity and rank of each query's `k` best pages, plus the page columns in `carry`."""
-    kernel = _top_k_kernel(k, scorer, carry)
+    kernel = top_k_kernel(k, scorer, carry)
     return rank_hits(compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling), k)
 
 
 def nearest_other_pages(pages: DataFrame, k: int, carry: Sequence[str] = (), tiling: Tiling = Tiling()) -> DataFrame:
     """Like `nearest_pages`, with every page as a query against all the others."""
     queries = pages.select(F.col("doc_id").alias("query_id"), "embedding")
-    kernel = _top_k_kernel(k + 1, InnerProducts, carry)
+    kernel = top_k_kernel(k + 1, InnerProducts, carry)
     hits = compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling)
     return rank_hits(hits.where(F.col("query_id") != F.col("doc_id")), k)
 
@@ -59,28 +58,6 @@ def pages_above(queries: DataFrame, pages: DataFrame, threshold: float, tiling:
     return compare_all(queries, pages, kernel, hit_schema(queries, pages), tiling)
 
 
-def count_pairs_by_similarity(
-    queries: DataFrame, pages: DataFrame, steps_per_unit: int = 20, tiling: Tiling = Tiling()
-) -> DataFrame:
-    """For thresholds from -1 to 1, n_pairs that reach each: how many rows `pages_above` would return for it."""
-    places = np.arange(-steps_per_unit, steps_per_unit + 1, dtype=np.int32)
-
-    def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
-        counts = np.zeros(len(places) + 1, np.int64)
-        for _, scores in InnerProducts(query_block, page_block).pieces():
-            # Scores below the lowest threshold, and NaN, fall into an extra first bin.
-            steps = scores.ravel() * np.float64(steps_per_unit)
-            np.fmax(steps, places[0] - 1, out=steps)
-            np.minimum(steps, places[-1], out=steps)
-            counts += np.bincount(np.floor(steps, out=steps).astype(np.intp) - (places[0] - 1), minlength=len(counts))
-        yield pa.table({"place": places, "n_pairs": counts[:0:-1].cumsum()[::-1]})
-
-    schema = StructType().add("place", IntegerType()).add("n_pairs", LongType())
-    zeros = constants(queries.sparkSession, F.explode(F.lit(places)), F.lit(0))
-    counted = compare_all(queries, pages, kernel, schema, tiling).union(zeros)
-    return counted.groupBy((F.col("place") / steps_per_unit).alias("threshold")).agg(F.sum("n_pairs").alias("n_pairs"))
-
-
 def rank_in_collection(pairs: DataFrame, queries: DataFrame, pages: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The similarity of each distinct given pair, and the page's rank among all pages for that query.
 
@@ -107,7 +84,8 @@ def hit_schema(queries: DataFrame, pages: DataFrame, carry: Sequence[str] = ())
     return StructType([StructField(field.name, field.dataType) for field in fields]).add("similarity", FloatType())
 
 
-def _top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
+def top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
+    """A kernel that returns each query's `k` best pages of a tile."""
     if k < 1:
         raise InputError("k must be at least 1")
 

@@ -1,35 +1,53 @@
-"""Exact BM25 ranking (Robertson and Zaragoza, 2009) over the whole text of every page.
+"""Exact BM25 ranking (Robertson and Zaragoza, 2009) over postings, with MaxScore pruning (Turtle and Flood, 1995).
 
-Spark counts each page's terms and weighs each query's by their rarity. Joining the two by token would then make a row
-for nearly every pair, because common words are on most pages. So they are multiplied as sparse matrices in tiles,
-from which only each query's best pages come back.
+Joining queries to postings by token would make a row for nearly every pair, because common words are on most pages.
+So each query first scores the few pages on which its tokens weigh most, which puts a floor under its k-th best score.
+Its weakest tokens, which together cannot lift a page to that floor, then need not bring pages of their own, and of the
+others only postings that are heavy enough. No token is ignored and no page that could be a hit is left out.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pagequarry.arrays import list_owners
+from pagequarry.errors import InputError
 from pagequarry.functions.text import term_counts, tokenize
-from pagequarry.operators.balance import lookup, spread
-from pagequarry.operators.search.exact import nearest_pages
-from pagequarry.operators.search.scoring import Scorer
-from pagequarry.operators.search.selection import Entries
-from pagequarry.operators.search.tiles import Tiling
+from pagequarry.functions.vectors import array_sum
+from pagequarry.operators.balance import lookup, spread, top_per_group
+from pagequarry.operators.relevance import PAIR
+from pagequarry.operators.search.exact import rank_hits
 from pagequarry.sources.scratch import materialize
 
-# A term takes several times the room of a vector's element.
-_TERM_TILING = Tiling(broadcast=2**20, query_block=2**20, page_block=2**21)
+# The postings of a token, and the queries that ask for it, meet in blocks of about this many rows each.
+BLOCK_ROWS = 2000
+# Floors are lowered by this factor, so that a page which ties with the k-th best after rounding is not lost.
+_ROUNDING_ALLOWANCE = 1 - 1e-6
 
 
-def bm25_search(
-    queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, tiling: Tiling = _TERM_TILING
-) -> DataFrame:
+def bm25_search(queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """query_id, doc_id, score and rank of each query's `k` best pages among those that share a token with it."""
+    return rank_hits(score_contenders(queries, texts, k, k1, b), k, "score")
+
+
+def score_contenders(queries: DataFrame, texts: DataFrame, k: int, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best."""
+    if k < 1:
+        raise InputError("k must be at least 1")
+    asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
+    postings, n_pages = _postings(texts, k1, b)
+    terms = materialize(_weigh_terms(asked, postings, n_pages), "query-terms")
+
+    champions = top_per_group(postings, ["token"], [F.desc("impact"), "doc_id"], k)
+    champions = materialize(champions.groupBy("token").agg(F.collect_list("doc_id").alias("pages")), "champions")
+    trials = lookup(terms, champions, ["token"]).select("query_id", F.explode("pages").alias("doc_id")).distinct()
+    kth_best = rank_hits(_score(trials, terms, postings), k, "score").where(F.col("rank") == k)
+    floors = kth_best.select("query_id", (F.col("score") * _ROUNDING_ALLOWANCE).alias("floor"))
+
+    essential = materialize(_essential_terms(terms.join(floors, "query_id", "left").fillna({"floor": 0})), "essential")
+    return _score(_contenders(essential, postings), terms, postings)
+
+
+def _postings(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
+    """token, doc_id and impact, the factor of a score that depends on the page; and the number of pages with a token."""
     tokens, length = F.col("tokens"), F.nullif(F.col("length"), F.lit(0))
     collection = Observation()
     counted = (
@@ -38,55 +56,59 @@ def bm25_search(
         .select("doc_id", F.size(tokens).alias("length"), term_counts(tokens).alias("terms"))
         .observe(collection, F.count(length).alias("n_pages"), F.avg(length).alias("mean_length"))
     )
-    pages = materialize(counted, "page-terms")
-    query_terms = materialize(_weigh_queries(queries, pages, collection.get["n_pages"]), "query-terms")
+    stored = materialize(counted.select("doc_id", "length", F.inline("terms")), "postings")
     damping = k1 * (1 - b + b * F.col("length") / (collection.get["mean_length"] or 1.0))
-    page_terms = pages.select("doc_id", "terms", damping.alias("damping"))
-    hits = nearest_pages(query_terms, page_terms, k, scorer=partial(_Bm25, k1=k1), tiling=tiling)
-    return hits.where(F.col("similarity") > 0).withColumnRenamed("similarity", "score")
+    impact = (k1 + 1) * F.col("count") / (F.col("count") + damping)
+    return stored.select("token", "doc_id", impact.alias("impact")), collection.get["n_pages"]
 
 
-def _weigh_queries(queries: DataFrame, pages: DataFrame, n_pages: int) -> DataFrame:
-    """Each query's distinct tokens that some page has, weighted by how few pages have them."""
+def _weigh_terms(asked: DataFrame, postings: DataFrame, n_pages: int) -> DataFrame:
+    """Each query's tokens that some page has, with a `weight` for their rarity and the most that they can add."""
     holding = F.count("*")
     rarity = F.log1p((n_pages - holding + 0.5) / (holding + 0.5))
-    weights = pages.select(F.explode("terms.token").alias("token")).groupBy("token").agg(rarity.alias("weight"))
-    asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
-    terms = F.sort_array(F.collect_list(F.struct("token", "weight")))
-    return lookup(asked, weights, ["token"], "inner").groupBy("query_id").agg(terms.alias("terms"))
-
-
-class _Bm25(Scorer):
-    """One tile's scores. The commonest tokens are multiplied as dense matrices, and the rest one by one."""
-
-    DENSE_TOKENS = 32
-
-    def __init__(self, queries: pa.Table, pages: pa.Table, k1: float):
-        super().__init__(queries, pages)
-        tokens = pc.unique(pc.struct_field(pc.list_flatten(queries["terms"]), "token"))
-        self.asked, held = _term_matrix(queries["terms"], tokens), _term_matrix(pages["terms"], tokens)
-        held = held._replace(scores=(k1 + 1) * held.scores / (held.scores + pages["damping"].to_numpy()[held.rows]))
-        n_holding = np.bincount(held.columns, minlength=len(tokens))
-        self.standing = np.argsort(np.argsort(-n_holding * np.bincount(self.asked.columns)))
-        common = held.take(self.standing[held.columns] < self.DENSE_TOKENS)
-        self.dense_pages = np.zeros((self.DENSE_TOKENS, pages.num_rows))
-        self.dense_pages[self.standing[common.columns], common.rows] = common.scores
-        by_token, ends = held.take(np.argsort(held.columns, kind="stable")), n_holding.cumsum()
-        self.holders, self.weights = np.split(by_token.rows, ends), np.split(by_token.scores, ends)
-
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        asked = self.asked.take(slice(*np.searchsorted(self.asked.rows, [rows[0], rows[-1] + 1])))
-        is_common = self.standing[asked.columns] < self.DENSE_TOKENS
-        common, dense_queries = asked.take(is_common), np.zeros((len(rows), self.DENSE_TOKENS))
-        dense_queries[common.rows - rows[0], self.standing[common.columns]] = common.scores
-        scores = dense_queries @ self.dense_pages
-        for row, token, weight in zip(*asked.take(~is_common)):
-            np.add.at(scores[row - rows[0]], self.holders[token], weight * self.weights[token])
-        return scores.astype(np.float32)
-
-
-def _term_matrix(term_lists: pa.ChunkedArray, tokens: pa.Array) -> Entries:
-    """The terms' weights or counts, with a row per list and a column per token. Other tokens are left out."""
-    names, numbers = pc.list_flatten(term_lists).flatten()
-    columns = pc.index_in(names, tokens).fill_null(-1).to_numpy()
-    return Entries(list_owners(term_lists), columns, numbers.to_numpy()).take(columns >= 0)
+    tokens = postings.groupBy("token").agg(rarity.alias("weight"), (rarity * F.max("impact")).alias("ceiling"))
+    return lookup(asked, tokens, ["token"], "inner")
+
+
+def _essential_terms(terms: DataFrame) -> DataFrame:
+    """The terms of which a page needs one to reach the floor, with the `least_impact` at which it can do so.
+
+    `slack` is the most that the query's other terms can add.
+    """
+    ceiling, floor, query = F.col("ceiling"), F.col("floor"), Window.partitionBy("query_id")
+    marked = terms.withColumn("is_essential", F.sum(ceiling).over(query.orderBy(ceiling, "token")) >= floor)
+    slack = F.sum(F.when(F.col("is_essential"), 0.0).otherwise(ceiling)).over(query)
+    least_impact = (floor - (F.sum(ceiling).over(query) - ceiling)) / F.col("weight")
+    return marked.withColumns({"slack": slack, "least_impact": least_impact}).where("is_essential")
+
+
+def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
+    """The pairs that their essential terms bring within reach of the floor. A popular token is joined in blocks."""
+
+    def blocks(name: str) -> Column:
+        return F.ceil(F.count("*") / BLOCK_ROWS).alias(name)
+
+    demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"), blocks("query_blocks"))
+    wanted = lookup(postings, demand, ["token"], "inner").where(F.col("impact") >= F.col("wanted_impact"))
+    wanted = materialize(wanted, "wanted-postings")
+    grids = materialize(wanted.groupBy("token", "query_blocks").agg(blocks("page_blocks")), "token-grids")
+
+    def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        dealt = lookup(rows, grids, ["token"], "inner").withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+    asking = placed(essential, "query_id", "query_block", "page_block")
+    holding = placed(wanted.select(*postings.columns), "doc_id", "page_block", "query_block")
+    met = asking.join(holding.hint("merge"), ["token", "query_block", "page_block"])
+    reach = F.sum(F.col("weight") * F.col("impact")) + F.max("slack") - F.max("floor")
+    pairs = met.where(F.col("impact") >= F.col("least_impact")).groupBy(*PAIR).agg(reach.alias("margin"))
+    return pairs.where(F.col("margin") >= 0).select(*PAIR)
+
+
+def _score(pairs: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """The full score of each pair, summed in sorted order so that equal pages tie exactly."""
+    lists = terms.groupBy("query_id").agg(F.collect_list(F.struct("token", "weight")).alias("terms"))
+    asked = lookup(spread(materialize(pairs, "pairs")), lists, ["query_id"]).select(*PAIR, F.inline("terms"))
+    parts = F.sort_array(F.collect_list(F.col("weight") * F.col("impact")))
+    found = lookup(asked, postings, ["token", "doc_id"], "inner")
+    return found.groupBy(*PAIR).agg(array_sum(parts).cast("float").alias("score"))

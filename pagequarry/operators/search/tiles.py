@@ -65,13 +65,13 @@ def compare_all(
     """
     spark = queries.sparkSession
     ship_library(spark)
-    query_load, page_estimate = _total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
+    query_load, page_estimate = total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
     is_handful, is_dwarfed = query_load <= tiling.query_block / 32, query_load <= page_estimate / 16
     if query_load <= tiling.broadcast and (is_handful or is_dwarfed):
         pages = spread(pages) if page_estimate > tiling.page_block else pages
-        return _scan_pages(queries, pages, kernel, schema, tiling)
+        return scan_pages(queries, pages, kernel, schema, tiling)
 
-    query_fill, page_fill = query_load / tiling.query_block, _total_load(pages) / tiling.page_block
+    query_fill, page_fill = query_load / tiling.query_block, total_load(pages) / tiling.page_block
     grid = _even_grid(query_fill, page_fill, spark.sparkContext.defaultParallelism)
     columns = {name: F.lit(value) for name, value in grid._asdict().items()}
     return _run_tiles(queries.withColumns(columns), pages.withColumns(columns), kernel, schema, grid.end)
@@ -97,9 +97,12 @@ def compare_within_shards(
         if grid.end > n_tiles:
             layout.append({"shard": shard, **grid._asdict()})
             n_tiles = grid.end
+    # Small shards share a task.
+    fill = sum(asked / tiling.query_block + held / tiling.page_block for asked, held in loads.values())
+    n_tasks = min(n_tiles, max(spark.sparkContext.defaultParallelism, math.ceil(fill), n_tiles - len(layout)))
     integers = pa.schema(dict.fromkeys(["shard", *_Grid._fields], pa.int32()))
     grids = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layout, integers)))
-    return _run_tiles(queries.join(grids, "shard"), pages.join(grids, "shard"), kernel, schema, max(n_tiles, 1))
+    return _run_tiles(queries.join(grids, "shard"), pages.join(grids, "shard"), kernel, schema, max(n_tasks, 1))
 
 
 def _even_grid(query_fill: float, page_fill: float, cores: int) -> _Grid:
@@ -114,7 +117,9 @@ def _even_grid(query_fill: float, page_fill: float, cores: int) -> _Grid:
     return _Grid(0, query_blocks, waves * cores // query_blocks)
 
 
-def _scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling) -> DataFrame:
+def scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling) -> DataFrame:
+    """Run `kernel` on the pages where they lie. The caller has measured that the queries fit `tiling.broadcast`."""
+    ship_library(queries.sparkSession)
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +172,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _total_load(rows: DataFrame) -> int:
+def total_load(rows: DataFrame) -> int:
+    """The measured load of all rows."""
     measures = {ArrayType: F.array_size, BinaryType: F.length}
     sizes = [measures[type(field.dataType)](field.name) for field in rows.schema if type(field.dataType) in measures]
     load = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(ROW_ELEMENTS))

@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists, to_matrix
 from pagequarry.errors import InputError
 from pagequarry.operators.search.approximate import (
     DEFAULT_RECALL,
+    Probes,
     VectorIndex,
     build_index,
     probes_for_recall,
@@ -26,46 +28,50 @@ from pagequarry.sources.tables import read_columns, read_page_vectors, read_quer
 ELEMENTS_PER_FILE = 2**25
 
 
-def index_pages(spark: SparkSession, page_vectors: str, index: str, dimensions: int) -> Figures:
-    """Write an inverted-file index of the usable page vectors: the datasets pages and centres below `index`."""
+def index_pages(
+    spark: SparkSession, page_vectors: str, index: str, dimensions: int, k: int = 10, recall: float = DEFAULT_RECALL
+) -> Figures:
+    """Write an inverted-file index of the usable page vectors, with the probes that give `recall` among `k` hits."""
     built = build_index(usable_vectors(read_page_vectors(spark, page_vectors), dimensions))
-    n_pages = int(built.sizes.sum())
+    probes, n_pages = probes_for_recall(built, k, recall), int(built.sizes.sum())
     files = max(spark.sparkContext.defaultParallelism, math.ceil(n_pages * dimensions / ELEMENTS_PER_FILE))
-    # Ordering by cell lets a search with few queries skip most files, and the id cuts a crowded cell into several.
-    ordered = built.pages.repartitionByRange(files, "cell", "doc_id").sortWithinPartitions("cell")
-    write_parquet(ordered, join(index, "pages"))
+    # A folder per shard lets a search skip the others, and the id cuts a crowded cell into several files.
+    ordered = built.pages.repartitionByRange(files, "shard", "cell", "doc_id").sortWithinPartitions("shard", "cell")
+    write_parquet(ordered, join(index, "pages"), split_by=["shard"] if n_pages else [])
+    n_cells = write_parquet(built.cells.orderBy("shard", "cell"), join(index, "cells"))
     numbers = np.arange(len(built.centres), dtype=np.int32)
-    cells = pa.table({"cell": numbers, "centre": to_lists(built.centres), "size": built.sizes})
-    write_parquet(spark.createDataFrame(cells).coalesce(1), join(index, "centres"))
-    return report("indexing", pages=n_pages, cells=cells.num_rows)
+    shards = spark.createDataFrame(pa.table({"shard": numbers, "centre": to_lists(built.centres), "size": built.sizes}))
+    settings = {"shard_probes": probes.shards, "probes": probes.cells}
+    shards = shards.withColumns({name: F.lit(value) for name, value in settings.items()})
+    write_parquet(shards.coalesce(1), join(index, "shards"))
+    return report("indexing", pages=n_pages, shards=len(numbers), cells=n_cells, **settings)
 
 
-def read_index(spark: SparkSession, index: str) -> VectorIndex:
-    """Open an index. One whose rebuild was interrupted is refused, since its pages and centres would not agree."""
-    pages, centres = join(index, "pages"), join(index, "centres")
-    pages_done, centres_done = finished_at(spark, pages), finished_at(spark, centres)
-    if pages_done is None or centres_done is None or centres_done < pages_done:
+def read_index(spark: SparkSession, index: str) -> tuple[VectorIndex, Probes]:
+    """Open an index. One whose rebuild was interrupted is refused, since its three datasets would not agree."""
+    pages, cells, shards = paths = [join(index, name) for name in ("pages", "cells", "shards")]
+    times = [finished_at(spark, path) for path in paths]
+    if None in times or times != sorted(times):
         raise InputError(f"{index} does not hold a complete index")
-    cells = read_columns(spark, centres, "cell", "centre", "size").toArrow().sort_by("cell")
-    placed = read_columns(spark, pages, "doc_id", "embedding", "cell")
-    return VectorIndex(to_matrix(cells["centre"]), cells["size"].to_numpy(), placed)
+    top = read_columns(spark, shards, "shard", "centre", "size", "shard_probes", "probes").toArrow().sort_by("shard")
+    opened = VectorIndex(
+        to_matrix(top["centre"]),
+        top["size"].to_numpy(),
+        read_columns(spark, cells, "shard", "cell", "embedding"),
+        read_columns(spark, pages, "doc_id", "embedding", "shard", "cell"),
+    )
+    return opened, Probes(*(max(top[name].to_pylist(), default=1) for name in ("shard_probes", "probes")))
 
 
 def search_indexed_pages(
-    spark: SparkSession,
-    query_vectors: str,
-    index: str,
-    output: str,
-    k: int = 10,
-    recall: float = DEFAULT_RECALL,
-    probes: int | None = None,
+    spark: SparkSession, query_vectors: str, index: str, output: str, k: int = 10, effort: float = 1.0
 ) -> Figures:
-    """Write nearly the `k` best pages of each usable query. Pass the reported `probes` to skip measuring it again."""
-    opened = read_index(spark, index)
+    """Write nearly the `k` best pages of each usable query, with `effort` times the probes that the index advises."""
+    opened, advised = read_index(spark, index)
+    probes = Probes(*(math.ceil(effort * count) for count in advised))
     queries = usable_vectors(read_query_vectors(spark, query_vectors), opened.centres.shape[1])
-    probes = probes or probes_for_recall(queries, opened, k, recall)
     hits = write_parquet(search_index(queries, opened, k, probes), output)
-    return report("approximate search", hits=hits, probes=probes, cells=len(opened.centres))
+    return report("approximate search", hits=hits, shard_probes=probes.shards, probes=probes.cells)
 
 
 def compress_pages(spark: SparkSession, page_vectors: str, output: str, dimensions: int) -> Figures:

@@ -24,9 +24,13 @@ FROM ({NEAREST_PAGES}) LEFT JOIN relevant USING (query_id, doc_id) GROUP BY quer
 PAIRS_ABOVE_THRESHOLD = f"WITH {FULL_RANKING} SELECT * FROM scores WHERE similarity >= 0.75"
 
 PAIRS_PER_THRESHOLD = f"""
-WITH {FULL_RANKING}
-SELECT place / 20 AS threshold, (SELECT count(*) FROM scores WHERE similarity::DOUBLE * 20 >= place) AS n_pairs
-FROM range(-20, 21) numbers(place)
+WITH {FULL_RANKING},
+    verdicts AS (SELECT query_id, corpus_id AS doc_id, max(score) > 0 AS is_relevant FROM judgments GROUP BY ALL),
+    pairs AS (SELECT * FROM verdicts JOIN scores USING (query_id, doc_id) WHERE is_relevant IS NOT NULL)
+SELECT place / 20 AS threshold, count(is_relevant) AS n_pairs, count(*) FILTER (is_relevant) AS n_relevant,
+       n_relevant / nullif(n_pairs, 0) AS precision,
+       n_relevant / nullif((SELECT count(*) FROM pairs WHERE is_relevant), 0) AS recall
+FROM range(-20, 21) numbers(place) LEFT JOIN pairs ON similarity::DOUBLE * 20 >= place GROUP BY place
 """
 
 BM25_HITS = """

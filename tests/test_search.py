@@ -1,6 +1,7 @@
 """Search gives the same hits however the work is cut up."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from pagequarry.arrays import to_lists
 from pagequarry.errors import InputError
 from pagequarry.operators.relevance import relevant_pairs
-from pagequarry.operators.search import approximate, exact, scoring, tiles
-from pagequarry.operators.search.keyword import bm25_search
+from pagequarry.operators.search import approximate, exact, keyword, scoring, tiles
 from pagequarry.operators.search.selection import AtLeast, Best
 from pagequarry.operators.search.tiles import Tiling
 from pagequarry.plans import indexing
 from pagequarry.queries import evaluation_sql, search_sql, streams_sql
 from pagequarry.queries.collection import RANKED_HIT, Collection
 from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.scratch import materialize
 from tests.support import awkward, brute_force
 from tests.support.checks import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
@@ -122,7 +123,8 @@ def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch):
     assert_matches_sql(ranks, odd, evaluation_sql.RELEVANT_RANKS)
 
 
-def test_tiled_keyword_search(spark, tmp_path):
+def test_keyword_search_with_popular_tokens_joined_in_blocks(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(keyword, "BLOCK_ROWS", 20)
     random = np.random.default_rng(0)
 
     def texts(prefix, count, words):
@@ -130,39 +132,53 @@ def test_tiled_keyword_search(spark, tmp_path):
 
     awkward.write_table(tmp_path, "page_texts", texts("page", 9000, 12))
     awkward.write_table(tmp_path, "search_queries", texts("query", 300, 3))
-    collection, tiling = Collection(spark, str(tmp_path)), Tiling(broadcast=0, query_block=2000, page_block=100_000)
-    hits = bm25_search(collection.search_queries(), collection.page_texts(), tiling=tiling)
+    collection = Collection(spark, str(tmp_path))
+    hits = keyword.bm25_search(collection.search_queries(), collection.page_texts())
     assert_matches_sql(hits.select("query_id", "rank", "doc_id", "score"), tmp_path, search_sql.BM25_HITS)
 
 
+def test_a_token_on_every_page_does_not_pair_every_query_with_every_page(spark, tmp_path):
+    awkward.write_table(tmp_path, "page_texts", [(f"p{n}", f"the w{n % 100}" + " pad" * (n // 20)) for n in range(2000)])
+    awkward.write_table(tmp_path, "search_queries", [("bare", "the"), *((f"q{n}", f"the w{n}") for n in range(100))])
+    collection = Collection(spark, str(tmp_path))
+    scored = materialize(keyword.score_contenders(collection.search_queries(), collection.page_texts(), 10), "scored")
+    assert scored.count() <= 101 * 2000 / 100
+    hits = exact.rank_hits(scored, 10, "score").select("query_id", "rank", "doc_id", "score")
+    assert_matches_sql(hits, tmp_path, search_sql.BM25_HITS)
+
+
 def test_hits_from_large_and_small_cells_are_merged(spark):
     pages, queries = topical_vectors(4000, seed=1), topical_vectors(50, seed=2)
-    cells = np.where(np.arange(4000) % 4, 1, np.arange(4000) // 100).astype(np.int32)
+    cells = np.where(np.arange(4000) % 4, 1, np.arange(4000) // 100)
     placed = pa.table({"doc_id": np.arange(4000), "embedding": to_lists(pages), "cell": cells})
-    index = approximate.VectorIndex(topical_vectors(40, seed=3), np.bincount(cells), spark.createDataFrame(placed))
+    centres = pa.table({"cell": np.arange(40), "embedding": to_lists(topical_vectors(40, seed=3))})
+    tables = (spark.createDataFrame(table).withColumn("shard", F.lit(0)) for table in (centres, placed))
+    index = approximate.VectorIndex(pages[:1], np.array([4000]), *tables)
     asked = spark.createDataFrame(pa.table({"query_id": np.arange(50), "embedding": to_lists(queries)}))
-    hits = approximate.search_index(asked, index, 10, probes=40).orderBy("query_id", "rank")
+    hits = approximate.search_index(asked, index, 10, approximate.Probes(1, 40)).orderBy("query_id", "rank")
     expected = np.argsort(-queries.astype(float) @ pages.astype(float).T, axis=1)[:, :10]
     assert [doc_id for _, doc_id, _, _ in rows_of(hits)] == expected.ravel().tolist()
 
 
 def test_probing_every_cell_is_exact(spark, odd):
     queries, pages = Collection(spark, odd).usable_vectors(64)
-    index = approximate.build_index(pages)
-    hits = approximate.search_index(queries, index, 10, len(index.centres), tiling=Tiling(0, 500, 600))
+    index = approximate.build_index(pages, Tiling(0, 500, 600))
+    everything = approximate.Probes(len(index.centres), index.cells.count())
+    hits = approximate.search_index(queries, index, 10, everything, tiling=Tiling(0, 2000, 600))
     assert_matches_sql(hits.select(*RANKED_HIT), odd, streams_sql.NEAREST_USABLE_PAGES)
 
 
-def test_an_index_finds_most_hits_in_few_cells_even_if_a_third_of_the_pages_are_copies(spark, tmp_path):
+def test_an_index_finds_most_hits_in_few_cells_even_if_a_third_of_the_pages_are_copies(spark, tmp_path, monkeypatch):
     pages, queries = topical_vectors(6000, seed=1), topical_vectors(700, seed=2)
     pages[::3] = queries[0] = pages[0]
     page_path = awkward.write_table(tmp_path, "page_vectors", [(f"{n:04}", vector) for n, vector in enumerate(pages)])
     query_path = awkward.write_table(tmp_path, "query_vectors", [(str(n), vector) for n, vector in enumerate(queries)])
     index, results = str(tmp_path / "index"), str(tmp_path / "results")
-    assert indexing.index_pages(spark, page_path, index, 64)["pages"] == 6000
-    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("index/pages/*.parquet")) < 2000
+    built = indexing.index_pages(spark, page_path, index, 64)
+    assert built["pages"] == 6000
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("index/pages/*/*.parquet")) < 2000
     figures = indexing.search_indexed_pages(spark, query_path, index, results)
-    assert figures["hits"] == 7000 and figures["probes"] < figures["cells"] / 4
+    assert figures["hits"] == 7000 and figures["probes"] < built["cells"] / 4
 
     scores, hits = queries @ pages.T, spark.read.parquet(results)
     tenth_best = np.sort(scores, axis=1)[:, -10]
@@ -170,7 +186,15 @@ def test_an_index_finds_most_hits_in_few_cells_even_if_a_third_of_the_pages_are_
     copies = hits.where(F.col("query_id") == "0").select("rank", "doc_id")
     assert_same_rows(rows_of(copies), [(n + 1, f"{3 * n:04}") for n in range(10)])
 
+    # A few queries read only the shards that they probe, in place, and run no exact search.
+    monkeypatch.setattr(approximate, "nearest_pages", None)
+    opened, probes = indexing.read_index(spark, index)
+    few = spark.read.parquet(query_path).where(F.col("query_id").isin("1", "2"))
+    plan = physical_plan(approximate.search_index(few, opened, 10, probes))
+    [shards] = re.findall(r"PartitionFilters: \[shard#\d+ IN(?:SET)? \(?([\d, ]+)", plan)
+    assert len(shards.split(",")) < built["shards"] / 2 and "FlatMapGroupsInArrow" not in plan
+
     # A rebuild that stopped after the pages.
-    write_parquet(spark.read.parquet(page_path), f"{index}/pages")
+    write_parquet(spark.read.parquet(page_path).withColumn("shard", F.lit(0)), f"{index}/pages", split_by=["shard"])
     with pytest.raises(InputError, match="complete index"):
         indexing.read_index(spark, index)
