@@ -1,10 +1,8 @@
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pagequarry.llm.queries import BYTE_VOCABULARY
-from pagequarry.llm.tables import read_documents
+from pagequarry.llm.tables import read_documents, read_labels
 from pagequarry.sources.scratch import materialize
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.llm.test_byte_bpe import library_encoder
@@ -25,8 +23,14 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample, tok
     *tables, encoded = stage_results(spark, read_documents(spark, sample), sample)
     clean, distinct, cut, mixed = (rows_of(table.select("doc_id", "text")) for table in tables)
 
-    fates = Counter((toxic, doc_id in dict(clean)) for doc_id, _, toxic in stored(sample, "labels"))
-    assert fates[0, False] < 0.01 * fates[0, True] and fates[1, False] > 2 * fates[1, True]
+    documents = read_documents(spark, sample)
+    scores = rows_of(documents.select("doc_id", learn_toxicity(documents, read_labels(spark, sample)).rating().score))
+    assert set(dict(clean)) == {doc_id for doc_id, score in scores if score < 0.5}
+    # The sample has only some six toxic labels in each other language, too few to learn its sixty insults from.
+    lang = dict(rows_of(documents.select("doc_id", "lang")))
+    for doc_id, _, toxic in stored(sample, "labels"):
+        assert (doc_id not in dict(clean)) == toxic or (toxic and lang[doc_id] != "en")
+
     assert sorted(dict(distinct)) == sorted({least for _, _, least in groups_by_brute_force(clean)})
     left = {doc_id: kept for doc_id, n_words, kept in cut_by_brute_force(distinct, 50) if kept or not n_words}
     assert {doc_id: text.encode().split() for doc_id, text in cut} == left and set(cut) != set(distinct)
