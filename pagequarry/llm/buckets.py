@@ -32,29 +32,45 @@ Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def link_within_buckets(members: DataFrame, comparison_for: Callable[[pa.RecordBatch], Comparison]) -> DataFrame:
     """Compare the `node`s of each `bucket`, both integers, by the comparison that is made for their batch.
 
-    Members with a true `is_visitor` need not be compared with each other, and `weight` is what a link to a member
-    counts for; both columns are optional. Returns bucket, node, `leader`, a node of the same component, and `n_links`,
-    for each tile in which a member has a link. The leaders connect all that the links connect.
+    Members of the same `party` need not be compared with each other, and `weight` is what a link to a member counts
+    for; both columns are optional. Party 0 is always spared that, and in a crowded bucket the largest party instead.
+
+    Returns bucket, node, `leader`, a node of the same component, and `n_links`, for each tile in which a member has a
+    link. The leaders connect all that the links connect.
     """
-    defaults = {"is_visitor": F.lit(False), "weight": F.lit(1)}
+    defaults = {"party": F.lit(None).cast("int"), "weight": F.lit(1)}
     members = members.withColumns({name: value for name, value in defaults.items() if name not in members.columns})
     link = partial(_link_tiles, comparison_for=comparison_for)
     return map_groups(_tiles(members), "tile", link, "bucket long, node long, leader long, n_links long")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    sample = members.where(unit_hash(F.lit("sample"), "node") < SAMPLE_SHARE)
-    sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") / (SAMPLE_SHARE * BLOCK_MEMBERS)).alias("n_blocks"))
-    crowded = materialize(sizes.where(F.col("n_blocks") > 1), "crowded-buckets")
+    """Each block meets every other one of its bucket, except that the blocks of the spared party never meet."""
+    n_open, n_spared = F.coalesce("open_blocks", F.lit(1)), F.coalesce("spared_blocks", F.lit(0))
+    is_spared = F.coalesce(F.col("party") == F.coalesce("largest_party", F.lit(0)), F.lit(False))
+    is_apart, draw = is_spared & (n_spared > 0), F.xxhash64("node")
+    own = F.when(is_apart, n_open + F.pmod(draw, n_spared)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), F.when(is_apart, n_open).otherwise(n_open + n_spared) - 1)
+    paired = lookup(members, _crowded_buckets(members), ["bucket"]).withColumn("other", F.explode(others))
+
+    other = F.col("other")
+    side = F.when(own < other, _ROW).when((own > other) | is_spared, _COLUMN).otherwise(_BOTH)
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return paired.select(*members.columns, tile.alias("tile"), side.cast("byte").alias("side"))
 
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), n_blocks), F.col("other_block")
-    paired = lookup(members, crowded, ["bucket"]).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of more than one block, with the blocks that their largest party and all their others need."""
+    sample = members.where(unit_hash(F.lit("sample"), "node") < SAMPLE_SHARE)
+    parties = sample.groupBy("bucket", "party").agg((F.count("*") / (SAMPLE_SHARE * BLOCK_MEMBERS)).alias("fill"))
+    party_fill = F.when(F.col("party").isNotNull(), F.col("fill")).otherwise(0.0)
+    sizes = parties.groupBy("bucket").agg(
+        F.sum("fill").alias("fill"),
+        F.max_by("party", party_fill).alias("largest_party"),
+        F.ceil(F.max(party_fill)).alias("spared_blocks"),
+        F.greatest(F.ceil(F.sum("fill") - F.max(party_fill)), F.lit(1)).alias("open_blocks"),
     )
-    side = F.when(own < other, _ROW).when((own > other) | F.col("is_visitor"), _COLUMN).otherwise(_BOTH)
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return paired.withColumns({"tile": tile, "side": side.cast("byte")}).drop("n_blocks", "other_block", "is_visitor")
+    return materialize(sizes.where(F.col("fill") > 1).drop("fill"), "crowded-buckets")
 
 
 def _link_tiles(

@@ -3,7 +3,8 @@
 A random hyperplane parts two vectors with a probability of their angle over pi. Each of several tables buckets the
 vectors by their sides of a few hyperplanes, so near vectors almost surely share a bucket in at least one table.
 
-1. Equal vectors are reduced to one, which stands for all its copies.
+1. Equal vectors are reduced to one, which stands for all its copies. A large crowd of near copies that lies within half
+   the linking angle of its centre is a clique: all its pairs are linked, by the triangle inequality, uncompared.
 2. The buckets are first compared by a short sketch of further signs, so that only likely duplicates have to move.
 3. Those are verified by their exact cosine, each pair in the first table in which it meets.
 4. The links are joined into components.
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.arrays import list_lengths, to_lists, to_matrix
@@ -23,9 +24,10 @@ from pagequarry.errors import InputError
 from pagequarry.llm.batches import bounded_slices
 from pagequarry.llm.buckets import Comparison, link_within_buckets
 from pagequarry.llm.components import least_in_component
+from pagequarry.llm.documents import bounded_sample
 from pagequarry.llm.hashing import scramble
 from pagequarry.llm.vectors import has_direction
-from pagequarry.operators.balance import lookup, spread
+from pagequarry.operators.balance import lookup, spread, with_group_summary
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize, sparing_disk
 
@@ -34,6 +36,9 @@ MISS_RATE = 1e-4
 # Tables get more hyperplanes as the collection grows, so that a bucket keeps about this many unrelated vectors.
 BUCKET_VECTORS = 8
 SKETCH_BITS = 256
+# Crowds are looked for among this many vectors. One that is overlooked costs time, but no link.
+CROWD_SAMPLE = 4096
+MIN_CROWD_IN_SAMPLE = 8
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,10 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", embedding).withColumns(digest)
     planes = Hyperplanes.tuned(vectors.count(), min_cosine, miss_rate, seed)
     with sparing_disk(vectors.sparkSession):
-        nodes = materialize(_distinct_vectors(rows, list(digest), planes), "distinct-vectors")
-        links = materialize(_links(nodes, planes, min_cosine), "vector-links")
+        usable = rows.dropna(subset=list(digest))
+        distinct = _distinct_vectors(usable, list(digest), planes)
+        nodes = materialize(distinct.withColumn("party", _clique(usable, min_cosine)), "distinct-vectors")
+        links = materialize(_links(nodes, planes, min_cosine).unionByName(_clique_links(nodes)), "vector-links")
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = nodes.select("node", "first", "weight", *digest)
         groups = least_in_component(groups, links.select("node", "leader"), "first")
@@ -112,7 +119,7 @@ def _distinct_vectors(rows: DataFrame, digest: list[str], planes: Hyperplanes) -
         parts = bounded_slices(list_lengths(vectors) + planes.tables * planes.bits, 1 << 21)
         return pa.concat_arrays([planes.sign(vectors[part]) for part in parts])
 
-    copies = rows.dropna(subset=digest).groupBy(*digest)
+    copies = rows.groupBy(*digest)
     distinct = copies.agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first")
     )
@@ -120,34 +127,81 @@ def _distinct_vectors(rows: DataFrame, digest: list[str], planes: Hyperplanes) -
     return signed.select("*", "signs.*").drop("signs")
 
 
+def _clique(rows: DataFrame, min_cosine: float) -> Column:
+    """The number, from 1, of the crowd whose centre is within half the linking angle of the embedding, if any."""
+    sample = bounded_sample(rows, CROWD_SAMPLE, "vec_id").select("embedding").toArrow()["embedding"]
+    lengths = list_lengths(sample)
+    if len(sample) < MIN_CROWD_IN_SAMPLE:
+        return F.lit(None).cast("int")
+    length = int(np.bincount(lengths).argmax())
+    centres = _crowd_centres(_directions(sample.filter(lengths == length)).astype(np.float32), min_cosine)
+    min_closeness = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def clique(vectors: pa.Array) -> pa.Array:
+        fits, numbers = list_lengths(vectors) == length, np.zeros(len(vectors), np.int32)
+        if fits.any() and len(centres):
+            closeness = _directions(vectors.filter(fits)) @ centres.T
+            numbers[fits] = np.where(closeness.max(axis=1) >= min_closeness, 1 + closeness.argmax(axis=1), 0)
+        return pa.array(numbers, mask=numbers == 0)
+
+    return clique("embedding")
+
+
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean direction of each dense neighbourhood among unit vectors, the densest first."""
+    linked = np.concatenate([part @ sample.T >= min_cosine for part in np.array_split(sample, 16)])
+    is_free, centres = np.ones(len(sample), bool), []
+    for place in np.argsort(-linked.sum(axis=1), kind="stable"):
+        if is_free[place] and np.count_nonzero(crowd := linked[place] & is_free) >= MIN_CROWD_IN_SAMPLE:
+            total = sample[crowd].sum(axis=0, dtype=np.float64)
+            centres.append(total / np.linalg.norm(total))
+            is_free &= ~crowd
+    return np.array(centres)
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    members = nodes.select("node", "weight", "party").dropna()
+    cliques = with_group_summary(members, ["party"], F.min("node").alias("leader"), F.sum("weight").alias("total"))
+    return cliques.select("node", "leader", (F.col("total") - F.col("weight")).alias("n_links"))
+
+
 def _links(nodes: DataFrame, planes: Hyperplanes, min_cosine: float) -> DataFrame:
-    signs = spread(nodes.select("node", "sketch", "buckets"))
-    sketched = signs.select("node", "sketch", F.explode("buckets").alias("bucket"))
+    """The links that are not within a clique."""
+    signs = spread(nodes.select("node", "party", "sketch", "buckets"))
+    sketched = signs.select("node", "party", "sketch", F.explode("buckets").alias("bucket"))
     suspects = link_within_buckets(sketched, partial(_near_by_sketch, planes.max_sketch_distance))
     suspects = materialize(suspects.groupBy("node").agg(F.collect_set("bucket").alias("shared")), "suspects")
     members = nodes.join(suspects, "node").select(
-        "node", "weight", "embedding", "buckets", F.explode("shared").alias("bucket")
+        "node", "party", "weight", "embedding", "buckets", F.explode("shared").alias("bucket")
     )
-    return link_within_buckets(members, partial(_near_by_cosine, min_cosine))
+    return link_within_buckets(members, partial(_near_by_cosine, min_cosine)).drop("bucket")
+
+
+def _across_cliques(members: pa.RecordBatch) -> Comparison:
+    party = members["party"].fill_null(0).to_numpy()
+    party = np.where(party > 0, party, -np.arange(len(party)))
+    return lambda rows, columns: party[rows][:, :, None] != party[columns][:, None, :]
 
 
 def _near_by_sketch(max_distance: int, members: pa.RecordBatch) -> Comparison:
     words = members["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(members), -1).T
+    are_apart = _across_cliques(members)
 
     def compare(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         distances = (np.bitwise_count(word[rows][:, :, None] ^ word[columns][:, None, :]) for word in words)
-        return sum(distances, np.uint16(0)) <= max_distance
+        return (sum(distances, np.uint16(0)) <= max_distance) & are_apart(rows, columns)
 
     return compare
 
 
 def _near_by_cosine(min_cosine: float, members: pa.RecordBatch) -> Comparison:
-    directions = _directions(members["embedding"])
+    directions, are_apart = _directions(members["embedding"]), _across_cliques(members)
     buckets = members["buckets"].flatten().to_numpy().reshape(len(members), -1).T
     own_table = (buckets == members["bucket"].to_numpy()).argmax(axis=0)
 
     def compare(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        linked = directions[rows] @ directions[columns].transpose(0, 2, 1) >= min_cosine
+        linked = (directions[rows] @ directions[columns].transpose(0, 2, 1) >= min_cosine) & are_apart(rows, columns)
         for table, bucket in enumerate(buckets[: own_table[rows].max()]):
             if not linked.any():
                 break

@@ -112,7 +112,7 @@ def _segment_counts(fingerprint: Column) -> Column:
 
 
 def _grid_cells(points: DataFrame, n_grids: int) -> DataFrame:
-    """Each point in its own cell of every grid, and as a visitor in each cell one step up from it."""
+    """Each point in its own cell of every grid, and as a visitor in each cell one step up. Visitors are party 0."""
     moves = []
     for grid in range(n_grids):
         units = [1 << 2 * segment for segment in range(grid, SEGMENTS, n_grids)]
@@ -124,7 +124,7 @@ def _grid_cells(points: DataFrame, n_grids: int) -> DataFrame:
     moved = point.bitwiseXOR(unit).bitwiseOR(F.shiftleft(point.bitwiseAND(unit), 1))
     cell = F.xxhash64("axes", moved.bitwiseAND(F.col("axes")))
     placed = points.select("*", F.inline(F.array(*moves))).where(~is_full)
-    return placed.select(cell.alias("bucket"), "node", "point", (unit != 0).alias("is_visitor"))
+    return placed.select(cell.alias("bucket"), "node", "point", F.when(unit != 0, 0).alias("party"))
 
 
 def _within_distance(max_distance: int, members: pa.RecordBatch) -> Comparison:

@@ -36,15 +36,34 @@ def test_copies_chains_and_crowds_match_brute_force(spark, monkeypatch, block_me
     chain = [spread[:20]]
     for _ in range(5):
         chain.append(turned(chance, chain[-1], 0.951))
-    crowd = turned(chance, np.repeat(spread[20:21], 300, axis=0), 0.995)
-    copies = np.repeat(crowd[:2], 100, axis=0)
-    matrix = np.concatenate([spread, *chain[1:], crowd, copies, spread[30:40] * 1e20, turned(chance, spread[50:90], 0.949)])
+    # A tight crowd, a loose fringe around it, and a second crowd that is partly linked to both.
+    centres = spread[20:21], spread[20:21], turned(chance, spread[20:21], 0.94)
+    crowds = [turned(chance, np.repeat(centre, 200, 0), cosine) for centre, cosine in zip(centres, (0.995, 0.97, 0.995))]
+    copies, near_misses = np.repeat(crowds[0][:2], 100, axis=0), turned(chance, spread[50:90], 0.949)
+    matrix = np.concatenate([spread, *chain[1:], *crowds, copies, near_misses, spread[30:40] * 1e20])
     rows = list(zip(chance.permutation(len(matrix)).tolist(), matrix.tolist()))
     found = near_duplicate_vectors(with_clashing_columns(vectors_of(spark, rows + faulty_vectors(24))))
     alone = [(vec_id, 0, vec_id, True) for vec_id, _ in faulty_vectors(24)]
     assert_same_rows(rows_of(found), groups_by_brute_force(rows) + alone)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, copies_made, cut_into_tiles = np.random.default_rng(2), [], buckets._tiles
+
+    def counted(members):
+        tiles = cut_into_tiles(members)
+        copies_made.append(tiles.count() - members.count())
+        return tiles
+
+    matrix = chance.standard_normal((9000, 64))
+    matrix[::3] = turned(chance, np.repeat(matrix[:1], 3000, axis=0), 0.995)
+    monkeypatch.setattr(buckets, "BLOCK_MEMBERS", 100)
+    monkeypatch.setattr(buckets, "_tiles", counted)
+    found = near_duplicate_vectors(vectors_of(spark, list(enumerate(matrix.tolist()))))
+    assert rows_of(found.where("n_links > 0").groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+    assert sum(copies_made) < 20_000
+
+
 def test_the_sample_matches_brute_force(spark, sample):
     expected = groups_by_brute_force([row[:2] for row in stored(sample, "embeddings")])
     assert_same_rows(rows_of(queries.embedding_groups(spark, sample)), expected)
