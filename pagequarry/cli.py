@@ -85,9 +85,9 @@ _MODEL_CHOICES = {
 _READ_IMAGES = (model_choices.OcrEngine, model_choices.ImageEmbedder, model_choices.ImageDecoder)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
     """Run one command and return its exit status."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pagequarry").setLevel(logging.INFO)
     spark = build_session(f"pagequarry {options.function.__name__}", options.master)
@@ -99,12 +99,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with a command for each job and, under `query`, for each named query."""
     parser = argparse.ArgumentParser(prog="pagequarry", description=__doc__)
     parser.add_argument("--master", help="a Spark master, if not the configured one")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_command(commands, job.__name__.replace("_", "-"), job)
     asking = commands.add_parser("query", help="Answer a named question about a collection folder.")
     questions = asking.add_subparsers(metavar="NAME", required=True)

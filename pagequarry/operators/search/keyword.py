@@ -47,7 +47,7 @@ def score_contenders(queries: DataFrame, texts: DataFrame, k: int, k1: float = 1
 
 
 def _postings(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
-    """token, doc_id and impact, the factor of a score that depends on the page; and the number of pages with a token."""
+    """token, doc_id and impact, the page's own factor in a score; and the number of pages with a token."""
     tokens, length = F.col("tokens"), F.nullif(F.col("length"), F.lit(0))
     collection = Observation()
     counted = (
