@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The result lasts as long as the application, so write it to keep it."""
+    """Apply all stages to the folder's documents. Write the result to keep it beyond the application."""
     docs = read_documents(spark, sf_dir, "source")
     with sparing_disk(spark):
         for number, (name, stage) in enumerate(STAGES, start=1):

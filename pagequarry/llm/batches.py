@@ -74,7 +74,7 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def expand_pieces(pieces: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Replace each piece of each list by the list that `expand` gives for it. `expand` sees each distinct piece once."""
+    """Replace each piece of each list by the list that `expand`, which sees each distinct piece once, gives for it."""
     coded = pieces.flatten().dictionary_encode()
     expanded = expand(coded.dictionary).take(coded.indices)
     bounds = pc.subtract(pieces.offsets, pieces.offsets[0])

@@ -49,7 +49,8 @@ class ByteBpe:
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             token_ids = self.vocabulary().encode(texts)
-            return pa.StructArray.from_arrays([token_ids, self.vocabulary().decode(token_ids)], ["token_ids", "decoded"])
+            decoded = self.vocabulary().decode(token_ids)
+            return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
 
         return map_texts(there_and_back, "token_ids array<int>, decoded binary", REPLAY_BYTES)
 

@@ -64,7 +64,8 @@ class Hyperplanes:
         directions = _directions(vectors)
         shape = (directions.shape[1], SKETCH_BITS + self.tables * self.bits)
         sides = directions @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-        codes = sides[:, SKETCH_BITS:].reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits, dtype=np.uint64))
+        bit_values = 1 << np.arange(self.bits, dtype=np.uint64)
+        codes = sides[:, SKETCH_BITS:].reshape(-1, self.tables, self.bits) @ bit_values
         tables = list_lengths(vectors)[:, None] * self.tables + np.arange(self.tables)
         buckets = scramble(tables.astype(np.uint64)) + codes
         sketches = np.packbits(sides[:, :SKETCH_BITS], axis=1)

@@ -64,7 +64,8 @@ def learn_languages(documents: DataFrame, passages: int = SAMPLE_PASSAGES) -> La
     turns = sampled.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(n_passages, F.lit(passages)) - 1)))
     start = (F.pmod("draw", n_passages) + F.col("turn")) % n_passages * PASSAGE_CHARS
     offered = turns.groupBy("lang", F.substring("text", (start + 1).cast("int"), PASSAGE_CHARS).alias("passage"))
-    chosen = top_per_group(offered.agg(F.min("turn").alias("turn")), ["lang"], ["turn", F.xxhash64("passage")], passages)
+    distinct = offered.agg(F.min("turn").alias("turn"))
+    chosen = top_per_group(distinct, ["lang"], ["turn", F.xxhash64("passage")], passages)
     references = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
     references = dict(references.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(references) > MAX_LANGUAGES:
@@ -106,7 +107,7 @@ class CrossParser:
 
 
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of the texts in lower case, with one space after each word in place of whatever was there."""
+    """The bytes and offsets of the texts in lower case, with just one space after each word."""
     data, offsets = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
     data = _FOLDED[data]
     is_space = data == ord(" ")

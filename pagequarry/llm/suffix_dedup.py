@@ -104,7 +104,8 @@ def _sections(texts: DataFrame, min_bytes: int) -> DataFrame:
     last_start = F.octet_length("text") - min_bytes
     offsets = F.explode(F.sequence(F.lit(0), last_start, F.lit(SECTION_SUFFIXES)))
     content = F.substring("text", F.col("offset") + 1, SECTION_SUFFIXES + min_bytes - 1)
-    return texts.where(last_start >= 0).withColumn("offset", offsets).select(*_DOCUMENT, "offset", content.alias("text"))
+    long_enough = texts.where(last_start >= 0)
+    return long_enough.withColumn("offset", offsets).select(*_DOCUMENT, "offset", content.alias("text"))
 
 
 def _shared_pieces(sections: DataFrame, min_bytes: int) -> DataFrame:

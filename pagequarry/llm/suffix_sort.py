@@ -28,7 +28,7 @@ class SuffixArray(NamedTuple):
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int, base: int = BASE) -> SuffixArray:
-    """Sort the suffixes of `data` at `starts` by their first `depth` bytes, which they must have. Ties keep their order.
+    """Sort the suffixes of `data` at `starts` stably by their first `depth` bytes, which they must have.
 
     The result is verified against the bytes, and mended if a hash collision has misled the sort.
     """

@@ -159,8 +159,8 @@ def _tally_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(size, np.uint64)
             np.bitwise_or.at(seen, term_of[toxic], np.uint64(1) << (settings[toxic] >> 58))
             n_toxic, n_clean = (np.bincount(term_of[chosen], minlength=size) for chosen in (toxic, clean))
-            tallies = {"term": terms.dictionary, "n_toxic": n_toxic, "n_clean": n_clean, "settings": seen.view(np.int64)}
-            yield pa.record_batch(tallies).drop_null()
+            tallies = {"term": terms.dictionary, "n_toxic": n_toxic, "n_clean": n_clean}
+            yield pa.record_batch(tallies | {"settings": seen.view(np.int64)}).drop_null()
 
 
 def _best_threshold(labelled: DataFrame, model: ToxicityModel) -> float:

@@ -15,6 +15,7 @@ from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.support.checks import assert_same_rows, rows_of, stored
 
 FRAGMENTS = st.sampled_from([*" \t\n\r\x1c\x85\xa0 a0.=-'é😀語\0", "  ", "'ll", "'s", "ab", "the", "<|endoftext|>"])
+TEXTS = st.lists(FRAGMENTS, max_size=30).map("".join) | st.text(st.characters(max_codepoint=0x7FF))
 
 
 def library_encoder(path):
@@ -27,7 +28,7 @@ def encoders(request, tokenizer_dir):
     return Vocabulary((tokenizer_dir / request.param).read_bytes()), library_encoder(tokenizer_dir / request.param)
 
 
-@given(st.lists(st.lists(FRAGMENTS, max_size=30).map("".join) | st.text(st.characters(max_codepoint=0x7FF)), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 @settings(deadline=None, max_examples=150)
 def test_the_replay_gives_the_ids_of_tiktoken(encoders, texts):
     vocabulary, encode = encoders
@@ -47,7 +48,7 @@ def test_the_sample_matches_tiktoken(spark, sample, tokenizer_dir):
     encoded = [(doc_id, text, np.array(encode(text), "<u4")) for doc_id, text, *_ in stored(sample, "documents")]
     assert_same_rows(
         rows_of(queries.byte_bpe_round_trip(spark, sample)),
-        [(doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for doc_id, text, ids in encoded],
+        [(key, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for key, text, ids in encoded],
     )
 
 

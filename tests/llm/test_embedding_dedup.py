@@ -38,7 +38,7 @@ def test_copies_chains_and_crowds_match_brute_force(spark, monkeypatch, block_me
         chain.append(turned(chance, chain[-1], 0.951))
     # A tight crowd, a loose fringe around it, and a second crowd that is partly linked to both.
     centres = spread[20:21], spread[20:21], turned(chance, spread[20:21], 0.94)
-    crowds = [turned(chance, np.repeat(centre, 200, 0), cosine) for centre, cosine in zip(centres, (0.995, 0.97, 0.995))]
+    crowds = [turned(chance, np.repeat(at, 200, 0), cosine) for at, cosine in zip(centres, (0.995, 0.97, 0.995))]
     copies, near_misses = np.repeat(crowds[0][:2], 100, axis=0), turned(chance, spread[50:90], 0.949)
     matrix = np.concatenate([spread, *chain[1:], *crowds, copies, near_misses, spread[30:40] * 1e20])
     rows = list(zip(chance.permutation(len(matrix)).tolist(), matrix.tolist()))
@@ -74,13 +74,14 @@ def test_the_miss_rate_is_the_same_at_every_size(n_vectors):
     chance = np.random.default_rng(1)
     vectors, planes = chance.standard_normal((2000, 64)), Hyperplanes.tuned(n_vectors, 0.95, 0.02, seed=0)
     one, other = (planes.sign(to_lists(side)) for side in (vectors, turned(chance, vectors, 0.95)))
-    differences = {name: np.array(one.field(name).tolist()) ^ other.field(name).tolist() for name in ("buckets", "sketch")}
-    assert differences["buckets"].all(axis=1).mean() < 0.035
-    assert np.bitwise_count(differences["sketch"].view(np.uint64)).sum(axis=1).max() <= planes.max_sketch_distance
+    parted, flipped = (np.array(own.tolist()) ^ their.tolist() for own, their in zip(one.flatten(), other.flatten()))
+    assert parted.all(axis=1).mean() < 0.035
+    assert np.bitwise_count(flipped.view(np.uint64)).sum(axis=1).max() <= planes.max_sketch_distance
 
 
 def test_repeated_rows_missing_ids_and_other_lengths(spark):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [2.0, 0.1]), (1, [0.0, 1.0]), (0, [0.0, 3.0]), (2, [1.0, 0.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [2.0, 0.1]), (1, [0.0, 1.0]), (0, [0.0, 3.0])]
+    rows.append((2, [1.0, 0.0, 0.0]))
     assert_same_rows(
         rows_of(near_duplicate_vectors(vectors_of(spark, rows))),
         [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (1, 1, 0, False), (0, 1, 0, True), (2, 0, 2, True)],

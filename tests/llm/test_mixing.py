@@ -16,7 +16,7 @@ from tests.support.checks import physical_plan, rows_of, stored
 def corpus(spark):
     """Texts of ten characters: 2 from a tiny source, 1,998 from books and 10,000 from the web."""
     source = F.when(F.col("id") < 2, "tiny").when(F.col("id") < 2000, "books").otherwise("web")
-    return spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), source.alias("source"))
+    return spark.range(12_000).select("id", F.lit("x" * 10), source).toDF("doc_id", "text", "source")
 
 
 def poisson_quantile(share, mean):

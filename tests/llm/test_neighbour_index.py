@@ -12,7 +12,8 @@ from tests.support.checks import rows_of, stored
 
 def clustered(n_points):
     chance = np.random.default_rng(0)
-    return 100 + chance.standard_normal((40, 16))[chance.integers(40, size=n_points)] * 4 + chance.random((n_points, 16))
+    centres = 100 + 4 * chance.standard_normal((40, 16))
+    return centres[chance.integers(40, size=n_points)] + chance.random((n_points, 16))
 
 
 def recall_of(hits, vectors, query_ids):

@@ -33,7 +33,7 @@ def caching(request, tokenizer_dir):
 
 
 def encode_whole(tokenizer, texts):
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @given(st.lists(st.lists(FRAGMENTS, max_size=30).map("".join) | st.text(), min_size=1))

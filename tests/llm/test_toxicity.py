@@ -75,7 +75,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
 
 def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     chance = random.Random(0)
-    rows = [(n, " ".join([*prose(chance, 9, 300), "zorg" if n < 40 else "fine", *prose(chance, 9)])) for n in range(900)]
+    middles = ["zorg"] * 40 + ["fine"] * 860
+    rows = [(n, " ".join([*prose(chance, 9, 300), middle, *prose(chance, 9)])) for n, middle in enumerate(middles)]
     rows += [(1000 + n, f"harmless rarities stand beside zorg {n}") for n in range(60)]
     labels = [(doc_id, int("zorg" in text)) for doc_id, text in rows] + [(None, 1), (50, None), (0, 0), (77_777, 1)]
     labels += [(doc_id, 0) for doc_id, _ in odd_rows()]
