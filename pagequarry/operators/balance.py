@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
 from pagequarry.sources.scratch import materialize
-from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
+from pagequarry.sources.sizes import broadcast_limit, fills_cluster, fits_broadcast, is_cheap
 
 # A shuffled lookup splits its most frequent keys. Any other key has few rows, or at most 1 / HOT_KEYS of them all.
 HOT_KEYS = 512
@@ -18,6 +18,8 @@ SAMPLE_SHARE = 0.01
 # A frequent key gets a salt for every so many rows, which bounds the copies of its entry, but only a few per task.
 ROWS_PER_SALT = 500
 SALTS_PER_TASK = 4
+# The measured size of a row that holds 64 bits of a Bloom filter and their place.
+_FILTER_WORD_BYTES = 24
 
 
 def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -72,8 +74,8 @@ def lookup(
     """Add the columns of `table`, which has at most one row per key, to `rows`, which may have a great many.
 
     A table whose rows measure within Spark's broadcast limit is broadcast, which gathers no key in one task. Any other
-    is shuffled, and the rows of frequent keys are salted over many tasks, each of which gets a copy of their entries.
-    Measuring computes the table, so the output of a model should be stored first.
+    is shuffled: only the entries asked for if `rows` are few, and otherwise with the rows of frequent keys salted over
+    many tasks. Measuring computes both sides, so the output of a model should be stored first.
     `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups.
     """
     entry_keys = [f"_entry_{key}" for key in keys]
@@ -84,7 +86,9 @@ def lookup(
     ]
     if fits_broadcast(table):
         return rows.join(F.broadcast(entries), matches, how).drop(*entry_keys)
-    if salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
+    if fits_broadcast(asked := rows.select(*keys)):
+        entries = entries.join(F.broadcast(asked), matches, "left_semi")
+    elif salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
         salt = F.pmod(row_hash(rows), _salt_count(keys, salts)).cast("int")
         last_salt = _salt_count(entry_keys, salts) - 1
         rows = rows.withColumn("_salt", salt)
@@ -102,6 +106,21 @@ def flag_known(
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_possible(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Like `flag_known`, but `rows` are never shuffled, and the flag may also be true for a key that `table` lacks.
+
+    The keys are hashed into a Bloom filter that just fits the broadcast limit, however many they are.
+    """
+    n_words = broadcast_limit(rows.sparkSession) // _FILTER_WORD_BYTES
+    if n_words < 1:
+        return rows.withColumn(flag, F.lit(True))
+    word = F.pmod(F.shiftright(_key_hash([key]), 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _key_hash([key]).bitwiseAND(63).cast("int"))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, like an unordered window but without gathering a group in one task."""
     rows = store_if_large(rows, "group-rows")

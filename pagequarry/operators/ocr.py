@@ -27,7 +27,7 @@ from pagequarry.models.interfaces import (
     once_per_worker,
     open_picture,
 )
-from pagequarry.operators.balance import spread, store_if_large, tasks_for
+from pagequarry.operators.balance import flag_possible, spread, store_if_large, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import fills_cluster, fits_broadcast
@@ -92,7 +92,7 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     """doc_id and content of one scan per page, from scans with an `origin`. Rows with the same id count as copies.
 
     Repeated pages are found from the ids alone, and if they are few enough to broadcast no image has to move.
-    Otherwise the images are shuffled, which still costs far less than recognising the copies.
+    Otherwise only the images that a Bloom filter cannot clear are shuffled.
     """
     if fills_cluster(scans):
         pages = scans.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("origin").alias("first"))
@@ -101,6 +101,9 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
             marked = scans.join(F.broadcast(repeated), "doc_id", "left")
             is_first = F.col("copies").isNull() | (F.col("origin") == F.col("first"))
             return marked.where(is_first).select("doc_id", "content")
+        screened = flag_possible(scans, repeated, "doc_id", "may_repeat")
+        unique = screened.where("not may_repeat").select("doc_id", "content")
+        return unique.union(_any_copy(screened.where("may_repeat")))
     return _any_copy(scans)
 
 
@@ -162,8 +165,11 @@ def _readable(texts: DataFrame) -> DataFrame:
 
 
 def _scans_of(scans: DataFrame, pages: DataFrame) -> DataFrame:
-    # If the pages are few, Spark broadcasts them and filters first. Otherwise one shuffle serves both steps.
-    return _any_copy(scans).join(store_if_large(pages, "chosen-pages"), "doc_id", "left_semi")
+    # Most other scans are dropped where they lie, and one shuffle of the rest serves both steps.
+    pages = store_if_large(pages, "chosen-pages")
+    if fills_cluster(scans):
+        scans = flag_possible(scans, pages, "doc_id", "may_be_chosen").where("may_be_chosen")
+    return _any_copy(scans).join(pages, "doc_id", "left_semi")
 
 
 def _any_copy(scans: DataFrame) -> DataFrame:

@@ -175,6 +175,8 @@ def test_clusters_that_the_sample_missed_are_filled(spark):
 def test_outliers_of_very_different_sizes_leave_no_cluster_empty(spark):
     number = F.col("id")
     place = F.when(number < 4, F.pow(1e9, number + 1)).otherwise(F.sin(number))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_vectors(spark.range(300).select(F.array(place).alias("point")), "point", 8, max_passes=0)
     clustered = cluster_vectors(spark.range(300).select(F.array(place).alias("point")), "point", 8)
     assert sorted(rows_of(clustered.select("cluster").distinct())) == [(cluster,) for cluster in range(8)]
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagequarry.operators.balance import lookup, spread, with_group_summary
+from pagequarry.operators.balance import flag_possible, lookup, spread, with_group_summary
 from pagequarry.operators.diagnostics import check_result_lists
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages, worth_encoding
 from pagequarry.operators.layout_quality import diagnose_regions, overlapping_regions
@@ -53,7 +53,15 @@ def test_a_small_file_with_large_content_is_not_broadcast(spark):
         assert source_bytes(table) < 200_000
         return physical_plan(lookup(spark.range(1000), table, ["id"]))
 
-    assert "Broadcast" in plan(10) and "Broadcast" not in plan(200_000)
+    assert "SortMergeJoin" not in plan(10)
+    assert "SortMergeJoin" in (large := plan(200_000)) and "text" not in large.partition("BroadcastExchange")[2]
+
+
+def test_a_few_rows_do_not_shuffle_a_large_table(spark):
+    table = spark.range(5_000_000).withColumn("double", F.col("id") * 2)
+    found = lookup(spark.range(-1, 2), table, ["id"])
+    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", physical_plan(found))
+    assert sorted(rows_of(found)) == [(-1, None), (0, 0), (1, 2)]
 
 
 def test_rows_are_measured_through_lists_maps_and_structs(spark):
@@ -187,6 +195,20 @@ def test_copies_of_scans_are_dropped_in_place_if_few_pages_repeat(spark, tmp_pat
     assert sorted(rows_of(distinct)) == sorted(pages)
 
 
+def test_unique_scans_stay_in_place_even_if_the_repeated_ids_are_too_many_to_broadcast(spark, tmp_path):
+    pages = [(f"page-{n}", bytes([n % 256])) for n in range(2000)]
+    rows = [(doc_id, {"bytes": content}) for doc_id, content in pages + pages[:200]]
+    scans = read_scans(spark, write_in_many_files(spark, tmp_path, "scans", rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        distinct = distinct_scans(scans)
+        screened = flag_possible(scans, scans.where(F.length("doc_id") < 8), "doc_id", "may_be_short")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not shuffles_images(distinct) and sorted(rows_of(distinct)) == sorted(pages)
+    assert 200 <= screened.where("may_be_short").count() < 300
+
+
 @pytest.mark.parametrize("unused, shuffled", [(1, False), (20, True)])
 def test_images_are_shuffled_only_to_leave_out_many(spark, tmp_path, no_broadcast, unused, shuffled):
     files = [(f"{n}.png", encode_png(np.full((8, 8), n))) for n in range(40)]
