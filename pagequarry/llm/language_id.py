@@ -29,6 +29,8 @@ PASSAGE_CHARS = 250
 # A long text is parsed in stretches of this many bytes side by side. A phrase ends with its stretch, in all languages.
 STRETCH_BYTES = 1000
 
+# Up to this rank, Spark cuts each language's rows in every task before it brings them together.
+_MAX_PASSAGES = 1000
 # ASCII digits, punctuation and white space say little about a language, and all read as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -56,6 +58,8 @@ def learn_languages(documents: DataFrame, passages: int = SAMPLE_PASSAGES) -> La
     The sampled documents give distinct passages in turn, from anywhere in their texts, until there are `passages` of
     them. Rows without a language or without a letter teach nothing, and other columns than doc_id are ignored.
     """
+    if not 0 < passages <= _MAX_PASSAGES:
+        raise InputError(f"a reference must have between 1 and {_MAX_PASSAGES} passages")
     labelled = documents.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sampled = top_per_group(labelled, ["lang"], ["draw"], passages)

@@ -9,7 +9,7 @@ that meet are tested for their Manhattan distance, and those in range for their
 """
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ HASH_SEED = 42
 SEGMENTS = 32
 
 _LOW_BITS = 0x5555555555555555
+_VOTES_AT_ONCE = 1 << 15
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -99,9 +100,12 @@ def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> DataF
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
