@@ -26,7 +26,9 @@ def run_lengths(*keys: np.ndarray) -> np.ndarray:
 
 def true_runs(flags: np.ndarray) -> np.ndarray:
     """One row of start and end for each maximal run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -46,6 +48,12 @@ def first_equal(values: np.ndarray | pa.Array) -> np.ndarray:
     return run_starts(np.maximum.accumulate(codes))[codes]
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once. If few do, sorting takes less time and room than a hash table."""
+    ordered = np.sort(values)
+    return pc.is_in(values, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into about equal slices, none of which exceeds `limit` by more than its last row."""
     offsets = offsets_of(sizes)

@@ -1,6 +1,7 @@
 """DataFrame idioms that the operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pagequarry.session import ship_library
 # A word is a run of anything but ASCII white space, which is also where `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 BatchTransform = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
@@ -19,11 +21,12 @@ def map_texts(transform: Callable[[pa.Array], pa.Array], return_type: str, slice
     """The value that `transform` gives each `text`. It is handed slices of whole texts, with nulls as empty texts."""
     ship_library(SparkSession.active())
 
+    def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+        return (transform(texts[part].fill_null("")) for part in text_slices(texts, slice_bytes))
+
     @F.arrow_udf(return_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, slice_bytes):
-                yield transform(texts[part].fill_null(""))
+        return _each(in_slices, batches)
 
     # Marked nondeterministic so that a later filter on the value can never make Spark compute it twice.
     return per_text.asNondeterministic()("text")
@@ -65,6 +68,8 @@ def bounded_sample(rows: DataFrame, size: int, key: str, seed: int = 0) -> DataF
     return rows.where(draw < (2 * size + 100) / max(1, rows.count())).orderBy(draw, key).limit(size)
 
 
-def _each(transform: BatchTransform, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each(transform: Callable[[Batch], Iterable[Batch]], batches: Iterable[Batch]) -> Iterator[Batch]:
     for batch in batches:
         yield from transform(batch)
+    # Workers are reused, and what Arrow keeps for itself would add to the next step's NumPy arrays.
+    pa.default_memory_pool().release_unused()

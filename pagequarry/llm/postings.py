@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pagequarry.llm.batches import bytes_of, first_equal, run_starts, to_binary
+from pagequarry.llm.batches import bytes_of, first_equal, is_repeated, run_starts, to_binary
 from pagequarry.llm.documents import map_batches
 from pagequarry.llm.hashing import scramble
 
@@ -69,9 +69,9 @@ def match_postings(
 
     def receive(packets: pa.Table) -> pa.Table:
         fields = _unpack(packets)
-        group = first_equal(fields["key"])
-        found = np.flatnonzero(fields["repeated"] | (np.bincount(group)[group] > 1))
-        return report(Matches(group[found], *(fields[name][found] for name in Matches._fields[1:])))
+        found = np.flatnonzero(fields["repeated"] | is_repeated(fields["key"]))
+        group = first_equal(fields["key"][found])
+        return report(Matches(group, *(fields[name][found] for name in Matches._fields[1:])))
 
     # Where a posting goes depends on its batch, so a retried task has to form the same batches.
     packets = map_batches(texts.sortWithinPartitions(*texts.columns), send, _PACKETS)
@@ -81,11 +81,12 @@ def match_postings(
 
 
 def _address(postings: Postings, shards: int) -> dict[str, np.ndarray]:
-    first = first_equal(postings.hash)
+    repeated, hashes = is_repeated(postings.hash), postings.hash.copy()
     # Later places of a hash are salted by their distance from the first, and by their document.
-    salt = (np.arange(len(first)) - first) * (2 * postings.doc_id + 1)
-    hashes = scramble(postings.hash + salt.astype(np.uint64))
-    values = (hashes, postings.doc_id, postings.position, np.bincount(first)[first] > 1, (hashes >> 32) * shards >> 32)
+    first = first_equal(hashes[repeated])
+    hashes[repeated] += ((np.arange(len(first)) - first) * (2 * postings.doc_id[repeated] + 1)).astype(np.uint64)
+    hashes = scramble(hashes)
+    values = (hashes, postings.doc_id, postings.position, repeated, (hashes >> 32) * shards >> 32)
     return {name: value.astype(kind, copy=False) for (name, kind), value in zip(_FIELDS.items(), values)}
 
 

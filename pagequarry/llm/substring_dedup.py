@@ -10,7 +10,6 @@ A block that many documents hold would pair each of them with all the others. A
 given, for each way of extending it to a full passage, the one earliest document in which it extends that way.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from operator import eq
@@ -40,7 +39,7 @@ _BYTES_PER_WORD = 6
 # A hit says that the block at word `anchor` of document `source` recurs in `doc_id`, `shift` words further on.
 _HITS = "doc_id long, source long, shift int, anchor int"
 _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
-_SPACED_WORD = re.compile(rb"\S+\s*")
+_IS_VISIBLE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -180,8 +179,8 @@ def _cut(text: bytes | None, excerpts: list[dict], min_words: int) -> tuple[byte
     repeated = _extend_hits(text.split(), excerpts, min_words)
     if not repeated.any():
         return None, []
-    words = _SPACED_WORD.findall(text)
-    kept = b"".join(b"".join(words[start:end]) for start, end in true_runs(~repeated).tolist())
+    word_starts = np.append(true_runs(_IS_VISIBLE[np.frombuffer(text, np.uint8)])[:, 0], len(text))
+    kept = b"".join(text[start:end] for start, end in word_starts[true_runs(~repeated)].tolist())
     return kept.rstrip(), [tuple(span) for span in true_runs(repeated).tolist()]
 
 
@@ -191,6 +190,8 @@ def _extend_hits(words: list[bytes], excerpts: list[dict], min_words: int) -> np
     for excerpt in excerpts:
         start = max(excerpt["start"], 0)
         earlier = excerpt["words"].split()[start - excerpt["start"] :]
+        if repeated[start : start + len(earlier)].all():
+            continue
         agreeing = np.fromiter(map(eq, words[start : start + len(earlier)], earlier), bool)
         for begin, end in true_runs(agreeing).tolist():
             if end - begin >= min_words:
