@@ -16,7 +16,10 @@ from pagequarry.llm.substring_dedup import remove_repeated_passages
 from pagequarry.llm.tables import read_documents, read_labels, read_vocabulary
 from pagequarry.llm.toxicity import drop_toxic, learn_toxicity
 from pagequarry.operators.balance import spread
-from pagequarry.sources.scratch import materialize, sparing_disk
+from pagequarry.plans import report
+from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.filesystem import discard_temporary_folder
+from pagequarry.sources.scratch import scratch_folder, sparing_disk
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +67,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Write the result to keep it beyond the application."""
-    docs = read_documents(spark, sf_dir, "source")
-    with sparing_disk(spark):
-        for number, (name, stage) in enumerate(STAGES, start=1):
-            docs = materialize(stage(spark, docs, sf_dir), name, lasting=number == len(STAGES))
+    docs, previous = read_documents(spark, sf_dir, "source"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with sparing_disk(spark):
+            report(name, documents=write_parquet(stage(spark, docs, sf_dir), folder))
+        if previous:
+            discard_temporary_folder(spark, previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
