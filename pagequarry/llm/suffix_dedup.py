@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.arrays import list_owners
 from pagequarry.errors import InputError
+from pagequarry.functions.binding import let
 from pagequarry.llm.batches import (
     MEGABYTE,
     bytes_of,
@@ -90,14 +91,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
     joined = enclose(documents, **identity).join(cuts, _DOCUMENT, "left")
     content = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
     edges = F.coalesce("edges", F.array().cast("array<int>"))
-    gaps = _spans(F.concat(F.array(F.lit(0)), edges, F.array(F.octet_length("content"))))
-    # Spark has no join for a list of byte strings, but casting to text and back leaves bytes as they are.
-    kept = F.transform(gaps, lambda gap: F.substring("content", gap.start + 1, gap.end - gap.start).cast("string"))
-    return disclose(
-        joined.withColumn("content", content),
-        removed_spans=_spans(edges),
-        kept_bytes=F.array_join(kept, "").cast("binary"),
-    )
+    return disclose(joined, removed_spans=_spans(edges), kept_bytes=let(content, lambda own: _without(own, edges)))
 
 
 def _sections(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -233,6 +227,13 @@ def _cuts(shared: DataFrame, firsts: DataFrame, min_bytes: int) -> DataFrame:
     return separate.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
+def _without(content: Column, edges: Column) -> Column:
+    gaps = _spans(F.concat(F.array(F.lit(0)), edges, F.array(F.octet_length(content))))
+    # Spark has no join for a list of byte strings, but casting to text and back leaves bytes as they are.
+    kept = F.transform(gaps, lambda gap: F.substring(content, gap.start + 1, gap.end - gap.start).cast("string"))
+    return F.array_join(kept, "").cast("binary")
+
+
 def _spans(edges: Column) -> Column:
     starts, ends = F.filter(edges, lambda _, place: place % 2 == 0), F.filter(edges, lambda _, place: place % 2 == 1)
     return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
