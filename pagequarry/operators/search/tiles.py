@@ -65,13 +65,13 @@ def compare_all(
     """
     spark = queries.sparkSession
     ship_library(spark)
-    query_load, page_estimate = total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
+    query_load, page_estimate = _total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
     is_handful, is_dwarfed = query_load <= tiling.query_block / 32, query_load <= page_estimate / 16
     if query_load <= tiling.broadcast and (is_handful or is_dwarfed):
         pages = spread(pages) if page_estimate > tiling.page_block else pages
         return scan_pages(queries, pages, kernel, schema, tiling)
 
-    query_fill, page_fill = query_load / tiling.query_block, total_load(pages) / tiling.page_block
+    query_fill, page_fill = query_load / tiling.query_block, _total_load(pages) / tiling.page_block
     grid = _even_grid(query_fill, page_fill, spark.sparkContext.defaultParallelism)
     columns = {name: F.lit(value) for name, value in grid._asdict().items()}
     return _run_tiles(queries.withColumns(columns), pages.withColumns(columns), kernel, schema, grid.end)
@@ -82,7 +82,7 @@ def compare_within_shards(
     pages: DataFrame,
     loads: Mapping[int, tuple[int, int]],
     kernel: Kernel,
-    schema: StructType,
+    schema: StructType | str,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Run `kernel` so that every query meets every page of the same `shard`.
@@ -172,8 +172,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def total_load(rows: DataFrame) -> int:
-    """The measured load of all rows."""
+def _total_load(rows: DataFrame) -> int:
     measures = {ArrayType: F.array_size, BinaryType: F.length}
     sizes = [measures[type(field.dataType)](field.name) for field in rows.schema if type(field.dataType) in measures]
     load = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(ROW_ELEMENTS))
