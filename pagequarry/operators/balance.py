@@ -70,13 +70,15 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     counted_in: DataFrame | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`, which may have a great many.
 
     A table whose rows measure within Spark's broadcast limit is broadcast, which gathers no key in one task. Any other
     is shuffled: only the entries asked for if `rows` are few, and otherwise with the rows of frequent keys salted over
     many tasks. Measuring computes both sides, so the output of a model should be stored first.
-    `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups.
+    `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups, and
+    `bounded_by` a cheaper one to measure that is at least as large as `table`, such as the rows that it summarizes.
     """
     entry_keys = [f"_entry_{key}" for key in keys]
     entries = table.withColumnsRenamed(dict(zip(keys, entry_keys)))
@@ -84,7 +86,7 @@ def lookup(
         F.col(key).eqNullSafe(F.col(entry)) if match_nulls else F.col(key) == F.col(entry)
         for key, entry in zip(keys, entry_keys)
     ]
-    if fits_broadcast(table):
+    if fits_broadcast(table if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(entries), matches, how).drop(*entry_keys)
     if fits_broadcast(asked := rows.select(*keys)):
         entries = entries.join(F.broadcast(asked), matches, "left_semi")

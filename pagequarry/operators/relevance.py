@@ -41,7 +41,7 @@ def flag_relevant(hits: DataFrame, judgments: DataFrame, long_lists: bool = Fals
     Set `long_lists` unless the lists are cut at some rank, since one pair can then fill any number of rows.
     """
     relevant = relevant_pairs(judgments).select(*PAIR, F.lit(1).alias("is_relevant"))
-    joined = lookup(hits, relevant, PAIR) if long_lists else hits.join(relevant, PAIR, "left")
+    joined = lookup(hits, relevant, PAIR, bounded_by=judgments) if long_lists else hits.join(relevant, PAIR, "left")
     return joined.withColumn("is_relevant", F.coalesce("is_relevant", F.lit(0)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pagequarry.frames import constants
+from pagequarry.frames import constants, stack
 from pagequarry.functions.text import ocr_status, query_label, split_query_label, summarize_text
 from pagequarry.operators.balance import lookup, numbered_head, store_if_large
 from pagequarry.operators.evaluation import precision_at_k
@@ -74,8 +74,8 @@ def enrich_hits(hits: DataFrame, queries: DataFrame, texts: DataFrame, judgments
     questions = queries.join(precision_at_k(hits, judgments), "query_id", "full")
     questions = questions.select("query_id", "query_text", "precision_at_10")
     enriched = flag_relevant(hits, judgments, long_lists=True)
+    enriched = lookup(enriched, questions, ["query_id"], counted_in=hits, bounded_by=stack([queries, hits]))
     # The page texts come last, so that they are never shuffled once per hit.
-    for table, key in ((questions, "query_id"), (pages, "doc_id")):
-        enriched = lookup(enriched, table, [key], counted_in=hits)
+    enriched = lookup(enriched, pages, ["doc_id"], counted_in=hits)
     added = ["query_text", "text_ocr", "snippet", "is_relevant", "precision_at_10"]
     return enriched.fillna({"snippet": ""}).select("query_id", "rank", "doc_id", "similarity", *added)

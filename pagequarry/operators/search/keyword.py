@@ -33,21 +33,22 @@ def score_contenders(queries: DataFrame, texts: DataFrame, k: int, k1: float = 1
     if k < 1:
         raise InputError("k must be at least 1")
     asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
-    postings, n_pages = _postings(texts, k1, b)
+    pages, n_pages = _page_impacts(texts, k1, b)
+    postings = pages.select("doc_id", F.explode("impacts").alias("token", "impact"))
     terms = materialize(_weigh_terms(asked, postings, n_pages), "query-terms")
 
     champions = top_per_group(postings, ["token"], [F.desc("impact"), "doc_id"], k)
     champions = materialize(champions.groupBy("token").agg(F.collect_list("doc_id").alias("pages")), "champions")
     trials = lookup(terms, champions, ["token"]).select("query_id", F.explode("pages").alias("doc_id")).distinct()
-    kth_best = rank_hits(_score(trials, terms, postings), k, "score").where(F.col("rank") == k)
+    kth_best = rank_hits(_score(trials, terms, pages), k, "score").where(F.col("rank") == k)
     floors = kth_best.select("query_id", (F.col("score") * _ROUNDING_ALLOWANCE).alias("floor"))
 
     essential = materialize(_essential_terms(terms.join(floors, "query_id", "left").fillna({"floor": 0})), "essential")
-    return _score(_contenders(essential, postings), terms, postings)
+    return _score(_contenders(essential, postings), terms, pages)
 
 
-def _postings(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
-    """token, doc_id and impact, the page's own factor in a score; and the number of pages with a token."""
+def _page_impacts(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
+    """Each page's `impacts`, a map from its tokens to its own factor in their scores; and how many have any."""
     tokens, length = F.col("tokens"), F.nullif(F.col("length"), F.lit(0))
     collection = Observation()
     counted = (
@@ -56,10 +57,10 @@ def _postings(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
         .select("doc_id", F.size(tokens).alias("length"), term_counts(tokens).alias("terms"))
         .observe(collection, F.count(length).alias("n_pages"), F.avg(length).alias("mean_length"))
     )
-    stored = materialize(counted.select("doc_id", "length", F.inline("terms")), "postings")
+    stored = materialize(counted, "page-terms")
     damping = k1 * (1 - b + b * F.col("length") / (collection.get["mean_length"] or 1.0))
-    impact = (k1 + 1) * F.col("count") / (F.col("count") + damping)
-    return stored.select("token", "doc_id", impact.alias("impact")), collection.get["n_pages"]
+    impacts = F.map_from_arrays("terms.token", F.transform("terms.count", lambda n: (k1 + 1) * n / (n + damping)))
+    return materialize(stored.select("doc_id", impacts.alias("impacts")), "impacts"), collection.get["n_pages"]
 
 
 def _weigh_terms(asked: DataFrame, postings: DataFrame, n_pages: int) -> DataFrame:
@@ -67,7 +68,7 @@ def _weigh_terms(asked: DataFrame, postings: DataFrame, n_pages: int) -> DataFra
     holding = F.count("*")
     rarity = F.log1p((n_pages - holding + 0.5) / (holding + 0.5))
     tokens = postings.groupBy("token").agg(rarity.alias("weight"), (rarity * F.max("impact")).alias("ceiling"))
-    return lookup(asked, tokens, ["token"], "inner")
+    return lookup(asked, materialize(tokens, "token-weights"), ["token"], "inner")
 
 
 def _essential_terms(terms: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
         return F.ceil(F.count("*") / BLOCK_ROWS).alias(name)
 
     demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"), blocks("query_blocks"))
-    wanted = lookup(postings, demand, ["token"], "inner").where(F.col("impact") >= F.col("wanted_impact"))
-    wanted = materialize(wanted, "wanted-postings")
+    wanted = lookup(postings, demand, ["token"], "inner", bounded_by=essential)
+    wanted = materialize(wanted.where(F.col("impact") >= F.col("wanted_impact")), "wanted-postings")
     grids = materialize(wanted.groupBy("token", "query_blocks").agg(blocks("page_blocks")), "token-grids")
 
     def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
@@ -105,10 +106,11 @@ def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
     return pairs.where(F.col("margin") >= 0).select(*PAIR)
 
 
-def _score(pairs: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """The full score of each pair, summed in sorted order so that equal pages tie exactly."""
-    lists = terms.groupBy("query_id").agg(F.collect_list(F.struct("token", "weight")).alias("terms"))
-    asked = lookup(spread(materialize(pairs, "pairs")), lists, ["query_id"]).select(*PAIR, F.inline("terms"))
-    parts = F.sort_array(F.collect_list(F.col("weight") * F.col("impact")))
-    found = lookup(asked, postings, ["token", "doc_id"], "inner")
-    return found.groupBy(*PAIR).agg(array_sum(parts).cast("float").alias("score"))
+def _score(pairs: DataFrame, terms: DataFrame, pages: DataFrame) -> DataFrame:
+    """The full score of each pair, summed in the order of the tokens so that equal pages tie exactly."""
+    pairs = materialize(pairs, "pairs")
+    lists = terms.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("terms"))
+    asked = lookup(spread(pairs), lists, ["query_id"], bounded_by=terms)
+    joined = lookup(asked, pages, ["doc_id"], counted_in=pairs)
+    parts = F.transform("terms", lambda term: term.weight * F.coalesce(F.col("impacts")[term.token], F.lit(0.0)))
+    return joined.select(*PAIR, array_sum(parts).cast("float").alias("score"))
