@@ -1,8 +1,11 @@
+import re
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pagequarry.llm.queries import BYTE_VOCABULARY
 from pagequarry.llm.tables import read_documents, read_labels
+from pagequarry.llm.toxicity import learn_toxicity
 from pagequarry.sources.scratch import materialize
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.llm.test_byte_bpe import library_encoder
@@ -10,6 +13,9 @@ from tests.llm.test_simhash import groups_by_brute_force
 from tests.llm.test_substring_dedup import cut_by_brute_force
 from tests.support.checks import rows_of, stored
 
+# The English insults that are planted in the sample.
+SAMPLE_INSULTS = "clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless"
+
 
 def stage_results(spark, documents, folder):
     results = [documents]
@@ -26,10 +32,11 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample, tok
     documents = read_documents(spark, sample)
     scores = rows_of(documents.select("doc_id", learn_toxicity(documents, read_labels(spark, sample)).rating().score))
     assert set(dict(clean)) == {doc_id for doc_id, score in scores if score < 0.5}
-    # The sample has only some six toxic labels in each other language, too few to learn its sixty insults from.
-    lang = dict(rows_of(documents.select("doc_id", "lang")))
+    # The sample has too few toxic labels in the other languages to learn from, and some on texts without any insult.
+    texts = dict(rows_of(documents.select("doc_id", "text")))
     for doc_id, _, toxic in stored(sample, "labels"):
-        assert (doc_id not in dict(clean)) == toxic or (toxic and lang[doc_id] != "en")
+        if not toxic or re.search(SAMPLE_INSULTS, texts[doc_id]):
+            assert (doc_id not in dict(clean)) == toxic
 
     assert sorted(dict(distinct)) == sorted({least for _, _, least in groups_by_brute_force(clean)})
     left = {doc_id: kept for doc_id, n_words, kept in cut_by_brute_force(distinct, 50) if kept or not n_words}
