@@ -138,7 +138,8 @@ def test_keyword_search_with_popular_tokens_joined_in_blocks(spark, tmp_path, mo
 
 
 def test_a_token_on_every_page_does_not_pair_every_query_with_every_page(spark, tmp_path):
-    awkward.write_table(tmp_path, "page_texts", [(f"p{n}", f"the w{n % 100}" + " pad" * (n // 20)) for n in range(2000)])
+    pages = [(f"p{n}", f"the w{n % 100}" + " pad" * (n // 20)) for n in range(2000)]
+    awkward.write_table(tmp_path, "page_texts", pages)
     awkward.write_table(tmp_path, "search_queries", [("bare", "the"), *((f"q{n}", f"the w{n}") for n in range(100))])
     collection = Collection(spark, str(tmp_path))
     scored = materialize(keyword.score_contenders(collection.search_queries(), collection.page_texts(), 10), "scored")
