@@ -18,6 +18,8 @@ SAMPLE_SHARE = 0.01
 # A frequent key gets a salt for every so many rows, which bounds the copies of its entry, but only a few per task.
 ROWS_PER_SALT = 500
 SALTS_PER_TASK = 4
+# A group is numbered in runs of this many serial numbers.
+SERIALS_PER_RUN = 8192
 # The measured size of a row that holds 64 bits of a Bloom filter and their place.
 _FILTER_WORD_BYTES = 24
 
@@ -63,6 +65,19 @@ def numbered_head(rows: DataFrame, order: Sequence[Column | str], n: int) -> Dat
     return rows.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
+def number_in_groups(rows: DataFrame, keys: Sequence[str], serial: str, total: str) -> DataFrame:
+    """Add each row's `position` in its group, from 1 in the order of an integer `serial`, and the group's `total`.
+
+    Rows are numbered within runs of serials and only the runs' sizes are added up, so no group meets in one task.
+    """
+    rows = rows.withColumn("_run", F.floor(F.col(serial) / SERIALS_PER_RUN))
+    run, group, size = [*keys, "_run"], Window.partitionBy(*keys), F.col("count")
+    earlier = F.sum(size).over(group.orderBy("_run")) - size
+    runs = rows.groupBy(*run).count().select(*run, earlier.alias("_earlier"), F.sum(size).over(group).alias(total))
+    position = F.col("_earlier") + F.row_number().over(Window.partitionBy(*run).orderBy(serial))
+    return rows.join(runs, run).withColumn("position", position).drop("_run", "_earlier")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.functions.text import ocr_status
-from pagequarry.operators.balance import lookup, top_per_group
+from pagequarry.errors import InputError
+from pagequarry.functions.text import ocr_status, summarize_text
+from pagequarry.operators.balance import lookup, number_in_groups, top_per_group
 from pagequarry.operators.distributions import histogram
-from pagequarry.operators.review import status_counts
+from pagequarry.operators.review import id_matches, status_counts
 from pagequarry.sources.reports import REPORT_TABLES
 from pagequarry.sources.scratch import materialize
 
+# How many hits a drill-down may show.
+MIN_SHOWN_HITS, MAX_SHOWN_HITS = 3, 50
+# The tables that describe a hit, with the id that each is looked up by. Page texts are widest, so they come last.
+_DETAILS = {"metrics": "query_id", "queries": "query_id", "ocr": "doc_id"}
+
 
 def leading_results(hits: DataFrame, rows: int | None) -> DataFrame:
     """The first `rows` hits by query and rank, or all of them. A NaN score becomes null, as CSV has no NaN."""
@@ -47,14 +53,48 @@ def overview(records: DataFrame) -> DataFrame:
 def report_hits(records: DataFrame) -> DataFrame:
     """Every result with its query's text and metric and its page's text, each from the first record with that id."""
     records = materialize(records, "report-records")
-    results = table_of(records, "results")
-    hits = results
-    for name, key in (("metrics", "query_id"), ("queries", "query_id"), ("ocr", "doc_id")):
-        first = top_per_group(table_of(records, name), ["folder", key], ["record"], 1, rank="turn")
-        hits = lookup(hits, first.drop("record", "turn"), ["folder", key], counted_in=results)
+    hits = results = table_of(records, "results")
+    for name, key in _DETAILS.items():
+        hits = lookup(hits, _first_records(table_of(records, name), key), ["folder", key], counted_in=results)
     return hits.select("folder", *REPORT_TABLES["results"].columns, "query_text", "text_ocr", "precision_at_10")
 
 
+def matching_pages(records: DataFrame, pattern: str) -> DataFrame:
+    """The OCR records whose id matches a pattern, numbered and counted per folder in file order.
+
+    A repeated id is listed each time, always with the text and status of its first record.
+    """
+    matches = materialize(table_of(records, "ocr").where(id_matches(pattern)), "matching-pages")
+    numbered = number_in_groups(matches.drop("text_ocr"), ["folder"], "record", total="n_matches")
+    pages = lookup(numbered, _first_records(matches, "doc_id"), ["folder", "doc_id"], counted_in=matches)
+    status = ocr_status(F.col("text_ocr")).alias("status")
+    return pages.select("folder", F.col("position").cast("int"), "doc_id", "n_matches", "text_ocr", status)
+
+
+def drill_down(records: DataFrame, query_id: str | None = None, k: int = 10) -> DataFrame:
+    """Each folder's `k` best hits for a query, by default its first, with the query's and the pages' details.
+
+    Hits without a rank come last, and equal ranks keep their order in the file.
+    """
+    if not MIN_SHOWN_HITS <= k <= MAX_SHOWN_HITS:
+        raise InputError(f"k must be between {MIN_SHOWN_HITS} and {MAX_SHOWN_HITS}")
+    if query_id is not None:
+        records = records.where((F.col("query_id") == query_id) | (F.col("table") == "ocr"))
+    records = materialize(records, "report-records")
+    results = table_of(records, "results")
+    if query_id is None:
+        chosen = _first_records(table_of(records, "queries").drop("query_text"))
+        results = lookup(results, chosen, ["folder", "query_id"], "inner")
+    best = top_per_group(results, ["folder"], [F.asc_nulls_last("rank"), "record"], k, rank="position")
+    hits = shown = materialize(best, "shown-hits")
+    for name, key in _DETAILS.items():
+        wanted = table_of(records, name).join(shown.select("folder", key), ["folder", key], "left_semi")
+        # No key has more than k hits. The hint keeps texts from being broadcast on their compressed size.
+        hits = hits.join(_first_records(wanted, key).hint("merge"), ["folder", key], "left")
+    query, page = ["query_id", "query_text", "precision_at_10"], ["doc_id", "rank", "similarity", "text_ocr"]
+    return hits.select("folder", "position", *query, *page, summarize_text(F.col("text_ocr")).alias("snippet"))
+
+
 def precision_distribution(records: DataFrame, bins: int = 20) -> DataFrame:
     """A histogram of each folder's precision values."""
     metrics = materialize(table_of(records, "metrics").select("folder", "precision_at_10"), "precisions")
@@ -70,3 +110,7 @@ def table_of(records: DataFrame, name: str) -> DataFrame:
     """folder, record and the own columns of one of the four tables."""
     rows = records.where((F.col("table") == name) & F.col("record").isNotNull())
     return rows.select("folder", "record", *REPORT_TABLES[name].columns)
+
+
+def _first_records(table: DataFrame, *keys: str) -> DataFrame:
+    return top_per_group(table, ["folder", *keys], ["record"], 1, rank="turn").drop("record", "turn")

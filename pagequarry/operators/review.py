@@ -30,12 +30,17 @@ def page_snippets(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", ocr_status(text).alias("status"), summarize_text(text).alias("snippet"))
 
 
-def search_doc_ids(texts: DataFrame, pattern: str, limit: int = 5000) -> DataFrame:
-    """The first ids in which a regular expression is found, ignoring case, with the number of all matches.
+def id_matches(pattern: str) -> Column:
+    """Whether a regular expression is found in doc_id, ignoring case.
 
     Outer white space is not part of the pattern, so a blank one matches every id.
     """
-    matches = texts.select("doc_id").where(F.col("doc_id").cast("string").rlike(f"(?iUd){pattern.strip()}"))
+    return F.col("doc_id").cast("string").rlike(f"(?iUd){pattern.strip()}")
+
+
+def search_doc_ids(texts: DataFrame, pattern: str, limit: int = 5000) -> DataFrame:
+    """The first ids that match a pattern, as `id_matches` defines it, with the number of all matches."""
+    matches = texts.select("doc_id").where(id_matches(pattern))
     return numbered_head(matches, ["doc_id"], limit).withColumn("n_matches", matches.agg(F.count("*")).scalar())
 
 

@@ -1,7 +1,7 @@
 """Jobs that export results as CSV for a report viewer, and load such exports again."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
 from pagequarry.errors import OutputError
-from pagequarry.functions.text import ocr_status, summarize_text
+from pagequarry.functions.text import ocr_status
+from pagequarry.operators.evaluation import precision_at_k
 from pagequarry.operators.relevance import PAIR
-from pagequarry.operators.reports import leading_results, named_in, overview, report_hits, table_of
+from pagequarry.operators.reports import drill_down, leading_results, matching_pages, named_in, overview, table_of
 from pagequarry.operators.review import search_doc_ids
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
 from pagequarry.sources.datasets import read_csv, write_csv, write_csv_file, write_parquet
-from pagequarry.sources.filesystem import is_file, join
+from pagequarry.sources.filesystem import holds, is_file, is_folder, join
 from pagequarry.sources.reports import (
     REPORT_TABLES,
     check_folders,
@@ -27,7 +28,7 @@ from pagequarry.sources.reports import (
     read_report_folder,
     require_finished_export,
 )
-from pagequarry.sources.scratch import materialize
+from pagequarry.sources.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -51,23 +52,18 @@ def export_report(
 
     Each table is a folder of `files` parts, or with `plain` a single file, which is what a desktop viewer can open.
     """
-    taken = [path for table in REPORT_TABLES if is_file(spark, path := exported_path(output, table))]
-    if taken and export_state(spark, output) is None:
-        raise OutputError(f"{taken[0]} is not from an earlier export, so it will not be replaced")
-    hits = tables.read_hits(spark, results)
+    hits = leading_results(tables.read_hits(spark, results), rows)
     page_texts, questions = tables.read_page_texts(spark, texts), tables.read_search_queries(spark, queries)
     precisions = tables.read_columns(spark, metrics, *REPORT_TABLES["metrics"].columns)
-    exported = materialize(leading_results(hits, rows), "exported-results")
-    contents = {
-        "results": exported,
-        "ocr": named_in(page_texts, exported, "doc_id"),
-        "queries": named_in(questions, exported, "query_id"),
-        "metrics": precisions,
-    }
-    mark_export(spark, output, "writing")
-    counts = _write_tables(spark, contents, output, write_csv_file if plain else partial(write_csv, files=files))
-    mark_export(spark, output, "complete")
-    return report("export", **counts)
+    return _export(hits, page_texts, questions, precisions, output, plain, files)
+
+
+def publish_run(spark: SparkSession, results: str, texts: str, queries: str, judgments: str, output: str) -> Figures:
+    """Score a whole run, and write it as the four plain files that a viewer opens, with hits by query and rank."""
+    hits = tables.read_hits(spark, results)
+    page_texts, questions = tables.read_page_texts(spark, texts), tables.read_search_queries(spark, queries)
+    precisions = precision_at_k(hits, tables.read_judgments(spark, judgments))
+    return _export(leading_results(hits, None), page_texts, questions, precisions, output, plain=True)
 
 
 def export_texts(spark: SparkSession, texts: str, queries: str, output: str, files: int | None = None) -> Figures:
@@ -99,14 +95,30 @@ def search_report_ids(spark: SparkSession, folder: str, pattern: str = "", limit
     return search_doc_ids(table_of(read_report_folder(spark, folder), "ocr"), pattern, limit)
 
 
-def show_report_hits(spark: SparkSession, folder: str, query_id: str, k: int = 10) -> DataFrame:
-    """One query's `k` best hits in a report folder, with its text and metric and each page's text and snippet."""
-    records = read_report_folder(spark, folder).where((F.col("query_id") == query_id) | (F.col("table") == "ocr"))
-    hits, text = report_hits(records).drop("folder").orderBy("rank", "doc_id").limit(k), F.col("text_ocr")
-    return hits.withColumns({"status": ocr_status(text), "snippet": summarize_text(text)})
+def search_report_pages(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
+    """Every page of a report folder, or of an archive of them, whose id matches, with its text and OCR status."""
+    return matching_pages(load_reports(spark, folder, ["ocr"]), pattern)
+
+
+def show_report_hits(spark: SparkSession, folder: str, query_id: str | None = None, k: int = 10) -> DataFrame:
+    """One query's `k` best hits in a report folder, or in each of an archive, with their texts, snippets and metric.
+
+    Without `query_id`, a folder's first query is shown.
+    """
+    hits = drill_down(load_reports(spark, folder), query_id, k)
+    return hits.withColumn("status", ocr_status(F.col("text_ocr"))).orderBy("folder", "position")
+
 
+def load_reports(spark: SparkSession, path: str, names: Iterable[str] = tuple(REPORT_TABLES)) -> DataFrame:
+    """The records of the named tables, from a report folder or from the complete folders of a Parquet archive."""
+    if is_folder(spark, path) and not holds(spark, path, "{*.parquet,_SUCCESS}"):
+        return read_report_folder(spark, path).where(F.col("table").isNull() | F.col("table").isin(*names))
+    return load_archived_reports(spark, path, scratch_folder(spark, "rejected-reports"), names)
 
-def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> DataFrame:
+
+def load_archived_reports(
+    spark: SparkSession, archive: str, rejected: str, names: Iterable[str] = tuple(REPORT_TABLES)
+) -> DataFrame:
     """The records of an archive's complete folders. The others are written to `rejected`, with what they lack."""
     files = read_report_files(spark, archive)
     incomplete = check_folders(files).where(~F.col("complete")).select("folder", "missing")
@@ -115,7 +127,35 @@ def load_archived_reports(spark: SparkSession, archive: str, rejected: str) -> D
     if count:
         named = "; ".join(f"{folder} lacks {missing}" for folder, missing in incomplete.head(_LOGGED_REJECTIONS))
         logger.warning("skipping %d incomplete report folders, all listed in %s: %s", count, rejected, named)
-    return parse_report_files(files.join(incomplete, "folder", "left_anti"))
+    return parse_report_files(files.join(incomplete, "folder", "left_anti"), names)
+
+
+def _export(
+    hits: DataFrame,
+    texts: DataFrame,
+    queries: DataFrame,
+    metrics: DataFrame,
+    output: str,
+    plain: bool,
+    files: int | None = None,
+) -> Figures:
+    spark = hits.sparkSession
+    for path in (exported_path(output, table) for table in REPORT_TABLES):
+        if is_file(spark, path) and export_state(spark, output) is None:
+            raise OutputError(f"{path} is not from an earlier export, so it will not be replaced")
+        if (is_folder if plain else is_file)(spark, path):
+            raise OutputError(f"{path} cannot be replaced by a {'file' if plain else 'folder'}")
+    exported = materialize(hits, "exported-results")
+    contents = {
+        "results": exported.orderBy("query_id", "rank") if plain else exported,
+        "ocr": named_in(texts, exported, "doc_id"),
+        "queries": named_in(queries, exported, "query_id"),
+        "metrics": metrics,
+    }
+    mark_export(spark, output, "writing")
+    counts = _write_tables(spark, contents, output, write_csv_file if plain else partial(write_csv, files=files))
+    mark_export(spark, output, "complete")
+    return report("export", **counts)
 
 
 def _write_tables(

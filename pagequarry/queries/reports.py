@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagequarry.frames import count_by, stack
 from pagequarry.operators import review
 from pagequarry.operators.image_embedding import ImageEmbedder
-from pagequarry.operators.reports import leading_metrics, overview, precision_distribution, report_hits
+from pagequarry.operators.reports import drill_down, leading_metrics, overview, precision_distribution, report_hits
 from pagequarry.plans import full_run, reports
 from pagequarry.plans.retrieval import score_results
 from pagequarry.queries.collection import Collection, pages_and_queries
@@ -23,6 +23,21 @@ def report_export_job(spark: SparkSession, data_dir: str, rows: int = reports.EX
     return stack(exported).select("dataset", "query_id", "doc_id", "rank", "similarity", text, "precision_at_10")
 
 
+def viewer_file_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole stored run as four plain CSV files, and read every record back, the hits with their places."""
+    inputs = Collection(spark, data_dir).paths("run_hits", "page_texts", "search_queries", "judgments")
+    folder = join(scratch_folder(spark, "viewer-files"), "report")
+    reports.publish_run(spark, *inputs, folder)
+    files = {
+        name: reports.read_exported(spark, folder, name).withColumn("file_name", F.lit(table.file_name))
+        for name, table in REPORT_TABLES.items()
+    }
+    # A file that may have line breaks within quotes is never split, so its records get consecutive ids.
+    files["results"] = files["results"].withColumn("position", F.monotonically_increasing_id() + 1)
+    hit = ["query_id", "doc_id", "rank", "similarity"]
+    return stack(files.values()).select("file_name", "position", *hit, "query_text", "text_ocr", "precision_at_10")
+
+
 def exported_run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole stored run, load the folder as a viewer would, and give its headline figures."""
     return overview(read_report_folder(spark, _exported_run(spark, data_dir, rows=None))).drop("folder")
@@ -46,6 +61,16 @@ def report_bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_hits(_complete_reports(spark, data_dir))
 
 
+def report_page_search(spark: SparkSession, data_dir: str, pattern: str = " LEAF.[1-4] ") -> DataFrame:
+    """The pages of each complete report folder whose id matches a regular expression, with their text and status."""
+    return reports.search_report_pages(spark, Collection(spark, data_dir).path("report_files"), pattern)
+
+
+def report_query_drilldown(spark: SparkSession, data_dir: str, query_id: str | None = None, k: int = 10) -> DataFrame:
+    """The best hits of one query, by default the first, in each complete report folder, as a viewer shows them."""
+    return drill_down(_complete_reports(spark, data_dir), query_id, k)
+
+
 def report_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts, mean Precision@10 and OCR quality of each complete report folder."""
     return overview(_complete_reports(spark, data_dir))
@@ -105,5 +130,4 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = Collection(spark, data_dir).path("report_files")
-    return reports.load_archived_reports(spark, archive, scratch_folder(spark, "rejected-reports"))
+    return reports.load_reports(spark, Collection(spark, data_dir).path("report_files"))

@@ -15,6 +15,21 @@ UNION ALL BY NAME
 SELECT 'metrics' AS dataset, query_id, precision_at_10 FROM precisions
 """
 
+PUBLISHED_RECORDS = f"""
+WITH {RELEVANCE}
+SELECT 'web_data_results.csv' AS file_name, row_number() OVER (ORDER BY query_id, rank) AS position, query_id, doc_id,
+       rank, if(isnan(similarity), NULL, similarity) AS similarity
+FROM run_hits
+UNION ALL BY NAME
+SELECT 'web_data_queries.csv' AS file_name, id AS query_id, nullif(text, '') AS query_text
+FROM search_queries SEMI JOIN run_hits ON id = run_hits.query_id
+UNION ALL BY NAME
+SELECT 'web_data_ocr.csv' AS file_name, doc_id, nullif(text_ocr, '') AS text_ocr
+FROM page_texts SEMI JOIN run_hits USING (doc_id)
+UNION ALL BY NAME
+SELECT 'web_data_metrics.csv' AS file_name, query_id, precision_at_10 FROM precisions
+"""
+
 WHOLE_RUN_OVERVIEW = f"""
 WITH {RELEVANCE}
 SELECT (SELECT count(*) FROM search_queries SEMI JOIN run_hits ON id = query_id) AS n_queries, count(*) AS n_docs,

@@ -57,21 +57,24 @@ def write_datasets(datasets: Mapping[str, DataFrame], folder: str) -> dict[str,
     return dict(zip(datasets, side_by_side(spark, writes)))
 
 
-def write_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
-    """Write a folder of headed RFC 4180 files in place of an earlier one, and return the number of rows."""
-    figures = _write(rows, path, {"count": F.count("*")}, files, file_format="csv", quoteAll="true", **CSV_DIALECT)
-    return figures["count"]
+def write_csv(rows: DataFrame, path: str, files: int | None = None, header: bool = True) -> int:
+    """Write a folder of RFC 4180 files in place of an earlier one, and return the number of rows."""
+    options = CSV_DIALECT | {"quoteAll": "true", "header": str(header).lower()}
+    return _write(rows, path, {"count": F.count("*")}, files, file_format="csv", **options)["count"]
 
 
 def write_csv_file(rows: DataFrame, path: str) -> int:
-    """Like `write_csv`, but as one plain file, for tools that cannot open a folder. One task writes all of it."""
+    """Like `write_csv`, but as one plain file that keeps the order of the rows, for tools that cannot open a folder.
+
+    All tasks sort and format their own part. Only the copying of the finished bytes is serial.
+    """
     spark = rows.sparkSession
-    if filesystem.modified_at(spark, path) is not None and not filesystem.is_file(spark, path):
+    if filesystem.is_folder(spark, path):
         raise OutputError(f"{path} is a folder, so it will not be replaced by a file")
     draft = scratch_folder(spark, "csv-file")
-    count = write_csv(rows, draft, files=1)
-    [part] = filesystem.find(spark, draft, "part-*")
-    filesystem.copy_file(spark, part, path)
+    count = write_csv(rows, draft, header=False)
+    parts = sorted(filesystem.find(spark, draft, "part-*"), key=_task_number)
+    filesystem.concatenate(spark, f"{','.join(rows.columns)}\n".encode(), parts, path)
     filesystem.discard_temporary_folder(spark, draft)
     return count
 
@@ -121,6 +124,10 @@ def _check_replaceable(rows: DataFrame, path: str, own_prefixes: tuple[str, ...]
         raise OutputError(f"{path} is an input of the rows that would replace it")
 
 
+def _task_number(part: str) -> int:
+    return int(part.rpartition("/part-")[2].partition("-")[0])
+
+
 def _comparable(uri: str) -> str:
     parts = urlsplit(uri)
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

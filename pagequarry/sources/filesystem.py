@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, through the session's Hadoop file systems."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at `path`."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When `path` last changed, in milliseconds since the epoch, or None if it does not exist."""
     system, location = _resolve(spark, path)
@@ -64,10 +72,15 @@ def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
         stream.close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream a file to another path, on any file system, in place of a file that is there."""
-    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    copier.copy(*_resolve(spark, source), *_resolve(spark, target), False, True, spark._jsc.hadoopConfiguration())
+def concatenate(spark: SparkSession, header: bytes, sources: Iterable[str], target: str) -> None:
+    """Stream a header and then files into one file, on any file system, in place of a file that is there."""
+    system, location = _resolve(spark, target)
+    with closing(system.create(location, True)) as output:
+        output.write(header)
+        for source in sources:
+            system, location = _resolve(spark, source)
+            with closing(system.open(location)) as part:
+                part.transferTo(output)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
