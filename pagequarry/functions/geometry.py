@@ -10,6 +10,8 @@ from pagequarry.functions.vectors import is_usable
 # Scans are read only if both sides reach MIN_SIDE pixels, and are scaled down to at most MAX_SIDE.
 MIN_SIDE = 300
 MAX_SIDE = 1000
+# The side, in sheet units, of a pixel of an annotated page's image.
+PIXEL_SIZE = 6.0
 
 
 class Box(NamedTuple):

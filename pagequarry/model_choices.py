@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pagequarry.errors import InputError
 from pagequarry.models import png, pretrained
 from pagequarry.models.interfaces import ImageDecoder
+from pagequarry.operators.detection import RegionDetector
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine, glyph_engine
 from pagequarry.operators.text_embedding import EncoderEmbedder, HashingEmbedder, TextEmbedder, word_vector_embedder
@@ -52,6 +53,13 @@ def image_embedder(spark: SparkSession, choice: str) -> ImageEmbedder:
     )
 
 
+def region_detector(spark: SparkSession, choice: str) -> RegionDetector:
+    """patches or python:MODULE:LOADER"""
+    return _choose(
+        choice, patches=lambda _: RegionDetector(), python=lambda name: RegionDetector(pkgutil.resolve_name(name))
+    )
+
+
 def image_decoder(choice: str) -> ImageDecoder:
     """png, any (which needs Pillow) or python:MODULE:FUNCTION"""
     return _choose(

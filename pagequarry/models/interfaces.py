@@ -41,10 +41,20 @@ class ImageEncoder(Protocol):
         """One row per image, for 8-bit RGB images of any size."""
 
 
+class Detector(Protocol):
+    """Finds the regions of a page, which it is given as `model_input` says."""
+
+    def find_boxes(self, page: np.ndarray) -> np.ndarray:
+        """One row of x, y, width and height per region, in pixels of the page as it was given."""
+
+
 def open_picture(content: bytes | None, decode: ImageDecoder) -> Picture | None:
     """The decoded image, or None if there is no file or it is broken."""
     try:
         return Picture.of(decode(content)) if content else None
+    except (FileNotFoundError, PermissionError):
+        # The image is in memory, so it is a file of the decoder's own that cannot be opened.
+        raise
     except DECODING_ERRORS:
         return None
 

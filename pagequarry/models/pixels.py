@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The most pixels that are kept decoded for a second use.
+HELD_PIXELS = 2**23
+
 
 class Picture(NamedTuple):
     """An image whose `bands` are runs of rows from the top down, as 8-bit RGB of shape (rows, width, 3)."""
@@ -26,6 +29,27 @@ class Picture(NamedTuple):
             top += len(band)
 
 
+def held(picture: Picture) -> Picture:
+    """A picture to be read several times: decoded once if it is small, and anew for each use if it is not."""
+    if picture.width * picture.height > HELD_PIXELS:
+        return picture
+    bands = list(picture.bands())
+    return picture._replace(bands=lambda: bands)
+
+
+def crop(picture: Picture, left: int, top: int, right: int, bottom: int) -> Picture:
+    """The part of a picture up to, but without, column `right` and row `bottom`. Bands below it are not decoded."""
+
+    def bands() -> Iterator[np.ndarray]:
+        for start, band in picture.placed_bands():
+            if start + len(band) > top:
+                yield band[max(top - start, 0) : bottom - start, left:right]
+            if start + len(band) >= bottom:
+                return
+
+    return Picture(right - left, bottom - top, bands)
+
+
 def fit(image: Picture | np.ndarray, max_side: int) -> np.ndarray:
     """A copy scaled down to at most `max_side` pixels a side, with the size that `fit_dimensions` reports."""
     width, height, _ = picture = Picture.of(image)

@@ -1,8 +1,10 @@
 """Matching annotated pages with their image files, and turning images into vectors."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pagequarry.models.interfaces import (
     once_per_worker,
     open_picture,
 )
+from pagequarry.models.pixels import Picture
 from pagequarry.operators.balance import lookup, spread, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
@@ -26,6 +29,8 @@ from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
 logger = logging.getLogger(__name__)
 
+Label = TypeVar("Label")
+
 # Encoding up to this share of the files in vain is cheaper than shuffling all of them to leave those out.
 MAX_WASTED_SHARE = 0.05
 
@@ -48,22 +53,20 @@ class ImageEmbedder:
 
         @F.arrow_udf("array<float>")
         def encode(contents: pa.Array) -> pa.Array:
-            encoder = self.load_encoder()
-            vectors = []
-            for start in range(0, len(contents), self.batch_size):
-                files = contents[start : start + self.batch_size].to_pylist()
-                decoded = [self._input(content, encoder) for content in files]
-                encoded = iter(_encode(encoder, [image for image in decoded if image is not None]))
-                vectors += [None if image is None else next(encoded) for image in decoded]
-            return pa.array(vectors, pa.list_(pa.float32()))
+            pictures = enumerate(open_picture(content.as_py(), self.decode) for content in contents)
+            return pa.array([vector for _, vector in self.vectors(pictures)], pa.list_(pa.float32()))
 
         # Marked nondeterministic so that the filter below cannot make Spark run the encoder twice.
         embedded = spread(images, tasks).withColumn("embedding", encode.asNondeterministic()("content"))
         return embedded.drop("content").where(F.col("embedding").isNotNull())
 
-    def _input(self, content: bytes | None, encoder: ImageEncoder) -> np.ndarray | None:
-        picture = open_picture(content, self.decode)
-        return None if picture is None else model_input(encoder, picture, self.max_side)
+    def vectors(self, pictures: Iterable[tuple[Label, Picture | None]]) -> Iterator[tuple[Label, np.ndarray | None]]:
+        """Within a task, replace each labelled picture by its vector or None. Only one batch of inputs is held."""
+        encoder = self.load_encoder()
+        inputs = ((label, picture and model_input(encoder, picture, self.max_side)) for label, picture in pictures)
+        while batch := list(islice(inputs, self.batch_size)):
+            encoded = iter(_encode(encoder, [image for _, image in batch if image is not None]))
+            yield from ((label, None if image is None else next(encoded)) for label, image in batch)
 
 
 def embed_region_pages(

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_matrix
@@ -27,6 +27,7 @@ from pagequarry.models.interfaces import (
     once_per_worker,
     open_picture,
 )
+from pagequarry.models.pixels import Picture
 from pagequarry.operators.balance import flag_possible, spread, store_if_large, tasks_for
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
@@ -55,6 +56,24 @@ class OcrEngine:
     def __post_init__(self):
         object.__setattr__(self, "load_recogniser", once_per_worker(self.load_recogniser))
 
+    def read(self, picture: Picture) -> dict[str, object]:
+        """Within a task, a picture's `lines`, or else the `fault` or the recogniser's `error` that left it unread."""
+        if min(picture.width, picture.height) < self.min_side:
+            return {"fault": "too_small"}
+        recogniser = self.load_recogniser()
+        page = model_input(recogniser, picture, self.max_side)
+        try:
+            return {"lines": [line.strip() for line in recogniser.read_lines(page)]}
+        except ENVIRONMENT_ERRORS:
+            raise
+        except Exception as error:
+            logger.warning("the recogniser failed on a page", exc_info=True)
+            return {"error": repr(error)}
+
+    def stored_text(self, lines: Column) -> Column:
+        """The cleaned text of a page's lines. Never null."""
+        return clean_text(join_ocr_lines(lines), self.min_chars, self.max_chars)
+
 
 def glyph_engine(glyphs: DataFrame) -> OcrEngine:
     """The built-in recogniser for a font given as rows of `symbol` and `dots`."""
@@ -75,13 +94,12 @@ def recognise_pages(scans: DataFrame, engine: OcrEngine, tasks: int | None = Non
     @F.arrow_udf("struct<lines: array<string>, fault: string, error: string>")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for contents in batches:
-            recogniser = engine.load_recogniser()
-            readings = [_read_page(content.as_py(), recogniser, engine) for content in contents]
-            yield pa.array(readings, _READING)
+            engine.load_recogniser()
+            yield pa.array([_read_page(content.as_py(), engine) for content in contents], _READING)
 
     # Marked nondeterministic so that a later filter on the text can never make Spark run the recogniser twice.
     readings = spread(scans, tasks).select("doc_id", read.asNondeterministic()("content").alias("reading"))
-    text = clean_text(join_ocr_lines(F.col("reading.lines")), engine.min_chars, engine.max_chars)
+    text = engine.stored_text(F.col("reading.lines"))
     outcome = F.coalesce("fault", F.when(F.col("text_ocr") == "", "no_text").otherwise("ok"))
     return readings.select("doc_id", text.alias("text_ocr"), "reading.fault", "reading.error").select(
         "doc_id", "text_ocr", outcome.alias("outcome"), "error"
@@ -177,17 +195,6 @@ def _any_copy(scans: DataFrame) -> DataFrame:
     return scans.select("doc_id", "content").dropDuplicates(["doc_id"])
 
 
-def _read_page(content: bytes | None, recogniser: Recogniser, engine: OcrEngine) -> dict[str, object]:
+def _read_page(content: bytes | None, engine: OcrEngine) -> dict[str, object]:
     picture = open_picture(content, engine.decode)
-    if picture is None:
-        return {"fault": "broken" if content else "no_image"}
-    if min(picture.width, picture.height) < engine.min_side:
-        return {"fault": "too_small"}
-    page = model_input(recogniser, picture, engine.max_side)
-    try:
-        return {"lines": [line.strip() for line in recogniser.read_lines(page)]}
-    except ENVIRONMENT_ERRORS:
-        raise
-    except Exception as error:
-        logger.warning("the recogniser failed on a page", exc_info=True)
-        return {"error": repr(error)}
+    return engine.read(picture) if picture else {"fault": "broken" if content else "no_image"}

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagequarry.functions.geometry import is_valid_box
 from pagequarry.operators.balance import numbered_head, top_per_group
 from pagequarry.sources.tables import REGION_FIELDS
 
@@ -54,6 +55,17 @@ def current_regions(pages: DataFrame, fields: Sequence[str], *page_columns: Colu
     return _unnest(current, F.posexplode("annotations"))
 
 
+def pictured_pages(pages: DataFrame, *fields: str) -> DataFrame:
+    """image_id, image_path and `regions` of each page whose current version names an image.
+
+    The regions are those with a valid box: their position in the full list, from 1, bbox and `fields`. Never null.
+    """
+    numbered = F.transform(annotation_fields(["bbox", *fields]), lambda each, at: each.withField("position", at + 1))
+    regions = F.coalesce(F.filter(numbered, lambda region: is_valid_box(region["bbox"])), F.array())
+    current = current_versions(pages, F.col("image.path").alias("image_path"), regions.alias("regions"))
+    return current.where(F.col("image_path").isNotNull()).drop("annotated_at")
+
+
 def newer_regions(delivery: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The rows that a delivery contributes to a region table: the regions of pages that it has a newer version of.
 

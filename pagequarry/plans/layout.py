@@ -1,4 +1,4 @@
-"""Jobs on annotated pages: flattening, category statistics, image vectors, validation and corrections."""
+"""Jobs on annotated pages: flattening, category statistics, image vectors, detection, validation and corrections."""
 
 import logging
 from functools import partial
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
 from pagequarry.frames import stack
+from pagequarry.functions.geometry import PIXEL_SIZE
 from pagequarry.operators.balance import store_if_large
+from pagequarry.operators.detection import MIN_IOU, RegionDetector, detect_on_pages, score_detections
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions
 from pagequarry.operators.layout_stats import category_ratio, category_stats
+from pagequarry.operators.region_crops import embed_crops
 from pagequarry.operators.regions import first_pages, flatten_annotations, live_regions, newer_regions
 from pagequarry.plans import Figures, report
 from pagequarry.sources.datasets import write_measured, write_parquet, write_split
@@ -69,6 +72,46 @@ def embed_page_images(
     return report("image embedding", embedded_rows=write_parquet(vectors, output))
 
 
+def embed_regions(
+    spark: SparkSession,
+    pages: str,
+    images: str,
+    output: str,
+    image_embedder: ImageEmbedder,
+    pixel_size: float = PIXEL_SIZE,
+    tasks: int | None = None,
+) -> Figures:
+    """Write a vector for each current region, cut out of a page image whose pixels measure `pixel_size` sheet units."""
+    annotated, files = read_layout_pages(spark, pages, "annotated_at"), read_image_files(spark, images)
+    vectors = embed_crops(annotated, files, image_embedder, pixel_size, tasks)
+    return report("region embedding", embedded_regions=write_parquet(vectors, output))
+
+
+def detect_regions(
+    spark: SparkSession,
+    pages: str,
+    images: str,
+    output: str,
+    detector: RegionDetector,
+    pixel_size: float = PIXEL_SIZE,
+    min_iou: float = MIN_IOU,
+    tasks: int | None = None,
+) -> Figures:
+    """Write the detections on each page's image, and the page's scores against its annotations, below `output`."""
+    annotated, files = read_layout_pages(spark, pages, "annotated_at"), read_image_files(spark, images)
+    found = store_if_large(detect_on_pages(annotated, files, detector, pixel_size, tasks), "page-boxes")
+    boxes = found.select("image_id", F.explode("detected").alias("bbox"))
+    detections = write_parquet(boxes, join(output, "detections"))
+    figures = write_measured(
+        score_detections(found, min_iou),
+        join(output, "scores"),
+        pages=F.count("*"),
+        precision=F.try_divide(F.sum("n_matched"), F.sum("n_detected")),
+        recall=F.try_divide(F.sum("n_matched"), F.sum("n_annotated")),
+    )
+    return report("region detection", detections=detections, **figures)
+
+
 def validate_annotations(spark: SparkSession, pages: str, output: str) -> Figures:
     """Split the current regions into the folders verdict=sound and verdict=quarantine, with reasons, of `output`."""
     regions = diagnose_regions(read_layout_pages_without_outlines(spark, pages, "annotated_at"))

@@ -1,10 +1,14 @@
-"""Jobs that read scanned pages: a full OCR run, and a retry of the pages that failed."""
+"""Jobs that read scanned pages: a full OCR run, a retry of the pages that failed, and a catalogue of mixed formats."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.models import png
+from pagequarry.models.interfaces import ImageDecoder
 from pagequarry.operators.balance import tasks_for
+from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.ocr import OcrEngine, distinct_scans, recognise_pages, scans_due
+from pagequarry.operators.scan_catalogue import describe_scans
 from pagequarry.plans import Figures, report
 from pagequarry.plans.storage import page_table
 from pagequarry.sources.datasets import write_measured
@@ -39,3 +43,18 @@ def retry_failed_pages(spark: SparkSession, scans: str, table: str, engine: OcrE
     changed = stored.upsert(readings.select(*before.columns))
     known = before.select("doc_id", F.lit("updated").alias("action"))
     return changed.select("doc_id").join(known, "doc_id", "left").fillna({"action": "inserted"})
+
+
+def catalogue_scans(
+    spark: SparkSession,
+    scans: str,
+    output: str,
+    engine: OcrEngine,
+    image_embedder: ImageEmbedder,
+    decoder: ImageDecoder = png.decode,
+    tasks: int | None = None,
+) -> Figures:
+    """Write every page's size, text and image vector. `decoder` gets the files that are not a sound PNG."""
+    pages = describe_scans(distinct_scans(read_scans(spark, scans)), decoder, engine, image_embedder, tasks)
+    decoded = F.count_if(F.col("decoder") != "none")
+    return report("scan catalogue", **write_measured(pages, output, pages_read=F.count("*"), pages_decoded=decoded))

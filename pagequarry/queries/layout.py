@@ -6,8 +6,10 @@ The flattening jobs count every delivery of a page. The analyses further down co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagequarry.functions.geometry import PIXEL_SIZE
 from pagequarry.operators import layout_stats
 from pagequarry.operators.balance import lookup
+from pagequarry.operators.detection import MIN_IOU, RegionDetector
 from pagequarry.operators.distributions import approximate_percentiles, histogram
 from pagequarry.operators.image_embedding import ImageEmbedder, resolve_image_paths
 from pagequarry.operators.layout_quality import last_corrections, overlapping_regions
@@ -68,6 +70,28 @@ def layout_image_embedding_job(
     return spark.read.parquet(output)
 
 
+def region_crop_embedding_job(
+    spark: SparkSession, data_dir: str, image_embedder: ImageEmbedder | None = None, pixel_size: float = PIXEL_SIZE
+) -> DataFrame:
+    """The stored image vector of each current region, cut out of its page's image."""
+    inputs, output = Collection(spark, data_dir).paths("layout_pages", "image_files"), scratch_folder(spark, "crops")
+    layout.embed_regions(spark, *inputs, output, image_embedder or ImageEmbedder(), pixel_size)
+    return spark.read.parquet(output)
+
+
+def layout_detection_job(
+    spark: SparkSession,
+    data_dir: str,
+    detector: RegionDetector | None = None,
+    pixel_size: float = PIXEL_SIZE,
+    min_iou: float = MIN_IOU,
+) -> DataFrame:
+    """The stored scores of a region detector on each page, against the page's current annotations."""
+    inputs, output = Collection(spark, data_dir).paths("layout_pages", "image_files"), scratch_folder(spark, "detected")
+    layout.detect_regions(spark, *inputs, output, detector or RegionDetector(), pixel_size, min_iou)
+    return spark.read.parquet(join(output, "scores"))
+
+
 def layout_regions_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The region table that results from merging all deliveries, batch by batch, into an empty one."""
     table = scratch_folder(spark, "region-table")

@@ -88,6 +88,8 @@ class ImageSizes:
 
     def __init__(self, diary=None):
         self.diary = diary
+        if diary:
+            diary.note("load", os.getpid())
 
     def encode_images(self, images):
         if any(image.shape[1] == 13 for image in images):

@@ -50,8 +50,8 @@ def scan(text, width=320, height=300):
     return encode_png(print_page(text, width, height), depth=1)
 
 
-def decode_png(content):
-    """The mean of red, green and blue for each pixel of a grey or RGB PNG, or None if it is not whole."""
+def decode_png(content, channels=False):
+    """The mean of each pixel's samples, or with `channels` all of them, of a grey or RGB PNG. None if not whole."""
     if not content or not content.startswith(SIGNATURE):
         return None
     rest, chunks = content[8:], {}
@@ -69,8 +69,9 @@ def decode_png(content):
         rows.append(row)
     values = np.array(rows[1:], np.uint8)
     if depth == 1:
-        return np.unpackbits(values, axis=1)[:, :width] * np.uint8(255)
-    return values.reshape(height, width, step).mean(axis=2)
+        values = np.unpackbits(values, axis=1)[:, :width] * np.uint8(255)
+    pixels = values.reshape(height, width, step)
+    return pixels if channels else pixels.mean(axis=2)
 
 
 def _predict(kind, row, above, x, step):
