@@ -6,7 +6,7 @@ Its weakest tokens, which together cannot lift a page to that floor, then need n
 others only postings that are heavy enough. No token is ignored and no page that could be a hit is left out.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
@@ -15,10 +15,9 @@ from pagequarry.functions.vectors import array_sum
 from pagequarry.operators.balance import lookup, spread, top_per_group
 from pagequarry.operators.relevance import PAIR
 from pagequarry.operators.search.exact import rank_hits
+from pagequarry.operators.search.postings import meet_by_token
 from pagequarry.sources.scratch import materialize
 
-# The postings of a token, and the queries that ask for it, meet in blocks of about this many rows each.
-BLOCK_ROWS = 2000
 # Floors are lowered by this factor, so that a page which ties with the k-th best after rounding is not lost.
 _ROUNDING_ALLOWANCE = 1 - 1e-6
 
@@ -84,23 +83,11 @@ def _essential_terms(terms: DataFrame) -> DataFrame:
 
 
 def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
-    """The pairs that their essential terms bring within reach of the floor. A popular token is joined in blocks."""
-
-    def blocks(name: str) -> Column:
-        return F.ceil(F.count("*") / BLOCK_ROWS).alias(name)
-
-    demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"), blocks("query_blocks"))
+    """The pairs that their essential terms bring within reach of the floor."""
+    demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"))
     wanted = lookup(postings, demand, ["token"], "inner", bounded_by=essential)
-    wanted = materialize(wanted.where(F.col("impact") >= F.col("wanted_impact")), "wanted-postings")
-    grids = materialize(wanted.groupBy("token", "query_blocks").agg(blocks("page_blocks")), "token-grids")
-
-    def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        dealt = lookup(rows, grids, ["token"], "inner").withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-
-    asking = placed(essential, "query_id", "query_block", "page_block")
-    holding = placed(wanted.select(*postings.columns), "doc_id", "page_block", "query_block")
-    met = asking.join(holding.hint("merge"), ["token", "query_block", "page_block"])
+    wanted = wanted.where(F.col("impact") >= F.col("wanted_impact")).select(*postings.columns)
+    met = meet_by_token(essential, materialize(wanted, "wanted-postings"))
     reach = F.sum(F.col("weight") * F.col("impact")) + F.max("slack") - F.max("floor")
     pairs = met.where(F.col("impact") >= F.col("least_impact")).groupBy(*PAIR).agg(reach.alias("margin"))
     return pairs.where(F.col("margin") >= 0).select(*PAIR)

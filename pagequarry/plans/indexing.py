@@ -1,4 +1,4 @@
-"""Jobs that store page vectors in a form that is cheaper to search, and search that form."""
+"""Jobs that store pages in a form that is cheaper to search, and search that form."""
 
 import math
 
@@ -17,12 +17,25 @@ from pagequarry.operators.search.approximate import (
     probes_for_recall,
     search_index,
 )
+from pagequarry.operators.search.late_interaction import (
+    DEFAULT_PROBES,
+    TokenIndex,
+    build_token_index,
+    search_token_index,
+)
 from pagequarry.operators.search.quantized import quantize, search_quantized
 from pagequarry.operators.vectors import usable_vectors
 from pagequarry.plans import Figures, report
 from pagequarry.sources.datasets import finished_at, write_parquet
 from pagequarry.sources.filesystem import join
-from pagequarry.sources.tables import read_columns, read_page_vectors, read_query_vectors
+from pagequarry.sources.tables import (
+    read_columns,
+    read_page_texts,
+    read_page_vectors,
+    read_query_vectors,
+    read_search_queries,
+    read_token_vectors,
+)
 
 # About 128 MB of vectors.
 ELEMENTS_PER_FILE = 2**25
@@ -49,10 +62,7 @@ def index_pages(
 
 def read_index(spark: SparkSession, index: str) -> tuple[VectorIndex, Probes]:
     """Open an index. One whose rebuild was interrupted is refused, since its three datasets would not agree."""
-    pages, cells, shards = paths = [join(index, name) for name in ("pages", "cells", "shards")]
-    times = [finished_at(spark, path) for path in paths]
-    if None in times or times != sorted(times):
-        raise InputError(f"{index} does not hold a complete index")
+    pages, cells, shards = _finished_parts(spark, index, "pages", "cells", "shards")
     top = read_columns(spark, shards, "shard", "centre", "size", "shard_probes", "probes").toArrow().sort_by("shard")
     opened = VectorIndex(
         to_matrix(top["centre"]),
@@ -87,3 +97,37 @@ def search_compressed_pages(
     queries = usable_vectors(read_query_vectors(spark, query_vectors), dimensions)
     pages = read_columns(spark, compressed, "doc_id", "codes", "offset", "step")
     return report("quantized search", hits=write_parquet(search_quantized(queries, pages, k), output))
+
+
+def index_page_tokens(spark: SparkSession, texts: str, token_vectors: str, index: str) -> Figures:
+    """Write a token-level index of the whole page texts, with the token vectors that a search of it needs."""
+    built = build_token_index(read_page_texts(spark, texts), read_token_vectors(spark, token_vectors))
+    parts = built._replace(postings=built.postings.orderBy("token", "doc_id"))._asdict()
+    return report("token indexing", **{name: write_parquet(rows, join(index, name)) for name, rows in parts.items()})
+
+
+def read_token_index(spark: SparkSession, index: str) -> TokenIndex:
+    """Open a token-level index. One whose rebuild was interrupted is refused."""
+    vocabulary, postings, pages = _finished_parts(spark, index, *TokenIndex._fields)
+    return TokenIndex(
+        read_columns(spark, vocabulary, "word", "token", "weights", "is_indexed"),
+        read_columns(spark, postings, "token", "doc_id"),
+        read_columns(spark, pages, "doc_id", "tokens"),
+    )
+
+
+def search_page_tokens(
+    spark: SparkSession, queries: str, index: str, output: str, k: int = 10, probes: int = DEFAULT_PROBES
+) -> Figures:
+    """Write each query's `k` best pages in a token-level index, by the sum of its tokens' best matches."""
+    hits = search_token_index(read_search_queries(spark, queries), read_token_index(spark, index), k, probes)
+    return report("late-interaction search", hits=write_parquet(hits.withColumnRenamed("score", "similarity"), output))
+
+
+def _finished_parts(spark: SparkSession, index: str, *names: str) -> list[str]:
+    """The paths of an index's datasets, which must have been completed in the given order."""
+    paths = [join(index, name) for name in names]
+    times = [finished_at(spark, path) for path in paths]
+    if None in times or times != sorted(times):
+        raise InputError(f"{index} does not hold a complete index")
+    return paths

@@ -124,7 +124,7 @@ def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch):
 
 
 def test_keyword_search_with_popular_tokens_joined_in_blocks(spark, tmp_path, monkeypatch, no_broadcast):
-    monkeypatch.setattr(keyword, "BLOCK_ROWS", 20)
+    monkeypatch.setattr("pagequarry.operators.search.postings.BLOCK_ROWS", 20)
     random = np.random.default_rng(0)
 
     def texts(prefix, count, words):
