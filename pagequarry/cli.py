@@ -29,12 +29,15 @@ JOBS = (
     layout.summarize_categories,
     layout.share_categories,
     layout.embed_page_images,
+    layout.embed_regions,
+    layout.detect_regions,
     layout.validate_annotations,
     layout.upsert_regions,
     layout.export_regions,
     layout.run_layout_flow,
     ocr.recognise_scans,
     ocr.retry_failed_pages,
+    ocr.catalogue_scans,
     embedding.embed_pages,
     embedding.embed_queries,
     embedding.embed_texts,
@@ -50,6 +53,8 @@ JOBS = (
     indexing.search_indexed_pages,
     indexing.compress_pages,
     indexing.search_compressed_pages,
+    indexing.index_page_tokens,
+    indexing.search_page_tokens,
     learning.learn_projection,
     learning.apply_projection,
     learning.learn_region_categories,
@@ -58,9 +63,11 @@ JOBS = (
     learning.learn_reranker,
     learning.rerank_results,
     reports.export_report,
+    reports.publish_run,
     reports.export_texts,
     reports.summarize_report,
     reports.search_report_ids,
+    reports.search_report_pages,
     reports.show_report_hits,
     storage.import_pages,
     storage.export_table,
@@ -81,8 +88,14 @@ _MODEL_CHOICES = {
     model_choices.OcrEngine: model_choices.ocr_engine,
     model_choices.TextEmbedder: model_choices.text_embedder,
     model_choices.ImageEmbedder: model_choices.image_embedder,
+    model_choices.RegionDetector: model_choices.region_detector,
 }
-_READ_IMAGES = (model_choices.OcrEngine, model_choices.ImageEmbedder, model_choices.ImageDecoder)
+_READ_IMAGES = (
+    model_choices.OcrEngine,
+    model_choices.ImageEmbedder,
+    model_choices.RegionDetector,
+    model_choices.ImageDecoder,
+)
 
 
 def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
