@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pagequarry.arrays import ArrowColumn, list_lengths, to_matrix
 from pagequarry.errors import InputError
 from pagequarry.functions.text import term_counts, tokenize
-from pagequarry.operators.balance import lookup, spread
+from pagequarry.operators.balance import lookup, spread, top_per_group
 from pagequarry.operators.relevance import PAIR
 from pagequarry.operators.search.exact import nearest_pages, rank_hits
 from pagequarry.operators.search.postings import meet_by_token
@@ -33,16 +33,22 @@ MAX_WEIGHTS = 2**26
 DEFAULT_PROBES = 3
 # For each hit that is asked for, this many pages are scored to find the floor.
 TRIALS_PER_HIT = 3
+# The longest postings stay unread while their gains add up to at most this share of the query's greatest gain.
+UNREAD_SHARE = 0.1
 # Ceilings are raised by this share of their terms, so that a page which ties with the k-th best is not rounded away.
 _ROUNDING_ALLOWANCE = 1e-5
 
 
 class TokenIndex(NamedTuple):
-    """A token is the number of a word, so a vector is stored once however many pages use it."""
+    """A token is the number of a word, so a vector is stored once however many pages use it.
 
-    vocabulary: DataFrame  # word, token, weights, and whether any page has it as is_indexed
+    Pages with the same tokens always score alike. Only the one with the least id is indexed, as their original.
+    """
+
+    vocabulary: DataFrame  # word, token, weights and n_pages, the length of its postings
     postings: DataFrame  # token, doc_id
     pages: DataFrame  # doc_id and its distinct tokens
+    copies: DataFrame  # doc_id and its original
 
 
 def build_token_index(texts: DataFrame, token_vectors: DataFrame) -> TokenIndex:
@@ -51,10 +57,16 @@ def build_token_index(texts: DataFrame, token_vectors: DataFrame) -> TokenIndex:
     _check_size(words)
     words = materialize(words.withColumn("token", F.row_number().over(Window.orderBy("word")) - 1), "vocabulary")
     used = spread(texts).select("doc_id", F.explode(F.array_distinct(tokenize(F.col("text_ocr")))).alias("word"))
-    postings = materialize(lookup(used, words.drop("weights"), ["word"], "inner").select("token", "doc_id"), "postings")
-    indexed = postings.select("token", F.lit(True).alias("is_indexed")).distinct()
-    pages = postings.groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    return TokenIndex(words.join(indexed, "token", "left").fillna({"is_indexed": False}), postings, pages)
+    known = lookup(used, words.drop("weights"), ["word"], "inner")
+    listed = known.groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    listed = materialize(listed.withColumn("digest", F.sha2(F.col("tokens").cast("string"), 256)), "page-tokens")
+    pages = materialize(top_per_group(listed, ["digest"], ["doc_id"], 1), "original-pages")
+    originals = pages.select("digest", F.col("doc_id").alias("original"))
+    copies = lookup(listed.drop("tokens"), originals, ["digest"]).where("doc_id != original").drop("digest")
+    postings = pages.select(F.explode("tokens").alias("token"), "doc_id")
+    lengths = postings.groupBy("token").agg(F.count("*").alias("n_pages"))
+    vocabulary = words.join(lengths, "token", "left").fillna({"n_pages": 0})
+    return TokenIndex(vocabulary, postings, pages.select("doc_id", "tokens"), copies)
 
 
 def search_token_index(queries: DataFrame, index: TokenIndex, k: int = 10, probes: int = DEFAULT_PROBES) -> DataFrame:
@@ -62,11 +74,16 @@ def search_token_index(queries: DataFrame, index: TokenIndex, k: int = 10, probe
 
     More `probes` read more postings and leave fewer pages to score. They never change the result.
     """
-    return rank_hits(score_contenders(queries, index, k, probes), k, "score")
+    best = materialize(rank_hits(score_contenders(queries, index, k, probes), k, "score"), "best-originals")
+    first_copies = top_per_group(index.copies, ["original"], ["doc_id"], k)
+    copies = first_copies.groupBy("original").agg(F.collect_list("doc_id").alias("copies"))
+    hits = lookup(best, copies.withColumnRenamed("original", "doc_id"), ["doc_id"])
+    members = F.array_append(F.coalesce("copies", F.array()), F.col("doc_id"))
+    return rank_hits(hits.select("query_id", F.explode(members).alias("doc_id"), "score"), k, "score")
 
 
 def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int = DEFAULT_PROBES) -> DataFrame:
-    """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best."""
+    """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best originals."""
     if k < 1 or probes < 1:
         raise InputError("k and the number of probes must be at least 1")
     weights = _share_weights(index.vocabulary)
@@ -75,13 +92,14 @@ def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int
     asked = materialize(_plan_queries(terms, index.vocabulary, probes), "planned-queries")
     score = partial(_score, queries=asked.select("query_id", "asked", "counts"), pages=index.pages, weights=weights)
 
-    probed = asked.select("query_id", F.inline("probes")).groupBy("query_id", "token").agg(F.sum("gain").alias("gain"))
-    met = meet_by_token(materialize(probed, "probes"), index.postings)
+    probed = materialize(_worth_reading(asked, index.vocabulary), "probes")
+    met = meet_by_token(probed.drop("base"), index.postings)
     gains = materialize(met.groupBy(*PAIR).agg(F.sum("gain").alias("gain")), "gains")
 
     trials = score(rank_hits(gains, TRIALS_PER_HIT * k, "gain"))
-    kth_best = rank_hits(trials, k, "score").where(F.col("rank") == k).join(asked, "query_id")
-    floors = kth_best.select("query_id", (F.col("score") - F.col("base")).alias("least_gain"))
+    kth_best = rank_hits(trials, k, "score").where(F.col("rank") == k)
+    bases = probed.groupBy("query_id").agg(F.max("base").alias("base"))
+    floors = kth_best.join(bases, "query_id").select("query_id", (F.col("score") - F.col("base")).alias("least_gain"))
     floors = materialize(floors.where(F.col("least_gain") > 0), "floors")
     scored = score(lookup(gains, floors, ["query_id"], "inner").where(F.col("gain") >= F.col("least_gain")))
 
@@ -118,7 +136,7 @@ def _plan_queries(terms: DataFrame, vocabulary: DataFrame, probes: int) -> DataF
     vectors = vocabulary.withColumnRenamed("weights", "embedding")
     asked = vectors.join(terms.select("token").distinct(), "token")
     asked = materialize(asked.select(F.col("token").alias("query_id"), "embedding"), "asked-tokens")
-    indexed = vectors.where("is_indexed").select(F.col("token").alias("doc_id"), "embedding")
+    indexed = vectors.where(F.col("n_pages") > 0).select(F.col("token").alias("doc_id"), "embedding")
     similarity, count = F.col("similarity").cast("double"), F.col("count")
     neighbours = nearest_pages(asked, indexed, probes + 1)
     neighbours = neighbours.groupBy(F.col("query_id").alias("token")).agg(
@@ -138,6 +156,17 @@ def _plan_queries(terms: DataFrame, vocabulary: DataFrame, probes: int) -> DataF
     return planned.withColumns({"asked": F.col("terms.token"), "counts": F.col("terms.count")}).drop("terms")
 
 
+def _worth_reading(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """query_id, token and gain of the probes to read, with a `base` that grants every page the gains of the others."""
+    probes = asked.select("query_id", "base", F.inline("probes")).groupBy("query_id", "base", "token")
+    probes = lookup(probes.agg(F.sum("gain").alias("gain")), vocabulary.select("token", "n_pages"), ["token"])
+    gain, query = F.col("gain"), Window.partitionBy("query_id")
+    so_far = F.sum(gain).over(query.orderBy(gain / F.col("n_pages"), "token"))
+    marked = probes.withColumn("is_read", so_far > UNREAD_SHARE * F.max(gain).over(query))
+    base = F.col("base") + F.sum(F.when(F.col("is_read"), 0.0).otherwise(gain)).over(query)
+    return marked.withColumn("base", base).where("is_read").select("query_id", "token", "gain", "base")
+
+
 def _score(pairs: DataFrame, queries: DataFrame, pages: DataFrame, weights: Broadcast) -> DataFrame:
     @F.arrow_udf("float")
     def best_matches(asked: pa.Array, counts: pa.Array, tokens: pa.Array) -> pa.Array:

@@ -108,11 +108,12 @@ def index_page_tokens(spark: SparkSession, texts: str, token_vectors: str, index
 
 def read_token_index(spark: SparkSession, index: str) -> TokenIndex:
     """Open a token-level index. One whose rebuild was interrupted is refused."""
-    vocabulary, postings, pages = _finished_parts(spark, index, *TokenIndex._fields)
+    vocabulary, postings, pages, copies = _finished_parts(spark, index, *TokenIndex._fields)
     return TokenIndex(
-        read_columns(spark, vocabulary, "word", "token", "weights", "is_indexed"),
+        read_columns(spark, vocabulary, "word", "token", "weights", "n_pages"),
         read_columns(spark, postings, "token", "doc_id"),
         read_columns(spark, pages, "doc_id", "tokens"),
+        read_columns(spark, copies, "doc_id", "original"),
     )
 
 

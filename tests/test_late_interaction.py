@@ -61,12 +61,20 @@ def test_few_pairs_are_scored_although_one_token_is_everywhere(spark, monkeypatc
         return " ".join(f"w{n}" for n in [0, *random.integers(1, len(vectors), length)])
 
     texts, queries = [(f"p{n}", text(10)) for n in range(500)], [(f"q{n}", text(5)) for n in range(20)]
-    texts += [(f"copy-of-{doc_id}", words) for doc_id, words in texts[:200]]
     scored = score_contenders(*indexed(spark, queries, texts, vectors), k=3)
     assert_same_rows(rows_of(rank_hits(scored, 3, "score").select(*HIT)), best_pages(queries, texts, vectors, 3))
     assert scored.count() < 0.1 * len(queries) * len(texts)
 
 
+def test_a_crowd_of_copies_is_indexed_once_and_ties_go_to_the_lower_ids(spark):
+    vectors = [("up", [0.0, 2.0]), ("down", [0.0, -1.0]), ("right", [3.0, 0.0])]
+    texts = [(f"p{n:04}", ("up down", "DOWN up up", "up", "right")[n % 4]) for n in range(4000)]
+    queries, index = indexed(spark, [("q", "up")], texts, vectors)
+    assert index.pages.count() == 3
+    hits = rows_of(search_token_index(queries, index, k=5).select("rank", "doc_id"))
+    assert sorted(hits) == list(enumerate(["p0000", "p0001", "p0002", "p0004", "p0005"], start=1))
+
+
 def test_a_half_rebuilt_index_is_refused(spark, odd, tmp_path):
     indexing.index_page_tokens(spark, f"{odd}/page_texts.parquet", f"{odd}/token_vectors.parquet", str(tmp_path))
     os.utime(tmp_path / "pages" / "_SUCCESS", (1, 1))
