@@ -1,23 +1,21 @@
 """Joins, rankings and repartitioning that keep tasks even when one key holds much of a table."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StructType
 
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import broadcast_limit, fills_cluster, fits_broadcast, is_cheap
 
-# A shuffled lookup splits its most frequent keys. Any other key has few rows, or at most 1 / HOT_KEYS of them all.
-HOT_KEYS = 512
-HOT_KEY_ROWS = 2000
-SAMPLE_SHARE = 0.01
-# A frequent key gets a salt for every so many rows, which bounds the copies of its entry, but only a few per task.
-ROWS_PER_SALT = 500
-SALTS_PER_TASK = 4
+# A shuffled lookup splits a key into salts of at most this share of the rows that an average task gets.
+SALT_SHARE = 0.5
+# Frequent keys are told by a sample, in which a key must be seen a few times to count.
+SAMPLE_SHARE = 0.02
+MIN_SIGHTINGS = 4
 # A group is numbered in runs of this many serial numbers.
 SERIALS_PER_RUN = 8192
 # The measured size of a row that holds 64 bits of a Bloom filter and their place.
@@ -44,9 +42,13 @@ def store_if_large(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows evenly and is the same in a retried task. Images and nested values are skipped."""
-    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return F.xxhash64(*(field.name for field in plain if field.dataType != BinaryType()))
+    """A number that scatters rows evenly and is the same in a retried task. Images, lists and maps are skipped.
+
+    Rows that have nothing else are told apart by the task that they come from.
+    """
+    columns = ((F.col(f"`{field.name.replace('`', '``')}`"), field.dataType) for field in rows.schema)
+    plain = [value for column, kind in columns for value in _plain_values(column, kind)]
+    return F.xxhash64(*plain or [F.spark_partition_id()])
 
 
 def top_per_group(
@@ -90,8 +92,8 @@ def lookup(
     """Add the columns of `table`, which has at most one row per key, to `rows`, which may have a great many.
 
     A table whose rows measure within Spark's broadcast limit is broadcast, which gathers no key in one task. Any other
-    is shuffled: only the entries asked for if `rows` are few, and otherwise with the rows of frequent keys salted over
-    many tasks. Measuring computes both sides, so the output of a model should be stored first.
+    is shuffled, only the entries asked for if `rows` are few, and the rows of frequent keys are salted over many
+    tasks. Measuring computes both sides, so the output of a model should be stored first.
     `counted_in` is a cheaper table to find the frequent keys in, such as `rows` before other lookups, and
     `bounded_by` a cheaper one to measure that is at least as large as `table`, such as the rows that it summarizes.
     """
@@ -105,11 +107,10 @@ def lookup(
         return rows.join(F.broadcast(entries), matches, how).drop(*entry_keys)
     if fits_broadcast(asked := rows.select(*keys)):
         entries = entries.join(F.broadcast(asked), matches, "left_semi")
-    elif salts := _salts_by_key(rows if counted_in is None else counted_in, keys):
-        salt = F.pmod(row_hash(rows), _salt_count(keys, salts)).cast("int")
-        last_salt = _salt_count(entry_keys, salts) - 1
-        rows = rows.withColumn("_salt", salt)
-        entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    if (salts := _salts_by_key(rows if counted_in is None else counted_in, keys)) is not None:
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        rows = _salted(rows, keys, salts, "_salt", F.pmod(row_hash(rows.drop(*keys)), n_salts))
+        entries = _salted(entries, entry_keys, salts, "_entry_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         matches.append(F.col("_salt") == F.col("_entry_salt"))
     # The hint keeps Spark from broadcasting either side on the strength of its compressed size.
     return rows.join(entries.hint("merge"), matches, how).drop(*entry_keys, "_salt", "_entry_salt")
@@ -145,19 +146,34 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return lookup(rows, summary, keys, match_nulls=True)
 
 
-def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many salts the most frequent keys need, by their hashes. A sample decides, which affects only the speed."""
-    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
-    sizes = sample.groupBy("key_hash").agg((F.count("*") / SAMPLE_SHARE).alias("rows"))
-    frequent = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).limit(HOT_KEYS).collect()
-    most = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key_hash: min(most, math.ceil(n_rows / ROWS_PER_SALT)) for key_hash, n_rows in frequent}
+def _plain_values(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _plain_values(value[field.name], field.dataType)
+    elif isinstance(kind, AtomicType) and kind != BinaryType():
+        yield value
 
 
-def _salt_count(keys: Sequence[str], salts: Mapping[int, int]) -> Column:
-    counts = F.map_from_arrays(F.lit(np.array(list(salts))), F.lit(np.array(list(salts.values()), np.int32)))
-    # A map is searched entry by entry, so the quicker `isin` keeps ordinary keys away from it.
-    return F.when(_key_hash(keys).isin(*salts), counts[_key_hash(keys)]).otherwise(1)
+def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that need several salts, with how many. A sample decides, which affects only the speed.
+
+    Each such key has over SALT_SHARE of a task's rows, so the number of tasks bounds the number of keys.
+    """
+    spark = rows.sparkSession
+    n_salts = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / SALT_SHARE)
+    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
+    seen = sample.rollup("key_hash").count().where(F.col("count") >= MIN_SIGHTINGS)
+    counts = dict(seen.orderBy(F.desc("count")).limit(n_salts + 1).collect())
+    total = counts.pop(None, 0)
+    salts = {key: math.ceil(n_salts * count / total) for key, count in counts.items() if n_salts * count > total}
+    if not salts:
+        return None
+    return spark.createDataFrame(pa.table({"_hot_key": list(salts), "_n_salts": list(salts.values())}))
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], salts: DataFrame, name: str, salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(salts), _key_hash(keys) == F.col("_hot_key"), "left")
+    return marked.withColumn(name, salt).drop(*salts.columns)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
