@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
-from pagequarry.llm import embedding_dedup, neighbour_index, simhash, substring_dedup, suffix_dedup
+from pagequarry.llm import (
+    embedding_dedup,
+    lexical_search,
+    licenses,
+    neighbour_index,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from pagequarry.llm.byte_bpe import ByteBpe
+from pagequarry.llm.conversation_repair import repair_conversations
 from pagequarry.llm.language_id import SAMPLE_PASSAGES, learn_languages
 from pagequarry.llm.mixing import mix_sources
 from pagequarry.llm.tables import read_vocabulary
@@ -16,6 +25,7 @@ from pagequarry.llm.toxicity import MAX_TRAINING_ROWS, learn_toxicity
 from pagequarry.operators.balance import spread
 from pagequarry.plans import Figures, report
 from pagequarry.sources.datasets import write_measured, write_parquet
+from pagequarry.sources.filesystem import join
 from pagequarry.sources.tables import read_columns, read_table
 
 
@@ -133,6 +143,37 @@ def find_neighbours(
     return report("neighbours", hits=hits, partitions=partitions, probes=index.probes, recall=index.recall)
 
 
+def search_documents(
+    spark: SparkSession, documents: str, queries: str, output: str, k: int = lexical_search.K, key: str = "query_id"
+) -> Figures:
+    """Write the `k` best documents by BM25 for each query, which has a text and an id in the column `key`."""
+    asked = read_columns(spark, queries, "text", query_id=key)
+    hits = lexical_search.rank_documents(_documents(spark, documents), asked, k)
+    return report("lexical search", hits=write_parquet(hits, output))
+
+
+def repair_chats(spark: SparkSession, conversations: str, output: str) -> Figures:
+    """Write the repaired `turns` of the conversations, and a `report` of their faults and edits, below `output`."""
+    repair = repair_conversations(read_columns(spark, conversations, "conv_id", "turn", "role", "text"))
+    edited = F.count_if(F.col("audit").rlike("[^K]"))
+    figures = write_measured(repair.report, join(output, "report"), conversations=F.count("*"), edited=edited)
+    return report("conversation repair", **figures, turns=write_parquet(repair.turns, join(output, "turns")))
+
+
+def find_licenses(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    templates: Sequence[str] = (),
+    min_similarity: float = licenses.MIN_SIMILARITY,
+) -> Figures:
+    """Add each document's `licenses`, by the built-in templates and any further ones of the form LABEL=WORDING."""
+    added = [licenses.Template(*entry.partition("=")[::2]) for entry in templates]
+    scanned = licenses.scan_licenses(_documents(spark, documents), [*licenses.TEMPLATES, *added], min_similarity)
+    with_license = F.count_if(F.size("licenses") > 0)
+    return report("license scan", **write_measured(scanned, output, documents=F.count("*"), with_license=with_license))
+
+
 JOBS = (
     identify_languages,
     rate_toxicity,
@@ -144,6 +185,9 @@ JOBS = (
     write_records,
     group_embeddings,
     find_neighbours,
+    search_documents,
+    repair_chats,
+    find_licenses,
 )
 
 

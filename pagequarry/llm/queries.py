@@ -5,20 +5,27 @@ Texts, spans and token ids are reported as counts and digests, so that the resul
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from pagequarry.llm.byte_bpe import ByteBpe
+from pagequarry.llm.conversation_repair import repair_conversations
 from pagequarry.llm.embedding_dedup import near_duplicate_vectors
 from pagequarry.llm.language_id import learn_languages
+from pagequarry.llm.lexical_search import rank_documents
+from pagequarry.llm.licenses import NAMING_PHRASES, scan_licenses
 from pagequarry.llm.mixing import mix_sources
 from pagequarry.llm.neighbour_index import build_neighbour_index
 from pagequarry.llm.simhash import near_duplicate_groups
 from pagequarry.llm.substring_dedup import remove_repeated_passages
 from pagequarry.llm.suffix_dedup import remove_repeated_bytes
-from pagequarry.llm.tables import read_documents, read_embeddings, read_labels, read_vocabulary
+from pagequarry.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels, read_vocabulary
 from pagequarry.llm.token_records import read_token_records, write_token_records
 from pagequarry.llm.toxicity import learn_toxicity
 from pagequarry.operators.balance import spread
@@ -116,6 +123,62 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents by BM25 for each benchmark item, which is where a leaked item would turn up."""
+    hits = rank_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Each conversation's faults and cheapest edits, with a digest of its repaired turns as lines of role:text."""
+    report, turns = repair_conversations(conversations)
+    digests = _transcript_digests(turns).hint("merge")
+    joined = report.join(digests, F.col("conv_id").eqNullSafe(F.col("transcript")), "left").drop("transcript")
+    return joined.fillna({"repaired_sha256": sha256().hexdigest()})
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses and its best match's similarity, and apart from them the exact naming phrases."""
+
+    def labels(matches: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match.label))), ",")
+
+    scanned = scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    named = F.filter("licenses", lambda match: (match.template < len(NAMING_PHRASES)) & (match.similarity == 1))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max("licenses.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def _transcript_digests(turns: DataFrame) -> DataFrame:
+    """SHA-256 cannot be computed in parts, so a conversation's lines stream through it in order, and none is held."""
+    lines = turns.select(F.col("conv_id").alias("transcript"), "place", F.concat_ws(":", "role", "text").alias("line"))
+    schema = StructType([StructField("transcript", turns.schema["conv_id"].dataType)]).add("repaired_sha256", "string")
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digest_of(rows: Iterator[tuple]) -> str:
+        digest = sha256()
+        for place, (_, line) in enumerate(rows):
+            digest.update(b"\n" + line if place else line)
+        return digest.hexdigest()
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        digests = ((key, digest_of(own)) for key, own in groupby(rows, itemgetter(0)))
+        while some := list(islice(digests, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    ordered = lines.repartition("transcript").sortWithinPartitions("transcript", "place")
+    return ordered.select("transcript", F.col("line").cast("binary")).mapInArrow(digest_all, schema)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Null for a row without an id, which is then neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

@@ -1,4 +1,4 @@
-"""The results of the deduplication queries, stated in DuckDB SQL by listing every window or pair."""
+"""The results of some queries, stated in DuckDB SQL by listing every window or pair."""
 
 UNREPEATED_WORDS = r"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
@@ -31,3 +31,39 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
        min(other) AS component_id, vec_id = component_id AS kept
 FROM reached GROUP BY vec_id
 """
+
+_SEARCH_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BEST_DOCUMENTS = f"""
+WITH words AS (SELECT doc_id, unnest({_SEARCH_WORDS}) AS term FROM documents),
+    counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+    lengths AS (SELECT doc_id, count(*) AS length FROM words GROUP BY ALL),
+    corpus AS (SELECT count(*) AS n_documents, sum(length)::BIGINT AS total FROM lengths),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM counts, corpus GROUP BY term, n_documents),
+    asked AS (SELECT DISTINCT item_id, unnest({_SEARCH_WORDS}) AS term FROM benchmark),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(weight * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // total)))) AS score
+        FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), corpus GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id,
+       score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+NAMED_LICENSES = f"""
+WITH texts AS (SELECT doc_id, {_SEARCH_WORDS} AS words FROM documents),
+    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
+    windows AS (
+        SELECT doc_id, place, string_agg(word, ' ') OVER ahead || ' ' AS passage FROM words
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)),
+    phrases(phrase, label) AS (
+        VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'), ('cc by nc ', 'cc-by-nc')),
+    places AS (SELECT doc_id, place, label FROM windows JOIN phrases ON starts_with(passage, phrase))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""

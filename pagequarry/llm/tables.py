@@ -26,6 +26,16 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_columns(spark, join(data_dir, "embeddings.parquet"), "vec_id", "embedding")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of an evaluation set as queries: query_id, text."""
+    return read_columns(spark, join(data_dir, "benchmark.parquet"), query_id="item_id", text="text")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat turns: conv_id, turn, role, text."""
+    return read_columns(spark, join(data_dir, "conversations.parquet"), "conv_id", "turn", "role", "text")
+
+
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file, from a local folder or a URI that defaults to the environment variable TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
