@@ -1,30 +1,32 @@
 """Joins, rankings and repartitioning that keep tasks even when one key holds much of a table."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StructType
 
 from pagequarry.sources.scratch import materialize
-from pagequarry.sources.sizes import broadcast_limit, fills_cluster, fits_broadcast, is_cheap
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
-# A shuffled lookup splits a key into salts of at most this share of the rows that an average task gets.
-SALT_SHARE = 0.5
+# A key is frequent if it has this share of the rows that an average task gets, so the tasks bound how many are.
+FREQUENT_SHARE = 0.5
+# A frequent key gets so many salts for each task that it would fill, which evens out where they fall.
+SALTS_PER_TASK = 16
 # Frequent keys are told by a sample, in which a key must be seen a few times to count.
 SAMPLE_SHARE = 0.02
 MIN_SIGHTINGS = 4
 # A group is numbered in runs of this many serial numbers.
 SERIALS_PER_RUN = 8192
-# The measured size of a row that holds 64 bits of a Bloom filter and their place.
-_FILTER_WORD_BYTES = 24
+# As a number of tasks: leave the rows in the tasks that they are in.
+IN_PLACE = 0
 
 
 def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal rows out before costly per-row work: to `tasks` tasks, or else to as many as `tasks_for` advises."""
-    tasks = tasks or tasks_for(rows)
+    tasks = tasks_for(rows) if tasks is None else tasks
     return rows.repartition(tasks) if tasks else rows
 
 
@@ -107,15 +109,29 @@ def lookup(
         return rows.join(F.broadcast(entries), matches, how).drop(*entry_keys)
     if fits_broadcast(asked := rows.select(*keys)):
         entries = entries.join(F.broadcast(asked), matches, "left_semi")
-    if (salts := _salts_by_key(rows if counted_in is None else counted_in, keys)) is not None:
-        n_salts = F.coalesce("_n_salts", F.lit(1))
-        rows = _salted(rows, keys, salts, "_salt", F.pmod(row_hash(rows.drop(*keys)), n_salts))
-        entries = _salted(entries, entry_keys, salts, "_entry_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if salts := _salts_by_value(rows if counted_in is None else counted_in, _key_hash(keys)):
+        salt = F.pmod(row_hash(rows.drop(*keys)), _salt_count(keys, salts)).cast("int")
+        last_salt = _salt_count(entry_keys, salts) - 1
+        rows = rows.withColumn("_salt", salt)
+        entries = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches.append(F.col("_salt") == F.col("_entry_salt"))
     # The hint keeps Spark from broadcasting either side on the strength of its compressed size.
     return rows.join(entries.hint("merge"), matches, how).drop(*entry_keys, "_salt", "_entry_salt")
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, counted_in: DataFrame | None = None) -> DataFrame:
+    """Like a left `lookup`, in a table that is stored in buckets by `key` and stays in them.
+
+    The rows of frequent keys would crowd their buckets' tasks, so those few entries are fetched and go to the rows.
+    """
+    in_place = table.hint("merge")
+    if not (frequent := _salts_by_value(rows if counted_in is None else counted_in, F.col(key))):
+        return rows.join(in_place, key, "left")
+    is_frequent = F.col(key).isin(*frequent)
+    crowded = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, "left")
+    return rows.where(F.col(key).isNull() | ~is_frequent).join(in_place, key, "left").unionByName(crowded)
+
+
 def flag_known(
     rows: DataFrame, table: DataFrame, key: str, flag: str, counted_in: DataFrame | None = None
 ) -> DataFrame:
@@ -124,21 +140,6 @@ def flag_known(
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def flag_possible(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Like `flag_known`, but `rows` are never shuffled, and the flag may also be true for a key that `table` lacks.
-
-    The keys are hashed into a Bloom filter that just fits the broadcast limit, however many they are.
-    """
-    n_words = broadcast_limit(rows.sparkSession) // _FILTER_WORD_BYTES
-    if n_words < 1:
-        return rows.withColumn(flag, F.lit(True))
-    word = F.pmod(F.shiftright(_key_hash([key]), 6), F.lit(n_words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _key_hash([key]).bitwiseAND(63).cast("int"))
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    return probed.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
-
-
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, like an unordered window but without gathering a group in one task."""
     rows = store_if_large(rows, "group-rows")
@@ -154,26 +155,21 @@ def _plain_values(value: Column, kind: DataType) -> Iterator[Column]:
         yield value
 
 
-def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys that need several salts, with how many. A sample decides, which affects only the speed.
+def _salts_by_value(rows: DataFrame, value: Column) -> dict[object, int]:
+    """The frequent values but null, with the salts that each needs. A sample decides, which affects only the speed."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(value.alias("value")).sample(SAMPLE_SHARE, seed=0).dropna()
+    seen = sample.rollup("value").count().where(F.col("count") >= MIN_SIGHTINGS)
+    counts = dict(seen.orderBy(F.desc("count")).limit(1 + math.ceil(n_tasks / FREQUENT_SHARE)).collect())
+    per_task = counts.pop(None, 0) / n_tasks
+    fills = {key: count / per_task for key, count in counts.items()}
+    return {key: math.ceil(SALTS_PER_TASK * fill) for key, fill in fills.items() if fill > FREQUENT_SHARE}
 
-    Each such key has over SALT_SHARE of a task's rows, so the number of tasks bounds the number of keys.
-    """
-    spark = rows.sparkSession
-    n_salts = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / SALT_SHARE)
-    sample = rows.select(_key_hash(keys).alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
-    seen = sample.rollup("key_hash").count().where(F.col("count") >= MIN_SIGHTINGS)
-    counts = dict(seen.orderBy(F.desc("count")).limit(n_salts + 1).collect())
-    total = counts.pop(None, 0)
-    salts = {key: math.ceil(n_salts * count / total) for key, count in counts.items() if n_salts * count > total}
-    if not salts:
-        return None
-    return spark.createDataFrame(pa.table({"_hot_key": list(salts), "_n_salts": list(salts.values())}))
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], salts: DataFrame, name: str, salt: Column) -> DataFrame:
-    marked = rows.join(F.broadcast(salts), _key_hash(keys) == F.col("_hot_key"), "left")
-    return marked.withColumn(name, salt).drop(*salts.columns)
+
+def _salt_count(keys: Sequence[str], salts: Mapping[int, int]) -> Column:
+    counts = F.map_from_arrays(F.lit(np.array(list(salts))), F.lit(np.array(list(salts.values()), np.int32)))
+    # A map is searched entry by entry, so the quicker `isin` keeps ordinary keys away from it.
+    return F.when(_key_hash(keys).isin(*salts), counts[_key_hash(keys)]).otherwise(1)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -23,9 +23,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def setting(spark: SparkSession, name: str) -> str | None:
+    """One of the session's Hadoop settings."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def work_folder(spark: SparkSession) -> str:
     """The folder that Hadoop sets aside for temporary data on the default file system."""
-    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    return setting(spark, "hadoop.tmp.dir")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -62,6 +67,32 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def some_names(spark: SparkSession, folder: str, limit: int) -> list[str]:
+    """The names of up to `limit` entries of a folder, without listing them all. Anything but a folder has none."""
+    system, location = _resolve(spark, folder)
+    names = []
+    if system.isDirectory(location):
+        entries = system.listStatusIterator(location)
+        while len(names) < limit and entries.hasNext():
+            names.append(entries.next().getPath().getName())
+    return names
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system, in place of a file that has the new name."""
+    system, location = _resolve(spark, source)
+    destination, hadoop = _resolve(spark, target)[1], spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # Spark's variant of this class refuses to replace a file, and the way below would keep the old checksums.
+        system = hadoop.LocalFileSystem()
+        system.initialize(location.toUri(), spark._jsc.hadoopConfiguration())
+    if not system.rename(location, destination):
+        # Some file systems replace a file only through Hadoop's newer interface.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(location, destination, options)
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
     """The beginning of a file."""
     system, location = _resolve(spark, path)

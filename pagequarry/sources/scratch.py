@@ -18,7 +18,7 @@ _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
-    path = filesystem.qualified(spark, filesystem.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
+    path = filesystem.qualified(spark, filesystem.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
     filesystem.make_temporary_folder(spark, path)
     return path
 
@@ -28,13 +28,17 @@ def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFra
 
     A `lasting` table outlives any block of `short_lived_tables` that it is made in.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return rows.sparkSession.read.schema(rows.schema).parquet(store(rows, purpose, lasting))
+
+
+def store(rows: DataFrame, purpose: str, lasting: bool = False) -> str:
+    """Like `materialize`, but return the path of the written table."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     if not lasting:
         _short_lived.get([]).append(folder)
     path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
@@ -65,7 +69,7 @@ def sparing_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The configured folder. Only a session on one machine may leave it unset, and then uses Hadoop's work folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

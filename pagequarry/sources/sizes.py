@@ -33,6 +33,14 @@ def fills_cluster(table: DataFrame) -> bool:
     return source_bytes(table) >= cores * task_bytes or len(table.inputFiles()) >= cores
 
 
+def scan_tasks(table: DataFrame) -> int:
+    """About how many tasks scan the table's files. A table without files counts as one."""
+    spark, n_files = table.sparkSession, len(table.inputFiles())
+    padded = source_bytes(table) + n_files * _setting_in_bytes(spark, "spark.sql.files.openCostInBytes")
+    by_size = padded // _setting_in_bytes(spark, "spark.sql.files.maxPartitionBytes")
+    return max(by_size, min(n_files, spark.sparkContext.defaultParallelism)) if n_files else 1
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of all rows. This runs a job."""
     sizes = (_value_bytes(table[place], field.dataType) for place, field in enumerate(table.schema))

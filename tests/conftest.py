@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from pagequarry.session import build_session
+from pagequarry.sources import task_files
 from tests.support import awkward
 
 
@@ -73,3 +75,21 @@ def broadcasting(request):
     if not request.param:
         request.getfixturevalue("no_broadcast")
     return request.param
+
+
+@pytest.fixture
+def closed_storage(monkeypatch):
+    """Plan as if all folders were on a file system that only Spark itself can open."""
+
+    def unreachable():
+        raise OSError("no such file system")
+
+    monkeypatch.setattr(task_files, "fs", SimpleNamespace(LocalFileSystem=unreachable))
+
+
+@pytest.fixture(params=[True, False], ids=["open storage", "closed storage"])
+def tasks_open_files(request):
+    """Whether tasks can open files themselves: first as usual, then as if they could not."""
+    if not request.param:
+        request.getfixturevalue("closed_storage")
+    return request.param

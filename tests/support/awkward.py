@@ -1,6 +1,7 @@
 """A small collection that is made up for the tests, with deliberately corrupted and borderline rows in every table."""
 
 import math
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -64,6 +65,14 @@ def write_table(folder, name, rows):
     return str(path)
 
 
+def wipe_rows(path):
+    """Overwrite the rows of a Parquet file, and leave its footer, size and time as they are."""
+    content, status = path.read_bytes(), path.stat()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def write_collection(folder, empty=False):
     """Write all tables. With `empty`, only the models' weights have rows."""
     rng = random.Random(7)

@@ -84,6 +84,21 @@ def relevant(folder):
     return {(query_id, doc_id) for query_id, doc_id, score in stored(folder, "judgments") if (score or 0) > 0}
 
 
+def updated_hits(folder):
+    """A fresh search after the due scans were read, each hit with its rank and its query's precision before that."""
+    old = dict(stored(folder, "page_texts"))
+    new = old | {doc_id: text for doc_id, text, _ in readings(folder) if status(old.get(doc_id)) != "ok"}
+    queries, pairs = text_vectors(folder, dict(stored(folder, "search_queries"))), relevant(folder)
+    before, after = (nearest(queries, text_vectors(folder, texts), 10) for texts in (old, new))
+    old_ranks = {(query_id, doc_id): rank for query_id, rank, doc_id, _ in before}
+
+    def precision(hits, query_id):
+        flags = [(query_id, hit[2]) in pairs for hit in hits if hit[0] == query_id]
+        return sum(flags) / len(flags) if flags else None
+
+    return [(*hit, old_ranks.get(hit[0:3:2]), precision(after, hit[0]), precision(before, hit[0])) for hit in after]
+
+
 def status(text):
     if (text or "").startswith("Error_Load_Model") or "Descriptors cannot be created directly" in (text or ""):
         return "error"

@@ -2,11 +2,15 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def rows_of(frame):
@@ -46,6 +50,37 @@ def physical_plan(frame, mode="simple"):
     return printed.getvalue()
 
 
+def shuffles(frame, scanned, below=None):
+    """Whether a shuffle lies between a file scan that mentions `scanned` and the step `below`, or else the result."""
+    path = []
+    for line in physical_plan(frame).splitlines():
+        step = re.sub(r"^[ :+-]*(\*\(\d+\) )?", "", line)
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [(level, name) for level, name in path if level < depth] + [(depth, step.split(" ")[0])]
+        above = takewhile(lambda name: name != below, (name for _, name in reversed(path)))
+        if step.startswith("FileScan") and scanned in step and "Exchange" in above:
+            return True
+    return False
+
+
+def task_sizes(frame):
+    """How many rows each task of the frame's last stage has, if it has any."""
+    return list(Counter(frame.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values())
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_scanned(frame):
     """How many rows the file scans pass on while the frame is computed, after skipping what their filters rule out."""
     frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")

@@ -56,6 +56,28 @@ class DoomedReader(SizeReader):
         return super().read_lines(page)
 
 
+class TiringReader(SizeReader):
+    """Runs out of memory, which stops the job, once its diary has so many pages."""
+
+    def __init__(self, diary, pages):
+        super().__init__(diary)
+        self.pages = pages
+
+    def read_lines(self, page):
+        if len(self.diary.entries("page")) >= self.pages:
+            raise MemoryError
+        return super().read_lines(page)
+
+
+class HalvesReader(SizeReader):
+    """Finds a word on each half of the pixels that it is given, the right one first."""
+
+    def read_words(self, page):
+        self.read_lines(page)
+        height, half = page.shape[0], page.shape[1] / 2
+        return [(1, "right", half, 0, half, height, 0.5), (1, "left", 0, 0, half, height, 0.5)]
+
+
 def blank_page(content):
     return np.zeros((400, int(content), 3), np.uint8)
 
