@@ -17,7 +17,8 @@ from pagequarry.errors import InputError
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
 from pagequarry.operators.search.scoring import InnerProducts, ScorerType
 from pagequarry.operators.search.selection import AtLeast, Best
-from pagequarry.operators.search.tiles import Kernel, Tiling, compare_all
+from pagequarry.operators.search.sweeps import Kernel
+from pagequarry.operators.search.tiles import Tiling, compare_all
 from pagequarry.operators.vectors import score_pairs
 from pagequarry.sources.scratch import materialize
 
@@ -35,14 +36,14 @@ def nearest_pages(
 ) -> DataFrame:
     """query_id, doc_id, similarity and rank of each query's `k` best pages, plus the page columns in `carry`."""
     kernel = _top_k_kernel(k, scorer, carry)
-    return rank_hits(compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling), k)
+    return rank_hits(compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling, k), k)
 
 
 def nearest_other_pages(pages: DataFrame, k: int, carry: Sequence[str] = (), tiling: Tiling = Tiling()) -> DataFrame:
     """Like `nearest_pages`, with every page as a query against all the others."""
     queries = pages.select(F.col("doc_id").alias("query_id"), "embedding")
     kernel = _top_k_kernel(k + 1, InnerProducts, carry)
-    hits = compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling)
+    hits = compare_all(queries, pages, kernel, hit_schema(queries, pages, carry), tiling, k + 1)
     return rank_hits(hits.where(F.col("query_id") != F.col("doc_id")), k)
 
 

@@ -1,12 +1,12 @@
 """Comparing many queries with many pages without ever making a row per pair.
 
-Both sides are cut into blocks of bounded size. Spark brings each query block together with each page block in a
-tile, and a kernel scores the tile as a matrix and returns only the few rows that matter. Rows are dealt to blocks by
-their ids, so copies of one vector spread like any other rows.
+Both sides are cut into blocks of bounded size. A query block and a page block make a tile, which a kernel scores as a
+matrix, returning only the few rows that matter. Where tiles are brought together by a shuffle, rows are dealt to
+blocks by their ids, so copies of one vector spread like any other rows.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from pagequarry.operators.balance import row_hash, spread
+from pagequarry.operators.search.sweeps import Kernel, Sweep
 from pagequarry.session import ship_library
-from pagequarry.sources.sizes import source_bytes
-
-# Takes a block of queries and a block of pages sorted by doc_id, neither of them empty.
-Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+from pagequarry.sources.scratch import shared_folder
+from pagequarry.sources.sizes import fills_cluster, scan_tasks, source_bytes
+from pagequarry.sources.task_files import task_folder
 
 # A load is a number of array elements. A row costs this many besides its arrays, and an element this many bytes.
 ROW_ELEMENTS = 8
@@ -29,8 +29,8 @@ _ELEMENT_BYTES = 4
 # Beyond this many tiles, a task works through several of them one after the other.
 MAX_TASKS = 100_000
 
-# Results go back to Spark in batches of this size, since each must fit in its off-heap memory whole.
-_ROWS_PER_BATCH = 20_000
+# Queries are broadcast to at most this many tasks, since each of them returns hits for every query.
+MAX_BROADCAST_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,10 @@ class Tiling:
     query_block: int = 2**22
     page_block: int = 2**22
 
+    def sweep(self, kernel: Kernel, schema: StructType, k: int | None = None) -> Sweep:
+        """A kernel set to work on blocks of these sizes."""
+        return Sweep(kernel, schema, self.query_block * _ELEMENT_BYTES, self.page_block * _ELEMENT_BYTES, k)
+
 
 class _Grid(NamedTuple):
     """A rectangle of tiles, numbered row by row. A query goes to one row of tiles, and a page to one column."""
@@ -55,21 +59,31 @@ class _Grid(NamedTuple):
 
 
 def compare_all(
-    queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling = Tiling()
+    queries: DataFrame,
+    pages: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    tiling: Tiling = Tiling(),
+    k: int | None = None,
 ) -> DataFrame:
-    """Run `kernel` so that every query meets every page exactly once.
+    """Run `kernel` so that every query meets every page exactly once, or with `k` to find at least its `k` best hits.
 
-    Queries that fit `tiling.broadcast`, and are either a handful or dwarfed by the pages, are sent to the pages, which
-    are then scored where they lie. Otherwise both sides are shuffled into tiles. The inputs are measured first, so
-    anything costly to compute should be stored before it is passed in.
+    Queries that fit `tiling.broadcast`, and are either a handful or dwarfed by the pages, are sent to the pages.
+    Otherwise the larger side stays in its tasks, which read the other from shared storage; see `sweeps`. Only if they
+    cannot open that storage are both sides shuffled into tiles. The queries are measured first, so anything costly to
+    compute should be stored before it is passed in.
     """
     spark = queries.sparkSession
     ship_library(spark)
     query_load, page_estimate = _total_load(queries), source_bytes(pages) / _ELEMENT_BYTES
     is_handful, is_dwarfed = query_load <= tiling.query_block / 32, query_load <= page_estimate / 16
-    if query_load <= tiling.broadcast and (is_handful or is_dwarfed):
-        pages = spread(pages) if page_estimate > tiling.page_block else pages
-        return scan_pages(queries, pages, kernel, schema, tiling)
+    resident = spread(pages) if page_estimate > tiling.page_block else pages
+    if query_load <= tiling.broadcast and (is_handful or (is_dwarfed and scan_tasks(pages) <= MAX_BROADCAST_TASKS)):
+        return scan_pages(queries, resident, kernel, schema, tiling, k)
+    if task_folder(spark, shared_folder(spark)):
+        if is_dwarfed or (query_load <= page_estimate and fills_cluster(pages)):
+            return tiling.sweep(kernel, schema, k).over_pages(queries, resident)
+        return tiling.sweep(kernel, schema, k).over_queries(spread(queries), pages)
 
     query_fill, page_fill = query_load / tiling.query_block, _total_load(pages) / tiling.page_block
     grid = _even_grid(query_fill, page_fill, spark.sparkContext.defaultParallelism)
@@ -117,16 +131,14 @@ def _even_grid(query_fill: float, page_fill: float, cores: int) -> _Grid:
     return _Grid(0, query_blocks, waves * cores // query_blocks)
 
 
-def scan_pages(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling) -> DataFrame:
+def scan_pages(
+    queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, tiling: Tiling, k: int | None = None
+) -> DataFrame:
     """Run `kernel` on the pages where they lie. The caller has measured that the queries fit `tiling.broadcast`."""
     ship_library(queries.sparkSession)
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, tiling.page_block * _ELEMENT_BYTES):
-            yield from _apply(kernel, shared.value, block)
-
-    return pages.mapInArrow(run, schema)
+    sweep = tiling.sweep(kernel, schema, k)
+    return pages.mapInArrow(lambda batches: sweep.meet(shared.value, sweep.page_blocks(batches)), schema)
 
 
 def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: StructType, n_tiles: int) -> DataFrame:
@@ -144,7 +156,8 @@ def _run_tiles(queries: DataFrame, pages: DataFrame, kernel: Kernel, schema: Str
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _apply(kernel, *_split_tile(batches))
+        query_block, page_block = _split_tile(batches)
+        yield from Tiling().sweep(kernel, schema).meet(query_block, [page_block.sort_by("doc_id")])
 
     # Tiles are light to shuffle but heavy to score, so they are dealt out by number instead of being merged by size.
     return rows.repartitionById(min(n_tiles, MAX_TASKS), "tile").groupBy("tile").applyInArrow(run, schema)
@@ -155,23 +168,6 @@ def _split_tile(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
     return [pa.Table.from_struct_array(tile[side].drop_null().combine_chunks()) for side in ("query", "page")]
 
 
-def _apply(kernel: Kernel, queries: pa.Table, pages: pa.Table) -> Iterator[pa.RecordBatch]:
-    if queries.num_rows and pages.num_rows:
-        for result in kernel(queries, pages.sort_by("doc_id")):
-            yield from result.to_batches(_ROWS_PER_BATCH)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= max_bytes:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _total_load(rows: DataFrame) -> int:
     measures = {ArrayType: F.array_size, BinaryType: F.length}
     sizes = [measures[type(field.dataType)](field.name) for field in rows.schema if type(field.dataType) in measures]

@@ -78,14 +78,14 @@ def test_two_huge_vectors_meet_in_full_without_widening_the_rest():
     assert best_of_tile(queries, pages, 1)[-2:] == [(19, 1, 0, 5.0), (20, 1, 3000, 1e6)]
 
 
-def test_tiled_top_k(spark, odd):
+def test_tiled_top_k(spark, odd, closed_storage):
     collection = Collection(spark, odd)
     hits = exact.nearest_pages(collection.query_vectors(), collection.page_vectors(), tiling=SMALL_TILES)
     assert "FlatMapGroupsInArrow" in physical_plan(hits)
     assert_matches_sql(hits.select(*RANKED_HIT), odd, search_sql.NEAREST_PAGES)
 
 
-def test_a_task_can_work_through_several_tiles(spark, odd, monkeypatch):
+def test_a_task_can_work_through_several_tiles(spark, odd, monkeypatch, closed_storage):
     monkeypatch.setattr(tiles, "MAX_TASKS", 4)
     collection = Collection(spark, odd)
     hits = exact.nearest_pages(collection.query_vectors(), collection.page_vectors(), tiling=SMALL_TILES)
@@ -93,7 +93,7 @@ def test_a_task_can_work_through_several_tiles(spark, odd, monkeypatch):
 
 
 @pytest.mark.parametrize("limit, step", [(72, "MapInArrow"), (71, "FlatMapGroupsInArrow")])
-def test_queries_are_sent_to_much_larger_pages_only_within_the_limit(spark, sample, limit, step):
+def test_queries_are_sent_to_much_larger_pages_only_within_the_limit(spark, sample, closed_storage, limit, step):
     queries, pages = Collection(spark, sample).usable_vectors(64)
     tiling = Tiling(broadcast=limit, query_block=100, page_block=10_000)
     hits = exact.nearest_pages(queries.orderBy("query_id").limit(1), pages, tiling=tiling)
@@ -103,7 +103,7 @@ def test_queries_are_sent_to_much_larger_pages_only_within_the_limit(spark, samp
     assert_same_rows(rows_of(hits.select(*RANKED_HIT)), expected)
 
 
-def test_tiled_threshold_search(spark, odd):
+def test_tiled_threshold_search(spark, odd, tasks_open_files):
     pairs = exact.pages_above(*Collection(spark, odd).usable_vectors(64), 0.75, SMALL_TILES)
     assert_matches_sql(pairs, odd, search_sql.PAIRS_ABOVE_THRESHOLD)
 
@@ -115,7 +115,7 @@ def test_the_threshold_is_compared_without_rounding(spark):
         assert rows_of(exact.pages_above(queries, pages, threshold)) == [("q", "equal", 0.75)]
 
 
-def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch):
+def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch, tasks_open_files):
     monkeypatch.setattr(exact, "_TARGETS_PER_ROW", 8)
     collection = Collection(spark, odd)
     relevant = relevant_pairs(collection.judgments())
