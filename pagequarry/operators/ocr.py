@@ -28,10 +28,10 @@ from pagequarry.models.interfaces import (
     open_picture,
 )
 from pagequarry.models.pixels import Picture
-from pagequarry.operators.balance import flag_possible, spread, store_if_large, tasks_for
+from pagequarry.operators.balance import spread, tasks_for
 from pagequarry.session import ship_library
-from pagequarry.sources.scratch import materialize
-from pagequarry.sources.sizes import fills_cluster, fits_broadcast
+from pagequarry.sources.row_lists import pick_rows
+from pagequarry.sources.sizes import fills_cluster
 
 logger = logging.getLogger(__name__)
 
@@ -109,25 +109,26 @@ def recognise_pages(scans: DataFrame, engine: OcrEngine, tasks: int | None = Non
 def distinct_scans(scans: DataFrame) -> DataFrame:
     """doc_id and content of one scan per page, from scans with an `origin`. Rows with the same id count as copies.
 
-    Repeated pages are found from the ids alone, and if they are few enough to broadcast no image has to move.
-    Otherwise only the images that a Bloom filter cannot clear are shuffled.
+    In a large collection the rows to keep are chosen from the ids alone, and no image moves, however many ids repeat.
     """
     if fills_cluster(scans):
-        pages = scans.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("origin").alias("first"))
-        repeated = materialize(pages.where(F.col("copies") > 1), "repeated-scans")
-        if fits_broadcast(repeated):
-            marked = scans.join(F.broadcast(repeated), "doc_id", "left")
-            is_first = F.col("copies").isNull() | (F.col("origin") == F.col("first"))
-            return marked.where(is_first).select("doc_id", "content")
-        screened = flag_possible(scans, repeated, "doc_id", "may_repeat")
-        unique = screened.where("not may_repeat").select("doc_id", "content")
-        return unique.union(_any_copy(screened.where("may_repeat")))
+        return pick_rows(scans, first_origins(scans)).select("doc_id", "content")
     return _any_copy(scans)
 
 
+def first_origins(scans: DataFrame) -> DataFrame:
+    """Each doc_id with the origin of one of its scans. No image is read."""
+    return scans.groupBy("doc_id").agg(F.min("origin").alias("origin"))
+
+
+def origins_due(scans: DataFrame, texts: DataFrame) -> DataFrame:
+    """`first_origins` of the pages whose stored text is absent, blank or an error message."""
+    return first_origins(scans).join(_readable(texts), "doc_id", "left_anti")
+
+
 def scans_due(scans: DataFrame, texts: DataFrame) -> DataFrame:
-    """One scan for each page whose stored text is absent, blank or an error message."""
-    return _scans_of(scans, scans.select("doc_id").distinct().join(_readable(texts), "doc_id", "left_anti"))
+    """One scan for each of those pages."""
+    return _scans_of(scans, origins_due(scans, texts))
 
 
 def confirm_texts(scans: DataFrame, texts: DataFrame, engine: OcrEngine) -> DataFrame:
@@ -137,7 +138,7 @@ def confirm_texts(scans: DataFrame, texts: DataFrame, engine: OcrEngine) -> Data
     ratio as agreement. Scans that give no token are left out.
     """
     stored = _readable(texts).select("doc_id", F.col("text_ocr").alias("stored_text"))
-    checked = _scans_of(scans, scans.select("doc_id").distinct().join(stored, "doc_id", "left_semi"))
+    checked = _scans_of(scans, first_origins(scans).join(stored, "doc_id", "left_semi"))
     tokens = F.array_distinct(tokenize(F.col("text_ocr")))
     uncut = replace(engine, max_chars=None)
     readings = recognise_pages(checked, uncut, tasks_for(scans)).select("doc_id", tokens.alias("tokens"))
@@ -183,10 +184,8 @@ def _readable(texts: DataFrame) -> DataFrame:
 
 
 def _scans_of(scans: DataFrame, pages: DataFrame) -> DataFrame:
-    # Most other scans are dropped where they lie, and one shuffle of the rest serves both steps.
-    pages = store_if_large(pages, "chosen-pages")
     if fills_cluster(scans):
-        scans = flag_possible(scans, pages, "doc_id", "may_be_chosen").where("may_be_chosen")
+        return pick_rows(scans, pages).select("doc_id", "content")
     return _any_copy(scans).join(pages, "doc_id", "left_semi")
 
 

@@ -1,17 +1,16 @@
 """Plans stay lean, and work stays spread out when one key dominates."""
 
 import re
-from itertools import takewhile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagequarry.operators.balance import flag_possible, lookup, spread, with_group_summary
+from pagequarry.operators.balance import lookup, spread, with_group_summary
 from pagequarry.operators.diagnostics import check_result_lists
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages, worth_encoding
 from pagequarry.operators.layout_quality import diagnose_regions, overlapping_regions
-from pagequarry.operators.ocr import distinct_scans
+from pagequarry.operators.ocr import distinct_scans, scans_due
 from pagequarry.operators.regions import flatten_annotations
 from pagequarry.queries import evaluation, evaluation_sql, layout, layout_sql, reports, reports_sql, search, texts
 from pagequarry.queries.collection import Collection
@@ -21,7 +20,7 @@ from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import measured_bytes, source_bytes
 from pagequarry.sources.tables import read_layout_pages_without_outlines, read_scans
 from tests.support import awkward
-from tests.support.checks import assert_matches_sql, assert_same_rows, physical_plan, rows_of
+from tests.support.checks import assert_matches_sql, assert_same_rows, physical_plan, rows_of, shuffles, task_sizes
 from tests.support.pictures import encode_png
 
 
@@ -47,6 +46,11 @@ def test_a_lookup_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
     assert largest_task_share(plain) > 1 / 3 and largest_task_share(salted) < 1 / 4
 
 
+def test_a_lookup_spreads_rows_that_differ_only_within_a_struct(spark, skewed):
+    rows = skewed.select("key", F.struct("id", F.create_map("id", "id")).alias("odd.name`"))
+    assert max(task_sizes(lookup(rows, spark.range(50_000).toDF("key"), ["key"]))) < 15_000
+
+
 def test_a_small_file_with_large_content_is_not_broadcast(spark):
     def plan(text_bytes):
         table = materialize(spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_bytes)), "texts")
@@ -176,37 +180,24 @@ def write_in_many_files(spark, folder, table, rows):
 
 def shuffles_images(frame):
     """Whether a shuffle lies between the scan that reads the images and the model, or else the result."""
-    path = []
-    for line in physical_plan(frame).splitlines():
-        step = line.lstrip(" :+-")
-        depth = len(line) - len(step)
-        path = [(level, name) for level, name in path if level < depth] + [(depth, step.split(" ")[0])]
-        if step.startswith("FileScan") and ":binary" in step:
-            above = takewhile(lambda name: name != "ArrowEvalPython", (name for _, name in reversed(path)))
-            return "Exchange" in above
-    raise AssertionError("the plan reads no images")
-
-
-def test_copies_of_scans_are_dropped_in_place_if_few_pages_repeat(spark, tmp_path, broadcasting):
-    pages = [(f"page-{n}", bytes([n])) for n in range(20)]
-    rows = [(doc_id, {"bytes": content}) for doc_id, content in [*pages, *pages[:3], *[pages[0]] * 10]]
+    assert ":binary" in physical_plan(frame)
+    return shuffles(frame, ":binary", below="ArrowEvalPython")
+
+
+def test_copies_of_scans_are_dropped_in_place_however_many_repeat(spark, tmp_path, no_broadcast, tasks_open_files):
+    pages = [(f"page-{n}", bytes([n % 256])) for n in range(2000)]
+    rows = [(doc_id, {"bytes": content}) for doc_id, content in [*pages, *pages[1:], *[pages[0]] * 2000]]
     distinct = distinct_scans(read_scans(spark, write_in_many_files(spark, tmp_path, "scans", rows)))
-    assert shuffles_images(distinct) != broadcasting
+    assert shuffles_images(distinct) != tasks_open_files
     assert sorted(rows_of(distinct)) == sorted(pages)
 
 
-def test_unique_scans_stay_in_place_even_if_the_repeated_ids_are_too_many_to_broadcast(spark, tmp_path):
-    pages = [(f"page-{n}", bytes([n % 256])) for n in range(2000)]
-    rows = [(doc_id, {"bytes": content}) for doc_id, content in pages + pages[:200]]
+def test_the_scans_that_are_due_are_picked_in_place(spark, tmp_path, no_broadcast):
+    rows = [(f"page-{n % 50}", {"bytes": bytes([n % 50])}) for n in range(120)]
     scans = read_scans(spark, write_in_many_files(spark, tmp_path, "scans", rows))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
-    try:
-        distinct = distinct_scans(scans)
-        screened = flag_possible(scans, scans.where(F.length("doc_id") < 8), "doc_id", "may_be_short")
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert not shuffles_images(distinct) and sorted(rows_of(distinct)) == sorted(pages)
-    assert 200 <= screened.where("may_be_short").count() < 300
+    texts = spark.createDataFrame(awkward.table("page_texts", [(f"page-{n}", "fine") for n in range(1, 50)]))
+    due = scans_due(scans, texts)
+    assert not shuffles_images(due) and rows_of(due) == [("page-0", b"\0")]
 
 
 @pytest.mark.parametrize("unused, shuffled", [(1, False), (20, True)])
