@@ -1,10 +1,11 @@
 """Jobs that export results as CSV for a report viewer, and load such exports again."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
@@ -16,8 +17,9 @@ from pagequarry.operators.reports import drill_down, leading_results, matching_p
 from pagequarry.operators.review import search_doc_ids
 from pagequarry.plans import Figures, report
 from pagequarry.sources import tables
+from pagequarry.sources.csv_records import field_named, read_records
 from pagequarry.sources.datasets import read_csv, write_csv, write_csv_file, write_parquet
-from pagequarry.sources.filesystem import holds, is_file, is_folder, join
+from pagequarry.sources.filesystem import holds, is_file, is_folder, join, move
 from pagequarry.sources.reports import (
     REPORT_TABLES,
     check_folders,
@@ -26,7 +28,9 @@ from pagequarry.sources.reports import (
     parse_report_files,
     read_report_files,
     read_report_folder,
+    read_report_folders,
     require_finished_export,
+    survey_report_folders,
 )
 from pagequarry.sources.scratch import materialize, scratch_folder
 
@@ -47,23 +51,33 @@ def export_report(
     rows: int | None = EXPORTED_RESULTS,
     files: int | None = None,
     plain: bool = False,
+    replace_files: bool = False,
 ) -> Figures:
     """Write a report folder: the first `rows` results, just the pages and queries that they name, and all metrics.
 
     Each table is a folder of `files` parts, or with `plain` a single file, which is what a desktop viewer can open.
+    An earlier export is replaced. Tables that something else wrote are replaced only with `replace_files`.
     """
     hits = leading_results(tables.read_hits(spark, results), rows)
     page_texts, questions = tables.read_page_texts(spark, texts), tables.read_search_queries(spark, queries)
     precisions = tables.read_columns(spark, metrics, *REPORT_TABLES["metrics"].columns)
-    return _export(hits, page_texts, questions, precisions, output, plain, files)
+    return write_report(hits, page_texts, questions, precisions, output, plain, files, replace_files)
 
 
-def publish_run(spark: SparkSession, results: str, texts: str, queries: str, judgments: str, output: str) -> Figures:
+def publish_run(
+    spark: SparkSession,
+    results: str,
+    texts: str,
+    queries: str,
+    judgments: str,
+    output: str,
+    replace_files: bool = False,
+) -> Figures:
     """Score a whole run, and write it as the four plain files that a viewer opens, with hits by query and rank."""
-    hits = tables.read_hits(spark, results)
+    hits = leading_results(tables.read_hits(spark, results), None)
     page_texts, questions = tables.read_page_texts(spark, texts), tables.read_search_queries(spark, queries)
     precisions = precision_at_k(hits, tables.read_judgments(spark, judgments))
-    return _export(leading_results(hits, None), page_texts, questions, precisions, output, plain=True)
+    return write_report(hits, page_texts, questions, precisions, output, plain=True, replace_files=replace_files)
 
 
 def export_texts(spark: SparkSession, texts: str, queries: str, output: str, files: int | None = None) -> Figures:
@@ -85,6 +99,21 @@ def read_exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_csv(spark, exported_path(folder, table), schema).fillna("", [key for key in PAIR if key in columns])
 
 
+def read_published(spark: SparkSession, folder: str, names: Iterable[str] = tuple(REPORT_TABLES)) -> DataFrame:
+    """Like `read_exported`, for plain files: file_name, `record` from 1, and the columns of all the named tables."""
+    require_finished_export(spark, folder)
+    file_name, chosen = F.substring_index("file", "/", -1), [REPORT_TABLES[name] for name in names]
+
+    def value(column: str) -> Column:
+        holders = [table.file_name for table in chosen if column in table.columns and column in PAIR]
+        text = F.coalesce(field_named(column), F.when(file_name.isin(holders), ""))
+        return text.cast(_EXPORTED_TYPES.get(column, "string")).alias(column)
+
+    records = read_records(spark, [join(folder, table.file_name) for table in chosen])
+    columns = dict.fromkeys(column for table in chosen for column in table.columns)
+    return records.select(file_name.alias("file_name"), "record", *map(value, columns))
+
+
 def summarize_report(spark: SparkSession, folder: str) -> Figures:
     """The headline counts, mean precision and OCR quality of one report folder."""
     return report("report overview", **overview(read_report_folder(spark, folder)).first().asDict())
@@ -110,10 +139,16 @@ def show_report_hits(spark: SparkSession, folder: str, query_id: str | None = No
 
 
 def load_reports(spark: SparkSession, path: str, names: Iterable[str] = tuple(REPORT_TABLES)) -> DataFrame:
-    """The records of the named tables, from a report folder or from the complete folders of a Parquet archive."""
-    if is_folder(spark, path) and not holds(spark, path, "{*.parquet,_SUCCESS}"):
-        return read_report_folder(spark, path).where(F.col("table").isNull() | F.col("table").isin(*names))
-    return load_archived_reports(spark, path, scratch_folder(spark, "rejected-reports"), names)
+    """The records of the named tables, from a report folder, a folder of those, or a Parquet archive of them.
+
+    Incomplete folders are skipped, and named in the log with what they lack.
+    """
+    if not is_folder(spark, path) or holds(spark, path, "{*.parquet,_SUCCESS}"):
+        return load_archived_reports(spark, path, scratch_folder(spark, "rejected-reports"), names)
+    faults = survey_report_folders(spark, path)
+    for folder in filter(faults.get, faults):
+        logger.warning("skipping the report folder %s, which %s", join(path, folder), faults[folder])
+    return read_report_folders(spark, path, [folder for folder, fault in faults.items() if not fault], names)
 
 
 def load_archived_reports(
@@ -130,7 +165,18 @@ def load_archived_reports(
     return parse_report_files(files.join(incomplete, "folder", "left_anti"), names)
 
 
-def _export(
+def check_export_target(spark: SparkSession, output: str, plain: bool, replace_files: bool = False) -> None:
+    """Refuse a folder with tables that no export of this library wrote, unless they are to be replaced."""
+    if replace_files or export_state(spark, output) is not None:
+        return
+    for path in (exported_path(output, table) for table in REPORT_TABLES):
+        if is_file(spark, path):
+            raise OutputError(f"{path} is not from an earlier export, so it will not be replaced")
+        if plain and is_folder(spark, path):
+            raise OutputError(f"{path} is not from an earlier export, and cannot be replaced by a file")
+
+
+def write_report(
     hits: DataFrame,
     texts: DataFrame,
     queries: DataFrame,
@@ -138,13 +184,11 @@ def _export(
     output: str,
     plain: bool,
     files: int | None = None,
+    replace_files: bool = False,
 ) -> Figures:
+    """Write the four tables of a report folder. An old table of the other form, file or folder, is kept aside."""
     spark = hits.sparkSession
-    for path in (exported_path(output, table) for table in REPORT_TABLES):
-        if is_file(spark, path) and export_state(spark, output) is None:
-            raise OutputError(f"{path} is not from an earlier export, so it will not be replaced")
-        if (is_folder if plain else is_file)(spark, path):
-            raise OutputError(f"{path} cannot be replaced by a {'file' if plain else 'folder'}")
+    check_export_target(spark, output, plain, replace_files)
     exported = materialize(hits, "exported-results")
     contents = {
         "results": exported.orderBy("query_id", "rank") if plain else exported,
@@ -153,6 +197,9 @@ def _export(
         "metrics": metrics,
     }
     mark_export(spark, output, "writing")
+    for table in REPORT_TABLES:
+        if (is_folder if plain else is_file)(spark, exported_path(output, table)):
+            move(spark, exported_path(output, table), join(output, f"_earlier-{table}-{uuid.uuid4().hex}"))
     counts = _write_tables(spark, contents, output, write_csv_file if plain else partial(write_csv, files=files))
     mark_export(spark, output, "complete")
     return report("export", **counts)

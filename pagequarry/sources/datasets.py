@@ -1,20 +1,25 @@
 """Writing whole datasets as Parquet or CSV, and telling finished ones from half-written ones."""
 
-from collections.abc import Mapping, Sequence
+import shutil
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.concurrency import side_by_side
 from pagequarry.errors import OutputError
+from pagequarry.session import ship_library
 from pagequarry.sources import filesystem
-from pagequarry.sources.scratch import scratch_folder
+from pagequarry.sources.task_files import task_folder
 
 SUCCESS_MARKER = "_SUCCESS"
 # How the names begin of all that a finished or interrupted Spark write leaves in its folder, checksums included.
 _OUTPUT_PREFIXES = ("part-", ".part-", SUCCESS_MARKER, f".{SUCCESS_MARKER}", "_temporary", ".spark-staging", "__magic")
+_COPIED_BYTES = 8 << 20
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim outer spaces, which damages text.
 CSV_DIALECT = {
@@ -37,9 +42,19 @@ def write_parquet(rows: DataFrame, path: str, files: int | None = None, split_by
     return _write(rows, path, {"count": F.count("*")}, files, split_by)["count"]
 
 
-def write_measured(rows: DataFrame, path: str, files: int | None = None, **measures: Column) -> dict[str, object]:
-    """Like `write_parquet`, but return any aggregates of the written rows, gathered during the write itself."""
-    return _write(rows, path, measures, files)
+def write_measured(
+    rows: DataFrame, path: str, files: int | None = None, looked_up_by: str | None = None, **measures: Column
+) -> dict[str, object]:
+    """Like `write_parquet`, but return any aggregates of the written rows, gathered during the write itself.
+
+    The column `looked_up_by` gets Bloom filters.
+    """
+    return _write(rows, path, measures, files, **bloom_filter_on(looked_up_by) if looked_up_by else {})
+
+
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """Write options with which a lookup of a few values skips the row groups without them, sorted or not."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def write_split(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> dict[str, int]:
@@ -66,16 +81,19 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None, header: bool
 def write_csv_file(rows: DataFrame, path: str) -> int:
     """Like `write_csv`, but as one plain file that keeps the order of the rows, for tools that cannot open a folder.
 
-    All tasks sort and format their own part. Only the copying of the finished bytes is serial.
+    All tasks sort and format their own part. One of them then strings the finished parts together beside the target,
+    and the result takes the target's name at once.
     """
     spark = rows.sparkSession
     if filesystem.is_folder(spark, path):
         raise OutputError(f"{path} is a folder, so it will not be replaced by a file")
-    draft = scratch_folder(spark, "csv-file")
-    count = write_csv(rows, draft, header=False)
-    parts = sorted(filesystem.find(spark, draft, "part-*"), key=_task_number)
-    filesystem.concatenate(spark, f"{','.join(rows.columns)}\n".encode(), parts, path)
-    filesystem.discard_temporary_folder(spark, draft)
+    draft = filesystem.join(filesystem.qualified(spark, path).rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    filesystem.make_temporary_folder(spark, draft)
+    try:
+        count = write_csv(rows, draft, header=False)
+        filesystem.move(spark, _join_parts(spark, draft, f"{','.join(rows.columns)}\n".encode()), path)
+    finally:
+        filesystem.discard_temporary_folder(spark, draft)
     return count
 
 
@@ -90,6 +108,21 @@ def finished_at(spark: SparkSession, path: str) -> int | None:
     return filesystem.modified_at(spark, filesystem.join(path, SUCCESS_MARKER))
 
 
+def check_replaceable(rows: DataFrame, path: str, *own_prefixes: str) -> None:
+    """Only earlier Spark output may be replaced, so that a mistyped path cannot destroy anything else."""
+    spark = rows.sparkSession
+    if filesystem.is_file(spark, path):
+        raise OutputError(f"{path} is a file, not a dataset, so it will not be replaced")
+    names = [entry.rpartition("/")[2] for entry in filesystem.find(spark, path, "*")]
+    if not names:
+        return
+    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES + own_prefixes)]:
+        raise OutputError(f"{path} holds {foreign[0]}, which is not part of a dataset, so it will not be replaced")
+    folder = _comparable(filesystem.qualified(spark, path)) + "/"
+    if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
+        raise OutputError(f"{path} is an input of the rows that would replace it")
+
+
 def _write(
     rows: DataFrame,
     path: str,
@@ -99,7 +132,7 @@ def _write(
     file_format: str = "parquet",
     **options: str,
 ) -> dict[str, object]:
-    _check_replaceable(rows, path, (*_OUTPUT_PREFIXES, *(f"{column}=" for column in split_by)))
+    check_replaceable(rows, path, *(f"{column}=" for column in split_by))
     # Observed in the writing stage, where Spark counts each task once however often it was attempted.
     written = Observation()
     aggregates = (measure.alias(name) for name, measure in measures.items())
@@ -109,19 +142,26 @@ def _write(
     return written.get
 
 
-def _check_replaceable(rows: DataFrame, path: str, own_prefixes: tuple[str, ...]) -> None:
-    """Only earlier Spark output may be replaced, so that a mistyped path cannot destroy anything else."""
-    spark = rows.sparkSession
-    if filesystem.is_file(spark, path):
-        raise OutputError(f"{path} is a file, not a dataset, so it will not be replaced")
-    names = [entry.rpartition("/")[2] for entry in filesystem.find(spark, path, "*")]
-    if not names:
-        return
-    if foreign := [name for name in names if not name.startswith(own_prefixes)]:
-        raise OutputError(f"{path} holds {foreign[0]}, which is not part of a dataset, so it will not be replaced")
-    folder = _comparable(filesystem.qualified(spark, path)) + "/"
-    if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
-        raise OutputError(f"{path} is an input of the rows that would replace it")
+def _join_parts(spark: SparkSession, draft: str, header: bytes) -> str:
+    """Write the header and the parts of a folder to one more file in it. The driver does so only if no task can."""
+    if (folder := task_folder(spark, draft)) is None:
+        parts = sorted(filesystem.find(spark, draft, "part-*"), key=_task_number)
+        filesystem.concatenate(spark, header, parts, filesystem.join(draft, "joined"))
+        return filesystem.join(draft, "joined")
+    ship_library(spark)
+
+    def copy(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each attempt has its own file, so that a lost one cannot disturb the one that counts.
+        name = f"joined-{uuid.uuid4().hex}"
+        with folder.system.open_output_stream(folder.locate(name)) as joined:
+            joined.write(header)
+            for path in sorted(folder.parts(), key=_task_number):
+                with folder.system.open_input_stream(path) as part:
+                    shutil.copyfileobj(part, joined, _COPIED_BYTES)
+        yield pa.record_batch({"name": [name]})
+
+    [(name,)] = spark.range(1, numPartitions=1).mapInArrow(copy, "name string").collect()
+    return filesystem.join(draft, name)
 
 
 def _task_number(part: str) -> int:

@@ -5,8 +5,11 @@ all four tables. Columns go by name, and absent or unparsable values are null. R
 record; they keep a folder from being forgotten when all its tables are empty.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from pagequarry.functions.binding import let
 from pagequarry.functions.numbers import parse_decimal, parse_integer
 from pagequarry.operators.balance import tasks_for
 from pagequarry.sources import filesystem
-from pagequarry.sources.datasets import finished_at, read_csv
+from pagequarry.sources.csv_records import field_named, read_records, split_fields
+from pagequarry.sources.datasets import finished_at
 from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.tables import read_columns
 
@@ -37,12 +41,12 @@ REPORT_TABLES = {
 _COLUMNS = list(dict.fromkeys(name for table in REPORT_TABLES.values() for name in table.columns))
 _NUMBERS = {"similarity": parse_decimal, "rank": parse_integer, "precision_at_10": parse_decimal}
 _STATE_FILE = "_EXPORT"
-_MAX_HEADER_BYTES = 65_536
+# Parts a path into a report folder, the name of a table in it and, if Spark wrote that, the number of a part.
+_LOCATION = r"(?s)\A(?:(.*?)/)??([^/]*)(?:/part-(\d*)[^/]*)?(?!.)"
 
-# A record runs to the first line end outside quotes, and a field to the first such comma. The quantifiers are
-# possessive, so that long fields neither backtrack nor deepen the stack.
+# A record runs to the first line end outside quotes. The quantifiers are possessive, so that long records neither
+# backtrack nor deepen the stack.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +56,9 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_report_tree(spark: SparkSession, root: str) -> DataFrame:
     """The CSV files in the folders below `root` as an archive. A table that Spark wrote gives a row for each part."""
-    location = r"(?s)\A(?:(.*?)/)??([^/]*)(?:/part-[^/]*)?\z"
     return read_file_tree(spark, root, "*.csv").select(
-        F.regexp_extract("path", location, 1).alias("folder"),
-        F.regexp_extract("path", location, 2).alias("file_name"),
+        F.regexp_extract("path", _LOCATION, 1).alias("folder"),
+        F.regexp_extract("path", _LOCATION, 2).alias("file_name"),
         F.col("content").cast("string"),
     )
 
@@ -78,8 +81,8 @@ def parse_report_files(files: DataFrame, tables: Iterable[str] = tuple(REPORT_TA
     Lines are dealt out again before their fields are parsed, so that one large file is not left to one task.
     """
     names = {REPORT_TABLES[name].file_name: name for name in tables}
-    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("file_name")]
-    header = _split_fields(F.regexp_replace(F.regexp_extract("content", _RECORD, 0), r"\A\x{FEFF}", ""))
+    table = _table_named(F.col("file_name"))
+    header = split_fields(F.regexp_replace(F.regexp_extract("content", _RECORD, 0), r"\A\x{FEFF}", ""))
     places = let(header, lambda found: F.transform(F.lit(_COLUMNS), lambda name: F.array_position(found, name) - 1))
     lines = (
         files.where(F.col("file_name").isin(*names))
@@ -88,21 +91,47 @@ def parse_report_files(files: DataFrame, tables: Iterable[str] = tuple(REPORT_TA
     )
     is_record, tasks = F.col("pos") > 0, tasks_for(files)
     records = (lines.repartition(tasks) if tasks else lines.hint("rebalance")).withColumns(
-        {"record": F.when(is_record, F.col("pos")), "fields": F.when(is_record, _split_fields(F.col("col")))}
+        {"record": F.when(is_record, F.col("pos")), "fields": F.when(is_record, split_fields(F.col("col")))}
     )
     return _typed(records, lambda name: F.get("fields", F.get("places", _COLUMNS.index(name))))
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of one report folder, whose tables are files or folders of parts. All that are missing are named."""
-    require_finished_export(spark, folder)
-    paths = {name: filesystem.join(folder, table.file_name) for name, table in REPORT_TABLES.items()}
-    missing = [REPORT_TABLES[name].file_name for name, path in paths.items() if not _is_readable(spark, path)]
-    if missing:
-        raise InputError(f"{folder} lacks {', '.join(missing)}")
-    placeholder = constants(spark, F.lit(None).cast("long").alias("record"))
-    tables = (_read_table(spark, name, path) for name, path in paths.items())
-    return stack([*tables, placeholder]).withColumn("folder", F.lit(str(folder)))
+    if fault := _fault_of(spark, folder):
+        raise InputError(f"{folder} {fault}")
+    return read_report_folders(spark, folder, [""])
+
+
+def survey_report_folders(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The folders with CSV files at or below `root`, by relative path, each with what is wrong with it or else None."""
+    depth = len(_plain_path(filesystem.qualified(spark, root)))
+    listed = defaultdict(set)
+    for uri in read_file_tree(spark, root, "*.csv").inputFiles():
+        folder, name, part = re.match(_LOCATION, unquote(urlsplit(uri).path)[depth:]).groups()
+        if name.endswith(".csv"):
+            listed[folder or ""].update([name] if part is None else [])
+    folders = sorted(listed) or [""]
+    return {folder: _fault_of(spark, filesystem.join(root, folder), listed[folder]) for folder in folders}
+
+
+def read_report_folders(
+    spark: SparkSession, root: str, folders: Iterable[str], tables: Iterable[str] = tuple(REPORT_TABLES)
+) -> DataFrame:
+    """The records of the given tables in complete folders below `root`. A large file is read by many tasks."""
+    names = [filesystem.join(root, folder).rstrip("/") for folder in folders]
+    paths = [filesystem.join(name, REPORT_TABLES[table].file_name) for table in tables for name in names]
+    depth = len(filesystem.join(filesystem.qualified(spark, root), ""))
+    below, file_name, part = (F.regexp_extract(F.substr("file", F.lit(depth + 1)), _LOCATION, n) for n in (1, 2, 3))
+    records = read_records(spark, paths).withColumns(
+        {
+            "folder": F.concat_ws("/", F.lit(filesystem.join(root)), F.nullif(below, F.lit(""))),
+            "table": _table_named(file_name),
+            "record": F.shiftleft(F.coalesce(part.try_cast("long"), F.lit(0)), 40) + F.col("record"),
+        }
+    )
+    placeholders = constants(spark, F.explode(F.lit(names).cast("array<string>")).alias("folder"))
+    return stack([_typed(records, field_named), placeholders])
 
 
 def export_state(spark: SparkSession, folder: str) -> str | None:
@@ -122,27 +151,24 @@ def require_finished_export(spark: SparkSession, folder: str) -> None:
         raise InputError(f"the last export to {folder} did not finish")
 
 
-def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    # A single file may come from another tool. Unless told its line ends, Spark also changes them in quoted text.
-    is_single = filesystem.is_file(spark, path)
-    header = filesystem.read_bytes(spark, path, _MAX_HEADER_BYTES).partition(b"\n")[0] if is_single else b""
-    rows = read_csv(spark, filesystem.escape_glob(path), line_end="\r\n" if header.endswith(b"\r") else "\n")
-    rows = rows.toDF(*(column.lstrip("\ufeff").strip('"') for column in rows.columns))
-    records = rows.withColumns({"folder": F.lit(""), "table": F.lit(name), "record": F.monotonically_increasing_id()})
-    records = records.hint("rebalance") if is_single else records
-    return _typed(records, lambda column: F.col(column) if column in rows.columns else F.lit(None).cast("string"))
+def _fault_of(spark: SparkSession, folder: str, known_files: Iterable[str] = ()) -> str | None:
+    def is_readable(name: str) -> bool:
+        path = filesystem.join(folder, name)
+        return name in known_files or filesystem.is_file(spark, path) or finished_at(spark, path) is not None
 
+    if export_state(spark, folder) not in (None, "complete"):
+        return "holds an export that did not finish"
+    missing = [table.file_name for table in REPORT_TABLES.values() if not is_readable(table.file_name)]
+    return f"lacks {', '.join(missing)}" if missing else None
 
-def _is_readable(spark: SparkSession, path: str) -> bool:
-    return filesystem.is_file(spark, path) or finished_at(spark, path) is not None
 
+def _plain_path(folder: str) -> str:
+    return re.sub(r"\A[^:]+:(//[^/]*)?", "", filesystem.join(folder, ""))
 
-def _split_fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), unquote)
+def _table_named(file_name: Column) -> Column:
+    file_names = [table.file_name for table in REPORT_TABLES.values()]
+    return F.map_from_arrays(F.lit(file_names), F.lit(list(REPORT_TABLES)))[file_name]
 
 
 def _typed(records: DataFrame, text_of: Callable[[str], Column]) -> DataFrame:

@@ -90,10 +90,10 @@ def test_a_folder_on_disk_shows_its_first_query(spark, on_disk):
         reports.show_report_hits(spark, on_disk, k=51)
 
 
-def test_an_incomplete_folder_on_disk_is_refused_with_its_missing_files(spark, tmp_path):
+def test_a_summary_of_an_incomplete_folder_is_refused_with_its_missing_files(spark, tmp_path):
     (tmp_path / "web_data_ocr.csv").write_text(FILES["ocr"])
     with pytest.raises(InputError, match="web_data_queries.csv, web_data_results.csv, web_data_metrics.csv"):
-        reports.search_report_pages(spark, str(tmp_path))
+        reports.summarize_report(spark, str(tmp_path))
 
 
 def test_a_published_run_replaces_the_last_and_is_ordered_across_tasks(spark, sample, odd, tmp_path):
