@@ -25,10 +25,11 @@ from pagequarry.models.interfaces import (
 )
 from pagequarry.models.patches import PatchDetector
 from pagequarry.models.pixels import Picture
-from pagequarry.operators.balance import lookup, spread, tasks_for
-from pagequarry.operators.image_embedding import worth_encoding
+from pagequarry.operators.balance import IN_PLACE, lookup, spread
+from pagequarry.operators.image_embedding import named_images
 from pagequarry.operators.regions import pictured_pages
 from pagequarry.session import ship_library
+from pagequarry.sources.images import Images
 from pagequarry.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -88,7 +89,7 @@ class RegionDetector:
 
 def detect_on_pages(
     pages: DataFrame,
-    files: DataFrame,
+    files: Images,
     detector: RegionDetector,
     pixel_size: float = PIXEL_SIZE,
     tasks: int | None = None,
@@ -99,9 +100,8 @@ def detect_on_pages(
     """
     pictured = pictured_pages(pages).select("image_id", "image_path", F.col("regions.bbox").alias("annotated"))
     pictured = materialize(pictured, "pictured-pages")
-    images = files.select(F.col("path").alias("image_path"), "content")
-    wanted = worth_encoding(images, pictured.select("image_path").distinct())
-    found = materialize(detector.detect(wanted, pixel_size, tasks or tasks_for(files)), "detected-boxes")
+    wanted = named_images(files, pictured.select("image_path").distinct(), tasks)
+    found = materialize(detector.detect(wanted, pixel_size, IN_PLACE), "detected-boxes")
     return lookup(pictured, found, ["image_path"], "inner").drop("image_path")
 
 

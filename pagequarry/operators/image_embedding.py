@@ -22,8 +22,9 @@ from pagequarry.models.interfaces import (
     open_picture,
 )
 from pagequarry.models.pixels import Picture
-from pagequarry.operators.balance import lookup, spread, tasks_for
+from pagequarry.operators.balance import IN_PLACE, lookup, spread, tasks_for
 from pagequarry.session import ship_library
+from pagequarry.sources.images import ImageFolder, Images
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
@@ -70,29 +71,29 @@ class ImageEmbedder:
 
 
 def embed_region_pages(
-    regions: DataFrame, files: DataFrame, embedder: ImageEmbedder, tasks: int | None = None
+    regions: DataFrame, files: Images, embedder: ImageEmbedder, tasks: int | None = None
 ) -> DataFrame:
     """The vector of the whole page for each distinct page, image path and category among the regions.
 
     Each file is encoded once, however many pages and categories point to it.
     """
     labelled = regions.select("image_id", "category_id", "image_path").where(F.col("image_path") != "")
-    images = files.select(F.col("path").alias("image_path"), "content")
-    wanted = worth_encoding(images, labelled.select("image_path").distinct())
-    vectors = materialize(embedder.embed(wanted, tasks or tasks_for(files)), "image-vectors")
+    wanted = named_images(files, labelled.select("image_path").distinct(), tasks)
+    vectors = materialize(embedder.embed(wanted, IN_PLACE), "image-vectors")
     return lookup(labelled.distinct(), vectors, ["image_path"], "inner", counted_in=labelled).select(
         F.col("image_id").cast("string"), "category_id", "image_path", F.col("embedding").alias("image_embedding")
     )
 
 
-def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
+def resolve_image_paths(pages: DataFrame, files: Images) -> DataFrame:
     """Whether each page's image is 'found', 'missing' or has 'no_path', with the size and digest of those found."""
     paths = pages.select(F.col("id").alias("image_id"), F.col("image.path").alias("image_path"))
-    digests = files.where(F.col("path") != "").select(
-        F.col("path").alias("image_path"),
-        F.length("content").cast("long").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    measures = F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
+    if isinstance(files, ImageFolder):
+        fetched = files.fetch(paths.select("image_path").distinct())
+        digests = materialize(fetched.select("image_path", *measures), "image-digests")
+    else:
+        digests = files.where(F.col("path") != "").select(F.col("path").alias("image_path"), *measures)
     status = (
         F.when(F.col("image_path").isNull() | (F.col("image_path") == ""), "no_path")
         .when(F.col("sha256").isNull(), "missing")
@@ -102,6 +103,14 @@ def resolve_image_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     return resolved.select("image_id", "image_path", status.alias("status"), "n_bytes", "sha256")
 
 
+def named_images(files: Images, paths: DataFrame, tasks: int | None = None) -> DataFrame:
+    """image_path and content of at least the files with the given distinct paths, dealt out to tasks for a model."""
+    if isinstance(files, ImageFolder):
+        return files.fetch(paths, tasks)
+    wanted = worth_encoding(files.select(F.col("path").alias("image_path"), "content"), paths)
+    return spread(wanted, tasks or tasks_for(files) or IN_PLACE)
+
+
 def worth_encoding(images: DataFrame, paths: DataFrame) -> DataFrame:
     """The images with the given paths, and a few others if that spares a large collection from being shuffled."""
     if is_cheap(paths) or not fills_cluster(images):

@@ -18,6 +18,7 @@ from pagequarry.operators.balance import lookup, spread, store_if_large, tasks_f
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.regions import pictured_pages
 from pagequarry.session import ship_library
+from pagequarry.sources.images import ImageFolder, Images
 
 # Vectors go back to Spark in batches of this size, however many regions a batch of pages has.
 _ROWS_PER_BATCH = 2048
@@ -25,7 +26,7 @@ _ROWS_PER_BATCH = 2048
 
 def embed_crops(
     pages: DataFrame,
-    files: DataFrame,
+    files: Images,
     embedder: ImageEmbedder,
     pixel_size: float = PIXEL_SIZE,
     tasks: int | None = None,
@@ -40,7 +41,6 @@ def embed_crops(
         raise InputError("the pixel size must be above 0")
     ship_library(pages.sparkSession)
     annotated = store_if_large(pictured_pages(pages, "category_id").where(F.size("regions") > 0), "pictured-pages")
-    images = files.select(F.col("path").alias("image_path"), "content")
     schema = (
         StructType()
         .add("image_id", annotated.schema["image_id"].dataType)
@@ -58,6 +58,9 @@ def embed_crops(
         while part := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
 
+    if isinstance(files, ImageFolder):
+        return files.fetch(annotated, tasks).mapInArrow(embed, schema)
+    images = files.select(F.col("path").alias("image_path"), "content")
     pictured = lookup(annotated, images, ["image_path"], "inner").drop("image_path")
     return spread(pictured, tasks or tasks_for(files)).mapInArrow(embed, schema)
 

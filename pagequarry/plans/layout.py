@@ -14,12 +14,13 @@ from pagequarry.operators.detection import MIN_IOU, RegionDetector, detect_on_pa
 from pagequarry.operators.image_embedding import ImageEmbedder, embed_region_pages
 from pagequarry.operators.layout_quality import diagnose_regions
 from pagequarry.operators.layout_stats import category_ratio, category_stats
+from pagequarry.operators.masks import LABELS, Raster, paint_masks
 from pagequarry.operators.region_crops import embed_crops
 from pagequarry.operators.regions import first_pages, flatten_annotations, live_regions, newer_regions
 from pagequarry.plans import Figures, report
 from pagequarry.sources.datasets import write_measured, write_parquet, write_split
 from pagequarry.sources.filesystem import join
-from pagequarry.sources.images import read_image_files
+from pagequarry.sources.images import open_images
 from pagequarry.sources.keyed_table import KeyedTable
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.tables import read_layout_pages, read_layout_pages_without_outlines, read_regions, read_table
@@ -68,7 +69,7 @@ def embed_page_images(
     spark: SparkSession, regions: str, images: str, output: str, image_embedder: ImageEmbedder, tasks: int | None = None
 ) -> Figures:
     """Write a vector per page and category. `images` is a folder of image files or a Parquet table of them."""
-    vectors = embed_region_pages(read_regions(spark, regions), read_image_files(spark, images), image_embedder, tasks)
+    vectors = embed_region_pages(read_regions(spark, regions), open_images(spark, images), image_embedder, tasks)
     return report("image embedding", embedded_rows=write_parquet(vectors, output))
 
 
@@ -82,7 +83,7 @@ def embed_regions(
     tasks: int | None = None,
 ) -> Figures:
     """Write a vector for each current region, cut out of a page image whose pixels measure `pixel_size` sheet units."""
-    annotated, files = read_layout_pages(spark, pages, "annotated_at"), read_image_files(spark, images)
+    annotated, files = read_layout_pages(spark, pages, "annotated_at"), open_images(spark, images)
     vectors = embed_crops(annotated, files, image_embedder, pixel_size, tasks)
     return report("region embedding", embedded_regions=write_parquet(vectors, output))
 
@@ -98,7 +99,7 @@ def detect_regions(
     tasks: int | None = None,
 ) -> Figures:
     """Write the detections on each page's image, and the page's scores against its annotations, below `output`."""
-    annotated, files = read_layout_pages(spark, pages, "annotated_at"), read_image_files(spark, images)
+    annotated, files = read_layout_pages(spark, pages, "annotated_at"), open_images(spark, images)
     found = store_if_large(detect_on_pages(annotated, files, detector, pixel_size, tasks), "page-boxes")
     boxes = found.select("image_id", F.explode("detected").alias("bbox"))
     detections = write_parquet(boxes, join(output, "detections"))
@@ -112,6 +113,23 @@ def detect_regions(
     return report("region detection", detections=detections, **figures)
 
 
+def mask_pages(
+    spark: SparkSession,
+    pages: str,
+    output: str,
+    width: int = Raster.width,
+    height: int = Raster.height,
+    pixel_size: float = PIXEL_SIZE,
+    tasks: int | None = None,
+) -> Figures:
+    """Write each current page's outlines as a mask of categories, and report each category's share of all pixels."""
+    outlined = read_table(spark, pages, "id", "annotated_at", "annotations.category_id", "annotations.segmentation")
+    masks = paint_masks(outlined, Raster(width, height, pixel_size), tasks)
+    shares = {name: F.avg(F.col("pixel_counts")[label]) / (width * height) for label, name in LABELS.items()}
+    figures = write_measured(masks, output, pages=F.count("*"), **shares)
+    return report("layout masks", pages=figures.pop("pages"), shares=figures)
+
+
 def validate_annotations(spark: SparkSession, pages: str, output: str) -> Figures:
     """Split the current regions into the folders verdict=sound and verdict=quarantine, with reasons, of `output`."""
     regions = diagnose_regions(read_layout_pages_without_outlines(spark, pages, "annotated_at"))

@@ -13,13 +13,14 @@ from pagequarry.operators.detection import MIN_IOU, RegionDetector
 from pagequarry.operators.distributions import approximate_percentiles, histogram
 from pagequarry.operators.image_embedding import ImageEmbedder, resolve_image_paths
 from pagequarry.operators.layout_quality import last_corrections, overlapping_regions
+from pagequarry.operators.masks import Raster
 from pagequarry.operators.reading_order import SHEET_WIDTH, order_regions
 from pagequarry.operators.regions import current_regions, live_regions
 from pagequarry.operators.search.approximate import neighbor_graph
 from pagequarry.plans import layout
 from pagequarry.queries.collection import Collection
 from pagequarry.sources.filesystem import join
-from pagequarry.sources.images import read_image_files
+from pagequarry.sources.images import open_images
 from pagequarry.sources.scratch import materialize, scratch_folder
 
 
@@ -92,6 +93,19 @@ def layout_detection_job(
     return spark.read.parquet(join(output, "scores"))
 
 
+def layout_mask_job(
+    spark: SparkSession,
+    data_dir: str,
+    width: int = Raster.width,
+    height: int = Raster.height,
+    pixel_size: float = PIXEL_SIZE,
+) -> DataFrame:
+    """The pixels per category, and a digest, of the stored mask that each page's current outlines paint."""
+    output = scratch_folder(spark, "masks")
+    layout.mask_pages(spark, Collection(spark, data_dir).path("layout_pages"), output, width, height, pixel_size)
+    return spark.read.parquet(output).select("image_id", "pixel_counts", F.sha2("mask", 256).alias("mask_sha256"))
+
+
 def layout_regions_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The region table that results from merging all deliveries, batch by batch, into an empty one."""
     table = scratch_folder(spark, "region-table")
@@ -102,8 +116,7 @@ def layout_regions_upsert(spark: SparkSession, data_dir: str, batches: int = 3)
 def image_path_resolution(spark: SparkSession, data_dir: str, images: str | None = None) -> DataFrame:
     """Which pages have an image file, with its size and digest. `images` names another folder or table of files."""
     collection = Collection(spark, data_dir)
-    files = read_image_files(spark, images) if images else collection.image_files()
-    return resolve_image_paths(collection.layout_pages(), files)
+    return resolve_image_paths(collection.layout_pages(), open_images(spark, images or collection.path("image_files")))
 
 
 def annotation_validation(spark: SparkSession, data_dir: str) -> DataFrame:

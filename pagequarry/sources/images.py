@@ -1,13 +1,79 @@
-"""Image files as a table of relative `path` and binary `content`."""
+"""Page images: a table of relative `path` and binary `content`, or a folder from which tasks fetch them by name."""
 
+import errno
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from pagequarry.session import ship_library
 from pagequarry.sources import filesystem
+from pagequarry.sources.datasets import SUCCESS_MARKER
 from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.tables import read_columns
+from pagequarry.sources.task_files import TaskFolder, task_folder
+
+# A task waits for this many files at once, which is also how many it holds.
+PARALLEL_READS = 16
+# A folder is told from a Parquet dataset by this many of its entries.
+_TELLING_ENTRIES = 100
+
+
+@dataclass(frozen=True)
+class ImageFolder:
+    """A folder of image files that is never listed, so it may hold any number of them."""
+
+    folder: TaskFolder
+
+    def fetch(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Add the `content` of the file at each row's `image_path`, and drop the rows that have no file.
+
+        The rows are dealt out before they grow, so no image is shuffled. Paths are literal, and one that is absolute
+        or has an empty, . or .. step names no file. Any other error in reading fails the job.
+        """
+        spark = rows.sparkSession
+        ship_library(spark)
+
+        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(PARALLEL_READS) as pool:
+                for few in (part for batch in batches for part in pa.table(batch).to_batches(PARALLEL_READS)):
+                    contents = pa.array(pool.map(self._read, few["image_path"].to_pylist()), pa.binary())
+                    yield few.append_column("content", contents).filter(contents.is_valid())
+
+        tasks = tasks or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(tasks).mapInArrow(fetch_all, StructType(list(rows.schema)).add("content", "binary"))
+
+    def _read(self, path: str | None) -> bytes | None:
+        if not path or "\0" in path or {"", ".", ".."} & set(path.split("/")):
+            return None
+        try:
+            with self.folder.system.open_input_file(self.folder.locate(path)) as file:
+                return file.read()
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG and self.folder.system.get_file_info(self.folder.locate(path)).is_file:
+                raise
+            return None
+
+
+Images = DataFrame | ImageFolder
+
+
+def open_images(spark: SparkSession, path: str) -> Images:
+    """The images at `path`, for a job that knows which ones it needs. A folder that tasks cannot open is listed."""
+    folder = task_folder(spark, path) if _is_image_folder(spark, path) else None
+    return ImageFolder(folder) if folder else read_image_files(spark, path)
 
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read images from a folder of image files, or from Parquet files that hold their paths and contents."""
-    is_image_folder = filesystem.holds(spark, path, "*") and not filesystem.holds(spark, path, "{*.parquet,_SUCCESS}")
-    return read_file_tree(spark, path) if is_image_folder else read_columns(spark, path, "path", "content")
+    """Read all images from a folder of image files, or from Parquet files that hold their paths and contents."""
+    if _is_image_folder(spark, path):
+        return read_file_tree(spark, path)
+    return read_columns(spark, path, "path", "content")
+
+
+def _is_image_folder(spark: SparkSession, path: str) -> bool:
+    names = filesystem.some_names(spark, path, _TELLING_ENTRIES)
+    return bool(names) and not any(name == SUCCESS_MARKER or name.endswith(".parquet") for name in names)
