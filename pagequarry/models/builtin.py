@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from pagequarry.models.interfaces import Word
 from pagequarry.models.pixels import Picture, brightness, every_nth
 
 _TOKEN = re.compile(rb"[a-z0-9]+")
@@ -25,21 +26,43 @@ class GlyphRecogniser:
         self.dots = np.asarray(dots, np.float32)[order]
         self.ink = self.dots.sum(axis=1)
 
+    def zoom(self, picture: Picture) -> int:
+        """The side of a dot in pixels."""
+        return -(-max(picture.width, picture.height) // self.PIXELS_PER_STEP)
+
     def prepare(self, picture: Picture) -> np.ndarray:
         """One pixel per dot."""
-        return every_nth(picture, -(-max(picture.width, picture.height) // self.PIXELS_PER_STEP))
+        return every_nth(picture, self.zoom(picture))
 
     def read_lines(self, page: np.ndarray) -> list[str]:
+        return self._read_cells(page)[0]
+
+    def read_words(self, page: np.ndarray) -> list[Word]:
+        """A word's confidence is the share of its dots that agree with the glyphs read."""
+        (lines, wrong_dots), width, height = self._read_cells(page), self.CELL_WIDTH, self.CELL_HEIGHT
+        words = []
+        for row, line in enumerate(lines):
+            for word in re.finditer(r"\S+", line):
+                confidence = 1 - wrong_dots[row, word.start() : word.end()].mean() / (width * height)
+                box = word.start() * width, row * height, len(word[0]) * width, height
+                words.append(Word(row + 1, word[0], *box, confidence))
+        return words
+
+    def _read_cells(self, page: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The lines, and in how many dots each cell differs from its glyph."""
         lines, columns = page.shape[0] // self.CELL_HEIGHT, page.shape[1] // self.CELL_WIDTH
         dots = page[: lines * self.CELL_HEIGHT, : columns * self.CELL_WIDTH]
         dark = (brightness(dots) < self.DARK_BELOW).reshape(lines, self.CELL_HEIGHT, columns, self.CELL_WIDTH)
 
         # Most cells are blank. In the others, the glyph's dots and the cell's differ except where they are shared.
         nearest = np.full((lines, columns), self.ink.argmin())
+        wrong_dots = np.full((lines, columns), self.ink.min(), np.float64)
         line, column = np.nonzero(dark.any(axis=1).any(axis=2))
         cells = dark[line, :, column].reshape(len(line), self.dots.shape[1]).astype(np.float32)
-        nearest[line, column] = (self.ink - 2 * (cells @ self.dots.T)).argmin(axis=1)
-        return ["".join(symbols) for symbols in self.symbols[nearest].tolist()]
+        misfits = self.ink - 2 * (cells @ self.dots.T)
+        nearest[line, column] = misfits.argmin(axis=1)
+        wrong_dots[line, column] = misfits.min(axis=1) + cells.sum(axis=1)
+        return ["".join(symbols) for symbols in self.symbols[nearest].tolist()], wrong_dots
 
 
 class WordVectorEncoder:

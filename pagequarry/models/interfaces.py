@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from typing import Generic, Protocol, TypeVar
+from typing import Generic, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 
@@ -27,6 +27,25 @@ class Recogniser(Protocol):
         """The lines of text, in reading order, on 8-bit RGB pixels of shape (height, width, 3)."""
 
 
+class Word(NamedTuple):
+    """A word on a page: its line from 1, its text, its box from the top left, and a confidence from 0 to 1."""
+
+    line: int
+    text: str
+    x: float
+    y: float
+    width: float
+    height: float
+    confidence: float
+
+
+class WordRecogniser(Protocol):
+    """Finds the words of a page. One with its own `prepare` may tell by a method `zoom` how much that shrinks it."""
+
+    def read_words(self, page: np.ndarray) -> Sequence[Word]:
+        """The words, with boxes in pixels of the page as it was given."""
+
+
 class TokenEncoder(Protocol):
     """Gives every token of a text a vector."""
 

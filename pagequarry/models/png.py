@@ -23,7 +23,11 @@ BAND_PIXELS = 2**23
 
 
 class BrokenImage(ValueError):
-    """The content is not a complete PNG with valid checksums."""
+    """The content cannot be decoded. Its `cause` is 'truncated', 'unsupported' for a sound file, or 'corrupt'."""
+
+    def __init__(self, message: str, cause: str = "corrupt"):
+        super().__init__(message)
+        self.cause = cause
 
 
 class _File(NamedTuple):
@@ -42,30 +46,34 @@ def decode(content: bytes) -> Picture:
         for last_band in _inflate(file):
             is_only_band = len(last_band) == file.height
     except (struct.error, zlib.error, OverflowError) as error:
-        raise BrokenImage("cut off or corrupt") from error
+        raise BrokenImage("corrupt") from error
     return Picture(file.width, file.height, lambda: _pixels(file, [last_band] if is_only_band else _inflate(file)))
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
     if not content.startswith(_SIGNATURE):
         raise BrokenImage("not a PNG")
-    chunks, offset = defaultdict(bytearray), len(_SIGNATURE)
+    chunks, offset, is_sound = defaultdict(bytearray), len(_SIGNATURE), True
     while b"IEND" not in chunks:
-        length, name = struct.unpack_from(">I4s", content, offset)
-        end = offset + 8 + length
-        if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[offset + 4 : end]):
-            raise BrokenImage("bad checksum")
-        chunks[name] += content[offset + 8 : end]
+        end = offset + 8 + int.from_bytes(content[offset : offset + 4], "big")
+        if end + 4 > len(content):
+            raise BrokenImage("cut off", "truncated")
+        is_sound &= struct.unpack_from(">I", content, end)[0] == zlib.crc32(content[offset + 4 : end])
+        chunks[bytes(content[offset + 4 : offset + 8])] += content[offset + 8 : end]
         offset = end + 4
+    if not is_sound or next(iter(chunks)) != b"IHDR":
+        raise BrokenImage("bad checksum, or no header at the start")
     return chunks
 
 
 def _parse(content: bytes) -> _File:
     chunks = _chunks(content)
-    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    width, height, depth, colour, *methods, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     samples, depths = _COLOUR_TYPES.get(colour, (0, ()))
-    if any(methods) or depth not in depths or not 0 < width < 2**31 or not 0 < height < 2**31:
-        raise BrokenImage("unsupported header")
+    if any(methods) or interlace > 1 or depth not in depths or not 0 < width < 2**31 or not 0 < height < 2**31:
+        raise BrokenImage("invalid header")
+    if interlace:
+        raise BrokenImage("interlaced", "unsupported")
     palette = np.frombuffer(chunks[b"PLTE"].ljust(768, b"\0")[:768], np.uint8).reshape(256, 3)
     return _File(width, height, depth, samples, palette if colour == _PALETTE else None, chunks[b"IDAT"])
 

@@ -12,7 +12,7 @@ from pagequarry.operators.text_embedding import TextEmbedder
 from pagequarry.plans import Figures, embedding, layout, ocr, report, reports, retrieval
 from pagequarry.sources.datasets import finished_at
 from pagequarry.sources.filesystem import join
-from pagequarry.sources.images import read_image_files
+from pagequarry.sources.images import open_images
 from pagequarry.sources.reports import REPORT_TABLES, export_state
 from pagequarry.sources.tables import read_layout_pages
 
@@ -47,12 +47,13 @@ def run_all_stages(
     """Run the stages that `output` does not yet hold, up to the stage `stop_after` if one is named.
 
     A stage is skipped if its output is complete and no older than the stages it reads. Anything half-written is
-    made again. New raw inputs or models are not noticed, so they need a new `output`.
+    made again, except that OCR goes on after its last finished slice of pages. New raw inputs or models are not
+    noticed, so they need a new `output`.
     """
     if stop_after not in (None, *STAGES):
         raise InputError(f"stop_after must be one of {', '.join(STAGES)}")
     read_layout_pages(spark, pages)
-    read_image_files(spark, images)
+    open_images(spark, images)
     retrieval.check_search_inputs(spark, scans, queries, judgments)
 
     at = partial(join, output)
@@ -62,7 +63,7 @@ def run_all_stages(
         "category_stats": partial(layout.summarize_categories, spark, regions),
         "category_ratio": partial(layout.share_categories, spark, regions),
         "image_embeddings": partial(layout.embed_page_images, spark, regions, images, image_embedder=image_embedder),
-        "ocr": partial(ocr.recognise_scans, spark, scans, engine=engine, distinct=True),
+        "ocr": partial(ocr.recognise_scans, spark, scans, engine=engine, distinct=True, work=at("ocr_slices")),
         "page_embeddings": partial(embedding.embed_pages, spark, texts, text_embedder=text_embedder),
         "query_embeddings": partial(embedding.embed_queries, spark, queries, text_embedder=text_embedder),
         "results": partial(retrieval.search_pages, spark, at("query_embeddings"), at("page_embeddings")),

@@ -1,4 +1,6 @@
-"""Jobs that read scanned pages: a full OCR run, a retry of the pages that failed, and a catalogue of mixed formats."""
+"""Jobs on scanned pages: an audit, a full OCR run, a retry, text layers and a catalogue of mixed formats."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +8,23 @@ from pyspark.sql import functions as F
 from pagequarry.models import png
 from pagequarry.models.interfaces import ImageDecoder
 from pagequarry.operators.balance import tasks_for
+from pagequarry.operators.image_audit import DAMAGED, audit_images
 from pagequarry.operators.image_embedding import ImageEmbedder
-from pagequarry.operators.ocr import OcrEngine, distinct_scans, recognise_pages, scans_due
+from pagequarry.operators.ocr import OcrEngine, distinct_scans, first_origins, recognise_pages, scans_due
 from pagequarry.operators.scan_catalogue import describe_scans
+from pagequarry.operators.word_boxes import list_words, read_text_layers
 from pagequarry.plans import Figures, report
 from pagequarry.plans.storage import page_table
-from pagequarry.sources.datasets import write_measured
+from pagequarry.sources.datasets import write_datasets, write_measured, write_parquet
+from pagequarry.sources.filesystem import join
+from pagequarry.sources.images import read_image_files
+from pagequarry.sources.scratch import materialize
+from pagequarry.sources.slices import SlicedRun, input_version, run_in_slices
 from pagequarry.sources.tables import read_scans
 
+# A resumable run commits its texts after at most this many pages. A slice should keep every core busy for a while.
+SLICE_PAGES = 5_000_000
+
 
 def recognise_scans(
     spark: SparkSession,
@@ -23,13 +34,68 @@ def recognise_scans(
     distinct: bool = False,
     tasks: int | None = None,
     files: int | None = None,
+    work: str | None = None,
+    slice_pages: int = SLICE_PAGES,
 ) -> Figures:
-    """Write doc_id, text_ocr, outcome and error for every scan, or with `distinct` once for every page."""
-    pages = read_scans(spark, scans)
-    readings = recognise_pages(distinct_scans(pages) if distinct else pages, engine, tasks)
-    with_text = F.count_if(F.col("outcome") == "ok")
-    figures = write_measured(readings, output, files, pages_processed=F.count("*"), pages_with_text=with_text)
-    return report("ocr", pages_read=pages.count(), **figures)
+    """Write doc_id, text_ocr, outcome and error for every scan, or with `distinct` once for every page.
+
+    With a `work` folder the run can be resumed: started again, it reads only the slices of pages that it had not
+    finished. Changed scans start it afresh, but another engine needs another folder.
+    """
+    pages, progress = read_scans(spark, scans), {}
+    if work is None:
+        readings = recognise_pages(distinct_scans(pages) if distinct else pages, engine, tasks)
+    else:
+        chosen, kind = (first_origins(pages), "pages") if distinct else (pages, "scans")
+        run = recognise_in_slices(spark, scans, chosen, engine, join(work, kind), slice_pages, tasks)
+        readings, progress = run.results, {"slices": run.slices, "slices_resumed": run.resumed}
+    measures = {"pages_processed": F.count("*"), "pages_with_text": F.count_if(F.col("outcome") == "ok")}
+    figures = write_measured(readings, output, files, looked_up_by="doc_id", **measures)
+    return report("ocr", pages_read=pages.count(), **figures, **progress)
+
+
+def recognise_in_slices(
+    spark: SparkSession,
+    scans: str,
+    chosen: DataFrame,
+    engine: OcrEngine,
+    work: str,
+    slice_pages: int = SLICE_PAGES,
+    tasks: int | None = None,
+) -> SlicedRun:
+    """Read the scans with the `chosen` origins, except for the slices that `work` already holds for these files."""
+    recognise = partial(recognise_pages, engine=engine, tasks=tasks)
+    folder = join(work, input_version(spark, scans))
+    return run_in_slices(read_scans(spark, scans), chosen, recognise, folder, slice_pages)
+
+
+def extract_words(spark: SparkSession, scans: str, output: str, engine: OcrEngine, tasks: int | None = None) -> Figures:
+    """Write every word of every page with its line, its box in the scan's own pixels and its confidence."""
+    layers = materialize(read_text_layers(distinct_scans(read_scans(spark, scans)), engine, tasks), "text-layers")
+    pages_read, pages_processed = layers.agg(F.count("*"), F.count("words.line")).first()
+    words = write_parquet(list_words(layers), output)
+    return report("word extraction", pages_read=pages_read, pages_processed=pages_processed, words=words)
+
+
+def audit_intake(spark: SparkSession, scans: str, images: str, output: str, tasks: int | None = None) -> Figures:
+    """Write an audit of every scan and page image, and a quarantine with those that are unusable, below `output`."""
+    pages, files = read_scans(spark, scans), read_image_files(spark, images)
+    sources = {"scan": distinct_scans(pages), "file": files}
+    scanned, filed = (
+        audit_images(rows.select(F.lit(source).alias("source"), rows[0].cast("string").alias("id"), "content"), tasks)
+        for source, rows in sources.items()
+    )
+    is_unusable = F.col("status") != "ok"
+    audit = materialize(scanned.union(filed).withColumn("content", F.when(is_unusable, F.col("content"))), "audit")
+    written = write_datasets({"audit": audit.drop("content"), "quarantine": audit.where(is_unusable)}, output)
+    tallies = audit.groupBy("source", "format", "status").count().orderBy("source", "format", "status").collect()
+    return report(
+        "image audit",
+        **written,
+        unsupported=sum(row["count"] for row in tallies if row.status == "unsupported"),
+        damaged=sum(row["count"] for row in tallies if row.status in DAMAGED),
+        counts=[row.asDict() for row in tallies],
+    )
 
 
 def retry_failed_pages(spark: SparkSession, scans: str, table: str, engine: OcrEngine) -> DataFrame:

@@ -62,11 +62,15 @@ def run_search_flow(
     engine: OcrEngine,
     text_embedder: TextEmbedder,
     k: int = 10,
+    work: str | None = None,
 ) -> Figures:
-    """From scans to precision. Writes ocr, page_embeddings, query_embeddings, results and metrics below `output`."""
+    """From scans to precision. Writes ocr, page_embeddings, query_embeddings, results and metrics below `output`.
+
+    With a `work` folder, a second run reads only the scans that the first did not finish.
+    """
     check_search_inputs(spark, scans, queries, judgments)
     texts = join(output, "ocr")
-    recognised = recognise_scans(spark, scans, texts, engine, distinct=True)
+    recognised = recognise_scans(spark, scans, texts, engine, distinct=True, work=work)
     embed_texts(spark, texts, queries, output, text_embedder)
     vectors = join(output, "query_embeddings"), join(output, "page_embeddings")
     return recognised | evaluate_retrieval(spark, *vectors, judgments, output, k)
