@@ -67,14 +67,22 @@ def merge_changed_texts(texts: DataFrame, table: KeyedTable, text_embedder: Text
 
     Only pages whose model input has changed are encoded. Pages that `texts` does not mention stay as they are.
     """
-    stored, action = table.read(), F.col("action")
+    stored = table.read()
     actions = materialize(refresh_actions(stored, texts, text_embedder), "refresh-actions")
+    apply_refresh(actions, stored, table, text_embedder)
+    return actions.select("doc_id", "action")
+
+
+def apply_refresh(
+    actions: DataFrame, stored: DataFrame, table: KeyedTable, text_embedder: TextEmbedder, version: int | None = None
+) -> None:
+    """Carry out `refresh_actions` on the table whose `stored` rows they were decided by."""
+    action = F.col("action")
     encoded = text_embedder.embed(actions.where(action.isin("inserted", "updated")), "doc_id", "new_text")
     # A change beyond the model's input leaves the vector as it is, but the stored text must still follow.
     reworded = actions.where((action == "kept") & F.col("new_text").isNotNull()).join(stored, "doc_id")
     rows = encoded.unionByName(reworded.select("doc_id", F.col("new_text").alias("text_content"), "embedding"))
-    table.upsert(rows, removed=actions.where(action == "deleted"))
-    return actions.select("doc_id", action)
+    table.upsert(rows, removed=actions.where(action == "deleted"), version=version)
 
 
 def refresh_embeddings(spark: SparkSession, texts: str, table: str, text_embedder: TextEmbedder) -> DataFrame:

@@ -68,6 +68,10 @@ class KeyedTable:
         untouched = _filter_by(snapshot, changes.select(*self.keys).distinct(), self.keys, "anti")
         return untouched.unionByName(latest.where(~F.col("_removed")).select(*snapshot.columns))
 
+    def holds(self, version: int) -> bool:
+        """Whether that version has been stored completely."""
+        return any(commit.version == version for commit in self._commits())
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._commit(rows, self._next_version() if version is None else version, "snapshot")
