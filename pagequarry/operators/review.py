@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from pagequarry.frames import constants, stack
 from pagequarry.functions.text import ocr_status, query_label, split_query_label, summarize_text
-from pagequarry.operators.balance import lookup, numbered_head, store_if_large
+from pagequarry.operators.balance import lookup, lookup_in_buckets, numbered_head, store_if_large
 from pagequarry.operators.evaluation import precision_at_k
 from pagequarry.operators.relevance import flag_relevant
 
@@ -40,7 +40,7 @@ def id_matches(pattern: str) -> Column:
 
 def search_doc_ids(texts: DataFrame, pattern: str, limit: int = 5000) -> DataFrame:
     """The first ids that match a pattern, as `id_matches` defines it, with the number of all matches."""
-    matches = texts.select("doc_id").where(id_matches(pattern))
+    matches = store_if_large(texts.select("doc_id").where(id_matches(pattern)), "matching-ids")
     return numbered_head(matches, ["doc_id"], limit).withColumn("n_matches", matches.agg(F.count("*")).scalar())
 
 
@@ -72,8 +72,13 @@ def label_queries(queries: DataFrame) -> DataFrame:
     return labelled.withColumns({"parsed_id": parsed_id, "parsed_text": parsed_text})
 
 
-def enrich_hits(hits: DataFrame, queries: DataFrame, texts: DataFrame, judgments: DataFrame) -> DataFrame:
-    """Every hit with its query's text and Precision@10, its page's text and snippet, and whether it is relevant."""
+def enrich_hits(
+    hits: DataFrame, queries: DataFrame, texts: DataFrame, judgments: DataFrame, in_buckets: bool = False
+) -> DataFrame:
+    """Every hit with its query's text and Precision@10, its page's text and snippet, and whether it is relevant.
+
+    Texts that are stored `in_buckets` by doc_id are not shuffled.
+    """
     found = texts.join(store_if_large(hits.select("doc_id").distinct(), "hit-pages"), "doc_id", "left_semi")
     pages = found.select("doc_id", "text_ocr", summarize_text(F.col("text_ocr")).alias("snippet"))
     questions = queries.join(precision_at_k(hits, judgments), "query_id", "full")
@@ -81,6 +86,9 @@ def enrich_hits(hits: DataFrame, queries: DataFrame, texts: DataFrame, judgments
     enriched = flag_relevant(hits, judgments, long_lists=True)
     enriched = lookup(enriched, questions, ["query_id"], counted_in=hits, bounded_by=stack([queries, hits]))
     # The page texts come last, so that they are never shuffled once per hit.
-    enriched = lookup(enriched, pages, ["doc_id"], counted_in=hits)
+    if in_buckets:
+        enriched = lookup_in_buckets(enriched, pages, "doc_id", counted_in=hits)
+    else:
+        enriched = lookup(enriched, pages, ["doc_id"], counted_in=hits)
     added = ["query_text", "text_ocr", "snippet", "is_relevant", "precision_at_10"]
     return enriched.fillna({"snippet": ""}).select("query_id", "rank", "doc_id", "similarity", *added)

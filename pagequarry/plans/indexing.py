@@ -62,7 +62,7 @@ def index_pages(
 
 def read_index(spark: SparkSession, index: str) -> tuple[VectorIndex, Probes]:
     """Open an index. One whose rebuild was interrupted is refused, since its three datasets would not agree."""
-    pages, cells, shards = _finished_parts(spark, index, "pages", "cells", "shards")
+    pages, cells, shards = finished_parts(spark, index, "pages", "cells", "shards")
     top = read_columns(spark, shards, "shard", "centre", "size", "shard_probes", "probes").toArrow().sort_by("shard")
     opened = VectorIndex(
         to_matrix(top["centre"]),
@@ -108,7 +108,7 @@ def index_page_tokens(spark: SparkSession, texts: str, token_vectors: str, index
 
 def read_token_index(spark: SparkSession, index: str) -> TokenIndex:
     """Open a token-level index. One whose rebuild was interrupted is refused."""
-    vocabulary, postings, pages, copies = _finished_parts(spark, index, *TokenIndex._fields)
+    vocabulary, postings, pages, copies = finished_parts(spark, index, *TokenIndex._fields)
     return TokenIndex(
         read_columns(spark, vocabulary, "word", "token", "weights", "n_pages"),
         read_columns(spark, postings, "token", "doc_id"),
@@ -125,7 +125,7 @@ def search_page_tokens(
     return report("late-interaction search", hits=write_parquet(hits.withColumnRenamed("score", "similarity"), output))
 
 
-def _finished_parts(spark: SparkSession, index: str, *names: str) -> list[str]:
+def finished_parts(spark: SparkSession, index: str, *names: str) -> list[str]:
     """The paths of an index's datasets, which must have been completed in the given order."""
     paths = [join(index, name) for name in names]
     times = [finished_at(spark, path) for path in paths]

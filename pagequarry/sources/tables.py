@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from pagequarry.errors import InputError
+from pagequarry.sources.page_store import is_page_store, read_page_store
 
 REGION_FIELDS = ("bbox", "category_id", "area", "iscrowd")
 
@@ -63,7 +64,9 @@ def read_scans(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_page_texts(spark: SparkSession, path: str) -> DataFrame:
-    """OCR output: doc_id, text_ocr."""
+    """OCR output, as a dataset or a page store: doc_id, text_ocr."""
+    if is_page_store(spark, path):
+        return read_page_store(spark, path).select("doc_id", "text_ocr")
     return read_columns(spark, path, "doc_id", "text_ocr")
 
 
