@@ -15,7 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagequarry import model_choices
 from pagequarry.errors import InputError, OutputError
-from pagequarry.plans import embedding, full_run, indexing, layout, learning, ocr, reports, retrieval, storage
+from pagequarry.plans import (
+    browsing,
+    collection,
+    embedding,
+    full_run,
+    indexing,
+    layout,
+    learning,
+    ocr,
+    reports,
+    retrieval,
+    storage,
+)
 from pagequarry.queries import named_queries
 from pagequarry.session import build_session
 from pagequarry.sources.datasets import write_parquet
@@ -31,11 +43,14 @@ JOBS = (
     layout.embed_page_images,
     layout.embed_regions,
     layout.detect_regions,
+    layout.mask_pages,
     layout.validate_annotations,
     layout.upsert_regions,
     layout.export_regions,
     layout.run_layout_flow,
+    ocr.audit_intake,
     ocr.recognise_scans,
+    ocr.extract_words,
     ocr.retry_failed_pages,
     ocr.catalogue_scans,
     embedding.embed_pages,
@@ -69,6 +84,14 @@ JOBS = (
     reports.search_report_ids,
     reports.search_report_pages,
     reports.show_report_hits,
+    browsing.store_pages,
+    browsing.find_page_ids,
+    browsing.show_pages,
+    browsing.enrich_results,
+    browsing.highlight_results,
+    collection.build_collection,
+    collection.update_collection,
+    collection.show_update,
     storage.import_pages,
     storage.export_table,
     storage.list_superseded,

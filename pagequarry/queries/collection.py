@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pagequarry.operators.ocr import OcrEngine, glyph_engine
 from pagequarry.operators.text_embedding import TextEmbedder, word_vector_embedder
 from pagequarry.operators.vectors import usable_vectors
+from pagequarry.plans.browsing import store_pages
 from pagequarry.sources import tables
 from pagequarry.sources.filesystem import join
 from pagequarry.sources.images import read_image_files
 from pagequarry.sources.reports import read_report_files
+from pagequarry.sources.scratch import scratch_folder
 
 # The length that stored vectors are expected to have, unless a query is told otherwise.
 DIMENSIONS = 64
@@ -41,6 +43,12 @@ class Collection:
     def page_texts(self) -> DataFrame:
         return tables.read_page_texts(self.spark, self.path("page_texts"))
 
+    def page_store(self) -> str:
+        """Lay the page texts out for browsing, in a folder that lasts as long as the application."""
+        folder = scratch_folder(self.spark, "page-store")
+        store_pages(self.spark, self.path("page_texts"), folder)
+        return folder
+
     def search_queries(self) -> DataFrame:
         return tables.read_search_queries(self.spark, self.path("search_queries"))
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pagequarry.frames import count_by, stack
 from pagequarry.operators import review
+from pagequarry.operators.highlights import PASSAGE_CHARS
 from pagequarry.operators.image_embedding import ImageEmbedder
 from pagequarry.operators.reports import drill_down, leading_metrics, overview, precision_distribution, report_hits
-from pagequarry.plans import full_run, reports
+from pagequarry.plans import browsing, full_run, reports
 from pagequarry.plans.retrieval import score_results
 from pagequarry.queries.collection import Collection, pages_and_queries
 from pagequarry.sources.filesystem import join
@@ -25,17 +26,15 @@ def report_export_job(spark: SparkSession, data_dir: str, rows: int = reports.EX
 
 def viewer_file_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole stored run as four plain CSV files, and read every record back, the hits with their places."""
-    inputs = Collection(spark, data_dir).paths("run_hits", "page_texts", "search_queries", "judgments")
-    folder = join(scratch_folder(spark, "viewer-files"), "report")
-    reports.publish_run(spark, *inputs, folder)
-    files = {
-        name: reports.read_exported(spark, folder, name).withColumn("file_name", F.lit(table.file_name))
-        for name, table in REPORT_TABLES.items()
-    }
-    # A file that may have line breaks within quotes is never split, so its records get consecutive ids.
-    files["results"] = files["results"].withColumn("position", F.monotonically_increasing_id() + 1)
+    records = reports.read_published(spark, _published_run(spark, data_dir))
+    position = F.when(F.col("file_name") == REPORT_TABLES["results"].file_name, F.col("record")).alias("position")
     hit = ["query_id", "doc_id", "rank", "similarity"]
-    return stack(files.values()).select("file_name", "position", *hit, "query_text", "text_ocr", "precision_at_10")
+    return records.select("file_name", position, *hit, "query_text", "text_ocr", "precision_at_10")
+
+
+def published_run_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole stored run as plain files, and load its hits with their texts from disk as a viewer would."""
+    return report_hits(reports.load_reports(spark, _published_run(spark, data_dir))).drop("folder")
 
 
 def exported_run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,20 @@ def enriched_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bucketed_hit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same drill-down table from a page store, whose texts stay in their buckets however many hits there are."""
+    collection = Collection(spark, data_dir)
+    texts = join(collection.page_store(), "texts")
+    hits, queries, judgments = collection.paths("run_hits", "search_queries", "judgments")
+    return browsing.enrich_results(spark, hits, queries, texts, judgments)
+
+
+def hit_passage_highlights(spark: SparkSession, data_dir: str, chars: int = PASSAGE_CHARS) -> DataFrame:
+    """For every stored hit, the passage of its page with most of the query's words, and the places to highlight."""
+    inputs = Collection(spark, data_dir).paths("run_hits", "search_queries", "page_texts")
+    return browsing.highlight_results(spark, *inputs, chars)
+
+
 def full_run_with_restart(spark: SparkSession, data_dir: str, pause_after: str = "ocr") -> DataFrame:
     """Run all stages in two sittings, the second resuming the first, and count the rows of each written dataset."""
     collection, output = Collection(spark, data_dir), scratch_folder(spark, "full-run")
@@ -117,6 +130,13 @@ def full_run_with_restart(spark: SparkSession, data_dir: str, pause_after: str =
     return count_by(rows, "dataset", datasets, "n_rows")
 
 
+def _published_run(spark: SparkSession, data_dir: str) -> str:
+    inputs = Collection(spark, data_dir).paths("run_hits", "page_texts", "search_queries", "judgments")
+    folder = join(scratch_folder(spark, "viewer-files"), "report")
+    reports.publish_run(spark, *inputs, folder)
+    return folder
+
+
 def _exported_run(spark: SparkSession, data_dir: str, rows: int | None) -> str:
     collection, output = Collection(spark, data_dir), scratch_folder(spark, "export")
     metrics, folder = join(output, "metrics"), join(output, "report")

@@ -70,3 +70,42 @@ SELECT query_id, rank, doc_id, similarity, text AS query_text, text_ocr, {SNIPPE
 FROM flagged_hits LEFT JOIN precisions USING (query_id) LEFT JOIN page_texts USING (doc_id)
 LEFT JOIN search_queries ON id = query_id
 """
+
+PUBLISHED_HITS = f"""
+WITH {RELEVANCE}
+SELECT nullif(query_id, '') AS query_id, nullif(doc_id, '') AS doc_id,
+       if(isfinite(similarity), similarity::VARCHAR::DOUBLE, NULL) AS similarity, rank,
+       if(query_id <> '', nullif(text, ''), NULL) AS query_text,
+       if(doc_id <> '', nullif(text_ocr, ''), NULL) AS text_ocr,
+       if(query_id <> '', precision_at_10, NULL) AS precision_at_10
+FROM run_hits LEFT JOIN precisions USING (query_id) LEFT JOIN page_texts USING (doc_id)
+LEFT JOIN search_queries ON id = query_id
+"""
+
+BEST_PASSAGES = """
+WITH pieces AS (
+        SELECT doc_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS number
+        FROM (SELECT doc_id, regexp_extract_all(text_ocr, '[A-Za-z0-9]+|[^A-Za-z0-9]+') AS parts FROM page_texts)),
+    tokens AS (
+        SELECT doc_id, lower(piece) AS term,
+               1 + sum(length(piece)) OVER (PARTITION BY doc_id ORDER BY number) AS beyond,
+               (beyond - length(piece))::INT AS start
+        FROM pieces QUALIFY regexp_matches(piece, '[A-Za-z0-9]')),
+    asked AS (
+        SELECT DISTINCT id AS query_id, lower(unnest(regexp_extract_all(text, '[A-Za-z0-9]+'))) AS term
+        FROM search_queries),
+    matches AS (SELECT * FROM run_hits JOIN asked USING (query_id) JOIN tokens USING (doc_id, term)),
+    windows AS (
+        SELECT a.query_id, a.rank, a.start, count(DISTINCT b.term)::INT AS n_terms,
+               list(b.start - a.start + 1 ORDER BY b.start) FILTER (b.start IS NOT NULL) AS highlights
+        FROM matches a LEFT JOIN matches b
+          ON a.query_id = b.query_id AND a.rank = b.rank AND b.start >= a.start AND b.beyond <= a.start + 350
+        GROUP BY ALL),
+    best AS (
+        SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY query_id, rank ORDER BY n_terms DESC, start) = 1)
+SELECT query_id, rank, doc_id, substr(text_ocr, coalesce(start, 1), 350) AS passage,
+       if(text_ocr IS NULL, NULL, coalesce(start, 1)) AS passage_start,
+       if(text_ocr IS NULL, NULL, coalesce(n_terms, 0)) AS n_terms,
+       if(text_ocr IS NULL, NULL, coalesce(highlights, [])) AS highlights
+FROM run_hits LEFT JOIN page_texts USING (doc_id) LEFT JOIN best USING (query_id, rank)
+"""

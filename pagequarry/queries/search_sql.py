@@ -88,3 +88,12 @@ SELECT query_id, {BY_SIMILARITY}::INT AS rank, doc_id, similarity
 FROM (SELECT query_id, doc_id, {SIMILARITY} AS similarity FROM moved q, usable_pages p WHERE iteration = 2)
 QUALIFY rank <= 10
 """
+
+NEAREST_OTHER_PAGES = f"""
+WITH {USABLE_VECTORS},
+    scores AS (
+        SELECT q.doc_id AS query_id, p.doc_id, {SIMILARITY} AS similarity
+        FROM usable_pages q JOIN usable_pages p ON q.doc_id <> p.doc_id),
+    ranking AS (SELECT *, {BY_SIMILARITY}::INT AS rank FROM scores)
+SELECT query_id AS doc_id, rank, ranking.doc_id AS related_id, similarity FROM ranking WHERE rank <= 5
+"""

@@ -12,7 +12,7 @@ from pagequarry.models import png
 from pagequarry.models.interfaces import ImageDecoder
 from pagequarry.operators import review
 from pagequarry.operators.balance import spread
-from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, measure_scans
+from pagequarry.operators.ocr import OcrEngine, confirm_texts, count_outcomes, first_origins, measure_scans
 from pagequarry.operators.text_embedding import (
     HashingEmbedder,
     TextEmbedder,
@@ -21,12 +21,27 @@ from pagequarry.operators.text_embedding import (
     unknown_tokens,
     word_vector_embedder,
 )
-from pagequarry.plans import embedding, ocr, storage
+from pagequarry.plans import browsing, embedding, ocr, storage
 from pagequarry.queries.collection import DIMENSIONS, Collection, pages_and_queries
 from pagequarry.sources.filesystem import join
+from pagequarry.sources.row_lists import pick_rows
 from pagequarry.sources.scratch import scratch_folder
 
 
+def image_intake_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored format and status of every scan and page image, with unsupported files apart from damaged ones."""
+    output = scratch_folder(spark, "image-audit")
+    ocr.audit_intake(spark, *Collection(spark, data_dir).paths("scans", "image_files"), output)
+    return spark.read.parquet(join(output, "audit"))
+
+
+def distinct_scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of one scan per page, picked where it lies, to compare deliveries with each other."""
+    scans = Collection(spark, data_dir).scans()
+    measures = F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
+    return pick_rows(scans, first_origins(scans)).select("doc_id", *measures)
+
+
 def scan_size_gate(spark: SparkSession, data_dir: str, decoder: ImageDecoder = png.decode) -> DataFrame:
     """Each scan's size, whether it is large enough for OCR, and what it would be scaled down to."""
     return measure_scans(Collection(spark, data_dir).scans(), decode=decoder)
@@ -37,6 +52,24 @@ def page_ocr_job(spark: SparkSession, data_dir: str, engine: OcrEngine | None =
     return _stored_readings(spark, data_dir, engine).select("doc_id", "text_ocr")
 
 
+def resumable_ocr_job(
+    spark: SparkSession, data_dir: str, engine: OcrEngine | None = None, slices: int = 3
+) -> DataFrame:
+    """The stored text and outcome of every page, from a run that commits slice by slice and so can be resumed."""
+    collection, folder = Collection(spark, data_dir), scratch_folder(spark, "sliced-ocr")
+    output, engine = join(folder, "ocr"), engine or collection.ocr_engine()
+    slicing = {"work": join(folder, "slices"), "slice_pages": 1 + collection.scans().count() // slices}
+    ocr.recognise_scans(spark, collection.path("scans"), output, engine, distinct=True, **slicing)
+    return spark.read.parquet(output).drop("error")
+
+
+def word_box_extraction_job(spark: SparkSession, data_dir: str, engine: OcrEngine | None = None) -> DataFrame:
+    """The stored words of every page with their boxes and confidence, from the built-in recogniser by default."""
+    collection, output = Collection(spark, data_dir), scratch_folder(spark, "words")
+    ocr.extract_words(spark, collection.path("scans"), output, engine or collection.ocr_engine())
+    return spark.read.parquet(output)
+
+
 def ocr_outcome_counts(spark: SparkSession, data_dir: str, engine: OcrEngine | None = None) -> DataFrame:
     """How many scans gave text and why the others did not, counted from the stored result of an OCR run."""
     return count_outcomes(_stored_readings(spark, data_dir, engine))
@@ -85,6 +118,20 @@ def page_text_lookup(
     return review.look_up_pages(Collection(spark, data_dir).page_texts(), doc_ids)
 
 
+def indexed_id_search(
+    spark: SparkSession, data_dir: str, pattern: str = " (report|ÉTUDE).[1-9] ", limit: int = 5000
+) -> DataFrame:
+    """The id search through a page store's trigram index, which reads few ids if the pattern is selective."""
+    return browsing.find_page_ids(spark, Collection(spark, data_dir).page_store(), pattern, limit)
+
+
+def stored_page_lookup(
+    spark: SparkSession, data_dir: str, doc_ids: Sequence[str] = ("cover-0-p1", "COVER-0-P1", "memo-0-p0")
+) -> DataFrame:
+    """The page lookup in a page store, whose buckets and Bloom filters leave about one row group to read per id."""
+    return browsing.show_pages(spark, join(Collection(spark, data_dir).page_store(), "texts"), doc_ids)
+
+
 def embedding_text_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the encoder is given of each page and query, and how much its limits cut off."""
     collection = Collection(spark, data_dir)

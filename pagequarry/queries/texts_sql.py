@@ -87,3 +87,7 @@ SELECT token, count(DISTINCT id) FILTER (kind = 'page') AS n_pages,
 FROM (SELECT kind, id, lower(unnest(regexp_extract_all(text_ocr, '[A-Za-z0-9]+'))) AS token FROM texts)
 ANTI JOIN token_vectors USING (token) GROUP BY token
 """
+
+SCAN_DIGESTS = """
+SELECT DISTINCT id AS doc_id, octet_length(image.bytes) AS n_bytes, sha256(image.bytes) AS sha256 FROM scans
+"""
