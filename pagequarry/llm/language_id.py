@@ -5,109 +5,111 @@ the reference's length in bits, so phrases times that logarithm, per byte, estim
 a language for having a longer reference. The language that needs the fewest bits wins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
-from pagequarry.llm.batches import bytes_of, ranges
-from pagequarry.llm.documents import map_texts
+from pagequarry.llm.batches import bytes_of
+from pagequarry.llm.documents import map_batches, map_texts
 from pagequarry.llm.suffix_automaton import SuffixAutomaton
-from pagequarry.models.interfaces import once_per_worker
 from pagequarry.operators.balance import top_per_group
+from pagequarry.sources import filesystem
+from pagequarry.sources.scratch import scratch_folder
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-# A language's reference is so many passages of so many characters. Its automaton then takes 5 to 10 MB.
-SAMPLE_PASSAGES = 128
-PASSAGE_CHARS = 250
-# A long text is parsed in stretches of this many bytes side by side. A phrase ends with its stretch, in all languages.
-STRETCH_BYTES = 1000
+# A language's reference is so many whole texts.
+SAMPLE_ROWS = 128
 
 # Up to this rank, Spark cuts each language's rows in every task before it brings them together.
-_MAX_PASSAGES = 1000
+_PRECUT_ROWS = 1000
+_ARRAYS = {"classes": np.uint8, "cells": np.uint64, "targets": np.uint32}
 # ASCII digits, punctuation and white space say little about a language, and all read as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
 class LanguageModel:
-    """A reference text for each language."""
+    """A suffix automaton for each row of lang and text, its reference.
 
-    def __init__(self, references: Mapping[str, str]):
-        self.references = dict(sorted(references.items()))
-        self.parser = once_per_worker(partial(CrossParser, self.references))
+    Tasks build the automata, and Spark hands their files to the executors. A parse reads one at a time, so its memory
+    does not grow with the number of languages.
+    """
+
+    def __init__(self, references: DataFrame):
+        spark = references.sparkSession
+        folder = scratch_folder(spark, "language-model")
+        schema = "lang string, n_bytes long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
+        automata = map_batches(references.select(F.col("lang").cast("string"), "text"), _build_automata, schema)
+        automata.write.option("maxRecordsPerFile", 1).parquet(folder, "append", compression="uncompressed")
+        self.references = spark.read.schema(schema).parquet(folder).select("lang", "n_bytes")
+        self.files = []
+        for path in filesystem.find(spark, folder, "part-*"):
+            spark.sparkContext.addFile(path)
+            self.files.append(path.rpartition("/")[2])
 
     def identify(self) -> Column:
         """For each whole `text`: its `lang`, that language's probability as `score`, and its `bits_per_byte`.
 
         A text that is null or has no letter is 'und' with a score of 0, as is every text if no language is known.
-        A tie goes to the language whose name sorts first. Nothing but the text matters.
+        A tie goes to the language whose name sorts first. Nothing but the text matters, so repeated rows get equal
+        answers. The score compares only the known languages; many bits per byte show that a text is in none of them.
         """
-        parser = self.parser
-        return map_texts(lambda texts: parser().identify(texts), "lang string, score double, bits_per_byte double")
+        return map_texts(partial(_identify, self.files), "lang string, score double, bits_per_byte double")
 
 
-def learn_languages(documents: DataFrame, passages: int = SAMPLE_PASSAGES) -> LanguageModel:
-    """Take each `lang`'s reference from a sample of at most `passages` of its documents, chosen by hash.
+def learn_languages(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """Take as each `lang`'s reference the whole texts of at most `sample_rows` of its documents, chosen by hash.
 
-    The sampled documents give distinct passages in turn, from anywhere in their texts, until there are `passages` of
-    them. Rows without a language or without a letter teach nothing, and other columns than doc_id are ignored.
+    A repeated text counts once. Rows without a language or without a letter teach nothing, so an empty table gives a
+    model that knows no language. Other columns than doc_id are ignored.
     """
-    if not 0 < passages <= _MAX_PASSAGES:
-        raise InputError(f"a reference must have between 1 and {_MAX_PASSAGES} passages")
+    if sample_rows < 1:
+        raise InputError("a reference must have at least one text")
     labelled = documents.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sampled = top_per_group(labelled, ["lang"], ["draw"], passages)
-
-    n_passages = F.ceil(F.length("text") / PASSAGE_CHARS)
-    turns = sampled.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(n_passages, F.lit(passages)) - 1)))
-    start = (F.pmod("draw", n_passages) + F.col("turn")) % n_passages * PASSAGE_CHARS
-    offered = turns.groupBy("lang", F.substring("text", (start + 1).cast("int"), PASSAGE_CHARS).alias("passage"))
-    distinct = offered.agg(F.min("turn").alias("turn"))
-    chosen = top_per_group(distinct, ["lang"], ["turn", F.xxhash64("passage")], passages)
-    references = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
-    references = dict(references.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(references) > MAX_LANGUAGES:
-        raise InputError(f"the documents are labelled with more than {MAX_LANGUAGES} languages")
-    return LanguageModel(references)
-
-
-class CrossParser:
-    """The suffix automata of all languages, for texts that are at hand."""
-
-    def __init__(self, references: Mapping[str, str]):
-        self.names = pa.array([*references, UNDETERMINED])
-        data, offsets = fold(pa.array(references.values(), pa.string()))
-        self.automata = [SuffixAutomaton(reference.tobytes()) for reference in np.split(data, offsets)[1:-1]]
-        self.bits_per_phrase = np.log2(np.diff(offsets) + 256)
-
-    def count_phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How many phrases each language, by row, needs for each folded text, by column."""
-        n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        text = np.repeat(np.arange(len(n_stretches)), n_stretches)
-        starts = offsets[text] + ranges(n_stretches) * STRETCH_BYTES
-        lengths = np.minimum(offsets[text + 1] - starts, STRETCH_BYTES)
-        counts = np.zeros((len(self.automata), len(n_stretches)))
-        for row, automaton in zip(counts, self.automata):
-            np.add.at(row, text, automaton.count_phrases(data, starts, lengths))
-        return counts
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        data, offsets = fold(texts)
-        best, score, entropy = np.full(len(texts), len(self.automata)), np.zeros(len(texts)), np.zeros(len(texts))
-        is_known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(self.automata)
-        if is_known.any():
-            bits = self.count_phrases(data, offsets)[:, is_known] * self.bits_per_phrase[:, None]
-            best[is_known] = bits.argmin(axis=0)
-            score[is_known] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-            entropy[is_known] = bits.min(axis=0) / np.diff(offsets)[is_known]
-        fields = [self.names.take(best), pa.array(score), pa.array(entropy, mask=~is_known)]
-        return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte"])
+    if sample_rows > _PRECUT_ROWS:
+        salted = labelled.withColumn("salt", F.pmod("draw", F.lit(_PRECUT_ROWS)))
+        labelled = top_per_group(salted, ["lang", "salt"], ["draw"], sample_rows)
+    sampled = top_per_group(labelled, ["lang"], ["draw"], sample_rows).groupBy("lang")
+    references = sampled.agg(F.array_join(F.sort_array(F.collect_set("text")), " ").alias("text"))
+    return LanguageModel(references.repartition(documents.sparkSession.sparkContext.defaultParallelism))
+
+
+def _build_automata(references: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for row, lang in enumerate(references["lang"].to_pylist()):
+        reference = fold(references["text"][row : row + 1])[0].tobytes()
+        arrays = {name: [values.tobytes()] for name, values in SuffixAutomaton.of(reference)._asdict().items()}
+        yield pa.record_batch({"lang": [lang], "n_bytes": [len(reference)], **arrays})
+
+
+def _read_automata(files: Iterable[str]) -> Iterator[tuple[str, int, SuffixAutomaton]]:
+    for name in files:
+        for row in pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False).to_pylist():
+            arrays = (np.frombuffer(row[name], kind) for name, kind in _ARRAYS.items())
+            yield row["lang"], row["n_bytes"], SuffixAutomaton(*arrays)
+
+
+def _identify(files: Iterable[str], texts: pa.Array) -> pa.Array:
+    data, offsets = fold(texts)
+    known = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False))
+    names, fewest = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), np.inf)
+    lengths, evidence, score = np.diff(offsets), np.full(len(known), -np.inf), np.zeros(len(texts))
+    for name, n_bytes, automaton in _read_automata(files):
+        bits = automaton.count_phrases(data, offsets[known], lengths[known]) * np.log2(n_bytes + 256)
+        wins = (bits < fewest[known]) | ((bits == fewest[known]) & (names[known] > name))
+        names[known[wins]], fewest[known[wins]] = name, bits[wins]
+        evidence = np.logaddexp2(evidence, -bits)
+        score[known] = np.exp2(-fewest[known] - evidence).round(9)
+    entropy = pa.array(fewest / np.maximum(lengths, 1), mask=np.isinf(fewest))
+    fields = [pa.array(names, pa.string()), pa.array(score), entropy]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte"])
 
 
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

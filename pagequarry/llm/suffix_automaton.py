@@ -1,66 +1,154 @@
 """The suffix automaton of a reference text (Blumer et al., 1985), set up to parse many other texts side by side."""
 
+from array import array
+from typing import NamedTuple
+
 import numpy as np
 
+from pagequarry.llm.batches import ranges
+
+# A long text is parsed in stretches of this many bytes side by side, which are then joined. It changes no count.
+STRETCH_BYTES = 1000
+
+# The state without transitions, in which any byte opens a phrase, and the state of the empty string.
+_BETWEEN_PHRASES, _ROOT = 0, 1
 
-class SuffixAutomaton:
+
+class SuffixAutomaton(NamedTuple):
     """Cuts texts greedily into phrases: each the longest substring of the reference that fits, or one unknown byte.
 
-    The automaton accepts exactly the substrings of the reference. Where it has no transition a new phrase begins, so
-    that gap is filled with a transition to a copy of the state that the byte leads to from the root. The copies have
-    the lowest numbers, which makes a step one table lookup and the end of a phrase one comparison.
+    Bytes fall into `classes`, of which 0 stands for all that the reference lacks. A state is the place of its first
+    cell, and has one for every 32 classes. The low half of a cell tells which of them have a transition, and the high
+    half where their `targets` follow. The first targets, one per class, are where a new phrase stands after one byte.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
-        # Class 0 stands for every byte that the reference lacks.
-        self.n_classes = len(alphabet) + 1
-        self.classes = np.zeros(256, np.min_scalar_type(len(alphabet)))
-        self.classes[alphabet] = np.arange(1, self.n_classes)
-        states = _transitions(self.classes[list(reference)].tolist())
-        rows = [{}, *(states[states[0][symbol]] for symbol in range(1, self.n_classes)), *states]
-        table = np.tile(np.arange(self.n_classes, dtype=np.min_scalar_type(len(rows))), (len(rows), 1))
-        for row, arcs in zip(table, rows):
-            for symbol, target in arcs.items():
-                row[symbol] = self.n_classes + target
-        self.table = table.ravel()
+    classes: np.ndarray
+    cells: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, reference: bytes) -> "SuffixAutomaton":
+        """The automaton that accepts exactly the substrings of `reference`, in about 30 bytes for each of its own."""
+        alphabet, classes = sorted(set(reference)), np.zeros(256, np.uint8)
+        classes[alphabet] = np.arange(1, len(alphabet) + 1)
+        n_states, source, label, target = _transitions(reference.translate(classes))
+        width = len(alphabet) // 32 + 1
+        cell, target = source * width + (label >> 5), target * width
+        restarts = np.zeros(len(alphabet) + 1, np.uint32)
+        restarts[label[source == _ROOT]] = target[source == _ROOT]
+        cells = np.zeros(n_states * width, np.uint64)
+        np.add.at(cells, cell, np.uint64(1) << (label & 31))
+        sizes = np.bitwise_count(cells)
+        cells |= (sizes.cumsum(dtype=np.uint64) - sizes + len(alphabet)) << 32
+        return cls(classes, cells, np.concatenate([restarts, target[np.lexsort((label, source))]]))
 
     def count_phrases(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The number of phrases in each stretch of the bytes. All stretches advance together, one byte per step."""
-        longest_first = np.argsort(-lengths, kind="stable")
-        symbols, starts = self.classes[data], starts[longest_first]
-        unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        states, counts = np.zeros(len(starts), self.table.dtype), np.zeros(len(starts), np.int32)
-        for step, active in enumerate(unfinished.tolist()):
-            cells = np.multiply(states[:active], self.n_classes, dtype=np.intp)
-            cells += symbols[step:].take(starts[:active])
-            states = self.table.take(cells)
-            counts[:active] += states < self.n_classes
-        return counts[np.argsort(longest_first)]
-
-
-def _transitions(symbols: list[int]) -> list[dict[int, int]]:
-    """Each state's transitions, by the online construction, which splits a state when a repeat ends inside it."""
-    arcs, link, longest = [{}], [-1], [0]
-    last = 0
+        """The number of phrases in each of the texts that lie in `data`."""
+        symbols, n_stretches = self.classes[data], -(-lengths // STRETCH_BYTES)
+        text = np.repeat(np.arange(len(starts)), n_stretches)
+        begins = starts[text] + ranges(n_stretches) * STRETCH_BYTES
+        ends = np.minimum(begins + STRETCH_BYTES, (starts + lengths)[text])
+        counts, exits = self._parse_apart(symbols, begins, ends)
+
+        entries, continues = np.roll(exits, 1), np.append(begins > starts[text], False)
+        for stretch in self._rejoin(symbols, begins, ends, np.flatnonzero(continues), counts, exits):
+            # This stretch ended in another state than was assumed, so those after it are redone until one agrees.
+            while continues[stretch := stretch + 1] and entries[stretch] != exits[stretch - 1]:
+                entries[stretch] = exits[stretch - 1]
+                own = symbols[begins[stretch] : ends[stretch]].tobytes()
+                counts[stretch], exits[stretch] = self._parse_one(own, int(entries[stretch]))
+        return np.bincount(text, counts, len(starts)).astype(np.int64)
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and which of the symbols open a phrase."""
+        cells = self.cells.take(states + (symbols >> 5))
+        so_far = cells << (63 - (symbols & 31))
+        opens = so_far.view(np.int64) >= 0
+        places = (cells >> 32).view(np.int64) + np.bitwise_count(so_far)
+        return self.targets.take(np.where(opens, symbols, places)), opens
+
+    def _parse_apart(self, symbols: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each stretch's phrases and last state, as if it began with a phrase. All advance together."""
+        longest_first = np.argsort(begins - ends, kind="stable")
+        begins, lengths = begins[longest_first], (ends - begins)[longest_first]
+        states, counts = np.full(len(begins), _BETWEEN_PHRASES, np.uint32), np.zeros(len(begins), np.int32)
+        for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
+            states[:active], opens = self._step(states[:active], symbols[step:].take(begins[:active]))
+            counts[:active] += opens
+        restore = np.argsort(longest_first)
+        return counts[restore], states[restore]
+
+    def _rejoin(self, symbols, begins, ends, stretches, counts, exits) -> list[int]:
+        """Correct each stretch by going on from the one before it until both parses are in one state, as most soon are.
+
+        Returns those in which they never were, in order.
+        """
+        places, actual, unsettled = begins[stretches], exits[stretches - 1], []
+        assumed = np.full_like(actual, _BETWEEN_PHRASES)
+        while len(stretches):
+            (actual, opens), (assumed, opened) = (self._step(states, symbols[places]) for states in (actual, assumed))
+            counts[stretches] += opens.astype(np.int32) - opened
+            places = places + 1
+            differ, has_ended = actual != assumed, places == ends[stretches]
+            exits[stretches[has_ended]] = actual[has_ended]
+            unsettled += stretches[differ & has_ended].tolist()
+            going = differ & ~has_ended
+            stretches, places, actual, assumed = stretches[going], places[going], actual[going], assumed[going]
+        return sorted(unsettled)
+
+    def _parse_one(self, symbols: bytes, state: int) -> tuple[int, int]:
+        cells, targets, count = self.cells.item, self.targets.item, 0
+        for symbol in symbols:
+            cell, bit = cells(state + (symbol >> 5)), 1 << (symbol & 31)
+            if cell & bit:
+                state = targets((cell >> 32) + (cell & (2 * bit - 1)).bit_count())
+            else:
+                state, count = targets(symbol), count + 1
+        return count, state
+
+
+def _transitions(symbols: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of states, and the source, label and target of every transition, by the online construction.
+
+    A state's transitions lie side by side in flat arrays, and move to twice the room whenever theirs is full.
+    """
+    first, degree, link, longest = (array("I", [0, 0]) for _ in range(4))
+    labels, targets = bytearray(), array("I")
+
+    def copy_arcs(state: int) -> int:
+        start, size = first[state], degree[state]
+        spare = (1 << size.bit_length()) - size
+        labels.extend(labels[start : start + size] + bytes(spare))
+        targets.extend(targets[start : start + size] + array("I", bytes(4 * spare)))
+        return len(labels) - size - spare
+
+    def add_state(length: int, like: int = _BETWEEN_PHRASES) -> int:
+        first.append(like and copy_arcs(like))
+        degree.append(degree[like])
+        link.append(link[like] or _ROOT)
+        longest.append(length)
+        return len(first) - 1
+
+    def arc_of(state: int) -> int:
+        return labels.find(symbol, first[state], first[state] + degree[state])
+
+    last = _ROOT
     for symbol in symbols:
-        state, last = last, len(arcs)
-        arcs.append({})
-        link.append(0)
-        longest.append(longest[state] + 1)
-        while state >= 0 and symbol not in arcs[state]:
-            arcs[state][symbol] = last
+        state, last = last, add_state(longest[last] + 1)
+        while state and (arc := arc_of(state)) < 0:
+            if not degree[state] & (degree[state] - 1):
+                first[state] = copy_arcs(state)
+            labels[first[state] + degree[state]], targets[first[state] + degree[state]] = symbol, last
+            degree[state] += 1
             state = link[state]
-        if state < 0:
+        if not state:
             continue
-        link[last] = known = arcs[state][symbol]
+        link[last] = known = targets[arc]
+        # A state is split when a repeat ends inside it.
         if longest[known] > longest[state] + 1:
-            clone = len(arcs)
-            arcs.append(dict(arcs[known]))
-            link.append(link[known])
-            longest.append(longest[state] + 1)
-            link[last] = link[known] = clone
-            while state >= 0 and arcs[state][symbol] == known:
-                arcs[state][symbol] = clone
-                state = link[state]
-    return arcs
+            link[last] = link[known] = clone = add_state(longest[state] + 1, known)
+            while state and targets[arc := arc_of(state)] == known:
+                targets[arc], state = clone, link[state]
+    used = ranges(np.array(degree), np.array(first))
+    sources = np.arange(len(first), dtype=np.uint32).repeat(degree)
+    return len(first), sources, np.frombuffer(labels, np.uint8)[used], np.frombuffer(targets, np.uint32)[used]

@@ -1,14 +1,19 @@
+import math
+import re
+from zlib import crc32
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagequarry.llm import queries
+from pagequarry.llm import queries, suffix_automaton
 from pagequarry.llm.batches import offsets_of
-from pagequarry.llm.language_id import PASSAGE_CHARS, LanguageModel, learn_languages
+from pagequarry.llm.language_id import LanguageModel, learn_languages
 from pagequarry.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import documents_of, with_clashing_columns
-from tests.support.checks import rows_of, stored
+from tests.support.checks import assert_same_rows, rows_of, stored
 
 # Made up for the test.
 ENGLISH = "the quick brown fox jumps over the lazy dog while the other dogs watch"
@@ -26,15 +31,53 @@ def phrases_by_brute_force(text, reference):
     return count
 
 
-@given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1))
-@settings(deadline=None)
-def test_phrases_are_the_longest_matches(reference, texts):
-    lengths = np.array(list(map(len, texts)))
-    data = np.frombuffer("".join(texts).encode(), np.uint8)
-    counts = SuffixAutomaton(reference.encode()).count_phrases(data, offsets_of(lengths)[:-1], lengths)
+TEXTS = st.lists(st.sampled_from(["a", "b", "c", "ab", "abab", "é", "".join(map(chr, range(48, 123)))])).map("".join)
+
+
+@given(TEXTS, st.lists(TEXTS | st.text("abcd"), min_size=1), st.sampled_from([1, 3, 8, 1000]))
+@settings(deadline=None, max_examples=300)
+def test_phrases_are_the_longest_matches_wherever_the_stretches_end(reference, texts, stretch):
+    reference, texts = reference.encode(), [text.encode() for text in texts]
+    lengths, data = np.array(list(map(len, texts))), np.frombuffer(b"".join(texts), np.uint8)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_automaton, "STRETCH_BYTES", stretch)
+        counts = SuffixAutomaton.of(reference).count_phrases(data, offsets_of(lengths)[:-1], lengths)
     assert counts.tolist() == [phrases_by_brute_force(text, reference) for text in texts]
 
 
+def folded(text):
+    return b"".join(word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+
+
+def test_the_winner_and_its_bits_equal_brute_force_on_long_texts(spark, sample):
+    rows = [row[:3] for row in stored(sample, "documents") if 1500 < len(row[1]) < 6000][:40]
+    references = {lang: folded(text) for _, text, lang in rows}
+    model, expected = learn_languages(documents_of(spark, {row[2]: row for row in rows}.values(), "lang")), []
+    for doc_id, text, _ in rows:
+        bits = {
+            lang: phrases_by_brute_force(folded(text), reference) * math.log2(len(reference) + 256)
+            for lang, reference in references.items()
+        }
+        score = 1 / sum(2 ** (min(bits.values()) - own) for own in bits.values())
+        expected.append((doc_id, min(bits, key=bits.get), score, min(bits.values()) / len(folded(text))))
+    found = documents_of(spark, rows).select("doc_id", model.identify().alias("found"))
+    assert_same_rows(rows_of(found.select("doc_id", "found.*")), expected)
+
+
+def test_three_hundred_languages(spark):
+    rows = [(n, f"{chr(0x4E00 + n) * 3} " * 9, f"lang{n}") for n in range(300)]
+    documents = documents_of(spark, rows, "lang")
+    found = documents.select("lang", learn_languages(documents, sample_rows=5000).identify().lang)
+    assert sorted(rows_of(found)) == sorted((lang, lang) for *_, lang in rows)
+
+
+def test_held_out_labels_change_nothing(spark, sample, tmp_path):
+    rows = stored(sample, "documents")
+    rows = [(key, text, "xx" if crc32(str(key).encode()) % 4 == 2 else lang) for key, text, lang, *_ in rows]
+    pq.write_table(documents_of(spark, rows, "lang").toArrow(), tmp_path / "documents.parquet")
+    assert_same_rows(*(rows_of(queries.predicted_languages(spark, str(folder))) for folder in (sample, tmp_path)))
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = {doc_id: lang for doc_id, _, lang, *_ in stored(sample, "documents")}
     rows = rows_of(queries.predicted_languages(spark, sample))
@@ -47,7 +90,7 @@ def test_odd_rows(spark):
     labelled = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GERMAN, "de"), (3, GREEK, "el")]
     labelled += [(4, None, "xx"), (5, "12 345", "yy"), (6, "unlabelled", None)]
     model = learn_languages(with_clashing_columns(documents_of(spark, labelled, "lang")))
-    assert model.references == {"en": ENGLISH, "de": GERMAN, "el": GREEK}
+    assert dict(rows_of(model.references)) == {lang: len(folded(text)) for _, text, lang in labelled[:4]}
     cases = {
         "THE OTHER FOX!": "en",
         "Die anderen Hunde": "de",
@@ -63,13 +106,13 @@ def test_odd_rows(spark):
 
 
 def test_a_tie_goes_to_the_first_name(spark):
-    language = LanguageModel({"second": ENGLISH, "first": ENGLISH}).identify()
+    language = LanguageModel(documents_of(spark, [(1, ENGLISH, "second"), (2, ENGLISH, "first")], "lang")).identify()
     assert rows_of(documents_of(spark, [(1, "dog")]).select(language.lang, language.score)) == [("first", 0.5)]
 
 
-def test_the_reference_is_bounded(spark):
+def test_the_sample_is_bounded_in_rows_and_their_texts_are_whole(spark):
     documents = documents_of(spark, [(n, f"{ENGLISH} {n} " * 50, "en") for n in range(100)], "lang")
-    assert 2 * PASSAGE_CHARS < len(learn_languages(documents, passages=4).references["en"]) < 4 * (PASSAGE_CHARS + 1)
+    assert rows_of(learn_languages(documents, sample_rows=4).references) == [("en", 4 * 50 * len(folded(ENGLISH)))]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, ENGLISH, None)]])
