@@ -17,7 +17,7 @@ from pagequarry.llm import (
 )
 from pagequarry.llm.byte_bpe import ByteBpe
 from pagequarry.llm.conversation_repair import repair_conversations
-from pagequarry.llm.language_id import SAMPLE_PASSAGES, learn_languages
+from pagequarry.llm.language_id import SAMPLE_ROWS, learn_languages
 from pagequarry.llm.mixing import mix_sources
 from pagequarry.llm.tables import read_vocabulary
 from pagequarry.llm.token_records import write_token_records
@@ -30,12 +30,12 @@ from pagequarry.sources.tables import read_columns, read_table
 
 
 def identify_languages(
-    spark: SparkSession, documents: str, labelled: str, output: str, passages: int = SAMPLE_PASSAGES
+    spark: SparkSession, documents: str, labelled: str, output: str, sample_rows: int = SAMPLE_ROWS
 ) -> Figures:
     """Add each document's `language`, learned from labelled documents that have a column lang."""
-    model = learn_languages(_documents(spark, labelled, "lang"), passages)
+    model = learn_languages(_documents(spark, labelled, "lang"), sample_rows)
     identified = spread(_documents(spark, documents)).withColumn("language", model.identify())
-    return report("language ID", documents=write_parquet(identified, output), languages=list(model.references))
+    return report("language ID", documents=write_parquet(identified, output), languages=model.references.count())
 
 
 def rate_toxicity(
@@ -46,7 +46,7 @@ def rate_toxicity(
     model = learn_toxicity(corpus, read_columns(spark, labels, "doc_id", "toxic"), max_rows)
     rated, is_toxic = spread(corpus).withColumn("toxicity", model.rating()), F.col("toxicity.score") >= 0.5
     figures = write_measured(rated, output, documents=F.count("*"), toxic=F.count_if(is_toxic))
-    return report("toxicity", **figures, terms=len(model.lexicon), threshold=model.threshold)
+    return report("toxicity", **figures, terms=len(model.lexicon), clause_weights=model.weights)
 
 
 def drop_near_duplicates(
@@ -126,21 +126,24 @@ def group_embeddings(
     return report("embedding dedup", **figures)
 
 
-def find_neighbours(
+def index_vectors(
     spark: SparkSession,
     vectors: str,
-    queries: str,
-    output: str,
+    index: str,
     k: int = neighbour_index.K,
     recall: float = neighbour_index.TARGET_RECALL,
     sample_rows: int = neighbour_index.SAMPLE_ROWS,
 ) -> Figures:
-    """Index the vectors, and write nearly the `k` nearest of them for each query vector."""
-    asked = _vectors(spark, queries)
-    index = neighbour_index.build_neighbour_index(_vectors(spark, vectors), k, recall, sample_rows)
-    hits = write_parquet(index.search(asked, k), output)
-    partitions = len(index.router.biases)
-    return report("neighbours", hits=hits, partitions=partitions, probes=index.probes, recall=index.recall)
+    """Write an index of the vectors that finds about the share `recall` of a query's `k` nearest."""
+    built = neighbour_index.build_neighbour_index(_vectors(spark, vectors), k, recall, sample_rows)
+    figures = {"partitions": len(built.router.biases), "probes": built.probes, "recall": built.recall}
+    return report("vector index", vectors=built.write(index), **figures)
+
+
+def find_neighbours(spark: SparkSession, index: str, queries: str, output: str, k: int = neighbour_index.K) -> Figures:
+    """Write nearly the `k` nearest indexed vectors for each query vector."""
+    hits = neighbour_index.NeighbourIndex.read(spark, index).search(_vectors(spark, queries), k)
+    return report("neighbours", hits=write_parquet(hits, output))
 
 
 def search_documents(
@@ -167,7 +170,7 @@ def find_licenses(
     templates: Sequence[str] = (),
     min_similarity: float = licenses.MIN_SIMILARITY,
 ) -> Figures:
-    """Add each document's `licenses`, by the built-in templates and any further ones of the form LABEL=WORDING."""
+    """Write each document's `licenses`, by the built-in templates and any further ones of the form LABEL=WORDING."""
     added = [licenses.Template(*entry.partition("=")[::2]) for entry in templates]
     scanned = licenses.scan_licenses(_documents(spark, documents), [*licenses.TEMPLATES, *added], min_similarity)
     with_license = F.count_if(F.size("licenses") > 0)
@@ -184,6 +187,7 @@ JOBS = (
     encode_corpus,
     write_records,
     group_embeddings,
+    index_vectors,
     find_neighbours,
     search_documents,
     repair_chats,

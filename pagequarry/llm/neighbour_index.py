@@ -3,6 +3,9 @@
 The partitions are learned on a bounded sample, and every vector is then stored under its most probable one. A query
 visits its several most probable partitions and ranks the vectors there by their exact distances. How many it has to
 visit is measured against brute force when the index is built: few if the vectors cluster, most if they do not.
+
+Partitions are learned for the most common length of vector. Every other length is one further partition, which its
+queries search exactly.
 """
 
 import logging
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists, to_matrix
@@ -22,8 +25,12 @@ from pagequarry.llm.documents import bounded_sample, map_batches
 from pagequarry.llm.learned_partitions import Router, balanced_parts
 from pagequarry.llm.vectors import has_direction
 from pagequarry.operators.balance import top_per_group
+from pagequarry.plans.indexing import finished_parts
 from pagequarry.session import ship_library
+from pagequarry.sources.datasets import write_parquet
+from pagequarry.sources.filesystem import join
 from pagequarry.sources.scratch import materialize, sparing_disk
+from pagequarry.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +45,7 @@ BLOCK_ELEMENTS = 1 << 21
 _MIN_PART_POINTS = 16
 _PAIRS_AT_ONCE = 1 << 20
 _HITS = "query_id long, vec_id long, score double"
+_MODEL = "weights array<array<double>>, biases array<double>, other_lengths array<int>, probes int, recall double"
 _TILE = ("partition", "block", "query_block")
 
 
@@ -46,6 +54,7 @@ class NeighbourIndex:
     """Stored `vectors` with their partitions, and the number of `probes` at which the trial queries had `recall`."""
 
     router: Router
+    other_lengths: tuple[int, ...]
     vectors: DataFrame
     probes: int
     recall: float
@@ -57,46 +66,66 @@ class NeighbourIndex:
         its own id, and ties go to the smaller id. One whose partitions hold fewer than `k` others visits more.
         """
         dimensions, n_parts = self.router.weights.shape
-        sizes = _partition_sizes(self.vectors, n_parts)
-        route = _routes(self.router, self.probes, sizes, k + 1)
-        routed = materialize(_comparable(queries, dimensions).withColumn("partitions", route), "routed-queries")
+        lengths = np.array([dimensions] * n_parts + list(self.other_lengths))
+        sizes = _partition_sizes(self.vectors, len(lengths))
+        route = _routes(self.router, self.other_lengths, self.probes, sizes[:n_parts], k + 1)
+        routed = materialize(_distinct(queries).withColumn("partitions", route), "routed-queries")
         visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
 
         def blocks(counts: np.ndarray) -> Column:
-            return F.lit((1 + counts * dimensions // BLOCK_ELEMENTS).astype(np.int32))[F.col("partition")]
+            return F.lit((1 + counts * lengths // BLOCK_ELEMENTS).astype(np.int32))[F.col("partition")]
 
         def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
             return _nearest_rows(asked, stored, k).drop_columns("partition")
 
-        n_visits = _partition_sizes(visits, n_parts)
+        n_visits = _partition_sizes(visits, len(lengths))
         visited = self.vectors.where(F.col("partition").isin(np.flatnonzero(n_visits).tolist()))
         asked = _tiled(visits, "query_block", blocks(n_visits), "block", blocks(sizes))
         stored = _tiled(visited, "block", blocks(sizes), "query_block", blocks(n_visits))
         hits = asked.groupBy(*_TILE).cogroup(stored.groupBy(*_TILE)).applyInArrow(compare, _HITS)
         return top_per_group(hits, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
+    def write(self, folder: str) -> int:
+        """Store the index below `folder` for later searches, and return its number of vectors."""
+        n_vectors = write_parquet(self.vectors.orderBy("partition", "vec_id"), join(folder, "vectors"))
+        fields = {"weights": self.router.weights.tolist(), "biases": self.router.biases.tolist()}
+        fields |= {"other_lengths": list(self.other_lengths), "probes": self.probes, "recall": self.recall}
+        write_parquet(self.vectors.sparkSession.createDataFrame([fields], _MODEL), join(folder, "model"), files=1)
+        return n_vectors
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
+        """Open a stored index. One whose writing was interrupted is refused."""
+        ship_library(spark)
+        vectors, model = (read_table(spark, path) for path in finished_parts(spark, folder, "vectors", "model"))
+        weights, biases, other_lengths, probes, recall = model.first()
+        return cls(Router(np.array(weights), np.array(biases)), tuple(other_lengths), vectors, probes, recall)
+
 
 def build_neighbour_index(
     vectors: DataFrame, k: int = K, target_recall: float = TARGET_RECALL, sample_rows: int = SAMPLE_ROWS
 ) -> NeighbourIndex:
     """Index every vector, under partitions that are learned from at most `sample_rows` of them.
 
-    A row takes no part if it has no id, or its vector is null, zero, has a null or non-finite element or is not of the
-    most common length. Rows that share an id count once, with the least of their vectors. Other columns are ignored,
-    and an empty table gives an index that finds nothing.
+    A row takes no part if it has no id, or its vector is null or zero or has a null or non-finite element. Vectors of
+    different lengths are never neighbours. Rows that share an id count once, with the least of their vectors. Other
+    columns are ignored, and an empty table gives an index that finds nothing.
     """
     if k < 1 or sample_rows < 1 or not 0 < target_recall <= 1:
         raise InputError("k and the sample size must be positive, and the recall between 0 and 1")
     ship_library(vectors.sparkSession)
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimensions, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    # There cannot be more lengths than the longest vector has elements.
+    (dimensions, n_vectors), *rarer = lengths.orderBy(F.desc("count"), "length").collect() or [(1, 0)]
+    other_lengths = tuple(length for length, _ in rarer)
     with sparing_disk(vectors.sparkSession):
         comparable = _usable(vectors).where(F.size("embedding") == dimensions)
         sample = to_matrix(bounded_sample(comparable, sample_rows, "vec_id").toArrow()["embedding"])
         router = _learn_router(np.unique(sample, axis=0) if n_vectors else np.zeros((1, 1)), n_vectors)
-        placed = _comparable(vectors, dimensions).withColumn("partition", _routes(router, 1)[0])
+        placed = _distinct(vectors).withColumn("partition", _routes(router, other_lengths, 1)[0])
         stored = materialize(placed.sortWithinPartitions("partition"), "indexed-vectors", lasting=True)
-    return NeighbourIndex(router, stored, *_calibrate(router, stored, k, target_recall))
+    learned = stored.where(F.col("partition") < len(router.biases))
+    return NeighbourIndex(router, other_lengths, stored, *_calibrate(router, learned, k, target_recall))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -104,9 +133,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & has_direction(F.col("embedding")))
 
 
-def _comparable(vectors: DataFrame, dimensions: int) -> DataFrame:
-    rows = _usable(vectors).where(F.size("embedding") == dimensions)
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _distinct(vectors: DataFrame) -> DataFrame:
+    return _usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _learn_router(sample: np.ndarray, n_vectors: int) -> Router:
@@ -117,7 +145,9 @@ def _learn_router(sample: np.ndarray, n_vectors: int) -> Router:
     return Router.fit(sample, neighbours, balanced_parts(sample, neighbours, levels), 1 << levels)
 
 
-def _routes(router: Router, probes: int, sizes: np.ndarray | None = None, min_vectors: int = 0) -> Column:
+def _routes(
+    router: Router, other_lengths: tuple[int, ...], probes: int, sizes: np.ndarray | None = None, min_vectors: int = 0
+) -> Column:
     """The best `probes` partitions of each embedding, and further ones until their `sizes` add up to `min_vectors`."""
 
     def route_some(vectors: pa.Array) -> pa.Array:
@@ -133,7 +163,12 @@ def _routes(router: Router, probes: int, sizes: np.ndarray | None = None, min_ve
         step = max(1, _PAIRS_AT_ONCE // len(router.biases))
         return pa.concat_arrays([route_some(vectors[start : start + step]) for start in range(0, len(vectors), step)])
 
-    return route("embedding")
+    dimensions, n_parts = router.weights.shape
+    length = F.size("embedding")
+    # Spark calls the function for every row, so a vector of another length is replaced by one that it can take.
+    routed = route(F.when(length == dimensions, F.col("embedding")).otherwise(F.array_repeat(F.lit(0.0), dimensions)))
+    place = F.array_position(F.lit(np.array(other_lengths, np.int32)), length).cast("int")
+    return F.when(length == dimensions, routed).when(place > 0, F.array(n_parts - 1 + place))
 
 
 def _calibrate(router: Router, stored: DataFrame, k: int, target_recall: float) -> tuple[int, float]:

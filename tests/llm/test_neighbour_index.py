@@ -5,7 +5,7 @@ import pytest
 
 from pagequarry.llm import neighbour_index, queries
 from pagequarry.llm.learned_partitions import Router, balanced_parts
-from pagequarry.llm.neighbour_index import build_neighbour_index
+from pagequarry.llm.neighbour_index import NeighbourIndex, build_neighbour_index
 from tests.llm.corpora import faulty_vectors, vectors_of, with_clashing_columns
 from tests.support.checks import rows_of, stored
 
@@ -68,3 +68,11 @@ def test_few_vectors_ties_repeats_and_other_lengths(spark):
 def test_nothing_to_find(spark, rows):
     table = vectors_of(spark, rows)
     assert not rows_of(build_neighbour_index(table).search(table))
+
+
+def test_a_stored_index_answers_queries_of_every_length(spark, tmp_path):
+    rows = [(n, [1.0, float(n)]) for n in range(40)] + [(100 + n, [1.0, 2.0, float(n * n)]) for n in range(3)]
+    assert build_neighbour_index(vectors_of(spark, [*rows, (200, [5.0])])).write(str(tmp_path)) == 44
+    asked = vectors_of(spark, [rows[0], rows[-1], (200, [5.0]), (201, [4.0]), (300, [1.0] * 9)])
+    hits = rows_of(NeighbourIndex.read(spark, str(tmp_path)).search(asked, 2))
+    assert sorted(hits) == [(0, 1, 1, 1), (0, 2, 2, 2), (102, 1, 101, 3), (102, 2, 100, 4), (201, 1, 200, 1)]
