@@ -1,9 +1,11 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pagequarry.llm.queries import BYTE_VOCABULARY
+from pagequarry.llm.stages import run_stages
 from pagequarry.llm.tables import read_documents, read_labels
 from pagequarry.llm.toxicity import learn_toxicity
 from pagequarry.sources.scratch import materialize
@@ -37,6 +39,8 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample, tok
     for doc_id, _, toxic in stored(sample, "labels"):
         if not toxic or re.search(SAMPLE_INSULTS, texts[doc_id]):
             assert (doc_id not in dict(clean)) == toxic
+    caught = [doc_id not in dict(clean) for doc_id, _, toxic in stored(sample, "labels") if toxic]
+    assert sum(caught) > 0.6 * len(caught)
 
     assert sorted(dict(distinct)) == sorted({least for _, _, least in groups_by_brute_force(clean)})
     left = {doc_id: kept for doc_id, n_words, kept in cut_by_brute_force(distinct, 50) if kept or not n_words}
@@ -55,9 +59,23 @@ def test_odd_rows_pass_through_all_stages(spark, sample):
     *tables, encoded = stage_results(spark, with_clashing_columns(documents), sample)
     assert set(rows_of(tables[-1].select("document", "n_removed", "copy"))) == {("extra",) * 3}
     assert encoded.where("round_trips").count() == tables[-1].count() > 0
+    clean, distinct = ([doc_id for (doc_id,) in rows_of(table.select("doc_id"))] for table in tables[:2])
+    assert len(clean) == len(rows)
+    assert {2001, 2004, 2006, 2013} <= set(distinct) and not {2002, 2003, 2007, 2008} & set(distinct)
 
 
 def test_a_whole_run_over_an_empty_corpus(spark, sample, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{sample}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert not rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids"))
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, tmp_path):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    mixing, encoding = corpus_pipeline.STAGES[-2:]
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_stages(spark, [mixing, (encoding[0], stop)], sample, str(tmp_path))
+    resumed = run_stages(spark, [(mixing[0], stop), encoding], sample, str(tmp_path))
+    assert resumed.where("round_trips").count() == spark.read.parquet(str(tmp_path / mixing[0])).count() > 0
