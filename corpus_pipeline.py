@@ -1,78 +1,22 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
-result is written to shared storage and read back, so a lost executor never costs more than the stage it was in.
+Each stage's result is written to shared storage and read back, so a lost executor never costs more than the stage that
+it was in. `pagequarry.llm.stages` says what each stage does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pagequarry.llm.byte_bpe import ByteBpe
-from pagequarry.llm.documents import disclose, enclose
-from pagequarry.llm.mixing import mix_sources
-from pagequarry.llm.queries import BYTE_VOCABULARY
-from pagequarry.llm.simhash import drop_near_duplicates
-from pagequarry.llm.substring_dedup import remove_repeated_passages
-from pagequarry.llm.tables import read_documents, read_labels, read_vocabulary
-from pagequarry.llm.toxicity import drop_toxic, learn_toxicity
-from pagequarry.operators.balance import spread
-from pagequarry.plans import report
-from pagequarry.sources.datasets import write_parquet
-from pagequarry.sources.filesystem import discard_temporary_folder
-from pagequarry.sources.scratch import scratch_folder, sparing_disk
-
-
-def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the folder's labels rejects. Null and empty texts are clean."""
-    return drop_toxic(spread(docs), learn_toxicity(docs, read_labels(spark, sf_dir)))
-
-
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near duplicates. Null and blank texts form one group."""
-    return drop_near_duplicates(docs)
-
-
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that earlier documents have, and recount n_chars. A document goes if all its words are cut."""
-    cut = remove_repeated_passages(enclose(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    was_cut = F.col("n_removed") > 0
-    changed = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(was_cut, F.length("text")).otherwise(F.col("document.n_chars"))
-    return disclose(cut.where(~was_cut | (F.col("text") != "")), **changed)
-
-
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and shuffle documents so that each source's share follows the square root of its size."""
-    return disclose(mix_sources(enclose(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})))
-
-
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token_ids, n_tokens and whether they decode to it again. A null text has no tokens."""
-    codec = ByteBpe(read_vocabulary(spark, BYTE_VOCABULARY))
-    encoded = enclose(spread(docs), trip=codec.round_trip())
-    round_trips = F.col("trip.decoded") == F.coalesce("document.text", F.lit("")).cast("binary")
-    n_tokens = F.size("trip.token_ids").cast("long")
-    return disclose(encoded, token_ids=F.col("trip.token_ids"), n_tokens=n_tokens, round_trips=round_trips).drop("text")
 
+from pagequarry.llm import stages
 
 STAGES = [
-    ("toxicity", filter_toxicity),
-    ("simhash_near_dedup", keep_one_per_group),
-    ("substring_dedup", cut_repeated_passages),
-    ("source_mixing", mix_to_target_weights),
-    ("byte_bpe", encode_tokens),
+    ("toxicity", stages.filter_toxicity),
+    ("simhash_near_dedup", stages.keep_one_per_group),
+    ("substring_dedup", stages.cut_repeated_passages),
+    ("source_mixing", stages.mix_to_target_weights),
+    ("byte_bpe", stages.encode_tokens),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Write the result to keep it beyond the application."""
-    docs, previous = read_documents(spark, sf_dir, "source"), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with sparing_disk(spark):
-            report(name, documents=write_parquet(stage(spark, docs, sf_dir), folder))
-        if previous:
-            discard_temporary_folder(spark, previous)
-        docs, previous = spark.read.parquet(folder), folder
-    return docs
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. With a `work` folder the results last, and a stopped run resumes."""
+    return stages.run_stages(spark, STAGES, sf_dir, work)
