@@ -11,6 +11,7 @@ from pagequarry.functions.text import ocr_status, query_label, split_query_label
 from pagequarry.operators.balance import lookup, lookup_in_buckets, numbered_head, store_if_large
 from pagequarry.operators.evaluation import precision_at_k
 from pagequarry.operators.relevance import flag_relevant
+from pagequarry.sources.sizes import measure_together
 
 
 def status_counts(status: Column) -> list[Column]:
@@ -83,12 +84,15 @@ def enrich_hits(
     pages = found.select("doc_id", "text_ocr", summarize_text(F.col("text_ocr")).alias("snippet"))
     questions = queries.join(precision_at_k(hits, judgments), "query_id", "full")
     questions = questions.select("query_id", "query_text", "precision_at_10")
+    # A snippet is hardly longer than its text.
+    question_bound, page_bound = stack([queries, hits]), texts.withColumn("snippet", F.col("text_ocr"))
+    measure_together(judgments, question_bound, page_bound)
     enriched = flag_relevant(hits, judgments, long_lists=True)
-    enriched = lookup(enriched, questions, ["query_id"], counted_in=hits, bounded_by=stack([queries, hits]))
+    enriched = lookup(enriched, questions, ["query_id"], counted_in=hits, bounded_by=question_bound)
     # The page texts come last, so that they are never shuffled once per hit.
     if in_buckets:
         enriched = lookup_in_buckets(enriched, pages, "doc_id", counted_in=hits)
     else:
-        enriched = lookup(enriched, pages, ["doc_id"], counted_in=hits)
+        enriched = lookup(enriched, pages, ["doc_id"], counted_in=hits, bounded_by=page_bound)
     added = ["query_text", "text_ocr", "snippet", "is_relevant", "precision_at_10"]
     return enriched.fillna({"snippet": ""}).select("query_id", "rank", "doc_id", "similarity", *added)

@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pagequarry.errors import OutputError
 from pagequarry.sources import filesystem
+from pagequarry.sources.sizes import note_bytes, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,9 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute `rows` once and return them as a written table, for results that several later steps read.
 
-    A `lasting` table outlives any block of `short_lived_tables` that it is made in.
+    Its size is taken on the way. A `lasting` table outlives any block of `short_lived_tables` that it is made in.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(store(rows, purpose, lasting))
+    size = Observation()
+    path = store(rows.observe(size, F.sum(row_bytes(rows)).alias("bytes")), purpose, lasting)
+    return note_bytes(rows.sparkSession.read.schema(rows.schema).parquet(path), size.get["bytes"])
 
 
 def store(rows: DataFrame, purpose: str, lasting: bool = False) -> str:

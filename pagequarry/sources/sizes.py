@@ -5,14 +5,19 @@ made by a model. It decides only how much effort a table deserves. A broadcast r
 """
 
 import re
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+
+from pagequarry.frames import stack
 
 # Spark gives every value of a row a slot of this many bytes, besides the bytes of a string or a list.
 _SLOT_BYTES = 8
 
+_known_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def source_bytes(table: DataFrame) -> int:
     """The total size of the files, or other sources, that the table is made from."""
@@ -41,15 +46,36 @@ def scan_tasks(table: DataFrame) -> int:
     return max(by_size, min(n_files, spark.sparkContext.defaultParallelism)) if n_files else 1
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of all rows. This runs a job."""
+def row_bytes(table: DataFrame) -> Column:
+    """The uncompressed size of each row."""
     sizes = (_value_bytes(table[place], field.dataType) for place, field in enumerate(table.schema))
-    return table.agg(F.sum(sum(sizes, F.lit(_SLOT_BYTES)))).collect()[0][0] or 0
+    return sum(sizes, F.lit(_SLOT_BYTES))
+
+
+def note_bytes(table: DataFrame, n_bytes: int | None) -> DataFrame:
+    """Remember the sum of a table's `row_bytes`, so that it need not be measured."""
+    _known_bytes[table] = n_bytes or 0
+    return table
+
+
+def measure_together(*tables: DataFrame) -> None:
+    """Measure with one job those of the tables that `fits_broadcast` would measure one by one."""
+    if cheap := [table for table in tables if table not in _known_bytes and is_cheap(table)]:
+        sizes = stack(table.select(row_bytes(table).alias(f"table_{place}")) for place, table in enumerate(cheap))
+        for table, n_bytes in zip(cheap, sizes.groupBy().sum().collect()[0]):
+            note_bytes(table, n_bytes)
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of all rows. This runs a job, unless the size is known."""
+    if table not in _known_bytes:
+        note_bytes(table, table.agg(F.sum(row_bytes(table))).collect()[0][0])
+    return _known_bytes[table]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows measure at most spark.sql.autoBroadcastJoinThreshold. A costly table is assumed not to."""
-    return is_cheap(table) and measured_bytes(table) <= broadcast_limit(table.sparkSession)
+    return (table in _known_bytes or is_cheap(table)) and measured_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -71,6 +97,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         content = _value_bytes(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = slot * (F.array_size(value) + 1)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, slot, lambda total, element: total + _value_bytes(element, kind.elementType))
     else:
