@@ -3,10 +3,11 @@
 Joining queries to postings by token would make a row for nearly every pair, because common words are on most pages.
 So each query first scores the few pages on which its tokens weigh most, which puts a floor under its k-th best score.
 Its weakest tokens, which together cannot lift a page to that floor, then need not bring pages of their own, and of the
-others only postings that are heavy enough. No token is ignored and no page that could be a hit is left out.
+others only the bands of postings that are heavy enough for that query. No token is ignored and no page that could be
+a hit is left out.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
@@ -18,6 +19,8 @@ from pagequarry.operators.search.exact import rank_hits
 from pagequarry.operators.search.postings import meet_by_token
 from pagequarry.sources.scratch import materialize
 
+# A token's postings are joined in bands of impact, of which there are this many up to the greatest possible impact.
+BANDS = 32
 # Floors are lowered by this factor, so that a page which ties with the k-th best after rounding is not lost.
 _ROUNDING_ALLOWANCE = 1 - 1e-6
 
@@ -43,7 +46,7 @@ def score_contenders(queries: DataFrame, texts: DataFrame, k: int, k1: float = 1
     floors = kth_best.select("query_id", (F.col("score") * _ROUNDING_ALLOWANCE).alias("floor"))
 
     essential = materialize(_essential_terms(terms.join(floors, "query_id", "left").fillna({"floor": 0})), "essential")
-    return _score(_contenders(essential, postings), terms, pages)
+    return _score(_contenders(essential, postings, k1 + 1), terms, pages)
 
 
 def _page_impacts(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
@@ -82,12 +85,16 @@ def _essential_terms(terms: DataFrame) -> DataFrame:
     return marked.withColumns({"slack": slack, "least_impact": least_impact}).where("is_essential")
 
 
-def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
+def _contenders(essential: DataFrame, postings: DataFrame, max_impact: float) -> DataFrame:
     """The pairs that their essential terms bring within reach of the floor."""
-    demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"))
-    wanted = lookup(postings, demand, ["token"], "inner", bounded_by=essential)
-    wanted = wanted.where(F.col("impact") >= F.col("wanted_impact")).select(*postings.columns)
-    met = meet_by_token(essential, materialize(wanted, "wanted-postings"))
+
+    def band_of(impact: str) -> Column:
+        return F.floor(F.least(F.greatest(F.col(impact) / max_impact, F.lit(0)), F.lit(1)) * BANDS)
+
+    asked = essential.withColumn("band", F.explode(F.sequence(band_of("least_impact"), F.lit(BANDS))))
+    held = postings.withColumn("band", band_of("impact"))
+    banded = F.concat_ws(" ", "token", "band")
+    met = meet_by_token(*(side.withColumn("token", banded).drop("band") for side in (asked, held)))
     reach = F.sum(F.col("weight") * F.col("impact")) + F.max("slack") - F.max("floor")
     pairs = met.where(F.col("impact") >= F.col("least_impact")).groupBy(*PAIR).agg(reach.alias("margin"))
     return pairs.where(F.col("margin") >= 0).select(*PAIR)
