@@ -27,9 +27,10 @@ from pagequarry.operators.search.postings import meet_by_token
 from pagequarry.operators.search.scoring import Scorer
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import measured_bytes
 
-# Every worker holds the token vectors, which may have this many values in all: 256 MB as floats.
-MAX_WEIGHTS = 2**26
+# Token vectors with up to this many values, 256 MB as floats, are sent to every worker. More are joined to their rows.
+MAX_BROADCAST_WEIGHTS = 2**26
 DEFAULT_PROBES = 3
 # For each hit that is asked for, this many pages are scored to find the floor.
 TRIALS_PER_HIT = 3
@@ -51,11 +52,45 @@ class TokenIndex(NamedTuple):
     copies: DataFrame  # doc_id and its original
 
 
+class TokenVectors(NamedTuple):
+    """How tasks come by the vectors of a row's tokens: from a broadcast if there is one, or else with the row."""
+
+    shared: Broadcast | None
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "TokenVectors":
+        ship_library(vocabulary.sparkSession)
+        [n_weights] = vocabulary.agg(F.count("*") * F.max(F.size("weights"))).first()
+        if (n_weights or 0) > MAX_BROADCAST_WEIGHTS:
+            return cls(None)
+        table = vocabulary.select("token", "weights").toArrow().sort_by("token")
+        arrays = table["token"].to_numpy(), to_matrix(table["weights"]).astype(np.float32)
+        return cls(vocabulary.sparkSession.sparkContext.broadcast(arrays))
+
+    def attach(self, rows: DataFrame, key: str, tokens: str, vocabulary: DataFrame) -> DataFrame:
+        """Add `<tokens>_weights` to rows with a unique `key`: their vectors end to end, or null if those are shared."""
+        if self.shared:
+            return rows.withColumn(f"{tokens}_weights", F.lit(None).cast("array<float>"))
+        uses = rows.select(key, F.posexplode(tokens).alias("place", "token"))
+        weighted = lookup(uses, vocabulary.select("token", F.col("weights").cast("array<float>")), ["token"])
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "weights"))).weights)
+        gathered = weighted.groupBy(key).agg(in_order.alias(f"{tokens}_weights"))
+        return materialize(rows.join(gathered.hint("merge"), key), "token-weights")
+
+    def matrices(self, tokens: ArrowColumn, attached: ArrowColumn) -> Iterator[np.ndarray]:
+        """Within a task, each row's vectors."""
+        if self.shared:
+            known, weights = self.shared.value
+            return (weights[known.searchsorted(own)] for own in _lists(tokens))
+        return (values.reshape(size, -1) for values, size in zip(_lists(attached), list_lengths(tokens)))
+
+
 def build_token_index(texts: DataFrame, token_vectors: DataFrame) -> TokenIndex:
     """Index the words of the whole texts that have a vector. Pages without any are left out."""
     words = token_vectors.select(F.col("token").alias("word"), "weights")
-    _check_size(words)
-    words = materialize(words.withColumn("token", F.row_number().over(Window.orderBy("word")) - 1), "vocabulary")
+    words = materialize(words.withColumn("token", F.monotonically_increasing_id()), "vocabulary")
+    if not measured_bytes(words):
+        raise InputError("there are no token vectors")
     used = spread(texts).select("doc_id", F.explode(F.array_distinct(tokenize(F.col("text_ocr")))).alias("word"))
     known = lookup(used, words.drop("weights"), ["word"], "inner")
     listed = known.groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -86,11 +121,13 @@ def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int
     """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best originals."""
     if k < 1 or probes < 1:
         raise InputError("k and the number of probes must be at least 1")
-    weights = _share_weights(index.vocabulary)
+    vectors = TokenVectors.of(index.vocabulary)
     words = queries.select("query_id", F.inline(term_counts(tokenize(F.col("query_text")))).alias("word", "count"))
     terms = materialize(lookup(words, index.vocabulary.select("word", "token"), ["word"], "inner"), "query-terms")
     asked = materialize(_plan_queries(terms, index.vocabulary, probes), "planned-queries")
-    score = partial(_score, queries=asked.select("query_id", "asked", "counts"), pages=index.pages, weights=weights)
+    questions = vectors.attach(asked.select("query_id", "asked", "counts"), "query_id", "asked", index.vocabulary)
+    pages = vectors.attach(index.pages, "doc_id", "tokens", index.vocabulary)
+    score = partial(_score, queries=questions, pages=pages, vectors=vectors)
 
     probed = materialize(_worth_reading(asked, index.vocabulary), "probes")
     met = meet_by_token(probed.drop("base"), index.postings)
@@ -103,28 +140,31 @@ def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int
     floors = materialize(floors.where(F.col("least_gain") > 0), "floors")
     scored = score(lookup(gains, floors, ["query_id"], "inner").where(F.col("gain") >= F.col("least_gain")))
 
-    unbounded = asked.join(floors, "query_id", "left_anti").select("query_id", "asked", "counts")
+    unbounded = questions.join(floors, "query_id", "left_anti")
     if unbounded.isEmpty():
         return scored
-    rest = nearest_pages(unbounded, index.pages, k, scorer=partial(BestMatches, weights))
+    rest = nearest_pages(unbounded, pages, k, scorer=partial(BestMatches, vectors))
     return scored.unionByName(rest.select(*PAIR, F.col("similarity").alias("score")))
 
 
 class BestMatches(Scorer):
     """The late-interaction scores of a tile, one query token at a time."""
 
-    def __init__(self, weights: Broadcast, queries: pa.Table, pages: pa.Table):
+    def __init__(self, vectors: TokenVectors, queries: pa.Table, pages: pa.Table):
         super().__init__(queries, pages)
-        self.weights, self.terms = weights.value, list(zip(_lists(queries["asked"]), _lists(queries["counts"])))
-        used, self.places = np.unique(pc.list_flatten(pages["tokens"]).to_numpy(), return_inverse=True)
-        self.vectors, lengths = self.weights[used].astype(np.float64), list_lengths(pages["tokens"])
+        self.terms = list(zip(vectors.matrices(queries["asked"], queries["asked_weights"]), _lists(queries["counts"])))
+        used = pc.list_flatten(pages["tokens"]).combine_chunks().dictionary_encode()
+        self.places, lengths = used.indices.to_numpy(), list_lengths(pages["tokens"])
+        first_uses = np.split(np.diff(np.maximum.accumulate(self.places), prepend=-1) > 0, lengths.cumsum())
+        matrices = zip(vectors.matrices(pages["tokens"], pages["tokens_weights"]), first_uses)
+        self.vectors = np.concatenate([matrix[is_first] for matrix, is_first in matrices], dtype=np.float64)
         self.starts = lengths.cumsum() - lengths
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(rows), len(self.columns)))
         for total, row in zip(totals, rows):
-            for token, count in zip(*self.terms[row]):
-                total += count * np.maximum.reduceat((self.vectors @ self.weights[token])[self.places], self.starts)
+            for vector, count in zip(*self.terms[row]):
+                total += count * np.maximum.reduceat((self.vectors @ vector)[self.places], self.starts)
         return totals.astype(np.float32)
 
 
@@ -167,32 +207,17 @@ def _worth_reading(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return marked.withColumn("base", base).where("is_read").select("query_id", "token", "gain", "base")
 
 
-def _score(pairs: DataFrame, queries: DataFrame, pages: DataFrame, weights: Broadcast) -> DataFrame:
+def _score(pairs: DataFrame, queries: DataFrame, pages: DataFrame, vectors: TokenVectors) -> DataFrame:
     @F.arrow_udf("float")
-    def best_matches(asked: pa.Array, counts: pa.Array, tokens: pa.Array) -> pa.Array:
-        vectors = weights.value
-        scores = [
-            times @ np.matmul(vectors[query], vectors[page].T, dtype=np.float64).max(axis=1)
-            for query, times, page in zip(_lists(asked), _lists(counts), _lists(tokens))
-        ]
+    def best_matches(counts: pa.Array, *lists: pa.Array) -> pa.Array:
+        rows = zip(_lists(counts), vectors.matrices(*lists[:2]), vectors.matrices(*lists[2:]))
+        scores = [times @ np.matmul(query, page.T, dtype=np.float64).max(axis=1) for times, query, page in rows]
         return pa.array(np.array(scores, np.float32) + np.float32(0))
 
     pairs = materialize(pairs.select(*PAIR), "pairs")
     joined = lookup(lookup(spread(pairs), queries, ["query_id"]), pages, ["doc_id"], counted_in=pairs)
-    return joined.select(*PAIR, best_matches("asked", "counts", "tokens").alias("score"))
-
-
-def _share_weights(vocabulary: DataFrame) -> Broadcast:
-    _check_size(vocabulary)
-    ship_library(vocabulary.sparkSession)
-    vectors = vocabulary.select("token", "weights").toArrow().sort_by("token")["weights"]
-    return vocabulary.sparkSession.sparkContext.broadcast(to_matrix(vectors).astype(np.float32))
-
-
-def _check_size(vocabulary: DataFrame) -> None:
-    [n_weights] = vocabulary.agg(F.count("*") * F.max(F.size("weights"))).first()
-    if not n_weights or n_weights > MAX_WEIGHTS:
-        raise InputError(f"the token vectors must have between 1 and {MAX_WEIGHTS} values in all")
+    score = best_matches("counts", "asked", "asked_weights", "tokens", "tokens_weights")
+    return joined.select(*PAIR, score.alias("score"))
 
 
 def _lists(lists: ArrowColumn) -> Iterator[np.ndarray]:

@@ -44,6 +44,12 @@ def test_hits_equal_brute_force(spark, folder):
     assert_same_rows(rows_of(search.late_interaction_search(spark, folder)), expected)
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_hits(spark, odd, monkeypatch):
+    monkeypatch.setattr("pagequarry.operators.search.late_interaction.MAX_BROADCAST_WEIGHTS", 0)
+    expected = best_pages(*(stored(odd, name) for name in ("search_queries", "page_texts", "token_vectors")))
+    assert_same_rows(rows_of(search.late_interaction_search(spark, odd)), expected)
+
+
 def test_repeats_count_and_pages_without_a_near_token_are_still_ranked(spark):
     vectors = [("up", [0.0, 2.0]), ("down", [0.0, -1.0]), ("right", [3.0, 0.0])]
     texts = [("a", "down"), ("b", "x " * 900 + "UP down"), ("c", None), ("d", "unknown"), ("e", "down down")]
