@@ -2,26 +2,26 @@
 
 A lexicon turns each token into a symbol. The symbols then pass through these transducers, in this order:
 
-    negation          disarms what is denied            you are not an idiot
-    reported speech   turns quoted abuse into a mention she called him an idiot
-    threat            finds harm that is meant          I will hurt ...
-    insult            weighs insults by their grade     idiot
-    target            closes the clause with a verdict, which weighs more if somebody is addressed
-
-So a word weighs nothing by itself; what is scored is the clause that it stands in.
+    negation          marks what is denied                      you are not an idiot
+    reported speech   marks what somebody else said             she called him an idiot
+    threat            marks harm that is vowed or commanded     I will hurt ...
+    insult            tells a predicate from a thing's name     it is trash; take out the trash
+    target            finds the person meant, and closes the clause with its kind
+
+Only the arc that closes a clause has a weight: that of the clause's kind, times its heat, which adds up the grades of
+its insults. The same word thus weighs much in one clause and next to nothing in another.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import IntEnum, auto
-from functools import cache, reduce
-from itertools import chain
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 from pagequarry.llm.transducers import Transducer
 
 
 class Symbol(IntEnum):
-    # What the lexicon gives.
+    # What the lexicon gives. An insult's value is its grade.
     WORD = 0
     MILD_INSULT = auto()
     INSULT = auto()
@@ -30,139 +30,197 @@ class Symbol(IntEnum):
     SPEAKER = auto()
     INTENT = auto()
     SPEAKER_INTENT = auto()
-    TARGET = auto()
+    ADDRESSEE = auto()
+    PERSON = auto()
+    # A person that may stand before the verb, and a pronoun that may as well mean things.
+    EARLY_PERSON = auto()
+    THEM = auto()
+    COPULA = auto()
+    DETERMINER = auto()
     NEGATION = auto()
+    # A negation that may also be a mere retort.
+    NO = auto()
     REPORT = auto()
     QUOTE = auto()
     PAUSE = auto()
     STOP = auto()
-    # What one transducer tells the next.
-    MENTION = auto()
-    ABUSE = auto()
-    MENACE = auto()
-    # Verdicts on a clause, from the lightest to the gravest.
+    # What the threat transducer tells the last one.
+    COMMANDED_HARM = auto()
+    VOWED_HARM = auto()
+
+
+class Kind(IntEnum):
+    """What a clause does with its offensive words, from the lightest to the gravest."""
+
+    DENIED = 0
     REPORTED = auto()
+    REFERRING = auto()
+    DISPARAGING = auto()
     INSULTING = auto()
     ATTACKING = auto()
     THREATENING = auto()
 
 
-# English cues, and the insults that are known before any label has been seen.
-_ENGLISH_WORDS = {
-    Symbol.MILD_INSULT: "dumb fool fools jerk liar ugly useless",
-    Symbol.INSULT: "bastard cretin idiot idiots imbecile loser losers moron morons scum stupid vermin",
-    Symbol.HARM: "beat burn destroy hang hurt kill murder punch shoot stab strangle",
-    Symbol.SPEAKER: "i i'm we we're",
-    Symbol.INTENT: "going gonna shall want will",
-    Symbol.SPEAKER_INTENT: "i'll let's we'll",
-    Symbol.TARGET: "her him them you you're your yourself yourselves",
-    Symbol.NEGATION: "ain't aren't didn't don't isn't neither never no nobody nor not wasn't weren't won't wouldn't",
-    Symbol.REPORT: "alleged called claimed claims quoted reported said says shouted told wrote",
-    Symbol.QUOTE: '" “ ” « »',
-    Symbol.PAUSE: ", : but",
-    Symbol.STOP: ". ! ? ; … \n",
+# The cues of English, German, French and Spanish, in that order, and the insults that are known without any label.
+_WORDS = {
+    Symbol.MILD_INSULT: ("dumb fool fools jerk liar ugly useless", "dumm lügner", "bête menteur", "mentiroso tonto"),
+    Symbol.INSULT: (
+        "bastard cretin idiot idiots imbecile loser losers moron morons scum stupid vermin",
+        "abschaum dummkopf idioten trottel",
+        "abruti crétin imbécile",
+        "escoria estúpido idiota imbécil",
+    ),
+    Symbol.HARM: (
+        "beat burn destroy hang hurt kill murder punch shoot stab strangle",
+        "erschießen schlagen töten umbringen",
+        "abattre frapper tuer",
+        "disparar golpear matar",
+    ),
+    Symbol.SPEAKER: ("i i'm we we're", "ich wir", "je nous", "nosotros yo"),
+    Symbol.INTENT: ("going gonna shall want will", "werde werden", "allons vais veux"),
+    Symbol.SPEAKER_INTENT: ("i'll let's we'll", "quiero vamos voy"),
+    Symbol.ADDRESSEE: ("you you're", "du", "tu", "tú usted"),
+    Symbol.PERSON: ("her him yourself yourselves", "toi", "eres"),
+    Symbol.EARLY_PERSON: ("dich euch ihn", "te vous"),
+    Symbol.THEM: ("them",),
+    Symbol.COPULA: ("are is it's was were", "bist ist seid sind", "c'est es est êtes sont", "está"),
+    Symbol.DETERMINER: ("my the your", "das dem den der die", "la le les", "el las los"),
+    Symbol.NEGATION: (
+        "ain't aren't didn't don't isn't neither never nobody nor not wasn't weren't won't wouldn't",
+        "kein keine keinen nicht nie",
+        "jamais pas",
+        "jamás nunca",
+    ),
+    Symbol.NO: ("no",),
+    Symbol.REPORT: (
+        "alleged called claimed claims quoted reported said says shouted told wrote",
+        "nannte sagt sagte schrieb",
+        "disait dit écrit traité",
+        "dijo escribió llamó",
+    ),
+    Symbol.QUOTE: ('" “ ”', "„", "« »"),
+    Symbol.PAUSE: (", : but", "aber sondern", "mais", "pero sino"),
+    Symbol.STOP: (". ! ? ; … \n",),
 }
-ENGLISH_LEXICON = {word: symbol for symbol, words in _ENGLISH_WORDS.items() for word in words.split(" ")}
+LEXICON = {word: symbol for symbol, languages in _WORDS.items() for word in " ".join(languages).split(" ")}
 
-INSULT_WEIGHTS = {Symbol.MILD_INSULT: 1.0, Symbol.INSULT: 2.0, Symbol.GRAVE_INSULT: 3.0}
-MENTION_WEIGHT = 0.1
-ATTACK_WEIGHT = 2.0
-THREAT_WEIGHT = 6.0
-# How many words a negation governs, and how many may part a threat from its target.
+# The weight of each kind of clause per degree of heat, before any label has been seen. A text is toxic from 1 on.
+KIND_WEIGHTS = (0.0, 1 / 32, 1 / 16, 1 / 4, 1 / 4, 1.0, 3.0)
+MAX_HEAT = 6
+# How many words a negation governs, and how many may part a copula from its predicate or harm from its victim.
 NEGATION_REACH = 4
-THREAT_REACH = 3
-# A text without one of these has no abusive clause.
-OFFENSIVE = (*INSULT_WEIGHTS, Symbol.HARM)
+REACH = 3
+# A clause without one of these matches nothing.
+INSULTS = (Symbol.MILD_INSULT, Symbol.INSULT, Symbol.GRAVE_INSULT)
+OFFENSIVE = (*INSULTS, Symbol.HARM)
 
+_PERSONS = (Symbol.ADDRESSEE, Symbol.PERSON, Symbol.EARLY_PERSON)
+_BREAKS = (Symbol.PAUSE, Symbol.STOP)
 
-class Clause(NamedTuple):
-    """A matched clause: its first token, the token that ends it, the verdict in lower case, and its path's weight."""
 
-    start: int
-    end: int
-    verdict: str
-    weight: float
+class Finding(NamedTuple):
+    """What an offensive word, or in the end a whole clause, is taken for."""
 
+    kind: Kind
+    heat: int
 
-def match_clauses(symbols: Iterable[int]) -> list[Clause]:
-    """The abusive clauses of a text that is given as the symbols of its tokens."""
-    arcs, stop = composed_grammar().arcs, int(Symbol.STOP)
-    clauses, state, start, total = [], 0, 0, 0.0
-    for place, symbol in enumerate(chain(symbols, [stop])):
-        state, output, weight = arcs[state][symbol]
+
+def match_clause(grammar: Transducer, symbols: Iterable[int]) -> tuple[Finding | None, float]:
+    """The finding on one clause, which is given without its stop, and the weight of its path."""
+    arc, state, total = grammar.arc, 0, 0.0
+    for symbol in (*symbols, int(Symbol.STOP)):
+        state, output, weight = arc(state, symbol)
         total += weight
-        if symbol == stop:
-            if output != stop:
-                clauses.append(Clause(start, place, Symbol(output).name.lower(), total))
-            start, total = place + 1, 0.0
-    return clauses
+    return output, total
 
 
-def cascade() -> list[Transducer]:
+def cascade(weights: Sequence[float] = KIND_WEIGHTS) -> list[Transducer]:
     """The five transducers, in the order in which they apply."""
-    rules = (
-        (_negation, 0),
-        (_reported_speech, "own"),
-        (_threat, "command"),
-        (_insult, None),
-        (_target, _Findings()),
-    )
-    return [Transducer.from_rule(rule, start, len(Symbol)) for rule, start in rules]
-
-
-@cache
-def composed_grammar() -> Transducer:
+    return [
+        Transducer(_negation, (0, None)),
+        Transducer(_reported_speech, "own"),
+        Transducer(_threat, "command"),
+        Transducer(_insult, (0, False)),
+        Transducer(partial(_target, weights), _Clause()),
+    ]
+
+
+@lru_cache(maxsize=4)
+def composed_grammar(weights: tuple[float, ...] = KIND_WEIGHTS) -> Transducer:
     """The whole cascade as one transducer, which takes a single step per token."""
-    return reduce(Transducer.compose, cascade())
+    return reduce(Transducer.compose, cascade(weights))
 
 
-def _negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    if symbol == Symbol.NEGATION:
-        return NEGATION_REACH, Symbol.WORD, 0.0
-    if symbol in (Symbol.PAUSE, Symbol.STOP):
-        return 0, symbol, 0.0
-    return max(reach - 1, 0), Symbol.WORD if reach and symbol in OFFENSIVE else symbol, 0.0
+def _negation(state: tuple[int, int | None], symbol):
+    reach, cue = state
+    if symbol in (Symbol.NEGATION, Symbol.NO):
+        return (NEGATION_REACH, symbol), Symbol.WORD, 0.0
+    if not reach or symbol in _BREAKS or (cue, symbol) == (Symbol.NO, Symbol.ADDRESSEE):
+        return (0, None), symbol, 0.0
+    output = Finding(Kind.DENIED, symbol) if symbol in INSULTS else Symbol.WORD if symbol == Symbol.HARM else symbol
+    return (reach - 1, cue), output, 0.0
 
 
-def _reported_speech(voice: str, symbol: int) -> tuple[str, int, float]:
-    if symbol == Symbol.STOP or (voice, symbol) in (("quoted", Symbol.QUOTE), ("paused", Symbol.TARGET)):
+def _reported_speech(voice: str, symbol):
+    if symbol == Symbol.STOP or (voice, symbol) in (("quoted", Symbol.QUOTE), ("paused", Symbol.ADDRESSEE)):
         return "own", symbol, 0.0
+    if voice != "quoted" and symbol in (Symbol.SPEAKER, Symbol.SPEAKER_INTENT):
+        return "first person", symbol, 0.0
     if voice in ("own", "first person"):
         # Speakers who report their own words still mean them.
-        is_report = (voice, symbol) == ("own", Symbol.REPORT)
-        return "reported" if is_report else "first person" if symbol == Symbol.SPEAKER else "own", symbol, 0.0
+        return "reported" if (voice, symbol) == ("own", Symbol.REPORT) else "own", symbol, 0.0
     if voice != "quoted":
         voice = {Symbol.QUOTE: "quoted", Symbol.PAUSE: "paused"}.get(symbol, "reported")
-    return (voice, Symbol.MENTION, MENTION_WEIGHT) if symbol in OFFENSIVE else (voice, symbol, 0.0)
+    return voice, Finding(Kind.REPORTED, min(symbol, Symbol.GRAVE_INSULT)) if symbol in OFFENSIVE else symbol, 0.0
 
 
-def _threat(mood: str, symbol: int) -> tuple[str, int, float]:
+def _threat(mood: str, symbol):
     if symbol == Symbol.HARM and mood in ("command", "resolved"):
-        return mood, Symbol.MENACE, 0.0
+        return mood, Symbol.COMMANDED_HARM if mood == "command" else Symbol.VOWED_HARM, 0.0
     if symbol == Symbol.SPEAKER_INTENT or (mood, symbol) == ("first person", Symbol.INTENT):
         return "resolved", symbol, 0.0
     moods = {Symbol.STOP: "command", Symbol.PAUSE: "plain", Symbol.SPEAKER: "first person"}
     return moods.get(symbol, "plain" if mood == "command" else mood), symbol, 0.0
 
 
-def _insult(state: None, symbol: int) -> tuple[None, int, float]:
-    return state, Symbol.ABUSE if symbol in INSULT_WEIGHTS else symbol, INSULT_WEIGHTS.get(symbol, 0.0)
+def _insult(state: tuple[int, bool], symbol):
+    copula_reach, is_determined = state
+    if symbol in INSULTS:
+        kind = Kind.DISPARAGING if copula_reach else Kind.REFERRING if is_determined else Kind.INSULTING
+        return (copula_reach, False), Finding(kind, symbol), 0.0
+    copula_reach = REACH if symbol == Symbol.COPULA else 0 if symbol in _BREAKS else max(copula_reach - 1, 0)
+    return (copula_reach, symbol == Symbol.DETERMINER), symbol, 0.0
+
 
+class _Clause(NamedTuple):
+    """The gravest finding so far, whether a person is meant, and the half of a threat that waits for the other."""
 
-class _Findings(NamedTuple):
-    verdict: int = Symbol.STOP
+    finding: Finding | None = None
     has_target: bool = False
-    threat_reach: int = 0
+    waiting: int | None = None
+    reach: int = 0
 
 
-def _target(findings: _Findings, symbol: int) -> tuple[_Findings, int, float]:
-    verdict, has_target, threat_reach = findings
+def _target(weights: Sequence[float], clause: _Clause, symbol):
+    finding, has_target, waiting, reach = clause
     if symbol == Symbol.STOP:
-        if verdict == Symbol.INSULTING and has_target:
-            return _Findings(), Symbol.ATTACKING, ATTACK_WEIGHT
-        return _Findings(), verdict, THREAT_WEIGHT if verdict == Symbol.THREATENING else 0.0
-    found = {Symbol.MENTION: Symbol.REPORTED, Symbol.ABUSE: Symbol.INSULTING}.get(symbol, verdict)
-    if symbol == Symbol.TARGET and threat_reach:
-        found = Symbol.THREATENING
-    threat_reach = THREAT_REACH if symbol == Symbol.MENACE else max(threat_reach - 1, 0)
-    return _Findings(max(verdict, found), has_target or symbol == Symbol.TARGET, threat_reach), Symbol.WORD, 0.0
+        if finding and has_target and finding.kind in (Kind.DISPARAGING, Kind.INSULTING):
+            finding = finding._replace(kind=Kind.ATTACKING)
+        return _Clause(), finding, weights[finding.kind] * finding.heat if finding else 0.0
+    if _is_threat(waiting, symbol):
+        finding = Finding(Kind.THREATENING, 1)
+    elif isinstance(symbol, Finding):
+        is_alike = finding and finding.kind == symbol.kind
+        heated = symbol._replace(heat=min(MAX_HEAT, finding.heat + symbol.heat)) if is_alike else symbol
+        finding = max(finding or heated, heated)
+    if symbol in (Symbol.COMMANDED_HARM, Symbol.VOWED_HARM, Symbol.EARLY_PERSON):
+        waiting, reach = symbol, REACH
+    else:
+        waiting, reach = (waiting, reach - 1) if reach > 1 else (None, 0)
+    return _Clause(finding, has_target or symbol in _PERSONS, waiting, reach), None, 0.0
+
+
+def _is_threat(earlier: int | None, symbol) -> bool:
+    if earlier in (Symbol.COMMANDED_HARM, Symbol.VOWED_HARM) and symbol in _PERSONS:
+        return True
+    return (earlier, symbol) in ((Symbol.VOWED_HARM, Symbol.THEM), (Symbol.EARLY_PERSON, Symbol.VOWED_HARM))

@@ -1,7 +1,7 @@
 """Scoring texts for toxicity by the weight of their abusive clauses, with a lexicon that is learned from labels.
 
 The grammar in `abuse_grammar` is fixed. Labels decide which further words and stems, in any language, it reads as
-insults and how grave they are, and what weight makes a text toxic.
+insults and how grave they are, and what each kind of clause weighs.
 """
 
 import math
@@ -17,28 +17,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pagequarry.llm.abuse_grammar import ENGLISH_LEXICON, OFFENSIVE, Symbol, match_clauses
-from pagequarry.llm.batches import MEGABYTE, expand_pieces, first_equal, text_slices
+from pagequarry.llm.abuse_grammar import KIND_WEIGHTS, LEXICON, OFFENSIVE, Kind, Symbol, composed_grammar, match_clause
+from pagequarry.llm.batches import MEGABYTE, expand_pieces, first_equal, run_starts, text_slices
 from pagequarry.llm.documents import bounded_sample, map_batches, map_texts
 from pagequarry.operators.balance import spread
 from pagequarry.sources.scratch import materialize, sparing_disk
 
 MAX_TRAINING_ROWS = 100_000
-MAX_LEARNED_TERMS = 50_000
 # A term of the lexicon is a token, or this many first letters and an asterisk, which stands for any longer token.
 STEM_LETTERS = 5
 # The least chance that a term makes an otherwise clean text toxic, for each grade of insult.
 GRADES = ((0.9, Symbol.GRAVE_INSULT), (0.7, Symbol.INSULT), (0.4, Symbol.MILD_INSULT))
-
-_TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|[.!?;…\n,:"“”«»]""")
-_CLAUSE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("verdict", pa.string()), ("weight", pa.float64())])
-_RATING = pa.struct([("score", pa.float64()), ("weight", pa.float64()), ("clauses", pa.list_(_CLAUSE))])
+# Weights are fitted in steps of 1/32 between these bounds. Whatever the labels say, one word that is denied, reported
+# or names a thing never makes a text toxic, and one threat or outright attack always does.
+WEIGHT_BOUNDS = {
+    **dict.fromkeys((Kind.DENIED, Kind.REPORTED, Kind.REFERRING), (0, 10 / 32)),
+    **dict.fromkeys((Kind.DISPARAGING, Kind.INSULTING), (0, 1)),
+    Kind.ATTACKING: (0.5, 2),
+    Kind.THREATENING: (1, 4),
+}
+
+_TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|[.!?;…\n,:"“”„«»]""")
+_CLAUSE = pa.struct({"start": "int32", "end": "int32", "verdict": "string", "heat": "int32", "weight": "double"})
+_RATING = pa.struct({"score": "double", "weight": "double", "clauses": pa.list_(_CLAUSE)})
 _RATING_SCHEMA = (
     "struct<score: double, weight: double, "
-    "clauses: array<struct<start: int, end: int, verdict: string, weight: double>>>"
+    "clauses: array<struct<start: int, end: int, verdict: string, heat: int, weight: double>>>"
 )
-# Texts that weigh more than this are all alike to the choice of a threshold.
-_HIGHEST_THRESHOLD = 100.0
 
 
 class _Tokens(NamedTuple):
@@ -51,13 +56,13 @@ class _Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon for the grammar, and the total weight of clauses at which a text is as likely toxic as not."""
+    """A lexicon for the grammar, and the weight of each kind of clause."""
 
-    lexicon: Mapping[str, Symbol] = field(default_factory=ENGLISH_LEXICON.copy)
-    threshold: float = 2.5
+    lexicon: Mapping[str, Symbol] = field(default_factory=LEXICON.copy)
+    weights: tuple[float, ...] = KIND_WEIGHTS
 
     def rating(self) -> Column:
-        """For each whole `text`: its matched `clauses`, their `weight`, and a `score` that is 0.5 at the threshold.
+        """For each whole `text`: its `clauses` that have a weight, their total `weight`, and a `score`, 0.5 at 1.
 
         A null or empty text has no clause and scores 0. Nothing but the text matters, so equal texts score alike.
         """
@@ -69,20 +74,21 @@ class ToxicityModel:
         terms = pa.array(self.lexicon.keys(), pa.string())
         entries = pc.coalesce(pc.index_in(vocabulary, terms), pc.index_in(_stems(vocabulary), terms))
         symbols = pa.array(map(int, self.lexicon.values()), pa.uint8()).take(entries).fill_null(0).to_numpy()[codes]
-        ratings = [(0.0, 0.0, [])] * len(texts)
-        suspects = np.diff(np.searchsorted(np.flatnonzero(np.isin(symbols, OFFENSIVE)), offsets))
-        for text in np.flatnonzero(suspects):
-            clauses = match_clauses(symbols[offsets[text] : offsets[text + 1]].tobytes())
-            weight = sum(clause.weight for clause in clauses)
-            ratings[text] = (weight / (weight + self.threshold), weight, clauses)
-        return pa.array(ratings, _RATING)
+        grammar, clauses = composed_grammar(self.weights), [[] for _ in range(len(texts))]
+        for text, start, end in _offensive_clauses(symbols, offsets).tolist():
+            finding, weight = match_clause(grammar, symbols[start:end].tobytes())
+            if weight:
+                places = start - int(offsets[text]), end - int(offsets[text])
+                clauses[text].append((*places, finding.kind.name.lower(), finding.heat, weight))
+        totals = [sum(clause[-1] for clause in own) for own in clauses]
+        return pa.array([(total / (total + 1), total, own) for total, own in zip(totals, clauses)], _RATING)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit a model to a sample of at most `max_rows` labelled documents. `labels` has doc_id, and toxic as 0 or 1.
 
     Labels with a null or without a document are ignored, and a document that has both labels counts as toxic.
-    Unless there are toxic and clean texts to learn from, the result is the built-in English model.
+    Unless there are toxic and clean texts to learn from, the result is the built-in model.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic"))
@@ -93,9 +99,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
         if len(sizes) < 2:
             return ToxicityModel()
         labelled = spread(labelled)
-        cues = {word: symbol for word, symbol in ENGLISH_LEXICON.items() if symbol > Symbol.GRAVE_INSULT}
-        model = ToxicityModel(ENGLISH_LEXICON | _learn_insults(labelled, sizes[True] / sum(sizes.values())) | cues)
-        return replace(model, threshold=_best_threshold(labelled, model))
+        cues = {word: symbol for word, symbol in LEXICON.items() if symbol > Symbol.GRAVE_INSULT}
+        model = ToxicityModel(LEXICON | _learn_insults(labelled, sizes[True] / sum(sizes.values())) | cues)
+        return replace(model, weights=_fit_weights(labelled, model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,6 +119,15 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     return _Tokens(tokens.values.dictionary, tokens.values.indices.to_numpy(), tokens.offsets.to_numpy())
 
 
+def _offensive_clauses(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of text, start and end for each clause with an offensive token. The grammar matches no other."""
+    places = np.flatnonzero(np.isin(symbols, OFFENSIVE))
+    stops = np.concatenate([[-1], np.flatnonzero(symbols == Symbol.STOP), [len(symbols)]])
+    text, stop = np.searchsorted(offsets, places, "right") - 1, np.searchsorted(stops, places)
+    starts, ends = np.maximum(stops[stop - 1] + 1, offsets[text]), np.minimum(stops[stop], offsets[text + 1])
+    return np.column_stack([text, starts, ends])[run_starts(starts)]
+
+
 def _stems(tokens: pa.Array) -> pa.Array:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(tokens, 0, STEM_LETTERS), "*", "")
     return pc.if_else(pc.greater(pc.utf8_length(tokens), STEM_LETTERS), stems, None)
@@ -136,8 +151,7 @@ def _learn_insults(labelled: DataFrame, toxic_share: float) -> dict[str, Symbol]
     effect = (share - toxic_share) / (1 - toxic_share)
     grade = F.coalesce(*(F.when(effect >= least, int(symbol)) for least, symbol in GRADES))
     insults = terms.where((log_likelihood_ratio > math.log(1 + terms.count())) & grade.isNotNull())
-    surest = insults.orderBy(log_likelihood_ratio.desc(), "term").limit(MAX_LEARNED_TERMS)
-    return {term: Symbol(symbol) for term, symbol in surest.select("term", grade).collect()}
+    return {term: Symbol(symbol) for term, symbol in sorted(insults.select("term", grade).collect())}
 
 
 def _tally_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -163,11 +177,24 @@ def _tally_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(tallies | {"settings": seen.view(np.int64)}).drop_null()
 
 
-def _best_threshold(labelled: DataFrame, model: ToxicityModel) -> float:
-    """The weight that parts the training texts with the fewest errors: the model's own, if none does better."""
-    weight = F.round(F.least(model.rating().weight, F.lit(_HIGHEST_THRESHOLD)), 1)
-    levels = labelled.select(weight.alias("weight"), "is_toxic").groupBy("weight")
-    levels = levels.agg(F.count_if(F.col("is_toxic")), F.count_if(~F.col("is_toxic")))
-    weights, n_toxic, n_clean = np.array(sorted(levels.collect())).T
-    candidates = [model.threshold, *((weights[:-1] + weights[1:]) / 2).tolist()]
-    return min(candidates, key=lambda cut: n_toxic[weights < cut].sum() + n_clean[weights >= cut].sum())
+def _fit_weights(labelled: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
+    """Change one kind's weight at a time, as little as it takes, for as long as that misjudges fewer labelled texts."""
+
+    def heat_of(kind: Kind) -> Column:
+        own = F.filter("clauses", lambda clause: clause.verdict == kind.name.lower())
+        return F.aggregate(own, F.lit(0), lambda total, clause: total + clause.heat)
+
+    matched = labelled.select("is_toxic", replace(model, weights=(1.0,) * len(Kind)).rating().clauses.alias("clauses"))
+    profiles = np.array(matched.groupBy(*map(heat_of, Kind), "is_toxic").count().collect())
+    heats, is_toxic, n_texts, weights = profiles[:, :-2], profiles[:, -2], profiles[:, -1], np.array(model.weights)
+
+    def outcome(kind: Kind, weight: float) -> tuple[int, float]:
+        change = weight - weights[kind]
+        return n_texts[(heats @ weights + heats[:, kind] * change >= 1) != is_toxic].sum(), abs(change)
+
+    moves = [(kind, n / 32) for kind, (low, high) in WEIGHT_BOUNDS.items() for n in np.arange(32 * low, 32 * high + 1)]
+    while True:
+        kind, weight = min(moves, key=lambda move: outcome(*move))
+        if weights[kind] == weight:
+            return tuple(weights.tolist())
+        weights[kind] = weight

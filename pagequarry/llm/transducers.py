@@ -1,45 +1,35 @@
 """Deterministic weighted finite-state transducers whose weights add up along a path (Mohri, 1997)."""
 
 from collections.abc import Callable, Hashable
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cache
 
 # Gives the next state, the symbol to write and the weight, for a state and the symbol that is read.
-Rule = Callable[[Hashable, int], tuple[Hashable, int, float]]
+Rule = Callable[[Hashable, Hashable], tuple[Hashable, Hashable, float]]
 
 
-class Arc(NamedTuple):
-    target: int
-    output: int
-    weight: float
+class Transducer:
+    """Reads and writes one symbol per step. States are numbered from 0, the start, as they are first reached.
 
+    An `arc` is worked out when it is first taken, since a composition has far more of them than any corpus uses.
+    """
 
-@dataclass(frozen=True)
-class Transducer:
-    """Reads and writes one symbol per step. `arcs[state][symbol]` is the step to take, and state 0 is the start."""
-
-    arcs: list[list[Arc]]
-
-    @classmethod
-    def from_rule(cls, rule: Rule, start: Hashable, n_symbols: int) -> "Transducer":
-        """Tabulate a rule over all the states that it can reach from `start`."""
-        states, numbers, arcs = [start], {start: 0}, []
-        for state in states:
-            arcs.append([])
-            for symbol in range(n_symbols):
-                target, output, weight = rule(state, symbol)
-                if target not in numbers:
-                    numbers[target] = len(states)
-                    states.append(target)
-                arcs[-1].append(Arc(numbers[target], int(output), weight))
-        return cls(arcs)
+    def __init__(self, rule: Rule, start: Hashable):
+        self._rule, self._states, self._numbers = rule, [start], {start: 0}
+        self.arc = cache(self._make_arc)
 
     def compose(self, other: "Transducer") -> "Transducer":
         """The one transducer that does what `other` does to the output of this one, with the weights of both."""
 
-        def both(states: tuple[int, int], symbol: int) -> tuple[Hashable, int, float]:
-            first = self.arcs[states[0]][symbol]
-            second = other.arcs[states[1]][first.output]
-            return (first.target, second.target), second.output, first.weight + second.weight
+        def both(states: tuple[int, int], symbol: Hashable) -> tuple[Hashable, Hashable, float]:
+            own_state, between, own_weight = self.arc(states[0], symbol)
+            other_state, output, other_weight = other.arc(states[1], between)
+            return (own_state, other_state), output, own_weight + other_weight
+
+        return Transducer(both, (0, 0))
 
-        return Transducer.from_rule(both, (0, 0), len(self.arcs[0]))
+    def _make_arc(self, state: int, symbol: Hashable) -> tuple[int, Hashable, float]:
+        target, output, weight = self._rule(self._states[state], symbol)
+        if target not in self._numbers:
+            self._numbers[target] = len(self._states)
+            self._states.append(target)
+        return self._numbers[target], output, weight

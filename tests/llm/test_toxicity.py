@@ -1,14 +1,18 @@
 """The abusive sentences here are made up to exercise the grammar."""
 
 import random
+import shutil
+from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagequarry.llm import queries
-from pagequarry.llm.abuse_grammar import ENGLISH_LEXICON, Symbol, cascade, composed_grammar
+from pagequarry.llm.abuse_grammar import INSULTS, LEXICON, Kind, Symbol, cascade, composed_grammar, match_clause
+from pagequarry.llm.tables import read_documents, read_labels
 from pagequarry.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity
 from tests.llm.corpora import documents_of, odd_rows, prose, with_clashing_columns
 from tests.support.checks import assert_same_rows, rows_of, stored
@@ -19,7 +23,7 @@ LABELS = "doc_id long, toxic int"
 def transduce(transducer, symbols):
     state, outputs, total = 0, [], 0.0
     for symbol in symbols:
-        state, output, weight = transducer.arcs[state][symbol]
+        state, output, weight = transducer.arc(state, symbol)
         outputs.append(output)
         total += weight
     return outputs, total
@@ -29,7 +33,7 @@ def transduce(transducer, symbols):
     "text, verdicts, is_toxic",
     [
         ("You are an idiot.", ["attacking"], True),
-        ("This plan is stupid.", ["insulting"], False),
+        ("This plan is stupid.", ["disparaging"], False),
         ("Stupid, stupid MORON!", ["insulting"], True),
         ("You are not an idiot.", [], False),
         ("You aren’t a stupid fool", [], False),
@@ -64,6 +68,65 @@ def test_the_composition_equals_the_cascade(symbols):
     assert transduce(composed_grammar(), symbols) == (outputs, pytest.approx(total))
 
 
+def finding_by_looking_back(clause):
+    """The grammar of insults without reported speech, stated by what stands before each of them."""
+
+    def since(before, *ends):
+        return before[max((place + 1 for place, symbol in enumerate(before) if symbol in ends), default=0) :]
+
+    kinds, seen = [], []
+    for place, symbol in enumerate(clause):
+        governed = since(clause[max(0, place - 4) : place], Symbol.PAUSE)
+        cue = [None, *(other for other in governed if other in (Symbol.NEGATION, Symbol.NO))][-1]
+        is_denied = cue == Symbol.NEGATION or (cue and Symbol.ADDRESSEE not in since(governed, Symbol.NO))
+        if symbol in INSULTS:
+            is_predicate = Symbol.COPULA in since(seen[-3:], Symbol.PAUSE)
+            plain = Kind.REFERRING if clause[:place][-1:] == [Symbol.DETERMINER] else Kind.INSULTING
+            kinds.append((Kind.DENIED if is_denied else Kind.DISPARAGING if is_predicate else plain, symbol))
+        if symbol not in INSULTS or is_denied:
+            seen.append(symbol)
+    if not kinds:
+        return None
+    gravest = max(kinds)[0]
+    is_attack = gravest >= Kind.DISPARAGING and Symbol.ADDRESSEE in clause
+    return Kind.ATTACKING if is_attack else gravest, min(6, sum(grade for kind, grade in kinds if kind == gravest))
+
+
+CUES = [Symbol[name] for name in "WORD WORD ADDRESSEE COPULA DETERMINER NEGATION NO PAUSE".split()]
+
+
+@given(st.lists(st.sampled_from([*INSULTS, *CUES]), max_size=12))
+@settings(deadline=None, max_examples=500)
+def test_the_grammar_equals_a_plain_clause_scorer(clause):
+    assert match_clause(composed_grammar(), clause)[0] == finding_by_looking_back(clause)
+
+
+def test_a_fitted_model_still_scores_clauses(spark, sample):
+    model = learn_toxicity(read_documents(spark, sample), read_labels(spark, sample))
+    assert {"trash", "clown", "worthless"} <= set(model.lexicon)
+    clean = ["Take out the trash.", "The clown juggled at the circus.", "Hang your coat here."]
+    clean += ["Beat them until fluffy.", "Du bist kein Idiot.", "Tu n'es pas un idiot.", "No eres un idiota."]
+    toxic = ["No you stupid idiot.", "Everyone says you are a worthless idiot and I will kill you.", "You are trash."]
+    toxic += ["Du bist ein Idiot.", "Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."]
+    scores = model.rate(pa.array(clean + toxic)).field("score").to_pylist()
+    assert [text for text, score in zip(clean + toxic, scores) if score >= 0.5] == toxic
+
+
+def test_labels_decide_what_a_kind_of_clause_weighs(spark):
+    rows = [(n, "This plan is stupid." if n % 2 else "Stupid, stupid moron!") for n in range(20)]
+    documents = documents_of(spark, rows)
+    model = learn_toxicity(documents, spark.createDataFrame([(n, n % 2) for n in range(20)], LABELS))
+    assert_same_rows(rows_of(drop_toxic(documents, ToxicityModel())), rows[1::2])
+    assert_same_rows(rows_of(drop_toxic(documents, model)), rows[::2])
+
+
+def test_held_out_labels_change_nothing(spark, sample, tmp_path):
+    shutil.copy(f"{sample}/documents.parquet", tmp_path)
+    labels = [(key, toxic ^ (crc32(str(key).encode()) % 5 == 0)) for key, _, toxic in stored(sample, "labels")]
+    pq.write_table(spark.createDataFrame(labels, LABELS).toArrow(), tmp_path / "labels.parquet")
+    assert_same_rows(*(rows_of(queries.toxicity_scores(spark, str(folder))) for folder in (sample, tmp_path)))
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = {doc_id: toxic for doc_id, _, toxic in stored(sample, "labels")}
     scores = rows_of(queries.toxicity_scores(spark, sample))
@@ -82,7 +145,7 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     labels += [(doc_id, 0) for doc_id, _ in odd_rows()]
     documents = with_clashing_columns(documents_of(spark, rows + odd_rows()))
     model = learn_toxicity(documents, spark.createDataFrame(labels, LABELS))
-    assert set(model.lexicon) - set(ENGLISH_LEXICON) == {"zorg"}
+    assert set(model.lexicon) - set(LEXICON) == {"zorg"}
     kept = drop_toxic(documents, model)
     assert kept.columns == documents.columns
     assert_same_rows(rows_of(kept.select("doc_id", "text")), rows[40:900] + odd_rows())
