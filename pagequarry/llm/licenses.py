@@ -3,7 +3,9 @@
 1. The hash of every run of a few words in every document is joined to the places of that run in the templates.
 2. Each hit votes for its diagonal: the word of the document at which the template would have to begin.
 3. An inserted or omitted word moves the rest of a notice to a nearby diagonal, so neighbours pool their votes.
-4. Each span with enough votes is verified against the document's own words.
+4. Each span with enough votes is verified, word by word, against the words that its hits brought along.
+
+The corpus is read once, and no text is shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,8 +21,8 @@ from xxhash import xxh3_64_intdigest
 
 from pagequarry.arrays import list_lengths, list_owners
 from pagequarry.errors import InputError
-from pagequarry.llm.batches import MEGABYTE, offsets_of, ranges, text_slices
-from pagequarry.llm.documents import disclose, enclose, map_texts
+from pagequarry.llm.batches import MEGABYTE, first_equal, offsets_of, ranges
+from pagequarry.llm.documents import map_texts
 from pagequarry.llm.hashing import PrefixHashes
 from pagequarry.llm.words import split_words
 from pagequarry.operators.balance import lookup, spread
@@ -84,7 +86,7 @@ TEMPLATES = (
 )
 
 _MATCH = {"label": "string", "template": "int32", "start": "int32", "end": "int32", "similarity": "double"}
-_SCAN = "n_words int, licenses array<struct<label: string, template: int, start: int, end: int, similarity: double>>"
+_MATCHES = "array<struct<label: string, template: int, start: int, end: int, similarity: double>>"
 
 
 class _Match(NamedTuple):
@@ -101,31 +103,42 @@ def scan_licenses(
     min_similarity: float = MIN_SIMILARITY,
     gram_words: int = GRAM_WORDS,
 ) -> DataFrame:
-    """Add `n_words` and `licenses`, the matches of the templates in each whole text, in place of any such columns.
+    """doc_id, `n_words` and `licenses`, the matches of the templates in the whole text, for every row.
 
     A match has a label, its template's number, its start and end in words from 0, and a similarity: the words that
-    agree in order, over the length of the span or the template, whichever is greater. Punctuation and the case of
-    A to Z do not matter. Every exact occurrence is a match. An inexact one gives way to a better match that overlaps
-    it, and is kept if they tie.
+    agree in order and in whole grams, over the length of the span or the template, whichever is greater. Punctuation
+    and the case of A to Z do not matter. Every exact occurrence is a match. An inexact one gives way to a better match
+    that overlaps it, and is kept if they tie.
 
-    Every row is returned with its other columns, judged by its own text even if its doc_id is null or repeated. Null
-    and empty texts have no words and no matches, and an empty table gives an empty result.
+    A row is judged by its own text even if its doc_id is null or repeated. Null and empty texts have no words and no
+    matches. Other columns are ignored, and an empty table gives an empty result.
     """
     wordings = split_words(pa.array([template.text for template in templates], pa.string()))
     if not (templates and 0 < gram_words <= list_lengths(wordings).min() and 0 < min_similarity <= 1):
         raise InputError("there must be templates, none shorter than a gram, and a similarity between 0 and 1")
-    spark, identity = documents.sparkSession, F.xxhash64("doc_id", "text")
-    grams = map_texts(lambda texts: _gram_hashes(split_words(texts), gram_words), "array<long>", 2 * MEGABYTE)
-    hashed = spread(documents.select("doc_id", "text")).select(identity.alias("identity"), grams.alias("grams"))
-    rolling = hashed.select("identity", F.posexplode("grams").alias("word", "gram"))
+
+    def cut(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        return pa.StructArray.from_arrays([words, _gram_hashes(words, gram_words)], ["words", "grams"])
+
+    spark, word = documents.sparkSession, F.col("word")
+    texts = spread(documents.select("doc_id", "text")).withColumn("identity", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumn("cut", map_texts(cut, "words array<binary>, grams array<long>", 2 * MEGABYTE))
+    rolling = texts.select("*", F.posexplode_outer("cut.grams").alias("word", "gram"))
+    # The templates are an argument, so their size does not grow with the corpus.
+    joined = rolling.join(F.broadcast(_template_grams(spark, wordings, gram_words)), "gram", "left")
+    # A text's first gram stands for the text itself, once however many templates have it.
+    is_hit, is_head = F.col("template").isNotNull(), (F.nvl(word, F.lit(0)) == 0) & F.nvl("is_first_use", F.lit(True))
+    n_words = F.when(is_head, F.size("cut.words").cast("long")).alias("n_words")
+    words = F.when(is_hit, F.slice("cut.words", word + 1, gram_words)).alias("words")
+    kept = joined.where(is_hit | is_head)
+    kept = kept.select("doc_id", "identity", n_words, "template", "n_grams", "place", word, words)
     with sparing_disk(spark):
-        # The templates are an argument, so their size does not grow with the corpus.
-        hits = rolling.join(F.broadcast(_template_grams(spark, wordings, gram_words)), "gram")
-        spans = materialize(_elect_spans(hits, gram_words), "license-spans", lasting=True)
-    joined = lookup(enclose(documents, identity=identity), spans, ["identity"])
-    scan = _verified([template.label for template in templates], wordings.to_pylist(), min_similarity)
-    scanned = joined.select("document", scan.alias("scan"))
-    return disclose(scanned, n_words=F.col("scan.n_words").cast("long"), licenses=F.col("scan.licenses"))
+        kept = materialize(kept, "license-hits", lasting=True)
+        verified = _verified([template.label for template in templates], wordings.to_pylist(), min_similarity)
+        found = materialize(_elect_spans(kept.where(is_hit)).select("identity", verified), "licenses", lasting=True)
+    scanned = lookup(kept.dropna(subset="n_words").select("doc_id", "identity", "n_words"), found, ["identity"])
+    return scanned.select("doc_id", "n_words", F.coalesce("licenses", F.array()).alias("licenses"))
 
 
 def _gram_hashes(words: pa.ListArray, gram_words: int) -> pa.ListArray:
@@ -141,49 +154,43 @@ def _template_grams(spark: SparkSession, wordings: pa.ListArray, gram_words: int
     grams = _gram_hashes(wordings, gram_words)
     template, n_grams = list_owners(grams), list_lengths(grams)
     columns = {"gram": grams.flatten(), "template": template, "place": ranges(n_grams), "n_grams": n_grams[template]}
-    return spark.createDataFrame(pa.table(columns))
+    is_first_use = first_equal(grams.flatten()) == np.arange(len(template))
+    return spark.createDataFrame(pa.table(columns | {"is_first_use": is_first_use}))
 
 
-def _elect_spans(hits: DataFrame, gram_words: int) -> DataFrame:
-    """Per text, the spans of its complete diagonals and of the strongest diagonal in each neighbourhood."""
-    diagonal, votes, n_grams = F.col("diagonal"), F.col("votes"), F.col("n_grams")
+def _elect_spans(hits: DataFrame) -> DataFrame:
+    """Per text, the hits of each complete diagonal, and those around the strongest diagonal of each neighbourhood."""
+    diagonal, votes, n_grams = F.col("diagonal"), F.size("hits"), F.col("n_grams")
     ballots = hits.groupBy("identity", "template", "n_grams", (F.col("word") - F.col("place")).alias("diagonal"))
     # Repeated rows share an identity, and must not vote twice.
-    diagonals = ballots.agg(F.count_distinct("place").alias("votes")).withColumn("is_complete", votes == n_grams)
-    near = Window.partitionBy("identity", "template", "is_complete").orderBy(diagonal)
-    near, is_complete = near.rangeBetween(-MAX_DRIFT, MAX_DRIFT), F.col("is_complete")
-    strength = F.struct(votes, -diagonal)
-    is_elected = (strength == F.max(strength).over(near)) & (F.sum(votes).over(near) >= MIN_VOTE_SHARE * n_grams)
-    first, last = (F.when(is_complete, diagonal).otherwise(edge(diagonal).over(near)) for edge in (F.min, F.max))
-    start, end = F.greatest(first, F.lit(0)), last + n_grams + gram_words - 1
-    span = F.when(is_complete | is_elected, F.struct("template", start.alias("start"), end.alias("end")))
-    spans = diagonals.select("identity", span.alias("span")).where(F.col("span").isNotNull())
-    return spans.groupBy("identity").agg(F.collect_list("span").alias("spans"))
+    diagonals = ballots.agg(F.collect_set(F.struct("word", "words")).alias("hits"))
+    is_complete = votes == n_grams
+    near = Window.partitionBy("identity", "template", is_complete).orderBy(diagonal).rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    strength, merged = F.struct(votes, -diagonal), F.flatten(F.collect_list("hits").over(near))
+    is_elected = (strength == F.max(strength).over(near)) & (F.size(merged) >= MIN_VOTE_SHARE * n_grams)
+    elected = F.when(is_complete, F.col("hits")).when(is_elected, merged)
+    spans = diagonals.select("identity", "template", elected.alias("hits")).dropna()
+    return spans.groupBy("identity").agg(F.collect_list(F.struct("template", "hits")).alias("spans"))
 
 
 def _verified(labels: list[str], wordings: list[list[bytes]], min_similarity: float) -> Column:
-    def matches(words: pa.Array, spans: list[dict]) -> list[_Match]:
-        found = set()
-        for template, start, end in (span.values() for span in spans):
-            first, last, similarity = _align(words[start:end].to_pylist(), wordings[template])
+    def matches(spans: list[dict]) -> Iterator[_Match]:
+        for template, hits in (span.values() for span in spans):
+            known = {place: word for hit in hits for place, word in enumerate(hit["words"], hit["word"])}
+            start, end = min(known), max(known) + 1
+            first, last, similarity = _align(list(map(known.get, range(start, end))), wordings[template])
             if similarity >= min_similarity:
-                found.add(_Match(labels[template], template, start + first, start + last, similarity))
-        return list(_unrivalled(found))
-
-    def scan_some(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        found = [matches(words[row].values, own) if own else [] for row, own in enumerate(spans.to_pylist())]
-        fields = [pa.array(list_lengths(words)), pa.array(found, pa.list_(pa.struct(_MATCH)))]
-        return pa.StructArray.from_arrays(fields, ["n_words", "licenses"])
+                yield _Match(labels[template], template, start + first, start + last, similarity)
 
-    @F.arrow_udf(_SCAN)
-    def scan(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scan_some(texts[part], spans[part]) for part in text_slices(texts, 2 * MEGABYTE)])
+    @F.arrow_udf(_MATCHES)
+    def verify(texts: pa.Array) -> pa.Array:
+        found = [list(_unrivalled(set(matches(spans.as_py())))) for spans in texts]
+        return pa.array(found, pa.list_(pa.struct(_MATCH)))
 
-    return scan.asNondeterministic()("document.text", "spans")
+    return verify("spans").alias("licenses")
 
 
-def _align(span: list[bytes], wording: list[bytes]) -> tuple[int, int, float]:
+def _align(span: list[bytes | None], wording: list[bytes]) -> tuple[int, int, float]:
     """Where in a span the agreeing words start and end, and the similarity of that part to the wording."""
     if span == wording:
         return 0, len(span), 1.0

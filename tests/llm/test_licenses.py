@@ -38,8 +38,7 @@ def test_every_exact_occurrence_is_found_in_odd_rows(spark, broadcasting):
     rows = [(n % 90, " ".join(chance.choices(parts, k=chance.randrange(12)))) for n in range(100)]
     rows += [*odd_rows(), *rows[:9], (None, "cc by nc " * 3000), (500, "filler " * 100_000 + "Under the MIT license")]
     documents = with_clashing_columns(documents_of(spark, rows))
-    scanned = scan_licenses(documents.withColumns(dict.fromkeys(["identity", "spans", "n_words"], documents["key"])))
-    assert set(rows_of(scanned.select("identity", "spans", "document"))) == {("extra",) * 3}
+    scanned = scan_licenses(documents.withColumns(dict.fromkeys(["identity", "word", "n_words"], documents["key"])))
     found = [
         (doc_id, n_words, tuple((match["start"], match["template"]) for match in matches if match["similarity"] == 1))
         for doc_id, n_words, matches in rows_of(scanned.select("doc_id", "n_words", "licenses"))
