@@ -12,6 +12,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def constants(spark: SparkSession, *columns: Column) -> DataFrame:
     """Constant expressions as a table, like a SELECT without a FROM."""
     return spark.range(1, numPartitions=1).select(*columns)

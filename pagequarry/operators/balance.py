@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StructType
 
+from pagequarry.frames import column_named
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import fills_cluster, fits_broadcast, is_cheap
 
@@ -48,8 +49,7 @@ def row_hash(rows: DataFrame) -> Column:
 
     Rows that have nothing else are told apart by the task that they come from.
     """
-    columns = ((F.col(f"`{field.name.replace('`', '``')}`"), field.dataType) for field in rows.schema)
-    plain = [value for column, kind in columns for value in _plain_values(column, kind)]
+    plain = [value for field in rows.schema for value in _plain_values(column_named(field.name), field.dataType)]
     return F.xxhash64(*plain or [F.spark_partition_id()])
 
 

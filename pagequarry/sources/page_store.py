@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pagequarry.errors import InputError
 from pagequarry.sources import filesystem
@@ -18,7 +19,7 @@ from pagequarry.sources.sizes import source_bytes
 # By default a bucket gets about this many bytes of the texts' files.
 BUCKET_BYTES = 256 << 20
 
-# Says how many buckets the files form. It is written last, so a store without it is an ordinary dataset.
+# Holds the number of buckets and the columns. It is written last, so a store without it is an ordinary dataset.
 _LAYOUT_FILE = "_BUCKETS"
 
 
@@ -36,7 +37,7 @@ def write_page_store(texts: DataFrame, path: str, buckets: int | None = None) ->
     with _passing_name(spark) as name:
         writer = writer.options(path=filesystem.qualified(spark, path), **bloom_filter_on("doc_id"))
         writer.saveAsTable(name, "parquet", "overwrite")
-    filesystem.write_bytes(spark, filesystem.join(path, _LAYOUT_FILE), str(buckets).encode())
+    filesystem.write_bytes(spark, filesystem.join(path, _LAYOUT_FILE), f"{buckets}\n{texts.schema.toDDL()}".encode())
     return buckets
 
 
@@ -47,8 +48,8 @@ def is_page_store(spark: SparkSession, path: str) -> bool:
 
 def read_page_store(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a page store, with its buckets known to Spark. Any session can open it, with or without a catalog."""
-    buckets = int(filesystem.read_bytes(spark, filesystem.join(path, _LAYOUT_FILE), 20))
-    columns = spark.read.parquet(filesystem.escape_glob(str(path))).schema.toDDL()
+    buckets, columns = filesystem.read_bytes(spark, filesystem.join(path, _LAYOUT_FILE), 1 << 20).split(b"\n", 1)
+    buckets, columns = int(buckets), StructType.fromDDL(columns.decode()).toDDL()
     location = filesystem.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
         layout = f"CLUSTERED BY (doc_id) SORTED BY (doc_id) INTO {buckets} BUCKETS"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from pagequarry.frames import stack
+from pagequarry.frames import column_named, stack
 
 # Spark gives every value of a row a slot of this many bytes, besides the bytes of a string or a list.
 _SLOT_BYTES = 8
@@ -48,7 +48,7 @@ def scan_tasks(table: DataFrame) -> int:
 
 def row_bytes(table: DataFrame) -> Column:
     """The uncompressed size of each row."""
-    sizes = (_value_bytes(table[place], field.dataType) for place, field in enumerate(table.schema))
+    sizes = (_value_bytes(column_named(field.name), field.dataType) for field in table.schema)
     return sum(sizes, F.lit(_SLOT_BYTES))
 
 

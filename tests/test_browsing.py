@@ -82,7 +82,7 @@ def test_the_index_changes_no_result_and_reads_few_postings(spark, store, patter
 
 
 @given(
-    st.lists(st.sampled_from(["a", "b", "AB", "aba", "bab", ".", "|", "(", ")", "(?:", "?", "*", "{0,2}", "[ab]", "^"])),
+    st.lists(st.sampled_from("a b AB aba bab . | ( ) (?: ? * {0,2} [ab] ^".split())),
     st.lists(st.text("aAb", max_size=9), min_size=20),
 )
 @hypothesis_settings(deadline=None, max_examples=500)
