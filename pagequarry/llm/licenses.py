@@ -10,7 +10,6 @@ The corpus is read once, and no text is shuffled.
 
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
