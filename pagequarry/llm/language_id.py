@@ -30,7 +30,7 @@ SAMPLE_ROWS = 128
 
 # Up to this rank, Spark cuts each language's rows in every task before it brings them together.
 _PRECUT_ROWS = 1000
-_ARRAYS = {"classes": np.uint8, "cells": np.uint64, "targets": np.uint32}
+_ARRAYS = {"classes": np.uint8, "masks": np.uint32, "targets": np.uint32}
 # ASCII digits, punctuation and white space say little about a language, and all read as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -47,7 +47,7 @@ class LanguageModel:
         folder = scratch_folder(spark, "language-model")
         schema = "lang string, n_bytes long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
         automata = map_batches(references.select(F.col("lang").cast("string"), "text"), _build_automata, schema)
-        automata.write.option("maxRecordsPerFile", 1).parquet(folder, "append", compression="uncompressed")
+        automata.write.option("maxRecordsPerFile", 1).parquet(folder, "append", compression="zstd")
         self.references = spark.read.schema(schema).parquet(folder).select("lang", "n_bytes")
         self.files = []
         for path in filesystem.find(spark, folder, "part-*"):
@@ -85,7 +85,8 @@ def learn_languages(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lan
 def _build_automata(references: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for row, lang in enumerate(references["lang"].to_pylist()):
         reference = fold(references["text"][row : row + 1])[0].tobytes()
-        arrays = {name: [values.tobytes()] for name, values in SuffixAutomaton.of(reference)._asdict().items()}
+        fields = zip(_ARRAYS.items(), SuffixAutomaton.of(reference))
+        arrays = {name: [values.astype(kind).tobytes()] for (name, kind), values in fields}
         yield pa.record_batch({"lang": [lang], "n_bytes": [len(reference)], **arrays})
 
 
@@ -93,7 +94,7 @@ def _read_automata(files: Iterable[str]) -> Iterator[tuple[str, int, SuffixAutom
     for name in files:
         for row in pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False).to_pylist():
             arrays = (np.frombuffer(row[name], kind) for name, kind in _ARRAYS.items())
-            yield row["lang"], row["n_bytes"], SuffixAutomaton(*arrays)
+            yield row["lang"], row["n_bytes"], SuffixAutomaton.from_masks(*arrays)
 
 
 def _identify(files: Iterable[str], texts: pa.Array) -> pa.Array:

@@ -36,11 +36,15 @@ class SuffixAutomaton(NamedTuple):
         cell, target = source * width + (label >> 5), target * width
         restarts = np.zeros(len(alphabet) + 1, np.uint32)
         restarts[label[source == _ROOT]] = target[source == _ROOT]
-        cells = np.zeros(n_states * width, np.uint64)
-        np.add.at(cells, cell, np.uint64(1) << (label & 31))
-        sizes = np.bitwise_count(cells)
-        cells |= (sizes.cumsum(dtype=np.uint64) - sizes + len(alphabet)) << 32
-        return cls(classes, cells, np.concatenate([restarts, target[np.lexsort((label, source))]]))
+        masks = np.zeros(n_states * width, np.uint32)
+        np.add.at(masks, cell, np.uint32(1) << (label & 31))
+        return cls.from_masks(classes, masks, np.concatenate([restarts, target[np.lexsort((label, source))]]))
+
+    @classmethod
+    def from_masks(cls, classes: np.ndarray, masks: np.ndarray, targets: np.ndarray) -> "SuffixAutomaton":
+        """The automaton whose cells have these low halves. Their high halves follow, and need not be stored."""
+        sizes = np.bitwise_count(masks)
+        return cls(classes, (sizes.cumsum(dtype=np.uint64) - sizes + classes.max()) << 32 | masks, targets)
 
     def count_phrases(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The number of phrases in each of the texts that lie in `data`."""
