@@ -55,7 +55,8 @@ def near_duplicate_groups(
     """doc_id, fingerprint and component_id, the least id that steps of at most `max_distance` bits lead to.
 
     There is a row for every input row, judged by its own whole text even if it shares its id or has none. Null and
-    blank texts are linked like any other. A group without any id has a null component_id. Other columns are ignored.
+    blank texts are linked like any other. A group without any id has a null component_id. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     groups = _group(documents, shingle_words, max_distance)
     return groups.select("own.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -51,7 +51,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
 
     Every row is returned. Null, empty and short texts stay as they are, and long ones are read whole. A row without
     an id is neither cut nor a reason to cut. Rows that share an id do not cut each other, nor does a text cut itself.
-    The input is read several times, so it should be a stored table.
+    An empty table gives an empty result. The input is read several times, so it should be a stored table.
     """
     if min_words < 1:
         raise InputError("a passage must have at least one word")
@@ -64,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         fetch = partial(_fetch_words, stretches=stretches, block=block, min_words=min_words)
 
         is_crowded = F.col("source") == F.col("doc_id")
-        chosen = _merge_hits(_choose_sources(fetch(hits.where(is_crowded)), block, min_words))
+        chosen = materialize(_merge_hits(_choose_sources(fetch(hits.where(is_crowded)), block, min_words)), "chosen")
         excerpts = fetch(hits.where(~is_crowded).unionByName(chosen)).groupBy("doc_id")
         excerpt = F.struct("start", F.col("text").cast("binary").alias("words"))
         excerpts = materialize(excerpts.agg(F.collect_list(excerpt).alias("excerpts")), "excerpts", lasting=True)
@@ -141,7 +141,7 @@ def _fetch_words(hits: DataFrame, stretches: DataFrame, block: int, min_words: i
     end = F.least(F.col("last") + min_words, "end")
     head = F.call_function("substring_index", F.col("text"), F.lit(" "), end - F.col("begin"))
     text = F.call_function("substring_index", head, F.lit(" "), start - end)
-    joined = hits.join(stretches.hint("merge"), ["source", "stretch"]).where(end - start >= min_words)
+    joined = lookup(hits, stretches, ["source", "stretch"], "inner").where(end - start >= min_words)
     return joined.select("doc_id", (start + F.col("shift")).alias("start"), text.alias("text"))
 
 
