@@ -7,18 +7,29 @@ the pairs next to those places are looked up again. The ids are the same as from
 
 import base64
 import heapq
-from functools import partial
+import sys
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pagequarry.errors import InputError
-from pagequarry.llm.batches import MEGABYTE, bytes_of, expand_pieces, ranges, run_starts, to_binary
+from pagequarry.llm.batches import (
+    MEGABYTE,
+    bounded_slices,
+    bytes_of,
+    expand_pieces,
+    ranges,
+    run_starts,
+    to_binary,
+    true_runs,
+)
 from pagequarry.llm.documents import map_texts
 from pagequarry.models.interfaces import once_per_worker
 from pagequarry.session import ship_library
@@ -27,13 +38,19 @@ from pagequarry.session import ship_library
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A replay costs a step per merge that occurs, however few its places, so it pays to replay over much text.
 REPLAY_BYTES = 16 * MEGABYTE
+# It takes some fifty bytes of memory per byte of distinct words, so beyond this many they are replayed in parts.
+DISTINCT_BYTES = 3 * MEGABYTE
 
-_WORD = regex.compile(SPLIT_PATTERN)
+# A long word may be parted once in this many bytes.
+_SEAM_SPACING = 4096
 _NONE = -1
 
 
 class ByteBpe:
-    """Column functions for one vocabulary, given as the lines of a rank file: a token in base 64, and its rank."""
+    """Column functions for one vocabulary, given as the lines of a rank file: a token in base 64, and its rank.
+
+    They go by the text alone, however long, so repeated rows get equal ids, and an empty table stays empty.
+    """
 
     def __init__(self, rank_file: bytes):
         if not all(map(_parse_ranks(rank_file).__contains__, (bytes([byte]) for byte in range(256)))):
@@ -82,6 +99,10 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NONE)]).T.copy()
+        # Whether some token has one byte right before another. No merge ever joins any other two.
+        self._adjoin = np.zeros((256, 256), bool)
+        before, after = (list(b"".join(token[part] for token in ranks)) for part in (slice(-1), slice(1, None)))
+        self._adjoin[before, after] = True
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, which is also the rank of that merge, or -1."""
@@ -103,7 +124,21 @@ class Vocabulary:
         """A word that is itself a token becomes that token, even if no chain of merges leads to it."""
         whole = pc.index_in(words.cast(pa.binary()), self.tokens)
         singles = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), whole)
-        return pc.if_else(whole.is_valid(), singles, _Replay(words, self).run())
+        encoded = pc.if_else(whole.is_valid(), singles, self._replay(words))
+        pa.default_memory_pool().release_unused()
+        return encoded
+
+    def _replay(self, words: pa.Array) -> pa.ListArray:
+        """Replay the merges in bounded parts, which end between words or between two bytes that no token joins."""
+        data, offsets = bytes_of(words)
+        is_joined = self._adjoin[data[:-1], data[1:]]
+        is_joined = is_joined[: len(is_joined) // _SEAM_SPACING * _SEAM_SPACING].reshape(-1, _SEAM_SPACING)
+        seams = 1 + np.arange(len(is_joined)) * _SEAM_SPACING + is_joined.argmin(axis=1)
+        cuts = np.union1d(offsets, seams[~is_joined.all(axis=1)])
+        pieces, parts = to_binary(data, cuts), bounded_slices(np.diff(cuts), DISTINCT_BYTES) or [slice(0)]
+        tokens = pa.concat_arrays([_Replay(pieces[part], self).run() for part in parts])
+        pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(tokens.offsets.take(np.searchsorted(cuts, offsets)), tokens.values)
 
 
 class _Replay:
@@ -119,7 +154,8 @@ class _Replay:
         self.rank_at = np.full(len(places), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._index_pairs(places[:-1])
+        for some in np.array_split(places[:-1], 1 + len(places) // MEGABYTE):
+            self._index_pairs(some)
 
     def run(self) -> pa.ListArray:
         while self.due:
@@ -183,5 +219,27 @@ def _chunks(texts: pa.Array) -> pa.ListArray:
 
 
 def _words(chunks: pa.Array) -> pa.ListArray:
-    words = (_WORD.findall(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(zero_copy_only=False))
+    # The narrowed pattern is slower, and few corpora need it.
+    newer = _newer_letters()
+    is_narrowed = newer and pc.any(pc.match_substring_regex(chunks.view(pa.string()), newer)).as_py()
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda match: f"[{match[0]}--{newer}]", SPLIT_PATTERN)
+    split = regex.compile(narrowed if is_narrowed else SPLIT_PATTERN, regex.VERSION1).findall
+    words = (split(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(zero_copy_only=False))
     return pa.array(words, pa.list_(pa.string()))
+
+
+@cache
+def _newer_letters() -> str:
+    """The class of the letters and digits that are newer than tiktoken's Unicode tables, or '' if there are none.
+
+    tiktoken skips whatever its pattern does not match, so a vocabulary of single bytes reveals which ones it knows.
+    """
+    classes, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known_here = "".join(regex.findall(f"{classes}+", everything))
+    probe = tiktoken.Encoding("probe", pat_str=classes, mergeable_ranks=single_bytes, special_tokens={})
+    is_newer = np.zeros(sys.maxunicode + 1, bool)
+    is_newer[list(map(ord, known_here))] = True
+    is_newer[list(map(ord, bytes(probe.encode_ordinary(known_here)).decode()))] = False
+    newer = "".join(f"{chr(start)}-{chr(end - 1)}" for start, end in true_runs(is_newer))
+    return newer and f"[{newer}]"

@@ -1,4 +1,6 @@
 import base64
+import sys
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -9,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagequarry.errors import InputError
-from pagequarry.llm import queries
+from pagequarry.llm import byte_bpe, queries
 from pagequarry.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Vocabulary
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.support.checks import assert_same_rows, rows_of, stored
 
 FRAGMENTS = st.sampled_from([*" \t\n\r\x1c\x85\xa0 a0.=-'é😀語\0", "  ", "'ll", "'s", "ab", "the", "<|endoftext|>"])
-TEXTS = st.lists(FRAGMENTS, max_size=30).map("".join) | st.text(st.characters(max_codepoint=0x7FF))
+TEXTS = st.lists(FRAGMENTS, max_size=30).map("".join) | st.text()
 
 
 def library_encoder(path):
@@ -43,6 +45,25 @@ def test_runs_of_one_symbol_merge_from_the_left(encoders):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(tokenizer_dir):
+    path = tokenizer_dir / queries.BYTE_VOCABULARY
+    text = "".join(f"{chr(code)}'s" for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    assert np.array_equal(Vocabulary(path.read_bytes()).encode(pa.array([text])).flatten(), library_encoder(path)(text))
+
+
+def test_text_without_spaces_is_replayed_in_bounded_parts(encoders, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "DISTINCT_BYTES", 20_000)
+    vocabulary, encode = encoders
+    letters = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x5A00, 150_000)))
+    text = "。".join(letters[start : start + 5000] for start in range(0, len(letters), 5000))
+    assert vocabulary.encode(pa.array([text])).to_pylist() == [encode(text)]
+    tracemalloc.start()
+    vocabulary.encode(pa.array([letters]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15 * len(letters.encode())
+
+
 def test_the_sample_matches_tiktoken(spark, sample, tokenizer_dir):
     encode = library_encoder(tokenizer_dir / queries.BYTE_VOCABULARY)
     encoded = [(doc_id, text, np.array(encode(text), "<u4")) for doc_id, text, *_ in stored(sample, "documents")]
