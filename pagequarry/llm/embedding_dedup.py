@@ -61,6 +61,10 @@ class Hyperplanes:
 
     def sign(self, vectors: pa.Array) -> pa.StructArray:
         """Each vector's bucket in every table, and its sketch. Vectors of different lengths get different buckets."""
+        parts = bounded_slices(list_lengths(vectors) + self.tables * self.bits, 1 << 21)
+        return pa.concat_arrays([self._sign_some(vectors[part]) for part in parts])
+
+    def _sign_some(self, vectors: pa.Array) -> pa.StructArray:
         directions = _directions(vectors)
         shape = (directions.shape[1], SKETCH_BITS + self.tables * self.bits)
         sides = directions @ np.random.default_rng(self.seed).standard_normal(shape) > 0
@@ -83,7 +87,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero or has a null or non-finite element links with nothing, nor do vectors of
     different lengths. Each row counts as a vector even if it shares its id, so repeated rows link with each other.
-    A row without an id links like any other, and is never kept. Other columns are ignored.
+    A row without an id links like any other, and is never kept. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise InputError("the cosine and the miss rate must lie between 0 and 1")
@@ -117,8 +122,7 @@ def _distinct_vectors(rows: DataFrame, digest: list[str], planes: Hyperplanes) -
 
     @F.arrow_udf("struct<buckets: array<long>, sketch: array<long>>")
     def sign(vectors: pa.Array) -> pa.Array:
-        parts = bounded_slices(list_lengths(vectors) + planes.tables * planes.bits, 1 << 21)
-        return pa.concat_arrays([planes.sign(vectors[part]) for part in parts])
+        return planes.sign(vectors)
 
     copies = rows.groupBy(*digest)
     distinct = copies.agg(
@@ -174,9 +178,9 @@ def _links(nodes: DataFrame, planes: Hyperplanes, min_cosine: float) -> DataFram
     suspects = link_within_buckets(sketched, partial(_near_by_sketch, planes.max_sketch_distance))
     suspects = materialize(suspects.groupBy("node").agg(F.collect_set("bucket").alias("shared")), "suspects")
     members = nodes.join(suspects, "node").select(
-        "node", "party", "weight", "embedding", "buckets", F.explode("shared").alias("bucket")
+        "node", "party", "weight", "embedding", F.explode("shared").alias("bucket")
     )
-    return link_within_buckets(members, partial(_near_by_cosine, min_cosine)).drop("bucket")
+    return link_within_buckets(members, partial(_near_by_cosine, planes, min_cosine)).drop("bucket")
 
 
 def _across_cliques(members: pa.RecordBatch) -> Comparison:
@@ -196,9 +200,10 @@ def _near_by_sketch(max_distance: int, members: pa.RecordBatch) -> Comparison:
     return compare
 
 
-def _near_by_cosine(min_cosine: float, members: pa.RecordBatch) -> Comparison:
+def _near_by_cosine(planes: Hyperplanes, min_cosine: float, members: pa.RecordBatch) -> Comparison:
     directions, are_apart = _directions(members["embedding"]), _across_cliques(members)
-    buckets = members["buckets"].flatten().to_numpy().reshape(len(members), -1).T
+    # Signing a vector again costs less than sending the buckets of all tables along to each of them.
+    buckets = planes.sign(members["embedding"]).field("buckets").flatten().to_numpy().reshape(len(members), -1).T
     own_table = (buckets == members["bucket"].to_numpy()).argmax(axis=0)
 
     def compare(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
