@@ -61,7 +61,7 @@ def test_odd_rows_pass_through_all_stages(spark, sample):
     assert encoded.where("round_trips").count() == tables[-1].count() > 0
     clean, distinct = ([doc_id for (doc_id,) in rows_of(table.select("doc_id"))] for table in tables[:2])
     assert len(clean) == len(rows)
-    assert {2001, 2004, 2006, 2013} <= set(distinct) and not {2002, 2003, 2007, 2008} & set(distinct)
+    assert set(distinct) == {least for *_, least in groups_by_brute_force(odd_rows())}
 
 
 def test_a_whole_run_over_an_empty_corpus(spark, sample, tmp_path):
