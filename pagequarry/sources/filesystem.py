@@ -82,15 +82,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within its file system, in place of a file that has the new name."""
     system, location = _resolve(spark, source)
     destination, hadoop = _resolve(spark, target)[1], spark._jvm.org.apache.hadoop.fs
-    if system.getUri().getScheme() == "file":
+    if (root := system.getUri()).getScheme() == "file":
         # Spark's variant of this class refuses to replace a file, and the way below would keep the old checksums.
         system = hadoop.LocalFileSystem()
-        system.initialize(location.toUri(), spark._jsc.hadoopConfiguration())
+        system.initialize(root, spark._jsc.hadoopConfiguration())
     if not system.rename(location, destination):
         # Some file systems replace a file only through Hadoop's newer interface.
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(location, destination, options)
+        hadoop.FileContext.getFileContext(root, system.getConf()).rename(location, destination, options)
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
