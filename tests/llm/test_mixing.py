@@ -40,6 +40,13 @@ def test_counts_are_poisson_quantiles_and_shares_meet_the_weights(corpus, broadc
     assert sizes == pytest.approx({"tiny": 3000, "books": 6000, "web": 3000}, rel=0.06)
 
 
+def test_by_default_a_source_weighs_the_square_root_of_its_size(corpus):
+    sizes = {"tiny": 2, "books": 1998, "web": 10_000}
+    per_weight = 12_000 / sum(map(math.sqrt, sizes.values()))
+    rates = {source: per_weight * math.sqrt(size) / size for source, size in sizes.items()}
+    assert_counts_invert_the_distribution(corpus, mix_sources(corpus), rates)
+
+
 def test_the_order_is_shuffled_and_depends_on_the_seed_alone(corpus):
     order = rows_of(mix_sources(corpus).select("doc_id", "copy", "source"))
     assert order == rows_of(mix_sources(corpus.repartition(7)).select("doc_id", "copy", "source"))
