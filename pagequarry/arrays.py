@@ -1,5 +1,7 @@
 """Moving columns of vectors between Arrow and NumPy inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,18 @@ def list_owners(lists: ArrowColumn) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), list_lengths(lists))
 
 
+def split_lists(lists: ArrowColumn, values: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Each list's elements, or its share of `values`, which has one for every element of the flattened lists."""
+    values = pc.list_flatten(lists).to_numpy() if values is None else values
+    ends = list_lengths(lists).cumsum().tolist()
+    return (values[start:end] for start, end in zip([0, *ends], ends))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, end to end."""
+    return np.arange(lengths.sum()) + (starts - lengths.cumsum() + lengths).repeat(lengths)
+
+
 def to_matrix(vectors: ArrowColumn, max_width: int | None = None) -> np.ndarray:
     """One row of doubles per vector. Short and null vectors are padded with zeros; a null element becomes NaN."""
     if max_width is not None and list_lengths(vectors).max(initial=0) > max_width:

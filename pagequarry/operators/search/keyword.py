@@ -1,53 +1,69 @@
 """Exact BM25 ranking (Robertson and Zaragoza, 2009) over postings, with MaxScore pruning (Turtle and Flood, 1995).
 
-Joining queries to postings by token would make a row for nearly every pair, because common words are on most pages.
-So each query first scores the few pages on which its tokens weigh most, which puts a floor under its k-th best score.
-Its weakest tokens, which together cannot lift a page to that floor, then need not bring pages of their own, and of the
-others only postings that are heavy enough. No token is ignored and no page that could be a hit is left out.
+Spark counts the terms of every page and weighs each token over the whole collection. The queries then meet the pages
+block by block; see `postings`. Each query has a floor under its k-th best score. Its weakest tokens, which together
+cannot lift a page to that floor, bring no pages of their own, so the long postings of common words stay unread. They
+still count in the score of every page that the others bring, and no page that could be a hit is left out.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagequarry.errors import InputError
 from pagequarry.functions.text import term_counts, tokenize
-from pagequarry.functions.vectors import array_sum
 from pagequarry.operators.balance import lookup, spread, top_per_group
-from pagequarry.operators.relevance import PAIR
 from pagequarry.operators.search.exact import rank_hits
-from pagequarry.operators.search.postings import meet_by_token
+from pagequarry.operators.search.postings import BoundedScores, Postings, contending_hits
+from pagequarry.operators.search.sweeps import LEAST_SCORE
+from pagequarry.operators.search.tiles import Tiling
 from pagequarry.sources.scratch import materialize
 
-# Floors are lowered by this factor, so that a page which ties with the k-th best after rounding is not lost.
-_ROUNDING_ALLOWANCE = 1 - 1e-6
+# Tokens stay unread while together they give less than this share of the floor. Any share up to 1 gives the same hits,
+# but a posting is far cheaper to read than a page is to score, and every unread token loosens the ceilings.
+UNREAD_SHARE = 0.2
 
 
-def bm25_search(queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def bm25_search(
+    queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, tiling: Tiling = Tiling()
+) -> DataFrame:
     """query_id, doc_id, score and rank of each query's `k` best pages among those that share a token with it."""
-    return rank_hits(score_contenders(queries, texts, k, k1, b), k, "score")
+    return rank_hits(score_contenders(queries, texts, k, k1, b, tiling), k, "score")
 
 
-def score_contenders(queries: DataFrame, texts: DataFrame, k: int, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def score_contenders(
+    queries: DataFrame, texts: DataFrame, k: int, k1: float = 1.2, b: float = 0.75, tiling: Tiling = Tiling()
+) -> DataFrame:
     """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best."""
-    if k < 1:
-        raise InputError("k must be at least 1")
-    asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
     pages, n_pages = _page_impacts(texts, k1, b)
-    postings = pages.select("doc_id", F.explode("impacts").alias("token", "impact"))
-    terms = materialize(_weigh_terms(asked, postings, n_pages), "query-terms")
+    return contending_hits(_weigh_queries(queries, _weigh_tokens(pages, n_pages, k)), pages, Bm25Scores, k, tiling)
+
+
+class Bm25Scores(BoundedScores):
+    """The sums of a query's weights times a page's impacts, over the tokens that they share."""
+
+    def __init__(self, queries: pa.Table, pages: pa.Table):
+        self.postings = Postings(pages["tokens"], pages["impacts"])
+        self.greatest_impacts = np.maximum.reduceat(self.postings.impacts, self.postings.starts)
+        self.terms = self.postings.terms(queries["tokens"], queries["weights"])
 
-    champions = top_per_group(postings, ["token"], [F.desc("impact"), "doc_id"], k)
-    champions = materialize(champions.groupBy("token").agg(F.collect_list("doc_id").alias("pages")), "champions")
-    trials = lookup(terms, champions, ["token"]).select("query_id", F.explode("pages").alias("doc_id")).distinct()
-    kth_best = rank_hits(_score(trials, terms, pages), k, "score").where(F.col("rank") == k)
-    floors = kth_best.select("query_id", (F.col("score") * _ROUNDING_ALLOWANCE).alias("floor"))
+    def ceilings(self, row: int, floor: float) -> np.ndarray:
+        tokens, weights = self.terms[row]
+        most = weights * self.greatest_impacts[tokens]
+        order = most.argsort()
+        n_weak = most[order].cumsum().searchsorted(UNREAD_SHARE * floor)
+        weak, essential = order[:n_weak], order[n_weak:]
+        gains = self.postings.totals(tokens[essential], weights[essential])
+        return np.where(gains > 0, gains + most[weak].sum(), -np.inf)
 
-    essential = materialize(_essential_terms(terms.join(floors, "query_id", "left").fillna({"floor": 0})), "essential")
-    return _score(_contenders(essential, postings), terms, pages)
+    def scores(self, row: int, pages: np.ndarray) -> np.ndarray:
+        tokens, weights = self.terms[row]
+        # A running sum adds in the order of the tokens whatever the shape, so that equal pages tie exactly.
+        return (weights[:, None] * self.postings.impacts_on(tokens, pages)).cumsum(axis=0)[-1]
 
 
 def _page_impacts(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int]:
-    """Each page's `impacts`, a map from its tokens to its own factor in their scores; and how many have any."""
+    """The pages that have `tokens`, with their own factors in the scores as `impacts`; and how many they are."""
     tokens, length = F.col("tokens"), F.nullif(F.col("length"), F.lit(0))
     collection = Observation()
     counted = (
@@ -56,48 +72,28 @@ def _page_impacts(texts: DataFrame, k1: float, b: float) -> tuple[DataFrame, int
         .select("doc_id", F.size(tokens).alias("length"), term_counts(tokens).alias("terms"))
         .observe(collection, F.count(length).alias("n_pages"), F.avg(length).alias("mean_length"))
     )
-    stored = materialize(counted, "page-terms")
+    stored = materialize(counted, "page-terms").where(F.col("length") > 0)
     damping = k1 * (1 - b + b * F.col("length") / (collection.get["mean_length"] or 1.0))
-    impacts = F.map_from_arrays("terms.token", F.transform("terms.count", lambda n: (k1 + 1) * n / (n + damping)))
-    return materialize(stored.select("doc_id", impacts.alias("impacts")), "impacts"), collection.get["n_pages"]
+    impacts = F.transform("terms.count", lambda n: (k1 + 1) * n / (n + damping)).alias("impacts")
+    return stored.select("doc_id", F.col("terms.token").alias("tokens"), impacts), collection.get["n_pages"]
 
 
-def _weigh_terms(asked: DataFrame, postings: DataFrame, n_pages: int) -> DataFrame:
-    """Each query's tokens that some page has, with a `weight` for their rarity and the most that they can add."""
+def _weigh_tokens(pages: DataFrame, n_pages: int, k: int) -> DataFrame:
+    """Each token's `weight` for its rarity, and the `kth_impact` that `k` of its pages reach, if it has so many."""
+    postings = pages.select(F.inline(F.arrays_zip("tokens", "impacts")).alias("token", "impact"))
     holding = F.count("*")
-    rarity = F.log1p((n_pages - holding + 0.5) / (holding + 0.5))
-    tokens = postings.groupBy("token").agg(rarity.alias("weight"), (rarity * F.max("impact")).alias("ceiling"))
-    return lookup(asked, materialize(tokens, "token-weights"), ["token"], "inner")
-
-
-def _essential_terms(terms: DataFrame) -> DataFrame:
-    """The terms of which a page needs one to reach the floor, with the `least_impact` at which it can do so.
-
-    `slack` is the most that the query's other terms can add.
-    """
-    ceiling, floor, query = F.col("ceiling"), F.col("floor"), Window.partitionBy("query_id")
-    marked = terms.withColumn("is_essential", F.sum(ceiling).over(query.orderBy(ceiling, "token")) >= floor)
-    slack = F.sum(F.when(F.col("is_essential"), 0.0).otherwise(ceiling)).over(query)
-    least_impact = (floor - (F.sum(ceiling).over(query) - ceiling)) / F.col("weight")
-    return marked.withColumns({"slack": slack, "least_impact": least_impact}).where("is_essential")
-
-
-def _contenders(essential: DataFrame, postings: DataFrame) -> DataFrame:
-    """The pairs that their essential terms bring within reach of the floor."""
-    demand = essential.groupBy("token").agg(F.min("least_impact").alias("wanted_impact"))
-    wanted = lookup(postings, demand, ["token"], "inner", bounded_by=essential)
-    wanted = wanted.where(F.col("impact") >= F.col("wanted_impact")).select(*postings.columns)
-    met = meet_by_token(essential, materialize(wanted, "wanted-postings"))
-    reach = F.sum(F.col("weight") * F.col("impact")) + F.max("slack") - F.max("floor")
-    pairs = met.where(F.col("impact") >= F.col("least_impact")).groupBy(*PAIR).agg(reach.alias("margin"))
-    return pairs.where(F.col("margin") >= 0).select(*PAIR)
-
-
-def _score(pairs: DataFrame, terms: DataFrame, pages: DataFrame) -> DataFrame:
-    """The full score of each pair, summed in the order of the tokens so that equal pages tie exactly."""
-    pairs = materialize(pairs, "pairs")
-    lists = terms.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("terms"))
-    asked = lookup(spread(pairs), lists, ["query_id"], bounded_by=terms)
-    joined = lookup(asked, pages, ["doc_id"], counted_in=pairs)
-    parts = F.transform("terms", lambda term: term.weight * F.coalesce(F.col("impacts")[term.token], F.lit(0.0)))
-    return joined.select(*PAIR, array_sum(parts).cast("float").alias("score"))
+    weights = postings.groupBy("token").agg(F.log1p((n_pages - holding + 0.5) / (holding + 0.5)).alias("weight"))
+    kth = top_per_group(postings, ["token"], [F.desc("impact")], k).where(F.col("rank") == k)
+    kth = kth.select("token", F.col("impact").alias("kth_impact"))
+    return materialize(weights.join(kth.hint("merge"), "token", "left"), "token-weights")
+
+
+def _weigh_queries(queries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each query's known `tokens` in order, their `weights`, and the score that one of them alone gives `k` pages."""
+    asked = queries.select("query_id", F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token"))
+    gathered = lookup(asked, tokens, ["token"], "inner").groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("token", "weight"))).alias("terms"),
+        F.coalesce(F.max(F.col("weight") * F.col("kth_impact")), F.lit(0.0)).alias(LEAST_SCORE),
+    )
+    lists = {"tokens": F.col("terms.token"), "weights": F.col("terms.weight")}
+    return materialize(gathered.withColumns(lists).drop("terms"), "weighted-queries")

@@ -1,30 +1,28 @@
 """Late-interaction search (Khattab and Zaharia, 2020): each query token scores its best match among a page's tokens.
 
 A query token probes the postings of its few nearest tokens. On a page with none of them it can score no more than with
-the next nearest, which gives every page a ceiling. The pages with the highest ceilings are scored first, and that puts
-a floor under the query's k-th best score. Only pages whose ceiling reaches the floor are scored after that, so the
-result is exact. A query whose floor does not even rule out the pages that no probe met is scored against all of them.
+the next nearest, which gives every page a ceiling. The queries meet the indexed pages block by block, and only pages
+whose ceiling reaches a query's k-th best score so far are scored, so the result is exact; see `postings`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagequarry.arrays import ArrowColumn, list_lengths, to_matrix
+from pagequarry.arrays import ArrowColumn, list_lengths, ranges, split_lists, to_matrix
 from pagequarry.errors import InputError
 from pagequarry.functions.text import term_counts, tokenize
 from pagequarry.operators.balance import lookup, spread, top_per_group
-from pagequarry.operators.relevance import PAIR
 from pagequarry.operators.search.exact import nearest_pages, rank_hits
-from pagequarry.operators.search.postings import meet_by_token
-from pagequarry.operators.search.scoring import Scorer
+from pagequarry.operators.search.postings import BoundedScores, Postings, contending_hits
+from pagequarry.operators.search.sweeps import LEAST_SCORE
+from pagequarry.operators.search.tiles import Tiling
 from pagequarry.session import ship_library
 from pagequarry.sources.scratch import materialize
 from pagequarry.sources.sizes import measured_bytes
@@ -32,10 +30,6 @@ from pagequarry.sources.sizes import measured_bytes
 # Token vectors with up to this many values, 256 MB as floats, are sent to every worker. More are joined to their rows.
 MAX_BROADCAST_WEIGHTS = 2**26
 DEFAULT_PROBES = 3
-# For each hit that is asked for, this many pages are scored to find the floor.
-TRIALS_PER_HIT = 3
-# The longest postings stay unread while their gains add up to at most this share of the query's greatest gain.
-UNREAD_SHARE = 0.1
 # Ceilings are raised by this share of their terms, so that a page which ties with the k-th best is not rounded away.
 _ROUNDING_ALLOWANCE = 1e-5
 
@@ -46,8 +40,7 @@ class TokenIndex(NamedTuple):
     Pages with the same tokens always score alike. Only the one with the least id is indexed, as their original.
     """
 
-    vocabulary: DataFrame  # word, token, weights and n_pages, the length of its postings
-    postings: DataFrame  # token, doc_id
+    vocabulary: DataFrame  # word, token, weights and n_pages, the number of originals that have it
     pages: DataFrame  # doc_id and its distinct tokens
     copies: DataFrame  # doc_id and its original
 
@@ -77,12 +70,12 @@ class TokenVectors(NamedTuple):
         gathered = weighted.groupBy(key).agg(in_order.alias(f"{tokens}_weights"))
         return materialize(rows.join(gathered.hint("merge"), key), "token-weights")
 
-    def matrices(self, tokens: ArrowColumn, attached: ArrowColumn) -> Iterator[np.ndarray]:
-        """Within a task, each row's vectors."""
+    def matrices(self, tokens: ArrowColumn, attached: ArrowColumn) -> Iterator[Callable[[], np.ndarray]]:
+        """Within a task, a function per row that gives its vectors. Those of a whole block might not fit in memory."""
         if self.shared:
             known, weights = self.shared.value
-            return (weights[known.searchsorted(own)] for own in _lists(tokens))
-        return (values.reshape(size, -1) for values, size in zip(_lists(attached), list_lengths(tokens)))
+            return (partial(weights.take, known.searchsorted(own), axis=0) for own in split_lists(tokens))
+        return (partial(values.reshape, size, -1) for values, size in zip(split_lists(attached), list_lengths(tokens)))
 
 
 def build_token_index(texts: DataFrame, token_vectors: DataFrame) -> TokenIndex:
@@ -98,10 +91,9 @@ def build_token_index(texts: DataFrame, token_vectors: DataFrame) -> TokenIndex:
     pages = materialize(top_per_group(listed, ["digest"], ["doc_id"], 1), "original-pages")
     originals = pages.select("digest", F.col("doc_id").alias("original"))
     copies = lookup(listed.drop("tokens"), originals, ["digest"]).where("doc_id != original").drop("digest")
-    postings = pages.select(F.explode("tokens").alias("token"), "doc_id")
-    lengths = postings.groupBy("token").agg(F.count("*").alias("n_pages"))
+    lengths = pages.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n_pages"))
     vocabulary = words.join(lengths, "token", "left").fillna({"n_pages": 0})
-    return TokenIndex(vocabulary, postings, pages.select("doc_id", "tokens"), copies)
+    return TokenIndex(vocabulary, pages.select("doc_id", "tokens"), copies)
 
 
 def search_token_index(queries: DataFrame, index: TokenIndex, k: int = 10, probes: int = DEFAULT_PROBES) -> DataFrame:
@@ -117,7 +109,9 @@ def search_token_index(queries: DataFrame, index: TokenIndex, k: int = 10, probe
     return rank_hits(hits.select("query_id", F.explode(members).alias("doc_id"), "score"), k, "score")
 
 
-def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int = DEFAULT_PROBES) -> DataFrame:
+def score_contenders(
+    queries: DataFrame, index: TokenIndex, k: int, probes: int = DEFAULT_PROBES, tiling: Tiling = Tiling()
+) -> DataFrame:
     """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best originals."""
     if k < 1 or probes < 1:
         raise InputError("k and the number of probes must be at least 1")
@@ -125,53 +119,40 @@ def score_contenders(queries: DataFrame, index: TokenIndex, k: int, probes: int
     words = queries.select("query_id", F.inline(term_counts(tokenize(F.col("query_text")))).alias("word", "count"))
     terms = materialize(lookup(words, index.vocabulary.select("word", "token"), ["word"], "inner"), "query-terms")
     asked = materialize(_plan_queries(terms, index.vocabulary, probes), "planned-queries")
-    questions = vectors.attach(asked.select("query_id", "asked", "counts"), "query_id", "asked", index.vocabulary)
+    questions = vectors.attach(asked, "query_id", "asked", index.vocabulary).withColumn(LEAST_SCORE, F.lit(-np.inf))
     pages = vectors.attach(index.pages, "doc_id", "tokens", index.vocabulary)
-    score = partial(_score, queries=questions, pages=pages, vectors=vectors)
+    return contending_hits(questions, pages, partial(BestMatches, vectors), k, tiling)
 
-    probed = materialize(_worth_reading(asked, index.vocabulary), "probes")
-    met = meet_by_token(probed.drop("base"), index.postings)
-    gains = materialize(met.groupBy(*PAIR).agg(F.sum("gain").alias("gain")), "gains")
 
-    trials = score(rank_hits(gains, TRIALS_PER_HIT * k, "gain"))
-    kth_best = rank_hits(trials, k, "score").where(F.col("rank") == k)
-    bases = probed.groupBy("query_id").agg(F.max("base").alias("base"))
-    floors = kth_best.join(bases, "query_id").select("query_id", (F.col("score") - F.col("base")).alias("least_gain"))
-    floors = materialize(floors.where(F.col("least_gain") > 0), "floors")
-    scored = score(lookup(gains, floors, ["query_id"], "inner").where(F.col("gain") >= F.col("least_gain")))
-
-    unbounded = questions.join(floors, "query_id", "left_anti")
-    if unbounded.isEmpty():
-        return scored
-    rest = nearest_pages(unbounded, pages, k, scorer=partial(BestMatches, vectors))
-    return scored.unionByName(rest.select(*PAIR, F.col("similarity").alias("score")))
-
-
-class BestMatches(Scorer):
+class BestMatches(BoundedScores):
     """The late-interaction scores of a tile, one query token at a time."""
 
     def __init__(self, vectors: TokenVectors, queries: pa.Table, pages: pa.Table):
-        super().__init__(queries, pages)
-        self.terms = list(zip(vectors.matrices(queries["asked"], queries["asked_weights"]), _lists(queries["counts"])))
-        used = pc.list_flatten(pages["tokens"]).combine_chunks().dictionary_encode()
-        self.places, lengths = used.indices.to_numpy(), list_lengths(pages["tokens"])
-        first_uses = np.split(np.diff(np.maximum.accumulate(self.places), prepend=-1) > 0, lengths.cumsum())
+        self.postings, self.lengths = Postings(pages["tokens"]), list_lengths(pages["tokens"])
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.bases, self.probes = queries["base"].to_numpy(), self.postings.terms(queries["probed"], queries["gains"])
+        asked = vectors.matrices(queries["asked"], queries["asked_weights"])
+        self.terms = list(zip(asked, split_lists(queries["counts"])))
+        first_uses = split_lists(pages["tokens"], np.diff(np.maximum.accumulate(self.postings.uses), prepend=-1) > 0)
         matrices = zip(vectors.matrices(pages["tokens"], pages["tokens_weights"]), first_uses)
-        self.vectors = np.concatenate([matrix[is_first] for matrix, is_first in matrices], dtype=np.float64)
-        self.starts = lengths.cumsum() - lengths
+        self.vectors = np.concatenate([matrix()[is_first] for matrix, is_first in matrices if is_first.any()])
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        totals = np.zeros((len(rows), len(self.columns)))
-        for total, row in zip(totals, rows):
-            for vector, count in zip(*self.terms[row]):
-                total += count * np.maximum.reduceat((self.vectors @ vector)[self.places], self.starts)
-        return totals.astype(np.float32)
+    def ceilings(self, row: int, floor: float) -> np.ndarray:
+        return self.bases[row] + self.postings.totals(*self.probes[row])
+
+    def scores(self, row: int, pages: np.ndarray) -> np.ndarray:
+        (matrix, counts), lengths = self.terms[row], self.lengths[pages]
+        tokens, places = np.unique(self.postings.uses[ranges(self.starts[pages], lengths)], return_inverse=True)
+        held, starts, totals = self.vectors[tokens].astype(np.float64), lengths.cumsum() - lengths, np.zeros(len(pages))
+        for vector, count in zip(matrix().astype(np.float64), counts):
+            totals += count * np.maximum.reduceat((held @ vector)[places], starts)
+        return totals
 
 
 def _plan_queries(terms: DataFrame, vocabulary: DataFrame, probes: int) -> DataFrame:
     """Per query: its `asked` tokens in order, their `counts`, and the parts of its ceilings.
 
-    A page's ceiling is `base` plus the gain of each of the `probes` that it has.
+    A page's ceiling is `base` plus the `gains` of those of the `probed` tokens that it has.
     """
     vectors = vocabulary.withColumnRenamed("weights", "embedding")
     asked = vectors.join(terms.select("token").distinct(), "token")
@@ -193,33 +174,5 @@ def _plan_queries(terms: DataFrame, vocabulary: DataFrame, probes: int) -> DataF
         F.sum(count * (beyond + F.col("allowance"))).alias("base"),
         F.flatten(F.collect_list(gains)).alias("probes"),
     )
-    return planned.withColumns({"asked": F.col("terms.token"), "counts": F.col("terms.count")}).drop("terms")
-
-
-def _worth_reading(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """query_id, token and gain of the probes to read, with a `base` that grants every page the gains of the others."""
-    probes = asked.select("query_id", "base", F.inline("probes")).groupBy("query_id", "base", "token")
-    probes = lookup(probes.agg(F.sum("gain").alias("gain")), vocabulary.select("token", "n_pages"), ["token"])
-    gain, query = F.col("gain"), Window.partitionBy("query_id")
-    so_far = F.sum(gain).over(query.orderBy(gain / F.col("n_pages"), "token"))
-    marked = probes.withColumn("is_read", so_far > UNREAD_SHARE * F.max(gain).over(query))
-    base = F.col("base") + F.sum(F.when(F.col("is_read"), 0.0).otherwise(gain)).over(query)
-    return marked.withColumn("base", base).where("is_read").select("query_id", "token", "gain", "base")
-
-
-def _score(pairs: DataFrame, queries: DataFrame, pages: DataFrame, vectors: TokenVectors) -> DataFrame:
-    @F.arrow_udf("float")
-    def best_matches(counts: pa.Array, *lists: pa.Array) -> pa.Array:
-        rows = zip(_lists(counts), vectors.matrices(*lists[:2]), vectors.matrices(*lists[2:]))
-        scores = [times @ np.matmul(query, page.T, dtype=np.float64).max(axis=1) for times, query, page in rows]
-        return pa.array(np.array(scores, np.float32) + np.float32(0))
-
-    pairs = materialize(pairs.select(*PAIR), "pairs")
-    joined = lookup(lookup(spread(pairs), queries, ["query_id"]), pages, ["doc_id"], counted_in=pairs)
-    score = best_matches("counts", "asked", "asked_weights", "tokens", "tokens_weights")
-    return joined.select(*PAIR, score.alias("score"))
-
-
-def _lists(lists: ArrowColumn) -> Iterator[np.ndarray]:
-    values, ends = pc.list_flatten(lists).to_numpy(), list_lengths(lists).cumsum().tolist()
-    return (values[start:end] for start, end in zip([0, *ends], ends))
+    lists = {"asked": "terms.token", "counts": "terms.count", "probed": "probes.token", "gains": "probes.gain"}
+    return planned.select("query_id", "base", *(F.col(field).alias(name) for name, field in lists.items()))

@@ -1,31 +1,116 @@
-"""Joining the terms of queries to the postings of pages, when a token may be in most of both."""
+"""Searching by tokens with the postings partitioned by page, so that no row is ever made for a query and a posting.
 
+A join of queries to postings by token shuffles as many rows as queries times pages, because a token's postings grow
+with the collection. Here each block of pages is inverted in the task that reads it, and a query adds up the postings
+of its tokens there. That gives every page of the block a ceiling. Pages are scored by falling ceiling until none can
+reach the query's k-th best score, and only hits leave the task. A token on every page is no hot key in this plan.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagequarry.operators.balance import lookup
-from pagequarry.sources.scratch import materialize
+from pagequarry.arrays import ArrowColumn, list_owners, ranges, split_lists
+from pagequarry.errors import InputError
+from pagequarry.operators.search.exact import hit_schema
+from pagequarry.operators.search.selection import Entries
+from pagequarry.operators.search.sweeps import LEAST_SCORE
+from pagequarry.operators.search.tiles import Tiling, compare_all
+
+# For each hit that is asked for, this many pages are scored first. Each further lot is larger, up to a bound.
+TRIALS_PER_HIT = 3
+MAX_PAGES_PER_LOT = 2048
+# Floors are lowered by this share, so that a page which ties with the k-th best after rounding is not lost.
+_ROUNDING_ALLOWANCE = 1e-6
+
+
+class Postings:
+    """A block of pages by token. Tokens are numbered by first use, and pages by their place in the block.
+
+    Each page lists distinct `tokens`, and may give each an impact, which is otherwise 1.
+    """
+
+    def __init__(self, tokens: ArrowColumn, impacts: ArrowColumn | None = None):
+        used = pc.list_flatten(tokens).combine_chunks().dictionary_encode()
+        self.n_pages, self.dictionary, self.uses = len(tokens), used.dictionary, used.indices.to_numpy().astype(int)
+        order = np.argsort(self.uses, kind="stable")
+        self.lengths = np.bincount(self.uses)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.pages = list_owners(tokens)[order]
+        self.impacts = np.ones(len(order)) if impacts is None else pc.list_flatten(impacts).to_numpy()[order]
+        self._keys = self.uses[order] * self.n_pages + self.pages
+
+    def terms(self, tokens: ArrowColumn, weights: ArrowColumn) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the numbers and weights of those of its tokens that the block has."""
+        numbers = pc.index_in(pc.list_flatten(tokens), self.dictionary).fill_null(-1).to_numpy().astype(int)
+        queries = zip(split_lists(tokens, numbers), split_lists(weights))
+        return [(own[own >= 0], weight[own >= 0]) for own, weight in queries]
+
+    def totals(self, tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each page, the sum of weight times impact over these tokens. Only their postings are read."""
+        read = ranges(self.starts[tokens], self.lengths[tokens])
+        return np.bincount(self.pages[read], self.impacts[read] * weights.repeat(self.lengths[tokens]), self.n_pages)
+
+    def impacts_on(self, tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """A row of impacts per token and a column per page, with zero where the page lacks the token."""
+        wanted = tokens[:, None] * self.n_pages + pages
+        places = self._keys.searchsorted(wanted).clip(max=len(self._keys) - 1)
+        return np.where(self._keys[places] == wanted, self.impacts[places], 0.0)
+
+
+class BoundedScores(ABC):
+    """The scores of one tile, which are dear to compute and cheap to bound. A query is named by its row."""
+
+    @abstractmethod
+    def ceilings(self, row: int, floor: float) -> np.ndarray:
+        """For each page, at least its score. One that cannot reach `floor` may get anything below that instead."""
+
+    @abstractmethod
+    def scores(self, row: int, pages: np.ndarray) -> np.ndarray:
+        """The true scores of some pages."""
 
-# The postings of a token, and the queries that ask for it, meet in blocks of about this many rows each.
-BLOCK_ROWS = 2000
+    def best(self, row: int, k: int, floor: float) -> Entries:
+        """The query's `k` best pages among those that reach `floor`, ties to the earlier page."""
+        floor = _lowered(floor)
+        ceilings, lot_size = self.ceilings(row, floor), TRIALS_PER_HIT * k
+        waiting, pages, scores = np.flatnonzero(ceilings >= floor), np.empty(0, int), np.empty(0, np.float32)
+        while lot_size := min(lot_size, len(waiting), MAX_PAGES_PER_LOT):
+            waiting = waiting[np.argpartition(-ceilings[waiting], lot_size - 1)]
+            lot, waiting = np.sort(waiting[:lot_size]), waiting[lot_size:]
+            pages, scores = np.append(pages, lot), np.append(scores, self.scores(row, lot).astype(np.float32))
+            leading = np.lexsort((pages, -scores))[: min(k, np.count_nonzero(scores >= floor))]
+            pages, scores = pages[leading], scores[leading]
+            floor = max(floor, _lowered(scores[-1])) if len(pages) == k else floor
+            waiting, lot_size = waiting[ceilings[waiting] >= floor], 4 * lot_size
+        return Entries(np.full(len(pages), row), pages, scores)
 
 
-def meet_by_token(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Join rows of query_id and token to rows of doc_id and token. Both are read twice, so they should be stored.
+def contending_hits(
+    queries: DataFrame,
+    pages: DataFrame,
+    scores_of: Callable[[pa.Table, pa.Table], BoundedScores],
+    k: int,
+    tiling: Tiling = Tiling(),
+) -> DataFrame:
+    """query_id, doc_id and score of the hits that leave the tasks, which include each query's `k` best.
 
-    A popular token's rows are dealt to a grid of blocks, so that no task gets more than a bounded share of its pairs.
+    Each query comes with a `least_score` that its hits are known to reach. It rises as blocks of pages go by.
     """
+    if k < 1:
+        raise InputError("k must be at least 1")
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("token").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    def kernel(query_block: pa.Table, page_block: pa.Table) -> Iterator[pa.Table]:
+        tile, floors = scores_of(query_block, page_block), query_block[LEAST_SCORE].to_numpy()
+        found = Entries.concatenate(tile.best(row, k, floor) for row, floor in enumerate(floors))
+        yield found.to_hits(query_block, page_block)
 
-    grids = materialize(blocks(terms, "query_blocks").join(blocks(postings, "page_blocks"), "token"), "token-grids")
+    hits = compare_all(queries, pages, kernel, hit_schema(queries, pages), tiling, k)
+    return hits.withColumnRenamed("similarity", "score")
 
-    def placed(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        dealt = lookup(rows, grids, ["token"], "inner").withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return copied.drop("query_blocks", "page_blocks")
 
-    asking = placed(terms, "query_id", "query_block", "page_block")
-    holding = placed(postings, "doc_id", "page_block", "query_block")
-    return asking.join(holding.hint("merge"), ["token", "query_block", "page_block"]).drop("query_block", "page_block")
+def _lowered(floor: float) -> np.float64:
+    return np.float64(floor) - _ROUNDING_ALLOWANCE * abs(floor)

@@ -23,6 +23,9 @@ from pagequarry.sources.task_files import task_folder
 # Takes a block of queries and a block of pages sorted by doc_id, neither of them empty.
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
+# An optional column of the queries: a score that their `k` best hits reach. A sweep raises it for the kernel to use.
+LEAST_SCORE = "least_score"
+
 # A task holds this many blocks of its pages while the queries pass.
 HELD_BLOCKS = 8
 # A trial search takes every so-manieth task of the search that follows it.
@@ -80,16 +83,23 @@ class Sweep(NamedTuple):
 
     def meet(self, queries: pa.Table, page_blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         """The kernel's rows for one block of queries. With `k`, only the best so far are kept between page blocks."""
-        results = (rows for pages in page_blocks if len(queries) and len(pages) for rows in self.kernel(queries, pages))
-        if self.k:
-            best = []
-            for hits in results:
-                hits = _above_floors(hits, queries) if "floor" in queries.column_names else hits
-                best = [_leading(pa.concat_tables([*best, hits]), self.k) if best else hits]
-            results = best
-        for rows in results:
+        filled = (pages for pages in page_blocks if len(queries) and len(pages))
+        every_row = (rows for pages in filled for rows in self.kernel(queries, pages))
+        for rows in self._best_hits(queries, filled) if self.k else every_row:
             yield from rows.to_batches(_ROWS_PER_BATCH)
 
+    def _best_hits(self, queries: pa.Table, page_blocks: Iterable[pa.Table]) -> list[pa.Table]:
+        best, has_floors, prunes = [], "floor" in queries.column_names, LEAST_SCORE in queries.column_names
+        if prunes and has_floors:
+            queries = _reaching(queries, pc.struct_field(queries["floor"], "similarity"))
+        for pages in page_blocks:
+            if prunes and best:
+                queries = _reaching(queries, _kth_scores(queries, best[0], self.k))
+            for hits in self.kernel(queries, pages):
+                hits = _above_floors(hits, queries) if has_floors else hits
+                best = [_leading(pa.concat_tables([*best, hits]), self.k) if best else hits]
+        return best
+
     def _over_some_pages(self, queries: DataFrame, pages: DataFrame, stride: int) -> DataFrame:
         stored = task_folder(queries.sparkSession, store(queries, "passing-queries"))
         held_blocks = HELD_BLOCKS
@@ -125,6 +135,18 @@ def _leading(hits: pa.Table, k: int) -> pa.Table:
     return hits.take(order.filter(np.arange(len(query)) - np.searchsorted(query, query) < k))
 
 
+def _kth_scores(queries: pa.Table, best: pa.Table, k: int) -> pa.ChunkedArray:
+    """Each query's worst score among its best hits, or null while it has fewer than `k`."""
+    lists = best.group_by("query_id", use_threads=False).aggregate([("similarity", "min"), ("similarity", "count")])
+    full = lists.filter(pc.greater_equal(lists["similarity_count"], k))
+    return full["similarity_min"].take(pc.index_in(queries["query_id"], full["query_id"]))
+
+
+def _reaching(queries: pa.Table, scores: pa.ChunkedArray) -> pa.Table:
+    raised = pc.max_element_wise(queries[LEAST_SCORE], scores.cast(pa.float64()))
+    return queries.drop_columns(LEAST_SCORE).append_column(LEAST_SCORE, raised)
+
+
 def _above_floors(hits: pa.Table, queries: pa.Table) -> pa.Table:
     similarity, doc_id = queries["floor"].take(pc.index_in(hits["query_id"], queries["query_id"])).flatten()
     wins_tie = pc.and_(pc.equal(hits["similarity"], similarity), pc.less(hits["doc_id"], doc_id))

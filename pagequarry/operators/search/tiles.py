@@ -13,7 +13,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from pagequarry.operators.balance import row_hash, spread
 from pagequarry.operators.search.sweeps import Kernel, Sweep
@@ -171,5 +171,7 @@ def _split_tile(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
 def _total_load(rows: DataFrame) -> int:
     measures = {ArrayType: F.array_size, BinaryType: F.length}
     sizes = [measures[type(field.dataType)](field.name) for field in rows.schema if type(field.dataType) in measures]
+    texts = [field.name for field in rows.schema if getattr(field.dataType, "elementType", None) == StringType()]
+    sizes += [F.ceil(F.octet_length(F.array_join(name, "")) / _ELEMENT_BYTES) for name in texts]
     load = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(ROW_ELEMENTS))
     return rows.agg(F.sum(load)).first()[0] or 0

@@ -102,16 +102,15 @@ def search_compressed_pages(
 def index_page_tokens(spark: SparkSession, texts: str, token_vectors: str, index: str) -> Figures:
     """Write a token-level index of the whole page texts, with the token vectors that a search of it needs."""
     built = build_token_index(read_page_texts(spark, texts), read_token_vectors(spark, token_vectors))
-    parts = built._replace(postings=built.postings.orderBy("token", "doc_id"))._asdict()
+    parts = built._asdict()
     return report("token indexing", **{name: write_parquet(rows, join(index, name)) for name, rows in parts.items()})
 
 
 def read_token_index(spark: SparkSession, index: str) -> TokenIndex:
     """Open a token-level index. One whose rebuild was interrupted is refused."""
-    vocabulary, postings, pages, copies = finished_parts(spark, index, *TokenIndex._fields)
+    vocabulary, pages, copies = finished_parts(spark, index, *TokenIndex._fields)
     return TokenIndex(
         read_columns(spark, vocabulary, "word", "token", "weights", "n_pages"),
-        read_columns(spark, postings, "token", "doc_id"),
         read_columns(spark, pages, "doc_id", "tokens"),
         read_columns(spark, copies, "doc_id", "original"),
     )

@@ -8,10 +8,17 @@ import pytest
 
 from pagequarry.errors import InputError
 from pagequarry.operators.search.exact import rank_hits
-from pagequarry.operators.search.late_interaction import build_token_index, score_contenders, search_token_index
+from pagequarry.operators.search.late_interaction import (
+    BestMatches,
+    build_token_index,
+    score_contenders,
+    search_token_index,
+)
+from pagequarry.operators.search.tiles import Tiling
 from pagequarry.plans import indexing
 from pagequarry.queries import search
 from tests.support.checks import assert_same_rows, rows_of, stored
+from tests.support.tiles import watch_tiles
 
 HIT = "query_id", "rank", "doc_id", "score"
 
@@ -59,7 +66,7 @@ def test_repeats_count_and_pages_without_a_near_token_are_still_ranked(spark):
 
 
 def test_few_pairs_are_scored_although_one_token_is_everywhere(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr("pagequarry.operators.search.postings.BLOCK_ROWS", 15)
+    work = watch_tiles(monkeypatch, BestMatches)
     random = np.random.default_rng(5)
     vectors = [(f"w{n}", random.normal(size=48).astype(np.float32).tolist()) for n in range(120)]
 
@@ -69,7 +76,19 @@ def test_few_pairs_are_scored_although_one_token_is_everywhere(spark, monkeypatc
     texts, queries = [(f"p{n}", text(10)) for n in range(500)], [(f"q{n}", text(5)) for n in range(20)]
     scored = score_contenders(*indexed(spark, queries, texts, vectors), k=3)
     assert_same_rows(rows_of(rank_hits(scored, 3, "score").select(*HIT)), best_pages(queries, texts, vectors, 3))
-    assert scored.count() < 0.1 * len(queries) * len(texts)
+    assert scored.count() <= work["scored"] < 0.1 * len(queries) * len(texts)
+
+
+def test_many_blocks_give_the_same_hits_although_scores_are_negative_and_tie(spark, tasks_open_files):
+    random = np.random.default_rng(1)
+    vectors = [(f"w{n}", random.integers(-2, 3, 4).astype(float).tolist()) for n in range(60)]
+    sets = sorted({tuple(sorted(set(random.integers(0, 60, 1 + n % 3)))) for n in range(700)})
+    texts = [(f"p{n}", " ".join(f"w{word}" for word in words)) for n, words in enumerate(sets)]
+    vectors = [(word, [*weights, 1.0]) for word, weights in vectors] + [("against", [0.0, 0.0, 0.0, 0.0, -40.0])]
+    queries = [(f"q{n}", f"w{n} w{59 - n}" + " against" * (n % 2)) for n in range(40)]
+    tiling = Tiling(broadcast=0, query_block=300, page_block=600)
+    scored = score_contenders(*indexed(spark, queries, texts, vectors), k=4, tiling=tiling)
+    assert_same_rows(rows_of(rank_hits(scored, 4, "score").select(*HIT)), best_pages(queries, texts, vectors, 4))
 
 
 def test_a_crowd_of_copies_is_indexed_once_and_ties_go_to_the_lower_ids(spark):

@@ -123,8 +123,8 @@ def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch, tasks_
     assert_matches_sql(ranks, odd, evaluation_sql.RELEVANT_RANKS)
 
 
-def test_keyword_search_with_popular_tokens_joined_in_blocks(spark, tmp_path, monkeypatch, no_broadcast):
-    monkeypatch.setattr("pagequarry.operators.search.postings.BLOCK_ROWS", 20)
+def test_keyword_search_with_popular_tokens_in_many_blocks(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr("pagequarry.operators.search.sweeps.TRIAL_STRIDE", 2)
     random = np.random.default_rng(0)
 
     def texts(prefix, count, words):
@@ -133,7 +133,8 @@ def test_keyword_search_with_popular_tokens_joined_in_blocks(spark, tmp_path, mo
     awkward.write_table(tmp_path, "page_texts", texts("page", 9000, 12))
     awkward.write_table(tmp_path, "search_queries", texts("query", 300, 3))
     collection = Collection(spark, str(tmp_path))
-    hits = keyword.bm25_search(collection.search_queries(), collection.page_texts())
+    tiling = Tiling(broadcast=0, query_block=2000, page_block=10_000)
+    hits = keyword.bm25_search(collection.search_queries(), collection.page_texts(), tiling=tiling)
     assert_matches_sql(hits.select("query_id", "rank", "doc_id", "score"), tmp_path, search_sql.BM25_HITS)
 
 
