@@ -6,17 +6,19 @@ blocks, and each pair of blocks is a tile of its own, so tasks stay bounded howe
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagequarry.llm.batches import run_starts
 from pagequarry.llm.documents import map_groups, unit_hash
 from pagequarry.operators.balance import lookup
 from pagequarry.sources.scratch import materialize
+from pagequarry.sources.sizes import measured_bytes
 
 BLOCK_MEMBERS = 1024
 # Crowded buckets are told by this share of the nodes. It decides how the work is cut, never what is compared.
@@ -44,6 +46,40 @@ def link_within_buckets(members: DataFrame, comparison_for: Callable[[pa.RecordB
     return map_groups(_tiles(members), "tile", link, "bucket long, node long, leader long, n_links long")
 
 
+def split_crowded(members: DataFrame, finer_keys: Callable[[int], Column]) -> DataFrame:
+    """Replace each crowded `bucket` by finer ones, level after level, for as long as that halves its pairs.
+
+    `finer_keys` gives each member an array of keys for a level, counted from 1, of which linked members share at least
+    one. So no link is lost. A crowd of true near copies stays together under any such keys, and is left to the tiles.
+    """
+    placed = members.withColumn("level", F.lit(0))
+    for level in count(1):
+        sample = placed.where((F.col("level") == level - 1) & _is_sampled())
+        finer = F.transform(finer_keys(level), lambda key: F.xxhash64("bucket", key))
+        if not measured_bytes(split := _worth_splitting(sample, finer)):
+            return placed.drop("level")
+        marked, is_split = lookup(placed, split, ["bucket"]), F.col("seen").isNotNull()
+        buckets = F.explode(F.when(is_split, finer).otherwise(F.array("bucket")))
+        placed = marked.withColumn("level", F.when(is_split, level)).withColumn("bucket", buckets).drop("seen")
+
+
+def _worth_splitting(sample: DataFrame, finer: Column) -> DataFrame:
+    """The buckets of more than one block whose `finer` ones hold under half their pairs, with their members `seen`."""
+    seen, within = F.col("seen"), F.col("count")
+    sizes = sample.groupBy("bucket").agg(F.count("*").alias("seen"))
+    crowded = materialize(sizes.where(seen > SAMPLE_SHARE * BLOCK_MEMBERS), "full-buckets")
+    if not measured_bytes(crowded):
+        return crowded
+    parts = lookup(sample, crowded, ["bucket"], "inner").select("bucket", seen, F.explode(finer).alias("finer"))
+    counts = parts.groupBy(*parts.columns).count()
+    pairs = counts.groupBy("bucket", "seen").agg(F.sum(within * (within - 1.0)).alias("pairs"))
+    return materialize(pairs.where(2 * F.col("pairs") < seen * (seen - 1.0)).drop("pairs"), "split-buckets")
+
+
+def _is_sampled() -> Column:
+    return unit_hash(F.lit("sample"), "node") < SAMPLE_SHARE
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Each block meets every other one of its bucket, except that the blocks of the spared party never meet."""
     n_open, n_spared = F.coalesce("open_blocks", F.lit(1)), F.coalesce("spared_blocks", F.lit(0))
@@ -61,7 +97,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _crowded_buckets(members: DataFrame) -> DataFrame:
     """The buckets of more than one block, with the blocks that their largest party and all their others need."""
-    sample = members.where(unit_hash(F.lit("sample"), "node") < SAMPLE_SHARE)
+    sample = members.where(_is_sampled())
     parties = sample.groupBy("bucket", "party").agg((F.count("*") / (SAMPLE_SHARE * BLOCK_MEMBERS)).alias("fill"))
     party_fill = F.when(F.col("party").isNotNull(), F.col("fill")).otherwise(0.0)
     sizes = parties.groupBy("bucket").agg(

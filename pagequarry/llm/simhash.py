@@ -6,6 +6,9 @@ one coordinate by one, so the Manhattan distance of two points is a lower bound
 The coordinates are shared out among so many grids that two points in range lie, in one of them, in the same cell or in
 adjacent cells. Each point therefore lives in one cell per grid and visits the next cell along each axis. The points
 that meet are tested for their Manhattan distance, and those in range for their exact bit distance.
+
+Cells fill as a corpus grows. A crowded one is cut by the counts of further segments, which pair the same bits in other
+ways and give the same lower bound, so the comparisons per fingerprint stay level.
 """
 
 from functools import partial
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pagequarry.errors import InputError
-from pagequarry.llm.buckets import Comparison, link_within_buckets
+from pagequarry.llm.buckets import Comparison, link_within_buckets, split_crowded
 from pagequarry.llm.components import least_in_component
 from pagequarry.llm.documents import disclose, enclose, map_texts
 from pagequarry.operators.balance import lookup, spread
@@ -76,11 +79,16 @@ def drop_near_duplicates(
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links that connect the same distinct fingerprints, given as `node`, as all pairs within `max_distance` bits."""
+    members = place_in_cells(fingerprints, max_distance)
+    return link_within_buckets(members, partial(_within_distance, max_distance)).select("node", "leader")
+
+
+def place_in_cells(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each `node` with its `point` in several cells, as `bucket`. Nodes within `max_distance` bits share a cell."""
     if not 0 <= max_distance < 2 * SEGMENTS:
         raise InputError(f"the distance must be between 0 and {2 * SEGMENTS - 1} bits")
     points = spread(fingerprints.select("node")).withColumn("point", _segment_counts(F.col("node")))
-    members = _grid_cells(points, n_grids=max_distance // 2 + 1)
-    return link_within_buckets(members, partial(_within_distance, max_distance)).select("node", "leader")
+    return split_crowded(_grid_cells(points, n_grids=max_distance // 2 + 1), partial(_finer_cells, max_distance + 1))
 
 
 def _identity() -> Column:
@@ -110,9 +118,13 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _segment_counts(fingerprint: Column) -> Column:
-    """The point of a fingerprint, with each segment's count of 0, 1 or 2 in the segment's own two bits."""
-    low, high = fingerprint.bitwiseAND(_LOW_BITS), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(_LOW_BITS)
+def _segment_counts(fingerprint: Column, gap: int = 1) -> Column:
+    """The point of a fingerprint, with two bits for each segment's count of 0, 1 or 2.
+
+    A segment is an even bit and the one that lies an odd `gap` above it, counting round the end.
+    """
+    turned = F.shiftrightunsigned(fingerprint, gap).bitwiseOR(F.shiftleft(fingerprint, 64 - gap))
+    low, high = fingerprint.bitwiseAND(_LOW_BITS), turned.bitwiseAND(_LOW_BITS)
     return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
@@ -132,6 +144,15 @@ def _grid_cells(points: DataFrame, n_grids: int) -> DataFrame:
     return placed.select(cell.alias("bucket"), "node", "point", F.when(unit != 0, 0).alias("party"))
 
 
+def _finer_cells(n_grids: int, level: int) -> Column:
+    """A node's cells in further grids. They outnumber the steps between points in range, so these agree in one."""
+    point = _segment_counts(F.col("node"), gap=(2 * level + 1) % 64)
+    segments = sorted(range(SEGMENTS), key=lambda segment: xxh64_intdigest(bytes([segment]), level))
+    grids = (np.uint64(sum(3 << 2 * segment for segment in segments[grid::n_grids])) for grid in range(n_grids))
+    masks = (F.lit(axes.view(np.int64)) for axes in grids)
+    return F.array(*(F.xxhash64(axes, point.bitwiseAND(axes)) for axes in masks))
+
+
 def _within_distance(max_distance: int, members: pa.RecordBatch) -> Comparison:
     fingerprints, points = (members[name].to_numpy().view(np.uint64) for name in ("node", "point"))
     # With the counts written as 00, 01 and 11, the bits in which two points differ add up to their Manhattan distance.

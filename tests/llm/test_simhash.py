@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from pagequarry.llm import buckets, queries
 from pagequarry.llm.components import connected_components
-from pagequarry.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from pagequarry.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, place_in_cells
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.llm.graphs import components_of
 from tests.support.checks import assert_same_rows, rows_of, stored
@@ -71,6 +71,34 @@ def test_the_grid_join_loses_no_link(spark, monkeypatch, distance, block_members
     assert components_of(links + loops) == components_of(close_pairs(fingerprints, distance))
 
 
+def one_full_cell(count):
+    """Unrelated fingerprints that have one set bit in every other segment, as in a huge corpus's fullest cell."""
+    values = np.random.default_rng(count).integers(0, 2**64, count, np.uint64)
+    low = np.uint64(0x1111111111111111)
+    return values & ~(low << 1) | (~values & low) << 1
+
+
+def as_nodes(spark, fingerprints):
+    return spark.createDataFrame(pa.table({"node": np.unique(np.array(fingerprints, np.uint64)).view(np.int64)}))
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_comparisons_per_fingerprint_stay_few_as_a_cell_fills(spark, count):
+    cells = place_in_cells(as_nodes(spark, one_full_cell(count))).groupBy("bucket")
+    sizes = cells.agg(F.count("*").alias("members"), F.count("party").alias("visitors"))
+    [(pairs,)] = rows_of(sizes.selectExpr("sum(members * (members - 1) - visitors * (visitors - 1)) / 2"))
+    assert pairs / count < 100
+
+
+def test_splitting_a_full_cell_loses_no_link(spark):
+    chance, fingerprints = random.Random(0), one_full_cell(3000).tolist()
+    for source in fingerprints[:1500]:
+        fingerprints.append(source ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
+    links = [(one % 2**64, other % 2**64) for one, other in rows_of(link_fingerprints(as_nodes(spark, fingerprints)))]
+    loops = list(zip(fingerprints, fingerprints))
+    assert components_of(links + loops) == components_of(close_pairs(fingerprints, 3))
+
+
 def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     chance = random.Random(0)
     chain = chance.sample(range(60), 60)
