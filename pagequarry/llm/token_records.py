@@ -4,20 +4,19 @@
     <folder>/index/                     Parquet: doc_id, shard, offset, n_bytes, start, n_tokens
 
 `start` counts the tokens of all earlier records. Tasks write and read the shards themselves, through the file systems
-that PyArrow knows: local or mounted, HDFS, S3, GCS and Azure. The index is written last and marks the folder complete.
+that PyArrow knows: local or mounted, HDFS, GCS, Azure, and S3 with the session's endpoint and keys. The index is written
+last and marks the folder complete.
 """
 
 import math
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from pagequarry.session import ship_library
 from pagequarry.sources import filesystem
 from pagequarry.sources.datasets import finished_at, write_parquet
 from pagequarry.sources.scratch import materialize, sparing_disk
+from pagequarry.sources.task_files import TaskFolder, task_folder
 
 READ_TASK_BYTES = 128 * MEGABYTE
 
@@ -52,13 +52,14 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_definition:
         raise InputError("a token id must fit 32 bits")
     ship_library(spark)
     load_tokenizer = once_per_worker(partial(CachingTokenizer, tokenizer_definition))
-    write = partial(_write_shard, filesystem.qualified(spark, folder), load_tokenizer, end_id)
+    write = partial(_write_shard, _opened(spark, folder), load_tokenizer, end_id)
 
     # Sorted as text, so that Spark's sampling of the keys does not tokenize. The last key lets it part equal rows.
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     ordered = texts.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id())
     with sparing_disk(spark):
-        entries = materialize(ordered.mapInArrow(write, _INDEX), "record-entries")
+        with _drafts(spark, folder) as drafts:
+            entries = materialize(ordered.mapInArrow(partial(write, drafts), _INDEX), "record-entries")
         earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
         shards = entries.groupBy("shard").agg(F.sum(F.sum("n_tokens")).over(earlier).alias("shard_start"))
         index = lookup(entries, materialize(shards.fillna(0), "shard-starts"), ["shard"])
@@ -84,23 +85,42 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / READ_TASK_BYTES))
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
     entries = index.repartitionByRange(tasks, order).sortWithinPartitions(order)
-    read = partial(_read_entries, filesystem.qualified(spark, folder))
+    read = partial(_read_entries, _opened(spark, folder))
     return map_batches(entries, read, "doc_id long, start long, tokens binary")
 
 
+def _opened(spark: SparkSession, folder: str) -> TaskFolder:
+    if (opened := task_folder(spark, folder)) is None:
+        raise InputError(f"{folder} is on a file system that PyArrow cannot open")
+    return opened
+
+
+@contextmanager
+def _drafts(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The name of a new subfolder for unfinished shards. It goes at the end, with whatever lost tasks left in it."""
+    name = f"_drafts-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, filesystem.join(folder, name))
+    try:
+        yield name
+    finally:
+        filesystem.discard_temporary_folder(spark, filesystem.join(folder, name))
+
+
 def _write_shard(
-    folder: str, load_tokenizer: Callable[[], CachingTokenizer], end_id: int, batches: Iterator[pa.RecordBatch]
+    folder: TaskFolder,
+    load_tokenizer: Callable[[], CachingTokenizer],
+    end_id: int,
+    drafts: str,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition as one shard and yield its index entries, with `start` counted from the shard's first token."""
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    system, path = _shard_file(folder, shard)
     # Each attempt writes under a name of its own and renames at the end, so a lost task never leaves half a shard.
-    draft = f"{path}.{uuid.uuid4().hex}.partial"
+    draft = folder.locate(drafts, uuid.uuid4().hex)
     offset = start = 0
-    system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(draft) as stream:
+    with folder.system.open_output_stream(draft) as stream:
         for rows in _text_lots(chain([first], batches)):
             encoded = load_tokenizer().encode(rows["text"].fill_null(""))
             sequences = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy())[1:-1]
@@ -113,14 +133,14 @@ def _write_shard(
             offset, start = offsets[-1], starts[-1]
             places = {"doc_id": rows["doc_id"], "shard": np.full(len(rows), shard, np.int32), "offset": offsets[:-1]}
             yield pa.record_batch(places | {"n_bytes": n_bytes, "start": starts[:-1], "n_tokens": n_tokens})
-    system.move(draft, path)
+    folder.system.move(draft, _shard_file(folder, shard))
 
 
 def _text_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"], 12 * MEGABYTE))
 
 
-def _read_entries(folder: str, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _read_entries(folder: TaskFolder, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for part in bounded_slices(entries["n_bytes"].to_numpy(), 4 * MEGABYTE):
         shard, offset, n_bytes = (entries[name][part].to_numpy() for name in ("shard", "offset", "n_bytes"))
         order = np.lexsort((offset, shard))
@@ -134,11 +154,11 @@ def _read_entries(folder: str, entries: pa.RecordBatch) -> Iterator[pa.RecordBat
 
 
 def _read_shard(
-    folder: str, shard: int, offsets: np.ndarray, sizes: np.ndarray
+    folder: TaskFolder, shard: int, offsets: np.ndarray, sizes: np.ndarray
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     """The records at ascending offsets. Those that adjoin are fetched in one read."""
-    system, path = _shard_file(folder, shard)
-    with system.open_input_file(path) as file:
+    path = _shard_file(folder, shard)
+    with folder.system.open_input_file(path) as file:
         for first, end in pairwise([*run_starts(offsets - offsets_of(sizes)[:-1]), len(offsets)]):
             records = list(parse_records(file.read_at(int(sizes[first:end].sum()), int(offsets[first]))))
             if len(records) != end - first:
@@ -146,8 +166,5 @@ def _read_shard(
             yield from records
 
 
-def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
-    """A shard's file system and path. Hadoop leaves paths unescaped and has its own name for S3."""
-    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", folder).groups("")
-    system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
-    return system, filesystem.join(path, f"shard-{shard:06d}.records")
+def _shard_file(folder: TaskFolder, shard: int) -> str:
+    return folder.locate(f"shard-{shard:06d}.records")

@@ -1,3 +1,4 @@
+import os
 import zlib
 from itertools import accumulate
 
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
@@ -91,6 +93,24 @@ def test_a_truncated_shard_fails_the_read(spark, tmp_path, definition):
         read_token_records(spark, str(tmp_path)).collect()
 
 
+def test_a_lost_task_leaves_no_draft_behind(spark, tmp_path, definition, monkeypatch):
+    class DyingOnce(CachingTokenizer):
+        def encode(self, texts):
+            if not TaskContext.get().attemptNumber():
+                os._exit(1)
+            return CachingTokenizer.encode(self, texts)
+
+    monkeypatch.setattr("pagequarry.llm.token_records.CachingTokenizer", DyingOnce)
+    assert write_token_records(documents_of(spark, [(1, "one"), (2, "two")]), str(tmp_path), definition, 1) == 2
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["index", "shard-000000.records"]
+
+
+def test_a_folder_that_tasks_cannot_open_is_refused_before_any_work(spark, tmp_path, definition, closed_storage):
+    with pytest.raises(InputError, match="cannot open"):
+        write_token_records(documents_of(spark, [(1, "one")]), str(tmp_path), definition, 1)
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_empty_table_and_folders_that_must_not_be_used(spark, tmp_path, definition):
     with pytest.raises(InputError):
         read_record_index(spark, str(tmp_path))
