@@ -4,8 +4,8 @@
     <folder>/index/                     Parquet: doc_id, shard, offset, n_bytes, start, n_tokens
 
 `start` counts the tokens of all earlier records. Tasks write and read the shards themselves, through the file systems
-that PyArrow knows: local or mounted, HDFS, GCS, Azure, and S3 with the session's endpoint and keys. The index is written
-last and marks the folder complete.
+that PyArrow knows: local or mounted, HDFS, GCS, Azure, and S3 with the session's endpoint and keys. The index is
+written last and marks the folder complete.
 """
 
 import math
