@@ -48,10 +48,37 @@ NAMING_PHRASES = (
     Template("apache-2", "Apache License, Version 2"),
     Template("cc-by-nc", "CC BY-NC"),
 )
-# Those, and the customary wordings of common license notices.
+# Two families whose notices differ in a word or two. All are listed, so that none is taken for a relative.
+_GNU_LICENSES = {
+    "agpl-3": ("Affero General", "3"),
+    "gpl-2": ("General", "2"),
+    "gpl-3": ("General", "3"),
+    "lgpl-2": ("Library General", "2"),
+    "lgpl-2.1": ("Lesser General", "2.1"),
+    "lgpl-3": ("Lesser General", "3"),
+}
+_GNU_WORDINGS = (
+    "GNU {name} Public License, version {version}",
+    "GNU {name} Public License as published by the Free Software Foundation; either version {version} of the License",
+)
+_COMMONS_LICENSES = {
+    "cc-by": "Attribution",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-sa": "Attribution-ShareAlike",
+}
+# The naming phrases, and the customary wordings of common license notices.
 TEMPLATES = (
     *NAMING_PHRASES,
-    Template("agpl-3", "GNU Affero General Public License, version 3"),
+    *(
+        Template(label, wording.format(name=name, version=version))
+        for label, (name, version) in _GNU_LICENSES.items()
+        for wording in _GNU_WORDINGS
+    ),
+    *(Template(label, f"Creative Commons {terms} 4.0 International") for label, terms in _COMMONS_LICENSES.items()),
+    *(Template(label, label.upper()) for label in ("cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa")),
     Template("all-rights-reserved", "All rights reserved"),
     Template("apache-2", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     Template(
@@ -59,22 +86,7 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    Template("cc-by", "Creative Commons Attribution 4.0 International"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International"),
     Template("cc0", "CC0 1.0 Universal"),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template(
-        "gpl-2",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    ),
-    Template("gpl-3", "GNU General Public License, version 3"),
-    Template(
-        "gpl-3",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    Template("lgpl-3", "GNU Lesser General Public License, version 3"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -84,6 +96,8 @@ TEMPLATES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# Rows that agree in both are scanned as one. A hash alone would confuse some of many billions of documents.
+_TEXT = ("doc_id", "text_hash")
 _MATCH = {"label": "string", "template": "int32", "start": "int32", "end": "int32", "similarity": "double"}
 _MATCHES = "array<struct<label: string, template: int, start: int, end: int, similarity: double>>"
 
@@ -106,8 +120,8 @@ def scan_licenses(
 
     A match has a label, its template's number, its start and end in words from 0, and a similarity: the words that
     agree in order and in whole grams, over the length of the span or the template, whichever is greater. Punctuation
-    and the case of A to Z do not matter. Every exact occurrence is a match. An inexact one gives way to a better match
-    that overlaps it, and is kept if they tie.
+    and the case of A to Z do not matter. Every exact occurrence is a match. An inexact one must agree in all numbers
+    of its template, since they name the version. It gives way to a better match that overlaps it, but not in a tie.
 
     A row is judged by its own text even if its doc_id is null or repeated. Null and empty texts have no words and no
     matches. Other columns are ignored, and an empty table gives an empty result.
@@ -121,7 +135,7 @@ def scan_licenses(
         return pa.StructArray.from_arrays([words, _gram_hashes(words, gram_words)], ["words", "grams"])
 
     spark, word = documents.sparkSession, F.col("word")
-    texts = spread(documents.select("doc_id", "text")).withColumn("identity", F.xxhash64("doc_id", "text"))
+    texts = spread(documents.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
     texts = texts.withColumn("cut", map_texts(cut, "words array<binary>, grams array<long>", 2 * MEGABYTE))
     rolling = texts.select("*", F.posexplode_outer("cut.grams").alias("word", "gram"))
     # The templates are an argument, so their size does not grow with the corpus.
@@ -131,12 +145,14 @@ def scan_licenses(
     n_words = F.when(is_head, F.size("cut.words").cast("long")).alias("n_words")
     words = F.when(is_hit, F.slice("cut.words", word + 1, gram_words)).alias("words")
     kept = joined.where(is_hit | is_head)
-    kept = kept.select("doc_id", "identity", n_words, "template", "n_grams", "place", word, words)
+    # The serial number is all that tells repeated rows apart, and so lets the last join salt a crowd of them.
+    serial = F.monotonically_increasing_id().alias("serial")
+    kept = kept.select(*_TEXT, serial, n_words, "template", "n_grams", "place", word, words)
     with sparing_disk(spark):
         kept = materialize(kept, "license-hits", lasting=True)
         verified = _verified([template.label for template in templates], wordings.to_pylist(), min_similarity)
-        found = materialize(_elect_spans(kept.where(is_hit)).select("identity", verified), "licenses", lasting=True)
-    scanned = lookup(kept.dropna(subset="n_words").select("doc_id", "identity", "n_words"), found, ["identity"])
+        found = materialize(_elect_spans(kept.where(is_hit)).select(*_TEXT, verified), "licenses", lasting=True)
+    scanned = lookup(kept.dropna(subset="n_words").select(*_TEXT, "serial", "n_words"), found, _TEXT, match_nulls=True)
     return scanned.select("doc_id", "n_words", F.coalesce("licenses", F.array()).alias("licenses"))
 
 
@@ -160,16 +176,16 @@ def _template_grams(spark: SparkSession, wordings: pa.ListArray, gram_words: int
 def _elect_spans(hits: DataFrame) -> DataFrame:
     """Per text, the hits of each complete diagonal, and those around the strongest diagonal of each neighbourhood."""
     diagonal, votes, n_grams = F.col("diagonal"), F.size("hits"), F.col("n_grams")
-    ballots = hits.groupBy("identity", "template", "n_grams", (F.col("word") - F.col("place")).alias("diagonal"))
-    # Repeated rows share an identity, and must not vote twice.
+    ballots = hits.groupBy(*_TEXT, "template", "n_grams", (F.col("word") - F.col("place")).alias("diagonal"))
+    # Repeated rows must not vote twice.
     diagonals = ballots.agg(F.collect_set(F.struct("word", "words")).alias("hits"))
     is_complete = votes == n_grams
-    near = Window.partitionBy("identity", "template", is_complete).orderBy(diagonal).rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    near = Window.partitionBy(*_TEXT, "template", is_complete).orderBy(diagonal).rangeBetween(-MAX_DRIFT, MAX_DRIFT)
     strength, merged = F.struct(votes, -diagonal), F.flatten(F.collect_list("hits").over(near))
     is_elected = (strength == F.max(strength).over(near)) & (F.size(merged) >= MIN_VOTE_SHARE * n_grams)
     elected = F.when(is_complete, F.col("hits")).when(is_elected, merged)
-    spans = diagonals.select("identity", "template", elected.alias("hits")).dropna()
-    return spans.groupBy("identity").agg(F.collect_list(F.struct("template", "hits")).alias("spans"))
+    spans = diagonals.select(*_TEXT, "template", elected.alias("hits")).dropna(subset="hits")
+    return spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("template", "hits")).alias("spans"))
 
 
 def _verified(labels: list[str], wordings: list[list[bytes]], min_similarity: float) -> Column:
@@ -194,8 +210,11 @@ def _align(span: list[bytes | None], wording: list[bytes]) -> tuple[int, int, fl
     if span == wording:
         return 0, len(span), 1.0
     *runs, _ = SequenceMatcher(None, span, wording, autojunk=False).get_matching_blocks()
-    start, end = (runs[0].a, runs[-1].a + runs[-1].size) if runs else (0, 0)
-    return start, end, sum(run.size for run in runs) / max(len(wording), end - start)
+    agreeing = [word for run in runs for word in wording[run.b : run.b + run.size]]
+    if not agreeing or sum(map(bytes.isdigit, agreeing)) < sum(map(bytes.isdigit, wording)):
+        return 0, 0, 0.0
+    start, end = runs[0].a, runs[-1].a + runs[-1].size
+    return start, end, len(agreeing) / max(len(wording), end - start)
 
 
 def _unrivalled(matches: Iterable[_Match]) -> Iterator[_Match]:

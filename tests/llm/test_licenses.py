@@ -9,7 +9,7 @@ from pagequarry.llm import queries, queries_sql
 from pagequarry.llm.licenses import TEMPLATES, Template, scan_licenses
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
 from tests.llm.test_lexical_search import words_of
-from tests.support.checks import assert_matches_sql, assert_same_rows, rows_of, stored
+from tests.support.checks import assert_matches_sql, assert_same_rows, rows_of, settings, stored, task_sizes
 
 
 def occurrences_by_brute_force(text):
@@ -60,6 +60,28 @@ def test_a_notice_is_not_also_taken_for_its_near_relatives(spark):
     assert matches_in(spark, texts) == [[("gpl-3", 0, 6, 1)], [("lgpl-3", 1, 8, 1)], []]
 
 
+def test_another_version_or_a_further_restriction_is_another_license(spark):
+    notices = {
+        "GNU General Public License, version 1": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": [],
+        "GNU Lesser General Public License, version 2.1": ["lgpl-2.1"],
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3": ["agpl-3"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International": ["cc-by-nd"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa"],
+        "CC BY-NC-ND": ["cc-by-nc", "cc-by-nc-nd"],
+    }
+    assert [[label for label, *_ in found] for found in matches_in(spark, notices)] == list(notices.values())
+
+
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_tasks(spark):
+    rows = [(n, f"text {n}") if n % 3 else (None, "under the MIT License") for n in range(24_000)]
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided | {"spark.sql.shuffle.partitions": "16"}):
+        scanned = scan_licenses(documents_of(spark, rows))
+        assert max(task_sizes(scanned)) < 3 * len(rows) / 16
+        assert scanned.where("size(licenses) = 1").count() == 8000
+
+
 def test_an_empty_table_and_a_template_that_is_too_short(spark):
     assert matches_in(spark, []) == []
     with pytest.raises(InputError):
