@@ -1,8 +1,9 @@
 """Exact BM25 search over posting lists that are cut into blocks of similar documents (Bruch et al., 2024).
 
-Queries are taken in batches of bounded size, and for each batch:
+One scan of the texts serves about a million query terms. It reduces every document to its length and its counts of
+those terms. The queries are then taken in batches of bounded size, and for each batch:
 
-1. One scan reduces every document to its length and the counts of the terms that the batch asks for.
+1. The stored counts are narrowed to the terms that the batch asks for.
 2. The documents are dealt into shards, so that a term which is in all of them still has only short lists.
 3. Each list is clustered into blocks, and stored with each block's coordinatewise maxima. See `posting_blocks`.
 4. The shards are searched in waves of growing size. The hits so far put a floor under each query's k-th best score,
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pagequarry.arrays import list_lengths, list_owners
 from pagequarry.errors import InputError
 from pagequarry.frames import stack
-from pagequarry.llm.batches import MEGABYTE, text_slices
+from pagequarry.llm.batches import MEGABYTE, bounded_slices, offsets_of, text_slices
 from pagequarry.llm.documents import map_batches, map_texts
 from pagequarry.llm.posting_blocks import BLOCKED_LISTS, HITS, Queries, Shard
 from pagequarry.llm.words import split_words
@@ -34,7 +35,8 @@ from pagequarry.operators.balance import spread, top_per_group
 from pagequarry.sources.scratch import materialize, sparing_disk
 
 K = 50
-# The queries of a batch have about this many terms together.
+# The queries of one scan, and those of one batch, have about this many terms together.
+SCAN_TERMS = 1 << 20
 BATCH_TERMS = 16_384
 # A shard has about this many pairs of a document and a term of the batch, which take four bytes each in its task.
 SHARD_CELLS = 1 << 24
@@ -42,6 +44,8 @@ SHARD_DOCUMENTS = 8192
 # Each wave brings the number of searched shards to this multiple.
 WAVE_GROWTH = 8
 
+_COUNTS = "doc_id long, length int, terms array<int>, counts array<int>"
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -60,6 +64,25 @@ class Bm25:
         return self.k1_tenths * (100 - self.b_percent + F.call_function("div", scaled, F.lit(total_length)))
 
 
+class TermCounts(NamedTuple):
+    """What a scan of the corpus tells about a vocabulary. A term is the place of a word in it."""
+
+    vocabulary: pa.Array
+    n_holding: np.ndarray
+    vectors: DataFrame  # doc_id, length, terms, counts, row
+    n_documents: int
+    total_length: int
+
+    def narrowed_to(self, vocabulary: pa.Array) -> "TermCounts":
+        """The counts of some of the words, without reading a text again."""
+        if vocabulary.equals(self.vocabulary):
+            return self
+        terms = pc.index_in(vocabulary, self.vocabulary)
+        vectors = map_batches(self.vectors, partial(_keep_terms, terms), f"{_COUNTS}, row long")
+        vectors = materialize(vectors.where(F.size("terms") > 0), "batch-counts")
+        return self._replace(vocabulary=vocabulary, n_holding=self.n_holding[terms.to_numpy()], vectors=vectors)
+
+
 class BlockIndex(NamedTuple):
     """The index for one batch of queries. Both tables have a `shard` below `n_shards`."""
 
@@ -84,31 +107,35 @@ def rank_documents(documents: DataFrame, queries: DataFrame, k: int = K, scoring
     spark = documents.sparkSession
     asked = queries.select("query_id", map_texts(split_words, "array<binary>").alias("words"))
     asked = materialize(asked.select("query_id", F.explode("words").alias("word")).distinct(), "query-terms")
-    n_batches = 1 + asked.count() // BATCH_TERMS
+    n_scans = 1 + asked.count() // SCAN_TERMS
     results = []
-    for number in range(n_batches):
-        batch = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_batches)) == number)
-        batch = batch.groupBy("query_id").agg(F.collect_list("word").alias("words")).toArrow()
-        ids = spark.createDataFrame(pa.table({"query": np.arange(len(batch)), "query_id": batch["query_id"]}))
+    for number in range(n_scans):
+        served = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_scans)) == number)
+        served = served.groupBy("query_id").agg(F.collect_list("word").alias("words")).toArrow()
+        batches = [served[part] for part in bounded_slices(list_lengths(served["words"]), BATCH_TERMS)]
         with sparing_disk(spark):
-            hits = search_index(build_index(documents, batch["words"].combine_chunks(), scoring), k)
-            named = hits.join(F.broadcast(ids), "query").select("query_id", "rank", "doc_id", "score")
-            results.append(materialize(named, "lexical-hits", lasting=True))
+            counts = count_terms(documents, served["words"].combine_chunks().flatten().unique())
+            results += [_rank_batch(counts, batch, k, scoring) for batch in batches or [served]]
     return stack(results)
 
 
-def build_index(documents: DataFrame, words: pa.ListArray, scoring: Bm25 = Bm25()) -> BlockIndex:
-    """Index all documents for a batch of queries, each given as the list of its distinct words."""
-    coded = words.flatten().dictionary_encode()
+def count_terms(documents: DataFrame, vocabulary: pa.Array) -> TermCounts:
+    """Read every text once, and store its length and how often it has each of some distinct words."""
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
-    schema = "doc_id long, length int, terms array<int>, counts array<int>"
-    counted = map_batches(texts, partial(_count_terms, coded.dictionary), schema).where(F.col("length") > 0)
+    counted = map_batches(texts, partial(_count_terms, vocabulary), _COUNTS).where(F.col("length") > 0)
     counted = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "term-counts")
-
     n_documents, total_length = counted.agg(F.count("*"), F.sum("length")).first()
-    weights = np.zeros(len(coded.dictionary), np.int64)
-    for term, n_holding in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        weights[term] = scoring.weight(n_holding, n_documents)
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    n_holding = np.zeros(len(vocabulary), np.int64)
+    n_holding[held["term"].to_numpy()] = held["count"].to_numpy()
+    return TermCounts(vocabulary, n_holding, counted, n_documents, total_length or 0)
+
+
+def build_index(counts: TermCounts, words: pa.ListArray, scoring: Bm25 = Bm25()) -> BlockIndex:
+    """Index all documents for a batch of queries, each given as the list of its distinct words, which were counted."""
+    coded = words.flatten().dictionary_encode()
+    _, n_holding, counted, n_documents, total_length = counts.narrowed_to(coded.dictionary)
+    weights = np.array([scoring.weight(n, n_documents) if n else 0 for n in n_holding.tolist()], np.int64)
     queries = Queries(np.split(coded.indices.to_numpy(), list_lengths(words).cumsum())[:-1], weights)
 
     n_shards = 1 + max(n_documents * len(weights) // SHARD_CELLS, n_documents // SHARD_DOCUMENTS)
@@ -138,6 +165,15 @@ def search_index(index: BlockIndex, k: int = K) -> DataFrame:
     return best[0]
 
 
+def _rank_batch(counts: TermCounts, batch: pa.Table, k: int, scoring: Bm25) -> DataFrame:
+    spark = counts.vectors.sparkSession
+    ids = spark.createDataFrame(pa.table({"query": np.arange(len(batch)), "query_id": batch["query_id"]}))
+    with sparing_disk(spark):
+        hits = search_index(build_index(counts, batch["words"].combine_chunks(), scoring), k)
+        named = hits.join(F.broadcast(ids), "query").select("query_id", "rank", "doc_id", "score")
+        return materialize(named, "lexical-hits", lasting=True)
+
+
 def _search_shards(index: BlockIndex, wave: range, floors: np.ndarray, k: int) -> DataFrame:
     queries, in_wave = index.queries, F.col("shard").between(wave[0], wave[-1])
 
@@ -162,3 +198,13 @@ def _count_terms(vocabulary: pa.Array, batch: pa.RecordBatch) -> Iterator[pa.Rec
         terms, counts = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (cells, counts))
         columns = {"doc_id": batch["doc_id"][part], "length": list_lengths(words), "terms": terms, "counts": counts}
         yield pa.record_batch(columns)
+
+
+def _keep_terms(wanted: pa.Array, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    columns = dict(zip(batch.schema.names, batch.columns))
+    terms = pc.index_in(batch["terms"].flatten(), wanted)
+    is_wanted = terms.is_valid().to_numpy(zero_copy_only=False)
+    offsets = offsets_of(np.bincount(list_owners(batch["terms"])[is_wanted], minlength=len(batch))).astype(np.int32)
+    for name, values in (("terms", terms), ("counts", batch["counts"].flatten())):
+        columns[name] = pa.ListArray.from_arrays(offsets, values.filter(is_wanted))
+    yield pa.record_batch(columns)

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagequarry.llm import lexical_search, queries, queries_sql
-from pagequarry.llm.lexical_search import Bm25, build_index, rank_documents
+from pagequarry.llm.lexical_search import Bm25, build_index, count_terms, rank_documents
 from pagequarry.llm.posting_blocks import BlockedList, Shard
 from pagequarry.llm.words import split_words
 from tests.llm.corpora import documents_of, odd_rows, with_clashing_columns
@@ -70,9 +71,22 @@ def test_many_shards_waves_and_batches_with_a_third_of_the_documents_tied(spark,
     assert_same_rows(ranked(spark, documents, asked, 7, Bm25(12, 75)), expected)
 
 
+@pytest.mark.parametrize("scan_terms, n_scans", [(1000, 1), (100, 2)])
+def test_the_texts_are_read_once_for_several_batches(spark, monkeypatch, scan_terms, n_scans):
+    monkeypatch.setattr(lexical_search, "SCAN_TERMS", scan_terms)
+    monkeypatch.setattr(lexical_search, "BATCH_TERMS", 50)
+    for name in ("count_terms", "build_index"):
+        monkeypatch.setattr(lexical_search, name, Mock(wraps=getattr(lexical_search, name)))
+    documents = [*zipf_texts(4, 300, 60), *odd_rows()]
+    asked = [(n, f"absent w1 w{n + 2} w{n + 30} w{n + 60} w{n + 90}") for n in range(20)]
+    assert_same_rows(ranked(spark, documents, asked, 5), ranking_by_brute_force(documents, asked, 5))
+    assert lexical_search.count_terms.call_count == n_scans and lexical_search.build_index.call_count >= 3
+
+
 def test_the_maxima_bound_every_score_and_rule_out_most_documents(spark):
     documents, asked = zipf_texts(2, 4000, 60), zipf_texts(3, 20, 12)
-    index = build_index(documents_of(spark, documents), pa.array([list(set(words_of(text))) for _, text in asked]))
+    words = pa.array([list(set(words_of(text))) for _, text in asked])
+    index = build_index(count_terms(documents_of(spark, documents), words.flatten().unique()), words)
     shard = Shard(index.vectors.toArrow(), index.queries)
     lists = {term: BlockedList(*map(np.array, fields)) for _, term, *fields in rows_of(index.lists)}
     sharing = left = 0
