@@ -2,7 +2,8 @@
 
 All rows are sorted across the cluster and cut into segments of bounded length, whatever conversations they belong to.
 For its run of each conversation, a segment finds the cheapest edits between the states in which the run may begin and
-end; see `edit_lattice`. Only those edits, as letters, meet per conversation. Its rows and texts never do.
+end; see `edit_lattice`. The costs of those routes meet in groups of bounded size, level after level, and the choice
+among them is handed back down. So no task holds a long conversation while it is searched or edited.
 """
 
 from collections.abc import Iterator
@@ -14,25 +15,27 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from pagequarry.errors import InputError
 from pagequarry.llm import edit_lattice as edits
 from pagequarry.llm.documents import map_groups
-from pagequarry.llm.edit_lattice import Costs, Route, Turn, join_routes, routes_through
+from pagequarry.llm.edit_lattice import Costs, Turn, join_routes, merge_routes, routes_through
 from pagequarry.sources.scratch import materialize, sparing_disk
 
+# One search takes at most so many rows, or so many runs of them.
 SEGMENT_ROWS = 512
+GROUP_RUNS = 512
 FAULTS = ("blank", "duplicate", "truncated")
 # The initials of roles that may follow each other.
 LEGAL_PAIRS = ("su", "ua", "au")
 
 _ORDER = ("conv_id", "turn", "role", "text")
+_ROUTES = "array<struct<entry: int, exit: int, cost: long, script: string>>"
 _RUN = (
     "start long, n_rows int, first_initial string, last_initial string, first_turn long, last_turn long, n_turns int, "
-    "blank int, duplicate int, truncated int, illegal int, "
-    "routes array<struct<entry: int, exit: int, cost: long, script: string>>"
+    f"blank int, duplicate int, truncated int, illegal int, routes {_ROUTES}"
 )
 
 
@@ -53,6 +56,7 @@ def repair_conversations(conversations: DataFrame, costs: Costs = Costs()) -> Re
 
     Blank and duplicate rows are Deleted. Others are Kept, Deleted or given a new Role, and empty turns, which have no
     turn number, are Inserted. The `audit` has the initials of the edits; of equally cheap ones it is the least.
+    It is one value, so the report gathers a letter per row of a conversation. The repaired turns gather nothing.
 
     Rows without a conv_id are one conversation. Other columns are ignored, and an empty table gives empty results.
     """
@@ -60,9 +64,9 @@ def repair_conversations(conversations: DataFrame, costs: Costs = Costs()) -> Re
         raise InputError("edits must cost at least 1, and the surcharge for truncation must not be negative")
     with sparing_disk(conversations.sparkSession):
         rows = materialize(_in_order(conversations), "ordered-turns", lasting=True)
-        plans = materialize(_plan_repairs(_runs(rows, costs)), "repair-plans", lasting=True)
-    report = plans.select("conv_id", "gaps", *FAULTS, "illegal", "cost", _audit(F.col("script")).alias("audit"))
-    return Repair(report, _apply_scripts(rows, plans))
+        runs = materialize(_runs(rows, costs), "turn-runs")
+        plans = materialize(_choose_routes(runs, costs, SEGMENT_ROWS * GROUP_RUNS), "repair-plans", lasting=True)
+    return Repair(_report(plans), _apply_scripts(rows, plans))
 
 
 def _in_order(conversations: DataFrame) -> DataFrame:
@@ -111,40 +115,69 @@ def _describe_runs(batch: pa.RecordBatch, costs: Costs, schema: pa.Schema) -> It
     yield pa.RecordBatch.from_struct_array(pa.array(described, pa.struct(schema)))
 
 
-def _plan_repairs(runs: DataFrame) -> DataFrame:
-    """Per conversation: its counts, the cost and script of its repair, and where its runs lie."""
+def _choose_routes(runs: DataFrame, costs: Costs, span: int) -> DataFrame:
+    """In place of each run's routes, the `cost` and `script` of the one that the cheapest repair takes.
 
-    @F.arrow_udf("cost long, script string")
-    def cheapest(conversations: pa.Array) -> pa.Array:
-        routes = ([[Route(**route) for route in run] for run in own.as_py()] for own in conversations)
-        return pa.array(map(join_routes, routes), pa.struct({"cost": pa.int64(), "script": pa.string()}))
+    While a conversation has too many runs for one search, those within `span` positions are merged into longer runs.
+    """
+    undecided = runs.where(F.size("routes") > 1)
+    is_last_level = undecided.groupBy("conv_id").count().where(F.col("count") > GROUP_RUNS).isEmpty()
+    routes_type = to_arrow_type(DataType.fromDDL(_ROUTES))
+
+    @F.arrow_udf(_ROUTES)
+    def search(groups: pa.Array) -> pa.Array:
+        outlines = ([[tuple(route.values()) for route in run] for run in group.as_py()] for group in groups)
+        found = [[join_routes(own, costs)] if is_last_level else merge_routes(own) for own in outlines]
+        return pa.array(found, routes_type)
+
+    group = F.lit(0) if is_last_level else F.call_function("div", F.col("start"), F.lit(span))
+    outline = F.struct("start", F.transform("routes", lambda route: route.dropFields("script")).alias("routes"))
+    groups = undecided.withColumn("group", group).groupBy("conv_id", "group")
+    groups = groups.agg(F.min("start").alias("start"), F.sort_array(F.collect_list(outline)).alias("runs"))
+    groups = groups.withColumns({"starts": F.col("runs.start"), "routes": search("runs.routes")}).drop("group", "runs")
+    if is_last_level:
+        chosen = groups.withColumn("script", F.col("routes")[0].script)
+    else:
+        chosen = _choose_routes(materialize(groups, "merged-runs"), costs, span * GROUP_RUNS)
+
+    # A pick is the letter of a route, and for the last run of a conversation also the inserts that complete it.
+    picks = F.regexp_extract_all("script", F.lit("[a-z][A-Z]*"), 0)
+    picks = chosen.select(F.inline(F.arrays_zip("starts", picks)).alias("start", "pick"))
+    picked = runs.join(picks.hint("merge"), "start", "left").fillna({"pick": "a"})
+    route, inserts = F.get("routes", F.ascii("pick") - ord("a")), F.substr("pick", F.lit(2))
+    plan = {"cost": route.cost + costs.insert * F.length(inserts), "script": F.concat(route.script, inserts)}
+    return picked.withColumns(plan).drop("routes", "pick")
+
+
+def _report(plans: DataFrame) -> DataFrame:
+    """Per conversation: its counts, and the cost and audit of its repair."""
 
     def at_seams(happens) -> Column:
         return F.size(F.filter("runs", lambda run, place: (place > 0) & happens(F.get("runs", place - 1), run)))
 
-    run = F.struct("start", "n_rows", "first_initial", "last_initial", "first_turn", "last_turn", "routes")
-    gathered = runs.groupBy("conv_id").agg(
+    run = F.struct("start", "first_initial", "last_initial", "first_turn", "last_turn", "script")
+    gathered = plans.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(run)).alias("runs"),
         (F.max("last_turn").cast("decimal(20)") - F.min("first_turn") + 1 - F.sum("n_turns")).alias("gaps"),
-        *(F.sum(name).alias(name) for name in (*FAULTS, "illegal")),
+        *(F.sum(name).alias(name) for name in (*FAULTS, "illegal", "cost")),
     )
     shared_turns = at_seams(lambda before, after: before.last_turn == after.first_turn)
     illegal = at_seams(lambda before, after: ~F.concat(before.last_initial, after.first_initial).isin(*LEGAL_PAIRS))
-    return gathered.withColumn("best", cheapest("runs.routes")).select(
+    return gathered.select(
         "conv_id",
         F.coalesce(F.col("gaps") + shared_turns, F.lit(0)).try_cast("long").alias("gaps"),
         *FAULTS,
         (F.col("illegal") + illegal).alias("illegal"),
-        "best.*",
-        F.arrays_zip("runs.start", "runs.n_rows").alias("runs"),
+        "cost",
+        _audit(F.array_join("runs.script", "")).alias("audit"),
     )
 
 
 def _apply_scripts(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """Give each row its own letter of the script, with the inserts before it, and the last row also those after it."""
+    """Give each row its letter of its run's script, with the inserts before it, and the last row those after it."""
     inserts, step = edits.INSERT_USER + edits.INSERT_ASSISTANT, F.col("step")
     steps = F.regexp_extract_all("script", F.lit(f"[{inserts}]*[^{inserts}](?:[{inserts}]+$)?"), 0)
-    positions = F.flatten(F.transform("runs", lambda run: F.sequence(run.start, run.start + run.n_rows - 1)))
+    positions = F.sequence("start", F.col("start") + F.col("n_rows") - 1)
     changes = plans.select(F.inline(F.arrays_zip(positions.alias("position"), steps.alias("steps"))))
     edited = rows.join(changes.where(F.col("steps") != edits.KEEP), "position", "left")
     stepped = edited.select("*", F.posexplode(F.split(F.coalesce("steps", F.lit(edits.KEEP)), "")).alias("n", "step"))

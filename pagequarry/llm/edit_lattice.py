@@ -2,6 +2,10 @@
 
 A node is a number of rows read and a state of the pattern `(s?(ua)+)?`, which the roles' initials must spell. An arc is
 an edit, and a path spells a script with a letter for each of its edits.
+
+A long conversation is searched in runs of rows, and then by the same search with the routes through the runs as arcs.
+Inserts count with the row after them, so no script of a run is the beginning of another unless the conversation ends
+there. A route's place in the order of the scripts, written as one small letter, then breaks ties as its script would.
 """
 
 import heapq
@@ -9,6 +13,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from operator import attrgetter
+from string import ascii_lowercase
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
@@ -23,8 +29,13 @@ _FINAL = (START, AFTER_ASSISTANT)
 
 # The letters of a script. An audit writes I for both inserts and R for both new roles, and sorts in the same order.
 DELETE, INSERT_USER, INSERT_ASSISTANT, KEEP, MAKE_USER, MAKE_ASSISTANT = "DIJKRS"
+# The inserts that complete a conversation which stops in each state.
+_CLOSING = {START: "", AFTER_SYSTEM: INSERT_USER + INSERT_ASSISTANT, AFTER_USER: INSERT_ASSISTANT, AFTER_ASSISTANT: ""}
 
 Node = tuple[int, int]
+Arc = tuple[Node, Node, int, str]
+# For each of consecutive runs, its routes in order. Only their entry, exit and cost are read.
+Runs = Sequence[Iterable[Sequence]]
 
 
 class Costs(NamedTuple):
@@ -55,7 +66,7 @@ class Route(NamedTuple):
 class Lattice:
     """Arcs of tail, head, cost and label. An arc that costs nothing must lead on to a later row."""
 
-    def __init__(self, arcs: Iterable[tuple[Node, Node, int, str]]):
+    def __init__(self, arcs: Iterable[Arc]):
         self.leaving, self.entering = defaultdict(list), defaultdict(list)
         for tail, head, cost, label in arcs:
             self.leaving[tail].append((head, cost, label))
@@ -104,27 +115,45 @@ class _Frontier:
 
 @lru_cache(maxsize=4096)
 def routes_through(turns: tuple[Turn, ...], costs: Costs, opens: bool, closes: bool) -> tuple[Route, ...]:
-    """The routes through a run of rows. Fewer are needed if it is known to open or to close its conversation."""
-    lattice = Lattice(_edits(turns, costs))
-    ends = ((entry, leave) for entry in ([START] if opens else STATES) for leave in (_FINAL if closes else STATES))
+    """The routes through a run of rows, ordered by script.
+
+    Fewer are needed if it is known to open or to close its conversation. There is just one only if it does both.
+    """
+    entries, exits = [START] if opens else STATES, _FINAL if closes else STATES
+    routes = _routes(Lattice(_edits(turns, costs, closes)), len(turns), entries, exits)
+    return (min(routes, key=attrgetter("cost", "script")),) if opens and closes else routes
+
+
+def merge_routes(runs: Runs) -> tuple[Route, ...]:
+    """The routes through consecutive runs as one longer run. Their scripts have a small letter for each run."""
+    return _routes(Lattice(_route_arcs(runs)), len(runs), STATES, STATES)
+
+
+def join_routes(runs: Runs, costs: Costs) -> Route:
+    """The route through all runs of a conversation. Its script has a small letter for each, and then any inserts."""
+    last, end = len(runs), (len(runs) + 1, START)
+    closings = (((last, state), end, costs.insert * len(inserts), inserts) for state, inserts in _CLOSING.items())
+    return Route(START, START, *Lattice([*_route_arcs(runs), *closings]).cheapest((0, START), end))
+
+
+def _routes(lattice: Lattice, length: int, entries: Sequence[int], exits: Sequence[int]) -> tuple[Route, ...]:
     # No edit leads back to the two states before the first question.
-    ends = ((entry, leave) for entry, leave in ends if leave >= min(entry, AFTER_USER))
-    paths = ((entry, leave, lattice.cheapest((0, entry), (len(turns), leave))) for entry, leave in ends)
-    return tuple(Route(entry, leave, *path) for entry, leave, path in paths if path)
+    ends = ((entry, leave) for entry in entries for leave in exits if leave >= min(entry, AFTER_USER))
+    paths = ((entry, leave, lattice.cheapest((0, entry), (length, leave))) for entry, leave in ends)
+    return tuple(sorted((Route(entry, leave, *path) for entry, leave, path in paths if path), key=attrgetter("script")))
 
 
-def join_routes(runs: Sequence[Iterable[Route]]) -> tuple[int, str]:
-    """The cost and script of a whole conversation, by the same search with the routes through its runs as arcs."""
-    end = (len(runs) + 1, START)
-    arcs = [((n, way.entry), (n + 1, way.exit), way.cost, way.script) for n, ways in enumerate(runs) for way in ways]
-    return Lattice([*arcs, *(((len(runs), state), end, 0, "") for state in _FINAL)]).cheapest((0, START), end)
+def _route_arcs(runs: Runs) -> Iterator[Arc]:
+    for place, routes in enumerate(runs):
+        for letter, (entry, leave, cost, *_) in zip(ascii_lowercase, routes):
+            yield (place, entry), (place + 1, leave), cost, letter
 
 
-def _edits(turns: Sequence[Turn], costs: Costs) -> Iterator[tuple[Node, Node, int, str]]:
+def _edits(turns: Sequence[Turn], costs: Costs, closes: bool) -> Iterator[Arc]:
     for state in STATES:
         due = "a" if state == AFTER_USER else "u"
         insert, rerole = (INSERT_ASSISTANT, MAKE_ASSISTANT) if due == "a" else (INSERT_USER, MAKE_USER)
-        for row in range(len(turns) + 1):
+        for row in range(len(turns) + closes):
             yield (row, state), (row, _NEXT[state, due]), costs.insert, insert
         for row, (initial, fault) in enumerate(turns):
             yield (row, state), (row + 1, state), costs.delete, DELETE

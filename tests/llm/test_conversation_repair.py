@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagequarry.llm import conversation_repair, queries
 from pagequarry.llm.conversation_repair import repair_conversations
-from pagequarry.llm.edit_lattice import Costs, Turn, join_routes, routes_through
+from pagequarry.llm.edit_lattice import Costs, Turn, join_routes, merge_routes, routes_through
 from tests.llm.chats import cheapest_repair, faults_of, repairs_by_brute_force
 from tests.llm.corpora import with_clashing_columns
 from tests.support.checks import rows_of
@@ -22,10 +22,20 @@ ROLES = ["user", "user", "assistant", "assistant", "system", "tool", "", None]
 SAID = st.tuples(st.sampled_from(ROLES), st.sampled_from(["", "a.", "b!", "c? ", "d.", "e.", "f.", "g", "h"]))
 
 
-def searched(rows, cuts=()):
+def spelled_out(route, runs):
+    scripts = (routes[ord(letter) - ord("a")].script for routes, letter in zip(runs, route.script))
+    return route._replace(script="".join(scripts) + route.script[len(runs) :])
+
+
+def searched(rows, cuts=(), group_runs=25, knows_ends=(True, True)):
     turns = tuple(Turn((role or "")[:1], fault) for (role, _), fault in zip(rows, faults_of(rows)))
     bounds = pairwise(sorted({0, len(rows), *(cut for cut in cuts if cut < len(rows))}))
-    cost, script = join_routes([routes_through(turns[a:b], Costs(), a == 0, b == len(rows)) for a, b in bounds])
+    opens, closes = knows_ends
+    runs = [routes_through(turns[a:b], Costs(), opens and a == 0, closes and b == len(rows)) for a, b in bounds]
+    while len(runs) > group_runs:
+        groups = [runs[start : start + group_runs] for start in range(0, len(runs), group_runs)]
+        runs = [[spelled_out(route, group) for route in merge_routes(group)] for group in groups]
+    *_, cost, script = spelled_out(join_routes(runs, Costs()), runs)
     return cost, script.translate(str.maketrans("JS", "IR"))
 
 
@@ -43,15 +53,26 @@ def test_the_search_finds_the_least_of_all_possible_repairs(rows):
     assert searched(rows) == cheapest_repair(rows, exhaustive=True)[:2]
 
 
-@given(st.lists(SAID, max_size=25), st.sets(st.integers(1, 24)))
-@settings(deadline=None, max_examples=300)
-def test_the_repair_does_not_depend_on_where_a_conversation_is_cut(rows, cuts):
+@given(st.lists(SAID, max_size=25), st.sets(st.integers(1, 24)), st.integers(2, 6), st.tuples(*[st.booleans()] * 2))
+@settings(deadline=None, max_examples=600)
+def test_the_repair_does_not_depend_on_where_a_conversation_is_cut(rows, cuts, group_runs, knows_ends):
     assert searched(rows, cuts) == searched(rows) == cheapest_repair(rows)[:2]
+    assert searched(rows, cuts, group_runs, knows_ends) == searched(rows)
+
+
+@pytest.mark.parametrize("segment_rows, group_runs", [(2, 8), (4, 512), (512, 512)])
+def test_nulls_ties_and_repeats_match_brute_force(spark, monkeypatch, segment_rows, group_runs):
+    def bounded(search):
+        def checked(runs, *costs):
+            assert len(runs) <= group_runs
+            return search(runs, *costs)
 
+        return checked
 
-@pytest.mark.parametrize("segment_rows", [4, 512])
-def test_nulls_ties_and_repeats_match_brute_force(spark, monkeypatch, segment_rows):
     monkeypatch.setattr(conversation_repair, "SEGMENT_ROWS", segment_rows)
+    monkeypatch.setattr(conversation_repair, "GROUP_RUNS", group_runs)
+    for search in (join_routes, merge_routes):
+        monkeypatch.setattr(conversation_repair, search.__name__, bounded(search))
     chance = random.Random(0)
 
     def row():
