@@ -1,30 +1,40 @@
-"""Reading RFC 4180 files with many tasks each, although their fields may hold line breaks.
+"""Reading CSV files with many tasks each, although their fields may hold line breaks.
 
 Spark's CSV source gives such a file to a single task, because a task that starts in the middle cannot know whether it
-is within quotes. But it is if, and only if, an odd number of quotes came before. So the files are read as plain lines
-in byte ranges, each range counts its quotes and, for either case, its records, and a running sum over the ranges
-settles where every record begins and which number it has.
+is within quotes. But there are only two cases. So the files are read as plain lines in byte ranges, and each line is
+tried in both. Chaining the outcomes over the lines of a range, and then over the ranges of a file, settles where every
+record begins and which number it has.
+
+Files follow RFC 4180, with the leniency of pandas and Python's csv module: only a quote at the start of a field opens
+a quoted text. Any other quote outside one, as in `5" disk`, is an ordinary character.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagequarry.sources.filesystem import escape_glob
 from pagequarry.sources.scratch import materialize
 
-# A field runs to the first comma outside quotes. The quantifiers are possessive, so that long fields neither backtrack
-# nor deepen the stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# All quantifiers are possessive, so that long fields neither backtrack nor deepen the stack.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
+_QUOTED_AND_REST = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
+_OPEN_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# One record in the whole text of a file. It runs to the first line end outside quotes.
+RECORD = rf"(?=[^\r\n]|\r(?!\n))(?:\A\x{{FEFF}})?+{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+
 _RANGE = ("file", "start")
+_OUTSIDE, _INSIDE = _STATES = range(2)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of headed files, or folders of them: file, its `header`, `record`, from 1, and the `fields`.
 
-    Lines end in LF or CRLF, blank ones between records are skipped, and empty fields are null. A file in which a
-    quote is never closed is read line by line, so that the rest of it cannot become one record.
+    Lines end in LF or CRLF, blank ones between records are skipped, and empty fields are null. If a file ends within
+    quotes, its unfinished record is read line by line, so that it cannot grow without bound. Earlier ones stay whole.
     """
     text = spark.read.text([escape_glob(str(path)) for path in paths], lineSep="\n")
     file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -33,7 +43,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        _states_after(line).alias("ends"),
         (~line.isin("", "\r")).alias("is_filled"),
         line,
     )
@@ -52,43 +62,85 @@ def field_named(name: str) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, without their quotes. An empty field is null."""
+    quote, doubled = F.lit('"'), F.lit('""')
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        is_regular = field.endswith(quote) & ~F.replace(inner, doubled).contains(quote)
+        quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+        return (
+            F.when(field.isin("", '"', '""'), None)
+            .when(~field.startswith(quote), field)
+            .when(is_regular, F.replace(inner, doubled, quote))
+            .otherwise(F.concat(F.replace(quoted, doubled, quote), rest))
+        )
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), unquote)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), unquote)
+
+def _states_after(line: Column) -> Column:
+    """The state in which a line ends, for each state in which it may begin."""
+    has_quote = line.contains('"')
+    from_outside = has_quote & line.rlike(_OPEN_LINE)
+    from_inside = ~has_quote | F.concat(F.lit('"'), line).rlike(_OPEN_LINE)
+    return F.array(from_outside, from_inside).cast("array<int>")
+
+
+def _chain(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Make the `ends` of each step go by the state in which its window begins, instead of its own.
+
+    A step keeps the state, swaps it or resets it, so only the last reset and the number of swaps since then matter.
+    """
+    from_outside, from_inside, swaps = F.col("ends")[_OUTSIDE], F.col("ends")[_INSIDE], F.col("swaps")
+    reset = F.last(F.when(from_outside == from_inside, from_outside - swaps), ignorenulls=True)
+    steps = steps.withColumn("swaps", F.count_if(from_outside > from_inside).over(so_far))
+    ends = F.array(*((F.coalesce("reset", F.lit(state)) + swaps) % 2 for state in _STATES)).cast("array<int>")
+    return steps.withColumn("reset", reset.over(so_far)).withColumn("ends", ends).drop("swaps", "reset")
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
     """Add each line's `record`, in which the header is 0, whether it `opens` or `closes` it, and the `header`."""
-    so_far = Window.partitionBy(*_RANGE).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes, is_filled, parity = F.col("quotes"), F.col("is_filled"), F.col("parity")
-    lines = lines.withColumn("parity", (F.sum(quotes).over(so_far) - quotes) % 2)
-    # A line begins outside quotes if the quotes before it in its range have the parity of those before the range.
+    in_range = Window.partitionBy(*_RANGE).orderBy("line")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = _chain(lines, so_far).withColumn("n_filled", F.count_if("is_filled").over(so_far))
     placed = lines.join(_settle_ranges(lines).hint("merge"), list(_RANGE))
-    opens, closes = (F.coalesce(own % 2 == F.col("inherited"), F.lit(True)) for own in (parity, parity + quotes))
-    record = F.col("n_earlier") + F.count_if(opens & is_filled).over(so_far) - 1
+    end, is_loose = F.get("ends", "inherited"), F.coalesce(F.col("line") > F.col("loose_after"), F.lit(False))
+    opens = is_loose | (F.coalesce(F.lag(end).over(in_range), "inherited") == _OUTSIDE)
+    closes = is_loose | (end == _OUTSIDE)
+    is_last = closes & F.col("is_filled")
+    record = F.col("n_earlier") + F.count_if(is_last).over(so_far) - is_last.cast("int")
     return placed.withColumns({"opens": opens, "closes": closes, "record": record})
 
 
 def _settle_ranges(lines: DataFrame) -> DataFrame:
-    """Per range: the parity that it has `inherited`, null if its file is unbalanced, and the records before it."""
-    is_filled, parity, quotes = F.col("is_filled"), F.col("parity"), F.col("quotes")
+    """Per range: the state that it has `inherited`, the records before it, and the line after which no record ends."""
+    is_filled, line, n_filled = F.col("is_filled"), F.col("line"), F.col("n_filled")
+
+    def case(state: int) -> Column:
+        closes = F.col("ends")[state] == _OUTSIDE
+        return F.struct(
+            F.count_if(closes & is_filled).alias("n_closed"),
+            F.max(F.when(closes, line)).alias("last_closed"),
+            (F.max(n_filled) - F.max(F.when(closes, n_filled).otherwise(0))).alias("n_loose"),
+        )
+
     ranges = lines.groupBy(*_RANGE).agg(
-        F.sum(quotes).alias("quotes"),
-        F.count_if(is_filled & (parity == 0)).alias("if_even"),
-        F.count_if(is_filled & (parity == 1)).alias("if_odd"),
-        F.min_by("value", F.when(is_filled, F.col("line"))).alias("first_line"),
+        F.max_by("ends", line).alias("ends"),
+        F.array(*map(case, _STATES)).alias("cases"),
+        F.min_by("value", F.when(is_filled, line)).alias("first_line"),
+    )
+    file, own = Window.partitionBy("file").orderBy("start"), F.get("cases", "inherited")
+    ranges = _chain(ranges, file).withColumn("inherited", F.lag(F.col("ends")[_OUTSIDE], 1, _OUTSIDE).over(file))
+    last_closing = F.max(F.when(own.last_closed.isNotNull(), F.col("start")).otherwise(0))
+    ranges = ranges.withColumn("is_tail", F.col("start") >= last_closing.over(Window.partitionBy("file")))
+    n_records = own.n_closed + F.when(F.col("is_tail"), own.n_loose).otherwise(0)
+    return ranges.select(
+        *_RANGE,
+        "inherited",
+        (F.sum(n_records).over(file) - n_records).alias("n_earlier"),
+        F.when(F.col("is_tail"), F.coalesce(own.last_closed, F.lit(-1))).alias("loose_after"),
+        split_fields(_without_return(F.first("first_line", ignorenulls=True).over(file))).alias("header"),
     )
-    file = Window.partitionBy("file").orderBy("start")
-    is_balanced = F.sum(quotes).over(Window.partitionBy("file")) % 2 == 0
-    ranges = ranges.withColumn("inherited", F.when(is_balanced, (F.sum(quotes).over(file) - quotes) % 2))
-    either = F.array("if_even", "if_odd")
-    n_records = F.coalesce(F.get(either, F.col("inherited").cast("int")), either[0] + either[1])
-    header = split_fields(_without_return(F.first("first_line", ignorenulls=True).over(file)))
-    n_earlier = F.sum(n_records).over(file) - n_records
-    return ranges.select(*_RANGE, "inherited", n_earlier.alias("n_earlier"), header.alias("header"))
 
 
 def _without_return(record: Column) -> Column:

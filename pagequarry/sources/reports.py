@@ -20,7 +20,7 @@ from pagequarry.functions.binding import let
 from pagequarry.functions.numbers import parse_decimal, parse_integer
 from pagequarry.operators.balance import tasks_for
 from pagequarry.sources import filesystem
-from pagequarry.sources.csv_records import field_named, read_records, split_fields
+from pagequarry.sources.csv_records import RECORD, field_named, read_records, split_fields
 from pagequarry.sources.datasets import finished_at
 from pagequarry.sources.files import read_file_tree
 from pagequarry.sources.tables import read_columns
@@ -44,10 +44,6 @@ _STATE_FILE = "_EXPORT"
 # Parts a path into a report folder, the name of a table in it and, if Spark wrote that, the number of a part.
 _LOCATION = r"(?s)\A(?:(.*?)/)??([^/]*)(?:/part-(\d*)[^/]*)?(?!.)"
 
-# A record runs to the first line end outside quotes. The quantifiers are possessive, so that long records neither
-# backtrack nor deepen the stack.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """An archive of report folders as Parquet: folder, file_name and the file's whole text as content."""
@@ -82,12 +78,12 @@ def parse_report_files(files: DataFrame, tables: Iterable[str] = tuple(REPORT_TA
     """
     names = {REPORT_TABLES[name].file_name: name for name in tables}
     table = _table_named(F.col("file_name"))
-    header = split_fields(F.regexp_replace(F.regexp_extract("content", _RECORD, 0), r"\A\x{FEFF}", ""))
+    header = split_fields(F.regexp_replace(F.regexp_extract("content", RECORD, 0), r"\A\x{FEFF}", ""))
     places = let(header, lambda found: F.transform(F.lit(_COLUMNS), lambda name: F.array_position(found, name) - 1))
     lines = (
         files.where(F.col("file_name").isin(*names))
         .select("folder", table.alias("table"), places.cast("array<int>").alias("places"), "content")
-        .select("folder", "table", "places", F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)))
+        .select("folder", "table", "places", F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 0)))
     )
     is_record, tasks = F.col("pos") > 0, tasks_for(files)
     records = (lines.repartition(tasks) if tasks else lines.hint("rebalance")).withColumns(
