@@ -1,11 +1,15 @@
 """What a search task holds, and how much work it gets, stays bounded as the collection grows."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pagequarry.arrays import to_lists
 from pagequarry.operators.search import exact
 from pagequarry.operators.search.scoring import InnerProducts
+from pagequarry.operators.search.selection import Best
 from pagequarry.operators.search.tiles import Tiling
 
 
@@ -27,6 +31,14 @@ def ranked_pages(hits):
     return hits.sort_by(order)["doc_id"].to_pylist()
 
 
+def with_peak_megabytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_pages_are_scored_in_small_blocks_of_which_the_later_add_few_hits():
     asked, held, calls = whole_numbers(100, 0), whole_numbers(80_000, 1), []
     asked[0], held[::50] = 0, asked[1]
@@ -42,3 +54,14 @@ def test_pages_are_scored_in_small_blocks_of_which_the_later_add_few_hits():
     hits = pa.Table.from_batches(sweep.meet(table("query_id", asked), sweep.page_blocks(pages.to_batches(3000))))
     assert ranked_pages(hits) == best_pages(asked, held, 10)
     assert max(n_pages for n_pages, _ in calls) < 10_000 and calls[-1][1] < calls[0][1] / 4
+
+
+@pytest.mark.parametrize("scale", [0, 1], ids=["zero queries", "copied pages"])
+def test_crowds_of_ties_take_little_memory(scale):
+    held = whole_numbers(8000, 1)
+    held[::40] = 9
+    asked = np.tile(scale * held[0], (6000, 1))
+    scorer = InnerProducts(table("query_id", asked), table("doc_id", held))
+    found, peak = with_peak_megabytes(lambda: scorer.pick(Best(10)))
+    assert found.columns.tolist() == best_pages(asked[:1], held, 10) * len(asked)
+    assert peak < 35
