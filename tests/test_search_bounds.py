@@ -10,7 +10,7 @@ from pagequarry.arrays import to_lists
 from pagequarry.operators.search import exact
 from pagequarry.operators.search.scoring import InnerProducts
 from pagequarry.operators.search.selection import Best
-from pagequarry.operators.search.tiles import Tiling
+from pagequarry.operators.search.tiles import Tiling, compare_all
 
 
 def whole_numbers(count, seed, width=16):
@@ -65,3 +65,17 @@ def test_crowds_of_ties_take_little_memory(scale):
     found, peak = with_peak_megabytes(lambda: scorer.pick(Best(10)))
     assert found.columns.tolist() == best_pages(asked[:1], held, 10) * len(asked)
     assert peak < 35
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(broadcast=0)], ids=["broadcast", "no broadcast"])
+def test_a_deep_search_holds_the_lists_of_few_queries_at_a_time(spark, tasks_open_files, tiling):
+    asked, held, k = whole_numbers(2000, 0), whole_numbers(300, 1), 200
+    queries, pages = spark.createDataFrame(table("query_id", asked)), spark.createDataFrame(table("doc_id", held))
+
+    def kernel(query_block, page_block):
+        if len(query_block) * k > 70_000:
+            raise ValueError("too many lists at once")
+        yield InnerProducts(query_block, page_block).pick(Best(k)).to_hits(query_block, page_block)
+
+    hits = compare_all(queries, pages, kernel, exact.hit_schema(queries, pages), tiling, k)
+    assert ranked_pages(exact.rank_hits(hits, k).toArrow()) == best_pages(asked, held, k)
