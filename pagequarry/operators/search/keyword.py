@@ -23,16 +23,19 @@ from pagequarry.sources.scratch import materialize
 # but a posting is far cheaper to read than a page is to score, and every unread token loosens the ceilings.
 UNREAD_SHARE = 0.2
 
+# A query has a fixed cost for every block that it meets, so the blocks of pages are larger than for vectors.
+_TILING = Tiling(page_rows=2**14)
+
 
 def bm25_search(
-    queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, tiling: Tiling = Tiling()
+    queries: DataFrame, texts: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, tiling: Tiling = _TILING
 ) -> DataFrame:
     """query_id, doc_id, score and rank of each query's `k` best pages among those that share a token with it."""
     return rank_hits(score_contenders(queries, texts, k, k1, b, tiling), k, "score")
 
 
 def score_contenders(
-    queries: DataFrame, texts: DataFrame, k: int, k1: float = 1.2, b: float = 0.75, tiling: Tiling = Tiling()
+    queries: DataFrame, texts: DataFrame, k: int, k1: float = 1.2, b: float = 0.75, tiling: Tiling = _TILING
 ) -> DataFrame:
     """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best."""
     pages, n_pages = _page_impacts(texts, k1, b)

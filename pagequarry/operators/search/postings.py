@@ -37,7 +37,8 @@ class Postings:
     def __init__(self, tokens: ArrowColumn, impacts: ArrowColumn | None = None):
         used = pc.list_flatten(tokens).combine_chunks().dictionary_encode()
         self.n_pages, self.dictionary, self.uses = len(tokens), used.dictionary, used.indices.to_numpy().astype(int)
-        order = np.argsort(self.uses, kind="stable")
+        # NumPy sorts narrow integers by radix, in linear time.
+        order = np.argsort(self.uses.astype(np.min_scalar_type(len(self.dictionary))), kind="stable")
         self.lengths = np.bincount(self.uses)
         self.starts = self.lengths.cumsum() - self.lengths
         self.pages = list_owners(tokens)[order]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pagequarry.arrays import to_lists
-from pagequarry.operators.search import exact
+from pagequarry.operators.search import exact, keyword
 from pagequarry.operators.search.scoring import InnerProducts
 from pagequarry.operators.search.selection import Best
 from pagequarry.operators.search.tiles import Tiling, compare_all
@@ -79,3 +79,15 @@ def test_a_deep_search_holds_the_lists_of_few_queries_at_a_time(spark, tasks_ope
 
     hits = compare_all(queries, pages, kernel, exact.hit_schema(queries, pages), tiling, k)
     assert ranked_pages(exact.rank_hits(hits, k).toArrow()) == best_pages(asked, held, k)
+
+
+def test_many_keyword_queries_have_one_list_each_instead_of_one_in_every_task(spark):
+    words = np.random.default_rng(0).integers(0, 500, (8000, 40))
+    texts = [(n, " ".join(f"w{word}" for word in own)) for n, own in enumerate(words)]
+    pages = spark.createDataFrame(texts, "doc_id long, text_ocr string")
+    asked = [(n, f"w{first} w{second}") for n, (first, second) in enumerate(words[:2000, :2])]
+    queries = spark.createDataFrame(asked, "query_id long, query_text string")
+    found = spark.createDataFrame(keyword.score_contenders(queries, pages, 5, tiling=Tiling(broadcast=0)).toArrow())
+    assert found.count() == 5 * len(asked)
+    few = keyword.bm25_search(queries.where("query_id < 50"), pages, 5).drop("rank")
+    assert sorted(found.where("query_id < 50").collect()) == sorted(few.collect())
