@@ -32,6 +32,8 @@ MAX_BROADCAST_WEIGHTS = 2**26
 DEFAULT_PROBES = 3
 # Ceilings are raised by this share of their terms, so that a page which ties with the k-th best is not rounded away.
 _ROUNDING_ALLOWANCE = 1e-5
+# A query is dearer than one vector, so a task gets fewer. It has a fixed cost per block of pages, so those are large.
+_TILING = Tiling(query_rows=2**10, page_rows=2**16)
 
 
 class TokenIndex(NamedTuple):
@@ -110,7 +112,7 @@ def search_token_index(queries: DataFrame, index: TokenIndex, k: int = 10, probe
 
 
 def score_contenders(
-    queries: DataFrame, index: TokenIndex, k: int, probes: int = DEFAULT_PROBES, tiling: Tiling = Tiling()
+    queries: DataFrame, index: TokenIndex, k: int, probes: int = DEFAULT_PROBES, tiling: Tiling = _TILING
 ) -> DataFrame:
     """query_id, doc_id and score of the pairs that pruning leaves, which include each query's `k` best originals."""
     if k < 1 or probes < 1:

@@ -5,9 +5,10 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists
-from pagequarry.operators.search import exact, keyword
+from pagequarry.operators.search import exact, keyword, late_interaction
 from pagequarry.operators.search.scoring import InnerProducts
 from pagequarry.operators.search.selection import Best
 from pagequarry.operators.search.tiles import Tiling, compare_all
@@ -91,3 +92,15 @@ def test_many_keyword_queries_have_one_list_each_instead_of_one_in_every_task(sp
     assert found.count() == 5 * len(asked)
     few = keyword.bm25_search(queries.where("query_id < 50"), pages, 5).drop("rank")
     assert sorted(found.where("query_id < 50").collect()) == sorted(few.collect())
+
+
+def test_more_token_queries_make_more_tasks_instead_of_longer_ones(spark):
+    weights = whole_numbers(30, 0)
+    vectors = [(f"w{n}", own.tolist()) for n, own in enumerate(weights)]
+    pages = spark.createDataFrame([(n, f"w{n}") for n in range(30)], "doc_id long, text_ocr string")
+    queries = spark.createDataFrame([(n, f"w{n % 30}") for n in range(12_000)], "query_id long, query_text string")
+    vectors = spark.createDataFrame(vectors, "token string, weights array<float>")
+    found = late_interaction.score_contenders(queries, late_interaction.build_token_index(pages, vectors), 1)
+    found = found.withColumn("task", F.spark_partition_id()).toArrow().sort_by("query_id")
+    assert found["doc_id"].to_pylist() == best_pages(weights, weights, 1) * 400
+    assert np.bincount(found["task"]).max() <= 1024
