@@ -104,3 +104,25 @@ def test_more_token_queries_make_more_tasks_instead_of_longer_ones(spark):
     found = found.withColumn("task", F.spark_partition_id()).toArrow().sort_by("query_id")
     assert found["doc_id"].to_pylist() == best_pages(weights, weights, 1) * 400
     assert np.bincount(found["task"]).max() <= 1024
+
+
+def test_more_pages_to_relate_make_more_tasks_instead_of_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(exact, "rank_hits", lambda hits, k: hits.withColumn("task", F.spark_partition_id()))
+    held = whole_numbers(24_000, 0)
+    found = exact.nearest_other_pages(spark.createDataFrame(table("doc_id", held)), 1).toArrow()
+    tasks = found.group_by("task").aggregate([("query_id", "count_distinct")])["query_id_count_distinct"].to_numpy()
+    assert tasks.max() <= 4096 and tasks.sum() == len(held)
+    scores = held[:300] @ held.T
+    np.fill_diagonal(scores, -np.inf)
+    firsts = np.searchsorted(np.sort(found["query_id"]), np.arange(300))
+    assert np.take(ranked_pages(found), firsts).tolist() == scores.argmax(axis=1).tolist()
+
+
+@pytest.mark.parametrize("hopeless", [0, 25, 50])
+def test_a_query_skips_a_block_only_if_no_page_reaches_its_least_score(hopeless):
+    random = np.random.default_rng(0)
+    asked, held = (random.normal(size=(count, 64)).astype(np.float32) for count in (50, 3000))
+    scorer = InnerProducts(table("query_id", asked), table("doc_id", held))
+    best = scorer.pick(Best(1))
+    least = np.where(best.rows < hopeless, best.scores + 1, best.scores).astype(float)
+    assert scorer.pick(Best(3), least).columns.tolist() == best.columns[hopeless:].tolist()
