@@ -4,7 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists
@@ -12,6 +14,7 @@ from pagequarry.operators.search import exact, keyword, late_interaction
 from pagequarry.operators.search.scoring import InnerProducts
 from pagequarry.operators.search.selection import Best
 from pagequarry.operators.search.tiles import Tiling, compare_all
+from pagequarry.sources.task_files import TaskFolder
 
 
 def whole_numbers(count, seed, width=16):
@@ -126,3 +129,11 @@ def test_a_query_skips_a_block_only_if_no_page_reaches_its_least_score(hopeless)
     best = scorer.pick(Best(1))
     least = np.where(best.rows < hopeless, best.scores + 1, best.scores).astype(float)
     assert scorer.pick(Best(3), least).columns.tolist() == best.columns[hopeless:].tolist()
+
+
+def test_a_task_reads_a_large_row_group_a_little_at_a_time(tmp_path):
+    vectors = np.random.default_rng(0).random((100_000, 64), np.float32)
+    pq.write_table(table("doc_id", vectors), tmp_path / "part-0.parquet")
+    before, folder = pa.total_allocated_bytes(), TaskFolder(fs.LocalFileSystem(), str(tmp_path))
+    n_rows, held = zip(*((len(batch), pa.total_allocated_bytes() - before) for batch in folder.batches()))
+    assert sum(n_rows) == len(vectors) and max(held) < vectors.nbytes / 2
