@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from pagequarry.arrays import to_lists
-from pagequarry.operators.search import exact, keyword, late_interaction
+from pagequarry.operators.search import approximate, exact, keyword, late_interaction
 from pagequarry.operators.search.scoring import InnerProducts
 from pagequarry.operators.search.selection import Best
 from pagequarry.operators.search.tiles import Tiling, compare_all
@@ -137,3 +137,21 @@ def test_a_task_reads_a_large_row_group_a_little_at_a_time(tmp_path):
     before, folder = pa.total_allocated_bytes(), TaskFolder(fs.LocalFileSystem(), str(tmp_path))
     n_rows, held = zip(*((len(batch), pa.total_allocated_bytes() - before) for batch in folder.batches()))
     assert sum(n_rows) == len(vectors) and max(held) < vectors.nbytes / 2
+
+
+def test_a_block_is_clustered_without_further_copies_of_its_vectors():
+    vectors = whole_numbers(40_000, 0, 64)
+    zeros = pa.array(np.zeros(len(vectors), int))
+    block = table("doc_id", vectors).append_column("shard", zeros).append_column("block", zeros)
+    placed, peak = with_peak_megabytes(lambda: approximate._cluster_block(block))
+    leaders = placed.filter(placed["centre"].is_valid())
+    means = [vectors[placed["cell"].to_numpy() == cell].mean(0, float) for cell in leaders["cell"].to_numpy()]
+    assert len(leaders) == 200 and np.allclose(leaders["centre"].to_pylist(), means)
+    assert peak < 2 * vectors.astype(float).nbytes / 2**20
+
+
+def test_copies_are_found_without_further_copies_of_the_vectors():
+    vectors = np.tile(whole_numbers(5000, 0, 64), (8, 1))
+    kept, peak = with_peak_megabytes(lambda: approximate._leading_copies(pa.chunked_array([to_lists(vectors)]), 3))
+    assert kept.tolist() == list(range(15_000))
+    assert peak < 2 * vectors.astype(float).nbytes / 2**20
