relevant_page_ranks: make fewer passes over pages and scores

Symptom: CPU grows faster than the input, because an exact rank needs every query scored against every page; that part ran slower than it had to.
Evidence: Counting is the slowest stage. With a full block of pages only some twenty queries fit in one matrix product, and all of a query's scores were read again for each of its relevant pages. On 0.02 GB: 153 Python and 455 total CPU seconds a GB, 41 MB shuffled.
Fix: Score three times as many queries per pass over the pages in the same memory, and compare relevant pages only with the scores that reach the query's weakest one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 717 -> 487 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 14766 -> 8000 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 156 -> 73 s, peak JVM execution memory of a task 144 -> 144 MB; with hot keys, at 1 GB of input CPU 710 -> 543 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
+from pagequarry.arrays import split_lists
 from pagequarry.errors import InputError
 from pagequarry.operators.balance import lookup, top_per_group, with_group_summary
 from pagequarry.operators.search.scoring import InnerProducts, ScorerType
@@ -98,15 +99,26 @@ def _top_k_kernel(k: int, scorer: ScorerType, carry: Sequence[str]) -> Kernel:
 
 def _count_ahead(queries: pa.Table, pages: pa.Table) -> Iterator[pa.Table]:
     page_ids = pages["doc_id"].to_numpy()
-    for rows, scores in InnerProducts(queries, pages).pieces():
+    for rows, scores in InnerProducts(queries, pages).tall_pieces():
         lists = queries["targets"].take(rows).combine_chunks()
         owners, (doc_ids, similarities) = pc.list_parent_indices(lists), lists.flatten().flatten()
         wanted = doc_ids.to_numpy(zero_copy_only=False)
         lower, higher = np.searchsorted(page_ids, wanted, "left"), np.searchsorted(page_ids, wanted, "right")
-        # A page with a lower id is ahead on a tie; one with a higher id must score more.
-        ahead = [
-            np.count_nonzero(scores[row, :before] >= score) + np.count_nonzero(scores[row, after:] > score)
-            for row, score, before, after in zip(owners.to_numpy(), similarities.to_numpy(), lower, higher)
-        ]
+        targets = (split_lists(lists, values) for values in (similarities.to_numpy(), lower, higher))
+        ahead = [count for query in zip(scores, *targets) for count in _pages_ahead(*query)]
         query_ids = queries["query_id"].take(rows).take(owners)
         yield pa.table({"query_id": query_ids, "doc_id": doc_ids, "similarity": similarities, "ahead": ahead})
+
+
+def _pages_ahead(scores: np.ndarray, similarities: np.ndarray, lower: np.ndarray, higher: np.ndarray) -> list[int]:
+    """How many of one query's scores beat each target, whose own id fills the places from `lower` up to `higher`.
+
+    All scores are read once. Only those that reach the weakest target are then compared with each.
+    """
+    places = np.flatnonzero(scores >= np.fmin.reduce(similarities))
+    rivals = scores[places]
+    # A page with a lower id is ahead on a tie; one with a higher id must score more.
+    return [
+        np.count_nonzero(rivals[:before] >= score) + np.count_nonzero(rivals[after:] > score)
+        for score, before, after in zip(similarities, places.searchsorted(lower), places.searchsorted(higher))
+    ]

@@ -52,6 +52,8 @@ class InnerProducts(Scorer):
     MAX_SCREENED_SHARE = 1 / 32
     # Products of vectors whose Euclidean lengths lie between these neither overflow nor vanish in single precision.
     SAFE_NORMS = (1e-12, 1e12)
+    # A tall piece is filled so many scores at a time, which as doubles stay in the processor's cache until rounded.
+    SCORES_PER_STEP = 2**17
 
     def __init__(self, queries: pa.Table, pages: pa.Table):
         super().__init__(queries, pages)
@@ -71,6 +73,22 @@ class InnerProducts(Scorer):
             scores[np.ix_(is_long, self.is_long_page)] = self.long_pairs.scores(long_rows)
         return scores
 
+    def tall_pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like `pieces` with three times the rows, so that the pages are fetched from memory a third as often.
+
+        They take no more room, since no piece is ever whole in double precision, and each overwrites the one before.
+        """
+        runs = _runs(self.rows, -(-len(self.columns) // 3))
+        if self.is_long_query.any() or not runs:
+            yield from self.pieces()
+            return
+        room = np.empty((len(runs[0]), len(self.columns)), np.float32)
+        for rows in runs:
+            scores, step = room[: len(rows)], max(1, self.SCORES_PER_STEP // len(rows))
+            for start in range(0, len(self.columns), step):
+                scores[:, start : start + step] = self._block_scores(rows, slice(start, start + step))
+            yield rows, scores
+
     def shortlists(self, rule: Best | AtLeast, least: np.ndarray | None = None) -> Iterator[Entries]:
         if len(self.columns) < self.MIN_SCREENED_PAGES:
             return super().shortlists(rule)

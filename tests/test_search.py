@@ -123,6 +123,45 @@ def test_tiled_ranks_with_a_heavily_judged_query(spark, odd, monkeypatch, tasks_
     assert_matches_sql(ranks, odd, evaluation_sql.RELEVANT_RANKS)
 
 
+def count_ahead(queries, targets, pages, page_ids):
+    lists = pa.array(targets, pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float32())])))
+    asking = as_table(queries).append_column("query_id", pa.array(range(len(queries)))).append_column("targets", lists)
+    counts = exact._count_ahead(asking, as_table(pages).append_column("doc_id", pa.array(page_ids)))
+    return pa.concat_tables(counts)["ahead"].to_pylist()
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(VECTORS, VECTORS, st.lists(st.tuples(st.integers(-1, 13), ELEMENTS.map(np.float32)), min_size=1, max_size=6))
+def test_pages_ahead_match_brute_force_with_ties_repeated_ids_and_odd_vectors(queries, pages, targets):
+    page_ids = [place // 2 for place in range(len(pages))]
+    own_targets = [targets[row % len(targets) :] for row in range(len(queries))]
+    ranking = brute_force.nearest(dict(enumerate(queries)), dict(enumerate(pages)), len(pages))
+
+    def ahead(row, doc_id, wanted):
+        others = [(page_ids[page], score) for at, _, page, score in ranking if at == row and page_ids[page] != doc_id]
+        return sum(score > wanted or (score == wanted and other < doc_id) for other, score in others)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "SCORES_PER_PIECE", 30)
+        patch.setattr(scoring.InnerProducts, "SCORES_PER_STEP", 20)
+        counts = count_ahead(queries, own_targets, pages, page_ids)
+    assert counts == [ahead(row, *target) for row, own in enumerate(own_targets) for target in own]
+
+
+def test_ranking_fetches_the_pages_once_for_many_queries(monkeypatch):
+    shapes, block_scores = [], scoring.InnerProducts._block_scores
+
+    def watched(self, rows, columns):
+        scores = block_scores(self, rows, columns)
+        shapes.append(scores.shape)
+        return scores
+
+    monkeypatch.setattr(scoring.InnerProducts, "_block_scores", watched)
+    count_ahead(topical_vectors(100, 1), [[(0, 0.5)]] * 100, topical_vectors(30_000, 2), range(30_000))
+    assert sum(n_pages for _, n_pages in shapes) == 30_000
+    assert max(map(math.prod, shapes)) <= scoring.SCORES_PER_PIECE
+
+
 def test_keyword_search_with_popular_tokens_in_many_blocks(spark, tmp_path, monkeypatch, no_broadcast):
     monkeypatch.setattr("pagequarry.operators.search.sweeps.TRIAL_STRIDE", 2)
     random = np.random.default_rng(0)
