region_crop_embedding_job: stop repeating the set-up for every crop

Symptom: Embedding small crops took 1,004 CPU seconds a GB on 0.05 GB, 802 of them in Python.
Evidence: The embedding stage took 42 task seconds, 3 of them in the JVM. A profile shows the time going to each crop's set-up rather than its pixels: rebuilding the grid's matrices, checking axes, and turning each box into Python objects.
Fix: Reuse the grid's layout for short sides (about 2 MB a worker at most), split the channels by a plain transpose, and convert the boxes of 64 pages at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 382 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2467 -> 1486 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 560 -> 382 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -9,6 +10,9 @@ from pagequarry.models.interfaces import Word
 from pagequarry.models.pixels import Picture, brightness, every_nth
 
 _TOKEN = re.compile(rb"[a-z0-9]+")
+# On a small image, laying out the grid costs more than summing the pixels. So a worker keeps the layouts of sides up to
+# this length, which for eight cells take about 2 MB in all.
+_SHORT_SIDE = 256
 
 
 class GlyphRecogniser:
@@ -85,20 +89,30 @@ class GridEncoder:
     """Describes a page by the mean brightness, from 0 to 1, of each cell of a square grid, row by row."""
 
     def __init__(self, cells_per_side: int = 8):
-        self.cells = np.arange(cells_per_side)
+        self.cells_per_side = cells_per_side
 
     def prepare(self, picture: Picture) -> np.ndarray:
         """The mean brightness of each cell."""
-        in_column = self._membership(np.arange(picture.width), picture.width)
-        sums, heights = np.zeros((len(self.cells), len(self.cells))), np.zeros(len(self.cells))
+        in_column, widths = self._membership(0, picture.width, picture.width)
+        sums, heights = np.zeros((self.cells_per_side, self.cells_per_side)), np.zeros(self.cells_per_side)
         for top, band in picture.placed_bands():
-            in_row = self._membership(top + np.arange(len(band)), picture.height)
-            sums += in_row @ brightness(band) @ in_column.T
-            heights += in_row.sum(axis=1)
-        return sums / np.outer(heights, in_column.sum(axis=1)).clip(min=1)
+            in_row, band_heights = self._membership(top, top + len(band), picture.height)
+            sums += in_row.dot(brightness(band)).dot(in_column.T)
+            heights += band_heights
+        return sums / np.maximum(heights[:, None] * widths, 1.0)
 
     def encode_images(self, images: Sequence[np.ndarray]) -> np.ndarray:
         return np.reshape(images, (len(images), -1)) / 255
 
-    def _membership(self, places: np.ndarray, size: int) -> np.ndarray:
-        return (places * len(self.cells) // size == self.cells[:, None]).astype(np.float64)
+    def _membership(self, start: int, end: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        lay_out = _kept_layout if size <= _SHORT_SIDE else _layout
+        return lay_out(start, end, size, self.cells_per_side)
+
+
+def _layout(start: int, end: int, size: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell along a side of `size` pixels, which of the pixels from `start` to `end` it holds, and how many."""
+    holds = (np.arange(start, end) * n_cells // size == np.arange(n_cells)[:, None]).astype(np.float64)
+    return holds, holds.sum(axis=1)
+
+
+_kept_layout = lru_cache(maxsize=_SHORT_SIDE)(_layout)

@@ -87,7 +87,7 @@ def every_nth(picture: Picture, step: int) -> np.ndarray:
 
 def brightness(image: np.ndarray) -> np.ndarray:
     """Each pixel's mean over red, green and blue."""
-    red, green, blue = np.moveaxis(image, 2, 0)
+    red, green, blue = image.transpose(2, 0, 1)
     is_grey = image.strides[2] == 0
     return red if is_grey else (red.astype(np.uint16) + green + blue) / 3
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
+from pagequarry.arrays import list_lengths, to_matrix
 from pagequarry.errors import InputError
 from pagequarry.functions.geometry import PIXEL_SIZE
 from pagequarry.models.interfaces import ImageDecoder, open_picture
@@ -22,6 +23,8 @@ from pagequarry.sources.images import ImageFolder, Images
 
 # Vectors go back to Spark in batches of this size, however many regions a batch of pages has.
 _ROWS_PER_BATCH = 2048
+# The boxes of this many pages are turned into pixels together.
+_PAGES_AT_ONCE = 64
 
 
 def embed_crops(
@@ -53,7 +56,8 @@ def embed_crops(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crops = (part for batch in batches for part in _crops(batch, embedder.decode, pixel_size))
+        slices = (few for batch in batches for few in pa.table(batch).to_batches(_PAGES_AT_ONCE))
+        crops = (part for few in slices for part in _crops(few, embedder.decode, pixel_size))
         rows = ((*label, vector) for label, vector in embedder.vectors(crops) if vector is not None)
         while part := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
@@ -66,19 +70,24 @@ def embed_crops(
 
 
 def _crops(pages: pa.RecordBatch, decode: ImageDecoder, pixel_size: float) -> Iterator[tuple[tuple, Picture]]:
-    for image_id, regions, content in zip(pages["image_id"].to_pylist(), pages["regions"], pages["content"]):
+    field, counts = pages["regions"].flatten().field, list_lengths(pages["regions"])
+    edges = _pixel_edges(to_matrix(field("bbox")), pixel_size)
+    regions = zip(field("position").to_pylist(), field("category_id").to_pylist(), edges.tolist())
+    for image_id, count, content in zip(pages["image_id"].to_pylist(), counts, pages["content"]):
+        own_regions = list(islice(regions, count))
         if (picture := open_picture(content.as_py(), decode)) is None:
             continue
-        picture, regions = held(picture), regions.as_py()
-        edges = _pixel_edges(np.array([region["bbox"] for region in regions], np.float64), picture, pixel_size)
-        for region, (left, top, right, bottom) in zip(regions, edges.tolist()):
+        picture = held(picture)
+        for position, category_id, (left, top, right, bottom) in own_regions:
+            right, bottom = min(right, picture.width), min(bottom, picture.height)
             if left < right and top < bottom:
-                label = image_id, region["position"], region["category_id"], right - left, bottom - top
+                label = image_id, position, category_id, right - left, bottom - top
                 yield label, crop(picture, left, top, right, bottom)
 
 
 @np.errstate(over="ignore")
-def _pixel_edges(boxes: np.ndarray, picture: Picture, pixel_size: float) -> np.ndarray:
+def _pixel_edges(boxes: np.ndarray, pixel_size: float) -> np.ndarray:
+    """Left, top, right and bottom of each box, on an image that has no end to the right and below."""
     corners, sizes = boxes[:, :2], boxes[:, 2:]
     edges = np.hstack([np.floor(corners / pixel_size), np.ceil((corners + sizes) / pixel_size)])
-    return edges.clip(0, [picture.width, picture.height] * 2).astype(np.int64)
+    return edges.clip(0, 2**62).astype(np.int64)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
+from pagequarry.models import builtin
 from pagequarry.models.patches import PatchDetector
 from pagequarry.models.pixels import Picture, crop
 from pagequarry.operators.detection import RegionDetector, detect_on_pages, largest_matching, score_detections
@@ -99,6 +100,29 @@ def test_a_callers_encoder_gets_clipped_crops_and_is_loaded_once(spark, tmp_path
     assert len(diary.entries("load")) == 1
 
 
+def test_regions_stay_with_their_pages_among_skipped_and_repeated_ones(spark):
+    def regions(key):
+        return [([0.0, 0.0, 6.0 * (1 + key % 19), 6.0 * at], None if at == 2 else key) for at in range(1, 1 + key % 4)]
+
+    paths = ["a.png", "broken.png", "a.png", None, "missing.png"]
+    pages = [(key, datetime(2025, 3, 1), (paths[key % 5],), regions(key) or None) for key in range(400)]
+    # The broken file is made up for the test.
+    files = [("a.png", encode_png(np.zeros((30, 20)))), ("broken.png", b"no image")]
+    tables = spark.createDataFrame(2 * pages, PAGES), spark.createDataFrame(files, "path string, content binary")
+    crops = embed_crops(*tables, ImageEmbedder(), tasks=1).drop("region_embedding")
+    readable = [key for key in range(400) if paths[key % 5] == "a.png"]
+    expected = [(key, at, kind, 1 + key % 19, at) for key in readable for at, (_, kind) in enumerate(regions(key), 1)]
+    assert_same_rows(rows_of(crops), expected)
+
+
+def test_the_grid_is_laid_out_once_per_short_side_and_not_kept_for_long_ones():
+    builtin._kept_layout.cache_clear()
+    for shape in 10 * [(5, 40, 3), (40, 5, 3), (5, 4000, 3)]:
+        means = builtin.GridEncoder().prepare(Picture.of(np.full(shape, 7, np.uint8)))
+        assert sorted(means.ravel()) == 24 * [0] + 40 * [7]
+    assert builtin._kept_layout.cache_info().misses == 2
+
+
 @pytest.mark.parametrize("rows", [1, 3, 4, 20])
 def test_a_crop_may_span_bands(rows):
     pixels = np.arange(12 * 7 * 3, dtype=np.uint8).reshape(12, 7, 3)
