substring_dedup: shuffle only the documents that have a hit

Symptom: Removing repeated passages wrote and read 639 MB of shuffle for 0.10 GB of documents.
Evidence: The whole corpus was shuffled twice, 113 MB each time, to find the sources and to meet the excerpts, although only about a quarter of it was needed either time.
Fix: For a large Parquet corpus, join ids and row positions and pick the documents where they lie; those with nothing to cut are never moved for the cut. Other inputs keep the plain joins.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 535 -> 529 s, shuffle 3.71 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3440 -> 3222 s, shuffle 40.70 -> 26.37 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 43.83 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 575 -> 390 MB; with hot keys, at 0.6 GB of input CPU 467 -> 428 s, shuffle 1.72 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 186 -> 137 MB.

@@ -8,6 +8,8 @@ Every document is cut into non-overlapping blocks of half the shortest passage,
 
 A block that many documents hold would pair each of them with all the others. A hit on such a crowded block is instead
 given, for each way of extending it to a full passage, the one earliest document in which it extends that way.
+
+Of a large Parquet corpus, only the documents that have a hit are shuffled. They are picked where they lie.
 """
 
 from collections.abc import Iterator
@@ -26,8 +28,9 @@ from pagequarry.llm.documents import WORD, disclose, enclose, map_batches
 from pagequarry.llm.hashing import PrefixHashes
 from pagequarry.llm.postings import Matches, Postings, match_postings
 from pagequarry.operators.balance import lookup, spread
+from pagequarry.sources.row_lists import can_filter_in_place, filter_in_place
 from pagequarry.sources.scratch import materialize, sparing_disk
-from pagequarry.sources.sizes import measured_bytes
+from pagequarry.sources.sizes import fills_cluster, measured_bytes
 
 MIN_WORDS = 50
 # A block is crowded if more documents than this hold it, or if it repeats within one batch.
@@ -57,9 +60,13 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         raise InputError("a passage must have at least one word")
     block = (min_words + 1) // 2
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
+    enclosed = enclose(documents, doc_id=F.col("doc_id"))
+    in_place = fills_cluster(documents) and can_filter_in_place(enclosed)
     with sparing_disk(documents.sparkSession):
         hits = materialize(_merge_hits(_probe_blocks(texts, block)), "block-hits")
-        sources = texts.join(hits.select(F.col("source").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        source_ids = hits.select(F.col("source").alias("doc_id")).distinct()
+        sources = filter_in_place(texts, source_ids, "doc_id", "left_semi") if in_place else texts
+        sources = sources.join(source_ids, "doc_id", "left_semi")
         stretches = materialize(_stretches(sources.distinct(), block, min_words), "stretches")
         fetch = partial(_fetch_words, stretches=stretches, block=block, min_words=min_words)
 
@@ -69,12 +76,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         excerpt = F.struct("start", F.col("text").cast("binary").alias("words"))
         excerpts = materialize(excerpts.agg(F.collect_list(excerpt).alias("excerpts")), "excerpts", lasting=True)
 
-    joined = enclose(documents, doc_id=F.col("doc_id")).join(excerpts.hint("merge"), "doc_id", "left")
-    text = F.col("document.text")
-    cut = _cut_column(F.when(F.col("excerpts").isNotNull(), text.cast("binary")), F.col("excerpts"), min_words)
+    with_cuts = _with_cuts_in_place if in_place else _with_cuts
     return disclose(
-        joined.select("document", cut.alias("cut")),
-        text=F.coalesce(F.col("cut.kept").cast("string"), text),
+        with_cuts(enclosed, excerpts, min_words),
+        text=F.coalesce(F.col("cut.kept").cast("string"), F.col("document.text")),
         removed_spans=F.col("cut.spans"),
         n_removed=F.aggregate("cut.spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
     )
@@ -163,6 +168,23 @@ def _choose_sources(surroundings: DataFrame, block: int, min_words: int) -> Data
     )
 
 
+def _with_cuts(enclosed: DataFrame, excerpts: DataFrame, min_words: int) -> DataFrame:
+    """Each `document`, with the `cut` that its excerpts call for."""
+    text = F.when(F.col("excerpts").isNotNull(), F.col("document.text").cast("binary"))
+    joined = enclosed.join(excerpts.hint("merge"), "doc_id", "left")
+    return joined.select("document", _cut_column(text, F.col("excerpts"), min_words).alias("cut"))
+
+
+def _with_cuts_in_place(enclosed: DataFrame, excerpts: DataFrame, min_words: int) -> DataFrame:
+    """Like `_with_cuts`, but a document without excerpts stays in the task that reads it."""
+    suspects, others = (filter_in_place(enclosed, excerpts, "doc_id", how) for how in ("left_semi", "left_anti"))
+    # Excerpts overlap and so compress very well. Tasks that Spark merged by shuffled size would hold too many of them.
+    n_tasks = int(enclosed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = _with_cuts(suspects.repartition(n_tasks, "doc_id"), excerpts, min_words)
+    no_cut = F.struct(F.lit(None), F.array()).cast(cut.schema["cut"].dataType)
+    return cut.unionByName(others.select("document", no_cut.alias("cut")))
+
+
 def _cut_column(text: Column, excerpts: Column, min_words: int) -> Column:
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: int, end: int>>>")
     def cut(texts: pa.Array, excerpt_lists: pa.Array) -> pa.Array:

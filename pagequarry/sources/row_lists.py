@@ -11,13 +11,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException, PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagequarry.session import ship_library
 from pagequarry.sources.datasets import write_parquet
 from pagequarry.sources.filesystem import escape_glob
-from pagequarry.sources.scratch import scratch_folder
+from pagequarry.sources.scratch import scratch_folder, shared_folder
 from pagequarry.sources.task_files import task_folder
 
 # Files are dealt by their hashes to so many folders of the list, and a task opens only its own file's folder.
@@ -31,6 +33,27 @@ def pick_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return keep_listed(rows, path)
 
 
+def can_filter_in_place(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, Arrow can carry them, and tasks can open a list of them."""
+    step = rows._jdf.queryExecution().analyzed()
+    # After any other step, a row may have no origin, or another one each time that it is computed.
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias") and step.deterministic():
+        step = step.child()
+    if step.nodeName() != "LogicalRelation":
+        return False
+    try:
+        to_arrow_schema(_with_origin(rows).schema)
+    except (AnalysisException, PySparkTypeError):
+        return False
+    return task_folder(rows.sparkSession, shared_folder(rows.sparkSession)) is not None
+
+
+def filter_in_place(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join that shuffles only keys and origins, for rows that `can_filter_in_place`."""
+    placed = _with_origin(rows)
+    return pick_rows(placed, placed.select(key, "origin").join(keys.select(key), key, how)).drop("origin")
+
+
 def write_row_list(chosen: DataFrame, path: str) -> int:
     """Store the origins of some rows, and return how many they are."""
     places = chosen.select("origin.file", "origin.row_index", F.pmod("origin.file", F.lit(SHELVES)).alias("shelf"))
@@ -68,3 +91,9 @@ def keep_listed(rows: DataFrame, path: str) -> DataFrame:
             yield batch.filter(is_listed)
 
     return rows.mapInArrow(keep, rows.schema)
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    file = rows.metadataColumn("_metadata")
+    origin = F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row_index"))
+    return rows.withColumn("origin", origin)

@@ -1,11 +1,13 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagequarry.llm import postings, queries
 from pagequarry.llm.substring_dedup import remove_repeated_passages
+from pagequarry.sources.row_lists import can_filter_in_place
 from tests.llm.corpora import documents_of, odd_rows, patchwork, with_clashing_columns
-from tests.support.checks import assert_same_rows, rows_of, stored
+from tests.support.checks import assert_same_rows, rows_of, settings, stored
 
 
 def cut_by_brute_force(rows, length):
@@ -58,5 +60,38 @@ def test_only_the_passage_goes_and_the_layout_stays(spark):
     ]
 
 
+def in_many_files(documents, folder):
+    documents.repartition(8).write.parquet(str(folder))
+    return documents.sparkSession.read.parquet(str(folder))
+
+
+def test_a_stored_corpus_is_cut_like_any_other_with_odd_rows_and_columns(spark, tmp_path, no_broadcast):
+    rows = patchwork(5, 60, 1000) + odd_rows()
+    documents = with_clashing_columns(documents_of(spark, rows + rows[:9]))
+    documents = documents.withColumns({"origin": F.lit("own"), "_metadata": F.timestamp_seconds(F.lit(7))})
+    on_disk = in_many_files(documents, tmp_path / "documents")
+    assert can_filter_in_place(on_disk) and not can_filter_in_place(documents)
+    picked, joined = (remove_repeated_passages(table) for table in (on_disk, documents))
+    assert picked.dtypes == joined.dtypes
+    assert sorted(map(repr, rows_of(picked))) == sorted(map(repr, rows_of(joined)))
+
+
+def test_stored_documents_without_a_hit_stay_in_the_task_that_reads_them(spark, tmp_path, no_broadcast):
+    rows = [(key, "a b c d" if key < 2 else f"a{key} b{key} c{key} d{key}") for key in range(200)]
+    documents = in_many_files(documents_of(spark, rows), tmp_path / "documents").select("*", "_metadata.file_name")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cut = remove_repeated_passages(documents, 4)
+        placed = rows_of(cut.select("doc_id", "n_removed", "file_name", F.spark_partition_id()))
+    assert sorted(row[:2] for row in placed) == [(key, 4 * (key == 1)) for key in range(200)]
+    assert len({(file, task) for key, _, file, task in placed if key != 1}) == len(documents.inputFiles())
+
+
+def test_rows_without_a_fixed_place_in_parquet_are_not_filtered_in_place(spark, tmp_path):
+    documents = in_many_files(documents_of(spark, [(1, "a"), (1, "b")]), tmp_path / "documents")
+    documents.write.json(str(tmp_path / "lines"))
+    others = documents.distinct(), documents.limit(1), documents.where(F.rand() < 0.5)
+    assert not any(map(can_filter_in_place, [*others, spark.read.json(str(tmp_path / "lines"))]))
+
+
 def test_an_empty_table(spark):
     assert not rows_of(remove_repeated_passages(documents_of(spark, [])))
