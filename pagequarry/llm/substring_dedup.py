substring_dedup: resolve crowded blocks with one shuffle, not three

Symptom: Removing repeated passages still wrote and read 474 MB of shuffle for 0.10 GB of documents.
Evidence: Blocks that many documents share cost three shuffles: every stretch of every source (40 MB), the passages (48 MB) and their summary (28 MB). Stretches without a hit were then shuffled again for the excerpts.
Fix: Keep only the words around hits while a source is split, so a crowded hit needs no join, and find a passage's earliest holder with one window. Frequent passages are summarized where they lie, so they crowd no task.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 535 -> 529 s, shuffle 3.71 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3440 -> 3222 s, shuffle 40.70 -> 26.37 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 43.83 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 575 -> 390 MB; with hot keys, at 0.6 GB of input CPU 467 -> 428 s, shuffle 1.72 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 186 -> 137 MB.

@@ -27,10 +27,10 @@ from pagequarry.llm.batches import MEGABYTE, offsets_of, ranges, text_slices, tr
 from pagequarry.llm.documents import WORD, disclose, enclose, map_batches
 from pagequarry.llm.hashing import PrefixHashes
 from pagequarry.llm.postings import Matches, Postings, match_postings
-from pagequarry.operators.balance import lookup, spread
+from pagequarry.operators.balance import lookup, spread, top_per_group, with_small_group_summary
 from pagequarry.sources.row_lists import can_filter_in_place, filter_in_place
 from pagequarry.sources.scratch import materialize, sparing_disk
-from pagequarry.sources.sizes import fills_cluster, measured_bytes
+from pagequarry.sources.sizes import fills_cluster, fits_broadcast, measured_bytes
 
 MIN_WORDS = 50
 # A block is crowded if more documents than this hold it, or if it repeats within one batch.
@@ -64,15 +64,14 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     in_place = fills_cluster(documents) and can_filter_in_place(enclosed)
     with sparing_disk(documents.sparkSession):
         hits = materialize(_merge_hits(_probe_blocks(texts, block)), "block-hits")
-        source_ids = hits.select(F.col("source").alias("doc_id")).distinct()
-        sources = filter_in_place(texts, source_ids, "doc_id", "left_semi") if in_place else texts
-        sources = sources.join(source_ids, "doc_id", "left_semi")
-        stretches = materialize(_stretches(sources.distinct(), block, min_words), "stretches")
-        fetch = partial(_fetch_words, stretches=stretches, block=block, min_words=min_words)
-
         is_crowded = F.col("source") == F.col("doc_id")
-        chosen = materialize(_merge_hits(_choose_sources(fetch(hits.where(is_crowded)), block, min_words)), "chosen")
-        excerpts = fetch(hits.where(~is_crowded).unionByName(chosen)).groupBy("doc_id")
+        sources = _source_texts(texts, hits, in_place).join(_anchors(hits, is_crowded).hint("merge"), "doc_id")
+        stretches = materialize(_stretches(sources, block, min_words), "stretches")
+
+        surroundings = _crowded_words(stretches, block, min_words)
+        chosen = materialize(_merge_hits(_choose_sources(surroundings, block, min_words)), "chosen")
+        paired = hits.where(~is_crowded).unionByName(chosen)
+        excerpts = _fetch_words(paired, stretches, block, min_words).groupBy("doc_id")
         excerpt = F.struct("start", F.col("text").cast("binary").alias("words"))
         excerpts = materialize(excerpts.agg(F.collect_list(excerpt).alias("excerpts")), "excerpts", lasting=True)
 
@@ -128,26 +127,58 @@ def _merge_hits(hits: DataFrame) -> DataFrame:
     return aligned.agg(F.min("anchor").alias("first"), F.max("anchor").alias("last"))
 
 
-def _stretches(texts: DataFrame, block: int, min_words: int) -> DataFrame:
-    """Words `begin` to `end` of each source: a stretch, and as much around it as a passage anchored in it can reach."""
-    words = texts.select(F.col("doc_id").alias("source"), F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    numbers = F.sequence(F.lit(0), F.floor(F.size("words") / STRETCH_WORDS).cast("int"))
-    begin = F.greatest(F.col("stretch") * STRETCH_WORDS - block + 1, F.lit(0))
-    end = F.least((F.col("stretch") + 1) * STRETCH_WORDS + min_words - 1, F.size("words"))
-    text = F.array_join(F.slice("words", begin + 1, end - begin), " ")
-    return words.withColumn("stretch", F.explode(numbers)).select(
-        "source", "stretch", begin.alias("begin"), end.alias("end"), text.alias("text")
+def _source_texts(texts: DataFrame, hits: DataFrame, in_place: bool) -> DataFrame:
+    """The distinct texts of at least the hits' sources. They are made distinct by the sort that a join needs anyway."""
+    source_ids = hits.select(F.col("source").alias("doc_id")).distinct()
+    if in_place:
+        texts = filter_in_place(texts, source_ids, "doc_id", "left_semi")
+    elif fits_broadcast(hits):
+        texts = texts.join(F.broadcast(source_ids), "doc_id", "left_semi")
+    return top_per_group(texts.repartition("doc_id"), ["doc_id", "text"], ["doc_id"], 1).drop("rank")
+
+
+def _anchors(hits: DataFrame, is_crowded: Column) -> DataFrame:
+    """Each source's stretches that have hits, with the first and last anchor of all those and of the crowded ones."""
+    per_stretch = hits.groupBy("source", "stretch").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min(F.when(is_crowded, F.col("first"))).alias("first_crowded"),
+        F.max(F.when(is_crowded, F.col("last"))).alias("last_crowded"),
     )
+    anchors = F.collect_list(F.struct("stretch", "first", "last", "first_crowded", "last_crowded"))
+    return per_stretch.groupBy(F.col("source").alias("doc_id")).agg(anchors.alias("anchors"))
+
+
+def _stretches(sources: DataFrame, block: int, min_words: int) -> DataFrame:
+    """Words `begin` to `end` of a source for each stretch with hits: as far as a passage around those can reach."""
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    split = sources.select(F.col("doc_id").alias("source"), words.alias("words"), "anchors")
+    begin = F.greatest(F.col("first") - block + 1, F.lit(0))
+    end = F.least(F.col("last") + min_words, F.size("words"))
+    text = F.array_join(F.slice("words", begin + 1, end - begin), " ")
+    reach = begin.alias("begin"), end.alias("end"), text.alias("text")
+    anchored = split.select("source", "words", F.inline("anchors")).where(end - begin >= min_words)
+    return anchored.select("source", "stretch", "first_crowded", "last_crowded", *reach)
+
+
+def _crowded_words(stretches: DataFrame, block: int, min_words: int) -> DataFrame:
+    """The words around crowded hits. Each is its own source, so its stretch has all that it needs without a join."""
+    hit = {"doc_id": F.col("source"), "shift": F.lit(0), "first": F.col("first_crowded"), "last": F.col("last_crowded")}
+    return _words_around(stretches.where(F.col("first_crowded").isNotNull()).withColumns(hit), block, min_words)
 
 
 def _fetch_words(hits: DataFrame, stretches: DataFrame, block: int, min_words: int) -> DataFrame:
-    """The source's words around merged hits as `text`, and the word of `doc_id` at which they would `start`."""
+    return _words_around(lookup(hits, stretches, ["source", "stretch"], "inner"), block, min_words)
+
+
+def _words_around(hits: DataFrame, block: int, min_words: int) -> DataFrame:
+    """For merged hits beside their stretches, the words around them as `text`, and where they `start` in `doc_id`."""
     start = F.greatest(F.col("first") - block + 1, "begin")
     end = F.least(F.col("last") + min_words, "end")
     head = F.call_function("substring_index", F.col("text"), F.lit(" "), end - F.col("begin"))
     text = F.call_function("substring_index", head, F.lit(" "), start - end)
-    joined = lookup(hits, stretches, ["source", "stretch"], "inner").where(end - start >= min_words)
-    return joined.select("doc_id", (start + F.col("shift")).alias("start"), text.alias("text"))
+    long_enough = hits.where(end - start >= min_words)
+    return long_enough.select("doc_id", (start + F.col("shift")).alias("start"), text.alias("text"))
 
 
 def _choose_sources(surroundings: DataFrame, block: int, min_words: int) -> DataFrame:
@@ -158,10 +189,7 @@ def _choose_sources(surroundings: DataFrame, block: int, min_words: int) -> Data
             yield pa.record_batch({"hash": hashes.view(np.int64), "doc_id": doc_id, "position": position})
 
     passages = materialize(map_batches(surroundings, passages_of, "hash long, doc_id long, position int"), "passages")
-    earliest = passages.groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.min_by("position", "doc_id").alias("start"), F.max("doc_id").alias("latest")
-    )
-    paired = lookup(passages, earliest.where(F.col("source") < F.col("latest")).drop("latest"), ["hash"], "inner")
+    paired = with_small_group_summary(passages, "hash", source=F.min("doc_id"), start=F.min_by("position", "doc_id"))
     anchor = F.col("start") + F.pmod(-F.col("start"), F.lit(block))
     return paired.where(F.col("source") < F.col("doc_id")).select(
         "doc_id", "source", (F.col("position") - F.col("start")).alias("shift"), anchor.alias("anchor")

@@ -147,6 +147,19 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return lookup(rows, summary, keys, match_nulls=True)
 
 
+def with_small_group_summary(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Like `with_group_summary`, for stored rows in groups so small that their summary would be nearly as large.
+
+    The rows are shuffled once, for a window. Those of frequent keys stay in place, and their few summaries go to them.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_frequent = F.col(key).isNotNull() & F.col(key).isin(list(_salts_by_value(rows, F.col(key))))
+    crowded, rare = rows.where(is_frequent), rows.where(~is_frequent).repartition(n_tasks, key)
+    summary = crowded.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    windowed = rare.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+    return windowed.unionByName(crowded.join(F.broadcast(summary), key))
+
+
 def _plain_values(value: Column, kind: DataType) -> Iterator[Column]:
     if isinstance(kind, StructType):
         for field in kind:

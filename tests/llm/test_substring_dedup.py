@@ -3,8 +3,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from pagequarry.llm import postings, queries
+from pagequarry.llm import postings, queries, substring_dedup
 from pagequarry.llm.substring_dedup import remove_repeated_passages
+from pagequarry.operators.balance import lookup
 from pagequarry.sources.row_lists import can_filter_in_place
 from tests.llm.corpora import documents_of, odd_rows, patchwork, with_clashing_columns
 from tests.support.checks import assert_same_rows, rows_of, settings, stored
@@ -60,6 +61,22 @@ def test_only_the_passage_goes_and_the_layout_stays(spark):
     ]
 
 
+def test_only_the_words_around_hits_are_joined_and_only_once(spark, monkeypatch):
+    joined_words = []
+
+    def watched(rows, table, keys, *options):
+        if "stretch" in keys:
+            joined_words.append(sum(len(text.split()) for (text,) in rows_of(table.select("text"))))
+        return lookup(rows, table, keys, *options)
+
+    monkeypatch.setattr(substring_dedup, "lookup", watched)
+    words = [f"w{place}" for place in range(2000)]
+    # The passage spans two stretches, and the second text of its source's id ends long before it.
+    rows = [(1, " ".join(words)), (1, "a b c d e"), (2, " ".join(words[510:516])), (None, "a b c d"), (3, None)]
+    assert_cuts_like_brute_force(spark, rows, 4)
+    assert len(joined_words) == 1 and joined_words[0] < 30
+
+
 def in_many_files(documents, folder):
     documents.repartition(8).write.parquet(str(folder))
     return documents.sparkSession.read.parquet(str(folder))
