substring_dedup: release spare memory after picking rows in place

Symptom: On 0.51 GB of documents an executor peaked at 2,880 MB of its 3,000.
Evidence: It still held 2,756 MB during a tiny run afterwards. Picking rows in place, unlike the job's batch transforms, never gave back what Arrow keeps in a reused worker.
Fix: Release Arrow's unused memory when a picking task ends. The notes record the figures so far.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 535 -> 529 s, shuffle 3.71 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3440 -> 3222 s, shuffle 40.70 -> 26.37 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 43.83 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 575 -> 390 MB; with hot keys, at 0.6 GB of input CPU 467 -> 428 s, shuffle 1.72 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 186 -> 137 MB.

@@ -89,6 +89,8 @@ def keep_listed(rows: DataFrame, path: str) -> DataFrame:
             for file in dict.fromkeys(files.tolist()):
                 is_listed[files == file] = np.isin(places[files == file], listed(file))
             yield batch.filter(is_listed)
+        # Workers are reused, and what Arrow keeps for itself would add to the memory of their next step.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(keep, rows.schema)
 
